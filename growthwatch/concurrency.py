@@ -18,6 +18,8 @@ def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> lis
     They inherit the caller's job group and tags. All of them have ended by the time this returns
     or raises.
     """
+    if len(actions) < 2:
+        return [action() for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

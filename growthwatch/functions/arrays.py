@@ -6,9 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def array_median(values: Column) -> Column:
-    """The exact median of a non-empty array; for an even number of values, the mean of the middle two."""
-    ordered, middle = F.sort_array(values), (F.size(values) - 1) / 2
+def array_median(values: Column, count: Column | None = None) -> Column:
+    """The exact median of a non-empty array; for an even number of values, the mean of the middle two.
+
+    If the array holds nulls, `count` must be the number of its other values.
+    """
+    ordered, middle = F.sort_array(values, asc=False), ((F.size(values) if count is None else count) - 1) / 2
     return (F.get(ordered, F.floor(middle).cast("int")) + F.get(ordered, F.ceil(middle).cast("int"))) / 2
 
 

@@ -28,6 +28,11 @@ class Metric:
     total_type: str
     registered_only: bool
 
+    @property
+    def measured_tables(self) -> tuple[str, ...]:
+        """The tables from which its totals are computed."""
+        return (self.document_table,) if self.document_table else ("employees", "employee_leaves")
+
     def report_order(self) -> list[Column]:
         """The order in which digests list companies and in which their snapshots are saved."""
         leading = F.asc("month_start") if self.document_table else F.desc("current_total")

@@ -1,32 +1,39 @@
-"""Window functions for groups that are too large for one task.
+"""Window functions for groups that may be too large for one task.
 
-A plain window sends each group to a single task. Here the rows are first cut into slices of equal
-size along their group and order, so that a hot group spans many slices. The window then runs inside
-each slice, and a small summary of the earlier slices completes its result.
+A plain window sends each group to a single task. Here the heavy groups are first cut into slices of
+equal size along their order. The window then runs inside each slice, and a small summary of the
+group's earlier slices completes its result. All other groups take the plain window.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from growthwatch.operators.joins import union_all
 from growthwatch.storage.scratch import materialize
 
+# A group up to this size is never worth slicing.
+MAX_UNSLICED_ROWS = 5_000
+# Only so many of the largest groups are sliced. Any other holds under a thousandth of the rows.
+MAX_SLICED_GROUPS = 1_000
 
-def _sliced(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The rows with a `_slice` number that never falls along the groups and their order.
+# An aggregate over one slice of a group, and the function that combines it across slices.
+_Carry = tuple[Column, Callable[[str], Column]]
 
-    Spark picks the cuts from a sample, so they are fixed by storing the result before it is used twice.
-    """
-    return materialize(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
 
+def _heavy_groups(rows: DataFrame, by: Sequence[str]) -> Column | None:
+    """The condition that picks the rows of the heavy groups, or None if there are none."""
+    group = f"xxhash64({', '.join(by)})"
+    sizes = rows.groupBy(F.expr(group)).count().where(F.col("count") > MAX_UNSLICED_ROWS)
+    heaviest = [f"{key}L" for key, _ in sizes.orderBy(F.desc("count")).take(MAX_SLICED_GROUPS)]
+    return F.expr(f"{group} IN ({', '.join(heaviest)})") if heaviest else None
 
-def _carried_in(
-    sliced: DataFrame, by: Sequence[str], summary: Column, combine: Callable[[WindowSpec], Column]
-) -> DataFrame:
-    """`_carry` for each group that began in an earlier slice: its `_summary` of those slices, combined.
+
+def _carried_in(sliced: DataFrame, by: Sequence[str], carries: Mapping[str, _Carry]) -> DataFrame:
+    """For each group and slice that continues an earlier slice, the carries over all earlier ones.
 
     Only the first group of a slice can have begun earlier, so there is at most one row for each
     shuffle partition, whatever the size of the data.
@@ -34,20 +41,39 @@ def _carried_in(
     earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     return (
         sliced.groupBy(*by, "_slice")
-        .agg(summary.alias("_summary"))
+        .agg(*[summary.alias(name) for name, (summary, _) in carries.items()])
         .select(
             F.struct(*by, "_slice").alias("_piece"),
-            combine(earlier).alias("_carry"),
             F.count("*").over(earlier).alias("_earlier_slices"),
+            *[combine(name).over(earlier).alias(name) for name, (_, combine) in carries.items()],
         )
         .where(F.col("_earlier_slices") > 0)
-        .select("_piece", "_carry")
     )
 
 
-def _with_carry(rows: DataFrame, carries: DataFrame, by: Sequence[str]) -> DataFrame:
+def _over_slices(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column | str],
+    windows: Callable[[WindowSpec], dict[str, Column]],
+    carries: Mapping[str, _Carry],
+) -> DataFrame:
+    """Add the `windows` over each row's slice, and the `carries`, which are null in a group's first slice."""
+    if by:
+        is_heavy = _heavy_groups(rows, by)
+    else:
+        rows, by, is_heavy = rows.withColumn("_all", F.lit(0)), ["_all"], F.lit(True)
+    if is_heavy is None:
+        whole_group = Window.partitionBy(*by).orderBy(*order)
+        return rows.withColumns({**windows(whole_group), **dict.fromkeys(carries, F.lit(None))})
+
+    # Spark picks the cuts from a sample, so they are fixed by storing the slices before they are used twice.
+    sliced = materialize(rows.where(is_heavy).repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
+    in_slice = Window.partitionBy(*by, "_slice").orderBy(*order)
+    windowed = union_all([sliced, rows.where(~is_heavy)]).withColumns(windows(in_slice))
     # Comparing structs lets a null group match itself, as it does in a window.
-    return rows.join(F.broadcast(carries), F.struct(*by, "_slice") == F.col("_piece"), "left")
+    same_piece = F.struct(*by, "_slice") == F.col("_piece")
+    return windowed.join(F.broadcast(_carried_in(sliced, by, carries)), same_piece, "left")
 
 
 def number_rows(rows: DataFrame, name: str, *, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
@@ -55,39 +81,26 @@ def number_rows(rows: DataFrame, name: str, *, order: Sequence[Column | str], by
 
     Rows that tie in `order` stay in one slice, so it should tell large sets of rows apart.
     """
-    if not by:
-        return number_rows(rows.withColumn("_all", F.lit(0)), name, order=order, by=["_all"]).drop("_all")
-    sliced = _sliced(rows, by, order)
-    offsets = _carried_in(sliced, by, F.count("*"), F.sum("_summary").over)
-    local = sliced.withColumn("_place", F.row_number().over(Window.partitionBy(*by, "_slice").orderBy(*order)))
-    number = F.col("_place") + F.coalesce("_carry", F.lit(0))
-    return _with_carry(local, offsets, by).select(*rows.columns, number.alias(name))
+    placed = _over_slices(
+        rows, by, order, lambda window: {"_place": F.row_number().over(window)}, {"_offset": (F.count("*"), F.sum)}
+    )
+    return placed.select(*rows.columns, (F.col("_place") + F.coalesce("_offset", F.lit(0))).cast("bigint").alias(name))
 
 
-def with_earlier_rows(rows: DataFrame, record: Column, *, by: Sequence[str]) -> DataFrame:
-    """Add the `first` and the `previous` record of each row's group; both are null on its first row.
+def with_earlier_rows(rows: DataFrame, record: Sequence[Column], *, by: Sequence[str]) -> DataFrame:
+    """Add the `first` and the `previous` record of each row's group as structs; both are null on its first row.
 
-    `record` is a struct whose leading fields put a group's rows in a strict order.
+    The leading columns of `record` must put a group's rows in a strict order.
     """
-    sliced = _sliced(rows, by, [record])
-    edges = F.struct(F.min(record).alias("first"), F.max(record).alias("last"))
-    carries = _carried_in(
-        sliced,
-        by,
-        edges,
-        lambda earlier: F.struct(
-            F.min("_summary.first").over(earlier).alias("first"), F.max("_summary.last").over(earlier).alias("last")
-        ),
-    )
-    in_slice = Window.partitionBy(*by, "_slice").orderBy("_record")
-    local = sliced.withColumn("_record", record).withColumns(
-        {
-            "_first": F.first("_record").over(in_slice.rowsBetween(Window.unboundedPreceding, -1)),
-            "_previous": F.lag("_record").over(in_slice),
-        }
-    )
-    return _with_carry(local, carries, by).select(
+    packed = F.struct(*record)
+
+    def windows(window: WindowSpec) -> dict[str, Column]:
+        before = window.rowsBetween(Window.unboundedPreceding, -1)
+        return {"_first": F.first(packed).over(before), "_previous": F.lag(packed).over(window)}
+
+    carries = {"_carried_first": (F.min(packed), F.min), "_carried_last": (F.max(packed), F.max)}
+    return _over_slices(rows, by, record, windows, carries).select(
         *rows.columns,
-        F.coalesce("_carry.first", "_first").alias("first"),
-        F.coalesce("_previous", "_carry.last").alias("previous"),
+        F.coalesce("_carried_first", "_first").alias("first"),
+        F.coalesce("_previous", "_carried_last").alias("previous"),
     )

@@ -18,7 +18,8 @@ from growthwatch.metrics import Metric
 from growthwatch.operators.ordering import number_rows
 from growthwatch.settings import Period
 
-HISTORY_KEY = ["metric", "tax_id"]
+# The tax id leads because Spark sorts much faster when the first column tells most rows apart.
+HISTORY_KEY = ["tax_id", "metric"]
 # The run id of snapshots that come from the books' own snapshot tables.
 IMPORTED_RUN = "imported"
 
@@ -35,10 +36,18 @@ def as_history(snapshots: DataFrame, metric: Metric) -> DataFrame:
     )
 
 
+def snapshot_fields() -> list[Column]:
+    """The columns that sort history rows in the order of writing, and their total.
+
+    At equal times imported rows come first.
+    """
+    own_run = F.nullif(F.col("run_id"), F.lit(IMPORTED_RUN))
+    return [F.col("snapshot_ts"), own_run, F.col("seq"), F.col("total")]
+
+
 def snapshot_record() -> Column:
-    """A history row as a struct that sorts in the order of writing. At equal times imported rows come first."""
-    own_run = F.nullif(F.col("run_id"), F.lit(IMPORTED_RUN)).alias("run_id")
-    return F.struct("snapshot_ts", own_run, "seq", "total")
+    """A history row as a struct, of which the least was written first and the greatest last."""
+    return F.struct(*snapshot_fields())
 
 
 def baselines(history: DataFrame, before: datetime | None = None) -> DataFrame:
@@ -51,7 +60,8 @@ def baselines(history: DataFrame, before: datetime | None = None) -> DataFrame:
     rows = history.where(F.col("tax_id").isNotNull())
     if before is not None:
         rows = rows.where(F.col("snapshot_ts") < wall_clock(before))
-    first, latest = F.min(snapshot_record()), F.max(snapshot_record())
+    record = snapshot_record()
+    first, latest = F.min(record), F.max(record)
     return rows.groupBy(*HISTORY_KEY).agg(
         first["total"].alias("first_total"),
         first["snapshot_ts"].alias("first_ts"),
@@ -75,7 +85,7 @@ def new_snapshots(totals: DataFrame, metric: Metric, snapshot_ts: Column) -> Dat
     rows = totals.where(F.col("tax_id").isNotNull()).select(
         "tax_id", "company_id", "month_start", "current_total", snapshot_ts.alias("snapshot_ts")
     )
-    numbered = number_rows(rows, "seq", by=["snapshot_ts", "tax_id"], order=metric.report_order())
+    numbered = number_rows(rows, "seq", by=["tax_id", "snapshot_ts"], order=metric.report_order())
     return numbered.select("tax_id", F.col("current_total").alias("total"), "snapshot_ts", "seq")
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from growthwatch.functions.dates import dated_in, month_number, month_of
@@ -43,6 +43,14 @@ def monthly_series(documents: DataFrame, companies: DataFrame, period: Period |
     return listed(monthly_totals(documents.where(F.col("amount").isNotNull()), period), companies, *attributes)
 
 
+def both_sides(purchases: DataFrame, sales: DataFrame, period: Period | None) -> GroupedData:
+    """The documents with an amount, as `bought` or as `sold`, grouped by company and `month_start`."""
+    counted = dated_in(period) & F.col("amount").isNotNull()
+    sides = {"bought": purchases, "sold": sales}
+    documents = union_all(rows.where(counted).withColumnRenamed("amount", side) for side, rows in sides.items())
+    return documents.groupBy("company_id", month_of("doc_date").alias("month_start"))
+
+
 def total_months_before(months: int, total: str = "total", by: str = "company_id") -> Column:
     """In a monthly series, the total of that many calendar months earlier; null if that month has none.
 
@@ -69,4 +77,5 @@ def current_totals(books: Books, metrics: Sequence[Metric], run: Run) -> DataFra
             F.lit(metric.name).alias("metric"), "company_id", month.alias("month_start"), total.alias("current_total")
         )
 
+    books.open(*[table for metric in metrics for table in metric.measured_tables])
     return union_all(of_metric(metric) for metric in metrics)

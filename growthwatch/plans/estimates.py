@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from growthwatch.functions.dates import dated_in, month_of
 from growthwatch.functions.growth import growth
-from growthwatch.operators.companies import listed
+from growthwatch.operators.companies import listed, with_state
 from growthwatch.operators.totals import monthly_series, total_months_before
-from growthwatch.plans.office import Office
 from growthwatch.settings import DEFAULT_MONTHS, Period
 from growthwatch.sources.books import Books, Source
 
 # An estimated quantile is off by at most one in this many of the rows.
 QUANTILE_ACCURACY = 2000
-# The relative standard error of a distinct count.
-DISTINCT_ERROR = 0.01
+# A distinct count is exact up to 2 ** 14 values, and has a relative standard error of 0.8% beyond.
+SKETCH_BITS = 14
 
 
 def _percentiles(value: Column, *percents: int) -> list[Column]:
@@ -27,9 +26,9 @@ def _percentiles(value: Column, *percents: int) -> list[Column]:
 
 def approx_growth_quantiles(spark: SparkSession, source: Source, *, months: Period = DEFAULT_MONTHS) -> DataFrame:
     """Estimate how month-on-month sales growth is spread across companies, to see how unusual the threshold is."""
-    books = Books(spark, source)
+    sales, companies = Books(spark, source).open("sales_docs", "companies")
     return (
-        monthly_series(books["sales_docs"], books["companies"], months)
+        monthly_series(sales, companies, months)
         .withColumn("earlier_total", total_months_before(1))
         .where(F.col("earlier_total") > 0)
         .groupBy("month_start")
@@ -39,28 +38,41 @@ def approx_growth_quantiles(spark: SparkSession, source: Source, *, months: Peri
 
 def approx_amount_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate each company's typical and large purchase amounts, to recognise a mistyped value behind an alert."""
-    books = Books(spark, source)
+    purchases, companies = Books(spark, source).open("purchase_docs", "companies")
     amount = F.col("amount")
     profiles = (
-        books["purchase_docs"]
+        purchases
         .where(amount.isNotNull())
         .groupBy("company_id")
         .agg(F.count("*").alias("row_count"), F.max(amount).alias("max_amount"), *_percentiles(amount, 50, 90, 99))
     )
-    return listed(profiles, books["companies"])
+    return listed(profiles, companies)
 
 
 def approx_document_counts(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate the distinct sales documents and selling companies per state, by month and over all months."""
-    office = Office(spark, source)
-    sales = office.books["sales_docs"].where(dated_in(None) & F.col("doc_id").isNotNull())
-    located = listed(sales, office.with_state(office.books["companies"]), "state_code")
+    """Estimate the distinct sales documents and selling companies per state, by month and over all months.
+
+    The documents are sketched per company before the states are joined, and the sketches are merged
+    from there on. A merged sketch depends only on which values it has seen, so repeats never move it.
+    """
+    sales, companies, *regions = Books(spark, source).open("sales_docs", "companies", "municipalities", "states")
+    by_company = (
+        sales.where(dated_in(None) & F.col("doc_id").isNotNull())
+        .groupBy("company_id", month_of("doc_date").alias("month_start"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.theta_sketch_agg(F.xxhash64("company_id", "doc_id"), SKETCH_BITS).alias("documents"),
+        )
+    )
+    row_count, documents = F.sum("row_count").alias("row_count"), F.theta_union_agg("documents", SKETCH_BITS)
     return (
-        located.withColumn("month_start", month_of("doc_date"))
+        listed(by_company, with_state(companies, *regions), "state_code")
+        .groupBy("state_code", "month_start")
+        .agg(row_count, documents.alias("documents"), F.theta_sketch_agg("company_id", SKETCH_BITS).alias("sellers"))
         .groupingSets([["state_code", "month_start"], ["state_code"]], "state_code", "month_start")
         .agg(
-            F.count("*").alias("row_count"),
-            F.approx_count_distinct(F.struct("company_id", "doc_id"), DISTINCT_ERROR).alias("doc_count"),
-            F.approx_count_distinct("company_id", DISTINCT_ERROR).alias("company_count"),
+            row_count,
+            F.theta_sketch_estimate(documents).alias("doc_count"),
+            F.theta_sketch_estimate(F.theta_union_agg("sellers", SKETCH_BITS)).alias("company_count"),
         )
     )

@@ -12,28 +12,23 @@ from decimal import Decimal
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from growthwatch.functions.arrays import array_median
-from growthwatch.functions.dates import dated_in, month_number, month_of, month_total_name
+from growthwatch.functions.dates import month_number, month_total_name
 from growthwatch.functions.growth import reaches
 from growthwatch.functions.money import money_sum
 from growthwatch.operators.companies import listed
-from growthwatch.operators.joins import union_all
-from growthwatch.operators.totals import total_months_before
+from growthwatch.operators.totals import both_sides
 from growthwatch.settings import DEFAULT_MONTHS, DEFAULT_THRESHOLD, Period, shift_month
 from growthwatch.sources.books import Books, Source
 from growthwatch.storage.scratch import materialize
 
-FEATURES = ("latest", "quarter", "year", "trend", "row_count_shift", "purchases_shift", "regularity")
+FEATURES = ("latest", "quarter", "long_run", "trend", "row_count_shift", "purchases_shift", "regularity")
 REGULARISATION = 1e-4
 
 
-def _last(months: int) -> WindowSpec:
-    return Window.partitionBy("company_id").orderBy(month_number("month_start")).rangeBetween(1 - months, 0)
-
-
 def _tamed(log_ratio: Column) -> Column:
     """Limit a log ratio so that one mistyped amount cannot steer the model; an unknown one is neutral."""
     return F.least(F.greatest(F.coalesce(log_ratio, F.lit(0.0)), F.lit(-1.0)), F.lit(1.0))
@@ -42,43 +37,42 @@ def _tamed(log_ratio: Column) -> Column:
 def _examples(books: Books, months: Period) -> DataFrame:
     """One row per company and month with positive sales, before the period's last month.
 
-    `level` (the median log total of the last half year) and the features look only backwards from the
+    `level` (the median of the last six log totals) and the features look only backwards from the
     row's month. `next_total` is what followed.
     """
-    documents = union_all(
-        [books["sales_docs"].withColumnRenamed("amount", "sold"), books["purchase_docs"].withColumnRenamed("amount", "bought")]
-    )
-    totals = (
-        documents.where(dated_in(months))
-        .groupBy("company_id", month_of("doc_date").alias("month_start"))
-        .agg(money_sum("sold").alias("total"), F.count("sold").alias("row_count"), F.sum("bought").alias("purchases"))
+    purchases, sales, companies = books.open("purchase_docs", "sales_docs", "companies")
+    totals = both_sides(purchases, sales, months).agg(
+        money_sum("sold").alias("total"),
+        F.log1p(F.sum("sold")).alias("log_total"),
+        F.log(F.count("sold")).alias("log_rows"),
+        F.log(F.sum("bought")).alias("log_purchases"),
     )
-    sales, rows, purchases = F.log1p("total"), F.log("row_count"), F.log("purchases")
-    month, level = month_number("month_start"), F.col("level")
-    months_seen = F.count("*").over(_last(12))
+    in_order = Window.partitionBy("company_id").orderBy("month")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    month, level, months_seen = F.col("month"), F.col("level"), F.count("*").over(so_far)
+
+    def median_of_last(count: int) -> Column:
+        recent = F.array(*[F.lag("log_total", back).over(in_order) for back in range(count)])
+        return array_median(recent, F.least(months_seen, F.lit(count)))
+
     features = {
-        "latest": sales - level,
-        "quarter": array_median(F.collect_list(sales).over(_last(3))) - level,
-        "year": array_median(F.collect_list(sales).over(_last(12))) - level,
+        "latest": F.col("log_total") - level,
+        "quarter": median_of_last(3) - level,
+        "long_run": F.avg("log_total").over(so_far) - level,
         # The constant shrinks the slope of a short history towards zero.
-        "trend": F.covar_pop(sales, month).over(_last(12)) / (F.var_pop(month).over(_last(12)) + 4),
-        "row_count_shift": rows - F.avg(rows).over(_last(6)),
-        "purchases_shift": purchases - F.avg(purchases).over(_last(6)),
-        "regularity": F.log(months_seen / (month - F.min(month).over(_last(12)) + 1)),
+        "trend": F.covar_pop("log_total", month).over(so_far) / (F.var_pop(month).over(so_far) + 4),
+        "row_count_shift": F.col("log_rows") - F.avg("log_rows").over(so_far),
+        "purchases_shift": F.col("log_purchases") - F.avg("log_purchases").over(so_far),
+        "regularity": F.log(months_seen / (month - F.min(month).over(so_far) + 1)),
     }
     return materialize(
-        listed(totals, books["companies"])
-        .withColumn("next_total", total_months_before(-1))
+        listed(totals, companies)
+        .withColumn("month", month_number("month_start"))
+        .withColumn("next_total", F.max("total").over(in_order.rangeBetween(1, 1)))
         .where((F.col("total") > 0) & (F.col("month_start") < months.last_month))
-        .withColumn("level", array_median(F.collect_list(sales).over(_last(6))))
-        .select(
-            "company_id",
-            "month_start",
-            "total",
-            "next_total",
-            "level",
-            *[_tamed(features[name]).alias(name) for name in FEATURES],
-        )
+        .withColumn("level", median_of_last(6))
+        .withColumns({name: _tamed(features[name]) for name in FEATURES})
+        .select("company_id", "month_start", "total", "next_total", "level", *FEATURES)
     )
 
 

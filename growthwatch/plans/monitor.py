@@ -73,13 +73,12 @@ class Monitor:
         """Stop before anything is written if a table that the run needs is missing or mistyped."""
         if save is Save.ALERTED and not self.rules:
             raise ValueError("saving the alerted totals takes at least one rule")
-        tables = ["companies", self.metric.snapshot_table]
-        tables += [self.metric.document_table] if self.metric.document_table else ["employees", "employee_leaves"]
+        tables = ["companies", self.metric.snapshot_table, *self.metric.measured_tables]
         if self.rules:
             tables.append("alert_routes")
         if self.metric.registered_only and save is not Save.NONE:
             tables.append("client_registry")
-        self.office.books.check(*tables)
+        self.office.books.open(*tables)
 
     def stored(self, table: RunTable) -> DataFrame:
         """What this run has stored in one of the workspace's tables."""

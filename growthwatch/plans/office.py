@@ -46,24 +46,24 @@ class Office:
 
     def history(self, metrics: Sequence[Metric] = METRICS) -> DataFrame:
         """The snapshot history in force."""
-
-        def of_metric(metric: Metric) -> DataFrame:
-            if self._workspace_path and self.workspace.history.has_metric(metric.name):
-                return self.workspace.history.read_metric(metric.name)
-            return as_history(self.books[metric.snapshot_table], metric)
-
-        return union_all(of_metric(metric) for metric in metrics)
+        stored = [metric for metric in metrics if self._workspace_path and self.workspace.history.has_metric(metric.name)]
+        given = [metric for metric in metrics if metric not in stored]
+        tables = self.books.open(*[metric.snapshot_table for metric in given])
+        return union_all(
+            [*map(as_history, tables, given), *[self.workspace.history.read_metric(metric.name) for metric in stored]]
+        )
 
     def evaluation(self, metrics: Sequence[Metric], run: Run, *attributes: str) -> DataFrame:
         """The listed companies' totals compared with their baselines, with any further company columns named."""
+        self.books.open("companies", *[name for m in metrics for name in (m.snapshot_table, *m.measured_tables)])
         totals = current_totals(self.books, metrics, run)
         named = listed(totals, self.books["companies"], "tax_id", "short_name", *attributes)
         return evaluate(named, self.history(metrics), run)
 
     def client_batch(self) -> DataFrame:
         """The registry rows that the company list proposes."""
-        return client_batch(self.books["companies"], self.books["municipalities"], self.books["states"])
+        return client_batch(*self.books.open("companies", "municipalities", "states"))
 
     def with_state(self, rows: DataFrame) -> DataFrame:
         """Add the `state_code` of each row's municipality."""
-        return with_state(rows, self.books["municipalities"], self.books["states"])
+        return with_state(rows, *self.books.open("municipalities", "states"))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from growthwatch.functions.dates import dated_in, month_number, month_of
+from growthwatch.functions.dates import dated_in, month_of
 from growthwatch.functions.growth import ALERT, OK, growth, outcome, reaches
 from growthwatch.functions.money import money_sum
 from growthwatch.metrics import PURCHASES, SALES
@@ -78,7 +78,7 @@ def purchase_asof_replay(
 ) -> DataFrame:
     """Evaluate each past month's purchases against the snapshot that was the latest when that month ended."""
     office = Office(spark, source, workspace)
-    totals = monthly_series(office.books["purchase_docs"], office.books["companies"], months, "tax_id")
+    totals = monthly_series(*office.books.open("purchase_docs", "companies"), months, "tax_id")
     latest = F.max(snapshot_record())
     last_of_month = (
         office.history([PURCHASES])
@@ -97,16 +97,21 @@ def late_alert_changes(
 
     One scan totals each month three ways: as of its own closing, as of the next month's, and in full.
     """
-    books = Books(spark, source)
-    open_month = month_number(F.date_sub(F.col("booked_at").cast("date"), CLOSING_DAY - 1))
-    closings_missed, amount = open_month - month_number("doc_date"), F.col("amount")
+    sales, companies = Books(spark, source).open("sales_docs", "companies")
+    amount, month_end = F.col("amount"), F.col("month_end")
+
+    def total_at_closing_after(day: Column) -> Column:
+        return money_sum(F.when(F.date_diff(F.col("booked_at").cast("date"), day) < CLOSING_DAY, amount))
+
     views = (
-        books["sales_docs"]
+        sales
         .where(dated_in(months) & amount.isNotNull())
-        .groupBy("company_id", month_of("doc_date").alias("month_start"))
+        .withColumn("month_end", F.last_day("doc_date"))
+        .groupBy("company_id", month_end)
         .agg(
-            money_sum(F.when(closings_missed <= 0, amount)).alias("early_total"),
-            money_sum(F.when(closings_missed <= 1, amount)).alias("total_at_next_closing"),
+            month_of("month_end").alias("month_start"),
+            total_at_closing_after(month_end).alias("early_total"),
+            total_at_closing_after(F.last_day(month_end + 1)).alias("total_at_next_closing"),
             money_sum(amount).alias("final_total"),
         )
     )
@@ -116,7 +121,7 @@ def late_alert_changes(
     }
     change_type = F.when(F.col("alerts_finally"), "missed").otherwise("withdrawn")
     return (
-        listed(views, books["companies"])
+        listed(views, companies)
         .withColumns(alerts)
         .where(F.col("alerted_early") != F.col("alerts_finally"))
         .select("company_id", "month_start", "early_total", "final_total", change_type.alias("change_type"))
@@ -127,9 +132,9 @@ def alerted_baseline_replay(
     spark: SparkSession, source: Source, *, months: Period = DEFAULT_MONTHS, threshold: Decimal = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """Replay past months of sales with only seeding and alerted totals saved, so that slow growth adds up."""
-    books = Books(spark, source)
-    companies = books["companies"].where(F.col("tax_id").isNotNull())
-    totals = monthly_series(books["sales_docs"], companies, months, "tax_id")
+    sales, companies = Books(spark, source).open("sales_docs", "companies")
+    companies = companies.where(F.col("tax_id").isNotNull())
+    totals = monthly_series(sales, companies, months, "tax_id")
     verdict = F.when(F.col("baseline").isNull(), "seeded").when(reaches("total", "baseline", threshold), ALERT)
     return with_sticky_baseline(totals, companies, months, threshold).select(
         "company_id",
@@ -150,12 +155,12 @@ def smoothed_baseline_alerts(
     """
     if len(months.months()) > MAX_SMOOTHED_MONTHS:
         raise ValueError(f"smoothing is exact for up to {MAX_SMOOTHED_MONTHS} months, and {months} is longer")
-    books = Books(spark, source)
+    purchases, companies = Books(spark, source).open("purchase_docs", "companies")
     in_order = Window.partitionBy("company_id").orderBy("month_start")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     total, weight = F.col("total"), F.col("weight")
     return (
-        monthly_series(books["purchase_docs"], books["companies"], months)
+        monthly_series(purchases, companies, months)
         .withColumn("weight", F.pow(2, F.greatest(F.row_number().over(in_order) - 2, F.lit(0))).cast("decimal(11,0)"))
         .withColumns(
             {

@@ -15,6 +15,7 @@ from growthwatch.plans.office import Office
 from growthwatch.settings import DEFAULT_COMPANY_ID, DEFAULT_LISTING_PERIOD, DEFAULT_RUN, EXIT_LEAVE_TYPE, Period
 from growthwatch.sources.books import Books, Source
 from growthwatch.storage.exports import export_report
+from growthwatch.storage.scratch import materialize
 
 
 def _monthly_report(documents: DataFrame, companies: DataFrame, period: Period | None) -> DataFrame:
@@ -46,9 +47,9 @@ def active_headcount(spark: SparkSession, source: Source, *, leave_type: int = E
     The ranks come from a histogram, so the companies are never sorted. It has fewer than
     sqrt(2 * employees) rows, because k different headcounts take at least k * (k + 1) / 2 employees.
     """
-    books = Books(spark, source)
-    counts = headcounts(books["employees"], books["employee_leaves"], leave_type)
-    sizes = listed(counts, books["companies"], "short_name", "tax_id")
+    employees, leaves, companies = Books(spark, source).open("employees", "employee_leaves", "companies")
+    counts = headcounts(employees, leaves, leave_type)
+    sizes = listed(counts, companies, "short_name", "tax_id")
     as_large = F.sum("count").over(Window.orderBy(F.desc("headcount")))
     ranks = sizes.groupBy("headcount").count().select("headcount", (as_large - F.col("count") + 1).alias("size_rank"))
     return lookup(sizes, ranks, ["headcount"]).select("company_id", "short_name", "tax_id", "headcount", "size_rank")
@@ -59,7 +60,7 @@ def monthly_purchase_report(
 ) -> DataFrame:
     """Total each company's purchases by month for a period, and export the report."""
     office = Office(spark, source, workspace)
-    report = _monthly_report(office.books["purchase_docs"], office.books["companies"], period)
+    report = _monthly_report(*office.books.open("purchase_docs", "companies"), period)
     return export_report(
         report,
         office.workspace.export("monthly_purchase_report"),
@@ -70,23 +71,22 @@ def monthly_purchase_report(
 
 def monthly_sales_totals(spark: SparkSession, source: Source, *, period: Period | None = None) -> DataFrame:
     """Total each company's sales by month, for a period or for every month in the books."""
-    books = Books(spark, source)
-    return _monthly_report(books["sales_docs"], books["companies"], period)
+    sales, companies = Books(spark, source).open("sales_docs", "companies")
+    return _monthly_report(sales, companies, period)
 
 
 def daily_sales_summary(
     spark: SparkSession, source: Source, *, period: Period = DEFAULT_LISTING_PERIOD, company_id: int | None = None
 ) -> DataFrame:
     """Count the distinct sales documents and total their value per day, for one company or for all."""
-    books = Books(spark, source)
-    sales = books["sales_docs"].where(dated_in(period))
+    sales, companies = Books(spark, source).open("sales_docs", "companies")
+    sales = sales.where(dated_in(period))
     if company_id is not None:
         sales = sales.where(F.col("company_id") == company_id)
     days = sales.groupBy("company_id", "doc_date").agg(
         F.count_distinct("doc_id").alias("doc_count"), money_sum("amount").alias("total")
     )
-    named = listed(days, books["companies"], "short_name")
-    return named.select("doc_date", "company_id", "short_name", "doc_count", "total")
+    return listed(days, companies, "short_name").select("doc_date", "company_id", "short_name", "doc_count", "total")
 
 
 def sales_listing(
@@ -99,11 +99,12 @@ def sales_listing(
 ) -> DataFrame:
     """List one company's sales rows for a period, and export them by date and document."""
     office = Office(spark, source, workspace)
-    sales = office.books["sales_docs"].where((F.col("company_id") == company_id) & dated_in(period))
+    sales, companies = office.books.open("sales_docs", "companies")
+    of_company = F.col("company_id") == company_id
     # Company ids are unique, so this side of the join has one row at most.
-    company = F.broadcast(office.books["companies"].where(F.col("company_id") == company_id))
+    company = F.broadcast(companies.where(of_company))
     return export_report(
-        listed(sales, company, "short_name"),
+        listed(sales.where(of_company & dated_in(period)), company, "short_name"),
         office.workspace.export("sales_listing"),
         columns=["doc_date", "short_name", "company_id", "doc_id", "amount"],
         order=["doc_date", "doc_id"],
@@ -115,12 +116,13 @@ def sales_listing_all_companies(
 ) -> DataFrame:
     """Number every company's sales rows for a period by date, document and amount, and export them all."""
     office = Office(spark, source, workspace)
-    sales = office.books["sales_docs"].where(dated_in(period)).drop("booked_at")
-    # The position in the scan tells copies of a row apart, so that even they are spread over the cluster.
-    told_apart = sales.withColumn("position", F.monotonically_increasing_id())
+    sales, companies = office.books.open("sales_docs", "companies")
+    # A stored position tells the copies of a row apart, so that even they are spread over the cluster.
+    position = F.monotonically_increasing_id()
+    told_apart = materialize(sales.where(dated_in(period)).drop("booked_at").withColumn("position", position))
     lines = number_rows(told_apart, "line_no", by=["company_id"], order=["doc_date", "doc_id", "amount", "position"])
     return export_report(
-        listed(lines, office.books["companies"], "short_name"),
+        listed(lines, companies, "short_name"),
         office.workspace.export("sales_listing_all_companies"),
         columns=["company_id", "line_no", "short_name", "doc_date", "doc_id", "amount"],
         order=["company_id", "line_no"],

@@ -12,12 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from growthwatch.functions.arrays import array_median
-from growthwatch.functions.dates import dated_in, month_number, month_of
+from growthwatch.functions.dates import month_number, month_of
 from growthwatch.functions.growth import growth, reaches
 from growthwatch.functions.money import MONEY, money_sum, money_sum_or_zero
 from growthwatch.operators.companies import listed
-from growthwatch.operators.joins import union_all
-from growthwatch.operators.totals import EMPLOYEE_KEY, monthly_series, total_months_before
+from growthwatch.operators.totals import EMPLOYEE_KEY, both_sides, monthly_series, total_months_before
 from growthwatch.settings import DEFAULT_MONTHS, DEFAULT_THRESHOLD, EXIT_LEAVE_TYPE, Period, shift_month
 from growthwatch.sources.books import Books, Source
 
@@ -28,11 +27,11 @@ def sales_growth_streaks(
     spark: SparkSession, source: Source, *, min_months: int = 2, threshold: Decimal = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """Find the unbroken runs of calendar months in which a company's sales grew by the threshold every month."""
-    books = Books(spark, source)
+    sales, companies = Books(spark, source).open("sales_docs", "companies")
     # Among the growing months, this difference stays the same for as long as they are consecutive.
     streak = month_number("month_start") - F.row_number().over(Window.partitionBy("company_id").orderBy("month_start"))
     return (
-        monthly_series(books["sales_docs"], books["companies"], None)
+        monthly_series(sales, companies, None)
         .withColumn("earlier_total", total_months_before(1))
         .where(reaches("total", "earlier_total", threshold))
         .withColumn("streak", streak)
@@ -51,10 +50,10 @@ def sales_growth_streaks(
 
 def sales_year_over_year(spark: SparkSession, source: Source, *, threshold: Decimal = DEFAULT_THRESHOLD) -> DataFrame:
     """Compare monthly sales with a year earlier; a jump on last month that is none on last year is `seasonal`."""
-    books = Books(spark, source)
+    sales, companies = Books(spark, source).open("sales_docs", "companies")
     seasonal = reaches("total", "month_ago_total", threshold) & ~reaches("total", "year_ago_total", threshold)
     return (
-        monthly_series(books["sales_docs"], books["companies"], None)
+        monthly_series(sales, companies, None)
         .withColumns({"year_ago_total": total_months_before(12), "month_ago_total": total_months_before(1)})
         .where(F.col("year_ago_total").isNotNull())
         .select(
@@ -77,10 +76,10 @@ def rolling_quarter_purchases(
     Each total is handed to the six months that it counts for, so a month without purchases of its
     own still gets its row.
     """
-    books = Books(spark, source)
+    purchases, companies = Books(spark, source).open("purchase_docs", "companies")
     age, total = F.col("age"), F.col("total")
     return (
-        monthly_series(books["purchase_docs"], books["companies"], months)
+        monthly_series(purchases, companies, months)
         .repartition("company_id")
         .withColumn("age", F.explode(F.lit(list(range(2 * QUARTER)))))
         .groupBy("company_id", F.add_months("month_start", age).alias("month_start"))
@@ -101,21 +100,17 @@ def rolling_quarter_purchases(
 
 def purchase_sales_balance(spark: SparkSession, source: Source) -> DataFrame:
     """Set each company's monthly purchases against its sales, with the balance for the year so far."""
-    books = Books(spark, source)
-    documents = union_all(
-        books[table].where(dated_in(None) & F.col("amount").isNotNull()).withColumnRenamed("amount", side)
-        for table, side in (("purchase_docs", "bought"), ("sales_docs", "sold"))
-    )
-    totals = documents.groupBy("company_id", month_of("doc_date").alias("month_start")).agg(
+    purchases, sales, companies = Books(spark, source).open("purchase_docs", "sales_docs", "companies")
+    totals = both_sides(purchases, sales, None).agg(
         money_sum_or_zero("bought").alias("purchase_total"), money_sum_or_zero("sold").alias("sales_total")
     )
-    purchases, sales = F.col("purchase_total"), F.col("sales_total")
+    bought, sold = F.col("purchase_total"), F.col("sales_total")
     year_so_far = Window.partitionBy("company_id", F.year("month_start")).orderBy("month_start")
-    return listed(totals, books["companies"]).withColumns(
+    return listed(totals, companies).withColumns(
         {
-            "balance": (sales - purchases).cast(MONEY),
-            "year_balance": F.sum(sales - purchases).over(year_so_far).cast(MONEY),
-            "purchase_ratio": F.try_divide(purchases.cast("double"), sales.cast("double")),
+            "balance": (sold - bought).cast(MONEY),
+            "year_balance": F.sum(sold - bought).over(year_so_far).cast(MONEY),
+            "purchase_ratio": F.try_divide(bought.cast("double"), sold.cast("double")),
         }
     )
 
@@ -128,7 +123,7 @@ def headcount_timeline(
     A missing date counts as long ago. Each employee adds a few events and the headcount is their
     running sum, so the work does not multiply by the number of months.
     """
-    books = Books(spark, source)
+    leaves, employees, companies = Books(spark, source).open("employee_leaves", "employees", "companies")
     before, after = shift_month(months.start, -1), shift_month(months.end, 1)
 
     def month_in_view(day: str) -> Column:
@@ -139,7 +134,7 @@ def headcount_timeline(
         return F.struct(month.alias("month_start"), *[F.lit(count).alias(name) for name, count in counts.items()])
 
     leavers = (
-        books["employee_leaves"]
+        leaves
         .where(F.col("leave_type") == leave_type)
         .groupBy(*EMPLOYEE_KEY)
         .agg(F.min(month_in_view("leave_date")).alias("exit_month"))
@@ -149,7 +144,7 @@ def headcount_timeline(
     taken_off = F.when(left.isNotNull(), F.greatest(hired, left))
     events = F.array(event(hired, hires=1, change=1), event(left, exits=1), event(taken_off, change=-1))
     by_month = (
-        books["employees"]
+        employees
         .join(leavers, EMPLOYEE_KEY, "left")
         .select("company_id", F.inline(events))
         .where(F.col("month_start").isNotNull())
@@ -161,7 +156,7 @@ def headcount_timeline(
     counts = F.try_element_at("by_month", F.col("month_start"))
     so_far = Window.partitionBy("company_id").orderBy("month_start")
     return (
-        listed(by_month, books["companies"])
+        listed(by_month, companies)
         .withColumn("month_start", F.explode(F.lit([before, *months.months()])))
         .select(
             "company_id",
@@ -182,10 +177,10 @@ def sales_month_outliers(
 
     The spread is the median distance from that median, which a few wild months cannot inflate.
     """
-    books = Books(spark, source)
+    sales, companies = Books(spark, source).open("sales_docs", "companies")
     totals, median, spread = F.col("series.total"), F.col("median_total"), F.col("spread")
     return (
-        monthly_series(books["sales_docs"], books["companies"], months)
+        monthly_series(sales, companies, months)
         .groupBy("company_id")
         .agg(F.collect_list(F.struct("month_start", "total")).alias("series"))
         .where(F.size("series") >= min_months)
@@ -204,10 +199,10 @@ def sales_trend_fit(
 
     The covariance is taken from exact sums, so a series without a trend has a slope of exactly 0.
     """
-    books = Books(spark, source)
+    sales, companies = Books(spark, source).open("sales_docs", "companies")
     x, y, n = month_number("month_start") - month_number(F.lit(months.start)), F.col("total"), F.col("month_count")
     sums = (
-        monthly_series(books["sales_docs"], books["companies"], months)
+        monthly_series(sales, companies, months)
         .groupBy("company_id")
         .agg(
             F.count("*").cast("int").alias("month_count"),

@@ -12,6 +12,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A total too large for its column must stop the job and not turn into null.
     "spark.sql.ansi.enabled": "true",
+    # Intermediate checkpoints are let go of as soon as nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A monthly close generates more classes than the default cache holds, and would compile them repeatedly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression doubles the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -27,10 +27,9 @@ def compact_time(moment: datetime) -> str:
 
 def exact_threshold(value: Decimal | float | str) -> Decimal:
     """A growth threshold as a decimal short enough for Spark to multiply totals by without loss."""
-    threshold = Decimal(str(value))
-    if not threshold.is_finite() or abs(threshold) > 100 or threshold != round(threshold, 4):
-        raise ValueError(f"a threshold is a ratio of at most 100 with up to four decimals, not {value}")
-    return round(threshold, 4)
+    if not re.fullmatch(r"-?\d{1,2}(\.\d{1,4}0*)?", str(value)):
+        raise ValueError(f"a threshold is a ratio below 100 with up to four decimals, such as 0.20, not {value}")
+    return round(Decimal(str(value)), 4)
 
 
 def folder_safe(name: str) -> str:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
+from growthwatch.concurrency import run_together
 from growthwatch.sources.database import Database
 from growthwatch.sources.schemas import OPTIONAL_TABLES, SCHEMAS, checked, empty_table
 from growthwatch.storage.folders import Folder
@@ -27,21 +29,20 @@ class Books:
         self._files: dict[str, Folder] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
-        if table not in self._opened:
-            self._opened[table] = self._open(table)
-        return self._opened[table]
+        return self.open(table)[0]
 
-    def check(self, *tables: str) -> None:
-        """Open the tables now, so that a missing or mistyped one stops a job before it has written anything."""
-        for table in tables:
-            self[table]
+    def open(self, *tables: str) -> list[DataFrame]:
+        """Open several tables at once. A missing or mistyped one raises here, before any work is done."""
+        unopened = [table for table in dict.fromkeys(tables) if table not in self._opened]
+        self._opened.update(zip(unopened, run_together(self.spark, [partial(self._find, table) for table in unopened])))
+        return [self._opened[table] for table in tables]
 
     def files_of(self, table: str) -> Folder | None:
         """The table's Parquet file or folder, or None if it comes from elsewhere."""
-        self.check(table)
+        self.open(table)
         return self._files.get(table)
 
-    def _open(self, table: str) -> DataFrame:
+    def _find(self, table: str) -> DataFrame:
         for location in self._locations:
             if isinstance(location, Database):
                 if location.has_table(self.spark, table):

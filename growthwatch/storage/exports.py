@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from growthwatch.storage.folders import Folder
+from growthwatch.storage.scratch import materialize
 
 # RFC 4180 quoting, with text left exactly as it is. Null is an empty field and the empty text is "".
 CSV_OPTIONS = {
@@ -19,16 +19,15 @@ CSV_OPTIONS = {
 
 
 def export_report(rows: DataFrame, folder: Folder, *, columns: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Replace the folder with the rows as CSV, and return the exported columns.
+    """Replace the folder with the rows as CSV, and return the exported columns. The rows are computed once.
 
     The sort is spread over the cluster: each part file has the header, and the parts taken by name
     are in `order`, which may use columns that are not exported. An empty report, like a failed
     write, leaves the earlier export in place.
     """
-    written = Observation()
-    report = rows.orderBy(*order).select(*columns).observe(written, F.count("*").alias("rows"))
-    with folder.staging() as staged:
-        report.write.options(**CSV_OPTIONS).csv(staged.path)
-        if written.get["rows"]:
+    report = materialize(rows.select(*dict.fromkeys([*columns, *order])))
+    if not report.isEmpty():
+        with folder.staging() as staged:
+            report.orderBy(*order).select(*columns).write.options(**CSV_OPTIONS).csv(staged.path)
             folder.replace_with(staged)
-    return rows.select(*columns)
+    return report.select(*columns)

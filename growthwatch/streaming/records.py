@@ -21,7 +21,7 @@ def stream_registry_sync(
     does not displace it.
     """
     office = Office(spark, source, workspace)
-    office.books.check("companies", "municipalities", "states")
+    office.books.open("companies", "municipalities", "states")
     job, registry = LiveJob(office, "registry_sync", pace), office.workspace.registry
     if not registry.exists():
         registry.replace(office.registry())
