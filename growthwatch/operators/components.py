@@ -8,13 +8,11 @@ a long chain takes a logarithmic number of passes, each cheaper than the one bef
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthwatch.operators.joins import lookup
-from growthwatch.storage.scratch import materialize
+from growthwatch.storage.scratch import materialize, scratch_tables
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -41,14 +39,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named after one of its nodes.
     """
-    passes = []
-    for seed in count():
-        edges = materialize(_simple(edges))
-        if edges.isEmpty():
-            break
-        passes.append(materialize(_merges(edges, seed)))
-        edges = _renamed(_renamed(edges, "a", passes[-1]), "b", passes[-1])
-    components = passes.pop() if passes else edges.toDF("node", "component")
-    for merges in reversed(passes):
-        components = _renamed(merges, "component", components)
-    return components.select("node", "component")
+    with scratch_tables(edges.sparkSession) as store:
+        passes: list[DataFrame] = []
+        while not (edges := store(_simple(edges))).isEmpty():
+            passes.append(store(_merges(edges, seed=len(passes))))
+            edges = _renamed(_renamed(edges, "a", passes[-1]), "b", passes[-1])
+        components = passes.pop() if passes else edges.toDF("node", "component")
+        for merges in reversed(passes):
+            components = _renamed(merges, "component", components)
+        return materialize(components.select("node", "component"))

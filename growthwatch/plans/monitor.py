@@ -118,7 +118,13 @@ class Monitor:
             return None
         digest = self.workspace.digest(self.metric.name, self.run.run_id)
         write_once(digest, self._alert_settings, digest_document(found, route, self.metric).write.text)
-        return route.withColumns({"alert_count": F.lit(alert_count).cast("bigint"), "body_ref": F.lit(digest.path)})
+        return route.withColumns(
+            {
+                "recipients": F.array_compact("recipients"),
+                "alert_count": F.lit(alert_count).cast("bigint"),
+                "body_ref": F.lit(digest.path),
+            }
+        )
 
     def hand_off(self) -> None:
         """Store the alerts and their digest, and only then queue the message that points to it."""

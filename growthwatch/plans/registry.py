@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthwatch.concurrency import run_together
 from growthwatch.operators.companies import is_active
 from growthwatch.operators.registry import CLIENT_ATTRIBUTES, compare_clients
 from growthwatch.plans.office import Office
@@ -17,15 +16,12 @@ from growthwatch.sources.books import Source
 def sync_registry(office: Office, overwrite: Sequence[str] = CLIENT_ATTRIBUTES, label: str | None = None) -> None:
     """Store the next version of the registry. A sync whose label is stored already is not repeated."""
     workspace = office.workspace
+    if label in workspace.registry.labels():
+        return
     merged = compare_clients(office.registry(), office.client_batch(), overwrite)
     without_tax_id = office.books["companies"].where(is_active() & F.col("tax_id").isNull())
-    run_together(
-        office.spark,
-        [
-            lambda: workspace.registry.replace(merged, label),
-            lambda: workspace.quarantine("companies_without_tax_id").replace(without_tax_id),
-        ],
-    )
+    workspace.quarantine("companies_without_tax_id").replace(without_tax_id)
+    workspace.registry.replace(merged, label)
 
 
 def registry_sync(

@@ -20,6 +20,31 @@ from growthwatch.sources.schemas import SCHEMAS, checked
 _JDBC_OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000"}
 
 
+def _upsert_statements(
+    target: str, staging: str, columns: Sequence[str], key: str, overwrite: Sequence[str]
+) -> Iterator[str]:
+    """The SQL that applies a staging table. It avoids MERGE, which in Derby skips check constraints."""
+
+    def same_key(left: str, right: str) -> str:
+        # SQL comparisons may ignore trailing spaces, so the lengths are compared as well.
+        return f"{left}.{key} = {right}.{key} AND LENGTH({left}.{key}) = LENGTH({right}.{key})"
+
+    yield f"CREATE INDEX {staging}_key ON {staging} ({key})"
+    # A task that committed its rows and was then run again has staged them twice.
+    yield (
+        f"DELETE FROM {staging} later WHERE EXISTS (SELECT 1 FROM {staging} earlier "
+        f"WHERE {same_key('earlier', 'later')} AND earlier.load_order < later.load_order)"
+    )
+    if overwrite:
+        its_new_row = f"FROM {staging} incoming WHERE {same_key('incoming', 'known')}"
+        assignments = ", ".join(f"{column} = (SELECT incoming.{column} {its_new_row})" for column in overwrite)
+        yield f"UPDATE {target} known SET {assignments} WHERE EXISTS (SELECT 1 {its_new_row})"
+    yield (
+        f"INSERT INTO {target} ({', '.join(columns)}) SELECT {', '.join(columns)} FROM {staging} incoming "
+        f"WHERE NOT EXISTS (SELECT 1 FROM {target} known WHERE {same_key('known', 'incoming')})"
+    )
+
+
 @dataclass(frozen=True)
 class Database:
     """How to reach a database. Its JDBC jar has to be on Spark's class path.
@@ -71,34 +96,17 @@ class Database:
     def upsert(self, rows: DataFrame, table: str, key: str, overwrite: Sequence[str]) -> None:
         """Insert the rows whose text key is new and overwrite the named columns of the others, all or nothing.
 
-        The executors load a staging table, and one transaction merges it into the target. Keys are
-        also compared by length, because SQL comparisons may ignore trailing spaces.
+        The executors load a staging table, and one transaction applies it to the target.
         """
         spark, target, staging = rows.sparkSession, self._name(table), f"staging_{uuid.uuid4().hex}"
-        columns = ", ".join(rows.columns)
-
-        def same_key(left: str, right: str) -> str:
-            return f"{left}.{key} = {right}.{key} AND LENGTH({left}.{key}) = LENGTH({right}.{key})"
-
-        drop_rows_of_repeated_tasks = (
-            f"DELETE FROM {staging} WHERE load_order IN (SELECT later.load_order FROM {staging} later "
-            f"JOIN {staging} earlier ON {same_key('later', 'earlier')} AND earlier.load_order < later.load_order)"
-        )
-        assignments = ", ".join(f"{column} = incoming.{column}" for column in overwrite)
-        merge = (
-            f"MERGE INTO {target} stored USING {staging} incoming ON {same_key('stored', 'incoming')} "
-            + (f"WHEN MATCHED THEN UPDATE SET {assignments} " if overwrite else "")
-            + f"WHEN NOT MATCHED THEN INSERT ({columns}) "
-            + f"VALUES ({', '.join(f'incoming.{column}' for column in rows.columns)})"
-        )
         self.execute(
             spark,
-            f"CREATE TABLE {staging} AS SELECT {columns} FROM {target} WITH NO DATA",
+            f"CREATE TABLE {staging} AS SELECT {', '.join(rows.columns)} FROM {target} WITH NO DATA",
             f"ALTER TABLE {staging} ADD COLUMN load_order BIGINT GENERATED ALWAYS AS IDENTITY",
         )
         try:
             self.append(rows, staging)
-            self.execute(spark, f"CREATE INDEX {staging}_key ON {staging} ({key})", drop_rows_of_repeated_tasks, merge)
+            self.execute(spark, *_upsert_statements(target, staging, rows.columns, key, overwrite))
         finally:
             self.execute(spark, f"DROP TABLE {staging}")
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,3 +35,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage, in a way that survives the loss of any executor."""
     _shared_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that writes rows to a table and returns them from there. The tables last until the block ends.
+
+    This is for loops that join a result with itself. A checkpoint inherits the size estimate of its
+    plan, which would then be squared on every pass; a table's size is measured.
+    """
+    with new_scratch_folder(spark).staging() as folder:
+
+        def store(rows: DataFrame) -> DataFrame:
+            table = folder / uuid.uuid4().hex
+            rows.write.parquet(table.path)
+            return table.read(dict(rows.dtypes))
+
+        yield store

@@ -82,7 +82,7 @@ class KeyedTable:
         number = int(versions[-1].number) + 1 if versions else 1
         target = self.folder / _Version(f"{number:010d}", kind, folder_safe(label)).folder_name
         columns = [F.col(name).cast(data_type) for name, data_type in self.schema.items()]
-        stored = rows.select(*columns, withdrawn.alias("_withdrawn"))
+        stored = rows.select(*columns, withdrawn.eqNullSafe(True).alias("_withdrawn"))
         target.publish(lambda staged: stored.write.parquet(staged.path))
 
     def _versions(self) -> list[_Version]:

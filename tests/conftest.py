@@ -41,7 +41,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
             spark.conf.set(key, value)
 
     yield apply
-    for key, value in earlier.items():
+    for key, value in reversed(earlier.items()):
         if value is None:
             spark.conf.unset(key)
         else:
