@@ -45,8 +45,9 @@ OPTION_HELP = {
 def database_settings(path: str) -> Database:
     """Read a database's settings. `${NAME}` in a property stands for that environment variable."""
     settings = json.loads(Path(path).read_text())
+    templates = settings.pop("properties", {})
     try:
-        properties = {key: Template(value).substitute(os.environ) for key, value in settings.pop("properties", {}).items()}
+        properties = {key: Template(value).substitute(os.environ) for key, value in templates.items()}
     except KeyError as unset:
         raise argparse.ArgumentTypeError(f"{path} needs the environment variable {unset}") from None
     return Database(**settings, properties=properties)

@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from growthwatch.settings import Period
+from growthwatch.settings import CLOSING_DAY, Period
 
 MONTH_NAMES = "january february march april may june july august september october november december".split()
 
@@ -27,6 +27,11 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
+def closing_time(column: str) -> Column:
+    """The wall-clock time at which the month of a date column is closed."""
+    return F.date_add(F.last_day(column), CLOSING_DAY).cast("timestamp_ntz")
+
+
 def dated_in(period: Period | None) -> Column:
     """Whether a document's date lies in the period; without a period, whether it has a date."""
     doc_date = F.col("doc_date")

@@ -39,7 +39,10 @@ def with_baselines(rows: DataFrame, history: DataFrame, run: Run) -> DataFrame:
     Companies that share a tax id get the same baseline. `previous_ts` is null only without history.
     """
     known = baselines(history, before=run.run_time).select(
-        *HISTORY_KEY, "first_total", F.col("latest_total").alias("previous_total"), F.col("latest_ts").alias("previous_ts")
+        *HISTORY_KEY,
+        "first_total",
+        F.col("latest_total").alias("previous_total"),
+        F.col("latest_ts").alias("previous_ts"),
     )
     return lookup(rows, known, HISTORY_KEY)
 

@@ -68,7 +68,8 @@ def _over_slices(
         return rows.withColumns({**windows(whole_group), **dict.fromkeys(carries, F.lit(None))})
 
     # Spark picks the cuts from a sample, so they are fixed by storing the slices before they are used twice.
-    sliced = materialize(rows.where(is_heavy).repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
+    in_ranges = rows.where(is_heavy).repartitionByRange(*by, *order)
+    sliced = materialize(in_ranges.withColumn("_slice", F.spark_partition_id()))
     in_slice = Window.partitionBy(*by, "_slice").orderBy(*order)
     windowed = union_all([sliced, rows.where(~is_heavy)]).withColumns(windows(in_slice))
     # Comparing structs lets a null group match itself, as it does in a window.

@@ -33,7 +33,8 @@ def _folded(totals: DataFrame, months: Period, threshold: Decimal) -> DataFrame:
 
     def close_month(baselines: Column, month: Column) -> Column:
         in_force = F.element_at(baselines, -1)
-        saved = F.filter("rows", lambda row: (row["month_start"] == month) & _is_saved(row["total"], in_force, threshold))
+        of_month = F.filter("rows", lambda row: row["month_start"] == month)
+        saved = F.filter(of_month, lambda row: _is_saved(row["total"], in_force, threshold))
         return F.array_append(baselines, F.coalesce(F.array_max(saved)["total"], in_force))
 
     return (

@@ -29,6 +29,12 @@ def headcounts(employees: DataFrame, leaves: DataFrame, leave_type: int) -> Data
     return staff.groupBy("company_id").agg(F.count("*").alias("headcount"))
 
 
+def documents_of(books: Books, metrics: Sequence[Metric]) -> DataFrame:
+    """The documents of these money metrics in one frame, with their `metric`."""
+    tables = books.open(*[metric.document_table for metric in metrics])
+    return union_all(rows.withColumn("metric", F.lit(metric.name)) for metric, rows in zip(metrics, tables))
+
+
 def monthly_totals(documents: DataFrame, period: Period | None = None) -> DataFrame:
     """The `total` of each company and `month_start` that has documents; null if none has an amount."""
     return (

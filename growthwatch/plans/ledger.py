@@ -12,7 +12,7 @@ from growthwatch.functions.dates import dated_in, month_of, wall_clock
 from growthwatch.functions.money import MONEY, WIDE_MONEY, money_sum
 from growthwatch.metrics import MONEY_METRICS, Metric
 from growthwatch.operators.joins import flag_matches, union_all
-from growthwatch.operators.totals import monthly_totals
+from growthwatch.operators.totals import documents_of, monthly_totals
 from growthwatch.plans.office import Office
 from growthwatch.settings import Period, compact_time
 from growthwatch.sources.books import Source
@@ -55,7 +55,7 @@ def ledger_load(
     office = Office(spark, source, workspace)
     ledger, quarantine = office.workspace.table("ledger"), office.workspace.quarantine("ledger")
     metrics = [metric for metric in MONEY_METRICS if metric in metrics]
-    rows = union_all(office.books[metric.document_table].withColumn("metric", F.lit(metric.name)) for metric in metrics)
+    rows = documents_of(office.books, metrics)
     partitions = [f"metric={metric.name}" for metric in metrics]
     if months:
         rows = rows.where(dated_in(Period.of_months(months.start, months.end)))

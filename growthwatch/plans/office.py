@@ -46,12 +46,11 @@ class Office:
 
     def history(self, metrics: Sequence[Metric] = METRICS) -> DataFrame:
         """The snapshot history in force."""
-        stored = [metric for metric in metrics if self._workspace_path and self.workspace.history.has_metric(metric.name)]
+        own = self.workspace.history if self._workspace_path else None
+        stored = [metric for metric in metrics if own and own.has_metric(metric.name)]
         given = [metric for metric in metrics if metric not in stored]
         tables = self.books.open(*[metric.snapshot_table for metric in given])
-        return union_all(
-            [*map(as_history, tables, given), *[self.workspace.history.read_metric(metric.name) for metric in stored]]
-        )
+        return union_all([*map(as_history, tables, given), *[own.read_metric(metric.name) for metric in stored]])
 
     def evaluation(self, metrics: Sequence[Metric], run: Run, *attributes: str) -> DataFrame:
         """The listed companies' totals compared with their baselines, with any further company columns named."""

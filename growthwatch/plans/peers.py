@@ -81,11 +81,11 @@ def _movements(evaluation: DataFrame) -> DataFrame:
     """
     movement = F.asinh("current_total") - F.asinh("previous_total")
     headcount = F.max(F.when(F.col("metric") == HEADCOUNT.name, F.coalesce("previous_total", "current_total")))
-    size_class = F.coalesce(*[F.when(headcount >= start, name) for name, start in SIZE_CLASSES.items()], F.lit("no_staff"))
+    classes_reached = [F.when(headcount >= start, name) for name, start in SIZE_CLASSES.items()]
     return (
         evaluation.groupBy("company_id")
         .agg(
-            size_class.alias("peer_group"),
+            F.coalesce(*classes_reached, F.lit("no_staff")).alias("peer_group"),
             F.count_if(F.col("outcome") == ALERT).cast("int").alias("alert_count"),
             *[F.max(F.when(F.col("metric") == metric.name, movement)).alias(metric.name) for metric in METRICS],
         )
@@ -118,7 +118,8 @@ def _joint_distance(scores: DataFrame) -> Column:
     x, y, z = filled = [F.coalesce(score, F.lit(0.0)) for score in known]
     # Bounding the scores keeps the outliers that are being looked for out of the correlations.
     pairs = combinations([F.tanh(score / 3) for score in filled], 2)
-    measured = scores.agg(*[F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b)) for a, b in pairs]).first()
+    correlations = [F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b)) for a, b in pairs]
+    measured = scores.agg(*correlations).first()
     xy, xz, yz = (
         F.when(a.isNotNull() & b.isNotNull(), CORRELATION_SHRINKAGE * (correlation or 0.0)).otherwise(0.0)
         for (a, b), correlation in zip(combinations(known, 2), measured)

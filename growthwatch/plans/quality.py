@@ -10,12 +10,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from growthwatch.functions.dates import closing_time, dated_in, month_number, month_of
 from growthwatch.functions.money import MONEY
 from growthwatch.functions.tax_ids import canonical_tax_id, has_digit, tax_id_form
 from growthwatch.metrics import METRICS, MONEY_METRICS
 from growthwatch.operators.joins import flag_matches, lookup, union_all
-from growthwatch.operators.totals import EMPLOYEE_KEY
+from growthwatch.operators.totals import EMPLOYEE_KEY, documents_of
 from growthwatch.plans.office import Office
+from growthwatch.settings import DEFAULT_MONTHS, Period
 from growthwatch.sources.books import Books, Source
 
 
@@ -32,7 +34,8 @@ class _Checks(NamedTuple):
 
     def failing_rows(self, books: Books) -> DataFrame:
         """The table's rows, once for each check that they fail."""
-        check_name = F.explode(F.array_compact(F.array(*[F.when(fails, name) for name, fails in self.failures.items()])))
+        verdicts = F.array(*[F.when(fails, name) for name, fails in self.failures.items()])
+        check_name = F.explode(F.array_compact(verdicts))
         return (
             flag_matches(books[self.table], self.parent, self.keys, "has_parent")
             .where(reduce(or_, self.failures.values()))
@@ -108,3 +111,67 @@ def repeated_sales_rows(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("excess", (F.col("amount") * (F.col("copies") - 1)).cast(MONEY))
         .select(*identity, "copies", "excess", "first_booked_at", "last_booked_at")
     )
+
+
+def cancelled_sales_rows(spark: SparkSession, source: Source) -> DataFrame:
+    """Find the sales entries that a row with the opposite amount cancels, on the same document and date.
+
+    Such a pair adds nothing in the end, but a run that falls between its bookings sees only one
+    side; `spans_closing` marks the pairs for which the month's own closing did.
+    """
+    amount, booked_at = F.col("amount"), F.col("booked_at")
+    closed_at = closing_time("doc_date")
+    return (
+        Books(spark, source)["sales_docs"]
+        .where(F.col("doc_id").isNotNull() & F.col("doc_date").isNotNull() & (amount != 0))
+        .groupBy("company_id", "doc_id", "doc_date", F.abs(amount).alias("cancelled_amount"))
+        .agg(
+            F.least(F.count_if(amount > 0), F.count_if(amount < 0)).alias("pairs"),
+            F.min(booked_at).alias("first_booked_at"),
+            F.max(booked_at).alias("last_booked_at"),
+        )
+        .where(F.col("pairs") > 0)
+        .withColumn("spans_closing", (F.col("first_booked_at") < closed_at) & (F.col("last_booked_at") >= closed_at))
+    )
+
+
+def mistyped_document_dates(spark: SparkSession, source: Source, *, max_days_apart: int = 365) -> DataFrame:
+    """List the purchases and sales dated implausibly far from their booking, which count towards the wrong month.
+
+    `likely_date` keeps the day and month and takes the year that lies nearest to the booking.
+    """
+    booked_on = F.col("booked_at").cast("date")
+    years_off = F.floor((month_number(booked_on) - month_number("doc_date") + 5) / 12).cast("int")
+    likely_date = F.add_months("doc_date", years_off * 12).alias("likely_date")
+    return (
+        documents_of(Books(spark, source), MONEY_METRICS)
+        .where(F.abs(F.date_diff(booked_on, "doc_date")) > max_days_apart)
+        .select("metric", "company_id", "doc_id", "doc_date", "amount", "booked_at", likely_date)
+    )
+
+
+def booking_completeness(
+    spark: SparkSession,
+    source: Source,
+    *,
+    months: Period = DEFAULT_MONTHS,
+    days_waited: Sequence[int] = (0, 4, 9, 14, 30, 60, 90),
+) -> DataFrame:
+    """Show what share of each month's rows was booked within so many days of its end, to choose a closing day.
+
+    The shares are of the rows booked so far, so they flatter the latest months.
+    """
+    delay = F.date_diff(F.col("booked_at").cast("date"), F.last_day("doc_date"))
+    counts = [
+        F.struct(F.lit(days).alias("days_waited"), F.count_if(F.col("delay") <= days).alias("booked_rows"))
+        for days in sorted(set(days_waited))
+    ]
+    return (
+        documents_of(Books(spark, source), MONEY_METRICS)
+        .where(dated_in(months))
+        .withColumn("delay", delay)
+        .groupBy("metric", month_of("doc_date").alias("month_start"))
+        .agg(F.array(*counts).alias("counts"), F.count("*").alias("row_count"))
+        .select("metric", "month_start", F.inline("counts"), "row_count")
+        .withColumn("share", F.col("booked_rows") / F.col("row_count"))
+    )

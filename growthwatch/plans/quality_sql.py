@@ -1,6 +1,6 @@
 """The checks on the books, stated in DuckDB SQL."""
 
-from growthwatch.plans.shared_sql import IS_REGISTERED
+from growthwatch.plans.shared_sql import DOC_MONTH, FOURTEEN_MONTHS, IS_REGISTERED, LEDGER
 
 _UNKNOWN_COMPANY = "company_id NOT IN (SELECT company_id FROM companies)"
 _ON_DOCUMENTS = {"unknown_company": _UNKNOWN_COMPANY, "null_date": "doc_date IS NULL", "null_amount": "amount IS NULL"}
@@ -55,3 +55,36 @@ WHERE doc_id IS NOT NULL AND doc_date IS NOT NULL AND amount IS NOT NULL
 GROUP BY company_id, doc_id, doc_date, amount
 HAVING count(*) >= 2
 """
+
+CANCELLED_SALES_ROWS = f"""
+WITH sides AS (
+    SELECT company_id, doc_id, doc_date, amount, count(*) AS copies,
+           min(booked_at) AS earliest, max(booked_at) AS latest
+    FROM sales_docs
+    GROUP BY ALL
+)
+SELECT company_id, doc_id, doc_date, plus.amount AS cancelled_amount, least(plus.copies, minus.copies) AS pairs,
+       least(plus.earliest, minus.earliest) AS first_booked_at, greatest(plus.latest, minus.latest) AS last_booked_at,
+       {DOC_MONTH} + INTERVAL 1 MONTH + INTERVAL 9 DAY
+           BETWEEN first_booked_at + INTERVAL 1 MICROSECOND AND last_booked_at AS spans_closing
+FROM sides plus JOIN sides minus USING (company_id, doc_id, doc_date)
+WHERE plus.amount > 0 AND minus.amount = -plus.amount
+"""
+
+MISTYPED_DOCUMENT_DATES = f"""
+WITH {LEDGER}
+SELECT *, (doc_date + to_years(ceil(date_diff('month', doc_date, booked_at::DATE) / 12 - 0.5)::INT))::DATE
+           AS likely_date
+FROM ledger
+WHERE abs(booked_at::DATE - doc_date) > 365
+"""
+
+BOOKING_COMPLETENESS = f"""
+WITH {LEDGER},
+waits AS (SELECT *, unnest([0, 4, 9, 14, 30, 60, 90]) AS days_waited FROM ledger WHERE {FOURTEEN_MONTHS})
+SELECT metric, {DOC_MONTH} AS month_start, days_waited,
+       count(*) FILTER (booked_at::DATE <= last_day(doc_date) + days_waited) AS booked_rows, count(*) AS row_count,
+       booked_rows / row_count AS share
+FROM waits
+GROUP BY metric, month_start, days_waited
+"""

@@ -7,9 +7,9 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from growthwatch.functions.dates import dated_in, month_of
+from growthwatch.functions.dates import closing_time, dated_in, month_number, month_of
 from growthwatch.functions.growth import ALERT, OK, growth, outcome, reaches
-from growthwatch.functions.money import money_sum
+from growthwatch.functions.money import MONEY, money_sum
 from growthwatch.metrics import PURCHASES, SALES
 from growthwatch.operators.companies import listed
 from growthwatch.operators.joins import lookup
@@ -17,7 +17,7 @@ from growthwatch.operators.snapshots import carry_forward, new_snapshots, regist
 from growthwatch.operators.sticky_baselines import with_sticky_baseline
 from growthwatch.operators.totals import monthly_series, monthly_totals, total_months_before
 from growthwatch.plans.office import Office
-from growthwatch.settings import CLOSING_DAY, DEFAULT_MONTHS, DEFAULT_THRESHOLD, Period
+from growthwatch.settings import CLOSING_DAY, DEFAULT_MONTHS, DEFAULT_THRESHOLD, Period, shift_month
 from growthwatch.sources.books import Books, Source
 from growthwatch.storage.scratch import materialize
 
@@ -55,10 +55,10 @@ def sales_backfill(
     totals = materialize(listed(sums, office.books["companies"], "tax_id"))
     saved = registered(totals, registry)
 
-    closed_at = F.date_add(F.add_months("month_start", 1), CLOSING_DAY - 1).cast("timestamp_ntz")
+    snapshots = new_snapshots(saved, SALES, closing_time("month_start"))
     closed_month = F.add_months(month_of("snapshot_ts"), -1)
     run_id = F.concat(F.lit("backfill-"), F.date_format(closed_month, "yyyy-MM"))
-    office.workspace.history.add_runs(SALES.name, new_snapshots(saved, SALES, closed_at).withColumn("run_id", run_id))
+    office.workspace.history.add_runs(SALES.name, snapshots.withColumn("run_id", run_id))
 
     saved_last = saved.groupBy("tax_id", F.add_months("month_start", 1).alias("month_start")).agg(
         F.max_by("current_total", "company_id").alias("previous_total")
@@ -128,6 +128,36 @@ def late_alert_changes(
     )
 
 
+def alert_follow_through(
+    spark: SparkSession,
+    source: Source,
+    *,
+    months: Period = DEFAULT_MONTHS,
+    months_after: int = 3,
+    threshold: Decimal = DEFAULT_THRESHOLD,
+) -> DataFrame:
+    """Tell for each past month-on-month sales jump whether it lasted, which measures how much the alerts are worth.
+
+    A jump has `lasted` if the average of the following months, with empty ones as 0, still clears the
+    threshold over the month before it. Jumps that are too recent to judge are left out.
+    """
+    sales, companies = Books(spark, source).open("sales_docs", "companies")
+    following = Window.partitionBy("company_id").orderBy(month_number("month_start")).rangeBetween(1, months_after)
+    return (
+        monthly_series(sales, companies, months)
+        .select(
+            "company_id",
+            "month_start",
+            total_months_before(1).alias("previous_total"),
+            F.col("total").alias("current_total"),
+            F.coalesce(F.sum("total").over(following), F.lit(0)).cast(MONEY).alias("following_total"),
+        )
+        .where(F.col("month_start") <= shift_month(months.end, -months_after))
+        .where(reaches("current_total", "previous_total", threshold))
+        .withColumn("lasted", reaches("following_total", F.col("previous_total") * months_after, threshold))
+    )
+
+
 def alerted_baseline_replay(
     spark: SparkSession, source: Source, *, months: Period = DEFAULT_MONTHS, threshold: Decimal = DEFAULT_THRESHOLD
 ) -> DataFrame:

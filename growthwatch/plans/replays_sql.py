@@ -55,6 +55,19 @@ FROM totals
 WHERE {grew("final_total", "final_base")} <> {grew("early_total", "early_base")}
 """
 
+ALERT_FOLLOW_THROUGH = f"""
+WITH {series("sales_docs", FOURTEEN_MONTHS)},
+jumps AS (
+    SELECT s.company_id, s.month_start, e.total AS previous_total, s.total AS current_total, (
+        SELECT coalesce(sum(total), 0)::DECIMAL(18,2) FROM series f
+        WHERE f.company_id = s.company_id AND date_diff('month', s.month_start, f.month_start) IN (1, 2, 3)
+    ) AS following_total
+    FROM series s JOIN series e ON e.company_id = s.company_id AND e.month_start + INTERVAL 1 MONTH = s.month_start
+    WHERE s.month_start <= DATE '2025-11-01' AND {grew("s.total", "e.total")}
+)
+SELECT *, {grew("following_total", "3 * previous_total")} AS lasted FROM jumps
+"""
+
 ALERTED_BASELINE_REPLAY = f"""
 WITH RECURSIVE {series("sales_docs", FOURTEEN_MONTHS)},
 in_force (tax_id, month_start, baseline) AS (

@@ -61,9 +61,9 @@ staff AS (
 
 LEDGER = """
 ledger AS (
-    SELECT 'purchases' AS metric, company_id, doc_date, amount FROM purchase_docs
+    SELECT 'purchases' AS metric, company_id, NULL::BIGINT AS doc_id, doc_date, amount, booked_at FROM purchase_docs
     UNION ALL
-    SELECT 'sales', company_id, doc_date, amount FROM sales_docs
+    SELECT 'sales', company_id, doc_id, doc_date, amount, booked_at FROM sales_docs
 )"""
 
 HISTORY = """

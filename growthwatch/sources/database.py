@@ -11,25 +11,26 @@ from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from growthwatch.functions.dates import dated_in
 from growthwatch.settings import Period
-from growthwatch.sources.schemas import SCHEMAS, checked
+from growthwatch.sources.schemas import SCHEMAS, Schema, checked
 
 _JDBC_OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000"}
 
 
 def _upsert_statements(
-    target: str, staging: str, columns: Sequence[str], key: str, overwrite: Sequence[str]
+    target: str, staging: str, columns: Schema, keys: Sequence[str], overwrite: Sequence[str]
 ) -> Iterator[str]:
     """The SQL that applies a staging table. It avoids MERGE, which in Derby skips check constraints."""
 
     def same_key(left: str, right: str) -> str:
-        # SQL comparisons may ignore trailing spaces, so the lengths are compared as well.
-        return f"{left}.{key} = {right}.{key} AND LENGTH({left}.{key}) = LENGTH({right}.{key})"
+        values = [f"{left}.{key} = {right}.{key}" for key in keys]
+        # SQL comparisons may ignore trailing spaces, so the lengths of texts are compared as well.
+        lengths = [f"LENGTH({left}.{key}) = LENGTH({right}.{key})" for key in keys if columns[key] == "string"]
+        return " AND ".join(values + lengths)
 
-    yield f"CREATE INDEX {staging}_key ON {staging} ({key})"
+    yield f"CREATE INDEX {staging}_key ON {staging} ({', '.join(keys)})"
     # A task that committed its rows and was then run again has staged them twice.
     yield (
         f"DELETE FROM {staging} later WHERE EXISTS (SELECT 1 FROM {staging} earlier "
@@ -93,8 +94,8 @@ class Database:
         options = self._options(numPartitions=str(self.connections))
         rows.write.jdbc(self.url, self._name(table), mode="append", properties=options)
 
-    def upsert(self, rows: DataFrame, table: str, key: str, overwrite: Sequence[str]) -> None:
-        """Insert the rows whose text key is new and overwrite the named columns of the others, all or nothing.
+    def upsert(self, rows: DataFrame, table: str, keys: Sequence[str], overwrite: Sequence[str] = ()) -> None:
+        """Insert the rows whose key is new and overwrite the named columns of the others, all or nothing.
 
         The executors load a staging table, and one transaction applies it to the target.
         """
@@ -106,7 +107,7 @@ class Database:
         )
         try:
             self.append(rows, staging)
-            self.execute(spark, *_upsert_statements(target, staging, rows.columns, key, overwrite))
+            self.execute(spark, *_upsert_statements(target, staging, dict(rows.dtypes), keys, overwrite))
         finally:
             self.execute(spark, f"DROP TABLE {staging}")
 
@@ -134,7 +135,7 @@ class Database:
 
     def _scan(self, spark: SparkSession, table: str, predicates: list[str] | None = None, **options: str) -> DataFrame:
         rows = spark.read.jdbc(self.url, self._name(table), predicates=predicates, properties=self._options(**options))
-        return checked(table, rows.select([F.col(f"`{name}`").alias(name.lower(), metadata={}) for name in rows.columns]))
+        return checked(table, rows.toDF(*[name.lower() for name in rows.columns]))
 
     def _name(self, table: str) -> str:
         return self.tables.get(table, table)

@@ -28,10 +28,10 @@ TAX_IDS = [
     " ",
     None,
 ]
-NAMES = ["Alfa", " padded ", 'a "b", c;', "A & <B>", "line\nbreak", "cr\rlf\r\n", "back\\slash | 100%", "😀", "～", "", None]
+NAMES = [" padded ", 'a "b", c;', "A & <B>", "line\nbreak", "cr\rlf\r\n", "back\\slash | 100%", "😀", "～", "", None]
 CITIES = ["Vila", "vila", "Vila ", "São", "São", "😀", "～", "", None]
 PHONES = ["", "", "none", "555-01", "555-02", "555-03", "555-03 "]
-AMOUNTS = ["0", "0.01", "1.00", "1.20", "100", "100", "120", "144", "20", "-100", "-120", "119.99", "98765432109.87", None]
+AMOUNTS = [0, 1, 20, 100, 100, 120, 144, -100, -120, "0.01", "1.20", "119.99", "98765432109.87", None]
 MONTHS = Period.parse("2024-12..2026-03").months()
 
 

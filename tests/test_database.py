@@ -9,20 +9,27 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from growthwatch.plans.database import database_purchase_extract, database_registry_upsert
+from growthwatch.metrics import SALES
+from growthwatch.plans.cycles import sales_snapshot_load
+from growthwatch.plans.database import database_purchase_extract, database_registry_upsert, database_snapshot_publish
+from growthwatch.plans.history import snapshot_baselines
 from growthwatch.plans.registry_sql import REGISTRY_SYNC, REGISTRY_SYNC_KEEP_PHONE
 from growthwatch.plans.reports import monthly_purchase_report
 from growthwatch.plans.reports_sql import MONTHLY_PURCHASE_REPORT
-from growthwatch.settings import Period
+from growthwatch.settings import DEFAULT_RUN, Period
 from growthwatch.sources.books import Books
 from growthwatch.sources.database import Database
 from growthwatch.sources.schemas import SchemaMismatch
-from tests.builders import client, company
+from tests.builders import client, company, document, snapshot
 from tests.comparison import assert_matches_sql, rows_of
 
 COLUMNS = {
     "purchase_docs": "company_id BIGINT, doc_date DATE, amount DECIMAL(18,2), booked_at TIMESTAMP",
     "client_registry": "tax_id VARCHAR(40) NOT NULL, client_name CLOB, state_code CLOB, city CLOB, phone VARCHAR(40)",
+    "sales_snapshots": (
+        "snapshot_id BIGINT GENERATED BY DEFAULT AS IDENTITY (START WITH 1000000), "
+        "tax_id VARCHAR(40), total DECIMAL(18,2), snapshot_ts TIMESTAMP"
+    ),
 }
 
 
@@ -45,7 +52,7 @@ def table_names(spark, database):
     return [name.lower() for (name,) in catalog.collect()]
 
 
-def test_an_extract_is_exact_however_it_is_divided_and_replaces_the_last(spark, awkward_books, database_with, workspace):
+def test_an_extract_is_exact_in_any_division_and_replaces_the_last(spark, awkward_books, database_with, workspace):
     database = database_with(awkward_books, "purchase_docs")
     for connections, text in [(1, "2025-01..2026-02"), (5, "2026-02"), (40, "2026-01-31"), (3, "2026-02..2026-01")]:
         period, divided = Period.parse(text), replace(database, connections=connections)
@@ -55,7 +62,8 @@ def test_an_extract_is_exact_however_it_is_divided_and_replaces_the_last(spark,
 
 
 def test_the_database_filters_the_period_over_several_connections(spark, awkward_books, database_with, capsys):
-    rows = database_with(awkward_books, "purchase_docs").read_period(spark, "purchase_docs", Period.parse("2025-01..2025-12"))
+    database = database_with(awkward_books, "purchase_docs")
+    rows = database.read_period(spark, "purchase_docs", Period.parse("2025-01..2025-12"))
     rows.explain("formatted")
     assert "*GreaterThanOrEqual(DOC_DATE,2025-01-01), *LessThanOrEqual(DOC_DATE,2025-12-31)" in capsys.readouterr().out
     assert rows.select(F.spark_partition_id()).distinct().count() == 3
@@ -85,7 +93,8 @@ def test_an_upsert_is_committed_and_a_second_one_sends_nothing(spark, awkward_bo
 def test_tasks_that_run_twice_do_not_double_a_client(spark, awkward_books, database_with, monkeypatch):
     database, append = database_with(awkward_books, "client_registry"), Database.append
     monkeypatch.setattr(Database, "append", lambda target, rows, table: append(target, rows.union(rows), table))
-    registry = database_registry_upsert(spark, awkward_books, database=database, overwrite=["client_name", "state_code", "city"])
+    all_but_phone = ["client_name", "state_code", "city"]
+    registry = database_registry_upsert(spark, awkward_books, database=database, overwrite=all_but_phone)
     assert_matches_sql(registry, awkward_books, REGISTRY_SYNC_KEEP_PHONE)
 
 
@@ -101,7 +110,8 @@ def test_trailing_spaces_keep_keys_apart_and_very_long_names_survive(spark, make
 
 
 def test_a_failed_upsert_leaves_the_registry_as_it_was(spark, make_books, database_with):
-    books = make_books(companies=[company(n, f"T{n}") for n in range(1, 6)], client_registry=[client("T1", phone="555")])
+    companies = [company(number, f"T{number}") for number in range(1, 6)]
+    books = make_books(companies=companies, client_registry=[client("T1", phone="555")])
     database = database_with(books, "client_registry")
     database.execute(spark, "ALTER TABLE client_registry ADD CONSTRAINT refuses_one CHECK (tax_id <> 'T4')")
     with pytest.raises(Py4JJavaError, match="REFUSES_ONE"):
@@ -110,6 +120,24 @@ def test_a_failed_upsert_leaves_the_registry_as_it_was(spark, make_books, databa
     assert table_names(spark, database) == ["client_registry"]
 
 
+def test_published_snapshots_keep_their_order_and_are_added_once(spark, make_books, database_with, workspace):
+    books = make_books(
+        companies=[company(1, "T1"), company(2, "T1")],
+        client_registry=[client("T1")],
+        sales_docs=[document(1, None), document(2, 30)],
+        sales_snapshots=[snapshot("T1", 10)],
+    )
+    database = database_with(books, "sales_snapshots")
+    request = {"database": database, "metric": SALES, "run_id": DEFAULT_RUN.run_id, "workspace": workspace}
+    with pytest.raises(FileNotFoundError, match=DEFAULT_RUN.run_id):
+        database_snapshot_publish(spark, **request)
+    sales_snapshot_load(spark, [database, books], workspace=workspace)
+    for _ in range(2):
+        database_snapshot_publish(spark, **request)
+    baselines = snapshot_baselines(spark, database)
+    assert rows_of(baselines, "first_total", "latest_total", "snapshot_count") == [(10, 30, 3)]
+
+
 def test_settings_never_show_their_secrets():
     # The address and the password are made up for this test.
     database = Database("jdbc:postgresql://db.invalid/books?password=made-up", {"password": "made-up"})

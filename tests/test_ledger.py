@@ -28,7 +28,8 @@ def test_loading_again_doubles_nothing_and_one_month_can_be_replaced_alone(spark
     february = [("sales", "loaded", FEBRUARY, 1, 7), ("sales", "null_amount", FEBRUARY, 1, None)]
     for _ in range(2):
         assert set(rows_of(ledger_load(spark, books, workspace=workspace))) == {*others, *february}
-    assert rows_of(spark.read.parquet(f"{workspace}/tables/ledger/metric=sales/month_start={JANUARY}"), "amount") == [(5,)]
+    one_month = spark.read.parquet(f"{workspace}/tables/ledger/metric=sales/month_start={JANUARY}")
+    assert rows_of(one_month, "amount") == [(5,)]
 
     corrected = make_books(companies=COMPANIES, sales_docs=[document(1, 8), document(1, 999, JANUARY)])
     summary = ledger_load(spark, corrected, metrics=[SALES], months=Period.parse("2026-02"), workspace=workspace)

@@ -43,8 +43,8 @@ def test_the_likelihood_ranks_growers_first_and_is_about_right_on_average(spark,
 
 @pytest.mark.parametrize(("job", "prediction"), [(sales_forecast, "forecast"), (alert_likelihood, "score")])
 def test_predictions_depend_neither_on_later_rows_nor_on_partitioning(spark, awkward_books, job, prediction):
-    books = Books(spark, awkward_books)
-    past = {name: books[name].where("doc_date < '2026-02-01'").repartition(3) for name in ("sales_docs", "purchase_docs")}
+    books, tables = Books(spark, awkward_books), ("sales_docs", "purchase_docs")
+    past = {name: books[name].where("doc_date < '2026-02-01'").repartition(3) for name in tables}
     with_future, without = (
         dict(rows_of(job(spark, source), "company_id", prediction)) for source in (awkward_books, [past, awkward_books])
     )
@@ -62,7 +62,8 @@ def test_segments_are_tight_and_their_centres_are_stored(spark, sample_books, wo
     rows = rows_of(growth_segments(spark, sample_books, workspace=workspace))
     complete = sql_rows(
         sample_books,
-        f"WITH {series('sales_docs', FOURTEEN_MONTHS)} SELECT company_id, sum(total), list(ln(total) ORDER BY month_start) "
+        f"WITH {series('sales_docs', FOURTEEN_MONTHS)} "
+        "SELECT company_id, sum(total), list(ln(total) ORDER BY month_start) "
         "FROM series WHERE total > 0 GROUP BY 1 HAVING count(*) = 14 ORDER BY 1",
     )
     assert [row[:2] for row in rows] == [row[:2] for row in complete]
@@ -103,7 +104,8 @@ def test_moving_against_the_usual_pattern_scores_higher_than_moving_with_it(spar
     )
     ranked = unusual_growth_scores(spark, books).orderBy(F.desc("score")).collect()
     score, top = {row.company_id: row.score for row in ranked}, ranked[0]
-    assert (top.company_id, top.peer_group, top.main_metric, top.alert_count, top.headcount_z) == (1, "small", "sales", 1, None)
+    assert (top.company_id, top.peer_group, top.main_metric, top.alert_count) == (1, "small", "sales", 1)
+    assert top.headcount_z is None
     assert score[1] > 2 * score[2] and score[2] > 2 > 0.5 > score[3]
     assert set(score) == set(moves)
 

@@ -9,7 +9,7 @@ from pathlib import Path
 
 import pytest
 
-from growthwatch.metrics import HEADCOUNT, PURCHASES
+from growthwatch.metrics import HEADCOUNT
 from growthwatch.operators.evaluation import Rule
 from growthwatch.plans import alerts, cycles
 from growthwatch.plans.history import snapshot_baselines
@@ -128,7 +128,7 @@ def test_a_retry_writes_nothing_and_the_next_month_builds_on_the_run(spark, book
 
 
 @pytest.mark.parametrize("stop_at", ["alerts/", "digests/", "outbox/", f"history/metric=purchases/run_id={RUN_ID}"])
-def test_a_restart_finishes_the_run_that_was_evaluated(spark, make_books, books, workspace, stored, monkeypatch, stop_at):
+def test_a_restart_finishes_what_was_evaluated(spark, make_books, books, workspace, stored, monkeypatch, stop_at):
     move_to = Folder.move_to
 
     def stopping(folder, target):

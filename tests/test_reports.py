@@ -56,7 +56,8 @@ def test_exported_text_comes_back_exactly(spark, make_books, workspace):
     names = [*NAMES, "only\rreturn", "#hash", '"', "tab\t", "\\"]
     books = make_books(companies=[company(n, f"T{n:02d}", legal_name=name) for n, name in enumerate(names)])
     reports.active_company_directory(spark, books, workspace=workspace)
-    assert [row["legal_name"] for row in exported_rows(workspace, "active_company_directory")] == [n or "" for n in names]
+    exported = exported_rows(workspace, "active_company_directory")
+    assert [row["legal_name"] for row in exported] == [name or "" for name in names]
     files = str(Path(workspace, "exports", "active_company_directory", "*.csv"))
     strict = duckdb.sql(
         f"SELECT legal_name FROM read_csv('{files}', header = true, delim = ',', quote = '\"', escape = '\"', "
@@ -73,7 +74,8 @@ def test_the_directory_is_in_order_across_its_files(spark, awkward_books, like_a
         "ORDER BY tax_id NULLS FIRST, city NULLS FIRST, short_name NULLS FIRST, company_id",
     )
     assert len(part_files(Path(workspace, "exports", "active_company_directory"))) > 1
-    assert [(row["legal_name"], row["tax_id"]) for row in exported_rows(workspace, "active_company_directory")] == expected
+    exported = exported_rows(workspace, "active_company_directory")
+    assert [(row["legal_name"], row["tax_id"]) for row in exported] == expected
 
 
 def test_the_listings_are_in_order_across_their_files(spark, awkward_books, like_a_cluster, workspace):
@@ -82,4 +84,5 @@ def test_the_listings_are_in_order_across_their_files(spark, awkward_books, like
     assert keys == sorted(keys) and len(keys) == one.count()
     everyone = reports.sales_listing_all_companies(spark, awkward_books, workspace=workspace)
     lines = exported_rows(workspace, "sales_listing_all_companies")
-    assert [(int(row["company_id"]), int(row["line_no"])) for row in lines] == rows_of(everyone, "company_id", "line_no")
+    numbers = [(int(row["company_id"]), int(row["line_no"])) for row in lines]
+    assert numbers == rows_of(everyone, "company_id", "line_no")

@@ -36,7 +36,7 @@ def deliver(books, table, rows):
 
 
 @pytest.mark.parametrize("name", FEEDS)
-def test_a_batch_that_was_applied_but_not_confirmed_counts_once(spark, make_books, workspace, configure, monkeypatch, name):
+def test_an_applied_but_unconfirmed_batch_counts_once(spark, make_books, workspace, configure, monkeypatch, name):
     configure({"spark.sql.shuffle.partitions": "2"})
     tables = awkward_tables(seed=2)
     books = make_books(**{**tables, **dict.fromkeys(FEEDS[name])})
