@@ -7,6 +7,7 @@ group's earlier slices completes its result. All other groups take the plain win
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -24,12 +25,16 @@ MAX_SLICED_GROUPS = 1_000
 _Carry = tuple[Column, Callable[[str], Column]]
 
 
-def _heavy_groups(rows: DataFrame, by: Sequence[str]) -> Column | None:
-    """The condition that picks the rows of the heavy groups, or None if there are none."""
+def _heavy_groups(rows: DataFrame, by: Sequence[str]) -> tuple[Column, int]:
+    """The condition that picks the rows of the heavy groups, and the number of slices to cut them into."""
     group = f"xxhash64({', '.join(by)})"
     sizes = rows.groupBy(F.expr(group)).count().where(F.col("count") > MAX_UNSLICED_ROWS)
-    heaviest = [f"{key}L" for key, _ in sizes.orderBy(F.desc("count")).take(MAX_SLICED_GROUPS)]
-    return F.expr(f"{group} IN ({', '.join(heaviest)})") if heaviest else None
+    heaviest = dict(sizes.orderBy(F.desc("count")).take(MAX_SLICED_GROUPS))
+    if not heaviest:
+        return F.lit(False), 0
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = min(math.ceil(sum(heaviest.values()) / MAX_UNSLICED_ROWS), partitions)
+    return F.expr(f"{group} IN ({', '.join(f'{key}L' for key in heaviest)})"), slices
 
 
 def _carried_in(sliced: DataFrame, by: Sequence[str], carries: Mapping[str, _Carry]) -> DataFrame:
@@ -60,15 +65,16 @@ def _over_slices(
 ) -> DataFrame:
     """Add the `windows` over each row's slice, and the `carries`, which are null in a group's first slice."""
     if by:
-        is_heavy = _heavy_groups(rows, by)
+        is_heavy, slices = _heavy_groups(rows, by)
+        if not slices:
+            whole_group = Window.partitionBy(*by).orderBy(*order)
+            return rows.withColumns({**windows(whole_group), **dict.fromkeys(carries, F.lit(None))})
+        in_ranges = rows.where(is_heavy).repartitionByRange(slices, *by, *order)
     else:
         rows, by, is_heavy = rows.withColumn("_all", F.lit(0)), ["_all"], F.lit(True)
-    if is_heavy is None:
-        whole_group = Window.partitionBy(*by).orderBy(*order)
-        return rows.withColumns({**windows(whole_group), **dict.fromkeys(carries, F.lit(None))})
+        in_ranges = rows.repartitionByRange(*order)
 
     # Spark picks the cuts from a sample, so they are fixed by storing the slices before they are used twice.
-    in_ranges = rows.where(is_heavy).repartitionByRange(*by, *order)
     sliced = materialize(in_ranges.withColumn("_slice", F.spark_partition_id()))
     in_slice = Window.partitionBy(*by, "_slice").orderBy(*order)
     windowed = union_all([sliced, rows.where(~is_heavy)]).withColumns(windows(in_slice))

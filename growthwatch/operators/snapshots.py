@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from growthwatch.functions.dates import wall_clock
 from growthwatch.functions.money import MONEY
 from growthwatch.metrics import Metric
+from growthwatch.operators.joins import lookup
 from growthwatch.operators.ordering import number_rows
 from growthwatch.settings import Period
 
@@ -73,7 +74,7 @@ def baselines(history: DataFrame, before: datetime | None = None) -> DataFrame:
 
 def registered(rows: DataFrame, registry: DataFrame) -> DataFrame:
     """The rows whose tax id is in the client registry."""
-    return rows.join(registry, "tax_id", "left_semi")
+    return lookup(rows, registry.select("tax_id"), ["tax_id"], "left_semi")
 
 
 def new_snapshots(totals: DataFrame, metric: Metric, snapshot_ts: Column) -> DataFrame:

@@ -15,7 +15,7 @@ from growthwatch.plans.office import Office
 from growthwatch.settings import DEFAULT_COMPANY_ID, DEFAULT_LISTING_PERIOD, DEFAULT_RUN, EXIT_LEAVE_TYPE, Period
 from growthwatch.sources.books import Books, Source
 from growthwatch.storage.exports import export_report
-from growthwatch.storage.scratch import materialize
+from growthwatch.storage.scratch import materialize_with_position
 
 
 def _monthly_report(documents: DataFrame, companies: DataFrame, period: Period | None) -> DataFrame:
@@ -117,9 +117,7 @@ def sales_listing_all_companies(
     """Number every company's sales rows for a period by date, document and amount, and export them all."""
     office = Office(spark, source, workspace)
     sales, companies = office.books.open("sales_docs", "companies")
-    # A stored position tells the copies of a row apart, so that even they are spread over the cluster.
-    position = F.monotonically_increasing_id()
-    told_apart = materialize(sales.where(dated_in(period)).drop("booked_at").withColumn("position", position))
+    told_apart = materialize_with_position(sales.where(dated_in(period)).drop("booked_at"))
     lines = number_rows(told_apart, "line_no", by=["company_id"], order=["doc_date", "doc_id", "amount", "position"])
     return export_report(
         listed(lines, companies, "short_name"),

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 from os import PathLike
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from growthwatch.concurrency import run_together
@@ -52,9 +53,18 @@ class Books:
                     return checked(table, location[table])
             elif (files := Folder(self.spark, location) / f"{table}.parquet").exists():
                 self._files[table] = files
-                return checked(table, self.spark.read.parquet(files.path))
+                return self._read_files(table, files)
             elif not files.parent.exists():
                 raise FileNotFoundError(f"the source folder {location} does not exist")
         if table in OPTIONAL_TABLES:
             return empty_table(self.spark, SCHEMAS[table])
         raise FileNotFoundError(f"the source has no table {table}")
+
+    def _read_files(self, table: str, files: Folder) -> DataFrame:
+        try:
+            return checked(table, self.spark.read.parquet(files.path))
+        except AnalysisException as problem:
+            if problem.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            # A folder that no file has been delivered to yet has no schema to check.
+            return files.read(SCHEMAS[table])

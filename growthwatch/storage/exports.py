@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from growthwatch.storage.folders import Folder
-from growthwatch.storage.scratch import materialize
+from growthwatch.storage.scratch import materialize_with_position
 
 # RFC 4180 quoting, with text left exactly as it is. Null is an empty field and the empty text is "".
 CSV_OPTIONS = {
@@ -25,9 +25,9 @@ def export_report(rows: DataFrame, folder: Folder, *, columns: Sequence[str], or
     are in `order`, which may use columns that are not exported. An empty report, like a failed
     write, leaves the earlier export in place.
     """
-    report = materialize(rows.select(*dict.fromkeys([*columns, *order])))
+    report = materialize_with_position(rows.select(*dict.fromkeys([*columns, *order])))
     if not report.isEmpty():
         with folder.staging() as staged:
-            report.orderBy(*order).select(*columns).write.options(**CSV_OPTIONS).csv(staged.path)
+            report.orderBy(*order, "position").select(*columns).write.options(**CSV_OPTIONS).csv(staged.path)
             folder.replace_with(staged)
     return report.select(*columns)

@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from growthwatch.storage.folders import Folder
 
@@ -37,6 +38,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_with_position(rows: DataFrame) -> DataFrame:
+    """Materialize the rows with a unique `position`. As the last sort key it spreads even equal rows over tasks."""
+    return materialize(rows.withColumn("position", F.monotonically_increasing_id()))
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that writes rows to a table and returns them from there. The tables last until the block ends.

@@ -22,6 +22,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+SPLIT_FILES_PER_BATCH = 3
 
 
 @dataclass(frozen=True)
@@ -29,8 +30,8 @@ class Pace:
     """How a stream takes in its rows.
 
     Attributes:
-        batches: Into how many batches the files that are there at the start are divided.
-        max_files_per_batch: Makes for more batches where the backlog is large.
+        batches: Into about how many batches a stream that only catches up divides the files.
+        max_files_per_batch: The most files in any batch, which makes for more batches where the backlog is large.
         poll_seconds: If set, keep running and look for new files this often; otherwise stop once caught up.
     """
 
@@ -38,6 +39,11 @@ class Pace:
     max_files_per_batch: int = 10_000
     poll_seconds: int | None = None
 
+    def files_per_batch(self, files: int) -> int:
+        if self.poll_seconds:
+            return self.max_files_per_batch
+        return max(1, min(math.ceil(files / self.batches), self.max_files_per_batch))
+
 
 DEFAULT_PACE = Pace()
 
@@ -73,18 +79,17 @@ class LiveJob:
         """The table as a stream.
 
         A table kept as a folder is read where it lies, and files that are added to it arrive as new
-        rows. Any other is first written out once, in as many files as there are to be batches.
+        rows. Any other is first written out once, in a few files for each batch.
         """
         rows, files = self.office.books[table], self.office.books.files_of(table)
         if files is None or not files.is_directory():
             files = self.folder / "feeds" / table
             if not files.exists():
-                writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / self.pace.batches))
-                files.publish(lambda staged: writer.parquet(staged.path))
+                rows_per_file = math.ceil(rows.count() / (self.pace.batches * SPLIT_FILES_PER_BATCH))
+                files.publish(lambda staged: rows.write.option("maxRecordsPerFile", rows_per_file).parquet(staged.path))
             rows = files.read(SCHEMAS[table])
-        files_per_batch = min(math.ceil(len(rows.inputFiles()) / self.pace.batches), self.pace.max_files_per_batch)
-        reader = self.spark.readStream.schema(ddl(SCHEMAS[table]))
-        return reader.option("maxFilesPerTrigger", max(files_per_batch, 1)).parquet(files.path).select(*SCHEMAS[table])
+        reader = self.spark.readStream.option("maxFilesPerTrigger", self.pace.files_per_batch(len(rows.inputFiles())))
+        return reader.schema(ddl(SCHEMAS[table])).parquet(files.path).select(*SCHEMAS[table])
 
     def fixed(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a derived table at the first start, so that batches neither recompute it nor see it change."""

@@ -31,6 +31,12 @@ def test_only_the_registry_and_the_snapshots_may_be_missing(spark, make_books):
         books.open("sales_docs")
 
 
+def test_a_folder_without_files_is_an_empty_table(spark, tmp_path):
+    (tmp_path / "sales_docs.parquet").mkdir()
+    sales = Books(spark, tmp_path)["sales_docs"]
+    assert dict(sales.dtypes) == SCHEMAS["sales_docs"] and sales.isEmpty()
+
+
 def test_a_mistyped_folder_is_not_taken_for_an_empty_history(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nowhere"):
         Books(spark, tmp_path / "nowhere").open("sales_snapshots")
