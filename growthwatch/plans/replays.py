@@ -47,7 +47,8 @@ def sales_backfill(
     """Build the sales history from nothing, evaluating all months in one pass as if each had been run in turn.
 
     Each month is stored as the run `backfill-<yyyy-mm>`, timed at the month's closing. Months that
-    are stored already stay as they are, and no message is queued.
+    are stored already stay as they are, and no message is queued. The books' own sales snapshots are
+    not used, and later runs in this workspace will not import them.
     """
     office = Office(spark, source, workspace)
     registry = office.registry()

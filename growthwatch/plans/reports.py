@@ -42,9 +42,9 @@ def active_company_directory(spark: SparkSession, source: Source, *, workspace:
 
 
 def active_headcount(spark: SparkSession, source: Source, *, leave_type: int = EXIT_LEAVE_TYPE) -> DataFrame:
-    """Count each company's active employees and rank the companies by size; ties share a rank.
+    """Count each company's active employees and list the largest first; ties share a rank.
 
-    The ranks come from a histogram, so the companies are never sorted. It has fewer than
+    The ranks come from a histogram of the headcounts, which one task can add up: it has fewer than
     sqrt(2 * employees) rows, because k different headcounts take at least k * (k + 1) / 2 employees.
     """
     employees, leaves, companies = Books(spark, source).open("employees", "employee_leaves", "companies")
@@ -52,7 +52,8 @@ def active_headcount(spark: SparkSession, source: Source, *, leave_type: int = E
     sizes = listed(counts, companies, "short_name", "tax_id")
     as_large = F.sum("count").over(Window.orderBy(F.desc("headcount")))
     ranks = sizes.groupBy("headcount").count().select("headcount", (as_large - F.col("count") + 1).alias("size_rank"))
-    return lookup(sizes, ranks, ["headcount"]).select("company_id", "short_name", "tax_id", "headcount", "size_rank")
+    ranked = lookup(sizes, ranks, ["headcount"]).select("company_id", "short_name", "tax_id", "headcount", "size_rank")
+    return ranked.orderBy("size_rank", "company_id")
 
 
 def monthly_purchase_report(

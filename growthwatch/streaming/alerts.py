@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthwatch.functions.dates import dated_in, month_of
 from growthwatch.functions.growth import growth, reaches
 from growthwatch.functions.money import MONEY, money_sum, money_sum_or_zero
 from growthwatch.metrics import PURCHASES, SALES
+from growthwatch.operators.crossings import revised_crossings
 from growthwatch.operators.evaluation import with_baselines
-from growthwatch.operators.joins import lookup, union_all
+from growthwatch.operators.joins import lookup
 from growthwatch.plans.office import Office
 from growthwatch.settings import DEFAULT_RUN, Run
 from growthwatch.sources.books import Source
@@ -26,7 +27,7 @@ LIVE_ALERTS = {
     "current_total": MONEY,
     "growth": "double",
 }
-BOOKINGS = {"company_id": "bigint", "previous_total": MONEY, "booked_at": "timestamp_ntz", "amount": MONEY}
+BOOKINGS = {"company_id": "bigint", "booked_at": "timestamp_ntz", "amount": MONEY}
 CROSSINGS = {
     "company_id": "bigint",
     "previous_total": MONEY,
@@ -67,23 +68,6 @@ def stream_sales_alerts(
     return table.read()
 
 
-def _running_totals(bookings: DataFrame) -> DataFrame:
-    """Each company's `running_total` at each of its booking times.
-
-    Rows of the same instant are added up first. The sum then runs within each hour, which opens
-    with what the hours before have brought in, so no task gets a busy company's whole month.
-    """
-    company = ["company_id", "previous_total"]
-    hour = F.unix_date(F.col("booked_at").cast("date")) * 24 + F.hour("booked_at")
-    instants = bookings.groupBy(*company, "booked_at").agg(F.sum("amount").alias("amount")).withColumn("hour", hour)
-    hours_before = Window.partitionBy("company_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    openings = bookings.groupBy(*company, hour.alias("hour")).agg(F.sum("amount").alias("amount"))
-    openings = openings.withColumn("amount", F.sum("amount").over(hours_before))
-    so_far = Window.partitionBy("company_id", "hour").orderBy(F.asc_nulls_first("booked_at"))
-    running = union_all([instants, openings]).withColumn("running_total", F.sum("amount").over(so_far).cast(MONEY))
-    return running.dropna(subset="booked_at")
-
-
 def stream_threshold_crossing(
     spark: SparkSession,
     source: Source,
@@ -95,28 +79,28 @@ def stream_threshold_crossing(
     """Record the booking time at which each company's month-to-date sales first reach the threshold.
 
     A row that was booked earlier but arrives later can move or undo a crossing, so the month's
-    bookings are kept, and each batch works out again the companies that it touches.
+    bookings are kept, and each batch looks again at the span of time that it reaches back into. The
+    stored table also has the companies that have not crossed, with a null `crossed_at`.
     """
     job, known = _month_job(Office(spark, source, workspace), "threshold_crossing", run, pace)
     bookings, table = BatchLog(job.folder / "bookings", BOOKINGS), job.table("crossings", CROSSINGS, ["company_id"])
-    crossing_time = F.when(reaches("running_total", "previous_total", run.threshold), F.col("booked_at"))
 
     def update_crossings(arrived: DataFrame, label: str) -> None:
-        added = bookings.append(arrived.join(known, "company_id"), label)
-        touched = lookup(bookings.read(), added.select("company_id").distinct(), ["company_id"], "left_semi")
-        crossings = (
-            _running_totals(touched)
-            .groupBy("company_id", "previous_total")
-            .agg(
-                F.min(crossing_time).alias("crossed_at"),
-                F.min_by("running_total", crossing_time).alias("crossing_total"),
-                F.max_by("running_total", "booked_at").alias("final_total"),
-            )
+        added = bookings.append(arrived, label)
+        (since,) = added.agg(F.min("booked_at")).first()
+        if since is None:
+            return
+        touched = (
+            added.groupBy("company_id")
+            .agg(F.sum("amount").alias("added"))
+            .join(known.drop("tax_id"), "company_id")
+            .join(table.read().drop("previous_total"), "company_id", "left")
+            .withColumn("final_total", F.coalesce("final_total", F.lit(0)) + F.col("added"))
         )
-        table.upsert(crossings, label, withdraw=F.isnull("crossed_at"))
+        table.upsert(revised_crossings(touched, bookings.read(), since, run.threshold), label)
 
     job.run(job.feed("sales_docs").where(dated_in(run.period) & F.col("amount").isNotNull()), update_crossings)
-    return table.read()
+    return table.read().dropna(subset="crossed_at")
 
 
 def stream_late_purchases(
@@ -145,6 +129,10 @@ def stream_late_purchases(
     job.run(after_month_end.withColumn("month_start", month_of("doc_date")), keep_late_rows)
     return (
         late.read()
-        .groupBy(*keys, "closed_at")
-        .agg(F.count("*").alias("late_rows"), money_sum_or_zero("amount").alias("late_total"))
+        .groupBy(*keys)
+        .agg(
+            F.min("closed_at").alias("closed_at"),
+            F.count("*").alias("late_rows"),
+            money_sum_or_zero("amount").alias("late_total"),
+        )
     )

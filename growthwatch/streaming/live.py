@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -23,6 +24,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 SPLIT_FILES_PER_BATCH = 3
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,7 @@ class Pace:
     """
 
     batches: int = 3
-    max_files_per_batch: int = 10_000
+    max_files_per_batch: int = 1_000
     poll_seconds: int | None = None
 
     def files_per_batch(self, files: int) -> int:
@@ -51,14 +53,15 @@ DEFAULT_PACE = Pace()
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session has not chosen itself, for as long as it takes to start a query."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
+    with _STARTING:
+        unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, STATE_SETTINGS[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 class LiveJob:

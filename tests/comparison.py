@@ -3,13 +3,23 @@
 from __future__ import annotations
 
 import math
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from growthwatch.catalog import all_jobs
 from growthwatch.sources.schemas import SCHEMAS
 
+JOBS = all_jobs()
+STATEMENTS = {
+    name: statement
+    for name, job in JOBS.items()
+    if find_spec(f"{job.__module__}_sql")
+    and (statement := getattr(import_module(f"{job.__module__}_sql"), name.upper(), None))
+}
 SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 

@@ -11,6 +11,15 @@ from growthwatch.session import build_session
 from tests.awkward_books import awkward_tables
 from tests.builders import write_books
 
+LARGE_DATA_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
+
+def slice_small_groups(monkeypatch: pytest.MonkeyPatch) -> None:
+    monkeypatch.setattr("growthwatch.operators.ordering.MAX_UNSLICED_ROWS", 3)
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -22,6 +31,8 @@ def spark() -> SparkSession:
             "spark.driver.memory": "4g",
             # The tests are thousands of tiny jobs, which the quick compiler alone serves best.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            # Lets all sessions share their generated classes.
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -51,8 +62,8 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 @pytest.fixture
 def like_a_cluster(configure: Callable[[dict[str, str]], None], monkeypatch: pytest.MonkeyPatch) -> None:
     """Make small data take the paths of large data: many partitions, shuffled joins and sliced groups."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr("growthwatch.operators.ordering.MAX_UNSLICED_ROWS", 3)
+    configure(LARGE_DATA_SETTINGS)
+    slice_small_groups(monkeypatch)
 
 
 @pytest.fixture(scope="session")

@@ -1,43 +1,61 @@
-"""Every job whose result SQL can state must return exactly what DuckDB returns for that statement."""
+"""Every job whose result SQL can state must return exactly what DuckDB returns for that statement.
+
+The jobs spend their time waiting for small Spark stages, so the selected cases run side by side.
+"""
 
 from __future__ import annotations
 
-from importlib import import_module
-from importlib.util import find_spec
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from growthwatch.catalog import all_jobs
 from growthwatch.plans.alerts import alert_outbox
 from growthwatch.plans.alerts_sql import OUTBOX_ENVELOPES
-from tests.comparison import assert_matches_sql
-
-JOBS = all_jobs()
-STATEMENTS = {
-    name: statement
-    for name, job in JOBS.items()
-    if find_spec(f"{job.__module__}_sql")
-    and (statement := getattr(import_module(f"{job.__module__}_sql"), name.upper(), None))
+from tests.comparison import JOBS, STATEMENTS, assert_matches_sql
+from tests.conftest import LARGE_DATA_SETTINGS, slice_small_groups
+
+SETTINGS = {
+    "sample_books": {},
+    "awkward_books": {
+        **LARGE_DATA_SETTINGS,
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.session.timeZone": "America/Santiago",
+    },
 }
 OPERATORS_THAT_DO_NOT_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_books(spark, sample_books, name, capsys):
-    result = JOBS[name](spark, sample_books)
-    assert assert_matches_sql(result, sample_books, STATEMENTS[name]) > 0
-    result.explain()
-    plan = capsys.readouterr().out
-    assert [operator for operator in OPERATORS_THAT_DO_NOT_SCALE if operator in plan] == []
+def run_and_compare(spark, settings, folder, name):
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    result = JOBS[name](session, folder)
+    assert assert_matches_sql(result, folder, STATEMENTS[name]) > 0
+    return result
+
+
+@pytest.fixture(scope="module", params=SETTINGS)
+def comparisons(spark, request):
+    """The running comparison of each selected job on one set of books."""
+    books = request.param
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    names = [case["name"] for case in cases if case["comparisons"] == books]
+    folder = request.getfixturevalue(books)
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        if books == "awkward_books":
+            slice_small_groups(patch)
+        yield {name: pool.submit(run_and_compare, spark, SETTINGS[books], folder, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_books_in_another_time_zone(spark, awkward_books, like_a_cluster, configure, name):
-    configure({"spark.sql.session.timeZone": "America/Santiago", "spark.sql.shuffle.partitions": "3"})
-    assert assert_matches_sql(JOBS[name](spark, awkward_books), awkward_books, STATEMENTS[name]) > 0
+def test_a_job_agrees_with_its_statement(comparisons, name, capsys):
+    comparisons[name].result().explain()
+    plan = capsys.readouterr().out
+    assert [operator for operator in OPERATORS_THAT_DO_NOT_SCALE if operator in plan] == []
 
 
-@pytest.mark.parametrize("books", ["sample_books", "awkward_books"])
+@pytest.mark.parametrize("books", SETTINGS)
 def test_outbox_envelopes(spark, books, request):
     folder = request.getfixturevalue(books)
     assert assert_matches_sql(alert_outbox(spark, folder).drop("body_ref"), folder, OUTBOX_ENVELOPES) == 3

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
-from datetime import datetime
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -14,8 +16,7 @@ from growthwatch.streaming import alerts, records, totals
 from growthwatch.streaming.live import STATE_SETTINGS, LiveJob, Pace
 from tests.awkward_books import awkward_tables
 from tests.builders import company, document, leave, snapshot, staff, write_table
-from tests.comparison import assert_matches_sql, rows_of
-from tests.test_sql_agreement import JOBS, STATEMENTS
+from tests.comparison import JOBS, STATEMENTS, assert_matches_sql, rows_of
 
 FEEDS = {
     "stream_monthly_purchases": ["purchase_docs"],
@@ -30,9 +31,10 @@ FEEDS = {
 
 
 def deliver(books, table, rows):
-    """Add one file to a table that is kept as a folder."""
+    """Add one file to a table that is kept as a folder. A running stream never sees it half written."""
     folder = Path(books, f"{table}.parquet")
-    write_table(folder / f"{len(list(folder.glob('*')))}.parquet", table, rows)
+    write_table(folder / "_incoming", table, rows)
+    (folder / "_incoming").rename(folder / f"{len(list(folder.glob('*')))}.parquet")
 
 
 @pytest.mark.parametrize("name", FEEDS)
@@ -84,9 +86,19 @@ def test_rows_that_were_booked_earlier_move_or_undo_a_crossing(spark, sales_book
 
     assert after((10, 100), (20, 30), (25, -50)) == [(20, 130, 80)]
     assert after((5, 20)) == [(10, 120, 100)]
+    assert after((26, 50), (27, -50)) == [(10, 120, 100)]
     assert after((1, -100), (15, 500), (15, -500)) == []
 
 
+def test_crossings_are_right_when_rows_arrive_nearly_in_order(spark, make_books):
+    tables, draw = awkward_tables(seed=3), random.Random(3)
+    for row in tables["sales_docs"]:
+        row["booked_at"] = datetime(2026, 2, draw.randint(1, 3), draw.randint(0, 3), draw.choice([0, 30, 59]))
+    tables["sales_docs"].sort(key=lambda row: row["booked_at"] + timedelta(minutes=draw.randint(0, 90)))
+    books, name = make_books(**tables), "stream_threshold_crossing"
+    assert assert_matches_sql(JOBS[name](spark, books, pace=Pace(batches=5)), books, STATEMENTS[name]) > 0
+
+
 def test_rows_that_are_sent_again_after_a_restart_count_once(spark, sales_books, workspace):
     rows = [document(1, 5, doc_id=1), document(1, None), document(1, 5, doc_id=1, booked_at="2026-03-01")]
     for _ in range(2):
@@ -111,6 +123,25 @@ def test_a_leave_may_come_before_its_employee_and_an_emptied_company_disappears(
         totals.stream_active_headcount(spark, books, leave_type=3, workspace=workspace)
 
 
+def test_a_polling_stream_takes_in_files_until_it_is_stopped(spark, sales_books, workspace):
+    Path(sales_books, "sales_docs.parquet").mkdir()
+    polling = Pace(poll_seconds=1)
+    with ThreadPoolExecutor(1) as pool:
+        result = pool.submit(totals.stream_daily_sales, spark, sales_books, pace=polling, workspace=workspace)
+        while not (spark.streams.active or result.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for amount in (5, 7):
+                deliver(sales_books, "sales_docs", [document(1, amount)])
+                query.processAllAvailable()
+            # The first wait may have been answered by a poll that began before the file was there.
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows_of(result.result(), "row_count", "total") == [(2, 12)]
+
+
 def test_a_single_file_is_taken_in_the_chosen_number_of_batches(spark, sample_books, workspace):
     records.stream_snapshot_baselines(spark, sample_books, pace=Pace(batches=4), workspace=workspace)
     stream = Path(workspace, "streams", "sales_baselines")
