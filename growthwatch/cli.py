@@ -16,12 +16,11 @@ from types import UnionType
 from typing import Any, get_args, get_origin, get_type_hints
 
 from growthwatch.catalog import Job, all_jobs
+from growthwatch.errors import JobRefused
 from growthwatch.metrics import METRICS, Metric
 from growthwatch.session import build_session
 from growthwatch.settings import Period, Run, exact_threshold
 from growthwatch.sources.database import Database
-from growthwatch.sources.schemas import SchemaMismatch
-from growthwatch.storage.runs import RunConflict
 from growthwatch.streaming.live import Pace
 
 OPTION_HELP = {
@@ -38,6 +37,22 @@ OPTION_HELP = {
     "rules": "the snapshots to measure growth on: first, previous or both",
     "save": "whose totals to append to the history: none, alerted, known or all",
     "overwrite": "the registry columns that a known client takes from the company list",
+    "metrics": "purchases, sales or both",
+    "company_id": "the company to look at",
+    "up_to": "the last month in which a snapshot is expected",
+    "booked_from": "the first booking time of the increment",
+    "booked_before": "the booking time at which the increment ends; without it, no increment can follow",
+    "page_size": "the most alerts on a page",
+    "places": "how many leaders to keep",
+    "percentages": "the thresholds to try, in percent",
+    "min_months": "leave out what covers fewer months than this",
+    "months_after": "for how many months a jump has to last",
+    "spreads": "how many spreads from the median make an outlier",
+    "segments": "how many segments to form",
+    "days_waited": "the numbers of days after a month's end to report on",
+    "max_days_apart": "how far a document's date may lie from its booking",
+    "batches": "into about how many batches to divide the waiting files",
+    "max_files_per_batch": "the most files in any batch",
     "poll_seconds": "keep running and look for new files this often; without it, stop once caught up",
 }
 
@@ -91,8 +106,9 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter, a
         settings["required"] = True
     else:
         settings["default"] = parameter.default
-        if isinstance(parameter.default, (int, Decimal, datetime, Period)):
-            settings["help"] += f" (default: {parameter.default})"
+        if parameter.default is not None:
+            values = parameter.default if "nargs" in settings else [parameter.default]
+            settings["help"] += f" (default: {' '.join(map(str, values))})"
     parser.add_argument(f"--{parameter.name.replace('_', '-')}", type=_PARSERS.get(annotation, annotation), **settings)
 
 
@@ -132,10 +148,10 @@ def job_arguments(options: argparse.Namespace) -> dict[str, Any]:
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(argv)
-    arguments = job_arguments(options)
     try:
+        arguments = job_arguments(options)
         result = options.job(build_session(f"growthwatch {options.job.__name__}"), **arguments)
-    except (SchemaMismatch, RunConflict, FileNotFoundError) as problem:
+    except JobRefused as problem:
         raise SystemExit(f"growthwatch: {problem}") from None
     if options.output:
         result.write.parquet(options.output)

@@ -28,6 +28,9 @@ class Metric:
     total_type: str
     registered_only: bool
 
+    def __str__(self) -> str:
+        return self.name
+
     @property
     def measured_tables(self) -> tuple[str, ...]:
         """The tables from which its totals are computed."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from growthwatch.errors import InvalidParameter
 from growthwatch.functions.text import alert_row_html, escape_html
 from growthwatch.metrics import Metric
 from growthwatch.operators.joins import union_all
@@ -40,7 +41,7 @@ def digest_rows(alerts: DataFrame, metric: Metric) -> DataFrame:
 def digest_pages(alerts: DataFrame, metric: Metric, page_size: int) -> DataFrame:
     """The digest's rows joined into pages of at most `page_size` alerts."""
     if page_size < 1:
-        raise ValueError("a page holds at least one alert")
+        raise InvalidParameter("a page holds at least one alert")
     page_no = F.expr(f"(line_no - 1) div {page_size:d} + 1").alias("page_no")
     lines = F.sort_array(F.collect_list(F.struct("line_no", "row_html")))
     return (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from decimal import Decimal
-from enum import Enum
+from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from growthwatch.operators.snapshots import HISTORY_KEY, baselines
 from growthwatch.settings import Run
 
 
-class Rule(Enum):
+class Rule(StrEnum):
     """The snapshot on which growth is measured."""
 
     FIRST = "first"

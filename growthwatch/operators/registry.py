@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from growthwatch.errors import InvalidParameter
 from growthwatch.operators.companies import is_active, with_state
 
 CLIENT_ATTRIBUTES = ("client_name", "state_code", "city", "phone")
@@ -55,7 +56,7 @@ def compare_clients(registry: DataFrame, batch: DataFrame, overwrite: Sequence[s
     nulls included. A client that the batch lacks is `absent` and stays as it is.
     """
     if unknown := set(overwrite) - set(CLIENT_ATTRIBUTES):
-        raise ValueError(f"cannot overwrite {sorted(unknown)}; the registry's attributes are {CLIENT_ATTRIBUTES}")
+        raise InvalidParameter(f"cannot overwrite {sorted(unknown)}; the registry's attributes are {CLIENT_ATTRIBUTES}")
     stored, proposed = F.col("stored"), F.col("proposed")
     pairs = registry.select("tax_id", F.struct(*CLIENT_ATTRIBUTES).alias("stored")).join(
         batch.select("tax_id", F.struct(*CLIENT_ATTRIBUTES).alias("proposed")), "tax_id", "full"

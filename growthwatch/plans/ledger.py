@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from growthwatch.errors import InvalidParameter, RunConflict
 from growthwatch.functions.dates import dated_in, month_of, wall_clock
 from growthwatch.functions.money import MONEY, WIDE_MONEY, money_sum
 from growthwatch.metrics import MONEY_METRICS, Metric
@@ -51,7 +52,7 @@ def ledger_load(
     pass writes both. Only the given metrics and months are replaced, by default all of them.
     """
     if not set(metrics) <= set(MONEY_METRICS):
-        raise ValueError("the ledger holds only purchases and sales")
+        raise InvalidParameter("the ledger holds only purchases and sales")
     office = Office(spark, source, workspace)
     ledger, quarantine = office.workspace.table("ledger"), office.workspace.quarantine("ledger")
     metrics = [metric for metric in MONEY_METRICS if metric in metrics]
@@ -120,7 +121,7 @@ def monthly_totals_merge(
         merge_increment(table, sales.where(booked_at < wall_clock(booked_from)), f"earliest_to_{start}")
     spans = [label for label in table.labels() if "_to_" in label]
     if increment not in spans and not spans[-1].endswith(f"_to_{start}"):
-        raise ValueError(f"the span {increment} does not continue the last one merged, {spans[-1]}")
+        raise RunConflict(f"the span {increment} does not continue the last one merged, {spans[-1]}")
     in_span = booked_at >= wall_clock(booked_from)
     if booked_before:
         in_span &= booked_at < wall_clock(booked_before)

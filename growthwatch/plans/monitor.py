@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from enum import Enum
+from enum import StrEnum
 from functools import partial, reduce
 from operator import or_
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthwatch.concurrency import run_together
+from growthwatch.errors import InvalidParameter
 from growthwatch.functions.dates import wall_clock
 from growthwatch.functions.growth import NO_HISTORY
 from growthwatch.functions.text import audit_line
@@ -26,7 +27,7 @@ from growthwatch.storage.runs import RunTable, write_once
 logger = logging.getLogger(__name__)
 
 
-class Save(Enum):
+class Save(StrEnum):
     """Whose totals a run appends to the history."""
 
     NONE = "none"
@@ -44,7 +45,7 @@ class Monitor:
 
     def __init__(self, office: Office, metric: Metric, run: Run, rules: Sequence[Rule] = (Rule.PREVIOUS,)) -> None:
         if run.run_id == IMPORTED_RUN:
-            raise ValueError(f"the run id {IMPORTED_RUN!r} is kept for the snapshots taken over from the books")
+            raise InvalidParameter(f"the run id {IMPORTED_RUN!r} is kept for the snapshots taken over from the books")
         self.office = office
         self.workspace = office.workspace
         self.metric = metric
@@ -72,7 +73,7 @@ class Monitor:
     def check_inputs(self, save: Save) -> None:
         """Stop before anything is written if a table that the run needs is missing or mistyped."""
         if save is Save.ALERTED and not self.rules:
-            raise ValueError("saving the alerted totals takes at least one rule")
+            raise InvalidParameter("saving the alerted totals takes at least one rule")
         tables = ["companies", self.metric.snapshot_table, *self.metric.measured_tables]
         if self.rules:
             tables.append("alert_routes")

@@ -7,6 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from growthwatch.errors import InvalidParameter
 from growthwatch.functions.dates import closing_time, dated_in, month_number, month_of
 from growthwatch.functions.growth import ALERT, OK, growth, outcome, reaches
 from growthwatch.functions.money import MONEY, money_sum
@@ -185,7 +186,7 @@ def smoothed_baseline_alerts(
     compares weighted sums and never divides, which keeps it exact.
     """
     if len(months.months()) > MAX_SMOOTHED_MONTHS:
-        raise ValueError(f"smoothing is exact for up to {MAX_SMOOTHED_MONTHS} months, and {months} is longer")
+        raise InvalidParameter(f"smoothing is exact for up to {MAX_SMOOTHED_MONTHS} months, and {months} is longer")
     purchases, companies = Books(spark, source).open("purchase_docs", "companies")
     in_order = Window.partitionBy("company_id").orderBy("month_start")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+from growthwatch.errors import InvalidParameter
+
 DEFAULT_THRESHOLD = Decimal("0.20")
 # The payroll leave code that takes an employee out of the headcount.
 EXIT_LEAVE_TYPE = 8
@@ -28,14 +30,14 @@ def compact_time(moment: datetime) -> str:
 def exact_threshold(value: Decimal | float | str) -> Decimal:
     """A growth threshold as a decimal short enough for Spark to multiply totals by without loss."""
     if not re.fullmatch(r"-?\d{1,2}(\.\d{1,4}0*)?", str(value)):
-        raise ValueError(f"a threshold is a ratio below 100 with up to four decimals, such as 0.20, not {value}")
+        raise InvalidParameter(f"a threshold is a ratio below 100 with up to four decimals, such as 0.20, not {value}")
     return round(Decimal(str(value)), 4)
 
 
 def folder_safe(name: str) -> str:
     """Return `name` if it can stand in a folder name on every file system."""
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", name):
-        raise ValueError(f"{name!r} names a folder, so it may hold only letters, digits, '_', '.' and '-'")
+        raise InvalidParameter(f"{name!r} names a folder, so it may hold only letters, digits, '_', '.' and '-'")
     return name
 
 
@@ -79,7 +81,7 @@ class Period:
     def require_one_month(self) -> None:
         """Refuse a period that would give a company more than one monthly total."""
         if len(self.months()) > 1:
-            raise ValueError(f"this job looks at one month at a time, but {self} spans several")
+            raise InvalidParameter(f"this job looks at one month at a time, but {self} spans several")
 
     def __str__(self) -> str:
         return f"{self.start}..{self.end}"
@@ -114,7 +116,7 @@ class Run:
         run_id: str | None = None,
     ) -> None:
         if run_time.tzinfo is not None:
-            raise ValueError("the books keep wall-clock times, so the run time must not have a time zone")
+            raise InvalidParameter("the books keep wall-clock times, so the run time must not have a time zone")
         vars(self).update(
             run_time=run_time,
             period=period or Period.of_months(shift_month(run_time, -1)),

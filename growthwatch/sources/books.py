@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from growthwatch.concurrency import run_together
+from growthwatch.errors import MissingInput
 from growthwatch.sources.database import Database
 from growthwatch.sources.schemas import OPTIONAL_TABLES, SCHEMAS, checked, empty_table
 from growthwatch.storage.folders import Folder
@@ -55,10 +56,10 @@ class Books:
                 self._files[table] = files
                 return self._read_files(table, files)
             elif not files.parent.exists():
-                raise FileNotFoundError(f"the source folder {location} does not exist")
+                raise MissingInput(f"the source folder {location} does not exist")
         if table in OPTIONAL_TABLES:
             return empty_table(self.spark, SCHEMAS[table])
-        raise FileNotFoundError(f"the source has no table {table}")
+        raise MissingInput(f"the source has no table {table}")
 
     def _read_files(self, table: str, files: Folder) -> DataFrame:
         try:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from growthwatch.errors import SchemaMismatch
 from growthwatch.functions.money import MONEY
 
 # Column names and their Spark SQL types, in order.
@@ -60,10 +61,6 @@ SCHEMAS: dict[str, Schema] = {
 OPTIONAL_TABLES = frozenset({"client_registry", "headcount_snapshots", "purchase_snapshots", "sales_snapshots"})
 
 
-class SchemaMismatch(ValueError):
-    """A table lacks a declared column or holds it in another type."""
-
-
 def checked(table: str, rows: DataFrame) -> DataFrame:
     """The table's declared columns, or an error that names each one that is missing or mistyped.
 

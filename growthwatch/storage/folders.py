@@ -54,6 +54,10 @@ class Folder:
     def is_directory(self) -> bool:
         return self._file_system.isDirectory(self._location)
 
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        return self._file_system.getContentSummary(self._location).getLength()
+
     def names(self) -> list[str]:
         """The sorted names of the visible entries; none if the folder is missing."""
         if not self.exists():
@@ -112,10 +116,16 @@ class Folder:
         A partitioned write makes no folder for a partition without rows; that counts as an empty one.
         """
         self._file_system.mkdirs(staged._location)
+        moment = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S.%fZ")
+        earlier = self.parent / "_superseded" / moment / self.name
         if self.exists():
-            moment = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S.%fZ")
-            self.move_to(self.parent / "_superseded" / moment / self.name)
-        staged.move_to(self)
+            self.move_to(earlier)
+        try:
+            staged.move_to(self)
+        except BaseException:
+            if earlier.exists() and not self.exists():
+                earlier.move_to(self)
+            raise
 
     def replace(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Make these rows the folder's content, as Parquet, and return them as stored."""

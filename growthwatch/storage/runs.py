@@ -8,22 +8,19 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from growthwatch.errors import RunConflict
 from growthwatch.sources.schemas import Schema, empty_table
 from growthwatch.storage.folders import Folder
 
 _SETTINGS_NOTE = "_settings.json"
 
 
-class RunConflict(ValueError):
-    """A run id is used again with other settings, so what it stored does not answer the new request."""
-
-
 def write_once(folder: Folder, settings: Mapping[str, object], write: Callable[[str], None] | None = None) -> None:
     """Store the settings and whatever `write` adds, unless an earlier attempt with the same settings has."""
     note = json.dumps(dict(settings), sort_keys=True, default=str)
     if folder.exists():
         if (earlier := folder.read_note(_SETTINGS_NOTE)) != note:
-            raise RunConflict(f"{folder.path} was written with {earlier}; use a new run id for {note}")
+            raise RunConflict(f"{folder.path} was written with {earlier}; use a new run id or workspace for {note}")
         return
 
     def write_with_note(staged: Folder) -> None:

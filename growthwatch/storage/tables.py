@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthwatch.settings import folder_safe
-from growthwatch.sources.schemas import Schema, empty_table
+from growthwatch.sources.schemas import Schema, ddl, empty_table
 from growthwatch.storage.folders import Folder
 
 _FULL = "full"
@@ -33,14 +32,15 @@ class KeyedTable:
 
     A version holds either the full table or only changed rows, so an upsert costs as much as its
     own rows and a stop at any point leaves the earlier versions readable. Each write has a label,
-    and a label that the table already has is skipped: a replayed batch changes nothing.
+    and a label that the table already has is skipped: a replayed batch changes nothing. After
+    every `check_every` upserts it considers folding them into a new full version.
     """
 
-    def __init__(self, folder: Folder, schema: Schema, keys: Sequence[str], compact_after: int = 16) -> None:
+    def __init__(self, folder: Folder, schema: Schema, keys: Sequence[str], check_every: int = 16) -> None:
         self.folder = folder
         self.schema = schema
         self.keys = list(keys)
-        self.compact_after = compact_after
+        self.check_every = check_every
 
     def exists(self) -> bool:
         return bool(self._versions())
@@ -51,18 +51,18 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows; none if nothing has been written. Later writes do not affect the result."""
-        parts = [
-            (self.folder / version.folder_name)
-            .read({**self.schema, "_withdrawn": "boolean"})
-            .withColumn("_version", F.lit(int(version.number)))
-            for version in self._versions_in_force()
-        ]
-        if not parts:
+        versions = self._versions_in_force()
+        if not versions:
             return empty_table(self.folder.spark, self.schema)
-        rows = reduce(DataFrame.unionByName, parts)
-        if len(parts) > 1:
-            values = [name for name in (*self.schema, "_withdrawn") if name not in self.keys]
-            rows = rows.groupBy(*self.keys).agg(*[F.max_by(name, "_version").alias(name) for name in values])
+        reader = self.folder.spark.read.schema(ddl({**self.schema, "_withdrawn": "boolean", "_version": "int"}))
+        rows = reader.parquet(*[version.path for version in versions])
+        if len(versions) > 1:
+            values = [
+                self._combined(name).cast(data_type).alias(name)
+                for name, data_type in self.schema.items()
+                if name not in self.keys
+            ]
+            rows = rows.groupBy(*self.keys).agg(*values, F.max_by("_withdrawn", "_version").alias("_withdrawn"))
         return rows.where(~F.col("_withdrawn")).select(*self.schema)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
@@ -72,9 +72,20 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, label: str, withdraw: Column | None = None) -> None:
         """Insert or overwrite one row per key; where `withdraw` is true, take the key out instead."""
         self._write(rows, _CHANGES, label, F.lit(False) if withdraw is None else withdraw)
-        if len(self._versions_in_force()) > self.compact_after:
+        if self._needs_compacting():
             self.replace(self.read())
 
+    def _combined(self, column: str) -> Column:
+        """A key's value, given its values in the versions in force."""
+        return F.max_by(column, "_version")
+
+    def _needs_compacting(self) -> bool:
+        """Whether the changes have outgrown their base. Waiting for that keeps rewrites in proportion to them."""
+        base, *changes = self._versions_in_force()
+        if not changes or len(changes) % self.check_every:
+            return False
+        return sum(version.size() for version in changes) >= base.size()
+
     def _write(self, rows: DataFrame, kind: str, label: str, withdrawn: Column) -> None:
         versions = self._versions()
         if any(version.label == label for version in versions):
@@ -82,17 +93,24 @@ class KeyedTable:
         number = int(versions[-1].number) + 1 if versions else 1
         target = self.folder / _Version(f"{number:010d}", kind, folder_safe(label)).folder_name
         columns = [F.col(name).cast(data_type) for name, data_type in self.schema.items()]
-        stored = rows.select(*columns, withdrawn.eqNullSafe(True).alias("_withdrawn"))
+        stored = rows.select(*columns, withdrawn.eqNullSafe(True).alias("_withdrawn"), F.lit(number).alias("_version"))
         target.publish(lambda staged: stored.write.parquet(staged.path))
 
     def _versions(self) -> list[_Version]:
         return [_Version(*name.split("-", 2)) for name in self.folder.names()]
 
-    def _versions_in_force(self) -> list[_Version]:
+    def _versions_in_force(self) -> list[Folder]:
         """The latest full version and the changes after it."""
         versions = self._versions()
         start = max((place for place, version in enumerate(versions) if version.kind == _FULL), default=0)
-        return versions[start:]
+        return [self.folder / version.folder_name for version in versions[start:]]
+
+
+class SumTable(KeyedTable):
+    """A keyed table of counts and sums, in which an upsert adds to a key's values without reading them."""
+
+    def _combined(self, column: str) -> Column:
+        return F.sum(column)
 
 
 class BatchLog:

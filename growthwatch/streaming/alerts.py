@@ -17,7 +17,7 @@ from growthwatch.settings import DEFAULT_RUN, Run
 from growthwatch.sources.books import Source
 from growthwatch.sources.schemas import SCHEMAS
 from growthwatch.storage.scratch import materialize
-from growthwatch.storage.tables import BatchLog
+from growthwatch.storage.tables import BatchLog, KeyedTable
 from growthwatch.streaming.live import DEFAULT_PACE, LiveJob, Pace
 
 LIVE_ALERTS = {
@@ -57,7 +57,7 @@ def stream_sales_alerts(
 ) -> DataFrame:
     """Keep a live list of the month's sales alerts as rows arrive, withdrawing those that returns undo."""
     job, known = _month_job(Office(spark, source, workspace), "sales_alerts", run, pace)
-    table = job.table("alerts", LIVE_ALERTS, ["company_id"])
+    table = KeyedTable(job.folder / "alerts", LIVE_ALERTS, ["company_id"])
 
     def update_alerts(changed: DataFrame, label: str) -> None:
         compared = changed.join(known, "company_id").withColumn("growth", growth("current_total", "previous_total"))
@@ -83,7 +83,8 @@ def stream_threshold_crossing(
     stored table also has the companies that have not crossed, with a null `crossed_at`.
     """
     job, known = _month_job(Office(spark, source, workspace), "threshold_crossing", run, pace)
-    bookings, table = BatchLog(job.folder / "bookings", BOOKINGS), job.table("crossings", CROSSINGS, ["company_id"])
+    bookings = BatchLog(job.folder / "bookings", BOOKINGS)
+    table = KeyedTable(job.folder / "crossings", CROSSINGS, ["company_id"])
 
     def update_crossings(arrived: DataFrame, label: str) -> None:
         added = bookings.append(arrived, label)

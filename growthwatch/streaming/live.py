@@ -4,16 +4,15 @@ from __future__ import annotations
 
 import math
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from growthwatch.plans.office import Office
-from growthwatch.sources.schemas import SCHEMAS, Schema, ddl
+from growthwatch.sources.schemas import SCHEMAS, ddl
 from growthwatch.storage.runs import write_once
-from growthwatch.storage.tables import KeyedTable
 
 # State is never dropped, so it is kept on disk and not on the executors' heaps.
 STATE_SETTINGS = {
@@ -101,9 +100,6 @@ class LiveJob:
             folder.publish(lambda staged: rows.write.parquet(staged.path))
         return folder.read(dict(rows.dtypes))
 
-    def table(self, name: str, schema: Schema, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.folder / name, schema, keys)
-
     def run(self, stream: DataFrame, apply: Callable[[DataFrame, str], None]) -> None:
         """Call `apply` with the new or changed rows of each batch and a label that only a replay repeats."""
         checkpoint = self.folder / "checkpoint"

@@ -9,6 +9,7 @@ from growthwatch.operators.registry import as_clients, winning_companies
 from growthwatch.operators.snapshots import as_history, baselines
 from growthwatch.plans.office import Office
 from growthwatch.sources.books import Source
+from growthwatch.storage.tables import KeyedTable
 from growthwatch.streaming.live import DEFAULT_PACE, LiveJob, Pace
 
 
@@ -36,6 +37,6 @@ def stream_snapshot_baselines(
     """Keep every tax id's first and latest sales snapshot current, by time of writing and not of arrival."""
     job = LiveJob(Office(spark, source, workspace), "sales_baselines", pace)
     changes = baselines(as_history(job.feed(SALES.snapshot_table), SALES)).drop("metric")
-    table = job.table("baselines", dict(changes.dtypes), ["tax_id"])
+    table = KeyedTable(job.folder / "baselines", dict(changes.dtypes), ["tax_id"])
     job.run(changes, table.upsert)
     return table.read()

@@ -1,4 +1,4 @@
-"""Live totals. Spark's state holds the running figures, and each batch upserts only the keys that it changed."""
+"""Live totals. Each batch writes only the keys that it changed."""
 
 from __future__ import annotations
 
@@ -6,15 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthwatch.functions.dates import dated_in, month_of
-from growthwatch.functions.money import money_sum
+from growthwatch.functions.money import MONEY, money_sum
 from growthwatch.operators.companies import listed
+from growthwatch.operators.deliveries import first_deliveries
 from growthwatch.operators.joins import union_all
 from growthwatch.operators.totals import EMPLOYEE_KEY
 from growthwatch.plans.office import Office
 from growthwatch.settings import EXIT_LEAVE_TYPE
 from growthwatch.sources.books import Source
+from growthwatch.storage.tables import KeyedTable, SumTable
 from growthwatch.streaming.live import DEFAULT_PACE, LiveJob, Pace
 
+DAILY_SALES = {"company_id": "bigint", "doc_date": "date", "row_count": "bigint", "doc_count": "bigint", "total": MONEY}
+HEADCOUNTS = {"company_id": "bigint", "headcount": "bigint", "leavers": "bigint"}
+
 
 def stream_monthly_purchases(
     spark: SparkSession, source: Source, *, pace: Pace = DEFAULT_PACE, workspace: str | None = None
@@ -32,7 +37,7 @@ def stream_monthly_purchases(
             F.max("booked_at").alias("last_booked_at"),
         )
     )
-    table = job.table("totals", dict(totals.dtypes), ["company_id", "month_start"])
+    table = KeyedTable(job.folder / "totals", dict(totals.dtypes), ["company_id", "month_start"])
     job.run(totals, lambda changed, label: table.upsert(listed(changed, companies), label))
     return table.read()
 
@@ -47,22 +52,24 @@ def stream_daily_sales(
     """
     job = LiveJob(Office(spark, source, workspace), "daily_sales", pace)
     companies, is_row = job.office.books["companies"], F.col("is_row")
-    days = (
+    table = SumTable(job.folder / "days", DAILY_SALES, ["company_id", "doc_date"])
+
+    def count_in(new: DataFrame, label: str) -> None:
+        added = new.groupBy(*table.keys).agg(
+            F.count_if(is_row).alias("row_count"),
+            F.count_if(~is_row).alias("doc_count"),
+            money_sum("amount").alias("total"),
+        )
+        table.upsert(listed(added, companies), label)
+
+    rows_and_documents = (
         job.feed("sales_docs")
         .where(dated_in(None))
         .withColumn("is_row", F.explode(F.lit([True, False])))
         .where(is_row | F.col("doc_id").isNotNull())
         .withColumns({name: F.when(is_row, F.col(name)) for name in ("amount", "booked_at")})
-        .dropDuplicates()
-        .groupBy("company_id", "doc_date")
-        .agg(
-            F.count_if(is_row).alias("row_count"),
-            F.count_if(~is_row).alias("doc_count"),
-            money_sum("amount").alias("total"),
-        )
     )
-    table = job.table("days", dict(days.dtypes), ["company_id", "doc_date"])
-    job.run(days, lambda changed, label: table.upsert(listed(changed, companies), label))
+    job.run(first_deliveries(rows_and_documents), count_in)
     return table.read()
 
 
@@ -81,19 +88,18 @@ def stream_active_headcount(
     """
     job = LiveJob(Office(spark, source, workspace), "active_headcount", pace, leave_type=leave_type)
     companies = job.office.books["companies"]
+    table = SumTable(job.folder / "headcounts", HEADCOUNTS, ["company_id"])
 
     def facts(people: DataFrame, fact: str) -> DataFrame:
         return people.select(*EMPLOYEE_KEY, F.explode(F.lit([fact, "either"])).alias("fact"))
 
+    def count_in(new: DataFrame, label: str) -> None:
+        hired, left, either = (F.count_if(F.col("fact") == fact) for fact in ("hired", "left", "either"))
+        changes = new.groupBy("company_id").agg(
+            (either - left).alias("headcount"), (hired + left - either).alias("leavers")
+        )
+        table.upsert(listed(changes, companies), label)
+
     exits = job.feed("employee_leaves").where(F.col("leave_type") == leave_type)
-    hired, left, either = (F.count_if(F.col("fact") == fact) for fact in ("hired", "left", "either"))
-    counts = (
-        union_all([facts(job.feed("employees"), "hired"), facts(exits, "left")])
-        .dropDuplicates()
-        .groupBy("company_id")
-        .agg((either - left).alias("headcount"), (hired + left - either).alias("leavers"))
-    )
-    table = job.table("headcounts", dict(counts.dtypes), ["company_id"])
-    has_no_staff = F.col("headcount") == 0
-    job.run(counts, lambda changed, label: table.upsert(listed(changed, companies), label, withdraw=has_no_staff))
-    return table.read()
+    job.run(first_deliveries(union_all([facts(job.feed("employees"), "hired"), facts(exits, "left")])), count_in)
+    return table.read().where(F.col("headcount") > 0)

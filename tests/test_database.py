@@ -9,6 +9,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from growthwatch.errors import MissingInput, SchemaMismatch
 from growthwatch.metrics import SALES
 from growthwatch.plans.cycles import sales_snapshot_load
 from growthwatch.plans.database import database_purchase_extract, database_registry_upsert, database_snapshot_publish
@@ -19,7 +20,6 @@ from growthwatch.plans.reports_sql import MONTHLY_PURCHASE_REPORT
 from growthwatch.settings import DEFAULT_RUN, Period
 from growthwatch.sources.books import Books
 from growthwatch.sources.database import Database
-from growthwatch.sources.schemas import SchemaMismatch
 from tests.builders import client, company, document, snapshot
 from tests.comparison import assert_matches_sql, rows_of
 
@@ -129,7 +129,7 @@ def test_published_snapshots_keep_their_order_and_are_added_once(spark, make_boo
     )
     database = database_with(books, "sales_snapshots")
     request = {"database": database, "metric": SALES, "run_id": DEFAULT_RUN.run_id, "workspace": workspace}
-    with pytest.raises(FileNotFoundError, match=DEFAULT_RUN.run_id):
+    with pytest.raises(MissingInput, match=DEFAULT_RUN.run_id):
         database_snapshot_publish(spark, **request)
     sales_snapshot_load(spark, [database, books], workspace=workspace)
     for _ in range(2):

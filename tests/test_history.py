@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from growthwatch.errors import InvalidParameter
 from growthwatch.metrics import METRICS
 from growthwatch.operators.sticky_baselines import with_sticky_baseline
 from growthwatch.operators.totals import monthly_series
@@ -85,5 +86,5 @@ def test_smoothing_still_feels_one_cent_from_three_years_ago(spark, make_books):
     books = make_books(companies=[company(1, "T1"), company(2, "T2")], purchase_docs=purchases)
     alerting = smoothed_baseline_alerts(spark, books, months=months).where("is_alert")
     assert rows_of(alerting, "company_id", "month_start") == [(1, last)]
-    with pytest.raises(ValueError, match="36 months"):
+    with pytest.raises(InvalidParameter, match="36 months"):
         smoothed_baseline_alerts(spark, books, months=Period.parse("2023-01..2026-01"))

@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
+from growthwatch.errors import RunConflict
 from growthwatch.metrics import SALES
 from growthwatch.plans.ledger import ledger_load, monthly_totals_merge, read_ledger
 from growthwatch.plans.quality import source_validation
@@ -51,7 +52,7 @@ def test_increments_need_only_the_stored_totals_and_apply_once(spark, make_books
     written = fingerprint(workspace)
     assert merge(late, booked_from=march) == second
     assert fingerprint(workspace) == written
-    with pytest.raises(ValueError, match="does not continue"):
+    with pytest.raises(RunConflict, match="does not continue"):
         merge(late, booked_from=datetime(2026, 2, 15))
 
 

@@ -9,15 +9,14 @@ from pathlib import Path
 
 import pytest
 
+from growthwatch.errors import RunConflict, SchemaMismatch
 from growthwatch.metrics import HEADCOUNT
 from growthwatch.operators.evaluation import Rule
 from growthwatch.plans import alerts, cycles
 from growthwatch.plans.history import snapshot_baselines
 from growthwatch.plans.monitor import Save
 from growthwatch.settings import DEFAULT_RUN, Period, Run
-from growthwatch.sources.schemas import SchemaMismatch
 from growthwatch.storage.folders import Folder
-from growthwatch.storage.runs import RunConflict
 from growthwatch.storage.workspace import Workspace
 from tests.builders import client, company, document, snapshot, staff
 from tests.comparison import rows_of

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from growthwatch.errors import InvalidParameter
 from growthwatch.operators.registry import as_clients
 from growthwatch.plans.registry import registry_change_preview, registry_sync, registry_sync_keep_phone
 from tests.builders import client, company
@@ -39,7 +40,7 @@ def test_a_sync_inserts_overwrites_and_never_deletes(spark, books, workspace):
 def test_only_the_chosen_columns_are_overwritten(spark, books):
     assert rows_of(registry_sync_keep_phone(spark, books))[0] == ("T1", "Shop 1 Ltd", None, "B", "555-01")
     assert rows_of(registry_sync(spark, books, overwrite=[]))[0] == ("T1", "Old", "ZZ", None, "555-01")
-    with pytest.raises(ValueError, match="tax_id"):
+    with pytest.raises(InvalidParameter, match="tax_id"):
         registry_sync(spark, books, overwrite=["tax_id"])
 
 

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from growthwatch.errors import InvalidParameter
 from growthwatch.settings import Period, Run, exact_threshold, shift_month
 
 
@@ -39,16 +40,16 @@ def test_a_float_threshold_means_the_decimal_that_it_shows():
 
 @pytest.mark.parametrize("threshold", [0.1 + 0.2, "20%", float("nan"), 100])
 def test_a_threshold_that_cannot_be_tested_exactly_is_refused(threshold):
-    with pytest.raises(ValueError, match="threshold"):
+    with pytest.raises(InvalidParameter, match="threshold"):
         exact_threshold(threshold)
 
 
 @pytest.mark.parametrize("run_id", ["../elsewhere", "a/b", "_hidden", "two words"])
 def test_a_run_id_must_be_a_plain_folder_name(run_id):
-    with pytest.raises(ValueError, match="folder"):
+    with pytest.raises(InvalidParameter, match="folder"):
         Run(datetime(2026, 1, 10), run_id=run_id)
 
 
 def test_a_run_time_with_a_zone_is_refused():
-    with pytest.raises(ValueError, match="time zone"):
+    with pytest.raises(InvalidParameter, match="time zone"):
         Run(datetime(2026, 1, 10, tzinfo=timezone.utc))

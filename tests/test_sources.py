@@ -3,8 +3,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from growthwatch.errors import MissingInput, SchemaMismatch
 from growthwatch.sources.books import Books
-from growthwatch.sources.schemas import SCHEMAS, SchemaMismatch
+from growthwatch.sources.schemas import SCHEMAS
 from tests.builders import client, company
 from tests.comparison import rows_of
 
@@ -27,7 +28,7 @@ def test_further_columns_are_ignored(spark, sample_books):
 def test_only_the_registry_and_the_snapshots_may_be_missing(spark, make_books):
     books = Books(spark, make_books(client_registry=None, sales_snapshots=None, sales_docs=None))
     assert [table.count() for table in books.open("client_registry", "sales_snapshots")] == [0, 0]
-    with pytest.raises(FileNotFoundError, match="sales_docs"):
+    with pytest.raises(MissingInput, match="sales_docs"):
         books.open("sales_docs")
 
 
@@ -38,7 +39,7 @@ def test_a_folder_without_files_is_an_empty_table(spark, tmp_path):
 
 
 def test_a_mistyped_folder_is_not_taken_for_an_empty_history(spark, tmp_path):
-    with pytest.raises(FileNotFoundError, match="nowhere"):
+    with pytest.raises(MissingInput, match="nowhere"):
         Books(spark, tmp_path / "nowhere").open("sales_snapshots")
 
 

@@ -6,8 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from growthwatch.errors import InvalidParameter, RunConflict
 from growthwatch.storage.folders import Folder
-from growthwatch.storage.runs import RunConflict, RunTable
+from growthwatch.storage.runs import RunTable
 from growthwatch.storage.scratch import materialize, new_scratch_folder
 from growthwatch.storage.tables import BatchLog, KeyedTable
 from tests.comparison import rows_of
@@ -47,6 +48,21 @@ def test_a_failed_replacement_changes_nothing_and_leaves_nothing(folder, pairs,
     assert folder.parent.names() == ["table"]
 
 
+def test_a_replacement_that_cannot_be_put_in_place_restores_the_folder(folder, pairs, monkeypatch):
+    folder.replace(pairs("(1, 'old')"))
+    move_to = Folder.move_to
+
+    def refusing_staged_folders(moved, target):
+        if moved.name.startswith("_staging"):
+            raise OSError("made-up outage")
+        move_to(moved, target)
+
+    monkeypatch.setattr(Folder, "move_to", refusing_staged_folders)
+    with pytest.raises(OSError, match="made-up outage"):
+        folder.replace(pairs("(2, 'new')"))
+    assert rows_of(folder.read(SCHEMA)) == [(1, "old")]
+
+
 def test_a_keyed_table_inserts_overwrites_and_withdraws(folder, pairs):
     table = KeyedTable(folder, SCHEMA, ["key"])
     assert rows_of(table.read()) == []
@@ -58,13 +74,21 @@ def test_a_keyed_table_inserts_overwrites_and_withdraws(folder, pairs):
 
 
 def test_a_replayed_write_is_skipped_even_after_compaction(folder, pairs):
-    table = KeyedTable(folder, SCHEMA, ["key"], compact_after=2)
+    table = KeyedTable(folder, SCHEMA, ["key"], check_every=2)
     for number in (1, 2, 3, 1):
         table.upsert(pairs(f"(0, '{number}'), ({number}, 'own')"), f"batch-{number}")
     assert rows_of(table.read()) == [(0, "3"), (1, "own"), (2, "own"), (3, "own")]
     assert all("-full-" in path for path in table.read().inputFiles())
 
 
+def test_small_changes_do_not_rewrite_a_large_table(spark, folder, pairs):
+    table = KeyedTable(folder, SCHEMA, ["key"], check_every=1)
+    table.replace(spark.range(5000).selectExpr("id AS key", "md5(string(id)) AS value"), "opening")
+    for label in ("first", "second"):
+        table.upsert(pairs("(1, 'a')"), label)
+    assert table.labels() == ["opening", "first", "second"]
+
+
 def test_a_failed_write_leaves_the_table_readable_and_can_be_retried(folder, pairs, failing):
     table = KeyedTable(folder, SCHEMA, ["key"])
     table.replace(pairs("(1, 'a')"))
@@ -109,7 +133,7 @@ def test_scratch_folders_lie_under_the_checkpoint_setting(spark, configure, tmp_
 
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+    with pytest.raises(InvalidParameter, match="spark.checkpoint.dir"):
         new_scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 

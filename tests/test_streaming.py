@@ -11,7 +11,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from growthwatch.storage.runs import RunConflict
+from growthwatch.errors import RunConflict
 from growthwatch.streaming import alerts, records, totals
 from growthwatch.streaming.live import STATE_SETTINGS, LiveJob, Pace
 from tests.awkward_books import awkward_tables
