@@ -24,7 +24,7 @@ from growthwatch.sources.database import Database
 from growthwatch.streaming.live import Pace
 
 OPTION_HELP = {
-    "source": "a folder of <table>.parquet tables, or a database's .json settings; repeat it to search several",
+    "source": "a folder of Parquet tables, catalog:<schema> or a database's .json file; repeat it to search several",
     "workspace": "the folder that keeps state and results between runs; without it, results go to a new scratch folder",
     "database": "a .json file with the database's url, properties, tables and connections",
     "run_time": "wall-clock time of the run, such as 2026-03-10T00:00; give the same one to retry a run",

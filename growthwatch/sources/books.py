@@ -15,7 +15,10 @@ from growthwatch.sources.database import Database
 from growthwatch.sources.schemas import OPTIONAL_TABLES, SCHEMAS, checked, empty_table
 from growthwatch.storage.folders import Folder
 
-# A folder with a `<table>.parquet` file or folder per table, a database, or DataFrames by table name.
+CATALOG_PREFIX = "catalog:"
+
+# A folder with a `<table>.parquet` file or folder per table, a schema of Spark's catalog written as
+# `catalog:<schema>`, a database, or DataFrames by table name.
 Location = str | PathLike | Database | Mapping[str, DataFrame]
 # One location, or several of which the first that has a table provides it.
 Source = Location | Sequence[Location]
@@ -47,23 +50,33 @@ class Books:
     def _find(self, table: str) -> DataFrame:
         for location in self._locations:
             if isinstance(location, Database):
-                if location.has_table(self.spark, table):
-                    return location.read(self.spark, table)
+                rows = location.read(self.spark, table) if location.has_table(self.spark, table) else None
             elif isinstance(location, Mapping):
-                if table in location:
-                    return checked(table, location[table])
-            elif (files := Folder(self.spark, location) / f"{table}.parquet").exists():
-                self._files[table] = files
-                return self._read_files(table, files)
-            elif not files.parent.exists():
-                raise MissingInput(f"the source folder {location} does not exist")
+                rows = location.get(table)
+            elif str(location).startswith(CATALOG_PREFIX):
+                rows = self._in_catalog(str(location).removeprefix(CATALOG_PREFIX), table)
+            else:
+                rows = self._in_folder(Folder(self.spark, location), table)
+            if rows is not None:
+                return checked(table, rows)
         if table in OPTIONAL_TABLES:
             return empty_table(self.spark, SCHEMAS[table])
         raise MissingInput(f"the source has no table {table}")
 
-    def _read_files(self, table: str, files: Folder) -> DataFrame:
+    def _in_catalog(self, schema: str, table: str) -> DataFrame | None:
+        # Listing fails if there is no such schema, so a mistyped name is not taken for an empty history.
+        listed = self.spark.catalog.listTables(schema, table)
+        return self.spark.table(f"{schema}.{table}") if any(found.namespace for found in listed) else None
+
+    def _in_folder(self, folder: Folder, table: str) -> DataFrame | None:
+        files = folder / f"{table}.parquet"
+        if not files.exists():
+            if not folder.exists():
+                raise MissingInput(f"the source folder {folder.path} does not exist")
+            return None
+        self._files[table] = files
         try:
-            return checked(table, self.spark.read.parquet(files.path))
+            return self.spark.read.parquet(files.path)
         except AnalysisException as problem:
             if problem.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise

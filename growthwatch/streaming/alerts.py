@@ -15,36 +15,22 @@ from growthwatch.operators.joins import lookup
 from growthwatch.plans.office import Office
 from growthwatch.settings import DEFAULT_RUN, Run
 from growthwatch.sources.books import Source
-from growthwatch.sources.schemas import SCHEMAS
 from growthwatch.storage.scratch import materialize
 from growthwatch.storage.tables import BatchLog, KeyedTable
+from growthwatch.streaming import tables
 from growthwatch.streaming.live import DEFAULT_PACE, LiveJob, Pace
 
-LIVE_ALERTS = {
-    "company_id": "bigint",
-    "tax_id": "string",
-    "previous_total": MONEY,
-    "current_total": MONEY,
-    "growth": "double",
-}
 BOOKINGS = {"company_id": "bigint", "booked_at": "timestamp_ntz", "amount": MONEY}
-CROSSINGS = {
-    "company_id": "bigint",
-    "previous_total": MONEY,
-    "crossed_at": "timestamp_ntz",
-    "crossing_total": MONEY,
-    "final_total": MONEY,
-}
-LATE_ROWS = {**SCHEMAS["purchase_docs"], "month_start": "date", "closed_at": "timestamp_ntz"}
-
-
-def _month_job(office: Office, name: str, run: Run, pace: Pace) -> tuple[LiveJob, DataFrame]:
-    """A stream that belongs to one run, and the `previous_total` of every company that has a sales baseline."""
+
+
+def _month_job(office: Office, table: KeyedTable, run: Run, pace: Pace) -> tuple[LiveJob, DataFrame]:
+    """The stream that keeps a table of one run, and the `previous_total` of every company with a sales baseline."""
     run.period.require_one_month()
-    job = LiveJob(office, f"{name}-{run.run_id}", pace, **vars(run))
-    companies = office.books["companies"].withColumn("metric", F.lit(SALES.name))
-    known = with_baselines(companies, office.history([SALES]), run).where(F.col("previous_total").isNotNull())
-    return job, job.fixed("baselines", known.select("company_id", "tax_id", "previous_total"))
+    companies, *_ = office.books.open("companies", "sales_docs", "sales_snapshots")
+    job = LiveJob(office.books, table.folder.parent, pace, **vars(run))
+    compared = with_baselines(companies.withColumn("metric", F.lit(SALES.name)), office.history([SALES]), run)
+    known = compared.where(F.col("previous_total").isNotNull()).select("company_id", "tax_id", "previous_total")
+    return job, job.fixed("baselines", known)
 
 
 def stream_sales_alerts(
@@ -56,8 +42,9 @@ def stream_sales_alerts(
     workspace: str | None = None,
 ) -> DataFrame:
     """Keep a live list of the month's sales alerts as rows arrive, withdrawing those that returns undo."""
-    job, known = _month_job(Office(spark, source, workspace), "sales_alerts", run, pace)
-    table = KeyedTable(job.folder / "alerts", LIVE_ALERTS, ["company_id"])
+    office = Office(spark, source, workspace)
+    table = tables.sales_alerts(office.workspace, run)
+    job, known = _month_job(office, table, run, pace)
 
     def update_alerts(changed: DataFrame, label: str) -> None:
         compared = changed.join(known, "company_id").withColumn("growth", growth("current_total", "previous_total"))
@@ -79,12 +66,12 @@ def stream_threshold_crossing(
     """Record the booking time at which each company's month-to-date sales first reach the threshold.
 
     A row that was booked earlier but arrives later can move or undo a crossing, so the month's
-    bookings are kept, and each batch looks again at the span of time that it reaches back into. The
-    stored table also has the companies that have not crossed, with a null `crossed_at`.
+    bookings are kept, and each batch looks again at the span of time that it reaches back into.
     """
-    job, known = _month_job(Office(spark, source, workspace), "threshold_crossing", run, pace)
+    office = Office(spark, source, workspace)
+    table = tables.crossings(office.workspace, run)
+    job, known = _month_job(office, table, run, pace)
     bookings = BatchLog(job.folder / "bookings", BOOKINGS)
-    table = KeyedTable(job.folder / "crossings", CROSSINGS, ["company_id"])
 
     def update_crossings(arrived: DataFrame, label: str) -> None:
         added = bookings.append(arrived, label)
@@ -113,14 +100,15 @@ def stream_late_purchases(
     at each start, so restart the stream after a monthly run.
     """
     office = Office(spark, source, workspace)
-    job, keys = LiveJob(office, "late_purchases", pace), ["company_id", "month_start"]
+    companies, *_ = office.books.open("companies", "purchase_docs", "purchase_snapshots")
+    late, keys = tables.late_purchases(office.workspace), ["company_id", "month_start"]
+    job = LiveJob(office.books, late.folder.parent, pace)
     saved_months = (
         office.history([PURCHASES])
         .groupBy("tax_id", F.add_months(month_of("snapshot_ts"), -1).alias("month_start"))
         .agg(F.min("snapshot_ts").alias("closed_at"))
     )
-    closings = materialize(office.books["companies"].join(saved_months, "tax_id").select(*keys, "closed_at"))
-    late = BatchLog(job.folder / "late_rows", LATE_ROWS)
+    closings = materialize(companies.join(saved_months, "tax_id").select(*keys, "closed_at"))
 
     def keep_late_rows(arrived: DataFrame, label: str) -> None:
         late.append(lookup(arrived, closings, keys, "inner").where(F.col("booked_at") > F.col("closed_at")), label)

@@ -10,8 +10,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from growthwatch.plans.office import Office
+from growthwatch.sources.books import Books
 from growthwatch.sources.schemas import SCHEMAS, ddl
+from growthwatch.storage.folders import Folder
 from growthwatch.storage.runs import write_once
 
 # State is never dropped, so it is kept on disk and not on the executors' heaps.
@@ -22,6 +23,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# By default Spark passes over a new file whose modification time is a week behind the latest.
+MAX_FILE_AGE = "36500d"
 SPLIT_FILES_PER_BATCH = 3
 _STARTING = threading.Lock()
 
@@ -69,10 +72,10 @@ class LiveJob:
     `settings` are the parameters on which its results depend. It refuses to resume under others.
     """
 
-    def __init__(self, office: Office, name: str, pace: Pace, **settings: object) -> None:
-        self.office = office
-        self.spark = office.spark
-        self.folder = office.workspace.stream(name)
+    def __init__(self, books: Books, folder: Folder, pace: Pace, **settings: object) -> None:
+        self.books = books
+        self.spark = books.spark
+        self.folder = folder
         self.pace = pace
         if settings:
             write_once(self.folder / "settings", settings)
@@ -83,15 +86,19 @@ class LiveJob:
         A table kept as a folder is read where it lies, and files that are added to it arrive as new
         rows. Any other is first written out once, in a few files for each batch.
         """
-        rows, files = self.office.books[table], self.office.books.files_of(table)
+        rows, files = self.books[table], self.books.files_of(table)
         if files is None or not files.is_directory():
             files = self.folder / "feeds" / table
             if not files.exists():
                 rows_per_file = math.ceil(rows.count() / (self.pace.batches * SPLIT_FILES_PER_BATCH))
                 files.publish(lambda staged: rows.write.option("maxRecordsPerFile", rows_per_file).parquet(staged.path))
             rows = files.read(SCHEMAS[table])
-        reader = self.spark.readStream.option("maxFilesPerTrigger", self.pace.files_per_batch(len(rows.inputFiles())))
-        return reader.schema(ddl(SCHEMAS[table])).parquet(files.path).select(*SCHEMAS[table])
+        return (
+            self.spark.readStream.schema(ddl(SCHEMAS[table]))
+            .options(maxFilesPerTrigger=self.pace.files_per_batch(len(rows.inputFiles())), maxFileAge=MAX_FILE_AGE)
+            .parquet(files.path)
+            .select(*SCHEMAS[table])
+        )
 
     def fixed(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a derived table at the first start, so that batches neither recompute it nor see it change."""

@@ -9,7 +9,7 @@ from growthwatch.operators.registry import as_clients, winning_companies
 from growthwatch.operators.snapshots import as_history, baselines
 from growthwatch.plans.office import Office
 from growthwatch.sources.books import Source
-from growthwatch.storage.tables import KeyedTable
+from growthwatch.streaming import tables
 from growthwatch.streaming.live import DEFAULT_PACE, LiveJob, Pace
 
 
@@ -23,7 +23,8 @@ def stream_registry_sync(
     """
     office = Office(spark, source, workspace)
     office.books.open("companies", "municipalities", "states")
-    job, registry = LiveJob(office, "registry_sync", pace), office.workspace.registry
+    job = LiveJob(office.books, office.workspace.stream("registry_sync"), pace)
+    registry = office.workspace.registry
     if not registry.exists():
         registry.replace(office.registry())
     winners = winning_companies(job.feed("companies"))
@@ -35,8 +36,8 @@ def stream_snapshot_baselines(
     spark: SparkSession, source: Source, *, pace: Pace = DEFAULT_PACE, workspace: str | None = None
 ) -> DataFrame:
     """Keep every tax id's first and latest sales snapshot current, by time of writing and not of arrival."""
-    job = LiveJob(Office(spark, source, workspace), "sales_baselines", pace)
-    changes = baselines(as_history(job.feed(SALES.snapshot_table), SALES)).drop("metric")
-    table = KeyedTable(job.folder / "baselines", dict(changes.dtypes), ["tax_id"])
-    job.run(changes, table.upsert)
+    office = Office(spark, source, workspace)
+    table = tables.sales_baselines(office.workspace)
+    job = LiveJob(office.books, table.folder.parent, pace)
+    job.run(baselines(as_history(job.feed(SALES.snapshot_table), SALES)), table.upsert)
     return table.read()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthwatch.functions.dates import dated_in, month_of
-from growthwatch.functions.money import MONEY, money_sum
+from growthwatch.functions.money import money_sum
 from growthwatch.operators.companies import listed
 from growthwatch.operators.deliveries import first_deliveries
 from growthwatch.operators.joins import union_all
@@ -14,19 +14,18 @@ from growthwatch.operators.totals import EMPLOYEE_KEY
 from growthwatch.plans.office import Office
 from growthwatch.settings import EXIT_LEAVE_TYPE
 from growthwatch.sources.books import Source
-from growthwatch.storage.tables import KeyedTable, SumTable
+from growthwatch.streaming import tables
 from growthwatch.streaming.live import DEFAULT_PACE, LiveJob, Pace
 
-DAILY_SALES = {"company_id": "bigint", "doc_date": "date", "row_count": "bigint", "doc_count": "bigint", "total": MONEY}
-HEADCOUNTS = {"company_id": "bigint", "headcount": "bigint", "leavers": "bigint"}
-
 
 def stream_monthly_purchases(
     spark: SparkSession, source: Source, *, pace: Pace = DEFAULT_PACE, workspace: str | None = None
 ) -> DataFrame:
     """Keep each company's monthly purchase totals current as rows arrive, however late."""
-    job = LiveJob(Office(spark, source, workspace), "monthly_purchases", pace)
-    companies = job.office.books["companies"]
+    office = Office(spark, source, workspace)
+    companies, _ = office.books.open("companies", "purchase_docs")
+    table = tables.monthly_purchases(office.workspace)
+    job = LiveJob(office.books, table.folder.parent, pace)
     totals = (
         job.feed("purchase_docs")
         .where(dated_in(None))
@@ -37,7 +36,6 @@ def stream_monthly_purchases(
             F.max("booked_at").alias("last_booked_at"),
         )
     )
-    table = KeyedTable(job.folder / "totals", dict(totals.dtypes), ["company_id", "month_start"])
     job.run(totals, lambda changed, label: table.upsert(listed(changed, companies), label))
     return table.read()
 
@@ -50,9 +48,11 @@ def stream_daily_sales(
     Each row stands once for itself and once for its document, so a single deduplication yields both
     the distinct rows and the distinct documents.
     """
-    job = LiveJob(Office(spark, source, workspace), "daily_sales", pace)
-    companies, is_row = job.office.books["companies"], F.col("is_row")
-    table = SumTable(job.folder / "days", DAILY_SALES, ["company_id", "doc_date"])
+    office = Office(spark, source, workspace)
+    companies, _ = office.books.open("companies", "sales_docs")
+    table = tables.daily_sales(office.workspace)
+    job = LiveJob(office.books, table.folder.parent, pace)
+    is_row = F.col("is_row")
 
     def count_in(new: DataFrame, label: str) -> None:
         added = new.groupBy(*table.keys).agg(
@@ -86,9 +86,10 @@ def stream_active_headcount(
     It counts the distinct people who were hired, who left, and who did either. Those counts only ever
     rise, and their differences give the headcount whichever of the two feeds names a person first.
     """
-    job = LiveJob(Office(spark, source, workspace), "active_headcount", pace, leave_type=leave_type)
-    companies = job.office.books["companies"]
-    table = SumTable(job.folder / "headcounts", HEADCOUNTS, ["company_id"])
+    office = Office(spark, source, workspace)
+    companies, *_ = office.books.open("companies", "employees", "employee_leaves")
+    table = tables.headcounts(office.workspace)
+    job = LiveJob(office.books, table.folder.parent, pace, leave_type=leave_type)
 
     def facts(people: DataFrame, fact: str) -> DataFrame:
         return people.select(*EMPLOYEE_KEY, F.explode(F.lit([fact, "either"])).alias("fact"))

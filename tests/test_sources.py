@@ -43,6 +43,15 @@ def test_a_mistyped_folder_is_not_taken_for_an_empty_history(spark, tmp_path):
         Books(spark, tmp_path / "nowhere").open("sales_snapshots")
 
 
+def test_tables_can_come_from_the_catalog(spark, make_books):
+    Books(spark, make_books(companies=[company(1, "T1")]))["companies"].createGlobalTempView("companies")
+    try:
+        companies, registry = Books(spark, "catalog:global_temp").open("companies", "client_registry")
+        assert rows_of(companies, "tax_id") == [("T1",)] and registry.isEmpty()
+    finally:
+        spark.catalog.dropGlobalTempView("companies")
+
+
 def test_the_first_location_that_has_a_table_provides_it(spark, make_books):
     accounting = make_books(companies=[company(1, "T1")], client_registry=None)
     office = make_books(companies=[company(2, "T2")], client_registry=[client("T3")])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -12,8 +13,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from growthwatch.errors import RunConflict
+from growthwatch.storage.workspace import Workspace
 from growthwatch.streaming import alerts, records, totals
 from growthwatch.streaming.live import STATE_SETTINGS, LiveJob, Pace
+from growthwatch.streaming.tables import daily_sales
 from tests.awkward_books import awkward_tables
 from tests.builders import company, document, leave, snapshot, staff, write_table
 from tests.comparison import JOBS, STATEMENTS, assert_matches_sql, rows_of
@@ -37,6 +40,13 @@ def deliver(books, table, rows):
     (folder / "_incoming").rename(folder / f"{len(list(folder.glob('*')))}.parquet")
 
 
+def wait_until(condition):
+    deadline = time.monotonic() + 120
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.2)
+
+
 @pytest.mark.parametrize("name", FEEDS)
 def test_an_applied_but_unconfirmed_batch_counts_once(spark, make_books, workspace, configure, monkeypatch, name):
     configure({"spark.sql.shuffle.partitions": "2"})
@@ -107,6 +117,15 @@ def test_rows_that_are_sent_again_after_a_restart_count_once(spark, sales_books,
         assert rows_of(days, "row_count", "doc_count", "total") == [(3, 1, 10)]
 
 
+def test_a_file_with_an_old_time_stamp_is_not_passed_over(spark, sales_books, workspace):
+    deliver(sales_books, "sales_docs", [document(1, 100)])
+    alerts.stream_sales_alerts(spark, sales_books, workspace=workspace)
+    deliver(sales_books, "sales_docs", [document(1, 50)])
+    last_year = time.time() - timedelta(days=365).total_seconds()
+    os.utime(max(Path(sales_books, "sales_docs.parquet").iterdir()), (last_year, last_year))
+    assert rows_of(alerts.stream_sales_alerts(spark, sales_books, workspace=workspace), "current_total") == [(150,)]
+
+
 def test_a_leave_may_come_before_its_employee_and_an_emptied_company_disappears(spark, make_books, workspace):
     books = make_books(companies=[company(1, "T1")], employees=None, employee_leaves=None)
     first, second = staff(1, 2)
@@ -123,20 +142,17 @@ def test_a_leave_may_come_before_its_employee_and_an_emptied_company_disappears(
         totals.stream_active_headcount(spark, books, leave_type=3, workspace=workspace)
 
 
-def test_a_polling_stream_takes_in_files_until_it_is_stopped(spark, sales_books, workspace):
+def test_a_polling_stream_can_be_read_while_it_runs(spark, sales_books, workspace):
     Path(sales_books, "sales_docs.parquet").mkdir()
-    polling = Pace(poll_seconds=1)
+    polling, live = Pace(poll_seconds=1), daily_sales(Workspace(spark, workspace))
     with ThreadPoolExecutor(1) as pool:
         result = pool.submit(totals.stream_daily_sales, spark, sales_books, pace=polling, workspace=workspace)
-        while not (spark.streams.active or result.done()):
-            time.sleep(0.1)
+        wait_until(lambda: spark.streams.active)
         (query,) = spark.streams.active
         try:
-            for amount in (5, 7):
+            for row_count, amount in enumerate((5, 7), 1):
                 deliver(sales_books, "sales_docs", [document(1, amount)])
-                query.processAllAvailable()
-            # The first wait may have been answered by a poll that began before the file was there.
-            query.processAllAvailable()
+                wait_until(lambda expected=row_count: rows_of(live.read(), "row_count") == [(expected,)])
         finally:
             query.stop()
     assert rows_of(result.result(), "row_count", "total") == [(2, 12)]
