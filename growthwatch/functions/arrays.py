@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,7 +14,8 @@ def array_median(values: Column, count: Column | None = None) -> Column:
     If the array holds nulls, `count` must be the number of its other values.
     """
     ordered, middle = F.sort_array(values, asc=False), ((F.size(values) if count is None else count) - 1) / 2
-    return (F.get(ordered, F.floor(middle).cast("int")) + F.get(ordered, F.ceil(middle).cast("int"))) / 2
+    upper, lower = F.get(ordered, F.floor(middle).cast("int")), F.get(ordered, F.ceil(middle).cast("int"))
+    return (upper + lower) * F.lit(Decimal("0.5"))
 
 
 def array_mean(values: Column) -> Column:

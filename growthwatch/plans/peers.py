@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,10 @@ from growthwatch.sources.books import Source
 from growthwatch.storage.scratch import materialize
 
 CLUSTERING_ATTEMPTS = 4
+MIN_EXPLAINED_VARIATION = 1 / 6
+# Clustering stops once no centre moves further than this, which is about half a percent of sales.
+CENTRE_TOLERANCE = 0.005
+
 # Peer groups, by the headcount at which each begins.
 SIZE_CLASSES = {"large": 250, "medium": 50, "small": 10, "micro": 1}
 # The interquartile range of a standard normal distribution.
@@ -30,16 +35,26 @@ MIN_SPREAD = 0.1
 CORRELATION_SHRINKAGE = 0.9
 
 
-def _clustered(shapes: DataFrame, segments: int) -> DataFrame:
-    """Add each shape's `segment`. A start that leaves a segment empty is tried again from another seed."""
-    if shapes.isEmpty():
+def _clustered(shapes: DataFrame, coordinates: Sequence[Column], segments: int) -> DataFrame:
+    """Add each shape's `segment`.
+
+    If a start leaves a segment empty or explains little of the variation, others are tried and the best is kept.
+    """
+    (variation,) = shapes.agg(F.count("*") * sum(map(F.var_pop, coordinates))).first()
+    if not variation:
         return shapes.withColumn("segment", F.lit(0))
     points = shapes.withColumn("features", array_to_vector("shape"))
+    estimator = KMeans(k=segments, maxIter=100, tol=CENTRE_TOLERANCE, predictionCol="segment")
+
+    def merit(model: KMeansModel) -> tuple[int, float]:
+        return sum(size > 0 for size in model.summary.clusterSizes), 1 - model.summary.trainingCost / variation
+
+    models = []
     for seed in range(CLUSTERING_ATTEMPTS):
-        model = KMeans(k=segments, seed=seed, initSteps=2 + seed * segments, predictionCol="segment").fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == segments:
+        models.append(estimator.setSeed(seed).setInitSteps(2 + 2 * seed).fit(points))
+        if merit(models[-1]) >= (segments, MIN_EXPLAINED_VARIATION):
             break
-    return model.transform(points)
+    return max(models, key=merit).transform(points)
 
 
 def growth_segments(
@@ -66,8 +81,9 @@ def growth_segments(
         .where(F.size("logs") == month_count)
         .select("company_id", "sales_total", F.transform("logs", lambda log: log - F.col("mean")).alias("shape"))
     )
-    segmented = _clustered(shapes, segments)
-    centre = F.array(*[F.avg(F.col("shape")[month]) for month in range(month_count)])
+    coordinates = [F.col("shape")[month] for month in range(month_count)]
+    segmented = _clustered(shapes, coordinates, segments)
+    centre = F.array(*map(F.avg, coordinates))
     centres = segmented.groupBy("segment").agg(F.count("*").alias("size"), centre.alias("centre"))
     office.workspace.table("growth_segments").replace(centres)
     return segmented.select("company_id", "sales_total", "segment")

@@ -87,6 +87,7 @@ def test_segments_follow_shape_and_not_size(spark, make_books):
     books = make_books(companies=[company(number, None) for number in sizes_and_rates], sales_docs=sales)
     segment = dict(rows_of(growth_segments(spark, books, segments=2), "company_id", "segment"))
     assert segment[1] == segment[2] != segment[3] == segment[4]
+    assert growth_segments(spark, books, segments=5).where("segment BETWEEN 0 AND 4").count() == 4
 
 
 def test_moving_against_the_usual_pattern_scores_higher_than_moving_with_it(spark, make_books):
