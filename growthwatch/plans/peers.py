@@ -40,18 +40,21 @@ def _clustered(shapes: DataFrame, coordinates: Sequence[Column], segments: int)
 
     If a start leaves a segment empty or explains little of the variation, others are tried and the best is kept.
     """
-    (variation,) = shapes.agg(F.count("*") * sum(map(F.var_pop, coordinates))).first()
-    if not variation:
+    distinct_shapes = F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64("shape")))
+    variety, variation = shapes.agg(distinct_shapes, F.count("*") * sum(map(F.var_pop, coordinates))).first()
+    segments = min(segments, variety)
+    if segments < 2 or not variation:
         return shapes.withColumn("segment", F.lit(0))
     points = shapes.withColumn("features", array_to_vector("shape"))
-    estimator = KMeans(k=segments, maxIter=100, tol=CENTRE_TOLERANCE, predictionCol="segment")
+    # KMeans fails if its start finds too few centres, and beside a far outlier each step finds only one.
+    estimator = KMeans(k=segments, initSteps=segments, maxIter=100, tol=CENTRE_TOLERANCE, predictionCol="segment")
 
     def merit(model: KMeansModel) -> tuple[int, float]:
         return sum(size > 0 for size in model.summary.clusterSizes), 1 - model.summary.trainingCost / variation
 
     models = []
     for seed in range(CLUSTERING_ATTEMPTS):
-        models.append(estimator.setSeed(seed).setInitSteps(2 + 2 * seed).fit(points))
+        models.append(estimator.setSeed(seed).fit(points))
         if merit(models[-1]) >= (segments, MIN_EXPLAINED_VARIATION):
             break
     return max(models, key=merit).transform(points)

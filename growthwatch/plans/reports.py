@@ -30,6 +30,23 @@ def _monthly_report(documents: DataFrame, companies: DataFrame, period: Period |
     )
 
 
+def _size_ranks(sizes: DataFrame) -> DataFrame:
+    """The `size_rank` of each `headcount` that occurs, from a histogram and not from a window over the companies.
+
+    Headcounts with the same number of digits are ranked together, behind one row that counts all
+    longer ones. Those windows stay small, since k different headcounts take k * (k + 1) / 2 employees.
+    """
+    own_digits = F.length(F.col("headcount").cast("string"))
+    largest_first = Window.partitionBy("digits").orderBy(F.desc_nulls_first("headcount"))
+    return (
+        sizes.withColumn("digits", F.explode(F.sequence(F.lit(1), own_digits)))
+        .groupBy("digits", F.when(F.col("digits") == own_digits, F.col("headcount")).alias("headcount"))
+        .count()
+        .select("headcount", (F.sum("count").over(largest_first) - F.col("count") + 1).alias("size_rank"))
+        .dropna(subset="headcount")
+    )
+
+
 def active_company_directory(spark: SparkSession, source: Source, *, workspace: str | None = None) -> DataFrame:
     """List the active companies with their state and city, and export the list in tax id order."""
     office = Office(spark, source, workspace)
@@ -42,18 +59,14 @@ def active_company_directory(spark: SparkSession, source: Source, *, workspace:
 
 
 def active_headcount(spark: SparkSession, source: Source, *, leave_type: int = EXIT_LEAVE_TYPE) -> DataFrame:
-    """Count each company's active employees and list the largest first; ties share a rank.
-
-    The ranks come from a histogram of the headcounts, which one task can add up: it has fewer than
-    sqrt(2 * employees) rows, because k different headcounts take at least k * (k + 1) / 2 employees.
-    """
+    """Count each company's active employees and list the largest first; ties share a rank."""
     employees, leaves, companies = Books(spark, source).open("employees", "employee_leaves", "companies")
-    counts = headcounts(employees, leaves, leave_type)
-    sizes = listed(counts, companies, "short_name", "tax_id")
-    as_large = F.sum("count").over(Window.orderBy(F.desc("headcount")))
-    ranks = sizes.groupBy("headcount").count().select("headcount", (as_large - F.col("count") + 1).alias("size_rank"))
-    ranked = lookup(sizes, ranks, ["headcount"]).select("company_id", "short_name", "tax_id", "headcount", "size_rank")
-    return ranked.orderBy("size_rank", "company_id")
+    sizes = listed(headcounts(employees, leaves, leave_type), companies, "short_name", "tax_id")
+    return (
+        lookup(sizes, _size_ranks(sizes), ["headcount"])
+        .select("company_id", "short_name", "tax_id", "headcount", "size_rank")
+        .orderBy("size_rank", "company_id")
+    )
 
 
 def monthly_purchase_report(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -24,3 +25,8 @@ SESSION_SETTINGS = {
 def build_session(name: str = "growthwatch", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. The master and the cluster's size come from `spark-submit` or `settings`."""
     return SparkSession.builder.appName(name).config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs all its tasks in one process."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from growthwatch.session import is_local
 from growthwatch.sources.books import Books
 from growthwatch.sources.schemas import SCHEMAS, ddl
 from growthwatch.storage.folders import Folder
@@ -55,10 +56,14 @@ DEFAULT_PACE = Pace()
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session has not chosen itself, for as long as it takes to start a query."""
+    settings = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Every partition has a state store of its own, and the default of 200 overwhelms one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _STARTING:
-        unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.set(key, STATE_SETTINGS[key])
+            spark.conf.set(key, settings[key])
         try:
             yield
         finally:

@@ -90,6 +90,15 @@ def test_segments_follow_shape_and_not_size(spark, make_books):
     assert growth_segments(spark, books, segments=5).where("segment BETWEEN 0 AND 4").count() == 4
 
 
+def test_all_segments_are_used_although_a_few_outliers_dwarf_the_rest(spark, make_books):
+    spikes = {0: 10**14, 1: 1_200_000, 2: 1_002_000} | {number: 1_000_000 + number for number in range(3, 20)}
+    first, *others = DEFAULT_MONTHS.months()
+    sales = [document(number, spike, first) for number, spike in spikes.items()]
+    sales += [document(number, 1_000_000, month) for number in spikes for month in others]
+    books = make_books(companies=[company(number, None) for number in spikes], sales_docs=sales)
+    assert growth_segments(spark, books).select("segment").distinct().count() == 5
+
+
 def test_moving_against_the_usual_pattern_scores_higher_than_moving_with_it(spark, make_books):
     draw = random.Random(5)
     swings = {number: draw.gauss(0, 0.2) for number in range(10, 200)}

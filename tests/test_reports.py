@@ -24,6 +24,16 @@ def test_headcount_counts_employees_without_an_exit(spark, make_books):
     assert (3, 1, 3) in rows_of(reports.active_headcount(spark, books, leave_type=3), *columns)
 
 
+def test_companies_come_largest_first_and_ties_share_a_rank(spark, make_books):
+    sizes = dict(enumerate([9, 1000, 10, 1, 99, 10, 9]))
+    books = make_books(
+        companies=[company(number, None) for number in sizes],
+        employees=[row for number, size in sizes.items() for row in staff(number, size)],
+    )
+    ranks = [(row.headcount, row.size_rank) for row in reports.active_headcount(spark, books).collect()]
+    assert ranks == [(1000, 1), (99, 2), (10, 3), (10, 3), (9, 5), (9, 5), (1, 7)]
+
+
 def test_a_period_includes_both_ends_and_an_empty_report_keeps_the_last_export(spark, make_books, workspace):
     days = {"2026-01-31": 1, "2026-02-01": 10, "2026-02-28": 20, "2026-03-01": 2}
     books = make_books(companies=[company(1, "T1")], purchase_docs=[document(1, n, day) for day, n in days.items()])
