@@ -17,6 +17,17 @@ def wall_clock(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def wall_clock_in(zone: str, instant: str) -> Column:
+    """What a clock in the zone shows at the instants in a column."""
+    in_utc = F.timestamp_add("MICROSECOND", F.unix_micros(instant), wall_clock(datetime(1970, 1, 1)))
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
+
+
+def instant_in(zone: str, shown: str) -> Column:
+    """The instants at which a clock in the zone shows the times in a column."""
+    return F.concat(F.col(shown).cast("string"), F.lit(f" {zone}")).cast("timestamp_ltz")
+
+
 def month_of(column: str) -> Column:
     """The first day of the month of a date or wall-clock column."""
     return F.trunc(F.col(column).cast("date"), "month")

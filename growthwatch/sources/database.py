@@ -12,11 +12,21 @@ from itertools import pairwise
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-from growthwatch.functions.dates import dated_in
+from growthwatch.functions.dates import dated_in, instant_in, wall_clock_in
 from growthwatch.settings import Period
 from growthwatch.sources.schemas import SCHEMAS, Schema, checked
 
-_JDBC_OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000"}
+_JDBC_OPTIONS = {"fetchsize": "10000", "batchsize": "10000"}
+
+
+def _jvm_zone(spark: SparkSession) -> str | None:
+    """The JVM's time zone, unless that is UTC.
+
+    JDBC carries a wall-clock time as the instant that it denotes in this zone. For most databases
+    Spark takes the zone to be UTC, which anywhere else would shift every time by some hours.
+    """
+    zone = spark._jvm.java.time.ZoneId.systemDefault().normalized().toString()
+    return None if zone == "Z" else zone
 
 
 def _upsert_statements(
@@ -91,6 +101,9 @@ class Database:
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Insert the rows from the executors. A task that is run twice inserts its rows twice."""
+        if zone := _jvm_zone(rows.sparkSession):
+            times = [name for name, data_type in rows.dtypes if data_type == "timestamp_ntz"]
+            rows = rows.withColumns({name: instant_in(zone, name) for name in times})
         options = self._options(numPartitions=str(self.connections))
         rows.write.jdbc(self.url, self._name(table), mode="append", properties=options)
 
@@ -134,8 +147,14 @@ class Database:
             yield connection
 
     def _scan(self, spark: SparkSession, table: str, predicates: list[str] | None = None, **options: str) -> DataFrame:
-        rows = spark.read.jdbc(self.url, self._name(table), predicates=predicates, properties=self._options(**options))
-        return checked(table, rows.toDF(*[name.lower() for name in rows.columns]))
+        zone = _jvm_zone(spark)
+        properties = self._options(preferTimestampNTZ=str(zone is None), **options)
+        rows = spark.read.jdbc(self.url, self._name(table), predicates=predicates, properties=properties)
+        rows = rows.toDF(*[name.lower() for name in rows.columns])
+        if zone:
+            instants = [name for name, data_type in rows.dtypes if data_type == "timestamp"]
+            rows = rows.withColumns({name: wall_clock_in(zone, name) for name in instants})
+        return checked(table, rows)
 
     def _name(self, table: str) -> str:
         return self.tables.get(table, table)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import replace
+from datetime import datetime
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -61,6 +62,24 @@ def test_an_extract_is_exact_in_any_division_and_replaces_the_last(spark, awkwar
         assert_matches_sql(extract, awkward_books, statement)
 
 
+@pytest.fixture(params=["UTC", "America/Sao_Paulo"])
+def jvm_zone(spark, request):
+    zones = spark._jvm.java.util.TimeZone
+    earlier = zones.getDefault()
+    zones.setDefault(zones.getTimeZone(request.param))
+    yield
+    zones.setDefault(earlier)
+
+
+def test_times_are_those_that_the_database_shows_in_any_zone(spark, make_books, database_with, configure, jvm_zone):
+    configure({"spark.sql.session.timeZone": "Asia/Tokyo"})
+    booked_at = datetime(2026, 2, 1, 23, 59, 59, 123456)
+    database = database_with(make_books(purchase_docs=[document(1, 5, booked_at=booked_at)]), "purchase_docs")
+    shown = spark.read.jdbc(database.url, "(SELECT CAST(booked_at AS VARCHAR(40)) AS shown FROM purchase_docs) times")
+    assert rows_of(shown) == [(str(booked_at),)]
+    assert rows_of(database_purchase_extract(spark, database=database), "booked_at") == [(booked_at,)]
+
+
 def test_the_database_filters_the_period_over_several_connections(spark, awkward_books, database_with, capsys):
     database = database_with(awkward_books, "purchase_docs")
     rows = database.read_period(spark, "purchase_docs", Period.parse("2025-01..2025-12"))
