@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 import os
 from collections.abc import Sequence
 from dataclasses import fields
@@ -148,6 +149,8 @@ def job_arguments(options: argparse.Namespace) -> dict[str, Any]:
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("growthwatch").setLevel(logging.INFO)
     try:
         arguments = job_arguments(options)
         result = options.job(build_session(f"growthwatch {options.job.__name__}"), **arguments)

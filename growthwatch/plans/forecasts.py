@@ -27,6 +27,10 @@ from growthwatch.storage.scratch import materialize
 
 FEATURES = ("latest", "quarter", "long_run", "trend", "row_count_shift", "purchases_shift", "regularity")
 REGULARISATION = 1e-4
+# How many of a company's latest monthly totals the sales features look at.
+LOOKBACK = 12
+# Pulls the slope of a short history towards zero; eight months count half.
+TREND_SHRINKAGE = 42
 
 
 def _tamed(log_ratio: Column) -> Column:
@@ -52,15 +56,18 @@ def _examples(books: Books, months: Period) -> DataFrame:
     month, level, months_seen = F.col("month"), F.col("level"), F.count("*").over(so_far)
 
     def median_of_last(count: int) -> Column:
-        recent = F.array(*[F.lag("log_total", back).over(in_order) for back in range(count)])
-        return array_median(recent, F.least(months_seen, F.lit(count)))
+        return array_median(F.slice("recent", 1, count), F.least(F.col("seen"), F.lit(count)))
 
+    # Each month's distance from the level is tamed before averaging, so that a freak month leaves no lasting trace.
+    deviations = [F.col("deviations")[back] for back in range(LOOKBACK)]
+    seen = F.col("seen")
+    middle, age_variation = (seen - 1) / 2, seen * (seen * seen - 1) / 12
+    rise = sum(deviation * (middle - back) for back, deviation in enumerate(deviations))
     features = {
-        "latest": F.col("log_total") - level,
+        "latest": deviations[0],
         "quarter": median_of_last(3) - level,
-        "long_run": F.avg("log_total").over(so_far) - level,
-        # The constant shrinks the slope of a short history towards zero.
-        "trend": F.covar_pop("log_total", month).over(so_far) / (F.var_pop(month).over(so_far) + 4),
+        "long_run": sum(deviations) / seen,
+        "trend": rise / (age_variation + TREND_SHRINKAGE),
         "row_count_shift": F.col("log_rows") - F.avg("log_rows").over(so_far),
         "purchases_shift": F.col("log_purchases") - F.avg("log_purchases").over(so_far),
         "regularity": F.log(months_seen / (month - F.min(month).over(so_far) + 1)),
@@ -70,23 +77,27 @@ def _examples(books: Books, months: Period) -> DataFrame:
         .withColumn("month", month_number("month_start"))
         .withColumn("next_total", F.max("total").over(in_order.rangeBetween(1, 1)))
         .where((F.col("total") > 0) & (F.col("month_start") < months.last_month))
+        .withColumn("recent", F.array(*[F.lag("log_total", back).over(in_order) for back in range(LOOKBACK)]))
+        .withColumn("seen", F.least(months_seen, F.lit(LOOKBACK)))
         .withColumn("level", median_of_last(6))
+        .withColumn("deviations", F.array(*[_tamed(F.col("recent")[back] - level) for back in range(LOOKBACK)]))
         .withColumns({name: _tamed(features[name]) for name in FEATURES})
-        .select("company_id", "month_start", "total", "next_total", "level", *FEATURES)
+        .select("company_id", "month_start", "total", "next_total", "level", "seen", *FEATURES)
     )
 
 
 def _fitted(examples: DataFrame, months: Period, label: Column, family: str) -> Column:
     """The linear predictor learned from the examples whose outcome lies before the month to predict.
 
-    It is 0 if they have too little variety to learn from.
+    An example weighs as much as the months behind it, since a level drawn from few months is mostly
+    noise. The predictor is 0 if the examples have too little variety to learn from.
     """
     past = examples.where(F.col("month_start") < shift_month(months.end, -1))
-    training = past.select(*FEATURES, label.cast("double").alias("label")).dropna(subset="label")
+    training = past.select(*FEATURES, "seen", label.cast("double").alias("label")).dropna(subset="label")
     if not training.agg(F.max("label") > F.min("label")).first()[0]:
         return F.lit(0.0)
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(training)
-    model = GeneralizedLinearRegression(family=family, regParam=REGULARISATION).fit(vectors)
+    model = GeneralizedLinearRegression(family=family, regParam=REGULARISATION, weightCol="seen").fit(vectors)
     weights = model.coefficients.toArray().tolist()
     return sum((F.col(name) * weight for name, weight in zip(FEATURES, weights)), F.lit(model.intercept))
 

@@ -29,6 +29,7 @@ def registry_sync(
 ) -> DataFrame:
     """Upsert the active companies into the workspace's client registry by tax id, and return the registry.
 
+    The registry is stored under `<workspace>/registry`, and starts from the source's if that has one.
     No client is ever deleted. The company list has no phone numbers, so overwriting `phone` empties
     it. Active companies without a tax id go to quarantine.
     """

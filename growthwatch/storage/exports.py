@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame
 from growthwatch.storage.folders import Folder
 from growthwatch.storage.scratch import materialize_with_position
 
+logger = logging.getLogger(__name__)
+
 # RFC 4180 quoting, with text left exactly as it is. Null is an empty field and the empty text is "".
 CSV_OPTIONS = {
     "header": True,
@@ -26,7 +29,9 @@ def export_report(rows: DataFrame, folder: Folder, *, columns: Sequence[str], or
     write, leaves the earlier export in place.
     """
     report = materialize_with_position(rows.select(*dict.fromkeys([*columns, *order])))
-    if not report.isEmpty():
+    if report.isEmpty():
+        logger.warning("the report is empty, so %s stays as it is", folder.path)
+    else:
         with folder.staging() as staged:
             report.orderBy(*order, "position").select(*columns).write.options(**CSV_OPTIONS).csv(staged.path)
             folder.replace_with(staged)

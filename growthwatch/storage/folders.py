@@ -7,6 +7,7 @@ is a staging folder, by the call that made it.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -18,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from growthwatch.sources.schemas import Schema, ddl
 
+logger = logging.getLogger(__name__)
+
 
 class Folder:
     """A path with the few file operations that the DataFrame API lacks. `folder / name` is a child."""
@@ -103,6 +106,7 @@ class Folder:
         self._file_system.mkdirs(target.parent._location)
         if not self._file_system.rename(self._location, target._location):
             raise OSError(f"could not rename {self.path} to {target.path}")
+        logger.info("stored %s", target.path)
 
     def publish(self, write: Callable[[Folder], None]) -> None:
         """Create this folder from what `write` puts into the staging folder that it is given."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from growthwatch.errors import RunConflict
 from growthwatch.sources.schemas import Schema, empty_table
 from growthwatch.storage.folders import Folder
 
+logger = logging.getLogger(__name__)
+
 _SETTINGS_NOTE = "_settings.json"
 
 
@@ -21,6 +24,7 @@ def write_once(folder: Folder, settings: Mapping[str, object], write: Callable[[
     if folder.exists():
         if (earlier := folder.read_note(_SETTINGS_NOTE)) != note:
             raise RunConflict(f"{folder.path} was written with {earlier}; use a new run id or workspace for {note}")
+        logger.info("kept %s from an earlier attempt", folder.path)
         return
 
     def write_with_note(staged: Folder) -> None:

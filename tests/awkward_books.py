@@ -37,7 +37,7 @@ MONTHS = Period.parse("2024-12..2026-03").months()
 
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     draw = random.Random(seed)
-    company_ids = [*range(-1, 45), HOT_COMPANY, 2**40]
+    company_ids = [*range(-1, 45), HOT_COMPANY, 2**63 - 1, -(2**63)]
 
     def any_company() -> int:
         return HOT_COMPANY if draw.random() < 1 / 3 else draw.choice([*company_ids[3:], 999])
@@ -47,7 +47,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
 
     def any_day() -> date | None:
         if draw.random() < 0.05:
-            return draw.choice([None, date(2016, 2, 29), date(2036, 2, 1)])
+            return draw.choice([None, None, date(26, 2, 3), date(2016, 2, 29), date(2036, 2, 1)])
         month = draw.choice([*MONTHS, date(2026, 1, 1), date(2026, 2, 1)])
         month_end = shift_month(month, 1) - timedelta(days=1)
         return draw.choice([month, month_end - timedelta(days=1), month_end])

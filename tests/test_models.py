@@ -8,13 +8,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from growthwatch.plans import peers
+from growthwatch.plans.evaluation_sql import GROWTH_EVALUATION
 from growthwatch.plans.forecasts import alert_likelihood, sales_forecast
 from growthwatch.plans.peers import growth_segments, unusual_growth_scores
 from growthwatch.plans.shared_sql import FOURTEEN_MONTHS, grew, series
 from growthwatch.settings import DEFAULT_MONTHS
 from growthwatch.sources.books import Books
 from tests.builders import company, document, snapshot, staff
-from tests.comparison import assert_matches_sql, rows_of, sql_rows
+from tests.comparison import assert_matches_sql, open_books, rows_of, sql_rows
 
 HELD_OUT_MONTH = f"""
 WITH {series("sales_docs", FOURTEEN_MONTHS)}
@@ -24,18 +26,37 @@ FROM series GROUP BY company_id HAVING january_total > 0
 """
 
 
-def test_the_forecast_beats_repeating_last_month(spark, sample_books):
-    result = sales_forecast(spark, sample_books)
-    assert_matches_sql(result.drop("forecast"), sample_books, HELD_OUT_MONTH)
+@pytest.fixture
+def noisy_books(make_books):
+    """Companies that scatter around a trend of their own, with skipped months and unusable rows mixed in."""
+    draw, sales = random.Random(11), []
+    for number in range(320):
+        size, trend = draw.uniform(5, 12), draw.gauss(0, 0.03)
+        for step, month in enumerate(DEFAULT_MONTHS.months()):
+            total = round(np.exp(size + trend * step + draw.gauss(0, 0.25)))
+            if draw.random() < 0.95:
+                sales.append(document(number, total * draw.choice([1] * 97 + [100, 0, -1]), month))
+        sales += [document(number, None), document(number, 10**6, None), document(number, 10**6, "2036-01-05")]
+    return make_books(companies=[company(number, None) for number in range(310)], sales_docs=sales)
+
+
+@pytest.fixture(params=["sample_books", "noisy_books"])
+def books(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_the_forecast_beats_repeating_last_month(spark, books):
+    result = sales_forecast(spark, books)
+    assert_matches_sql(result.drop("forecast"), books, HELD_OUT_MONTH)
     january, february, forecast = np.log1p(np.array(rows_of(result.where("february_total > 0")), float)[:, 1:]).T
     assert len(february) > 200
     assert np.abs(forecast - february).mean() < 0.85 * np.abs(january - february).mean()
 
 
-def test_the_likelihood_ranks_growers_first_and_is_about_right_on_average(spark, sample_books):
-    result = alert_likelihood(spark, sample_books)
+def test_the_likelihood_ranks_growers_first_and_is_about_right_on_average(spark, books):
+    result = alert_likelihood(spark, books)
     outcomes = f"SELECT *, {grew('february_total', 'january_total')} AS grew FROM ({HELD_OUT_MONTH})"
-    assert_matches_sql(result.drop("score"), sample_books, outcomes)
+    assert_matches_sql(result.drop("score"), books, outcomes)
     happened, score = np.array(rows_of(result, "grew", "score")).T
     assert (score[happened == 1][:, None] > score[happened == 0]).mean() > 0.75
     assert score.mean() == pytest.approx(happened.mean(), abs=0.07)
@@ -120,6 +141,26 @@ def test_moving_against_the_usual_pattern_scores_higher_than_moving_with_it(spar
     assert set(score) == set(moves)
 
 
-def test_scores_are_finite_for_zero_and_negative_totals(spark, awkward_books):
-    scores = np.array(rows_of(unusual_growth_scores(spark, awkward_books), "score"), float)
-    assert len(scores) and np.isfinite(scores).all() and (scores >= 0).all()
+def test_scores_equal_a_direct_computation_with_matrices(spark, awkward_books):
+    with open_books(awkward_books) as connection:
+        evaluation = connection.sql(GROWTH_EVALUATION).df().set_index(["company_id", "metric"])
+    current, previous = evaluation.current_total.unstack(), evaluation.previous_total.unstack()
+    movements = (np.arcsinh(current) - np.arcsinh(previous)).dropna(how="all")
+    size = previous.headcount.fillna(current.headcount).fillna(0)[movements.index]
+
+    def standardise(values):
+        lower, median, upper = np.quantile(values.dropna(), [0.25, 0.5, 0.75], method="inverted_cdf")
+        return (values - median) / max((upper - lower) / peers.NORMAL_IQR, peers.MIN_SPREAD)
+
+    peer_groups = movements.groupby(np.digitize(size, sorted(peers.SIZE_CLASSES.values())))
+    z = peer_groups.transform(lambda values: standardise(values) if values.notna().any() else values)
+    shrinkage = peers.CORRELATION_SHRINKAGE
+    correlation = shrinkage * np.tanh(z.fillna(0) / 3).corr() + (1 - shrinkage) * np.eye(3)
+
+    def score(row):
+        known = row.dropna()
+        return np.sqrt(known @ np.linalg.solve(correlation.loc[known.index, known.index], known) / len(known))
+
+    scores = dict(rows_of(unusual_growth_scores(spark, awkward_books), "company_id", "score"))
+    assert z.isna().any(axis=None) and (current <= 0).any(axis=None)
+    assert scores == pytest.approx(z.apply(score, axis=1).to_dict(), rel=1e-6)
