@@ -5,33 +5,15 @@ from __future__ import annotations
 from datetime import datetime
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthwatch.functions.dates import wall_clock
 from growthwatch.functions.growth import reaches
 from growthwatch.functions.money import MONEY
-from growthwatch.operators.joins import lookup, union_all
-
-
-def _booked_later(bookings: DataFrame) -> DataFrame:
-    """For each company and booking time, the sum of what the company has `booked_later`.
-
-    Rows of the same instant are added up first. The sum then runs backwards within each hour, starting
-    from what the later hours have brought in, so no task gets all the rows of a busy company.
-    """
-    hourly = bookings.withColumn("hour", F.unix_date(F.col("booked_at").cast("date")) * 24 + F.hour("booked_at"))
-    amount = F.sum("amount")
-    instants = hourly.groupBy("company_id", "hour", "booked_at").agg(amount.alias("amount"))
-    hours = hourly.groupBy("company_id", "hour").agg(amount.alias("amount"))
-    later = Window.rowsBetween(Window.unboundedPreceding, -1)
-    later_hours = hours.withColumn("amount", amount.over(later.partitionBy("company_id").orderBy(F.desc("hour"))))
-    later_in_hour = later.partitionBy("company_id", "hour").orderBy(F.desc_nulls_first("booked_at"))
-    return (
-        union_all([instants, later_hours])
-        .select("company_id", "booked_at", F.coalesce(amount.over(later_in_hour), F.lit(0)).alias("booked_later"))
-        .dropna(subset="booked_at")
-    )
+from growthwatch.operators.joins import lookup
+from growthwatch.operators.ordering import sum_of_earlier_rows
+from growthwatch.storage.scratch import materialize
 
 
 def revised_crossings(companies: DataFrame, bookings: DataFrame, since: datetime, threshold: Decimal) -> DataFrame:
@@ -43,11 +25,13 @@ def revised_crossings(companies: DataFrame, bookings: DataFrame, since: datetime
     """
     start = wall_clock(since)
     recent = bookings.where(F.col("booked_at") >= start)
+    instants = materialize(recent.groupBy("company_id", "booked_at").agg(F.sum("amount").alias("amount")))
+    backwards = sum_of_earlier_rows(instants, "booked_later", "amount", by=["company_id"], order=[F.desc("booked_at")])
     running_total = (F.col("final_total") - F.col("booked_later")).cast(MONEY)
     crossing_time = F.when(reaches(running_total, "previous_total", threshold), F.col("booked_at"))
     still_holds = F.col("crossed_at") < start
     return (
-        lookup(_booked_later(recent), companies, ["company_id"], "inner")
+        lookup(backwards, companies, ["company_id"], "inner")
         .groupBy(*companies.columns)
         .agg(F.min(crossing_time).alias("found_at"), F.min_by(running_total, crossing_time).alias("found_total"))
         .withColumns(

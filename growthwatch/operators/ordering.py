@@ -94,6 +94,19 @@ def number_rows(rows: DataFrame, name: str, *, order: Sequence[Column | str], by
     return placed.select(*rows.columns, (F.col("_place") + F.coalesce("_offset", F.lit(0))).cast("bigint").alias(name))
 
 
+def sum_of_earlier_rows(
+    rows: DataFrame, name: str, value: str, *, order: Sequence[Column | str], by: Sequence[str]
+) -> DataFrame:
+    """Add the sum of `value` over the rows that come before each row in its group, which is 0 on the first."""
+
+    def windows(window: WindowSpec) -> dict[str, Column]:
+        return {"_in_slice": F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1))}
+
+    summed = _over_slices(rows, by, order, windows, {"_carried": (F.sum(value), F.sum)})
+    total = F.coalesce("_in_slice", F.lit(0)) + F.coalesce("_carried", F.lit(0))
+    return summed.select(*rows.columns, total.alias(name))
+
+
 def with_earlier_rows(rows: DataFrame, record: Sequence[Column], *, by: Sequence[str]) -> DataFrame:
     """Add the `first` and the `previous` record of each row's group as structs; both are null on its first row.
 

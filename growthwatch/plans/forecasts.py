@@ -38,52 +38,58 @@ def _tamed(log_ratio: Column) -> Column:
     return F.least(F.greatest(F.coalesce(log_ratio, F.lit(0.0)), F.lit(-1.0)), F.lit(1.0))
 
 
-def _examples(books: Books, months: Period) -> DataFrame:
-    """One row per company and month with positive sales, before the period's last month.
+def _median_of_last(count: int) -> Column:
+    return array_median(F.slice("recent", 1, count), F.least(F.col("seen"), F.lit(count)))
+
 
-    `level` (the median of the last six log totals) and the features look only backwards from the
-    row's month. `next_total` is what followed.
+def _with_features(series: DataFrame) -> DataFrame:
+    """Add the features, the `level` (the median of the last six log totals) and how many months were `seen`.
+
+    All of them look only backwards from the row's month.
     """
-    purchases, sales, companies = books.open("purchase_docs", "sales_docs", "companies")
-    totals = both_sides(purchases, sales, months).agg(
-        money_sum("sold").alias("total"),
-        F.log1p(F.sum("sold")).alias("log_total"),
-        F.log(F.count("sold")).alias("log_rows"),
-        F.log(F.sum("bought")).alias("log_purchases"),
-    )
     in_order = Window.partitionBy("company_id").orderBy("month")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    month, level, months_seen = F.col("month"), F.col("level"), F.count("*").over(so_far)
-
-    def median_of_last(count: int) -> Column:
-        return array_median(F.slice("recent", 1, count), F.least(F.col("seen"), F.lit(count)))
-
+    level, seen = F.col("level"), F.col("seen")
     # Each month's distance from the level is tamed before averaging, so that a freak month leaves no lasting trace.
-    deviations = [F.col("deviations")[back] for back in range(LOOKBACK)]
-    seen = F.col("seen")
-    middle, age_variation = (seen - 1) / 2, seen * (seen * seen - 1) / 12
-    rise = sum(deviation * (middle - back) for back, deviation in enumerate(deviations))
+    deviations = [F.col("deviations")[age] for age in range(LOOKBACK)]
+    mean_age, age_variation = (seen - 1) / 2, seen * (seen * seen - 1) / 12
+    rise = sum(deviation * (mean_age - age) for age, deviation in enumerate(deviations))
     features = {
         "latest": deviations[0],
-        "quarter": median_of_last(3) - level,
+        "quarter": _median_of_last(3) - level,
         "long_run": sum(deviations) / seen,
         "trend": rise / (age_variation + TREND_SHRINKAGE),
         "row_count_shift": F.col("log_rows") - F.avg("log_rows").over(so_far),
         "purchases_shift": F.col("log_purchases") - F.avg("log_purchases").over(so_far),
-        "regularity": F.log(months_seen / (month - F.min(month).over(so_far) + 1)),
+        "regularity": F.log(F.count("*").over(so_far) / (F.col("month") - F.min("month").over(so_far) + 1)),
     }
-    return materialize(
+    return (
+        series.withColumn("recent", F.array(*[F.lag("log_total", age).over(in_order) for age in range(LOOKBACK)]))
+        .withColumn("seen", F.least(F.row_number().over(in_order), F.lit(LOOKBACK)))
+        .withColumn("level", _median_of_last(6))
+        .withColumn("deviations", F.array(*[_tamed(F.col("recent")[age] - level) for age in range(LOOKBACK)]))
+        .withColumns({name: _tamed(features[name]) for name in FEATURES})
+    )
+
+
+def _examples(books: Books, months: Period) -> DataFrame:
+    """One row per company and month with positive sales before the period's last, and the `next_total` after it."""
+    purchases, sales, companies = books.open("purchase_docs", "sales_docs", "companies")
+    totals = both_sides(purchases, sales, months).agg(
+        money_sum("sold").alias("total"),
+        F.log1p(F.sum("sold")).alias("log_total"),
+        F.log(F.count("sold")).alias("log_rows"),
+        F.log(F.sum("bought")).alias("log_purchases"),
+    )
+    next_month = Window.partitionBy("company_id").orderBy("month").rangeBetween(1, 1)
+    series = (
         listed(totals, companies)
         .withColumn("month", month_number("month_start"))
-        .withColumn("next_total", F.max("total").over(in_order.rangeBetween(1, 1)))
+        .withColumn("next_total", F.max("total").over(next_month))
         .where((F.col("total") > 0) & (F.col("month_start") < months.last_month))
-        .withColumn("recent", F.array(*[F.lag("log_total", back).over(in_order) for back in range(LOOKBACK)]))
-        .withColumn("seen", F.least(months_seen, F.lit(LOOKBACK)))
-        .withColumn("level", median_of_last(6))
-        .withColumn("deviations", F.array(*[_tamed(F.col("recent")[back] - level) for back in range(LOOKBACK)]))
-        .withColumns({name: _tamed(features[name]) for name in FEATURES})
-        .select("company_id", "month_start", "total", "next_total", "level", "seen", *FEATURES)
     )
+    columns = ["company_id", "month_start", "total", "next_total", "level", "seen", *FEATURES]
+    return materialize(_with_features(series).select(*columns))
 
 
 def _fitted(examples: DataFrame, months: Period, label: Column, family: str) -> Column:

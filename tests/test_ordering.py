@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from growthwatch.operators import ordering
-from growthwatch.operators.ordering import number_rows, with_earlier_rows
+from growthwatch.operators.ordering import number_rows, sum_of_earlier_rows, with_earlier_rows
 from growthwatch.storage.scratch import materialize
 from tests.comparison import rows_of
 
@@ -36,6 +36,12 @@ def test_rows_that_tie_take_consecutive_numbers(rows):
     assert rows_of(number_rows(rows, "n", by=["key"], order=["value"]).drop("id")) == rows_of(plain.drop("id"))
 
 
+def test_sums_equal_a_plain_window(rows):
+    before = Window.partitionBy("key").orderBy(F.desc("id")).rowsBetween(Window.unboundedPreceding, -1)
+    plain = rows.withColumn("sum", F.coalesce(F.sum("value").over(before), F.lit(0)))
+    assert rows_of(sum_of_earlier_rows(rows, "sum", "value", by=["key"], order=[F.desc("id")])) == rows_of(plain)
+
+
 @pytest.mark.parametrize("sliced_groups", [0, 1, 1000])
 def test_earlier_rows_equal_a_plain_window_however_many_groups_are_sliced(rows, monkeypatch, sliced_groups):
     monkeypatch.setattr(ordering, "MAX_SLICED_GROUPS", sliced_groups)
