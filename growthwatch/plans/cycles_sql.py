@@ -66,8 +66,8 @@ judged AS (
 )
 SELECT 'sales' AS metric, count(*) AS evaluated, count(*) FILTER (outcome = 'no_history') AS no_history,
        coalesce(sum(rules_met), 0)::BIGINT AS alerts,
-       count(*) FILTER (rules_met > 0 AND {IS_REGISTERED}) AS saved,
-       count(*) FILTER (rules_met = 0 OR NOT {IS_REGISTERED}) AS skipped
+       count(*) FILTER ({IS_REGISTERED}) AS saved,
+       count(*) FILTER (NOT {IS_REGISTERED}) AS skipped
 FROM judged
 """
 
