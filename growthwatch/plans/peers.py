@@ -20,7 +20,8 @@ from growthwatch.settings import DEFAULT_MONTHS, DEFAULT_RUN, Period, Run
 from growthwatch.sources.books import Source
 from growthwatch.storage.scratch import materialize
 
-CLUSTERING_ATTEMPTS = 4
+# A random start comes first, because the spreading one tends to spend whole segments on single freak companies.
+CLUSTERING_STARTS = ("random", "k-means||", "k-means||", "k-means||")
 MIN_EXPLAINED_VARIATION = 1 / 6
 # Clustering stops once no centre moves further than this, which is about half a percent of sales.
 CENTRE_TOLERANCE = 0.005
@@ -45,19 +46,23 @@ def _clustered(shapes: DataFrame, coordinates: Sequence[Column], segments: int)
     segments = min(segments, variety)
     if segments < 2 or not variation:
         return shapes.withColumn("segment", F.lit(0))
-    points = shapes.withColumn("features", array_to_vector("shape"))
-    # KMeans fails if its start finds too few centres, and beside a far outlier each step finds only one.
-    estimator = KMeans(k=segments, initSteps=segments, maxIter=100, tol=CENTRE_TOLERANCE, predictionCol="segment")
+    features = array_to_vector("shape").alias("features")
+    # KMeans fails if its start finds too few different centres. So equal shapes become one weighted point, and
+    # the spreading start gets a step for each centre, because beside a far outlier a step finds only one.
+    points = shapes.groupBy("shape").count().select(features, "count")
+    estimator = KMeans(
+        k=segments, initSteps=segments, maxIter=100, tol=CENTRE_TOLERANCE, weightCol="count", predictionCol="segment"
+    )
 
     def merit(model: KMeansModel) -> tuple[int, float]:
         return sum(size > 0 for size in model.summary.clusterSizes), 1 - model.summary.trainingCost / variation
 
     models = []
-    for seed in range(CLUSTERING_ATTEMPTS):
-        models.append(estimator.setSeed(seed).fit(points))
+    for seed, start in enumerate(CLUSTERING_STARTS):
+        models.append(estimator.setSeed(seed).setInitMode(start).fit(points))
         if merit(models[-1]) >= (segments, MIN_EXPLAINED_VARIATION):
             break
-    return max(models, key=merit).transform(points)
+    return max(models, key=merit).transform(shapes.select("*", features))
 
 
 def growth_segments(
