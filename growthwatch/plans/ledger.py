@@ -51,8 +51,8 @@ def ledger_load(
     Rows of unknown companies, or without a date or an amount, go to quarantine with that reason; one
     pass writes both. Only the given metrics and months are replaced, by default all of them.
     """
-    if not set(metrics) <= set(MONEY_METRICS):
-        raise InvalidParameter("the ledger holds only purchases and sales")
+    if not metrics or not set(metrics) <= set(MONEY_METRICS):
+        raise InvalidParameter("the ledger takes purchases, sales or both")
     office = Office(spark, source, workspace)
     ledger, quarantine = office.workspace.table("ledger"), office.workspace.quarantine("ledger")
     metrics = [metric for metric in MONEY_METRICS if metric in metrics]

@@ -50,9 +50,9 @@ class Monitor:
         self.workspace = office.workspace
         self.metric = metric
         self.run = run
-        self.rules = [rule for rule in Rule if rule in rules]
+        self.rules = sorted(set(map(Rule, rules)))
         self._settings = vars(run)
-        self._alert_settings = {**self._settings, "rules": ",".join(rule.value for rule in self.rules)}
+        self._alert_settings = {**self._settings, "rules": ",".join(self.rules)}
 
     def execute(self, save: Save) -> None:
         """Do every step that is still to be done. A run without rules hands nothing off.
@@ -60,6 +60,7 @@ class Monitor:
         The totals are saved last: once they are, the next run compares with them, and an alert that
         had not been handed off by then would be lost.
         """
+        save = Save(save)
         self.check_inputs(save)
         self.evaluate()
         steps = [self.write_audit_log]
@@ -71,16 +72,21 @@ class Monitor:
         self.save(save)
 
     def check_inputs(self, save: Save) -> None:
-        """Stop before anything is written if a table that the run needs is missing or mistyped."""
+        """Stop before anything is written if a table that a remaining step needs is missing or mistyped."""
         if save is Save.ALERTED and not self.rules:
             raise InvalidParameter("saving the alerted totals takes at least one rule")
-        tables = ["companies", self.metric.snapshot_table, *self.metric.measured_tables]
-        if self.rules:
+        tables = [self.metric.snapshot_table]
+        if not self._has_stored(self.workspace.evaluations):
+            tables += ["companies", *self.metric.measured_tables]
+        if self.rules and not self._has_stored(self.workspace.outbox):
             tables.append("alert_routes")
         if self.metric.registered_only and save is not Save.NONE:
             tables.append("client_registry")
         self.office.books.open(*tables)
 
+    def _has_stored(self, table: RunTable) -> bool:
+        return table.location(self.metric.name, self.run.run_id).exists()
+
     def stored(self, table: RunTable) -> DataFrame:
         """What this run has stored in one of the workspace's tables."""
         return table.read_run(self.metric.name, self.run.run_id)
@@ -130,8 +136,7 @@ class Monitor:
     def hand_off(self) -> None:
         """Store the alerts and their digest, and only then queue the message that points to it."""
         self.write_alerts()
-        message = self.write_digest()
-        if message is not None:
+        if not self._has_stored(self.workspace.outbox) and (message := self.write_digest()) is not None:
             self.workspace.outbox.add_run(self.metric.name, self.run.run_id, self._alert_settings, lambda: message)
 
     def import_history(self) -> None:

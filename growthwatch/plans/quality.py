@@ -19,6 +19,10 @@ from growthwatch.operators.totals import EMPLOYEE_KEY, documents_of
 from growthwatch.plans.office import Office
 from growthwatch.settings import DEFAULT_MONTHS, Period
 from growthwatch.sources.books import Books, Source
+from growthwatch.sources.schemas import SCHEMAS
+
+# Short lists that are kept by hand and have no rows to lose.
+UNCHECKED_TABLES = ("states", "alert_routes")
 
 
 class _Checks(NamedTuple):
@@ -70,6 +74,7 @@ def source_validation(spark: SparkSession, source: Source, *, workspace: str | N
     check, and the report is stored.
     """
     office = Office(spark, source, workspace)
+    office.books.open(*[table for table in SCHEMAS if table not in UNCHECKED_TABLES])
     checks, keys = _all_checks(office), ["table_name", "check_name"]
     sizes = union_all(table.table_size(office.books) for table in checks)
     failing = union_all(table.failing_rows(office.books) for table in checks)

@@ -18,8 +18,9 @@ def sync_registry(office: Office, overwrite: Sequence[str] = CLIENT_ATTRIBUTES,
     workspace = office.workspace
     if label in workspace.registry.labels():
         return
+    companies, *_ = office.books.open("companies", "municipalities", "states", "client_registry")
     merged = compare_clients(office.registry(), office.client_batch(), overwrite)
-    without_tax_id = office.books["companies"].where(is_active() & F.col("tax_id").isNull())
+    without_tax_id = companies.where(is_active() & F.col("tax_id").isNull())
     workspace.quarantine("companies_without_tax_id").replace(without_tax_id)
     workspace.registry.replace(merged, label)
 

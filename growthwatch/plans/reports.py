@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from growthwatch.functions.dates import dated_in
 from growthwatch.functions.money import money_sum
-from growthwatch.operators.companies import is_active, listed
+from growthwatch.operators.companies import is_active, listed, with_state
 from growthwatch.operators.joins import lookup
 from growthwatch.operators.ordering import number_rows
 from growthwatch.operators.totals import headcounts, monthly_totals
@@ -50,8 +50,9 @@ def _size_ranks(sizes: DataFrame) -> DataFrame:
 def active_company_directory(spark: SparkSession, source: Source, *, workspace: str | None = None) -> DataFrame:
     """List the active companies with their state and city, and export the list in tax id order."""
     office = Office(spark, source, workspace)
+    companies, municipalities, states = office.books.open("companies", "municipalities", "states")
     return export_report(
-        office.with_state(office.books["companies"].where(is_active())),
+        with_state(companies.where(is_active()), municipalities, states),
         office.workspace.export("active_company_directory"),
         columns=["legal_name", "tax_id", "state_code", "city"],
         order=["tax_id", "city", "short_name", "company_id"],

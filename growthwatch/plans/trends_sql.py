@@ -101,12 +101,22 @@ FROM series JOIN spreads USING (company_id)
 WHERE abs(total - centre) > 5 * usual
 """
 
+# The fit is worked out in whole cents, because `regr_slope` loses a small slope among large totals.
 SALES_TREND_FIT = f"""
 WITH {series("sales_docs", FOURTEEN_MONTHS)},
-points AS (SELECT company_id, date_diff('month', DATE '2025-01-01', month_start) AS x, total AS y FROM series)
-SELECT company_id, count(*)::INT AS month_count, avg(y)::DOUBLE AS mean_total,
-       if(min(y) = max(y), 0, regr_slope(y, x)) AS slope, if(min(y) = max(y), NULL, regr_r2(y, x)) AS r_squared
-FROM points
-GROUP BY company_id
-HAVING count(*) >= 6
+points AS (
+    SELECT company_id, date_diff('month', DATE '2025-01-01', month_start) AS x,
+           (total::DECIMAL(30,2) * 100)::HUGEINT AS y
+    FROM series
+),
+moments AS (
+    SELECT company_id, count(*) AS n, avg(y) AS mean_cents, n * sum(x * y) - sum(x) * sum(y) AS xy,
+           n * sum(x * x) - sum(x) * sum(x) AS xx, n * sum(y * y) - sum(y) * sum(y) AS yy
+    FROM points
+    GROUP BY company_id
+)
+SELECT company_id, n::INT AS month_count, mean_cents / 100 AS mean_total, xy / xx / 100 AS slope,
+       xy / xx * xy / nullif(yy, 0) AS r_squared
+FROM moments
+WHERE n >= 6
 """

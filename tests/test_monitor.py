@@ -14,7 +14,8 @@ from growthwatch.metrics import HEADCOUNT
 from growthwatch.operators.evaluation import Rule
 from growthwatch.plans import alerts, cycles
 from growthwatch.plans.history import snapshot_baselines
-from growthwatch.plans.monitor import Save
+from growthwatch.plans.monitor import Monitor, Save
+from growthwatch.plans.registry import registry_sync
 from growthwatch.settings import DEFAULT_RUN, Period, Run
 from growthwatch.storage.folders import Folder
 from growthwatch.storage.workspace import Workspace
@@ -99,6 +100,7 @@ def test_alerts_without_a_route_are_stored_and_warned_about(spark, make_books, w
     ("rules", "save", "alert_count", "saved"),
     [
         ([Rule.PREVIOUS], Save.NONE, 1, []),
+        (["first"], "none", 2, []),
         ([Rule.PREVIOUS], Save.ALERTED, 1, ["T1"]),
         ([Rule.FIRST, Rule.PREVIOUS], Save.ALERTED, 3, ["T1", "T2"]),
         ([], Save.KNOWN, 0, ["T1", "T2"]),
@@ -148,6 +150,15 @@ def test_a_restart_finishes_what_was_evaluated(spark, make_books, books, workspa
     assert history == [("T1", 50), ("T1", 100), ("T1", 120), ("T2", 100), ("T2", 100), ("T3", 10)]
 
 
+def test_after_the_hand_off_a_restart_needs_nothing_but_the_workspace(spark, books, workspace, monkeypatch):
+    registry_sync(spark, books, workspace=workspace)
+    with monkeypatch.context() as patch:
+        patch.setattr(Monitor, "save", lambda *_: None)
+        cycles.purchase_cycle(spark, books, workspace=workspace)
+    finished = cycles.purchase_cycle(spark, {}, workspace=workspace)
+    assert rows_of(finished.where("saved"), "next_baseline") == [(10,), (10,), (100,), (120,)]
+
+
 def test_a_first_run_without_any_history_seeds_it(spark, make_books, workspace):
     books = make_books(**{**TABLES, "headcount_snapshots": None})
     assert set(rows_of(cycles.headcount_cycle(spark, books, workspace=workspace), "outcome")) == {("no_history",)}
