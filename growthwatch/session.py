@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -30,3 +31,19 @@ def build_session(name: str = "growthwatch", settings: Mapping[str, str] | None
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs all its tasks in one process."""
     return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -1,8 +1,8 @@
 """Folders on any file system that Spark can reach, and writes that appear whole or not at all.
 
 Output is written to a hidden sibling folder and then renamed, so a folder that exists is complete.
-That takes an atomic folder rename and one writer per folder at a time. The only thing ever removed
-is a staging folder, by the call that made it.
+That takes an atomic folder rename and one writer per folder at a time. The only things ever removed
+are staging and temporary folders, by the run that made them.
 """
 
 from __future__ import annotations
@@ -47,6 +47,11 @@ class Folder:
     def name(self) -> str:
         return self._location.getName()
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, so that it means the same outside Spark."""
+        return self._file_system.makeQualified(self._location).toString()
+
     @property
     def parent(self) -> Folder:
         return Folder(self.spark, self._file_system.makeQualified(self._location).getParent().toString())
@@ -72,24 +77,37 @@ class Folder:
         """The Parquet rows in the folder."""
         return self.spark.read.schema(ddl(schema)).parquet(self.path)
 
-    def write_note(self, name: str, text: str) -> None:
-        """Store a short text beside the data."""
-        stream = self._file_system.create((self / name)._location, False)
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file at this path."""
+        stream = self._file_system.create(self._location, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
-    def read_note(self, name: str) -> str | None:
-        """The text stored by `write_note`, or None if there is none."""
-        if not (self / name).exists():
-            return None
-        stream = self._file_system.open((self / name)._location)
+    def read_bytes(self) -> bytes:
+        """The content of the small file at this path."""
+        stream = self._file_system.open(self._location)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def write_note(self, name: str, text: str) -> None:
+        """Store a short text beside the data."""
+        (self / name).write_bytes(text.encode())
+
+    def read_note(self, name: str) -> str | None:
+        """The text stored by `write_note`, or None if there is none."""
+        return (self / name).read_bytes().decode() if (self / name).exists() else None
+
+    def temporary_child(self) -> Folder:
+        """A new folder inside this one, which is discarded when the application ends."""
+        child = self / f"growthwatch-temporary-{uuid.uuid4().hex}"
+        self._file_system.mkdirs(child._location)
+        self._file_system.deleteOnExit(child._location)
+        return child
+
     @contextmanager
     def staging(self) -> Iterator[Folder]:
         """A new hidden sibling to write into. What has not been moved out of it by the end is discarded."""

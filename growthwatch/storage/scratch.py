@@ -6,14 +6,18 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthwatch.errors import InvalidParameter
-from growthwatch.session import is_local
+from growthwatch.session import configured, is_local
 from growthwatch.storage.folders import Folder
 
+# Once a table is written, nothing needs the shuffles that led to it, so their disk is freed at once.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def _shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a session on one machine may do without the setting."""
@@ -33,6 +37,26 @@ def new_scratch_folder(spark: SparkSession) -> Folder:
     return Folder(spark, _shared_root(spark)) / f"growthwatch-{uuid.uuid4().hex}"
 
 
+def new_temporary_folder(spark: SparkSession) -> Folder:
+    """A new folder under the shared one, which lasts until the application ends."""
+    return Folder(spark, _shared_root(spark)).temporary_child()
+
+
+def _through_table(rows: DataFrame, folder: Folder) -> DataFrame:
+    table = folder / uuid.uuid4().hex
+    with configured(rows.sparkSession, FREE_SHUFFLE_FILES):
+        rows.write.parquet(table.path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(table.path)
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """The rows, read back from a table that lasts until the application ends.
+
+    Unlike a checkpoint, the table is computed once, is compressed, and can be read column by column.
+    """
+    return _through_table(rows, new_temporary_folder(rows.sparkSession))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage, in a way that survives the loss of any executor."""
     _shared_root(rows.sparkSession)
@@ -52,10 +76,4 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
     plan, which would then be squared on every pass; a table's size is measured.
     """
     with new_scratch_folder(spark).staging() as folder:
-
-        def store(rows: DataFrame) -> DataFrame:
-            table = folder / uuid.uuid4().hex
-            rows.write.parquet(table.path)
-            return table.read(dict(rows.dtypes))
-
-        yield store
+        yield partial(_through_table, folder=folder)
