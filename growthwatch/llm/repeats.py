@@ -5,8 +5,9 @@ so the task is to bring equal windows into one shard without copying the corpus
 
 1. A window's *anchor* is the smallest hash among its shorter substrings, so equal windows have equal
    anchors. Neighbouring windows mostly share one, and together make up a *fragment*.
-2. Only anchors and digests are shuffled at first. A fragment whose anchor occurs once cannot hold a
-   repeat. Of the others, identical ones are fetched once and weighted by their number of copies.
+2. Only anchors and digests are shuffled at first. A fragment that has its anchor to itself can only
+   hold a repeat if it is periodic. Of those that remain, identical ones are fetched once and weighted
+   by their number of copies.
 3. Fragments are sharded by anchor. A shard's suffix array puts equal windows side by side, and they
    are repeats if their weights add up to two or more.
 4. An anchor with too many fragments for one shard, such as one within a line that every page has,
@@ -82,7 +83,10 @@ def _describe_fragments(batches: Iterator[pa.RecordBatch], window: int, anchor_b
         data, offsets = flat_bytes(chunk["text"])
         anchors, starts, ends = map(np.concatenate, zip(*_fragments(data, offsets, window, anchor_bytes)))
         content = data.tobytes()
-        digests = b"".join([xxhash.xxh3_128_digest(content[a:b]) for a, b in zip(starts.tolist(), ends.tolist())])
+        fragments = [content[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
+        digests = b"".join(map(xxhash.xxh3_128_digest, fragments))
+        # If two of a fragment's windows are equal, the bytes that all of them cover also occur earlier in it.
+        first_cores = np.array([fragment.find(fragment[-window:window]) for fragment in fragments])
         rows = np.searchsorted(offsets, starts, "right") - 1
         yield pa.record_batch(
             {
@@ -92,6 +96,7 @@ def _describe_fragments(batches: Iterator[pa.RecordBatch], window: int, anchor_b
                 "digest": binary_array(np.frombuffer(digests, np.uint8), 16 * np.arange(len(rows) + 1)),
                 "start": (starts - offsets[rows]).astype(np.int32),
                 "length": (ends - starts).astype(np.int32),
+                "periodic": first_cores < ends - starts - window,
             }
         )
 
@@ -99,13 +104,14 @@ def _describe_fragments(batches: Iterator[pa.RecordBatch], window: int, anchor_b
 def _candidates(texts: DataFrame, window: int, anchor_bytes: int, store: _Store) -> DataFrame:
     """Where the fragments lie whose anchor occurs more than once, and whether that anchor is `crowded`."""
     key_type = texts.schema["key"].dataType.simpleString()
-    schema = f"key {key_type}, copies bigint, anchor bigint, digest binary, start int, length int"
+    schema = f"key {key_type}, copies bigint, anchor bigint, digest binary, start int, length int, periodic boolean"
     describe = partial(_describe_fragments, window=window, anchor_bytes=anchor_bytes)
     with scratch_tables(texts.sparkSession) as store_briefly:
         fragments = store_briefly(map_batches(texts, describe, schema))
         crowded = (F.count("*") > MAX_FRAGMENTS_PER_ANCHOR) & F.lit(anchor_bytes < window)
-        anchors = fragments.groupBy("anchor").agg(F.sum("copies").alias("uses"), crowded.alias("crowded"))
-        return store(lookup(fragments, anchors.where("uses > 1").drop("uses"), ["anchor"], "inner"))
+        recurs = (F.sum("copies") > 1) | F.bool_or("periodic")
+        anchors = fragments.groupBy("anchor").agg(recurs.alias("recurs"), crowded.alias("crowded")).where("recurs")
+        return store(lookup(fragments, anchors, ["anchor"], "inner").drop("periodic", "recurs"))
 
 
 def _distinct_fragments(candidates: DataFrame, texts: DataFrame) -> DataFrame:
