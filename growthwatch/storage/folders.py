@@ -21,6 +21,9 @@ from growthwatch.sources.schemas import Schema, ddl
 
 logger = logging.getLogger(__name__)
 
+# Where a folder waits between the two renames that replace it.
+_OUTGOING = "_outgoing"
+
 
 class Folder:
     """A path with the few file operations that the DataFrame API lacks. `folder / name` is a child."""
@@ -137,17 +140,25 @@ class Folder:
 
         A partitioned write makes no folder for a partition without rows; that counts as an empty one.
         """
+        self.recover()
         self._file_system.mkdirs(staged._location)
-        moment = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S.%fZ")
-        earlier = self.parent / "_superseded" / moment / self.name
         if self.exists():
-            self.move_to(earlier)
+            self.move_to(self.parent / _OUTGOING / self.name)
         try:
             staged.move_to(self)
-        except BaseException:
-            if earlier.exists() and not self.exists():
-                earlier.move_to(self)
-            raise
+        finally:
+            self.recover()
+
+    def recover(self) -> None:
+        """Settle a replacement of this folder, even a killed one: the earlier content returns unless new has come."""
+        if (outgoing := self.parent / _OUTGOING / self.name).exists():
+            moment = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S.%fZ")
+            outgoing.move_to(self.parent / "_superseded" / moment / self.name if self.exists() else self)
+
+    def recover_children(self) -> None:
+        """Settle the replacements of all folders in this one."""
+        for name in (self / _OUTGOING).names():
+            (self / name).recover()
 
     def replace(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Make these rows the folder's content, as Parquet, and return them as stored."""

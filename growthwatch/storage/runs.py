@@ -6,7 +6,7 @@ import json
 import logging
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthwatch.errors import RunConflict
@@ -36,7 +36,7 @@ def write_once(folder: Folder, settings: Mapping[str, object], write: Callable[[
 
 
 class RunTable:
-    """Parquet partitioned as `metric=<name>/run_id=<id>`. A run's folder never changes once it exists."""
+    """Parquet partitioned as `metric=<name>/run_id=<id>`. Only `remove_rows` changes a run's folder."""
 
     def __init__(self, folder: Folder, schema: Schema) -> None:
         self.folder = folder
@@ -47,7 +47,9 @@ class RunTable:
 
     def has_metric(self, metric: str) -> bool:
         """Whether any run has stored something for the metric."""
-        return bool((self.folder / f"metric={metric}").names())
+        runs = self.folder / f"metric={metric}"
+        runs.recover_children()
+        return bool(runs.names())
 
     def read_metric(self, metric: str) -> DataFrame:
         """The rows of all the metric's runs, with `metric` and `run_id`. Other metrics are not even listed."""
@@ -76,3 +78,15 @@ class RunTable:
             rows.select("run_id", *self.schema).write.partitionBy("run_id").parquet(staged.path)
             for name in sorted(set(staged.names()) - set(target.names())):
                 (staged / name).move_to(target / name)
+
+    def remove_rows(self, metric: str, run_id: str, condition: Column) -> None:
+        """Rewrite a run without the rows that meet the condition, if it has any. The run keeps its settings."""
+        location = self.location(metric, run_id)
+        rows = location.read(self.schema)
+        if rows.where(condition).isEmpty():
+            return
+        with location.staging() as staged:
+            rows.where(~condition.eqNullSafe(True)).write.parquet(staged.path)
+            if (settings := location.read_note(_SETTINGS_NOTE)) is not None:
+                staged.write_note(_SETTINGS_NOTE, settings)
+            location.replace_with(staged)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,22 @@ class _Version(NamedTuple):
         return "-".join(self)
 
 
+class _Log:
+    """The labels of all versions, and the versions in force: the latest full one and the changes after it."""
+
+    def __init__(self, versions: Iterable[_Version]) -> None:
+        self.labels: dict[str, None] = {}
+        self.in_force: list[_Version] = []
+        for version in versions:
+            self.add(version)
+
+    def add(self, version: _Version) -> None:
+        self.labels[version.label] = None
+        if version.kind == _FULL:
+            self.in_force.clear()
+        self.in_force.append(version)
+
+
 class KeyedTable:
     """One row per key, stored as numbered version folders that never change once they exist.
 
@@ -41,13 +58,23 @@ class KeyedTable:
         self.schema = schema
         self.keys = list(keys)
         self.check_every = check_every
+        self._remembered: _Log | None = None
+
+    @contextmanager
+    def as_only_writer(self) -> Iterator[None]:
+        """List the versions once for a whole series of writes, so that each costs the same however old the table is."""
+        self._remembered = self._log()
+        try:
+            yield
+        finally:
+            self._remembered = None
 
     def exists(self) -> bool:
-        return bool(self._versions())
+        return bool(self._log().in_force)
 
     def labels(self) -> list[str]:
         """The labels of the writes made so far, oldest first."""
-        return [version.label for version in self._versions()]
+        return list(self._log().labels)
 
     def read(self) -> DataFrame:
         """The current rows; none if nothing has been written. Later writes do not affect the result."""
@@ -87,23 +114,21 @@ class KeyedTable:
         return sum(version.size() for version in changes) >= base.size()
 
     def _write(self, rows: DataFrame, kind: str, label: str, withdrawn: Column) -> None:
-        versions = self._versions()
-        if any(version.label == label for version in versions):
+        log = self._log()
+        if label in log.labels:
             return
-        number = int(versions[-1].number) + 1 if versions else 1
-        target = self.folder / _Version(f"{number:010d}", kind, folder_safe(label)).folder_name
+        number = int(log.in_force[-1].number) + 1 if log.in_force else 1
+        version = _Version(f"{number:010d}", kind, folder_safe(label))
         columns = [F.col(name).cast(data_type) for name, data_type in self.schema.items()]
         stored = rows.select(*columns, withdrawn.eqNullSafe(True).alias("_withdrawn"), F.lit(number).alias("_version"))
-        target.publish(lambda staged: stored.write.parquet(staged.path))
+        (self.folder / version.folder_name).publish(lambda staged: stored.write.parquet(staged.path))
+        log.add(version)
 
-    def _versions(self) -> list[_Version]:
-        return [_Version(*name.split("-", 2)) for name in self.folder.names()]
+    def _log(self) -> _Log:
+        return self._remembered or _Log(_Version(*name.split("-", 2)) for name in self.folder.names())
 
     def _versions_in_force(self) -> list[Folder]:
-        """The latest full version and the changes after it."""
-        versions = self._versions()
-        start = max((place for place, version in enumerate(versions) if version.kind == _FULL), default=0)
-        return [self.folder / version.folder_name for version in versions[start:]]
+        return [self.folder / version.folder_name for version in self._log().in_force]
 
 
 class SumTable(KeyedTable):

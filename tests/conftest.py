@@ -2,12 +2,15 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from growthwatch.session import build_session
+from growthwatch.session import build_session, configured
+from growthwatch.storage.folders import Folder
 from tests.awkward_books import awkward_tables
 from tests.builders import write_books
 
@@ -44,19 +47,8 @@ def spark() -> SparkSession:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Change session settings for one test."""
-    earlier: dict[str, str | None] = {}
-
-    def apply(settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            earlier.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield apply
-    for key, value in reversed(earlier.items()):
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(configured(spark, settings))
 
 
 @pytest.fixture
@@ -66,6 +58,32 @@ def like_a_cluster(configure: Callable[[dict[str, str]], None], monkeypatch: pyt
     slice_small_groups(monkeypatch)
 
 
+@pytest.fixture
+def many_small_partitions(configure: Callable[[dict[str, str]], None]) -> None:
+    """Keep broadcasts but not coalescing, so that even a small group's partial aggregates have to be merged."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def killed_after() -> Callable[[int], AbstractContextManager]:
+    """A block that must be stopped: after so many renames no more succeed, not even those that would tidy up."""
+
+    @contextmanager
+    def block(renames: int) -> Iterator[None]:
+        move_to, made = Folder.move_to, count()
+
+        def move_while_alive(moved: Folder, target: Folder) -> None:
+            if next(made) >= renames:
+                raise OSError("made-up kill")
+            move_to(moved, target)
+
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="made-up kill"):
+            patch.setattr(Folder, "move_to", move_while_alive)
+            yield
+
+    return block
+
+
 @pytest.fixture(scope="session")
 def sample_books() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))

@@ -63,6 +63,24 @@ def test_a_replacement_that_cannot_be_put_in_place_restores_the_folder(folder, p
     assert rows_of(folder.read(SCHEMA)) == [(1, "old")]
 
 
+@pytest.mark.parametrize(("renames", "survivor"), [(0, "old"), (1, "old"), (2, "new")])
+def test_a_replacement_that_is_killed_leaves_the_old_or_the_new(folder, pairs, killed_after, renames, survivor):
+    folder.replace(pairs("(1, 'old')"))
+    with killed_after(renames):
+        folder.replace(pairs("(1, 'new')"))
+    folder.parent.recover_children()
+    assert rows_of(folder.read(SCHEMA)) == [(1, survivor)]
+
+
+def test_the_only_writer_lists_a_table_s_versions_once(folder, pairs, monkeypatch):
+    table = KeyedTable(folder, SCHEMA, ["key"], check_every=2)
+    with table.as_only_writer(), monkeypatch.context() as patch:
+        patch.setattr(Folder, "names", lambda _: pytest.fail("the versions were listed again"))
+        for number in (1, 2, 3, 4, 1):
+            table.upsert(pairs(f"(0, '{number}')"), f"batch-{number}")
+    assert rows_of(table.read()) == [(0, "4")]
+
+
 def test_a_keyed_table_inserts_overwrites_and_withdraws(folder, pairs):
     table = KeyedTable(folder, SCHEMA, ["key"])
     assert rows_of(table.read()) == []
