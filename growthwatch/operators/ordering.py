@@ -13,28 +13,27 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from growthwatch.operators.joins import union_all
-from growthwatch.storage.scratch import materialize
+from growthwatch.operators.joins import lookup, union_all
+from growthwatch.storage.scratch import materialize, stored
 
 # A group up to this size is never worth slicing.
 MAX_UNSLICED_ROWS = 5_000
-# Only so many of the largest groups are sliced. Any other holds under a thousandth of the rows.
-MAX_SLICED_GROUPS = 1_000
 
 # An aggregate over one slice of a group, and the function that combines it across slices.
 _Carry = tuple[Column, Callable[[str], Column]]
 
 
-def _heavy_groups(rows: DataFrame, by: Sequence[str]) -> tuple[Column, int]:
-    """The condition that picks the rows of the heavy groups, and the number of slices to cut them into."""
-    group = f"xxhash64({', '.join(by)})"
-    sizes = rows.groupBy(F.expr(group)).count().where(F.col("count") > MAX_UNSLICED_ROWS)
-    heaviest = dict(sizes.orderBy(F.desc("count")).take(MAX_SLICED_GROUPS))
-    if not heaviest:
-        return F.lit(False), 0
+def _heavy_groups(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The hash of each heavy group as `_group`, with its `count` of rows."""
+    return rows.groupBy(F.xxhash64(*by).alias("_group")).count().where(F.col("count") > MAX_UNSLICED_ROWS)
+
+
+def _split_off(rows: DataFrame, heavy: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame, int]:
+    """The rows of the heavy groups, the other rows, and the number of slices to cut the former into."""
+    heavy, hashed = stored(heavy), rows.withColumn("_group", F.xxhash64(*by))
+    sides = (lookup(hashed, heavy, ["_group"], how).drop("_group") for how in ("left_semi", "left_anti"))
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(math.ceil(sum(heaviest.values()) / MAX_UNSLICED_ROWS), partitions)
-    return F.expr(f"{group} IN ({', '.join(f'{key}L' for key in heaviest)})"), slices
+    return *sides, min(math.ceil(heavy.agg(F.sum("count")).first()[0] / MAX_UNSLICED_ROWS), partitions)
 
 
 def _carried_in(sliced: DataFrame, by: Sequence[str], carries: Mapping[str, _Carry]) -> DataFrame:
@@ -65,24 +64,36 @@ def _over_slices(
 ) -> DataFrame:
     """Add the `windows` over each row's slice, and the `carries`, which are null in a group's first slice."""
     if by:
-        is_heavy, slices = _heavy_groups(rows, by)
-        if not slices:
+        if (heavy := _heavy_groups(rows, by)).isEmpty():
             whole_group = Window.partitionBy(*by).orderBy(*order)
             return rows.withColumns({**windows(whole_group), **dict.fromkeys(carries, F.lit(None))})
-        in_ranges = rows.where(is_heavy).repartitionByRange(slices, *by, *order)
+        heavy_rows, light_rows, slices = _split_off(rows, heavy, by)
+        in_ranges = heavy_rows.repartitionByRange(slices, *by, *order)
     else:
-        rows, by, is_heavy = rows.withColumn("_all", F.lit(0)), ["_all"], F.lit(True)
-        in_ranges = rows.repartitionByRange(*order)
+        by, light_rows = ["_all"], rows.limit(0)
+        in_ranges = rows.withColumn("_all", F.lit(0)).repartitionByRange(*order)
 
     # Spark picks the cuts from a sample, so they are fixed by storing the slices before they are used twice.
     sliced = materialize(in_ranges.withColumn("_slice", F.spark_partition_id()))
     in_slice = Window.partitionBy(*by, "_slice").orderBy(*order)
-    windowed = union_all([sliced, rows.where(~is_heavy)]).withColumns(windows(in_slice))
+    windowed = union_all([sliced, light_rows]).withColumns(windows(in_slice))
     # Comparing structs lets a null group match itself, as it does in a window.
     same_piece = F.struct(*by, "_slice") == F.col("_piece")
     return windowed.join(F.broadcast(_carried_in(sliced, by, carries)), same_piece, "left")
 
 
+def sorted_and_numbered(rows: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
+    """Sort the rows once, store them, and count them from 1 without another shuffle. Writing them keeps the order."""
+    ordered = materialize(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    # Such an id has the partition in its upper bits, and counts the partition's rows in the lower 33.
+    ordered = ordered.withColumn("_slice", F.shiftright("_id", 33))
+    earlier = F.sum("count").over(Window.orderBy("_slice")) - F.col("count")
+    # This has one row for each shuffle partition, whatever the size of the data.
+    offsets = F.broadcast(ordered.groupBy("_slice").count().select("_slice", earlier.alias("_earlier")))
+    number = F.col("_earlier") + F.col("_id").bitwiseAND((1 << 33) - 1) + 1
+    return ordered.join(offsets, "_slice").select(*rows.columns, number.alias(name))
+
+
 def number_rows(rows: DataFrame, name: str, *, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
     """Add a bigint column that counts each group's rows from 1; without `by`, all rows.
 

@@ -9,13 +9,13 @@ from growthwatch.functions.dates import dated_in
 from growthwatch.functions.money import money_sum
 from growthwatch.operators.companies import is_active, listed, with_state
 from growthwatch.operators.joins import lookup
-from growthwatch.operators.ordering import number_rows
+from growthwatch.operators.ordering import sorted_and_numbered, sum_of_earlier_rows
 from growthwatch.operators.totals import headcounts, monthly_totals
 from growthwatch.plans.office import Office
 from growthwatch.settings import DEFAULT_COMPANY_ID, DEFAULT_LISTING_PERIOD, DEFAULT_RUN, EXIT_LEAVE_TYPE, Period
 from growthwatch.sources.books import Books, Source
-from growthwatch.storage.exports import export_report
-from growthwatch.storage.scratch import materialize_with_position
+from growthwatch.storage.exports import export_report, export_sorted, worth_exporting
+from growthwatch.storage.scratch import materialize, stored
 
 
 def _monthly_report(documents: DataFrame, companies: DataFrame, period: Period | None) -> DataFrame:
@@ -129,14 +129,23 @@ def sales_listing(
 def sales_listing_all_companies(
     spark: SparkSession, source: Source, *, period: Period = DEFAULT_LISTING_PERIOD, workspace: str | None = None
 ) -> DataFrame:
-    """Number every company's sales rows for a period by date, document and amount, and export them all."""
+    """Number every company's sales rows for a period by date, document and amount, and export them all.
+
+    The rows are sorted once. A row's number is its place in the whole listing, less the rows of all
+    earlier companies, so a company's rows never have to meet in one task.
+    """
     office = Office(spark, source, workspace)
     sales, companies = office.books.open("sales_docs", "companies")
-    told_apart = materialize_with_position(sales.where(dated_in(period)).drop("booked_at"))
-    lines = number_rows(told_apart, "line_no", by=["company_id"], order=["doc_date", "doc_id", "amount", "position"])
-    return export_report(
-        listed(lines, companies, "short_name"),
-        office.workspace.export("sales_listing_all_companies"),
-        columns=["company_id", "line_no", "short_name", "doc_date", "doc_id", "amount"],
-        order=["company_id", "line_no"],
-    )
+    # The position spreads even equal rows over tasks. Only files are sure to give a row the same one twice.
+    rows = sales.where(dated_in(period)).drop("booked_at").withColumn("position", F.monotonically_increasing_id())
+    if office.books.files_of("sales_docs") is None:
+        rows = materialize(rows)
+    sizes = listed(rows.groupBy("company_id").count(), companies, "short_name")
+    starts = stored(sum_of_earlier_rows(sizes, "earlier_rows", "count", by=[], order=["company_id"]))
+    order = ["company_id", "doc_date", "doc_id", "amount", "position"]
+    placed = sorted_and_numbered(listed(rows, starts, "short_name", "earlier_rows"), "place", order)
+    line_no = (F.col("place") - F.col("earlier_rows")).alias("line_no")
+    lines = placed.select("company_id", line_no, "short_name", "doc_date", "doc_id", "amount")
+    if worth_exporting(starts, folder := office.workspace.export("sales_listing_all_companies")):
+        export_sorted(lines, folder)
+    return lines

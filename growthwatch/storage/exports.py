@@ -21,18 +21,31 @@ CSV_OPTIONS = {
 }
 
 
+def export_sorted(rows: DataFrame, folder: Folder) -> None:
+    """Replace the folder with the rows as CSV. Each part file has the header, and the parts keep the rows' order.
+
+    A failed write leaves the earlier export in place.
+    """
+    with folder.staging() as staged:
+        rows.write.options(**CSV_OPTIONS).csv(staged.path)
+        folder.replace_with(staged)
+
+
+def worth_exporting(rows: DataFrame, folder: Folder) -> bool:
+    """Whether there are any rows. If not, the earlier export stays in place."""
+    if not rows.isEmpty():
+        return True
+    folder.recover()
+    logger.warning("the report is empty, so %s stays as it is", folder.path)
+    return False
+
+
 def export_report(rows: DataFrame, folder: Folder, *, columns: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Replace the folder with the rows as CSV, and return the exported columns. The rows are computed once.
+    """Export the rows, if there are any, and return the exported columns. The rows are computed once.
 
-    The sort is spread over the cluster: each part file has the header, and the parts taken by name
-    are in `order`, which may use columns that are not exported. An empty report, like a failed
-    write, leaves the earlier export in place.
+    The sort is spread over the cluster, and `order` may use columns that are not exported.
     """
     report = materialize_with_position(rows.select(*dict.fromkeys([*columns, *order])))
-    if report.isEmpty():
-        logger.warning("the report is empty, so %s stays as it is", folder.path)
-    else:
-        with folder.staging() as staged:
-            report.orderBy(*order, "position").select(*columns).write.options(**CSV_OPTIONS).csv(staged.path)
-            folder.replace_with(staged)
+    if worth_exporting(report, folder):
+        export_sorted(report.orderBy(*order, "position").select(*columns), folder)
     return report.select(*columns)

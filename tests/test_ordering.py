@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from growthwatch.operators import ordering
-from growthwatch.operators.ordering import number_rows, sum_of_earlier_rows, with_earlier_rows
+from growthwatch.operators.ordering import number_rows, sorted_and_numbered, sum_of_earlier_rows, with_earlier_rows
 from growthwatch.storage.scratch import materialize
 from tests.comparison import rows_of
 
@@ -42,9 +42,9 @@ def test_sums_equal_a_plain_window(rows):
     assert rows_of(sum_of_earlier_rows(rows, "sum", "value", by=["key"], order=[F.desc("id")])) == rows_of(plain)
 
 
-@pytest.mark.parametrize("sliced_groups", [0, 1, 1000])
-def test_earlier_rows_equal_a_plain_window_however_many_groups_are_sliced(rows, monkeypatch, sliced_groups):
-    monkeypatch.setattr(ordering, "MAX_SLICED_GROUPS", sliced_groups)
+@pytest.mark.parametrize("unsliced_rows", [400, 200, 1])
+def test_earlier_rows_equal_a_plain_window_however_many_groups_are_sliced(rows, monkeypatch, unsliced_rows):
+    monkeypatch.setattr(ordering, "MAX_UNSLICED_ROWS", unsliced_rows)
     in_order, record = Window.partitionBy("key").orderBy("id"), F.struct("id", "value")
     first = F.when(F.row_number().over(in_order) > 1, F.first(record).over(in_order))
     plain = rows.withColumns({"first": first, "previous": F.lag(record).over(in_order)})
@@ -60,5 +60,18 @@ def test_only_heavy_groups_are_sliced_and_into_even_pieces(rows, monkeypatch):
     assert max(piece["count"] for piece in pieces) < 100
 
 
+def test_every_heavy_group_is_sliced_however_many_there_are(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(ordering, "materialize", lambda frame: stored.append(materialize(frame)) or stored[-1])
+    numbered = number_rows(spark.range(12_000).selectExpr("id", "id DIV 4 AS key"), "n", by=["key"], order=["id"])
+    assert stored[0].select("key").distinct().count() == 3000
+    assert numbered.where("n = id % 4 + 1").count() == 12_000
+
+
+def test_one_sort_numbers_the_rows_and_keeps_them_in_order(rows):
+    expected = [(*row, number) for number, row in enumerate(rows.orderBy("value", "id").collect(), 1)]
+    assert sorted_and_numbered(rows, "n", ["value", "id"]).collect() == expected
+
+
 def test_no_rows(rows):
     assert number_rows(rows.where("id < 0"), "n", order=["id"]).count() == 0
