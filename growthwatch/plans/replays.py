@@ -7,23 +7,25 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from growthwatch.errors import InvalidParameter
+from growthwatch.errors import RunConflict
 from growthwatch.functions.dates import closing_time, dated_in, month_number, month_of
 from growthwatch.functions.growth import ALERT, OK, growth, outcome, reaches
 from growthwatch.functions.money import MONEY, money_sum
 from growthwatch.metrics import PURCHASES, SALES
 from growthwatch.operators.companies import listed
 from growthwatch.operators.joins import lookup
+from growthwatch.operators.smoothing import with_smoothed_baseline
 from growthwatch.operators.snapshots import carry_forward, new_snapshots, registered, snapshot_record
 from growthwatch.operators.sticky_baselines import with_sticky_baseline
 from growthwatch.operators.totals import monthly_series, monthly_totals, total_months_before
 from growthwatch.plans.office import Office
-from growthwatch.settings import CLOSING_DAY, DEFAULT_MONTHS, DEFAULT_THRESHOLD, Period, shift_month
+from growthwatch.settings import CLOSING_DAY, DEFAULT_MONTHS, DEFAULT_THRESHOLD, Period, exact_threshold, shift_month
 from growthwatch.sources.books import Books, Source
 from growthwatch.storage.scratch import materialize
 
-# Each month of smoothing adds a binary digit to the level, and this many still fit Spark's decimals.
-MAX_SMOOTHED_MONTHS = 36
+BACKFILL_PREFIX = "backfill-"
+# A jump has lasted if the months after it fall short of it by no more than this share.
+DEFAULT_TOLERANCE = Decimal("0.10")
 
 
 def _compared_as_of(totals: DataFrame, changes: DataFrame, months: Period, threshold: Decimal) -> DataFrame:
@@ -48,22 +50,26 @@ def sales_backfill(
     """Build the sales history from nothing, evaluating all months in one pass as if each had been run in turn.
 
     Each month is stored as the run `backfill-<yyyy-mm>`, timed at the month's closing. Months that
-    are stored already stay as they are, and no message is queued. The books' own sales snapshots are
-    not used, and later runs in this workspace will not import them.
+    are stored already stay as they are and serve as baselines, so a backfill can be continued. No
+    message is queued. The books' own sales snapshots are not used, and later runs in this workspace
+    will not import them. A history that other runs have written to by then is refused.
     """
     office = Office(spark, source, workspace)
-    registry = office.registry()
+    history, is_backfill = office.workspace.history, F.col("run_id").startswith(BACKFILL_PREFIX)
+    closed_month = F.add_months(month_of("snapshot_ts"), -1)
+    if not history.read_metric(SALES.name).where(~is_backfill & (closed_month <= months.last_month)).isEmpty():
+        raise RunConflict(f"the workspace has sales snapshots of other runs for {months} or before; use a new one")
     sums = monthly_totals(office.books["sales_docs"], months).withColumnRenamed("total", "current_total")
     totals = materialize(listed(sums, office.books["companies"], "tax_id"))
-    saved = registered(totals, registry)
-
-    snapshots = new_snapshots(saved, SALES, closing_time("month_start"))
-    closed_month = F.add_months(month_of("snapshot_ts"), -1)
-    run_id = F.concat(F.lit("backfill-"), F.date_format(closed_month, "yyyy-MM"))
-    office.workspace.history.add_runs(SALES.name, snapshots.withColumn("run_id", run_id))
-
-    saved_last = saved.groupBy("tax_id", F.add_months("month_start", 1).alias("month_start")).agg(
-        F.max_by("current_total", "company_id").alias("previous_total")
+    snapshots = new_snapshots(registered(totals, office.registry()), SALES, closing_time("month_start"))
+    run_id = F.concat(F.lit(BACKFILL_PREFIX), F.date_format(closed_month, "yyyy-MM"))
+    history.add_runs(SALES.name, snapshots.withColumn("run_id", run_id))
+
+    saved_last = (
+        history.read_metric(SALES.name)
+        .where(is_backfill)
+        .groupBy("tax_id", month_of("snapshot_ts").alias("month_start"))
+        .agg(F.max_by("total", "seq").alias("previous_total"))
     )
     return _compared_as_of(totals, saved_last, months, threshold).select(
         "company_id", "month_start", "previous_total", "current_total", "growth", "outcome"
@@ -137,14 +143,17 @@ def alert_follow_through(
     months: Period = DEFAULT_MONTHS,
     months_after: int = 3,
     threshold: Decimal = DEFAULT_THRESHOLD,
+    tolerance: Decimal = DEFAULT_TOLERANCE,
 ) -> DataFrame:
     """Tell for each past month-on-month sales jump whether it lasted, which measures how much the alerts are worth.
 
-    A jump has `lasted` if the average of the following months, with empty ones as 0, still clears the
-    threshold over the month before it. Jumps that are too recent to judge are left out.
+    A jump has `lasted` if the average of the following months, with empty ones as 0, falls short of
+    the jump's own total by no more than the tolerance. A total of 0 is no level to keep. Jumps that
+    are too recent to judge are left out.
     """
     sales, companies = Books(spark, source).open("sales_docs", "companies")
     following = Window.partitionBy("company_id").orderBy(month_number("month_start")).rangeBetween(1, months_after)
+    kept_level = reaches("following_total", F.col("current_total") * months_after, -exact_threshold(tolerance))
     return (
         monthly_series(sales, companies, months)
         .select(
@@ -156,7 +165,7 @@ def alert_follow_through(
         )
         .where(F.col("month_start") <= shift_month(months.end, -months_after))
         .where(reaches("current_total", "previous_total", threshold))
-        .withColumn("lasted", reaches("following_total", F.col("previous_total") * months_after, threshold))
+        .withColumn("lasted", kept_level & (F.col("current_total") != 0))
     )
 
 
@@ -182,29 +191,8 @@ def smoothed_baseline_alerts(
 ) -> DataFrame:
     """Alert on purchases against a level that moves halfway to each new total, so one weak month misleads less.
 
-    That level is the mean of the earlier totals under the weights 1, 1, 2, 4, 8 and so on. The test
-    compares weighted sums and never divides, which keeps it exact.
+    The test is exact over any number of months; only the `baseline` that is shown is rounded.
     """
-    if len(months.months()) > MAX_SMOOTHED_MONTHS:
-        raise InvalidParameter(f"smoothing is exact for up to {MAX_SMOOTHED_MONTHS} months, and {months} is longer")
     purchases, companies = Books(spark, source).open("purchase_docs", "companies")
-    in_order = Window.partitionBy("company_id").orderBy("month_start")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    total, weight = F.col("total"), F.col("weight")
-    return (
-        monthly_series(purchases, companies, months)
-        .withColumn("weight", F.pow(2, F.greatest(F.row_number().over(in_order) - 2, F.lit(0))).cast("decimal(11,0)"))
-        .withColumns(
-            {
-                "weighted_sum": F.sum(total * weight).over(earlier).cast("decimal(30,2)"),
-                "weight_sum": F.sum(weight).over(earlier).cast("decimal(11,0)"),
-            }
-        )
-        .select(
-            "company_id",
-            "month_start",
-            total.alias("current_total"),
-            (F.col("weighted_sum").cast("double") / F.col("weight_sum")).alias("baseline"),
-            reaches(total * F.col("weight_sum"), "weighted_sum", threshold).alias("is_alert"),
-        )
-    )
+    smoothed = with_smoothed_baseline(monthly_series(purchases, companies, months), threshold)
+    return smoothed.withColumnRenamed("total", "current_total")

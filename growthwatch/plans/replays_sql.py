@@ -65,7 +65,7 @@ jumps AS (
     FROM series s JOIN series e ON e.company_id = s.company_id AND e.month_start + INTERVAL 1 MONTH = s.month_start
     WHERE s.month_start <= DATE '2025-11-01' AND {grew("s.total", "e.total")}
 )
-SELECT *, {grew("following_total", "3 * previous_total")} AS lasted FROM jumps
+SELECT *, current_total <> 0 AND {grew("following_total", "3 * current_total", "-10")} AS lasted FROM jumps
 """
 
 ALERTED_BASELINE_REPLAY = f"""

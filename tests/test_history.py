@@ -1,12 +1,15 @@
 from __future__ import annotations
 
+import random
 from datetime import datetime
+from decimal import Decimal
+from fractions import Fraction
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from growthwatch.errors import InvalidParameter
+from growthwatch.errors import RunConflict
 from growthwatch.metrics import METRICS
 from growthwatch.operators.sticky_baselines import with_sticky_baseline
 from growthwatch.operators.totals import monthly_series
@@ -17,7 +20,7 @@ from growthwatch.plans.replays_sql import ALERTED_BASELINE_REPLAY
 from growthwatch.settings import DEFAULT_MONTHS, DEFAULT_THRESHOLD, Period, Run
 from growthwatch.sources.books import Books
 from growthwatch.storage.workspace import Workspace
-from tests.builders import company, document, snapshot
+from tests.builders import client, company, document, snapshot
 from tests.comparison import assert_matches_sql, rows_of, sql_rows
 from tests.stored_files import fingerprint
 
@@ -76,8 +79,8 @@ def test_crowded_tax_ids_get_the_same_baselines_month_by_month(spark, awkward_bo
     assert_matches_sql(walked.select("company_id", "month_start", "baseline"), awkward_books, statement)
 
 
-def test_smoothing_still_feels_one_cent_from_three_years_ago(spark, make_books):
-    months = Period.parse("2023-01..2025-12")
+def test_smoothing_still_feels_one_cent_from_twenty_years_ago(spark, make_books):
+    months = Period.parse("2006-01..2025-12")
     first, *between, last = months.months()
     purchases = []
     for company_id, opening in {1: "1000000000000000.00", 2: "1000000000000000.01"}.items():
@@ -86,5 +89,32 @@ def test_smoothing_still_feels_one_cent_from_three_years_ago(spark, make_books):
     books = make_books(companies=[company(1, "T1"), company(2, "T2")], purchase_docs=purchases)
     alerting = smoothed_baseline_alerts(spark, books, months=months).where("is_alert")
     assert rows_of(alerting, "company_id", "month_start") == [(1, last)]
-    with pytest.raises(InvalidParameter, match="36 months"):
-        smoothed_baseline_alerts(spark, books, months=Period.parse("2023-01..2026-01"))
+
+
+@pytest.mark.parametrize("threshold", ["0.20", "0", "-1", "-2.5", "1.0001"])
+def test_smoothing_over_sixty_months_equals_exact_fractions(spark, make_books, threshold):
+    months, chance = Period.parse("2021-01..2025-12"), random.Random(1)
+    ties = [[500] * 59 + [600], [-500] * 59 + [-600], [-499, *[-500] * 58, -600], [7, -7, *[0] * 58], [1, *[0] * 59]]
+    all_cents = ties + [chance.choices(range(-3, 7), k=60) for _ in range(20)]
+    purchases, expected = [], []
+    for company_id, series in enumerate(all_cents):
+        level = None
+        for month, cents in zip(months.months(), series):
+            purchases.append(document(company_id, Decimal(cents) / 100, month))
+            alerts = level is not None and ((cents - level) / level if level else 1) >= Fraction(threshold)
+            expected.append((level and pytest.approx(float(level / 100)), alerts))
+            level = Fraction(cents) if level is None else (level + cents) / 2
+    books = make_books(companies=[company(number, None) for number in range(len(all_cents))], purchase_docs=purchases)
+    found = rows_of(smoothed_baseline_alerts(spark, books, months=months, threshold=Decimal(threshold)))
+    assert [row[3:] for row in found] == expected
+
+
+def test_a_backfill_goes_on_from_its_own_months_but_not_from_other_runs(spark, make_books, workspace):
+    sales = [document(1, 100, "2025-02-10"), document(1, 200, "2025-03-10"), document(1, 300)]
+    books = make_books(companies=[company(1, "T1")], client_registry=[client("T1")], sales_docs=sales)
+    sales_backfill(spark, books, months=Period.parse("2025-02"), workspace=workspace)
+    march = sales_backfill(spark, books, months=Period.parse("2025-03"), workspace=workspace)
+    assert rows_of(march, "previous_total", "outcome") == [(100, "alert")]
+    sales_cycle(spark, books, workspace=workspace)
+    with pytest.raises(RunConflict, match="other runs"):
+        sales_backfill(spark, books, workspace=workspace)
