@@ -42,7 +42,11 @@ OPTION_HELP = {
     "company_id": "the company to look at",
     "up_to": "the last month in which a snapshot is expected",
     "booked_from": "the first booking time of the increment",
-    "booked_before": "the booking time at which the increment ends; without it, no increment can follow",
+    "booked_before": "the booking time at which the increment ends; without it, the increment stays open",
+    "written_from": "the first time at which the faulty run may have written",
+    "written_before": "a time by which the faulty run had stopped writing",
+    "next_run_time": "the time for which the baselines are shown",
+    "tolerance": "the share by which later months may fall short of a jump",
     "page_size": "the most alerts on a page",
     "places": "how many leaders to keep",
     "percentages": "the thresholds to try, in percent",

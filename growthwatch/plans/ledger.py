@@ -18,6 +18,7 @@ from growthwatch.plans.office import Office
 from growthwatch.settings import Period, compact_time
 from growthwatch.sources.books import Source
 from growthwatch.sources.schemas import SCHEMAS
+from growthwatch.storage.scratch import materialize
 from growthwatch.storage.tables import KeyedTable
 from growthwatch.storage.workspace import Workspace
 
@@ -31,10 +32,14 @@ MERGED_TOTALS = {
     "increment": "string",
 }
 DEFAULT_BOOKED_FROM = datetime(2026, 2, 1)
+OPEN_END = "latest"
 
 
 def read_ledger(workspace: Workspace) -> DataFrame:
     """The loaded rows. A filter on `metric` or `month_start` skips the files of all others."""
+    for metric in MONEY_METRICS:
+        for folder in (workspace.table("ledger"), workspace.quarantine("ledger")):
+            (folder / f"metric={metric.name}").recover_children()
     return workspace.table("ledger").read(LEDGER)
 
 
@@ -86,17 +91,38 @@ def ledger_load(
     )
 
 
-def merge_increment(table: KeyedTable, documents: DataFrame, increment: str) -> None:
-    """Add newly booked documents to the stored monthly totals, writing only the months that they touch.
+def merge_span(table: KeyedTable, documents: DataFrame, start: datetime | None, end: datetime | None) -> None:
+    """Add the documents booked in a span to the stored monthly totals, writing only the months that change.
 
-    An increment whose name the table has seen is skipped.
+    What the span added in an earlier merge is replaced, so merging it again counts nothing twice.
     """
-    added = monthly_totals(documents.where(F.col("amount").isNotNull()))
-    stored = table.read().select(*table.keys, F.col("total").alias("total_before"))
-    merged = added.join(stored, table.keys, "left").withColumns(
-        {"total": F.col("total") + F.coalesce("total_before", F.lit(0)), "increment": F.lit(increment)}
+    increment, booked_at = compact_time(start) if start else "earliest", F.col("booked_at")
+    rows = documents.where(F.col("amount").isNotNull())
+    rows = rows.where(booked_at >= wall_clock(start)) if start else rows
+    rows = rows.where(booked_at < wall_clock(end)) if end else rows
+    merged_earlier = F.col("increment") == increment
+    known = table.read().select(
+        *table.keys,
+        F.when(merged_earlier, F.col("total_before")).otherwise(F.col("total")).alias("total_before"),
+        F.when(merged_earlier, F.col("total")).alias("merged_total"),
+    )
+    # A month whose rows now all lie past the span's end goes back to what it was before.
+    is_touched = F.col("total").isNotNull()
+    merged = {
+        "total": F.coalesce(F.col("total") + F.col("total_before"), "total", "total_before"),
+        "increment": F.when(is_touched, increment),
+    }
+    changes = (
+        monthly_totals(rows)
+        .join(known, table.keys, "full")
+        .where(~F.col("total").eqNullSafe(F.col("merged_total") - F.coalesce("total_before", F.lit(0))))
+        .withColumns(merged)
     )
-    table.upsert(merged, increment)
+    label = f"{increment}_to_{compact_time(end) if end else OPEN_END}"
+    if not (revision := sum(earlier.startswith(label) for earlier in table.labels())):
+        table.upsert(changes, label, withdraw=F.isnull("total"))
+    elif not (changes := materialize(changes)).isEmpty():
+        table.upsert(changes, f"{label}.{revision}", withdraw=F.isnull("total"))
 
 
 def monthly_totals_merge(
@@ -110,24 +136,28 @@ def monthly_totals_merge(
     """Merge the sales booked in a span of time into the stored monthly totals, whichever month they belong to.
 
     A new table starts with everything booked before the span. Each span must begin where the last
-    one ended, so that no row is counted twice or missed. Returns the table and what the span changed.
+    one ended, so that no row is counted twice or missed. A span without an end stays open: merging it
+    again takes in whatever it has gained, and a span that begins later first closes it there. The
+    source must keep an open span's rows until then. Returns the table and what the span changed.
     """
+    if booked_before and booked_before <= booked_from:
+        raise InvalidParameter("a span must end after it begins")
     office = Office(spark, source, workspace)
     table = KeyedTable(office.workspace.table("monthly_sales_totals"), MERGED_TOTALS, ["company_id", "month_start"])
-    sales, booked_at = office.books["sales_docs"], F.col("booked_at")
-    start, end = compact_time(booked_from), compact_time(booked_before) if booked_before else "latest"
-    increment = f"{start}_to_{end}"
+    sales, start = office.books["sales_docs"], compact_time(booked_from)
     if not table.exists():
-        merge_increment(table, sales.where(booked_at < wall_clock(booked_from)), f"earliest_to_{start}")
-    spans = [label for label in table.labels() if "_to_" in label]
-    if increment not in spans and not spans[-1].endswith(f"_to_{start}"):
-        raise RunConflict(f"the span {increment} does not continue the last one merged, {spans[-1]}")
-    in_span = booked_at >= wall_clock(booked_from)
-    if booked_before:
-        in_span &= booked_at < wall_clock(booked_before)
-    merge_increment(table, sales.where(in_span), increment)
-
-    untouched = F.col("increment") != increment
+        merge_span(table, sales, None, booked_from)
+    spans = [tuple(label.split("_to_")) for label in table.labels() if "_to_" in label]
+    if (start, booked_before and compact_time(booked_before)) not in spans:
+        last_start, last_end = spans[-1]
+        is_open = last_end.startswith(OPEN_END)
+        if is_open and datetime.fromisoformat(last_start) < booked_from:
+            merge_span(table, sales, datetime.fromisoformat(last_start), booked_from)
+        elif start != (last_start if is_open else last_end):
+            raise RunConflict(f"a span from {start} does not continue the last one merged, {last_start} to {last_end}")
+        merge_span(table, sales, booked_from, booked_before)
+
+    untouched = ~F.col("increment").eqNullSafe(start)
     change_type = F.when(untouched, "unchanged").when(F.isnull("total_before"), "inserted").otherwise("updated")
     return table.read().select(
         *table.keys,

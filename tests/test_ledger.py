@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -56,6 +57,31 @@ def test_increments_need_only_the_stored_totals_and_apply_once(spark, make_books
         merge(late, booked_from=datetime(2026, 2, 15))
 
 
+def test_an_open_span_takes_in_new_rows_and_can_be_followed_by_another(spark, make_books, workspace):
+    sales = [document(1, 13, JANUARY), document(1, 7, JANUARY, booked_at="2026-02-20")]
+
+    def after(amount, booked_at, **span):
+        sales.append(document(1, amount, JANUARY, booked_at=booked_at))
+        merged = monthly_totals_merge(spark, make_books(sales_docs=sales), workspace=workspace, **span)
+        return rows_of(merged, "total_before", "total")
+
+    assert after(0, "2026-02-01") == [(13, 20)]
+    assert after(7, "2026-03-05") == [(13, 27)]
+    assert after(1, "2026-03-05") == [(13, 28)]
+    assert after(2, "2026-02-02", booked_from=datetime(2026, 3, 1)) == [(22, 30)]
+    assert after(5, "2026-04-01", booked_from=datetime(2026, 3, 1), booked_before=datetime(2026, 3, 2)) == [(22, 22)]
+    assert after(5, "2026-04-01", booked_from=datetime(2026, 3, 2)) == [(22, 40)]
+
+
+def test_a_month_survives_a_kill_between_the_renames_that_replace_it(spark, make_books, workspace, killed_after):
+    books = make_books(companies=COMPANIES, sales_docs=SALES_ROWS)
+    ledger_load(spark, books, workspace=workspace)
+    with killed_after(4):
+        ledger_load(spark, books, metrics=[SALES], months=Period.parse("2026-02"), workspace=workspace)
+    assert not Path(workspace, f"tables/ledger/metric=sales/month_start={FEBRUARY}").exists()
+    assert rows_of(read_ledger(Workspace(spark, workspace)), "amount") == [(5,), (7,)]
+
+
 def test_validation_sets_a_row_aside_once_for_each_check_that_it_fails(spark, make_books, workspace):
     report = source_validation(spark, make_books(companies=COMPANIES, sales_docs=SALES_ROWS), workspace=workspace)
     assert report.count() == 17
