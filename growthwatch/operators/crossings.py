@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import datetime
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from growthwatch.functions.dates import wall_clock
 from growthwatch.functions.growth import reaches
 from growthwatch.functions.money import MONEY
 from growthwatch.operators.joins import lookup
@@ -16,20 +14,21 @@ from growthwatch.operators.ordering import sum_of_earlier_rows
 from growthwatch.storage.scratch import materialize
 
 
-def revised_crossings(companies: DataFrame, bookings: DataFrame, since: datetime, threshold: Decimal) -> DataFrame:
-    """Revise `crossed_at` and `crossing_total` after rows have arrived that were booked at or after `since`.
+def revised_crossings(companies: DataFrame, bookings: DataFrame, threshold: Decimal) -> DataFrame:
+    """Revise `crossed_at` and `crossing_total` of the companies for which rows have arrived.
 
-    `companies` holds those with new rows: their `previous_total`, their new `final_total` and the
-    crossing known so far. Running totals before `since` have not changed, and the others follow from
-    the final total, so older `bookings` are not read.
+    `companies` has their `previous_total`, their new `final_total`, the crossing known so far, and
+    the earliest booking time of their own new rows as `since`. Running totals before that have not
+    changed, and the others follow from the final total, so all older `bookings` are left alone.
     """
-    start = wall_clock(since)
-    recent = bookings.where(F.col("booked_at") >= start)
+    since = F.col("since")
+    theirs = lookup(bookings, companies.select("company_id", since), ["company_id"], "inner")
+    recent = theirs.where(F.col("booked_at") >= since)
     instants = materialize(recent.groupBy("company_id", "booked_at").agg(F.sum("amount").alias("amount")))
     backwards = sum_of_earlier_rows(instants, "booked_later", "amount", by=["company_id"], order=[F.desc("booked_at")])
     running_total = (F.col("final_total") - F.col("booked_later")).cast(MONEY)
     crossing_time = F.when(reaches(running_total, "previous_total", threshold), F.col("booked_at"))
-    still_holds = F.col("crossed_at") < start
+    still_holds = F.col("crossed_at") < since
     return (
         lookup(backwards, companies, ["company_id"], "inner")
         .groupBy(*companies.columns)

@@ -42,6 +42,11 @@ class Books:
         self._opened.update(zip(unopened, run_together(self.spark, [partial(self._find, table) for table in unopened])))
         return [self._opened[table] for table in tables]
 
+    def reopen(self, table: str) -> DataFrame:
+        """The table as it is now, should its files have changed since it was opened."""
+        self._opened.pop(table, None)
+        return self[table]
+
     def files_of(self, table: str) -> Folder | None:
         """The table's Parquet file or folder, or None if it comes from elsewhere."""
         self.open(table)
@@ -66,7 +71,11 @@ class Books:
     def _in_catalog(self, schema: str, table: str) -> DataFrame | None:
         # Listing fails if there is no such schema, so a mistyped name is not taken for an empty history.
         listed = self.spark.catalog.listTables(schema, table)
-        return self.spark.table(f"{schema}.{table}") if any(found.namespace for found in listed) else None
+        if not any(found.namespace for found in listed):
+            return None
+        # The session may remember a list of the table's files from before others added to it.
+        self.spark.catalog.refreshTable(f"{schema}.{table}")
+        return self.spark.table(f"{schema}.{table}")
 
     def _in_folder(self, folder: Folder, table: str) -> DataFrame | None:
         files = folder / f"{table}.parquet"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthwatch.functions.dates import dated_in, month_of
+from growthwatch.functions.dates import dated_in, month_of, wall_clock
 from growthwatch.functions.growth import growth, reaches
 from growthwatch.functions.money import MONEY, money_sum, money_sum_or_zero
 from growthwatch.metrics import PURCHASES, SALES
@@ -15,7 +15,7 @@ from growthwatch.operators.joins import lookup
 from growthwatch.plans.office import Office
 from growthwatch.settings import DEFAULT_RUN, Run
 from growthwatch.sources.books import Source
-from growthwatch.storage.scratch import materialize
+from growthwatch.storage.scratch import materialize, scratch_tables
 from growthwatch.storage.tables import BatchLog, KeyedTable
 from growthwatch.streaming import tables
 from growthwatch.streaming.live import DEFAULT_PACE, LiveJob, Pace
@@ -51,7 +51,8 @@ def stream_sales_alerts(
         table.upsert(compared, label, withdraw=~reaches("current_total", "previous_total", run.threshold))
 
     sales = job.feed("sales_docs").where(dated_in(run.period))
-    job.run(sales.groupBy("company_id").agg(money_sum("amount").alias("current_total")), update_alerts)
+    with table.as_only_writer():
+        job.run(sales.groupBy("company_id").agg(money_sum("amount").alias("current_total")), update_alerts)
     return table.read()
 
 
@@ -66,7 +67,7 @@ def stream_threshold_crossing(
     """Record the booking time at which each company's month-to-date sales first reach the threshold.
 
     A row that was booked earlier but arrives later can move or undo a crossing, so the month's
-    bookings are kept, and each batch looks again at the span of time that it reaches back into.
+    bookings are kept, and a company's are looked at again as far back as its new rows reach.
     """
     office = Office(spark, source, workspace)
     table = tables.crossings(office.workspace, run)
@@ -75,19 +76,23 @@ def stream_threshold_crossing(
 
     def update_crossings(arrived: DataFrame, label: str) -> None:
         added = bookings.append(arrived, label)
-        (since,) = added.agg(F.min("booked_at")).first()
-        if since is None:
+        (earliest,) = added.agg(F.min("booked_at")).first()
+        if earliest is None:
             return
         touched = (
             added.groupBy("company_id")
-            .agg(F.sum("amount").alias("added"))
+            .agg(F.sum("amount").alias("added"), F.min("booked_at").alias("since"))
             .join(known.drop("tax_id"), "company_id")
             .join(table.read().drop("previous_total"), "company_id", "left")
             .withColumn("final_total", F.coalesce("final_total", F.lit(0)) + F.col("added"))
         )
-        table.upsert(revised_crossings(touched, bookings.read(), since, run.threshold), label)
+        # As a table, the companies have a measured size, so Spark can tell when it need not shuffle the bookings.
+        with scratch_tables(spark) as store:
+            in_reach = bookings.read().where(F.col("booked_at") >= wall_clock(earliest))
+            table.upsert(revised_crossings(store(touched), in_reach, run.threshold), label)
 
-    job.run(job.feed("sales_docs").where(dated_in(run.period) & F.col("amount").isNotNull()), update_crossings)
+    with table.as_only_writer():
+        job.run(job.feed("sales_docs").where(dated_in(run.period) & F.col("amount").isNotNull()), update_crossings)
     return table.read().dropna(subset="crossed_at")
 
 

@@ -15,6 +15,7 @@ from growthwatch.sources.books import Books
 from growthwatch.sources.schemas import SCHEMAS, ddl
 from growthwatch.storage.folders import Folder
 from growthwatch.storage.runs import write_once
+from growthwatch.streaming.copies import TableCopy
 
 # State is never dropped, so it is kept on disk and not on the executors' heaps.
 STATE_SETTINGS = {
@@ -82,6 +83,7 @@ class LiveJob:
         self.spark = books.spark
         self.folder = folder
         self.pace = pace
+        self._copies: dict[str, TableCopy] = {}
         if settings:
             write_once(self.folder / "settings", settings)
 
@@ -89,21 +91,18 @@ class LiveJob:
         """The table as a stream.
 
         A table kept as a folder is read where it lies, and files that are added to it arrive as new
-        rows. Any other is first written out once, in a few files for each batch.
+        rows. Any other is copied, and at every start and every poll the copy is given the rows that
+        the table has gained. That reads the whole table each time, so keep large ones as folders.
         """
         rows, files = self.books[table], self.books.files_of(table)
+        reader = self.spark.readStream.schema(ddl(SCHEMAS[table])).option("maxFileAge", MAX_FILE_AGE)
         if files is None or not files.is_directory():
-            files = self.folder / "feeds" / table
-            if not files.exists():
-                rows_per_file = math.ceil(rows.count() / (self.pace.batches * SPLIT_FILES_PER_BATCH))
-                files.publish(lambda staged: rows.write.option("maxRecordsPerFile", rows_per_file).parquet(staged.path))
-            rows = files.read(SCHEMAS[table])
-        return (
-            self.spark.readStream.schema(ddl(SCHEMAS[table]))
-            .options(maxFilesPerTrigger=self.pace.files_per_batch(len(rows.inputFiles())), maxFileAge=MAX_FILE_AGE)
-            .parquet(files.path)
-            .select(*SCHEMAS[table])
-        )
+            copy = TableCopy(self.folder / "feeds" / table, SCHEMAS[table], self.pace.batches * SPLIT_FILES_PER_BATCH)
+            copy.catch_up(rows)
+            self._copies[table] = copy
+            rows, files, reader = copy.read(), copy.folder, reader.option("recursiveFileLookup", True)
+        per_batch = self.pace.files_per_batch(len(rows.inputFiles()))
+        return reader.option("maxFilesPerTrigger", per_batch).parquet(files.path).select(*SCHEMAS[table])
 
     def fixed(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a derived table at the first start, so that batches neither recompute it nor see it change."""
@@ -136,6 +135,9 @@ class LiveJob:
         with _state_settings(self.spark):
             query = writer.start()
         try:
+            while poll and self._copies and not query.awaitTermination(poll):
+                for table, copy in self._copies.items():
+                    copy.catch_up(self.books.reopen(table))
             query.awaitTermination()
         finally:
             query.stop()

@@ -28,7 +28,8 @@ def stream_registry_sync(
     if not registry.exists():
         registry.replace(office.registry())
     winners = winning_companies(job.feed("companies"))
-    job.run(winners, lambda changed, label: registry.upsert(as_clients(office.with_state(changed)), label))
+    with registry.as_only_writer():
+        job.run(winners, lambda changed, label: registry.upsert(as_clients(office.with_state(changed)), label))
     return registry.read()
 
 
@@ -39,5 +40,6 @@ def stream_snapshot_baselines(
     office = Office(spark, source, workspace)
     table = tables.sales_baselines(office.workspace)
     job = LiveJob(office.books, table.folder.parent, pace)
-    job.run(baselines(as_history(job.feed(SALES.snapshot_table), SALES)), table.upsert)
+    with table.as_only_writer():
+        job.run(baselines(as_history(job.feed(SALES.snapshot_table), SALES)), table.upsert)
     return table.read()

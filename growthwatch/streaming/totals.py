@@ -36,7 +36,8 @@ def stream_monthly_purchases(
             F.max("booked_at").alias("last_booked_at"),
         )
     )
-    job.run(totals, lambda changed, label: table.upsert(listed(changed, companies), label))
+    with table.as_only_writer():
+        job.run(totals, lambda changed, label: table.upsert(listed(changed, companies), label))
     return table.read()
 
 
@@ -69,7 +70,8 @@ def stream_daily_sales(
         .where(is_row | F.col("doc_id").isNotNull())
         .withColumns({name: F.when(is_row, F.col(name)) for name in ("amount", "booked_at")})
     )
-    job.run(first_deliveries(rows_and_documents), count_in)
+    with table.as_only_writer():
+        job.run(first_deliveries(rows_and_documents), count_in)
     return table.read()
 
 
@@ -102,5 +104,6 @@ def stream_active_headcount(
         table.upsert(listed(changes, companies), label)
 
     exits = job.feed("employee_leaves").where(F.col("leave_type") == leave_type)
-    job.run(first_deliveries(union_all([facts(job.feed("employees"), "hired"), facts(exits, "left")])), count_in)
+    with table.as_only_writer():
+        job.run(first_deliveries(union_all([facts(job.feed("employees"), "hired"), facts(exits, "left")])), count_in)
     return table.read().where(F.col("headcount") > 0)

@@ -13,6 +13,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from growthwatch.errors import RunConflict
+from growthwatch.operators import crossings
+from growthwatch.sources.books import Books
+from growthwatch.storage.scratch import materialize
 from growthwatch.storage.workspace import Workspace
 from growthwatch.streaming import alerts, records, totals
 from growthwatch.streaming.live import STATE_SETTINGS, LiveJob, Pace
@@ -91,8 +94,8 @@ def test_a_return_withdraws_a_live_alert(spark, sales_books, workspace):
 def test_rows_that_were_booked_earlier_move_or_undo_a_crossing(spark, sales_books, workspace):
     def after(*bookings):
         deliver(sales_books, "sales_docs", [document(1, n, booked_at=datetime(2026, 2, day)) for day, n in bookings])
-        crossings = alerts.stream_threshold_crossing(spark, sales_books, workspace=workspace).collect()
-        return [(row.crossed_at.day, row.crossing_total, row.final_total) for row in crossings]
+        found = alerts.stream_threshold_crossing(spark, sales_books, workspace=workspace).collect()
+        return [(row.crossed_at.day, row.crossing_total, row.final_total) for row in found]
 
     assert after((10, 100), (20, 30), (25, -50)) == [(20, 130, 80)]
     assert after((5, 20)) == [(10, 120, 100)]
@@ -158,6 +161,55 @@ def test_a_polling_stream_can_be_read_while_it_runs(spark, sales_books, workspac
     assert rows_of(result.result(), "row_count", "total") == [(2, 12)]
 
 
+def test_a_single_file_delivers_what_it_has_gained_and_may_not_lose_rows(spark, sales_books, workspace):
+    def total_of(*amounts):
+        write_table(Path(sales_books, "sales_docs.parquet"), "sales_docs", [document(1, amount) for amount in amounts])
+        return rows_of(alerts.stream_sales_alerts(spark, sales_books, workspace=workspace), "current_total")
+
+    assert total_of(100, 30) == total_of(30, 100) == [(130,)]
+    assert total_of(30, 100, 30, None, 7) == [(167,)]
+    with pytest.raises(RunConflict, match="changed or gone"):
+        total_of(30, 100, 31, None, 7)
+
+
+def test_a_polling_stream_follows_a_single_file(spark, sales_books, workspace):
+    def rewrite(*amounts):
+        write_table(Path(sales_books, "next"), "sales_docs", [document(1, amount) for amount in amounts])
+        Path(sales_books, "next").replace(Path(sales_books, "sales_docs.parquet"))
+
+    books, live, reopen = Books(spark, sales_books), [], Books.reopen
+
+    def grow_and_reopen(table):
+        rewrite(5, 7)
+        return reopen(books, table)
+
+    rewrite(5)
+    books.reopen = grow_and_reopen
+    job = LiveJob(books, Workspace(spark, workspace).stream("test"), Pace(poll_seconds=1))
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job.run, job.feed("sales_docs"), lambda batch, _: live.extend(rows_of(batch, "amount")))
+        try:
+            wait_until(lambda: len(live) == 2 or running.done())
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    running.result()
+    assert sorted(live) == [(5,), (7,)]
+
+
+def test_one_late_row_recomputes_only_its_own_company(spark, make_books, workspace, monkeypatch):
+    companies, days = [company(n, "T1") for n in (1, 2, 3)], [datetime(2026, 2, day) for day in range(2, 22)]
+    books = make_books(companies=companies, sales_snapshots=[snapshot("T1", 10)], sales_docs=None)
+    deliver(books, "sales_docs", [document(n, 1, booked_at=day) for n in (1, 2, 3) for day in days])
+    alerts.stream_threshold_crossing(spark, books, workspace=workspace)
+    deliver(books, "sales_docs", [document(1, 5, booked_at="2026-02-01"), document(2, 5, booked_at="2026-02-28")])
+    revisited = []
+    monkeypatch.setattr(crossings, "materialize", lambda rows: revisited.append(materialize(rows)) or revisited[-1])
+    found = alerts.stream_threshold_crossing(spark, books, workspace=workspace)
+    assert [crossed_at.day for _, crossed_at in rows_of(found, "company_id", "crossed_at")] == [8, 13, 13]
+    assert rows_of(revisited[0].groupBy("company_id").count()) == [(1, 21), (2, 1)]
+
+
 def test_a_single_file_is_taken_in_the_chosen_number_of_batches(spark, sample_books, workspace):
     records.stream_snapshot_baselines(spark, sample_books, pace=Pace(batches=4), workspace=workspace)
     stream = Path(workspace, "streams", "sales_baselines")
