@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthwatch.functions.dates import dated_in, month_of
 from growthwatch.functions.growth import growth
 from growthwatch.operators.companies import listed, with_state
+from growthwatch.operators.joins import lookup
+from growthwatch.operators.ordering import sum_of_earlier_rows
 from growthwatch.operators.totals import monthly_series, total_months_before
 from growthwatch.settings import DEFAULT_MONTHS, Period
 from growthwatch.sources.books import Books, Source
+from growthwatch.storage.scratch import materialize, stored
 
 # An estimated quantile is off by at most one in this many of the rows.
 QUANTILE_ACCURACY = 2000
 # A distinct count is exact up to 2 ** 14 values, and has a relative standard error of 0.8% beyond.
 SKETCH_BITS = 14
+AMOUNT_PERCENTS = (50, 90, 99)
+# The quantile sketch holds doubles, which keep 15 digits: the cents of any amount up to this one.
+MAX_SKETCHED_AMOUNT = Decimal("9999999999999.99")
 
 
 def _percentiles(value: Column, *percents: int) -> list[Column]:
@@ -36,43 +44,59 @@ def approx_growth_quantiles(spark: SparkSession, source: Source, *, months: Peri
     )
 
 
+def _exact_profiles(purchases: DataFrame) -> DataFrame:
+    """The profiles from the sorted amounts themselves."""
+    amounts = materialize(purchases.groupBy("company_id", "amount").count())
+    sizes = amounts.groupBy("company_id").agg(F.sum("count").alias("row_count"))
+    ranked = sum_of_earlier_rows(amounts, "below", "count", by=["company_id"], order=["amount"])
+    percentiles = [
+        F.max(F.when(F.col("below") * 100 < F.col("row_count") * percent, F.col("amount"))).alias(f"p{percent}")
+        for percent in AMOUNT_PERCENTS
+    ]
+    by_company = lookup(ranked, sizes, ["company_id"]).groupBy("company_id", "row_count")
+    return by_company.agg(F.max("amount").alias("max_amount"), *percentiles)
+
+
 def approx_amount_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate each company's typical and large purchase amounts, to recognise a mistyped value behind an alert."""
+    """Estimate each company's typical and large purchase amounts, to recognise a mistyped value behind an alert.
+
+    The rare company with an amount too large for the sketch gets exact percentiles instead.
+    """
     purchases, companies = Books(spark, source).open("purchase_docs", "companies")
     amount = F.col("amount")
-    profiles = (
-        purchases
-        .where(amount.isNotNull())
-        .groupBy("company_id")
-        .agg(F.count("*").alias("row_count"), F.max(amount).alias("max_amount"), *_percentiles(amount, 50, 90, 99))
+    purchases = purchases.where(amount.isNotNull())
+    profiles = purchases.groupBy("company_id").agg(
+        F.count("*").alias("row_count"), F.max(amount).alias("max_amount"), *_percentiles(amount, *AMOUNT_PERCENTS)
     )
+    fits_sketch = amount.between(-MAX_SKETCHED_AMOUNT, MAX_SKETCHED_AMOUNT)
+    too_large = purchases.where(~fits_sketch).select("company_id").distinct()
+    if not too_large.isEmpty():
+        exact = _exact_profiles(lookup(purchases, too_large, ["company_id"], "left_semi"))
+        profiles = profiles.join(too_large, "company_id", "left_anti").unionByName(exact)
     return listed(profiles, companies)
 
 
 def approx_document_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the distinct sales documents and selling companies per state, by month and over all months.
 
-    The documents are sketched per company before the states are joined, and the sketches are merged
-    from there on. A merged sketch depends only on which values it has seen, so repeats never move it.
+    Each task sketches its documents per state and month, so what it sends on has a bounded size. A
+    merged sketch depends only on which values it has seen, so repeats never move it.
     """
     sales, companies, *regions = Books(spark, source).open("sales_docs", "companies", "municipalities", "states")
-    by_company = (
-        sales.where(dated_in(None) & F.col("doc_id").isNotNull())
-        .groupBy("company_id", month_of("doc_date").alias("month_start"))
+    # As a narrow table, the states have a measured size, so Spark can tell when it need not shuffle the documents.
+    states = stored(with_state(companies, *regions).select("company_id", "state_code"))
+    return (
+        listed(sales.where(dated_in(None) & F.col("doc_id").isNotNull()), states, "state_code")
+        .groupBy("state_code", month_of("doc_date").alias("month_start"))
         .agg(
             F.count("*").alias("row_count"),
             F.theta_sketch_agg(F.xxhash64("company_id", "doc_id"), SKETCH_BITS).alias("documents"),
+            F.theta_sketch_agg("company_id", SKETCH_BITS).alias("sellers"),
         )
-    )
-    row_count, documents = F.sum("row_count").alias("row_count"), F.theta_union_agg("documents", SKETCH_BITS)
-    return (
-        listed(by_company, with_state(companies, *regions), "state_code")
-        .groupBy("state_code", "month_start")
-        .agg(row_count, documents.alias("documents"), F.theta_sketch_agg("company_id", SKETCH_BITS).alias("sellers"))
         .groupingSets([["state_code", "month_start"], ["state_code"]], "state_code", "month_start")
         .agg(
-            row_count,
-            F.theta_sketch_estimate(documents).alias("doc_count"),
+            F.sum("row_count").alias("row_count"),
+            F.theta_sketch_estimate(F.theta_union_agg("documents", SKETCH_BITS)).alias("doc_count"),
             F.theta_sketch_estimate(F.theta_union_agg("sellers", SKETCH_BITS)).alias("company_count"),
         )
     )

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from growthwatch.plans.estimates import approx_amount_profile, approx_document_counts, approx_growth_quantiles
 from growthwatch.plans.shared_sql import DOC_MONTH, FOURTEEN_MONTHS, LOCATED, series
-from tests.builders import company
+from tests.builders import company, document
 from tests.comparison import rows_of, sql_rows
 
 RANK_TOLERANCE = 0.005
@@ -87,3 +88,14 @@ def test_large_groups_stay_accurate_and_repeats_move_no_count(spark, make_books,
     )
     assert once == again
     assert once[-1] == (None, pytest.approx(300_000, rel=0.03))
+
+
+def test_amounts_that_doubles_cannot_hold_come_back_exactly(spark, make_books):
+    lone = [Decimal(amount) for amount in ("99999999999999.99", "1234567890123456.78", "-9999999999999.99")]
+    close_together = [-lone[1] + Decimal(cents) / 100 for cents in range(100)]
+    purchases = [*(document(*row) for row in enumerate(lone)), *(document(3, amount) for amount in close_together * 2)]
+    books = make_books(companies=[company(number, None) for number in range(4)], purchase_docs=purchases)
+    assert rows_of(approx_amount_profile(spark, books)) == [
+        *[(number, 1, *[amount] * 4) for number, amount in enumerate(lone)],
+        (3, 200, *[close_together[place] for place in (99, 49, 89, 98)]),
+    ]
