@@ -122,21 +122,24 @@ def cancelled_sales_rows(spark: SparkSession, source: Source) -> DataFrame:
     """Find the sales entries that a row with the opposite amount cancels, on the same document and date.
 
     Such a pair adds nothing in the end, but a run that falls between its bookings sees only one
-    side; `spans_closing` marks the pairs for which the month's own closing did.
+    side. The nth entry is paired with the nth reversal, and `spans_closing` tells whether the month's
+    own closing fell within any pair. The first and last booking times include rows without a partner.
     """
     amount, booked_at = F.col("amount"), F.col("booked_at")
-    closed_at = closing_time("doc_date")
+    pairs = F.least(F.count_if(amount > 0), F.count_if(amount < 0))
+    in_time = booked_at < closing_time("doc_date")
+    entered, taken_back = (F.least(F.count_if(side & in_time), pairs) for side in (amount > 0, amount < 0))
     return (
         Books(spark, source)["sales_docs"]
         .where(F.col("doc_id").isNotNull() & F.col("doc_date").isNotNull() & (amount != 0))
         .groupBy("company_id", "doc_id", "doc_date", F.abs(amount).alias("cancelled_amount"))
         .agg(
-            F.least(F.count_if(amount > 0), F.count_if(amount < 0)).alias("pairs"),
+            pairs.alias("pairs"),
             F.min(booked_at).alias("first_booked_at"),
             F.max(booked_at).alias("last_booked_at"),
+            (entered != taken_back).alias("spans_closing"),
         )
         .where(F.col("pairs") > 0)
-        .withColumn("spans_closing", (F.col("first_booked_at") < closed_at) & (F.col("last_booked_at") >= closed_at))
     )
 
 

@@ -57,18 +57,18 @@ HAVING count(*) >= 2
 """
 
 CANCELLED_SALES_ROWS = f"""
-WITH sides AS (
-    SELECT company_id, doc_id, doc_date, amount, count(*) AS copies,
-           min(booked_at) AS earliest, max(booked_at) AS latest
+WITH numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY company_id, doc_id, doc_date, amount ORDER BY booked_at) AS nth,
+           min(booked_at) OVER both_signs AS first_booked_at, max(booked_at) OVER both_signs AS last_booked_at,
+           booked_at < {DOC_MONTH} + INTERVAL 1 MONTH + INTERVAL 9 DAY AS in_time
     FROM sales_docs
-    GROUP BY ALL
+    WINDOW both_signs AS (PARTITION BY company_id, doc_id, doc_date, abs(amount))
 )
-SELECT company_id, doc_id, doc_date, plus.amount AS cancelled_amount, least(plus.copies, minus.copies) AS pairs,
-       least(plus.earliest, minus.earliest) AS first_booked_at, greatest(plus.latest, minus.latest) AS last_booked_at,
-       {DOC_MONTH} + INTERVAL 1 MONTH + INTERVAL 9 DAY
-           BETWEEN first_booked_at + INTERVAL 1 MICROSECOND AND last_booked_at AS spans_closing
-FROM sides plus JOIN sides minus USING (company_id, doc_id, doc_date)
+SELECT company_id, doc_id, doc_date, plus.amount AS cancelled_amount, count(*) AS pairs,
+       plus.first_booked_at, plus.last_booked_at, bool_or(plus.in_time <> minus.in_time) AS spans_closing
+FROM numbered plus JOIN numbered minus USING (company_id, doc_id, doc_date, nth)
 WHERE plus.amount > 0 AND minus.amount = -plus.amount
+GROUP BY ALL
 """
 
 MISTYPED_DOCUMENT_DATES = f"""

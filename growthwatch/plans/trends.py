@@ -198,6 +198,7 @@ def sales_trend_fit(
     """Fit a straight line to each company's monthly sales, to find steady growers that never jump.
 
     The covariance is taken from exact sums, so a series without a trend has a slope of exactly 0.
+    One whose totals are all equal has no `r_squared`.
     """
     sales, companies = Books(spark, source).open("sales_docs", "companies")
     x, y, n = month_number("month_start") - month_number(F.lit(months.start)), F.col("total"), F.col("month_count")
@@ -210,7 +211,8 @@ def sales_trend_fit(
             F.sum(x * x).alias("xx"),
             F.sum(y).cast("decimal(22,2)").alias("y"),
             F.sum(x * y).cast("decimal(26,2)").alias("xy"),
-            F.var_pop(y).alias("y_variance"),
+            # Merging partial variances in doubles can leave a trace even where all totals are equal.
+            F.when(F.min(y) < F.max(y), F.var_pop(y)).alias("y_variance"),
         )
         .where(n >= min_months)
     )
