@@ -14,6 +14,7 @@ from growthwatch.operators.totals import monthly_totals
 from growthwatch.plans.office import Office
 from growthwatch.settings import DEFAULT_RUN, Period, Run, shift_month
 from growthwatch.sources.books import Source
+from growthwatch.storage.scratch import stored
 
 
 def _sales_alerts(office: Office, run: Run, *attributes: str) -> DataFrame:
@@ -69,16 +70,18 @@ def alert_driver_documents(
     """Explain each sales alert by its largest documents; `decisive` marks those without which it would vanish."""
     office = Office(spark, source, workspace)
     by_size = Window.partitionBy("company_id").orderBy(F.desc("doc_total"), "doc_id")
+    # As a table, the alerts have a measured size, so Spark can tell when it need not shuffle the other documents.
+    alerting = stored(_sales_alerts(office, run).select("company_id", "previous_total", "current_total"))
+    documents = office.books["sales_docs"].where(dated_in(run.period) & F.col("doc_id").isNotNull())
     largest = (
-        office.books["sales_docs"]
-        .where(dated_in(run.period) & F.col("doc_id").isNotNull())
+        lookup(documents, alerting.select("company_id"), ["company_id"], "left_semi")
         .groupBy("company_id", "doc_id")
         .agg(money_sum_or_zero("amount").alias("doc_total"))
         .withColumn("place", F.row_number().over(by_size))
         .where(F.col("place") <= places)
     )
     decisive = ~reaches(F.col("current_total") - F.col("doc_total"), "previous_total", run.threshold)
-    return largest.join(_sales_alerts(office, run), "company_id").select(
+    return largest.join(alerting, "company_id").select(
         "company_id", "place", "doc_id", "doc_total", "current_total", decisive.alias("decisive")
     )
 

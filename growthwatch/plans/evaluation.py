@@ -13,7 +13,7 @@ from growthwatch.functions.growth import ALERT, NO_HISTORY
 from growthwatch.metrics import METRICS, MONEY_METRICS, PURCHASES
 from growthwatch.operators.companies import is_active, listed
 from growthwatch.operators.evaluation import Rule, with_baselines
-from growthwatch.operators.joins import flag_matches
+from growthwatch.operators.joins import flag_matches, lookup
 from growthwatch.operators.totals import current_totals
 from growthwatch.plans.office import Office
 from growthwatch.settings import DEFAULT_RUN, Period, Run, shift_month
@@ -89,7 +89,7 @@ def unregistered_totals(
     """
     office = Office(spark, source, workspace)
     companies = office.books["companies"]
-    unregistered = companies.join(office.registry(), "tax_id", "left_anti")
+    unregistered = lookup(companies, office.registry().select("tax_id"), ["tax_id"], "left_anti")
     proposed = companies.where(is_active()).select("tax_id").distinct()
     reason = (
         F.when(F.col("tax_id").isNull(), "no_tax_id").when(F.col("proposed"), "awaiting_sync").otherwise("not_active")

@@ -7,12 +7,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from growthwatch.operators import ordering
 from growthwatch.operators.joins import lookup
+from growthwatch.plans import firms
 from growthwatch.plans.alert_review import alert_driver_documents, top_growers_by_state
-from growthwatch.plans.evaluation import growth_evaluation
+from growthwatch.plans.evaluation import growth_evaluation, unregistered_totals
 from growthwatch.plans.history import snapshot_lookup
-from growthwatch.plans.reports import active_headcount
-from tests.builders import company, document, snapshot
+from growthwatch.plans.reports import active_headcount, sales_listing_all_companies
+from growthwatch.sources.books import Books
+from growthwatch.storage.scratch import materialize
+from growthwatch.storage.workspace import Workspace
+from tests.builders import client, company, document, snapshot
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SMALL_PARTITIONS_CAN_BE_SKEWED = {
@@ -76,6 +81,32 @@ def test_a_tax_id_that_many_companies_share_is_split_in_the_evaluation(spark, ma
     assert "skew=true" in final_plan(growth_evaluation(spark, books))
 
 
+@pytest.mark.parametrize("job", [unregistered_totals, firms.client_groups])
+def test_a_hot_tax_id_is_split_against_a_registry_with_changes(
+    spark, make_books, configure, final_plan, workspace, monkeypatch, job
+):
+    configure({**SMALL_PARTITIONS_CAN_BE_SKEWED, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    books = make_books(
+        companies=[company(number, str(number) if number % 2 else "shared") for number in range(8000)],
+        client_registry=[client("shared", phone="1")],
+        sales_docs=[document(1, 5)],
+    )
+    registry, clients = Workspace(spark, workspace).registry, Books(spark, books)["client_registry"]
+    registry.replace(clients)
+    registry.upsert(clients, "second")
+    stored = []
+    monkeypatch.setattr(firms, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    result = job(spark, [{"companies": Books(spark, books)["companies"].repartition(4)}, books], workspace=workspace)
+    assert re.search(r"skew=true\) \[tax_id", final_plan([*stored, result][0]))
+
+
+def test_the_full_listing_stores_its_rows_once(spark, sample_books, monkeypatch):
+    stored = []
+    monkeypatch.setattr(ordering, "materialize", lambda rows: stored.append(rows.columns) or materialize(rows))
+    lines = sales_listing_all_companies(spark, sample_books).select("company_id", "line_no").collect()
+    assert lines == sorted(lines) and sum("amount" in columns for columns in stored) == 1
+
+
 @pytest.mark.parametrize("job", [top_growers_by_state, alert_driver_documents])
 def test_rankings_are_cut_off_before_the_shuffle(spark, sample_books, final_plan, job):
     assert re.search(r"WindowGroupLimit .* Partial", final_plan(job(spark, sample_books)))
