@@ -54,10 +54,14 @@ def percent_text(current: Column, base: Column) -> Column:
     )
 
 
-def alert_row_html(total_type: str) -> Column:
-    """An alert as a table row: company, tax id, name, baseline, current total and growth."""
-    current, base = F.col("current_total"), F.col("base_total")
+def alert_row_html(total_type: str, *, labelled: bool = False) -> Column:
+    """An alert as a table row: company, tax id, name, baseline, current total and growth.
+
+    A labelled row starts with the rule that raised it, and compares with the latest snapshot under either rule.
+    """
+    current, base = F.col("current_total"), F.col("previous_total" if labelled else "base_total")
     cells = [
+        *([F.col("alert_type")] if labelled else []),
         _text(F.col("company_id")),
         escape_html(F.col("tax_id")),
         escape_html(F.col("short_name")),

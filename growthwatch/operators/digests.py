@@ -18,9 +18,10 @@ DOCUMENT_HEAD = """<!DOCTYPE html>
 <h1>%1$s</h1>
 <table>
 <thead>
-<tr><th>Company</th><th>Tax id</th><th>Name</th><th>Baseline</th><th>Current</th><th>Growth</th></tr>
+<tr>%2$s<th>Company</th><th>Tax id</th><th>Name</th><th>Baseline</th><th>Current</th><th>Growth</th></tr>
 </thead>
 <tbody>"""
+RULE_HEADING = "<th>Rule</th>"
 DOCUMENT_FOOT = "</tbody>\n</table>\n</body>\n</html>"
 
 
@@ -28,14 +29,14 @@ def _digest_order(metric: Metric) -> list[Column]:
     return [*metric.report_order(), F.asc("alert_type")]
 
 
-def _rendered(alerts: DataFrame, metric: Metric) -> DataFrame:
-    row_html = alert_row_html(metric.total_type).alias("row_html")
+def _rendered(alerts: DataFrame, metric: Metric, labelled: bool) -> DataFrame:
+    row_html = alert_row_html(metric.total_type, labelled=labelled).alias("row_html")
     return alerts.select("month_start", "current_total", "company_id", "alert_type", row_html)
 
 
-def digest_rows(alerts: DataFrame, metric: Metric) -> DataFrame:
+def digest_rows(alerts: DataFrame, metric: Metric, *, labelled: bool = False) -> DataFrame:
     """Each alert's `row_html` and its `line_no` in the digest."""
-    return number_rows(_rendered(alerts, metric), "line_no", order=_digest_order(metric))
+    return number_rows(_rendered(alerts, metric, labelled), "line_no", order=_digest_order(metric))
 
 
 def digest_pages(alerts: DataFrame, metric: Metric, page_size: int) -> DataFrame:
@@ -51,12 +52,16 @@ def digest_pages(alerts: DataFrame, metric: Metric, page_size: int) -> DataFrame
     )
 
 
-def digest_document(alerts: DataFrame, route: DataFrame, metric: Metric) -> DataFrame:
-    """One HTML document under the route's title, as sorted pieces of text to be written in parallel."""
-    head = F.format_string(DOCUMENT_HEAD, escape_html(F.col("title")))
+def digest_document(alerts: DataFrame, route: DataFrame, metric: Metric, *, labelled: bool = False) -> DataFrame:
+    """One HTML document under the route's title, as sorted pieces of text to be written in parallel.
+
+    A labelled one has a column for the rule, which explains why a company may appear twice.
+    """
+    head = F.format_string(DOCUMENT_HEAD, escape_html(F.col("title")), F.lit(RULE_HEADING if labelled else ""))
     frame = F.array(
         F.struct(F.lit(0).alias("section"), head.alias("row_html")),
         F.struct(F.lit(2).alias("section"), F.lit(DOCUMENT_FOOT).alias("row_html")),
     )
-    pieces = union_all([_rendered(alerts, metric).withColumn("section", F.lit(1)), route.select(F.inline(frame))])
+    body = _rendered(alerts, metric, labelled).withColumn("section", F.lit(1))
+    pieces = union_all([body, route.select(F.inline(frame))])
     return pieces.orderBy("section", *_digest_order(metric)).select("row_html")

@@ -83,15 +83,28 @@ def purchase_audit_lines(
     return monitor.stored(monitor.workspace.audit_log).select("company_id", "line")
 
 
+def _headcount_digest(office: Office, run: Run, rules: list[Rule]) -> DataFrame:
+    monitor = Monitor(office, HEADCOUNT, run, rules)
+    monitor.evaluate()
+    monitor.write_alerts()
+    monitor.write_digest()
+    return digest_rows(monitor.stored(monitor.workspace.alerts), HEADCOUNT, labelled=len(rules) > 1)
+
+
 def headcount_alert_digest(
     spark: SparkSession, source: Source, *, run: Run = DEFAULT_RUN, workspace: str | None = None
 ) -> DataFrame:
     """Write the HTML digest of the headcount alerts without queuing a message, and return its numbered rows."""
-    monitor = Monitor(Office(spark, source, workspace), HEADCOUNT, run)
-    monitor.evaluate()
-    monitor.write_alerts()
-    monitor.write_digest()
-    return digest_rows(monitor.stored(monitor.workspace.alerts), HEADCOUNT).select("line_no", "company_id", "row_html")
+    rows = _headcount_digest(Office(spark, source, workspace), run, [Rule.PREVIOUS])
+    return rows.select("line_no", "company_id", "row_html")
+
+
+def rule_labelled_digest(
+    spark: SparkSession, source: Source, *, run: Run = DEFAULT_RUN, workspace: str | None = None
+) -> DataFrame:
+    """Write one HTML digest of both rules' headcount alerts, in which each row names its rule, and return the rows."""
+    rows = _headcount_digest(Office(spark, source, workspace), run, list(Rule))
+    return rows.select("line_no", "company_id", "alert_type", "row_html")
 
 
 def sales_alert_digest_pages(

@@ -75,6 +75,12 @@ FROM evaluation
 WHERE metric = 'headcount' AND outcome = 'alert'
 """
 
+RULE_LABELLED_DIGEST = f"""
+SELECT row_number() OVER (ORDER BY current_total DESC, company_id, alert_type) AS line_no, company_id, alert_type,
+       '<tr><td>' || alert_type || '</td>' || substr({_row_html("BIGINT")}, length('<tr>') + 1) AS row_html
+FROM ({HEADCOUNT_ALERTS_BOTH_RULES})
+"""
+
 SALES_ALERT_DIGEST_PAGES = f"""
 WITH {EVALUATION},
 paged AS (

@@ -67,7 +67,7 @@ class Monitor:
         if self.rules:
             steps.append(self.hand_off)
         if save is not Save.NONE:
-            steps.append(self.import_history)
+            steps.append(partial(self.office.import_history, self.metric))
         run_together(self.office.spark, steps)
         self.save(save)
 
@@ -124,7 +124,8 @@ class Monitor:
             logger.warning("%s has %d alerts but no route, so no message is queued", self.metric.name, alert_count)
             return None
         digest = self.workspace.digest(self.metric.name, self.run.run_id)
-        write_once(digest, self._alert_settings, digest_document(found, route, self.metric).write.text)
+        document = digest_document(found, route, self.metric, labelled=len(self.rules) > 1)
+        write_once(digest, self._alert_settings, document.write.text)
         return route.withColumns(
             {
                 "recipients": F.array_compact("recipients"),
@@ -139,12 +140,6 @@ class Monitor:
         if not self._has_stored(self.workspace.outbox) and (message := self.write_digest()) is not None:
             self.workspace.outbox.add_run(self.metric.name, self.run.run_id, self._alert_settings, lambda: message)
 
-    def import_history(self) -> None:
-        """Copy the books' snapshots into the workspace, unless it has a history of its own by now."""
-        if not self.workspace.history.has_metric(self.metric.name):
-            snapshots = self.office.history([self.metric])
-            self.workspace.history.add_run(self.metric.name, IMPORTED_RUN, {}, lambda: snapshots)
-
     def save(self, save: Save) -> None:
         """Append the chosen totals to the stored history, at the run time."""
         if save is Save.NONE:
@@ -160,7 +155,7 @@ class Monitor:
                 rows = registered(rows, self.office.registry())
             return new_snapshots(rows, self.metric, wall_clock(self.run.run_time))
 
-        self.import_history()
+        self.office.import_history(self.metric)
         settings = self._alert_settings if save is Save.ALERTED else self._settings
         self.workspace.history.add_run(self.metric.name, self.run.run_id, {**settings, "save": save.value}, snapshots)
 

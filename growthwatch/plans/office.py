@@ -12,7 +12,7 @@ from growthwatch.operators.companies import listed, with_state
 from growthwatch.operators.evaluation import evaluate
 from growthwatch.operators.joins import union_all
 from growthwatch.operators.registry import client_batch
-from growthwatch.operators.snapshots import as_history
+from growthwatch.operators.snapshots import IMPORTED_RUN, as_history
 from growthwatch.operators.totals import current_totals
 from growthwatch.settings import Run
 from growthwatch.sources.books import Books, Source
@@ -52,6 +52,12 @@ class Office:
         tables = self.books.open(*[metric.snapshot_table for metric in given])
         return union_all([*map(as_history, tables, given), *[own.read_metric(metric.name) for metric in stored]])
 
+    def import_history(self, metric: Metric) -> None:
+        """Copy the books' snapshots into the workspace, unless it has a history of its own by now."""
+        if not self.workspace.history.has_metric(metric.name):
+            snapshots = self.history([metric])
+            self.workspace.history.add_run(metric.name, IMPORTED_RUN, {}, lambda: snapshots)
+
     def evaluation(self, metrics: Sequence[Metric], run: Run, *attributes: str) -> DataFrame:
         """The listed companies' totals compared with their baselines, with any further company columns named."""
         self.books.open("companies", *[name for m in metrics for name in (m.snapshot_table, *m.measured_tables)])

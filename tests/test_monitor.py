@@ -84,6 +84,17 @@ def test_a_digest_written_by_many_tasks_is_one_ordered_document(spark, sample_bo
     assert not stored.outbox.folder.exists()
 
 
+def test_a_digest_of_several_rules_names_the_rule_of_each_row(spark, make_books, workspace, stored):
+    history = [snapshot("T1", 2, "2025-02-10"), snapshot("T1", 8), snapshot("T2", 1)]
+    companies, employees = [company(1, "T1"), company(2, "T2")], [*staff(1, 4), *staff(2, 2)]
+    books = make_books(companies=companies, employees=employees, headcount_snapshots=history)
+    rows = rows_of(alerts.rule_labelled_digest(spark, books, workspace=workspace))
+    assert [row[:3] for row in rows] == [(1, 1, "first"), (2, 2, "first"), (3, 2, "previous")]
+    assert re.findall("<td>(.*?)</td>", rows[0][3]) == ["first", "1", "T1", "Shop 1", "8", "4", "-50.00%"]
+    head, body, _ = re.split("</?tbody>\n", joined_text(stored.digest("headcount", RUN_ID).path))
+    assert "<tr><th>Rule</th>" in head and body == "".join(f"{row[3]}\n" for row in rows)
+
+
 def test_without_alerts_there_is_no_message_but_the_totals_are_saved(spark, books, workspace, stored):
     cycles.purchase_cycle(spark, books, run=replace(DEFAULT_RUN, threshold="0.2001"), workspace=workspace)
     assert not stored.outbox.folder.exists() and not stored.digest("purchases", RUN_ID).exists()
