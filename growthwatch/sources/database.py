@@ -3,20 +3,30 @@
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_right
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from datetime import timedelta
-from itertools import pairwise
+from functools import partial
+from itertools import accumulate, pairwise
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
+from growthwatch.errors import InvalidParameter
 from growthwatch.functions.dates import dated_in, instant_in, wall_clock_in
 from growthwatch.settings import Period
 from growthwatch.sources.schemas import SCHEMAS, Schema, checked
 
 _JDBC_OPTIONS = {"fetchsize": "10000", "batchsize": "10000"}
+# One company may hold much of these tables, so they are not divided by their first column as others are.
+SPLIT_COLUMNS = {
+    "purchase_docs": "doc_date",
+    "sales_docs": "doc_date",
+    "employees": "employee_id",
+    "employee_leaves": "employee_id",
+}
 
 
 def _jvm_zone(spark: SparkSession) -> str | None:
@@ -29,23 +39,26 @@ def _jvm_zone(spark: SparkSession) -> str | None:
     return None if zone == "Z" else zone
 
 
+def _same_key(columns: Schema, keys: Sequence[str], left: str, right: str) -> str:
+    values = [f"{left}.{key} = {right}.{key}" for key in keys]
+    # SQL comparisons may ignore trailing spaces, so the lengths of texts are compared as well.
+    lengths = [f"LENGTH({left}.{key}) = LENGTH({right}.{key})" for key in keys if columns[key] == "string"]
+    return " AND ".join(values + lengths)
+
+
+def _between_cuts(column: str, cuts: Sequence[str]) -> list[str] | None:
+    """Conditions of which every value, even null, meets exactly one."""
+    if not cuts:
+        return None
+    between = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
+    return [f"{column} < {cuts[0]} OR {column} IS NULL", *between, f"{column} >= {cuts[-1]}"]
+
+
 def _upsert_statements(
     target: str, staging: str, columns: Schema, keys: Sequence[str], overwrite: Sequence[str]
 ) -> Iterator[str]:
     """The SQL that applies a staging table. It avoids MERGE, which in Derby skips check constraints."""
-
-    def same_key(left: str, right: str) -> str:
-        values = [f"{left}.{key} = {right}.{key}" for key in keys]
-        # SQL comparisons may ignore trailing spaces, so the lengths of texts are compared as well.
-        lengths = [f"LENGTH({left}.{key}) = LENGTH({right}.{key})" for key in keys if columns[key] == "string"]
-        return " AND ".join(values + lengths)
-
-    yield f"CREATE INDEX {staging}_key ON {staging} ({', '.join(keys)})"
-    # A task that committed its rows and was then run again has staged them twice.
-    yield (
-        f"DELETE FROM {staging} later WHERE EXISTS (SELECT 1 FROM {staging} earlier "
-        f"WHERE {same_key('earlier', 'later')} AND earlier.load_order < later.load_order)"
-    )
+    same_key = partial(_same_key, columns, keys)
     if overwrite:
         its_new_row = f"FROM {staging} incoming WHERE {same_key('incoming', 'known')}"
         assignments = ", ".join(f"{column} = (SELECT incoming.{column} {its_new_row})" for column in overwrite)
@@ -66,12 +79,18 @@ class Database:
         tables: The database's own name for each table that it calls differently. For reading this can
             also be an aliased subquery that renames and casts columns.
         connections: The most connections that one read or write opens at a time.
+        split_by: For any table, the date, whole-number or text column by which to divide it among the connections.
     """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     tables: Mapping[str, str] = field(default_factory=dict)
     connections: int = 8
+    split_by: Mapping[str, str] = field(default_factory=dict)
+
+    def name_of(self, table: str) -> str:
+        """What the database calls one of our tables."""
+        return self.tables.get(table, table)
 
     def has_table(self, spark: SparkSession, table: str) -> bool:
         if table in self.tables:
@@ -83,16 +102,21 @@ class Database:
                 return matches.next()
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """The whole table, checked against its declared schema and read in ranges of its first column."""
+        """The whole table, checked against its declared schema and divided evenly among the connections."""
         undivided = self._scan(spark, table)
-        column, data_type = next(iter(SCHEMAS[table].items()))
-        if data_type == "string":
-            return self._scan(spark, table, predicates=self._digit_ranges(column))
-        query = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {self._name(table)}) bounds"
-        low, high = spark.read.jdbc(self.url, query, properties=self._options()).first()
-        if low is None:
-            return undivided
-        return self._scan(spark, table, **self._ranges(column, low, high))
+        column = {**SPLIT_COLUMNS, **self.split_by}.get(table, undivided.columns[0])
+        parts = range(1, self.connections)
+        match SCHEMAS[table].get(column):
+            case "date":
+                predicates = _between_cuts(column, self._date_cuts(spark, table, column))
+            case "string":
+                predicates = _between_cuts(column, [f"'{part * 10_000 // self.connections:04d}'" for part in parts])
+            case "int" | "bigint":
+                # Unlike ranges, remainders are not thrown by gaps or by one very large id.
+                predicates = _between_cuts(f"{{fn MOD(ABS({column}), {self.connections})}}", list(map(str, parts)))
+            case _:
+                raise InvalidParameter(f"{table} has no date, whole-number or text column {column} to be divided by")
+        return self._scan(spark, table, predicates=predicates) if predicates else undivided
 
     def read_period(self, spark: SparkSession, table: str, period: Period) -> DataFrame:
         """The documents dated in the period, read in ranges of days. The database does the filtering."""
@@ -105,25 +129,44 @@ class Database:
             times = [name for name, data_type in rows.dtypes if data_type == "timestamp_ntz"]
             rows = rows.withColumns({name: instant_in(zone, name) for name in times})
         options = self._options(numPartitions=str(self.connections))
-        rows.write.jdbc(self.url, self._name(table), mode="append", properties=options)
+        rows.write.jdbc(self.url, self.name_of(table), mode="append", properties=options)
 
     def upsert(self, rows: DataFrame, table: str, keys: Sequence[str], overwrite: Sequence[str] = ()) -> None:
         """Insert the rows whose key is new and overwrite the named columns of the others, all or nothing.
 
         The executors load a staging table, and one transaction applies it to the target.
         """
-        spark, target, staging = rows.sparkSession, self._name(table), f"staging_{uuid.uuid4().hex}"
+        spark, target = rows.sparkSession, self.name_of(table)
+        with self.staged(rows, table, keys) as staging:
+            self.execute(spark, *_upsert_statements(target, staging, dict(rows.dtypes), keys, overwrite))
+
+    @contextmanager
+    def staged(self, rows: DataFrame, table: str, keys: Sequence[str]) -> Iterator[str]:
+        """The name of a temporary table with this one's column types, into which the executors have loaded the rows."""
+        spark, staging = rows.sparkSession, f"staging_{uuid.uuid4().hex}"
         self.execute(
             spark,
-            f"CREATE TABLE {staging} AS SELECT {', '.join(rows.columns)} FROM {target} WITH NO DATA",
+            f"CREATE TABLE {staging} AS SELECT {', '.join(rows.columns)} FROM {self.name_of(table)} WITH NO DATA",
             f"ALTER TABLE {staging} ADD COLUMN load_order BIGINT GENERATED ALWAYS AS IDENTITY",
         )
         try:
             self.append(rows, staging)
-            self.execute(spark, *_upsert_statements(target, staging, dict(rows.dtypes), keys, overwrite))
+            same_key = _same_key(dict(rows.dtypes), keys, "earlier", "later")
+            # A task that committed its rows and was then run again has staged them twice.
+            self.execute(
+                spark,
+                f"CREATE INDEX {staging}_key ON {staging} ({', '.join(keys)})",
+                f"DELETE FROM {staging} later WHERE EXISTS "
+                f"(SELECT 1 FROM {staging} earlier WHERE {same_key} AND earlier.load_order < later.load_order)",
+            )
+            yield staging
         finally:
             self.execute(spark, f"DROP TABLE {staging}")
 
+    def fetch(self, spark: SparkSession, query: str) -> list[Row]:
+        """The result of a query that is known to have few rows."""
+        return spark.read.jdbc(self.url, f"({query}) answer", properties=self._options()).collect()
+
     def execute(self, spark: SparkSession, *statements: str) -> None:
         """Run the statements in one transaction, which is rolled back if any of them fails."""
         with self._connection(spark) as connection, closing(connection.createStatement()) as cursor:
@@ -149,16 +192,13 @@ class Database:
     def _scan(self, spark: SparkSession, table: str, predicates: list[str] | None = None, **options: str) -> DataFrame:
         zone = _jvm_zone(spark)
         properties = self._options(preferTimestampNTZ=str(zone is None), **options)
-        rows = spark.read.jdbc(self.url, self._name(table), predicates=predicates, properties=properties)
+        rows = spark.read.jdbc(self.url, self.name_of(table), predicates=predicates, properties=properties)
         rows = rows.toDF(*[name.lower() for name in rows.columns])
         if zone:
             instants = [name for name, data_type in rows.dtypes if data_type == "timestamp"]
             rows = rows.withColumns({name: wall_clock_in(zone, name) for name in instants})
         return checked(table, rows)
 
-    def _name(self, table: str) -> str:
-        return self.tables.get(table, table)
-
     def _options(self, **extra: str) -> dict[str, str]:
         return {**_JDBC_OPTIONS, **self.properties, **extra}
 
@@ -170,10 +210,11 @@ class Database:
             "numPartitions": str(self.connections),
         }
 
-    def _digit_ranges(self, column: str) -> list[str] | None:
-        """Conditions that every text meets exactly once, and that divide strings of digits evenly."""
-        cuts = [f"'{step * 10_000 // self.connections:04d}'" for step in range(1, self.connections)]
-        if not cuts:
-            return None
-        between = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
-        return [f"{column} < {cuts[0]} OR {column} IS NULL", *between, f"{column} >= {cuts[-1]}"]
+    def _date_cuts(self, spark: SparkSession, table: str, column: str) -> list[str]:
+        """Dates with about equally many rows between them. The counts behind them are bounded by the calendar."""
+        query = f"SELECT {column}, COUNT(*) AS row_count FROM {self.name_of(table)} WHERE {column} IS NOT NULL"
+        days = sorted(self.fetch(spark, f"{query} GROUP BY {column}"))
+        reached = list(accumulate(count for _, count in days))
+        targets = [part * reached[-1] // self.connections for part in range(1, self.connections) if days]
+        places = {bisect_right(reached, target) for target in targets}
+        return [f"{{d '{days[place][0]}'}}" for place in sorted(places - {0})]

@@ -10,15 +10,20 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from growthwatch.errors import MissingInput, SchemaMismatch
+from growthwatch.errors import InvalidParameter, MissingInput, RunConflict, SchemaMismatch
 from growthwatch.metrics import SALES
 from growthwatch.plans.cycles import sales_snapshot_load
-from growthwatch.plans.database import database_purchase_extract, database_registry_upsert, database_snapshot_publish
+from growthwatch.plans.database import (
+    database_history_publish,
+    database_purchase_extract,
+    database_registry_upsert,
+    database_snapshot_publish,
+)
 from growthwatch.plans.history import snapshot_baselines
 from growthwatch.plans.registry_sql import REGISTRY_SYNC, REGISTRY_SYNC_KEEP_PHONE
 from growthwatch.plans.reports import monthly_purchase_report
 from growthwatch.plans.reports_sql import MONTHLY_PURCHASE_REPORT
-from growthwatch.settings import DEFAULT_RUN, Period
+from growthwatch.settings import DEFAULT_RUN, Period, Run
 from growthwatch.sources.books import Books
 from growthwatch.sources.database import Database
 from tests.builders import client, company, document, snapshot
@@ -36,13 +41,14 @@ COLUMNS = {
 
 @pytest.fixture
 def database_with(spark):
-    """Load one table of a source folder into a new database."""
+    """Load tables of a source folder into a new database."""
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
 
-    def load(books, table):
+    def load(books, *tables):
         database = Database(f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true", connections=3)
-        database.execute(spark, f"CREATE TABLE {table} ({COLUMNS[table]})")
-        database.append(Books(spark, books)[table], table)
+        for table in tables:
+            database.execute(spark, f"CREATE TABLE {table} ({COLUMNS[table]})")
+            database.append(Books(spark, books)[table], table)
         return database
 
     return load
@@ -139,20 +145,63 @@ def test_a_failed_upsert_leaves_the_registry_as_it_was(spark, make_books, databa
     assert table_names(spark, database) == ["client_registry"]
 
 
-def test_published_snapshots_keep_their_order_and_are_added_once(spark, make_books, database_with, workspace):
+def test_a_hot_company_is_read_over_all_connections(spark, make_books, database_with):
+    days = [*(f"2026-02-{day:02}" for day in range(1, 28)), "2016-01-01", "2036-01-01", None]
+    purchases = [document(number, 1, day) for day in days for number in (57, 57, 58, 2**62 + 1)]
+    books = make_books(purchase_docs=purchases)
+    database = database_with(books, "purchase_docs")
+
+    def rows_by_connection(**split_by):
+        rows = replace(database, split_by=split_by).read(spark, "purchase_docs")
+        assert_matches_sql(rows, books, "FROM purchase_docs")
+        return rows_of(rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(F.col("company_id") == 57)))
+
+    assert rows_by_connection() == [(0, 40, 20), (1, 40, 20), (2, 40, 20)]
+    assert rows_by_connection(purchase_docs="company_id") == [(0, 60, 60), (1, 30, 0), (2, 30, 0)]
+    with pytest.raises(InvalidParameter, match="amount"):
+        rows_by_connection(purchase_docs="amount")
+
+
+@pytest.fixture
+def publishing(spark, make_books, database_with):
+    """Books, and a database whose registry lacks one of their clients."""
     books = make_books(
-        companies=[company(1, "T1"), company(2, "T1")],
-        client_registry=[client("T1")],
-        sales_docs=[document(1, None), document(2, 30)],
+        companies=[company(1, "T1"), company(2, "T1"), company(3, "T3"), company(4, "T1 ")],
+        client_registry=[client("T1"), client("T3")],
+        sales_docs=[document(1, None), document(2, 30), document(3, 5), document(4, 5)],
         sales_snapshots=[snapshot("T1", 10)],
     )
-    database = database_with(books, "sales_snapshots")
+    database = database_with(books, "sales_snapshots", "client_registry")
+    database.execute(spark, "DELETE FROM client_registry WHERE tax_id = 'T3'")
+    return books, database
+
+
+def test_a_run_is_published_once_whatever_stops_or_repeats(spark, publishing, monkeypatch):
+    (books, database), append = publishing, Database.append
+    monkeypatch.setattr(Database, "append", lambda target, rows, table: append(target, rows.union(rows), table))
+
+    def publish(run=DEFAULT_RUN):
+        table = database_snapshot_publish(spark, books, database=database, metric=SALES, run=run)
+        return rows_of(table, "tax_id", "seq", "total", "appended")
+
+    database.execute(spark, "ALTER TABLE sales_snapshots ADD CONSTRAINT refuses_one CHECK (total <> 30)")
+    with pytest.raises(Py4JJavaError, match="REFUSES_ONE"):
+        publish()
+    database.execute(spark, "ALTER TABLE sales_snapshots DROP CONSTRAINT refuses_one")
+    assert publish() == publish() == [("T1", 1, 10, False), ("T1", 2, None, True), ("T1", 3, 30, True)]
+    assert [row[3] for row in publish(Run(DEFAULT_RUN.run_time, run_id="second"))] == [False] * 3 + [True] * 2
+    with pytest.raises(RunConflict, match="new run id"):
+        publish(Run(datetime(2026, 4, 10), run_id="second"))
+
+
+def test_published_history_keeps_its_order_and_is_added_once(spark, publishing, workspace):
+    books, database = publishing
     request = {"database": database, "metric": SALES, "run_id": DEFAULT_RUN.run_id, "workspace": workspace}
     with pytest.raises(MissingInput, match=DEFAULT_RUN.run_id):
-        database_snapshot_publish(spark, **request)
-    sales_snapshot_load(spark, [database, books], workspace=workspace)
+        database_history_publish(spark, **request)
+    sales_snapshot_load(spark, books, workspace=workspace)
     for _ in range(2):
-        database_snapshot_publish(spark, **request)
+        database_history_publish(spark, **request)
     baselines = snapshot_baselines(spark, database)
     assert rows_of(baselines, "first_total", "latest_total", "snapshot_count") == [(10, 30, 3)]
 
