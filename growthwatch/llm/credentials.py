@@ -52,6 +52,7 @@ def _looks_random(word: str) -> bool:
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _HOST = r"[a-z0-9][a-z0-9.-]*[a-z0-9](?::[0-9]+)?"
 _SERVICES = "postgres|postgresql|mysql|mariadb|sqlserver|mongodb|mongodb[+]srv|rediss?|amqps?|s?ftp|ssh|ldaps?|smtps?"
+_PASSWORD_KEYS = "password|passwd|passphrase|pass|pwd|pin"
 _ACCOUNT_KEYS = "user|user_?name|user_?id|uid|login|client_?id|app_?id|account_?(?:id|sid|name)|key_?id"
 
 # Where weak candidates overlap, the earlier detector wins.
@@ -72,7 +73,7 @@ DETECTORS = (
     Detector("api_host", ENDPOINT, rf"(?i)https?://(api[.-]{_HOST})"),
     Detector("named_host", ENDPOINT, rf"(?i)(?:\b|_)(?:host|hostname|server|endpoint|url){_IS}(?:https?://)?({_HOST})"),
     Detector("account", IDENTIFIER, rf"(?i)(?:\b|_)(?:{_ACCOUNT_KEYS}){_IS}([a-z0-9][a-z0-9_.@-]+[a-z0-9])"),
-    Detector("short_password", SECRET, rf"""(?i)(?:\b|_)(?:password|passwd|passphrase|pass|pwd|pin){_IS}([^\s"',;\[]{{3,}})"""),
+    Detector("short_password", SECRET, rf"""(?i)(?:\b|_)(?:{_PASSWORD_KEYS}){_IS}([^\s"',;\[]{{3,}})"""),
     Detector("random_word", SECRET, r"([A-Za-z0-9+/_-]{20,}={0,2})", accepts=_looks_random),
 )
 
@@ -159,12 +160,15 @@ def credential_parts(text: Column | str, *, detectors: Sequence[Detector] = DETE
     return apply_to_texts(lambda texts: pa.array(_scan(texts, detectors, reach), pa.list_(_PART)), text, _PARTS_TYPE)
 
 
-def scan_credentials(documents: DataFrame, *, detectors: Sequence[Detector] = DETECTORS, reach: int = REACH) -> DataFrame:
+def scan_credentials(
+    documents: DataFrame, *, detectors: Sequence[Detector] = DETECTORS, reach: int = REACH
+) -> DataFrame:
     """Each row's `doc_id` and `parts`, which tell where credentials are without repeating them.
 
     Clean, empty and null texts have an empty array, and a repeated row is repeated in the result.
     """
-    return texts_of(documents).select("doc_id", credential_parts("text", detectors=detectors, reach=reach).alias("parts"))
+    parts = credential_parts("text", detectors=detectors, reach=reach)
+    return texts_of(documents).select("doc_id", parts.alias("parts"))
 
 
 def redact_credentials(
@@ -174,7 +178,7 @@ def redact_credentials(
     reach: int = REACH,
     placeholder: str = PLACEHOLDER,
 ) -> DataFrame:
-    """The documents with a placeholder for each reported part, or run of overlapping parts. Other texts stay as they are."""
+    """The documents with a placeholder for each reported part, or run of overlapping parts. Nothing else changes."""
 
     def redact(texts: pa.Array) -> pa.Array:
         found = zip(texts, _scan(texts, detectors, reach))

@@ -135,5 +135,6 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, *, k: int = 10) -> DataF
 
     # One more is searched for, because it may be the query itself.
     search = partial(_search, k=k + 1)
-    found = search_in_blocks(prepared(codes), prepared(queries), search, k=k, shard_rows=SHARD_ROWS, block_rows=BLOCK_ROWS)
+    sides = prepared(codes), prepared(queries)
+    found = search_in_blocks(*sides, search, k=k, shard_rows=SHARD_ROWS, block_rows=BLOCK_ROWS)
     return found.select("query_id", "rank", "vec_id", F.col("score").cast("int").alias("distance"))

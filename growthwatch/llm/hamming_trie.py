@@ -67,10 +67,10 @@ class _Forest:
         """The pairs one level down, which cover the same pairs of leaves. The higher node of a pair is opened."""
         alone, a, b = a[a == b], a[a != b], b[a != b]
         higher = np.where(self.height[a] >= self.height[b], a, b)
-        other = a + b - higher
+        other, left, right = a + b - higher, self.left[alone], self.right[alone]
         return (
-            np.concatenate([self.left[alone], self.right[alone], self.left[alone], self.left[higher], self.right[higher]]),
-            np.concatenate([self.left[alone], self.right[alone], self.right[alone], other, other]),
+            np.concatenate([left, right, left, self.left[higher], self.right[higher]]),
+            np.concatenate([left, right, right, other, other]),
         )
 
 

@@ -157,7 +157,8 @@ def pack_documents(
 
     rows = texts_of(documents).sortWithinPartitions("doc_id", "text")
     placed = map_batches(rows, lambda batches: _pack_partition(examples(batches), limits), _PLACED_SCHEMA)
-    return _with_unique_sequence_ids(placed).withColumnsRenamed({"example_id": "doc_id", "example_tokens": "doc_tokens"})
+    names = {"example_id": "doc_id", "example_tokens": "doc_tokens"}
+    return _with_unique_sequence_ids(placed).withColumnsRenamed(names)
 
 
 def _concatenated(parts: Column) -> Column:

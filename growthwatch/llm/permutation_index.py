@@ -61,12 +61,13 @@ class InvertedFiles:
         self._bounds = offsets_of(np.bincount(prefixes.ravel(), minlength=pivots))
 
     def footrule(self, prefix: np.ndarray) -> np.ndarray:
-        """Spearman's footrule from a prefix to each row's. A pivot that one of them lacks counts as just past its end."""
+        """Spearman's footrule from a prefix to each row's. A pivot that one lacks counts as just past its end."""
         sizes = self._bounds[prefix + 1] - self._bounds[prefix]
         postings, own = ranges(self._bounds[prefix], sizes), np.repeat(np.arange(self._prefix, dtype=np.int16), sizes)
         # Prefixes with nothing in common are furthest apart, and each shared pivot takes this much off.
         savings = 2.0 * (self._prefix - np.maximum(own, self._positions[postings]))
-        return self._prefix * (self._prefix + 1) - np.bincount(self._rows[postings], savings, self._count).astype(np.int64)
+        saved = np.bincount(self._rows[postings], savings, self._count).astype(np.int64)
+        return self._prefix * (self._prefix + 1) - saved
 
 
 def _rerank(query: np.ndarray, vectors: np.ndarray, order: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

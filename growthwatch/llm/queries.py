@@ -52,10 +52,11 @@ def packed_pieces(spark: SparkSession, source: str, tokenizer_folder: str | None
 
 def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     """How much of each document lies in repeats of 200 bytes or more, and a digest of the rest."""
+    removed = F.aggregate("spans", F.lit(0), lambda total, span: total + (span.end - span.start))
     return find_repeats(read_table(spark, source, "documents")).select(
         "doc_id",
         "n_bytes",
-        F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.start).alias("n_removed"),
+        removed.cast("bigint").alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
@@ -82,7 +83,8 @@ def language_model_scores(spark: SparkSession, source: str, model_folder: str |
     """Every document's score under a trigram model of six sevenths of them, which is kept if a folder is named."""
     documents = read_table(spark, source, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
-    model = LanguageModel.train(documents.where(~held_out), model_folder or (new_temporary_folder(spark) / "model").path)
+    model_folder = model_folder or (new_temporary_folder(spark) / "model").path
+    model = LanguageModel.train(documents.where(~held_out), model_folder)
     return model.score(documents).select(
         "doc_id",
         held_out.alias("held_out"),

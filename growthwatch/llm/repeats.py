@@ -68,14 +68,16 @@ def _fragments(data: np.ndarray, offsets: np.ndarray, window: int, anchor_bytes:
     for begin in range(0, len(data) - window + 1, WINDOWS_AT_A_TIME):
         hashes = data[begin : begin + WINDOWS_AT_A_TIME + window - 1].astype(np.uint64)
         anchors = _over_spans(_over_spans(hashes, anchor_bytes, _hash_pair), choices, np.minimum)
-        texts = offsets[np.searchsorted(offsets, begin, "right") - 1 : np.searchsorted(offsets, begin + len(anchors)) + 1]
+        low, high = np.searchsorted(offsets, [begin + 1, begin + len(anchors)])
+        texts = offsets[low - 1 : high + 1]
         first, end = np.maximum(texts[:-1] - begin, 0), np.minimum(texts[1:] - begin - window + 1, len(anchors))
         windows = ranges(first, np.maximum(end - first, 0))
         is_start = starts_run(anchors[windows], owners_of(np.maximum(end - first, 0)))
         # Periodic text keeps its anchor for ever, and is cut as well.
         starts = np.flatnonzero(places_in_runs(is_start) % choices == 0)
         positions = begin + windows[starts]
-        yield [anchors[windows[starts]].view(np.int64), positions, positions + np.diff(starts, append=len(windows)) + window - 1]
+        ends = positions + np.diff(starts, append=len(windows)) + window - 1
+        yield [anchors[windows[starts]].view(np.int64), positions, ends]
 
 
 def _describe_fragments(batches: Iterator[pa.RecordBatch], window: int, anchor_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -125,7 +127,7 @@ def _distinct_fragments(candidates: DataFrame, texts: DataFrame) -> DataFrame:
         return fragment.withField("text", F.substring("text", fragment.place.start + 1, fragment.place.length))
 
     fetched = texts.join(wanted, "key").select(F.inline(F.transform("wanted", cut_out)))
-    return fetched.select(F.col("digest").alias("key"), "copies", "text", "place.anchor", "place.crowded", "place.length")
+    return fetched.selectExpr("digest AS key", "copies", "text", "place.anchor", "place.crowded", "place.length")
 
 
 def _repeats_in_shard(shard: pa.Table, window: int) -> pa.Table:

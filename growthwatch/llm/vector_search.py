@@ -11,12 +11,14 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from growthwatch.errors import InvalidParameter
 from growthwatch.llm.tasks import shard_count, shard_of, ship_library
 
+_CELL = ["width", "shard", "block"]
+
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
     """The `vec_id` and `embedding` of rows with an id and a vector of finite numbers that are not all zero."""
@@ -58,17 +60,17 @@ def search_in_blocks(
     schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+    def dealt(side: DataFrame, own: str, other: str) -> GroupedData:
         copies = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(counts[other] - 1)))
         side = side.withColumn(own, shard_of(counts[own], "vec_id")).withColumn(other, copies)
-        return side.repartition(partitions, "width", "shard", "block")
+        return side.repartition(partitions, *_CELL).groupBy(*_CELL)
 
     def search_cell(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return search(shard.sort_by("vec_id"), block).cast(schema) if len(shard) and len(block) else schema.empty_table()
+        if not len(shard) or not len(block):
+            return schema.empty_table()
+        return search(shard.sort_by("vec_id"), block).cast(schema)
 
-    shards, blocks = (
-        side.groupBy("width", "shard", "block") for side in (dealt(rows, "shard", "block"), dealt(queries, "block", "shard"))
-    )
+    shards, blocks = dealt(rows, "shard", "block"), dealt(queries, "block", "shard")
     found = shards.cogroup(blocks).applyInArrow(search_cell, "query_id bigint, vec_id bigint, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     ranked = found.where(F.col("query_id") != F.col("vec_id")).select("query_id", rank.alias("rank"), "vec_id", "score")

@@ -72,7 +72,7 @@ class WordProfile:
 
 @dataclass(frozen=True)
 class Labeller:
-    """Votes on a measure: keep at `good` or better, reject at `bad` or worse. It abstains on texts that are too short."""
+    """Given enough words, votes to keep where a measure is `good` or better, and to reject at `bad` or worse."""
 
     name: str
     measure: Callable[[WordProfile], np.ndarray]

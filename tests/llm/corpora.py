@@ -15,9 +15,9 @@ ODD_TEXTS = [
     "one",
     "Two  WORDS",
     " three little words\n",
-    "ÄÖÜ İstanbul ΣΟΦΟΣ straße, naïvé ́cafe.",
-    "no break   and　 wide \n spaces\u0085 here\x1c \x00nul",
-    "日本語のテキスト。 😀😀 👩‍👧 �",
+    "ÄÖÜ İstanbul ΣΟΦΟΣ straße, naïve\u0301 \u0301cafe.",
+    "no\u00a0break \u00a0 and\u3000 wide\u2003\n spaces\u0085 here\x1c \x00nul",
+    "日本語のテキスト。 😀😀 👩\u200d👧 \ufffd",
     "It's 2.50, they'll say... <|endoftext|> x.,y a'.'s",
     "a" * 3000,
     "line\r\nline\n\n\n   \n",
@@ -38,7 +38,7 @@ def prose(words: int, seed: int) -> str:
     return " ".join(word() for _ in range(words))
 
 
-def documents_of(spark: SparkSession, texts: Sequence[str | None], ids: Sequence[int | None] | None = None) -> DataFrame:
+def documents_of(spark: SparkSession, texts: Sequence, ids: Sequence[int | None] | None = None) -> DataFrame:
     """A table of documents that also has a row without an id, and columns with clashing names."""
     rows = [*zip(range(len(texts)) if ids is None else ids, texts), (None, "a row without an id")]
     table = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(3)

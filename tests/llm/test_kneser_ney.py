@@ -73,7 +73,7 @@ def test_the_report_on_the_sample(spark, sample_books, sample_texts):
     held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id in sample_texts}
     textbook = KneserNey([text for doc_id, text in sample_texts.items() if not held_out[doc_id]], 3)
     total = textbook.words.total()
-    expected = [(doc_id, held_out[doc_id], total, *textbook.score(text)) for doc_id, text in sorted(sample_texts.items())]
+    expected = [(n, held_out[n], total, *textbook.score(text)) for n, text in sorted(sample_texts.items())]
     columns = ["doc_id", "held_out", "train_tokens", "n_tokens", "n_known", "base_score", "score"]
     found = rows_of(queries.language_model_scores(spark, sample_books), *columns)
     assert np.array(found) == pytest.approx(np.array(expected), rel=1e-10)

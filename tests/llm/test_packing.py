@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 import zlib
 from collections import defaultdict
+from dataclasses import astuple
 from itertools import accumulate
 
 import numpy as np
@@ -66,13 +67,14 @@ def test_every_limit_holds_and_the_tightest_is_well_used(spark, limits):
     examples = grouped(pieces, "example_id", "start")
     assert {n: ids_of(own) for n, own in examples.items()} == {n: list(range(len(m))) for n, m in enumerate(masks)}
     assert all(piece.loss_tokens == sum(masks[piece.example_id][piece.start :][: piece.length]) for piece in pieces)
-    needs = [sum(map(len, masks)) / limits.tokens, len(masks) / limits.segments, sum(map(sum, masks)) / limits.loss_tokens]
+    needs = np.divide([sum(map(len, masks)), len(masks), sum(map(sum, masks))], astuple(limits))
     assert len({piece.sequence_id for piece in pieces}) <= 1.08 * max(needs)
 
 
 def test_odd_long_and_repeated_documents(spark, byte_tokenizer):
     texts = [*ODD_TEXTS, prose(100_000, 1)]
-    pieces = pack_documents(documents_of(spark, [*texts, "twice", "twice"], [*range(len(texts)), 99, 99]), byte_tokenizer).collect()
+    documents = documents_of(spark, [*texts, "twice", "twice"], [*range(len(texts)), 99, 99])
+    pieces = pack_documents(documents, byte_tokenizer).collect()
     assert_within(pieces, Limits())
     *expected, twice = library_ids(byte_tokenizer, [*texts, "twice"])
     found = {doc_id: ids_of(own) for doc_id, own in grouped(pieces, "doc_id", "start").items()}
@@ -83,7 +85,8 @@ def test_only_the_assistant_s_turns_bear_loss(spark, byte_tokenizer, like_a_clus
     # The turns are made up for the test.
     turns = [(1, 0, "user", "Hello?"), (1, 1, "assistant", "Good day."), (2, None, None, None), (2, 1, "assistant", "")]
     turns += [(3, turn, ["user", "assistant"][turn % 2], prose(15, turn)) for turn in [*range(30), 29]]
-    table = spark.createDataFrame([*turns[::-1], (None, 0, "user", "lost")], "conv_id long, turn long, role string, text string")
+    rows = [*turns[::-1], (None, 0, "user", "lost")]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     limits = Limits(100, 4, 60)
     pieces = pack_conversations(table, byte_tokenizer, limits).collect()
     assert_within(pieces, limits)

@@ -46,7 +46,8 @@ def test_codes_of_several_widths_with_ties_and_a_hot_code(spark, monkeypatch, sh
     chance = np.random.default_rng(0)
     codes = [chance.bytes(width) for width in (1, 3, 8, 16) for _ in range(150)] + [bytes(8)] * 300
     codes = {**dict(zip(chance.permutation(900).tolist(), codes)), 990: bytes(2), 991: b"\xff\xff", 1001: bytes(5)}
-    table = spark.createDataFrame([*codes.items(), (None, b"a"), (2002, None), (2013, b""), (0, codes[0])], "vec_id long, code binary")
+    odd_rows = [(None, b"a"), (2002, None), (2013, b""), (0, codes[0])]
+    table = spark.createDataFrame([*codes.items(), *odd_rows], "vec_id long, code binary")
     found = nearest_codes(table, table.where("vec_id % 11 = 0"))
     assert rows_of(found) == brute_force(codes, [n for n in codes if n % 11 == 0], hamming)
 
@@ -88,7 +89,8 @@ def test_few_candidates_ties_repeated_rows_and_unusable_vectors(spark):
     usable = [[1.0, 0.0], [1.0, 3.0], [1.0, -3.0], [1.0, 0.0]]
     vectors = [*usable, *UNUSABLE, [1.0, 2.0, 3.0], usable[1], usable[1]]
     table = embeddings_of(spark, vectors, [*range(len(vectors) - 2), 1, None])
-    assert rows_of(PermutationIndex.build(table).search(table)) == brute_force(dict(enumerate(usable)), range(4), math.dist)
+    found = rows_of(PermutationIndex.build(table).search(table))
+    assert found == brute_force(dict(enumerate(usable)), range(4), math.dist)
 
 
 @pytest.mark.parametrize("vectors", [[], UNUSABLE, [[1.0]]])

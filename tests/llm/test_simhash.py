@@ -65,7 +65,8 @@ def test_odd_long_and_repeated_rows(spark):
 
 
 def test_one_whole_row_of_each_group_stays(spark):
-    documents = documents_of(spark, [prose(99, 1), prose(99, 1), prose(99, 2), prose(99, 2), None, ""], [7, 3, 5, 5, 9, 8])
+    texts = [prose(99, 1), prose(99, 1), prose(99, 2), prose(99, 2), None, ""]
+    documents = documents_of(spark, texts, [7, 3, 5, 5, 9, 8])
     kept = drop_near_duplicates(documents)
     assert kept.dtypes == documents.dtypes
     assert rows_of(kept) == rows_of(documents.where("doc_id IN (3, 5, 8)").distinct())

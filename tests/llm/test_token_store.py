@@ -39,7 +39,7 @@ def test_odd_long_and_repeated_rows_come_back_in_order(spark, word_tokenizer, tm
 
 
 def test_a_search_skips_stripes_and_row_groups(spark, word_tokenizer, tmp_path, configure):
-    documents = spark.range(0, 60_000, 2, 1).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    documents = spark.range(0, 60_000, 2, 1).selectExpr("id AS doc_id", "sha2(string(id), 256) AS text")
     configure({"spark.sql.shuffle.partitions": "1"})
     store = TokenStore(spark, tmp_path / "store").write(documents, word_tokenizer, stripe_bytes=1 << 18)
     (file,) = (tmp_path / "store/tokens").glob("*.orc")

@@ -13,7 +13,7 @@ from growthwatch.llm import tokenizing
 from tests.llm.brute_force import library_ids
 from tests.llm.corpora import ODD_TEXTS, prose
 
-AWKWARD_TEXT = st.text("aZs1.,'! \n\t\r\x1c\x85\xa0   　́éΣİ¨€あ😀", max_size=30)
+AWKWARD_TEXT = st.text("aZs1.,'! \n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u3000\u0301éΣİ¨€あ😀", max_size=30)
 
 
 def encoded(encoder, texts):
