@@ -57,6 +57,20 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = end
 
 
+def sort_order(keys: np.ndarray) -> np.ndarray:
+    """The stable order of unsigned keys, several times faster than `argsort`.
+
+    A plain sort is vectorised, so each key is made to carry its position in its lowest bits.
+    """
+    bits = np.uint64(len(keys).bit_length())
+    raised = keys.astype(np.uint64) << np.uint64(64 - int(keys.max(initial=1)).bit_length())
+    packed = np.sort(raised >> bits << bits | np.arange(len(keys), dtype=np.uint64))
+    order = (packed & ((np.uint64(1) << bits) - np.uint64(1))).view(np.int64)
+    # Keys that differ only in the bits that made way may still be out of place.
+    ordered = keys[order]
+    return order[ordered.argsort(kind="stable")] if (ordered[1:] < ordered[:-1]).any() else order
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, with the finaliser of SplitMix64."""
     mixed = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 
-from growthwatch.llm.arrays import list_array, mix, runs_of
+from growthwatch.llm.arrays import list_array, mix, runs_of, sort_order, starts_run
 
 
 def narrowed(values: np.ndarray) -> np.ndarray:
@@ -55,15 +55,18 @@ def shards_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     return narrowed(hashes.astype(np.uint32) % np.uint32(shards))
 
 
-def by_shard(hashes: np.ndarray, shards: int, columns: int, find: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
-    """Look hashes up with one call per shard, which gets its hashes in order and returns a row for each."""
-    order = hashes.argsort()
-    owners = shards_of(hashes[order], shards)
-    regrouped = owners.argsort(kind="stable")
-    order, found = order[regrouped], np.zeros((len(hashes), columns), np.int64)
-    for shard, rows in runs_of(owners[regrouped]):
-        found[order[rows]] = find(shard, hashes[order[rows]])
-    return found
+def by_shard(hashes: np.ndarray, shards: int, find: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Look hashes up with one call per shard, which gets its distinct hashes in order and returns a row for each."""
+    order = sort_order(hashes)
+    is_first = starts_run(ordered := hashes[order])
+    distinct = ordered[is_first]
+    owners = shards_of(distinct, shards)
+    by_owner = owners.argsort(kind="stable")
+    found = [find(shard, distinct[by_owner[rows]]) for shard, rows in runs_of(owners[by_owner])]
+    row_of_distinct, row_of = np.empty_like(by_owner), np.empty_like(order)
+    row_of_distinct[by_owner] = np.arange(len(distinct))
+    row_of[order] = row_of_distinct[np.cumsum(is_first) - 1]
+    return np.concatenate(found).take(row_of, axis=0)
 
 
 def write_counts(uri: str, hashes: np.ndarray, counts: list[np.ndarray]) -> None:
@@ -82,7 +85,8 @@ def write_counts(uri: str, hashes: np.ndarray, counts: list[np.ndarray]) -> None
     for position, column in enumerate(counts):
         rows[numbers, position] = column
     bits = np.uint64(len(distinct).bit_length())
-    entries = np.sort(np.append(hashes, ~np.uint64(0)) >> bits << bits | np.append(numbers, len(distinct)).view(np.uint64))
+    # The greatest entry closes the shard, so that every search ends on one.
+    entries = np.append(np.sort(hashes >> bits << bits | numbers.view(np.uint64)), ~np.uint64(0))
     write_arrays(uri, entries=entries, rows=rows.ravel())
 
 
@@ -93,4 +97,4 @@ def find_counts(arrays: dict[str, np.ndarray], hashes: np.ndarray, columns: int)
     wanted = hashes >> bits << bits
     # For another hash's entry, the difference exceeds every row number.
     numbers = arrays["entries"][np.searchsorted(arrays["entries"], wanted)] - wanted
-    return rows[np.minimum(numbers, len(rows) - 1).view(np.int64)]
+    return rows.take(np.minimum(numbers, len(rows) - 1).view(np.int64), axis=0)

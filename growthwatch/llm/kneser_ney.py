@@ -102,13 +102,14 @@ class LanguageModel:
     def _log_probabilities(self, counts: Iterator[np.ndarray], is_token: np.ndarray) -> np.ndarray:
         """Each position's log10 probability, given for each order the counts of the n-grams that end there."""
         total, entries, once, twice, *_ = self.summaries[1]
-        context = np.array([[total, once, twice, entries - once - twice]])
+        context = np.array([[total, total - once, twice, entries - once - twice]])
         probabilities = np.full(len(is_token), 1 / (self.vocabulary_size + 1))
         for order, found in zip(self.orders, counts):
             discount = np.array([0, *discounts(self.summaries[order][2:])])
             kept = found[:, 0] - discount[np.minimum(found[:, 0], 3)]
-            reserved = sum(discount[n] * context[:, n] for n in (1, 2, 3))
-            np.divide(kept + reserved * probabilities, context[:, 0], out=probabilities, where=context[:, 0] > 0)
+            total, repeated, twice, more = context.T
+            reserved = discount[1] * (total - repeated) + discount[2] * twice + discount[3] * more
+            np.divide(kept + reserved * probabilities, total, out=probabilities, where=total > 0)
             context = np.roll(found[:, 1:], 1, axis=0)
         return np.log10(probabilities) * is_token
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from growthwatch.llm.arrays import mix, offsets_of, ranges, runs_of, starts_run
+from growthwatch.llm.arrays import mix, offsets_of, ranges, runs_of, sort_order, starts_run
 from growthwatch.llm.hash_arrays import (
     by_shard,
     find_counts,
@@ -42,9 +42,10 @@ MAX_MAPPED_FILES, MAX_LOADED_FILES = 1 << 15, 32
 UNKNOWN, START = 0, 1
 # The end of a text is counted as a word with this hash.
 END_HASH = np.uint64(0)
-# What is stored for an n-gram: its count and, as a context, the total count of its extensions and
-# how many of them have a count of 1, of 2, and of more. The longest n-grams have only the first.
-COLUMNS = ("count", "total", "once", "twice", "more")
+# What is stored for an n-gram: its count and, as a context, the total count of its extensions, the
+# part of that from extensions with a count above 1, and how many have a count of 2 and of more. The
+# longest n-grams have only the first.
+COLUMNS = ("count", "total", "repeated", "twice", "more")
 
 _PARCELS = pa.schema({"shard": pa.int64(), "parcel": pa.binary(), "summary": pa.list_(pa.int64())})
 _PARCELS_DDL = "shard bigint, parcel binary, summary array<bigint>"
@@ -81,7 +82,7 @@ class CountFiles:
         in a start mark lies within one text.
         """
         words = split_words(texts, lower=True)
-        known = by_shard(np.append(words.distinct_hashes(), END_HASH), self.shards[0], 2, self._find_words)
+        known = by_shard(np.append(words.distinct_hashes(), END_HASH), self.shards[0], self._find_words)
         offsets = offsets_of(words.counts + self.order)
         picks = np.full(offsets[-1], len(known), np.int32)
         picks[ranges(offsets[:-1] + self.order - 1, words.counts)] = words.index
@@ -95,7 +96,7 @@ class CountFiles:
         def find(shard: int, wanted: np.ndarray) -> np.ndarray:
             return find_counts(self._arrays(order, shard), wanted, columns)
 
-        return by_shard(hashes, self.shards[order], columns, find)
+        return by_shard(hashes, self.shards[order], find)
 
 
 def file_of(uri: str, order: int, shard: int) -> str:
@@ -121,17 +122,18 @@ def _unpack(parcel: bytes) -> _Columns:
 def _summed(columns: _Columns, order: int) -> _Columns:
     """One row per distinct n-gram. The first `order` columns are its words, and the others are added up."""
     hashes = ngram_hashes(columns[:order])
-    by_hash = hashes.argsort()
+    by_hash = sort_order(hashes)
     starts = np.flatnonzero(starts_run(hashes[by_hash]))
-    sums = (narrowed(np.add.reduceat(column[by_hash], starts, dtype=np.int64)) for column in columns[order:])
-    return [*(column[by_hash[starts]] for column in columns[:order]), *sums]
+    firsts, edges = by_hash[starts], np.append(starts, len(hashes))
+    sums = (narrowed(np.diff(offsets_of(column[by_hash])[edges])) for column in columns[order:])
+    return [*(column[firsts] for column in columns[:order]), *sums]
 
 
 def _parcels(columns: _Columns, order: int, shards: int) -> Iterator[dict]:
     """Sum the rows, and address them to their shards."""
     columns = _summed(columns, order)
     owners = shards_of(ngram_hashes(columns[:order]), shards)
-    in_order = (owners.astype(np.int64) << 40 | columns[0].astype(np.int64)).argsort()
+    in_order = sort_order(owners * np.uint64(int(columns[0].max(initial=0)) + 1) + columns[0])
     for shard, rows in runs_of(owners[in_order]):
         yield {"shard": shard, "parcel": _pack([column[in_order[rows]] for column in columns])}
 
@@ -181,17 +183,29 @@ def _count_longest(batches: Iterator[pa.RecordBatch], uri: str, shards: Sequence
         yield pa.RecordBatch.from_pylist(list(_parcels(columns, files.order, shards[-1])), _PARCELS)
 
 
+def _contributions(words: _Columns, counts: np.ndarray, are_longest: bool) -> list[_Columns]:
+    """What n-grams add to the `COLUMNS` of their suffixes, and of their contexts."""
+    suffixes, totals = [*words[1:], np.ones(len(counts), np.uint8)], counts
+    if are_longest:
+        # Words occur as often before a word as after one, so totals can go with the suffixes instead.
+        # That leaves most n-grams, those seen once, with nothing to tell their contexts.
+        suffixes, totals = [*suffixes, counts], counts * (words[-2] == START)
+    contexts = [*words[:-1], np.zeros(len(counts), np.uint8), totals, counts * (counts > 1), counts == 2, counts > 2]
+    telling = np.flatnonzero((totals > 0) | (counts > 1))
+    return [suffixes, [column[telling] for column in contexts]]
+
+
 def _store_ngrams(rows: pa.Table, uri: str, shards: Sequence[int], order: int) -> pa.Table:
     """Write one shard of an order. Return the parcels for the next shorter order, and a summary of the counts."""
-    shard, width = rows["shard"][0].as_py(), order + (1 if order == len(shards) - 1 else len(COLUMNS))
+    shard, are_longest = rows["shard"][0].as_py(), order == len(shards) - 1
+    width = order + (1 if are_longest else len(COLUMNS))
     columns = _opened((parcel.as_py() for parcel in rows["parcel"].drop_null()), order, width)
     write_counts(file_of(uri, order, shard), ngram_hashes(columns[:order]), columns[order:])
     *words, counts = (column[columns[order] > 0] for column in columns[: order + 1])
     results = [{"summary": [int(counts.sum()), len(counts), *(np.count_nonzero(counts == n) for n in (1, 2, 3, 4))]}]
     if order > 1:
-        suffixes = [*words[1:], np.ones(len(counts), np.uint8)]
-        contexts = [*words[:-1], np.zeros(len(counts), np.uint8), counts, counts == 1, counts == 2, counts > 2]
-        results += [*_parcels(suffixes, order - 1, shards[order - 1]), *_parcels(contexts, order - 1, shards[order - 1])]
+        for shorter in _contributions(words, counts, are_longest):
+            results += _parcels(shorter, order - 1, shards[order - 1])
     return pa.Table.from_pylist(results, _PARCELS)
 
 
@@ -212,7 +226,8 @@ def count_ngrams(texts: DataFrame, uri: str, order: int) -> tuple[list[int], lis
         tokens, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
         # There are as many unigrams as words, and at most as many longer n-grams as tokens.
         shards = [shard_count(distinct, SHARD_ROWS // 4)] * 2 + [shard_count(tokens, SHARD_ROWS)] * (order - 1)
-        words = _with_every_shard(words.withColumn("shard", F.col("hash").bitwiseAND(0xFFFFFFFF) % shards[0]), shards[0])
+        shard = F.col("hash").bitwiseAND(0xFFFFFFFF) % shards[0]
+        words = _with_every_shard(words.withColumn("shard", shard), shards[0])
         store(map_shards(words, partial(_store_words, uri=uri, shards=shards[0]), "shard bigint"))
 
     summaries = []
