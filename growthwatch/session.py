@@ -35,11 +35,14 @@ def is_local(spark: SparkSession) -> bool:
 
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
+    """Change session settings for the length of a block.
+
+    Those that have the value already are left alone, so overlapping blocks in other threads leave nothing behind.
+    """
+    earlier = {key: found for key, value in settings.items() if (found := spark.conf.get(key, None)) != value}
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+        for key in earlier:
+            spark.conf.set(key, settings[key])
         yield
     finally:
         for key, value in earlier.items():

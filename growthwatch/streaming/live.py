@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from growthwatch.session import is_local
+from growthwatch.session import configured, is_local
 from growthwatch.sources.books import Books
 from growthwatch.sources.schemas import SCHEMAS, ddl
 from growthwatch.storage.folders import Folder
@@ -61,15 +61,8 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
     if is_local(spark):
         # Every partition has a state store of its own, and the default of 200 overwhelms one machine.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _STARTING:
-        unset = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, settings[key])
-        try:
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+    with _STARTING, configured(spark, {key: settings[key] for key in settings if spark.conf.get(key, None) is None}):
+        yield
 
 
 class LiveJob:
