@@ -16,6 +16,7 @@ import re
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -35,7 +36,10 @@ PLACEHOLDER = "[REDACTED]"
 
 @dataclass(frozen=True)
 class Detector:
-    """A pattern that both `re` and RE2 understand. Its only group is the part, and must pass `accepts`."""
+    """A pattern that both `re` and RE2 understand. Its only group is the value, and must pass `accepts`.
+
+    What a strong detector matches before the value, such as `token = `, is reported along with it.
+    """
 
     kind: str
     role: str
@@ -85,12 +89,15 @@ class Part(NamedTuple):
     role: str
     start: int
     end: int
+    value_start: int
     is_strong: bool
     credential: int
 
 
-_PARTS_TYPE = "array<struct<kind: string, role: string, start: int, end: int, is_strong: boolean, credential: int>>"
-_PART = pa.struct(zip(Part._fields, [pa.string(), pa.string(), pa.int32(), pa.int32(), pa.bool_(), pa.int32()]))
+_PARTS_TYPE = (
+    "array<struct<kind string, role string, start int, end int, value_start int, is_strong boolean, credential int>>"
+)
+_PART = pa.struct(zip(Part._fields, [*[pa.string()] * 2, *[pa.int32()] * 3, pa.bool_(), pa.int32()]))
 _SCOPE_BREAK = re.compile(r"\n[ \t\r]*(?=\n|\[[\w .-]+\][ \t\r]*\n)")
 
 
@@ -101,11 +108,11 @@ def _touches_any(lows: np.ndarray, highs: np.ndarray, spans: np.ndarray) -> np.n
 
 
 def _candidates(text: str, detectors: Sequence[Detector]) -> np.ndarray:
-    """Rows of start, end and detector number, by start and then detector."""
-    found = np.empty((0, 3), np.int64)
+    """Rows of a value's start and end, its detector's number and where its match starts, in the order of the values."""
+    found = np.empty((0, 4), np.int64)
     for number, detector in enumerate(detectors):
-        matches = re.finditer(detector.pattern, text, re.ASCII)
-        new = np.array([(*m.span(1), number) for m in matches if detector.accepts(m[1])], np.int64).reshape(-1, 3)
+        matches = (match for match in re.finditer(detector.pattern, text, re.ASCII) if detector.accepts(match[1]))
+        new = np.array([(*match.span(1), number, match.start()) for match in matches], np.int64).reshape(-1, 4)
         if not detector.is_strong:
             new = new[~_touches_any(new[:, 0] + 1, new[:, 1] - 1, found)]
         found = np.concatenate([found, new])
@@ -125,12 +132,13 @@ def _linked_parts(text: str, detectors: Sequence[Detector], reach: int) -> list[
         is_secret, _touches_any(lows, highs, found[~is_secret]), _touches_any(lows, highs, found[is_secret])
     )
     parts, credential, reached = [], 0, -1
-    for (start, end, number), low, is_linked in zip(found.tolist(), lows, has_complement):
+    for (value_start, end, number, match_start), low, is_linked in zip(found.tolist(), lows, has_complement):
         detector = detectors[number]
         if detector.is_strong or is_linked:
             credential, reached = credential + int(reached < low), max(reached, end)
-            parts.append(Part(detector.kind, detector.role, start, end, detector.is_strong, credential))
-    return parts
+            start = match_start if detector.is_strong else value_start
+            parts.append(Part(detector.kind, detector.role, start, end, value_start, detector.is_strong, credential))
+    return sorted(parts, key=attrgetter("start"))
 
 
 def _scan(texts: pa.Array, detectors: Sequence[Detector], reach: int) -> list[list[Part]]:
@@ -144,18 +152,18 @@ def _scan(texts: pa.Array, detectors: Sequence[Detector], reach: int) -> list[li
 
 def _redacted(text: pa.Scalar, parts: list[Part], placeholder: str) -> str:
     whole, kept, position = text.as_py().decode(errors="replace"), [], 0
-    for part in parts:
-        if part.start > position or not kept:
-            kept.append(whole[position : part.start])
+    for part in sorted(parts, key=attrgetter("value_start")):
+        if part.value_start > position or not kept:
+            kept.append(whole[position : part.value_start])
         position = max(position, part.end)
     return placeholder.join([*kept, whole[position:]])
 
 
 def credential_parts(text: Column | str, *, detectors: Sequence[Detector] = DETECTORS, reach: int = REACH) -> Column:
-    """A text's reported parts as an array of `Part`s, by start and then in the order of the detectors.
+    """A text's reported parts as an array of `Part`s, by start; ties by value, then by detector.
 
     Each detector takes its leftmost matches that do not overlap. Strong parts may overlap each
-    other; a weak candidate that overlaps an earlier detector's is dropped. A null text has no parts.
+    other; a weak value that overlaps an earlier detector's is dropped. A null text has no parts.
     """
     return apply_to_texts(lambda texts: pa.array(_scan(texts, detectors, reach), pa.list_(_PART)), text, _PARTS_TYPE)
 
@@ -178,7 +186,7 @@ def redact_credentials(
     reach: int = REACH,
     placeholder: str = PLACEHOLDER,
 ) -> DataFrame:
-    """The documents with a placeholder for each reported part, or run of overlapping parts. Nothing else changes."""
+    """The documents with a placeholder for each reported value, or run of overlapping ones. Nothing else changes."""
 
     def redact(texts: pa.Array) -> pa.Array:
         found = zip(texts, _scan(texts, detectors, reach))
