@@ -133,7 +133,7 @@ class PermutationIndex:
         """
         if not 1 <= prefix <= pivots < 2**15:
             raise InvalidParameter("the prefix must be from 1 to the number of pivots, which must be below 32768")
-        drawn = usable_vectors(embeddings).distinct().orderBy(F.xxhash64("vec_id", "embedding")).limit(sample_rows)
+        drawn = usable_vectors(embeddings).orderBy(F.xxhash64("vec_id", "embedding")).limit(sample_rows)
         sample = drawn.toArrow()["embedding"].combine_chunks()
         chosen = np.zeros((1, 0))
         if len(sample):

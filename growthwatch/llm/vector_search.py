@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from growthwatch.errors import InvalidParameter
 from growthwatch.llm.tasks import shard_count, shard_of, ship_library
 
+# Even a small search has this many shards and blocks, so that no task gets the whole of either side.
+MIN_PARTS = 3
+
 _CELL = ["width", "shard", "block"]
 
 
@@ -56,7 +59,10 @@ def search_in_blocks(
     if k < 1:
         raise InvalidParameter("k must be at least 1")
     ship_library(rows.sparkSession)
-    counts = {"shard": shard_count(rows.count(), shard_rows), "block": shard_count(queries.count(), block_rows)}
+    counts = {
+        "shard": max(MIN_PARTS, shard_count(rows.count(), shard_rows)),
+        "block": max(MIN_PARTS, shard_count(queries.count(), block_rows)),
+    }
     schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
