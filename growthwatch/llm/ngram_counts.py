@@ -6,12 +6,14 @@ own count to the statistics of its context. Every order is sharded by the hash o
 and summed before it is shuffled, so neither a frequent word nor a frequent phrase loads one task.
 Nothing is pruned.
 
-N-grams cross the shuffle in compressed parcels, one for each shard from each million or so.
+N-grams cross the shuffle in compressed parcels. Where there are so many shards that a parcel for
+each would be nearly empty, parcels go to ranges of shards first, and are merged and split on the way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+import zlib
+from collections.abc import Iterator, Sequence
 from functools import lru_cache, partial
 
 import numpy as np
@@ -35,6 +37,8 @@ from growthwatch.llm.words import split_words
 from growthwatch.storage.scratch import scratch_tables
 
 SHARD_ROWS = 1 << 20
+# A shard's worth of n-grams is split into no more parcels than this.
+MAX_PARCELS = 2048
 CHUNK_BYTES = 6 << 20
 # The files that a task keeps open. Mapped ones cost it no memory of its own.
 MAX_MAPPED_FILES, MAX_LOADED_FILES = 1 << 15, 32
@@ -129,20 +133,26 @@ def _summed(columns: _Columns, order: int) -> _Columns:
     return [*(column[firsts] for column in columns[:order]), *sums]
 
 
-def _parcels(columns: _Columns, order: int, shards: int) -> Iterator[dict]:
-    """Sum the rows, and address them to their shards."""
-    columns = _summed(columns, order)
-    owners = shards_of(ngram_hashes(columns[:order]), shards)
+def _strides(shards: int) -> list[int]:
+    """How many shards share a parcel on each leg of the way. On the last it is one."""
+    return [1] if shards <= MAX_PARCELS else [stride := shard_count(shards, MAX_PARCELS), *_strides(stride)]
+
+
+def _parcels(columns: _Columns, order: int, shards: int, stride: int) -> Iterator[dict]:
+    """Make a parcel of summed rows for each range of `stride` shards, and address it to any one of them."""
+    owners = shards_of(ngram_hashes(columns[:order]), shards) // np.uint64(stride)
     in_order = sort_order(owners * np.uint64(int(columns[0].max(initial=0)) + 1) + columns[0])
-    for shard, rows in runs_of(owners[in_order]):
-        yield {"shard": shard, "parcel": _pack([column[in_order[rows]] for column in columns])}
+    for owner, rows in runs_of(owners[in_order]):
+        parcel = _pack([column[in_order[rows]] for column in columns])
+        yield {"shard": owner * stride + zlib.crc32(parcel) % stride, "parcel": parcel}
 
 
-def _opened(parcels: Iterable[bytes], order: int, width: int) -> _Columns:
+def _opened(rows: pa.Table, order: int, are_longest: bool) -> _Columns:
     """The sum of all parcels, in which missing columns are zero. It is summed as it grows, to bound its memory."""
+    width = order + (1 if are_longest else len(COLUMNS))
     parts, waiting = [[np.empty(0, np.uint8)] * width], 0
-    for parcel in parcels:
-        columns = _unpack(parcel)
+    for parcel in rows["parcel"].drop_null():
+        columns = _unpack(parcel.as_py())
         parts.append(columns + [np.zeros(len(columns[0]), np.uint8)] * (width - len(columns)))
         waiting += len(columns[0])
         if waiting > 2 * SHARD_ROWS:
@@ -174,13 +184,21 @@ def _store_words(rows: pa.Table, uri: str, shards: int) -> pa.Table:
     return pa.table({"shard": [shard]})
 
 
-def _count_longest(batches: Iterator[pa.RecordBatch], uri: str, shards: Sequence[int]) -> Iterator[pa.RecordBatch]:
+def _count_longest(
+    batches: Iterator[pa.RecordBatch], uri: str, shards: Sequence[int], stride: int
+) -> Iterator[pa.RecordBatch]:
     files = CountFiles(uri, shards)
     for chunk in text_chunks(batches, CHUNK_BYTES):
         ids, _, _ = files.tokens(chunk["text"])
         ends = np.flatnonzero(ids != START)
         columns = [*(ids[ends - back] for back in reversed(range(files.order))), np.ones(len(ends), np.uint8)]
-        yield pa.RecordBatch.from_pylist(list(_parcels(columns, files.order, shards[-1])), _PARCELS)
+        parcels = _parcels(_summed(columns, files.order), files.order, shards[-1], stride)
+        yield pa.RecordBatch.from_pylist(list(parcels), _PARCELS)
+
+
+def _relay(rows: pa.Table, shards: Sequence[int], order: int, stride: int) -> pa.Table:
+    columns = _opened(rows, order, are_longest=order == len(shards) - 1)
+    return pa.Table.from_pylist(list(_parcels(columns, order, shards[order], stride)), _PARCELS)
 
 
 def _contributions(words: _Columns, counts: np.ndarray, are_longest: bool) -> list[_Columns]:
@@ -195,17 +213,16 @@ def _contributions(words: _Columns, counts: np.ndarray, are_longest: bool) -> li
     return [suffixes, [column[telling] for column in contexts]]
 
 
-def _store_ngrams(rows: pa.Table, uri: str, shards: Sequence[int], order: int) -> pa.Table:
+def _store_ngrams(rows: pa.Table, uri: str, shards: Sequence[int], order: int, stride: int) -> pa.Table:
     """Write one shard of an order. Return the parcels for the next shorter order, and a summary of the counts."""
     shard, are_longest = rows["shard"][0].as_py(), order == len(shards) - 1
-    width = order + (1 if are_longest else len(COLUMNS))
-    columns = _opened((parcel.as_py() for parcel in rows["parcel"].drop_null()), order, width)
+    columns = _opened(rows, order, are_longest)
     write_counts(file_of(uri, order, shard), ngram_hashes(columns[:order]), columns[order:])
     *words, counts = (column[columns[order] > 0] for column in columns[: order + 1])
     results = [{"summary": [int(counts.sum()), len(counts), *(np.count_nonzero(counts == n) for n in (1, 2, 3, 4))]}]
     if order > 1:
         for shorter in _contributions(words, counts, are_longest):
-            results += _parcels(shorter, order - 1, shards[order - 1])
+            results += _parcels(_summed(shorter, order - 1), order - 1, shards[order - 1], stride)
     return pa.Table.from_pylist(results, _PARCELS)
 
 
@@ -230,11 +247,17 @@ def count_ngrams(texts: DataFrame, uri: str, order: int) -> tuple[list[int], lis
         words = _with_every_shard(words.withColumn("shard", shard), shards[0])
         store(map_shards(words, partial(_store_words, uri=uri, shards=shards[0]), "shard bigint"))
 
-    summaries = []
+    summaries, strides = [], list(map(_strides, shards))
     with scratch_tables(texts.sparkSession) as store:
-        results = map_batches(texts.select("text"), partial(_count_longest, uri=uri, shards=shards), _PARCELS_DDL)
+        count = partial(_count_longest, uri=uri, shards=shards, stride=strides[order][0])
+        results = map_batches(texts.select("text"), count, _PARCELS_DDL)
         for n in range(order, 0, -1):
-            parcels = _with_every_shard(results.where(F.col("parcel").isNotNull()).select("shard", "parcel"), shards[n])
-            results = store(map_shards(parcels, partial(_store_ngrams, uri=uri, shards=shards, order=n), _PARCELS_DDL))
+            parcels = results.where(F.col("parcel").isNotNull())
+            for stride in strides[n][1:]:
+                # A task that is run again might address its parcels otherwise, so they are fixed in a table first.
+                relay = partial(_relay, shards=shards, order=n, stride=stride)
+                parcels = map_shards(store(parcels), relay, _PARCELS_DDL)
+            write = partial(_store_ngrams, uri=uri, shards=shards, order=n, stride=strides[n - 1][0])
+            results = store(map_shards(_with_every_shard(parcels, shards[n]), write, _PARCELS_DDL))
             summaries.insert(0, list(results.agg(*[F.sum(F.col("summary")[item]) for item in range(6)]).first()))
     return shards, [[tokens, distinct], *summaries]

@@ -38,6 +38,14 @@ def test_mapped_and_shuffled_lookups_both_give_the_textbook_scores(spark, tmp_pa
     assert_scores(model.score(documents_of(spark, SCORED), max_mapped_bytes=0), SCORED, textbook)
 
 
+def test_parcels_that_are_relayed_give_the_same_model(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ngram_counts, "SHARD_ROWS", 600)
+    monkeypatch.setattr(ngram_counts, "MAX_PARCELS", 3)
+    model = LanguageModel.train(documents_of(spark, TRAINING), tmp_path / "model")
+    assert model.shards[-1] > 3 * 3
+    assert_scores(model.score(documents_of(spark, SCORED)), SCORED, KneserNey(TRAINING, 3))
+
+
 def test_stored_counts_are_found_and_others_are_zero(tmp_path):
     chance = np.random.default_rng(0)
     hashes = chance.integers(0, 2**64, 20_000, np.uint64)
