@@ -25,9 +25,9 @@ from growthwatch.storage.folders import Folder
 ID_TYPE = np.dtype("<u4")
 END_ID = 1
 # The remembered words are searched once per chunk, so chunks are larger here than elsewhere.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 # A worker forgets its words and starts afresh when they take more memory than this.
-MAX_REMEMBERED_BYTES = 96 << 20
+MAX_REMEMBERED_BYTES = 64 << 20
 _LIBRARY_CALL_BYTES = 1 << 16
 _PROBE = "It's one  Test, it's 2.50 or 1,000.\n\n  Ünïcode\u00a0 words\u3000 end... \nhere.,\n".encode()
 
@@ -87,6 +87,8 @@ class Encoder:
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
         """Each text's ids, followed by the end id."""
+        # Arrow would otherwise hold on to the largest working memory that any earlier chunk needed.
+        pa.default_memory_pool().release_unused()
         ids = self._word_by_word(texts) if self._goes_by_word else self._ask_library(texts)
         return pc.binary_join_element_wise(ids, np.array(end_id, ID_TYPE).tobytes(), b"")
 
