@@ -34,7 +34,7 @@ from growthwatch.operators.joins import lookup
 from growthwatch.storage.scratch import scratch_tables, stored
 
 MIN_BYTES = 200
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 2 << 20
 # An anchor with more fragments than this is crowded.
 MAX_FRAGMENTS_PER_ANCHOR = 2048
 # Few enough for their hashes to stay in the processor's cache.
@@ -117,9 +117,9 @@ def _candidates(texts: DataFrame, window: int, anchor_bytes: int, store: _Store)
 
 
 def _distinct_fragments(candidates: DataFrame, texts: DataFrame) -> DataFrame:
-    """The `text` of each distinct fragment, taken from any one of its places, and its number of `copies`."""
+    """The `text` of each distinct fragment, taken from the first of its places, and its number of `copies`."""
     place = F.struct("key", "start", "length", "anchor", "crowded")
-    distinct = candidates.groupBy("digest").agg(F.sum("copies").alias("copies"), F.any_value(place).alias("place"))
+    distinct = candidates.groupBy("digest").agg(F.sum("copies").alias("copies"), F.min(place).alias("place"))
     # One row per text, so that a long text is not repeated for each of its fragments.
     wanted = distinct.groupBy("place.key").agg(F.collect_list(F.struct("digest", "copies", "place")).alias("wanted"))
 
@@ -159,12 +159,12 @@ def _repeated_windows(texts: DataFrame, window: int, anchor_bytes: int, store: _
     size, any_crowded = fragments.agg(F.sum(F.when(~F.col("crowded"), F.col("length"))), F.bool_or("crowded")).first()
     shard = shard_of(shard_count(size, SHARD_BYTES), "anchor")
     shards = fragments.where(~F.col("crowded")).select("key", "copies", "text", shard.alias("shard"))
-    runs = map_shards(shards, partial(_repeats_in_shard, window=window), "key binary, first int, end int")
+    runs = store(map_shards(shards, partial(_repeats_in_shard, window=window), "key binary, first int, end int"))
     if any_crowded:
         finer = _repeated_windows(fragments.where("crowded").select("key", "copies", "text"), window, window, store)
-        runs = runs.union(finer.select("key", F.inline(F.arrays_zip("firsts", "ends"))))
+        runs = runs.union(store(finer).select("key", F.inline(F.arrays_zip("firsts", "ends"))))
 
-    placed = candidates.join(store(runs).withColumnRenamed("key", "digest"), "digest")
+    placed = candidates.join(runs.withColumnRenamed("key", "digest"), "digest")
     firsts, ends = (F.collect_set(F.col("start") + F.col(edge)) for edge in ("first", "end"))
     # The runs of different fragments never overlap, so those that touch are joined by dropping their common edge.
     return placed.groupBy("key").agg(

@@ -9,60 +9,70 @@ from __future__ import annotations
 
 import numpy as np
 
-from growthwatch.llm.arrays import offsets_of, places_in_runs, starts_run
+from growthwatch.llm.arrays import offsets_of, starts_run
 
 _EMPTY = -1
-_MIN_LOOKAHEAD = 2048
+_MIN_LOOKAHEAD = 512
 
 
 def _is_smaller(text: np.ndarray) -> np.ndarray:
     """Whether each suffix is smaller than the next one. The last, which is the sentinel, counts as smaller."""
-    steps = np.flatnonzero(text[:-1] != text[1:])
-    return np.repeat(np.append(text[steps] < text[steps + 1], True), np.diff(steps, prepend=-1, append=len(text) - 1))
+    smaller = np.append(text[:-1] < text[1:], True)
+    # Within a run of equal symbols, every suffix is of the same kind as the last.
+    tied = np.flatnonzero(text[:-1] == text[1:])
+    run_ends = tied[np.diff(tied, append=len(text) + 1) > 1] + 1
+    smaller[tied] = smaller[run_ends[run_ends.searchsorted(tied)]]
+    return smaller
 
 
-def _induce(text: np.ndarray, wanted: np.ndarray, seeds: np.ndarray, symbols: int) -> np.ndarray:
-    """Sort the wanted suffixes, given sorted seeds among which every run of wanted suffixes ends.
+class _Inducer:
+    """Sorts one kind of suffixes, given sorted seeds among which every run of that kind ends.
 
     A symbol's bucket holds its wanted suffixes and then its seeds. Scanning the buckets in order,
     each suffix puts its predecessor, if that is wanted, into the next free slot of its bucket.
     """
-    positions = np.flatnonzero(wanted)
-    first_symbols, seed_symbols = text[positions], text[seeds]
-    sizes = np.bincount(first_symbols, minlength=symbols)
-    free = offsets_of(sizes + np.bincount(seed_symbols, minlength=symbols))
-    slots = np.full(free[-1], _EMPTY)
-    slots[np.cumsum(sizes)[seed_symbols] + np.arange(len(seeds))] = seeds
-    # A suffix that has a bucket to itself need not wait for its turn, which makes the blocks longer.
-    alone = sizes[first_symbols] == 1
-    slots[free[first_symbols[alone]]] = positions[alone]
-    bucket_before = np.full(len(text), _EMPTY, text.dtype)
-    bucket_before[positions + 1] = np.where(alone, _EMPTY, first_symbols)
-
-    scanned, lookahead = 0, _MIN_LOOKAHEAD
-    while scanned < len(slots):
-        block = slots[scanned : scanned + lookahead]
-        if block[gap := block.argmin()] == _EMPTY:
-            block = block[:gap]
-        scanned, lookahead = scanned + len(block), max(_MIN_LOOKAHEAD, 4 * len(block))
-        buckets = bucket_before[block]
-        order = buckets.argsort(kind="stable")[np.count_nonzero(buckets == _EMPTY) :]
-        buckets = buckets[order].astype(np.intp)
-        targets = free[buckets] + places_in_runs(starts_run(buckets))
-        slots[targets] = block[order] - 1
-        np.maximum.at(free, buckets, targets + 1)
-    return slots[wanted[slots]]
-
-
-def _induce_both(
-    text: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray, symbols: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The larger and the smaller suffixes, each in the order that the order of the leftmost smaller ones implies."""
-    larger_sorted = _induce(text, ~smaller, leftmost, symbols)
-    seeds = larger_sorted[smaller[larger_sorted - 1]]
-    # The smaller suffixes are induced from right to left, which is the same scan over the mirrored alphabet.
-    descending = _induce(symbols - 1 - text, smaller & (text > 0), seeds[::-1], symbols)
-    return larger_sorted, np.append(len(text) - 1, descending[::-1])
+
+    def __init__(self, text: np.ndarray, wanted: np.ndarray, symbols: int) -> None:
+        positions = np.flatnonzero(wanted)
+        buckets = text.take(positions).astype(np.intp)
+        sizes = np.bincount(buckets, minlength=symbols)
+        seed_sizes = np.bincount(text.take(np.flatnonzero(wanted[:-1] & ~wanted[1:]) + 1), minlength=symbols)
+        self._first_slots = offsets_of(sizes + seed_sizes)
+        is_seed = np.repeat(np.tile([False, True], symbols), np.column_stack([sizes, seed_sizes]).ravel())
+        self._seed_slots, self._wanted_slots = np.flatnonzero(is_seed), np.flatnonzero(~is_seed)
+        self._bucket_before = np.full(len(text), _EMPTY, text.dtype)
+        self._bucket_before[1:] += (text[:-1] + 1) * wanted[:-1]
+        # A suffix that has a bucket to itself need not wait for its turn, which makes the blocks longer.
+        alone = positions[np.flatnonzero((sizes == 1).take(buckets))]
+        self._known = np.full(len(is_seed), _EMPTY, np.int32)
+        self._known[self._first_slots[text[alone]]] = alone
+        self._bucket_before[alone + 1] = _EMPTY
+        self.sizes = sizes
+
+    def sort(self, seeds: np.ndarray) -> np.ndarray:
+        slots, free, steps = self._known.copy(), self._first_slots[:-1].copy(), np.arange(len(self._known))
+        slots[self._seed_slots] = seeds
+        scanned, lookahead = 0, _MIN_LOOKAHEAD
+        while scanned < len(slots):
+            block = slots[scanned : scanned + lookahead]
+            if block[gap := block.argmin()] == _EMPTY:
+                block = block[:gap]
+            scanned, lookahead = scanned + len(block), max(_MIN_LOOKAHEAD, 4 * len(block))
+            buckets = self._bucket_before.take(block)
+            (inducing,) = (buckets != _EMPTY).nonzero()
+            buckets = buckets[inducing]
+            order = buckets.argsort(kind="stable")
+            if len(buckets) > len(free):
+                counts = np.bincount(buckets, minlength=len(free))
+                free += counts
+                targets = np.repeat(free - counts.cumsum(), counts) + steps[: len(buckets)]
+            else:
+                buckets = buckets[order].astype(np.intp)
+                targets = free[buckets] + steps[: len(buckets)] - buckets.searchsorted(buckets)
+                # Where an index is repeated, the last value is the one assigned.
+                free[buckets] = targets + 1
+            slots[targets] = block[inducing[order]] - 1
+        return slots[self._wanted_slots]
 
 
 def _substring_names(text: np.ndarray, leftmost: np.ndarray, in_order: np.ndarray) -> np.ndarray:
@@ -70,8 +80,9 @@ def _substring_names(text: np.ndarray, leftmost: np.ndarray, in_order: np.ndarra
     by_position = np.empty(len(text), np.int32)
     by_position[leftmost] = np.diff(leftmost, append=leftmost[-1])
     lengths = by_position[in_order]
-    is_new = starts_run(lengths)
-    unsettled, offset = np.flatnonzero(~is_new), 0
+    # All but the sentinel's have at least three symbols.
+    is_new = starts_run(lengths, *(text.take(in_order + offset, mode="clip") for offset in range(3)))
+    unsettled, offset = np.flatnonzero(~is_new & (lengths >= 3)), 3
     while len(unsettled):
         differs = text[in_order[unsettled] + offset] != text[in_order[unsettled - 1] + offset]
         is_new[unsettled[differs]] = True
@@ -80,19 +91,44 @@ def _substring_names(text: np.ndarray, leftmost: np.ndarray, in_order: np.ndarra
     return by_position[leftmost]
 
 
+def _order_by_names(names: np.ndarray) -> np.ndarray:
+    """The suffix array of the string of names.
+
+    A unique name settles its own suffix, and ends every comparison that reaches it. So only repeated
+    names, and the unique ones right after them, are sorted recursively.
+    """
+    sizes = np.bincount(names)
+    order = np.empty(len(names), np.intp)
+    order[offsets_of(sizes).take(names)] = np.arange(len(names))
+    is_repeated = (sizes > 1).take(names)
+    if is_repeated.any():
+        kept = np.flatnonzero(is_repeated | np.roll(is_repeated, 1) | (names == 0))
+        is_used = np.bincount(names[kept], minlength=len(sizes)) > 0
+        ranks = (np.cumsum(is_used) - 1).astype(np.int16 if is_used.sum() < 2**15 else np.int32)
+        order[np.repeat(is_used, sizes)] = kept.take(_sort_suffixes(ranks.take(names[kept])))
+    return order
+
+
 def _sort_suffixes(text: np.ndarray) -> np.ndarray:
     """The suffix array of a text that ends with its only 0."""
     symbols, smaller = int(text.max()) + 1, _is_smaller(text)
-    leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
-    _, by_substring = _induce_both(text, smaller, leftmost[text[leftmost].argsort()], symbols)
-    in_order = by_substring[~smaller[by_substring - 1]]
-    names = _substring_names(text, leftmost, in_order)
-    if names.max() + 1 < len(names):
-        in_order = leftmost[_sort_suffixes(names.astype(np.int16) if names.max() < 2**15 - 1 else names)]
-    larger_sorted, smaller_sorted = _induce_both(text, smaller, in_order, symbols)
+    follows_smaller = np.append(False, smaller[:-1])
+    is_leftmost = smaller & ~np.roll(smaller, 1)
+    # The smaller suffixes are induced from right to left, which is the same scan over the mirrored alphabet.
+    upwards, downwards = _Inducer(text, ~smaller, symbols), _Inducer(symbols - 1 - text, smaller & (text > 0), symbols)
+
+    def induce(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        larger_sorted = upwards.sort(seeds)
+        descending = downwards.sort(larger_sorted.compress(follows_smaller.take(larger_sorted))[::-1])
+        return larger_sorted, np.append(len(text) - 1, descending[::-1])
+
+    leftmost = np.flatnonzero(is_leftmost)
+    _, by_substring = induce(leftmost[text[leftmost].argsort(kind="stable")])
+    names = _substring_names(text, leftmost, by_substring.compress(is_leftmost[by_substring]))
+    larger_sorted, smaller_sorted = induce(leftmost[_order_by_names(names)])
     # In each bucket the larger suffixes come first.
-    sizes = np.bincount(2 * text.astype(np.intp) + smaller)
-    holds_smaller = np.repeat(np.arange(len(sizes)) % 2 == 1, sizes)
+    sizes = np.column_stack([upwards.sizes, downwards.sizes[::-1]]).ravel()
+    holds_smaller = np.append(True, np.repeat(np.tile([False, True], symbols), sizes))
     suffixes = np.empty(len(text), np.intp)
     suffixes[~holds_smaller], suffixes[holds_smaller] = larger_sorted, smaller_sorted
     return suffixes

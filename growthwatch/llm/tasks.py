@@ -79,11 +79,15 @@ def map_batches(
 
 
 def map_shards(rows: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Call a function with all rows of each `shard`. The caller sees to it that shards have a bounded size."""
+    """Call a function with all rows of each `shard`. The caller sees to it that shards have a bounded size.
+
+    A shard takes far longer than its bytes suggest, so shards are dealt to the partitions in turn.
+    Left to itself, Spark would merge partitions, and hash twice as many shards to some as to others.
+    """
     ship_library(rows.sparkSession)
-    # Shards take far longer than their bytes suggest, so Spark is kept from merging their partitions.
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, "shard").groupBy("shard").applyInArrow(lambda shard: function(shard), schema)
+    dealt = rows.withColumn("shard", F.col("shard").cast("int")).repartitionById(partitions, "shard")
+    return dealt.groupBy("shard").applyInArrow(lambda shard: function(shard), schema)
 
 
 def shard_count(total: int | None, per_shard: int) -> int:
