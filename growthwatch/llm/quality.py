@@ -36,20 +36,28 @@ FEATURE_BITS = 18
 MAX_TRAINING_DOCUMENTS, MAX_TRAINING_WORDS = 20_000, 5_000_000
 THRESHOLD = 0.5
 
-_STEPS, _BATCH, _LEARNING_RATE = 2000, 32, 8.0
+_STEPS, _BATCH, _LEARNING_RATE = 2000, 32, 20.0
 # Features are averaged as if a text had this many more words, so that a few words alone decide little.
 _DAMPING_WORDS = 5
 # A byte's class is `A`, `a` or `0`, or the byte itself.
 _BYTE_CLASS = np.select([IS_CAPITAL, IS_LETTER, byte_set(b"0123456789")], list(b"Aa0"), np.arange(256))
 
 
-def _features(profile: WordProfile) -> list[np.ndarray]:
-    """Three hashed features of every word: itself, its shape, and how long ago its phrase last occurred."""
+def _features(profile: WordProfile) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the hashed slot of each feature.
+
+    Every word is one. Its shape is another unless it is a plain word, and so is how long ago its
+    phrase last occurred, if it did. Ordinary prose thus stays near the bias, however short it is.
+    """
     first, last = profile.bounds[:-1], profile.bounds[1:] - 1
     classes = [_BYTE_CLASS[profile.data[at]] for at in (first, np.maximum(last - 1, first), last)]
-    shapes = mix(1 << 24 | classes[0] << 16 | classes[1] << 8 | classes[2])[profile.words.index]
-    recurrences = mix(np.arange(64))[np.frexp(profile.gaps(3))[1]]
-    return [(hashes >> np.uint64(64 - FEATURE_BITS)).view(np.int64) for hashes in (profile.hashes, shapes, recurrences)]
+    shapes = mix(1 << 24 | classes[0] << 16 | classes[1] << 8 | classes[2])
+    unusual = np.flatnonzero((np.array(classes) != ord("a")).any(axis=0)[profile.words.index])
+    gaps = profile.gaps(3)
+    recurring = np.flatnonzero(gaps)
+    hashes = [profile.hashes, shapes[profile.words.index[unusual]], mix(np.frexp(gaps[recurring])[1])]
+    owners = [profile.owners, profile.owners[unusual], profile.owners[recurring]]
+    return np.concatenate(owners), (np.concatenate(hashes) >> np.uint64(64 - FEATURE_BITS)).view(np.int64)
 
 
 @dataclass(frozen=True)
@@ -62,8 +70,8 @@ class QualityClassifier:
 
     def _score(self, texts: pa.Array) -> pa.Array:
         profile = WordProfile(texts)
-        totals = np.bincount(profile.owners, sum(self.weights[slots] for slots in _features(profile)), len(texts))
-        counts = profile.words.counts
+        owners, slots = _features(profile)
+        totals, counts = np.bincount(owners, self.weights[slots], len(texts)), profile.words.counts
         return pa.array(logistic(self.bias + totals / (counts + _DAMPING_WORDS)) * (counts > 0))
 
     def score(self, text: Column | str) -> Column:
@@ -91,7 +99,8 @@ def _training_rows(sample: DataFrame, labellers: Sequence[Labeller], label_model
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             profile = WordProfile(chunk["text"])
-            entries, uses = np.unique(profile.owners << FEATURE_BITS | np.array(_features(profile)), return_counts=True)
+            owners, slots = _features(profile)
+            entries, uses = np.unique(owners << FEATURE_BITS | slots, return_counts=True)
             owners, slots = np.divmod(entries, 1 << FEATURE_BITS)
             offsets = offsets_of(np.bincount(owners, minlength=len(chunk)))
             values = uses / (profile.words.counts + _DAMPING_WORDS)[owners]
