@@ -126,7 +126,7 @@ def _distinct_fragments(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     def cut_out(fragment: Column) -> Column:
         return fragment.withField("text", F.substring("text", fragment.place.start + 1, fragment.place.length))
 
-    fetched = texts.join(wanted, "key").select(F.inline(F.transform("wanted", cut_out)))
+    fetched = texts.dropDuplicates(["key"]).join(wanted, "key").select(F.inline(F.transform("wanted", cut_out)))
     return fetched.selectExpr("digest AS key", "copies", "text", "place.anchor", "place.crowded", "place.length")
 
 
