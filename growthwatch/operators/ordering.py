@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from growthwatch.operators.joins import lookup, union_all
-from growthwatch.storage.scratch import materialize, stored
+from growthwatch.storage.scratch import materialize
 
 # A group up to this size is never worth slicing.
 MAX_UNSLICED_ROWS = 5_000
+# The hashes of up to so many heavy groups are broadcast, and those of more are joined by a shuffle.
+MAX_BROADCAST_GROUPS = 500_000
 
 # An aggregate over one slice of a group, and the function that combines it across slices.
 _Carry = tuple[Column, Callable[[str], Column]]
@@ -30,10 +32,12 @@ def _heavy_groups(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _split_off(rows: DataFrame, heavy: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame, int]:
     """The rows of the heavy groups, the other rows, and the number of slices to cut the former into."""
-    heavy, hashed = stored(heavy), rows.withColumn("_group", F.xxhash64(*by))
-    sides = (lookup(hashed, heavy, ["_group"], how).drop("_group") for how in ("left_semi", "left_anti"))
+    heavy, hashed = materialize(heavy), rows.withColumn("_group", F.xxhash64(*by))
+    groups, heavy_rows = heavy.agg(F.count("*"), F.sum("count")).first()
+    keys = F.broadcast(heavy) if groups <= MAX_BROADCAST_GROUPS else heavy
+    sides = (lookup(hashed, keys, ["_group"], how).drop("_group") for how in ("left_semi", "left_anti"))
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return *sides, min(math.ceil(heavy.agg(F.sum("count")).first()[0] / MAX_UNSLICED_ROWS), partitions)
+    return *sides, min(math.ceil(heavy_rows / MAX_UNSLICED_ROWS), partitions)
 
 
 def _carried_in(sliced: DataFrame, by: Sequence[str], carries: Mapping[str, _Carry]) -> DataFrame:

@@ -55,16 +55,17 @@ def test_only_heavy_groups_are_sliced_and_into_even_pieces(rows, monkeypatch):
     stored = []
     monkeypatch.setattr(ordering, "materialize", lambda frame: stored.append(materialize(frame)) or stored[-1])
     number_rows(rows, "n", by=["key"], order=["id"])
-    pieces = stored[0].groupBy("key", "_slice").count().collect()
+    pieces = stored[-1].groupBy("key", "_slice").count().collect()
     assert {piece.key for piece in pieces} == {"hot", None}
     assert max(piece["count"] for piece in pieces) < 100
 
 
 def test_every_heavy_group_is_sliced_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "MAX_BROADCAST_GROUPS", 10)
     stored = []
     monkeypatch.setattr(ordering, "materialize", lambda frame: stored.append(materialize(frame)) or stored[-1])
     numbered = number_rows(spark.range(12_000).selectExpr("id", "id DIV 4 AS key"), "n", by=["key"], order=["id"])
-    assert stored[0].select("key").distinct().count() == 3000
+    assert stored[-1].select("key").distinct().count() == 3000
     assert numbered.where("n = id % 4 + 1").count() == 12_000
 
 
