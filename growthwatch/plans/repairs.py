@@ -39,7 +39,7 @@ def _withdraw(office: Office, metric: Metric, in_span: Column, set_aside: Folder
     write_once(folder, {}, history.read_metric(metric.name).where(in_span).drop("metric").write.parquet)
     withdrawn = folder.read({"run_id": "string", **HISTORY})
     # There is one id for each run that wrote in the span, however many snapshots those have.
-    for (run_id,) in withdrawn.select("run_id").distinct().toLocalIterator():
+    for (run_id,) in withdrawn.select("run_id").distinct().collect():
         history.remove_rows(metric.name, run_id, in_span)
     return withdrawn.withColumns({"metric": F.lit(metric.name), "withdrawn": F.lit(True)})
 

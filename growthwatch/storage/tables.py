@@ -153,6 +153,14 @@ class BatchLog:
         return target.read(self.schema)
 
     def read(self) -> DataFrame:
-        if not self.folder.names():
-            return empty_table(self.folder.spark, self.schema)
-        return self.folder.read(self.schema).select(*self.schema)
+        return self.read_with_labels().drop("batch")
+
+    def read_with_labels(self) -> DataFrame:
+        """All rows, each with the label of its `batch`."""
+        schema = {**self.schema, "batch": "string"}
+        return self.folder.read(schema) if self.folder.names() else empty_table(self.folder.spark, schema)
+
+    def read_batches(self, labels: Iterable[str]) -> DataFrame:
+        """The rows of one or more batches. The others are not even listed."""
+        paths = [(self.folder / f"batch={label}").path for label in labels]
+        return self.folder.spark.read.schema(ddl(self.schema)).parquet(*paths)

@@ -73,12 +73,16 @@ def stream_threshold_crossing(
     table = tables.crossings(office.workspace, run)
     job, known = _month_job(office, table, run, pace)
     bookings = BatchLog(job.folder / "bookings", BOOKINGS)
+    # One time for each batch of this month, which tells without a look at its files whether it is in reach.
+    last_bookings = dict(bookings.read_with_labels().groupBy("batch").agg(F.max("booked_at")).collect())
 
     def update_crossings(arrived: DataFrame, label: str) -> None:
         added = bookings.append(arrived, label)
-        (earliest,) = added.agg(F.min("booked_at")).first()
+        earliest, latest = added.agg(F.min("booked_at"), F.max("booked_at")).first()
         if earliest is None:
             return
+        last_bookings[label] = latest
+        in_reach = bookings.read_batches(batch for batch, last in last_bookings.items() if last >= earliest)
         touched = (
             added.groupBy("company_id")
             .agg(F.sum("amount").alias("added"), F.min("booked_at").alias("since"))
@@ -88,8 +92,8 @@ def stream_threshold_crossing(
         )
         # As a table, the companies have a measured size, so Spark can tell when it need not shuffle the bookings.
         with scratch_tables(spark) as store:
-            in_reach = bookings.read().where(F.col("booked_at") >= wall_clock(earliest))
-            table.upsert(revised_crossings(store(touched), in_reach, run.threshold), label)
+            recent = in_reach.where(F.col("booked_at") >= wall_clock(earliest))
+            table.upsert(revised_crossings(store(touched), recent, run.threshold), label)
 
     with table.as_only_writer():
         job.run(job.feed("sales_docs").where(dated_in(run.period) & F.col("amount").isNotNull()), update_crossings)
