@@ -241,8 +241,9 @@ def count_ngrams(texts: DataFrame, uri: str, order: int) -> tuple[list[int], lis
         counted = map_batches(texts.select("text"), _count_words, "hash bigint, count bigint")
         words = store(counted.groupBy("hash").agg(F.sum("count").alias("count")))
         tokens, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-        # There are as many unigrams as words, and at most as many longer n-grams as tokens.
-        shards = [shard_count(distinct, SHARD_ROWS // 4)] * 2 + [shard_count(tokens, SHARD_ROWS)] * (order - 1)
+        # There are at most as many n-grams as tokens. Unigrams are far fewer, but their parcels too grow with the text.
+        for_words, for_ngrams = shard_count(distinct, SHARD_ROWS // 4), shard_count(tokens, SHARD_ROWS)
+        shards = [for_words, max(for_words, for_ngrams // 8), *[for_ngrams] * (order - 1)]
         shard = F.col("hash").bitwiseAND(0xFFFFFFFF) % shards[0]
         words = _with_every_shard(words.withColumn("shard", shard), shards[0])
         store(map_shards(words, partial(_store_words, uri=uri, shards=shards[0]), "shard bigint"))

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from growthwatch.llm.arrays import flat_bytes, mix, offsets_of, owners_of
+from growthwatch.llm.arrays import flat_bytes, mix, offsets_of, owners_of, sort_order
 from growthwatch.llm.words import ASCII_LETTERS, byte_set, split_words
 
 REJECT, ABSTAIN, KEEP = range(3)
@@ -60,11 +60,8 @@ class WordProfile:
         positions, keys = np.arange(len(self.hashes)), self.owners
         for back in range(span):
             keys = mix(keys) + np.roll(self.hashes, back) * (positions - back >= self.words.offsets[self.owners])
-        # One plain sort orders by key and then position, which takes the place of the key's lowest bits.
-        bits = np.uint64(len(positions).bit_length())
-        ordered = np.sort(keys >> bits << bits | positions.view(np.uint64))
-        at = (ordered - (ordered >> bits << bits)).view(np.int64)
-        again = np.flatnonzero((np.diff(ordered >> bits) == 0) & (np.diff(self.owners[at]) == 0))
+        at = sort_order(keys)
+        again = np.flatnonzero(np.diff(keys[at]) == 0)
         gaps = np.zeros(len(positions), np.int64)
         gaps[at[again + 1]] = at[again + 1] - at[again]
         return gaps
