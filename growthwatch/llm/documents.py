@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthwatch.llm.tasks import as_bytes
+from growthwatch.llm.tasks import CHUNK_BYTES, as_bytes, shard_count
+from growthwatch.storage.folders import Folder
+
+# A table with more chunks than this for each core has enough row groups for Spark to divide it by itself.
+MAX_SPREAD_CHUNKS = 16
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -13,9 +19,20 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source}/{name}.parquet")
 
 
+def _spread(documents: DataFrame) -> DataFrame:
+    """Deal out a small table of few files, which would otherwise leave most cores idle."""
+    spark, files = documents.sparkSession, documents.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if 2 * len(files) > cores:
+        return documents
+    parts = shard_count(sum(Folder(spark, unquote(file)).size() for file in files), CHUNK_BYTES)
+    is_worth_it = 2 * len(files) <= parts <= MAX_SPREAD_CHUNKS * cores
+    return documents.repartition(min(parts, cores), "doc_id") if files and is_worth_it else documents
+
+
 def identified(documents: DataFrame) -> DataFrame:
     """The rows that have an id."""
-    return documents.where(F.col("doc_id").isNotNull())
+    return _spread(documents.where(F.col("doc_id").isNotNull()))
 
 
 def texts_of(documents: DataFrame) -> DataFrame:

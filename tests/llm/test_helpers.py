@@ -4,9 +4,11 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from growthwatch.llm.__main__ import main
 from growthwatch.llm.arrays import bounded_slices, sort_order
+from growthwatch.llm.documents import read_table, texts_of
 from growthwatch.llm.words import split_at_word_ends, split_words
 
 ANY_BYTES = st.lists(st.one_of(st.binary(max_size=20), st.text("aB., \n\t\x1c\xa0").map(str.encode)), max_size=8)
@@ -33,6 +35,14 @@ def test_any_bytes_are_split_into_words_even_in_a_slice_of_a_batch(texts):
     assert parts.replaced_by(parts.distinct).to_pylist() == texts
 
 
+def test_a_single_file_of_several_chunks_is_worked_on_by_several_tasks(spark, tmp_path):
+    rows = spark.range(0, 100_000, 1, 1).selectExpr("id AS doc_id", "sha2(string(id), 256) AS text")
+    rows.write.parquet(str(tmp_path / "one file" / "documents.parquet"))
+    texts = texts_of(read_table(spark, str(tmp_path / "one file"), "documents"))
+    sizes = [size for _, size in texts.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 100_000 and len(sizes) == min(4, spark.sparkContext.defaultParallelism)
+
+
 def test_a_report_from_the_command_line(spark, sample_books, sample_texts, tmp_path):
     main(["credential_spans", "--source", sample_books, "--output", str(tmp_path / "report")])
     assert spark.read.parquet(str(tmp_path / "report")).count() == len(sample_texts)
