@@ -116,6 +116,11 @@ def _candidates(texts: DataFrame, window: int, anchor_bytes: int, store: _Store)
         return store(lookup(fragments, anchors, ["anchor"], "inner").drop("periodic", "recurs"))
 
 
+def _reading_once(data: Column, use: Callable[[Column], Column]) -> Column:
+    """An expression that reads a binary value many times. Spark would copy a plain column anew for every read."""
+    return F.transform(F.array(data), lambda bound: use(bound))[0]
+
+
 def _distinct_fragments(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     """The `text` of each distinct fragment, taken from the first of its places, and its number of `copies`."""
     place = F.struct("key", "start", "length", "anchor", "crowded")
@@ -123,10 +128,10 @@ def _distinct_fragments(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     # One row per text, so that a long text is not repeated for each of its fragments.
     wanted = distinct.groupBy("place.key").agg(F.collect_list(F.struct("digest", "copies", "place")).alias("wanted"))
 
-    def cut_out(fragment: Column) -> Column:
-        return fragment.withField("text", F.substring("text", fragment.place.start + 1, fragment.place.length))
+    def cut_out(data: Column) -> Column:
+        return F.transform("wanted", lambda f: f.withField("text", data.substr(f.place.start + 1, f.place.length)))
 
-    fetched = texts.dropDuplicates(["key"]).join(wanted, "key").select(F.inline(F.transform("wanted", cut_out)))
+    fetched = texts.dropDuplicates(["key"]).join(wanted, "key").select(F.inline(_reading_once(F.col("text"), cut_out)))
     return fetched.selectExpr("digest AS key", "copies", "text", "place.anchor", "place.crowded", "place.length")
 
 
@@ -202,8 +207,8 @@ def _to_character_start(data: Column, position: Column, step: int) -> Column:
     return F.coalesce(*at_starts, position)
 
 
-def _outside(data: Column, spans: Column, *, whole_characters: bool) -> Column:
-    """The bytes that lie outside the spans."""
+def _outside_spans(data: Column, *, whole_characters: bool = False) -> Column:
+    """The bytes that lie outside the row's `spans`."""
 
     def stretch(begin: Column, end: Column) -> Column:
         if whole_characters:
@@ -211,7 +216,7 @@ def _outside(data: Column, spans: Column, *, whole_characters: bool) -> Column:
         # The cast keeps the bytes as they are, even those of half a character.
         return F.substring(data, begin + 1, end - begin).cast("string")
 
-    begins, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(data))
+    begins, ends = F.array_prepend("spans.end", 0), F.array_append("spans.start", F.length(data))
     return F.array_join(F.zip_with(begins, ends, stretch), "").cast("binary")
 
 
@@ -228,7 +233,7 @@ def find_repeats(documents: DataFrame, *, min_bytes: int = MIN_BYTES) -> DataFra
         "row.doc_id",
         F.length(data).cast("bigint").alias("n_bytes"),
         "spans",
-        _outside(data, F.col("spans"), whole_characters=False).alias("kept"),
+        _reading_once(data, _outside_spans).alias("kept"),
     )
 
 
@@ -237,7 +242,7 @@ def remove_repeats(documents: DataFrame, *, min_bytes: int = MIN_BYTES) -> DataF
 
     A document that is cut down to nothing but white space goes. One without spans stays as it is.
     """
-    cut = _outside(as_bytes("row.text"), F.col("spans"), whole_characters=True).cast("string")
+    cut = _reading_once(as_bytes("row.text"), partial(_outside_spans, whole_characters=True)).cast("string")
     is_whole = F.size("spans") == 0
     # A generator keeps the filter on the new text from being pushed down, which would cut the text twice.
     text = F.explode(F.array(F.when(is_whole, F.col("row.text")).otherwise(cut))).alias("text")
