@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+from array import array
 from functools import lru_cache
 from itertools import chain, repeat
 
@@ -113,21 +114,25 @@ def _merge_rows(tokens: np.ndarray, pairs: _PairTable) -> np.ndarray:
 
 
 def _merge_long_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The same merges in the same order, with the pairs kept in a heap."""
-    ends, before, pairs = list(range(1, len(piece) + 1)), list(range(-1, len(piece))), []
+    """The same merges in the same order, with the pairs kept in a heap as `rank << 32 | start`."""
+    ends, before = array("i", range(1, len(piece) + 1)), array("i", range(-1, len(piece)))
 
-    def offer(start: int) -> None:
-        if start >= 0 and ends[start] < len(piece) and (pair := piece[start : ends[ends[start]]]) in ranks:
-            heapq.heappush(pairs, (ranks[pair], start, ends[start], start + len(pair)))
+    def pair_at(start: int) -> int | None:
+        if start < 0 or not 0 < ends[start] < len(piece):
+            return None
+        rank = ranks.get(piece[start : ends[ends[start]]])
+        return None if rank is None else rank << 32 | start
 
-    for start in range(len(piece)):
-        offer(start)
+    pairs = sorted(pair for pair in map(pair_at, range(len(piece))) if pair is not None)
     while pairs:
-        _, start, middle, end = heapq.heappop(pairs)
-        if ends[start] == middle and ends[middle] == end:
+        lowest = heapq.heappop(pairs)
+        # A pair is out of date if either half has merged since.
+        if pair_at(start := lowest & 0xFFFFFFFF) == lowest:
+            middle, end = ends[start], ends[ends[start]]
             ends[start], ends[middle], before[end] = end, 0, start
-            offer(start)
-            offer(before[start])
+            for pair in (pair_at(start), pair_at(before[start])):
+                if pair is not None:
+                    heapq.heappush(pairs, pair)
     return [ranks[piece[start:end]] for start, end in enumerate(ends) if end]
 
 
