@@ -7,6 +7,7 @@ scores the corpus by itself and so also covers documents on which the labellers
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -36,7 +37,7 @@ FEATURE_BITS = 18
 MAX_TRAINING_DOCUMENTS, MAX_TRAINING_WORDS = 20_000, 5_000_000
 THRESHOLD = 0.5
 
-_STEPS, _BATCH, _LEARNING_RATE = 2000, 32, 20.0
+_MAX_STEPS, _MAX_PASSES, _BATCH, _LEARNING_RATE = 2000, 100, 32, 20.0
 # Features are averaged as if a text had this many more words, so that a few words alone decide little.
 _DAMPING_WORDS = 5
 # A byte's class is `A`, `a` or `0`, or the byte itself.
@@ -80,16 +81,19 @@ class QualityClassifier:
 
 
 def _count_votes(texts: DataFrame, labellers: Sequence[Labeller]) -> pa.Table:
-    """The `documents` and `words` behind each combination of `votes`; at most 3 ** len(labellers) rows."""
+    """The `documents`, distinct `texts` and `words` for each combination of `votes`, of which there are few."""
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             profile = WordProfile(chunk["text"])
             votes = binary_array(cast_votes(profile, labellers).ravel(), len(labellers) * np.arange(len(chunk) + 1))
-            yield pa.record_batch({"votes": votes, "words": profile.words.counts})
+            yield pa.record_batch({"votes": votes, "words": profile.words.counts, "hash": chunk["hash"]})
 
-    voted = map_batches(texts.select("text"), vote, "votes binary, words bigint").where("words > 0")
-    counted = voted.groupBy("votes").agg(F.count("*").alias("documents"), F.sum("words").alias("words"))
+    hashed = texts.select("text", F.xxhash64("text").alias("hash"))
+    voted = map_batches(hashed, vote, "votes binary, words bigint, hash bigint").where("words > 0")
+    counted = voted.groupBy("votes").agg(
+        F.count("*").alias("documents"), F.count_distinct("hash").alias("texts"), F.sum("words").alias("words")
+    )
     return counted.toArrow().sort_by("votes")
 
 
@@ -119,11 +123,13 @@ def _fit_scorer(rows: pa.Table, bias: float) -> tuple[np.ndarray, float]:
     """Logistic regression on soft labels, by stochastic gradient descent with a falling rate."""
     (slots, offsets), (values, _) = (flat_values(rows[name].combine_chunks()) for name in ("slots", "values"))
     labels, lengths, weights = rows["label"].to_numpy(), np.diff(offsets), np.zeros(1 << FEATURE_BITS)
-    for step in range(_STEPS if len(labels) else 0):
-        batch = np.arange(step * _BATCH, (step + 1) * _BATCH) % len(labels)
+    size = min(_BATCH, len(labels))
+    steps = min(_MAX_STEPS, _MAX_PASSES * math.ceil(len(labels) / _BATCH))
+    for step in range(steps):
+        batch = np.arange(step * size, (step + 1) * size) % len(labels)
         entries, owners = ranges(offsets[batch], lengths[batch]), owners_of(lengths[batch])
-        predicted = logistic(bias + np.bincount(owners, weights[slots[entries]] * values[entries], _BATCH))
-        changes = (labels[batch] - predicted) * _LEARNING_RATE * (1 - step / _STEPS) / _BATCH
+        predicted = logistic(bias + np.bincount(owners, weights[slots[entries]] * values[entries], size))
+        changes = (labels[batch] - predicted) * _LEARNING_RATE * (1 - step / steps) / size
         np.add.at(weights, slots[entries], changes[owners] * values[entries])
         bias += changes.sum()
     return weights.astype(np.float32), float(bias)
@@ -139,13 +145,15 @@ def train_quality_classifier(
     """Fit the label model to all documents that have words, and the scorer to a bounded sample of them.
 
     The sample is drawn by a hash of id and text, so the classifier does not depend on how the table
-    is partitioned or ordered. A repeated row votes as often as it occurs, and is drawn once.
+    is partitioned or ordered. Copies of a text vote once, so that a flood of one kind of junk does not
+    hide the other kinds. A repeated row is drawn once.
     """
     texts = texts_of(documents)
     counted = _count_votes(texts, labellers)
-    votes, counts = flat_bytes(counted["votes"].combine_chunks())[0], counted["documents"].to_numpy()
-    label_model = fit_label_model(votes.reshape(-1, len(labellers)), counts)
-    excess = max(1, counts.sum() / max_training_documents, counted["words"].to_numpy().sum() / max_training_words)
+    votes = flat_bytes(counted["votes"].combine_chunks())[0].reshape(-1, len(labellers))
+    label_model = fit_label_model(votes, counted["texts"].to_numpy())
+    count, words = (counted[name].to_numpy().sum() for name in ("documents", "words"))
+    excess = max(1, count / max_training_documents, words / max_training_words)
     draw = F.xxhash64("doc_id", "text") / 2.0**64 + 0.5
     sample = texts.select(draw.alias("draw"), "text").where(F.col("draw") <= float(1 / excess)).distinct()
     rows = _training_rows(sample, labellers, label_model).orderBy("draw").limit(max_training_documents).toArrow()
