@@ -87,7 +87,7 @@ def write_counts(uri: str, hashes: np.ndarray, counts: list[np.ndarray]) -> None
     bits = np.uint64(len(distinct).bit_length())
     # The greatest entry closes the shard, so that every search ends on one.
     entries = np.append(np.sort(hashes >> bits << bits | numbers.view(np.uint64)), ~np.uint64(0))
-    write_arrays(uri, entries=entries, rows=rows.ravel())
+    write_arrays(uri, entries=entries, rows=narrowed(rows.ravel()))
 
 
 def find_counts(arrays: dict[str, np.ndarray], hashes: np.ndarray, columns: int) -> np.ndarray:

@@ -153,7 +153,7 @@ class LanguageModel:
             for file, rows in runs_of(batch["file"].to_numpy()):
                 order, asked = file % len(self.shards), batch[rows]
                 found = files.counts(order, asked["hash"].to_numpy().view(np.uint64))
-                counts = list_array(found.ravel(), found.shape[1] * np.arange(len(asked) + 1))
+                counts = list_array(found.ravel().astype(np.int64), found.shape[1] * np.arange(len(asked) + 1))
                 columns = {"row": asked["row"], "position": asked["position"], "order": np.full(len(asked), order)}
                 yield pa.record_batch({**columns, "counts": counts})
 
