@@ -23,7 +23,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from growthwatch.llm.documents import identified, texts_of, with_text
 from growthwatch.llm.tasks import apply_to_texts
@@ -192,4 +191,4 @@ def redact_credentials(
         found = zip(texts, _scan(texts, detectors, reach))
         return pa.array([_redacted(text, parts, placeholder) if parts else None for text, parts in found], pa.string())
 
-    return with_text(identified(documents), F.coalesce(apply_to_texts(redact, "text", "string"), "text"))
+    return with_text(identified(documents), apply_to_texts(redact, "text", "string"))

@@ -41,8 +41,8 @@ def texts_of(documents: DataFrame) -> DataFrame:
 
 
 def with_text(documents: DataFrame, text: Column) -> DataFrame:
-    """The documents with a new text, and with its length in `n_chars` if they have that column."""
-    rewritten = documents.withColumn("text", text)
-    if "n_chars" not in documents.columns:
-        return rewritten
-    return rewritten.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
+    """The documents with a new text where that is not null, and with its length in `n_chars` if they have that."""
+    changes = {"text": F.coalesce(text, "text")}
+    if "n_chars" in documents.columns:
+        changes["n_chars"] = F.coalesce(F.length(text).cast(documents.schema["n_chars"].dataType), "n_chars")
+    return documents.withColumns(changes)

@@ -16,6 +16,7 @@ so the task is to bring equal windows into one shard without copying the corpus
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -243,9 +244,8 @@ def remove_repeats(documents: DataFrame, *, min_bytes: int = MIN_BYTES) -> DataF
     A document that is cut down to nothing but white space goes. One without spans stays as it is.
     """
     cut = _reading_once(as_bytes("row.text"), partial(_outside_spans, whole_characters=True)).cast("string")
-    is_whole = F.size("spans") == 0
+    name = f"cut_{uuid.uuid4().hex}"
     # A generator keeps the filter on the new text from being pushed down, which would cut the text twice.
-    text = F.explode(F.array(F.when(is_whole, F.col("row.text")).otherwise(cut))).alias("text")
-    kept = _with_spans(documents, min_bytes).select("*", text).where(is_whole | F.col("text").rlike(r"\S"))
-    rows = kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
-    return with_text(rows, F.col("text"))
+    new_text = F.explode(F.array(F.when(F.size("spans") > 0, cut))).alias(name)
+    rows = _with_spans(documents, min_bytes).select("row.*", new_text)
+    return with_text(rows.where(F.isnull(name) | F.col(name).rlike(r"\S")), F.col(name)).drop(name)
