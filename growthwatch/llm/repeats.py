@@ -247,5 +247,5 @@ def remove_repeats(documents: DataFrame, *, min_bytes: int = MIN_BYTES) -> DataF
     name = f"cut_{uuid.uuid4().hex}"
     # A generator keeps the filter on the new text from being pushed down, which would cut the text twice.
     new_text = F.explode(F.array(F.when(F.size("spans") > 0, cut))).alias(name)
-    rows = _with_spans(documents, min_bytes).select("row.*", new_text)
+    rows = _with_spans(documents, min_bytes).select("row", new_text).select("row.*", name)
     return with_text(rows.where(F.isnull(name) | F.col(name).rlike(r"\S")), F.col(name)).drop(name)
