@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,6 @@ from growthwatch.plans.office import Office
 from growthwatch.settings import Period, compact_time
 from growthwatch.sources.books import Source
 from growthwatch.sources.schemas import SCHEMAS
-from growthwatch.storage.scratch import materialize
 from growthwatch.storage.tables import KeyedTable
 from growthwatch.storage.workspace import Workspace
 
@@ -32,7 +32,6 @@ MERGED_TOTALS = {
     "increment": "string",
 }
 DEFAULT_BOOKED_FROM = datetime(2026, 2, 1)
-OPEN_END = "latest"
 
 
 def read_ledger(workspace: Workspace) -> DataFrame:
@@ -91,15 +90,38 @@ def ledger_load(
     )
 
 
-def merge_span(table: KeyedTable, documents: DataFrame, start: datetime | None, end: datetime | None) -> None:
+class _Span(NamedTuple):
+    """Booking times that were merged. An open span ends just past its newest row, and knows how many rows it had."""
+
+    start: datetime
+    end: datetime
+    open_rows: int | None = None
+
+    @classmethod
+    def parse(cls, label: str) -> _Span:
+        times, _, rows = label.partition("_open_")
+        return cls(*map(datetime.fromisoformat, times.split("_to_")), int(rows) if rows else None)
+
+    @property
+    def label(self) -> str:
+        times = f"{compact_time(self.start)}_to_{compact_time(self.end)}"
+        return times if self.open_rows is None else f"{times}_open_{self.open_rows}"
+
+
+def _booked(documents: DataFrame, start: datetime, end: datetime | None) -> DataFrame:
+    rows = documents.where(F.col("amount").isNotNull() & (F.col("booked_at") >= wall_clock(start)))
+    return rows.where(F.col("booked_at") < wall_clock(end)) if end else rows
+
+
+def merge_span(table: KeyedTable, documents: DataFrame, start: datetime, end: datetime | None) -> None:
     """Add the documents booked in a span to the stored monthly totals, writing only the months that change.
 
-    What the span added in an earlier merge is replaced, so merging it again counts nothing twice.
+    What an earlier merge from the same start added is replaced, so nothing is counted twice.
     """
-    increment, booked_at = compact_time(start) if start else "earliest", F.col("booked_at")
-    rows = documents.where(F.col("amount").isNotNull())
-    rows = rows.where(booked_at >= wall_clock(start)) if start else rows
-    rows = rows.where(booked_at < wall_clock(end)) if end else rows
+    span, increment = _Span(start, end), compact_time(start)
+    if end is None:
+        rows, newest = _booked(documents, start, None).agg(F.count("*"), F.max("booked_at")).first()
+        span = _Span(start, newest + timedelta.resolution if rows else start, rows)
     merged_earlier = F.col("increment") == increment
     known = table.read().select(
         *table.keys,
@@ -113,16 +135,20 @@ def merge_span(table: KeyedTable, documents: DataFrame, start: datetime | None,
         "increment": F.when(is_touched, increment),
     }
     changes = (
-        monthly_totals(rows)
+        monthly_totals(_booked(documents, span.start, span.end))
         .join(known, table.keys, "full")
         .where(~F.col("total").eqNullSafe(F.col("merged_total") - F.coalesce("total_before", F.lit(0))))
         .withColumns(merged)
     )
-    label = f"{increment}_to_{compact_time(end) if end else OPEN_END}"
-    if not (revision := sum(earlier.startswith(label) for earlier in table.labels())):
-        table.upsert(changes, label, withdraw=F.isnull("total"))
-    elif not (changes := materialize(changes)).isEmpty():
-        table.upsert(changes, f"{label}.{revision}", withdraw=F.isnull("total"))
+    table.upsert(changes, span.label, withdraw=F.isnull("total"))
+
+
+def _resuming_point(documents: DataFrame, last: _Span) -> datetime:
+    """Where merging goes on. An open span is gone over again if its rows are still there, to catch stragglers."""
+    held = _booked(documents, last.start, last.end).count() if last.open_rows else 0
+    if 0 < held < last.open_rows:
+        raise RunConflict(f"the source has only some of the rows merged as {last.label}; give it all of them or none")
+    return last.start if held else last.end
 
 
 def monthly_totals_merge(
@@ -136,28 +162,30 @@ def monthly_totals_merge(
     """Merge the sales booked in a span of time into the stored monthly totals, whichever month they belong to.
 
     A new table starts with everything booked before the span. Each span must begin where the last
-    one ended, so that no row is counted twice or missed. A span without an end stays open: merging it
-    again takes in whatever it has gained, and a span that begins later first closes it there. The
-    source must keep an open span's rows until then. Returns the table and what the span changed.
+    one ended, so that no row is counted twice or missed. A span without an end stays open: asking for
+    it again takes in whatever has been booked since, and a span that begins later first closes it
+    there. Returns the table and what the span changed.
     """
     if booked_before and booked_before <= booked_from:
         raise InvalidParameter("a span must end after it begins")
     office = Office(spark, source, workspace)
     table = KeyedTable(office.workspace.table("monthly_sales_totals"), MERGED_TOTALS, ["company_id", "month_start"])
-    sales, start = office.books["sales_docs"], compact_time(booked_from)
+    sales, start = office.books["sales_docs"], booked_from
     if not table.exists():
-        merge_span(table, sales, None, booked_from)
-    spans = [tuple(label.split("_to_")) for label in table.labels() if "_to_" in label]
-    if (start, booked_before and compact_time(booked_before)) not in spans:
-        last_start, last_end = spans[-1]
-        is_open = last_end.startswith(OPEN_END)
-        if is_open and datetime.fromisoformat(last_start) < booked_from:
-            merge_span(table, sales, datetime.fromisoformat(last_start), booked_from)
-        elif start != (last_start if is_open else last_end):
-            raise RunConflict(f"a span from {start} does not continue the last one merged, {last_start} to {last_end}")
-        merge_span(table, sales, booked_from, booked_before)
-
-    untouched = ~F.col("increment").eqNullSafe(start)
+        merge_span(table, sales, datetime.min, start)
+    spans = [_Span.parse(label) for label in table.labels() if "_to_" in label]
+    if _Span(start, booked_before) not in spans:
+        reached, is_open = _resuming_point(sales, spans[-1]), spans[-1].open_rows is not None
+        if is_open and start > reached:
+            merge_span(table, sales, reached, start)
+            reached = start
+        elif is_open and any(span.start == start and span.open_rows is not None for span in spans):
+            start = reached
+        if start != reached or (booked_before and booked_before <= start):
+            raise RunConflict(f"a span from {booked_from} does not continue the last one merged, {spans[-1].label}")
+        merge_span(table, sales, start, booked_before)
+
+    untouched = ~F.col("increment").eqNullSafe(compact_time(start))
     change_type = F.when(untouched, "unchanged").when(F.isnull("total_before"), "inserted").otherwise("updated")
     return table.read().select(
         *table.keys,

@@ -73,6 +73,19 @@ def test_an_open_span_takes_in_new_rows_and_can_be_followed_by_another(spark, ma
     assert after(5, "2026-04-01", booked_from=datetime(2026, 3, 2)) == [(22, 40)]
 
 
+def test_an_open_span_goes_on_from_a_source_with_only_the_new_rows(spark, make_books, workspace):
+    def after(*bookings, **span):
+        sales = [document(1, amount, booked_at=booked_at) for amount, booked_at in bookings]
+        merged = monthly_totals_merge(spark, make_books(sales_docs=sales), workspace=workspace, **span)
+        return rows_of(merged, "total_before", "total")
+
+    assert after((10, "2026-02-10"), (10, "2026-02-11")) == [(None, 20)]
+    with pytest.raises(RunConflict, match="only some of the rows"):
+        after((10, "2026-02-11"), (7, "2026-03-05"))
+    assert after((7, "2026-03-05")) == after((7, "2026-03-05")) == [(20, 27)]
+    assert after((1, "2026-03-31"), (2, "2026-04-01"), booked_from=datetime(2026, 4, 1)) == [(28, 30)]
+
+
 def test_a_month_survives_a_kill_between_the_renames_that_replace_it(spark, make_books, workspace, killed_after):
     books = make_books(companies=COMPANIES, sales_docs=SALES_ROWS)
     ledger_load(spark, books, workspace=workspace)
