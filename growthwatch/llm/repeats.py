@@ -106,8 +106,7 @@ def _describe_fragments(batches: Iterator[pa.RecordBatch], window: int, anchor_b
 
 def _candidates(texts: DataFrame, window: int, anchor_bytes: int, store: _Store) -> DataFrame:
     """Where the fragments lie whose anchor occurs more than once, and whether that anchor is `crowded`."""
-    key_type = texts.schema["key"].dataType.simpleString()
-    schema = f"key {key_type}, copies bigint, anchor bigint, digest binary, start int, length int, periodic boolean"
+    schema = "key binary, copies bigint, anchor bigint, digest binary, start int, length int, periodic boolean"
     describe = partial(_describe_fragments, window=window, anchor_bytes=anchor_bytes)
     with scratch_tables(texts.sparkSession) as store_briefly:
         fragments = store_briefly(map_batches(texts, describe, schema))
@@ -191,7 +190,7 @@ def _with_spans(documents: DataFrame, min_bytes: int) -> DataFrame:
     if min_bytes < 1:
         raise InvalidParameter("a repeat needs at least one byte")
     # The hash keeps different texts apart even if they were given the same id.
-    key = F.struct(F.col("doc_id").cast("bigint").alias("id"), F.hash(as_bytes("text")).alias("version")).alias("key")
+    key = F.concat_ws(":", F.col("doc_id").cast("bigint"), F.hash(as_bytes("text"))).cast("binary").alias("key")
     texts = texts_of(documents).where(F.length("text") >= min_bytes)
     texts = texts.select(key, F.lit(1).cast("bigint").alias("copies"), "text")
     with scratch_tables(documents.sparkSession) as store:
