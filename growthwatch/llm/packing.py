@@ -23,11 +23,13 @@ from pyspark.sql import functions as F
 from growthwatch.errors import InvalidParameter
 from growthwatch.llm.documents import texts_of
 from growthwatch.llm.tasks import map_batches, text_chunks
-from growthwatch.llm.tokenizing import CHUNK_BYTES, END_ID, ID_TYPE, encoder_for, token_ids
+from growthwatch.llm.tokenizing import END_ID, ID_TYPE, encoder_for, token_ids
 from growthwatch.operators.ordering import sum_of_earlier_rows
 from growthwatch.storage.scratch import stored
 
 POOL_PIECES = 4096
+# The pool shares its worker with the tokenizer, which therefore gets less memory than elsewhere.
+CHUNK_BYTES, REMEMBERED_BYTES = 3 << 20, 40 << 20
 
 _ID_BYTES = ID_TYPE.itemsize
 _PLACED_SCHEMA = (
@@ -152,7 +154,7 @@ def pack_documents(
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for chunk in text_chunks(batches, CHUNK_BYTES):
-            encoded = encoder_for(tokenizer).encode(chunk["text"], end_id)
+            encoded = encoder_for(tokenizer, REMEMBERED_BYTES).encode(chunk["text"], end_id)
             yield from ((doc_id, 0, ids.as_py(), None) for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encoded))
 
     rows = texts_of(documents).sortWithinPartitions("doc_id", "text")

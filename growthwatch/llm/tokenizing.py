@@ -51,13 +51,14 @@ class Encoder:
     are ordinary text.
     """
 
-    def __init__(self, definition: bytes) -> None:
+    def __init__(self, definition: bytes, memory: int = MAX_REMEMBERED_BYTES) -> None:
         # Spark already runs a task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._memory = memory
         self._remembered = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
         probe = pa.array([_PROBE])
         self._goes_by_word = self._word_by_word(probe).equals(self._ask_library(probe))
@@ -81,7 +82,7 @@ class Encoder:
         ids = pa.concat_arrays([*self._remembered["ids"].filter(places.is_valid()).chunks, new_ids])
         ids = ids.take(np.argsort(np.append(known, unknown)))
         self._remembered = pa.concat_tables([self._remembered, pa.table({"word": new_words, "ids": new_ids})])
-        if self._remembered.nbytes > MAX_REMEMBERED_BYTES:
+        if self._remembered.nbytes > self._memory:
             self._remembered = pa.table({"word": words.distinct, "ids": ids})
         return words.replaced_by(ids)
 
@@ -94,9 +95,9 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def encoder_for(definition: bytes) -> Encoder:
+def encoder_for(definition: bytes, memory: int = MAX_REMEMBERED_BYTES) -> Encoder:
     """The encoder of this worker process, which outlives a task."""
-    return Encoder(definition)
+    return Encoder(definition, memory)
 
 
 def token_ids(text: Column | str, tokenizer: bytes, end_id: int = END_ID) -> Column:

@@ -35,9 +35,8 @@ def test_going_word_by_word_gives_the_library_s_ids(request, name):
     agrees()
 
 
-def test_forgetting_words_changes_nothing(byte_tokenizer, monkeypatch):
-    monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_BYTES", 20_000)
-    encoder, texts = tokenizing.Encoder(byte_tokenizer), [prose(500, seed) for seed in range(8)]
+def test_forgetting_words_changes_nothing(byte_tokenizer):
+    encoder, texts = tokenizing.Encoder(byte_tokenizer, memory=20_000), [prose(500, seed) for seed in range(8)]
     assert [encoded(encoder, [text])[0] for text in texts] == library_ids(byte_tokenizer, texts)
 
 
