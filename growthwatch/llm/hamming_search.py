@@ -28,7 +28,7 @@ from growthwatch.llm.arrays import (
     starts_run,
 )
 from growthwatch.llm.tasks import map_batches
-from growthwatch.llm.vector_search import one_per_id, search_in_blocks, usable_vectors
+from growthwatch.llm.vector_search import one_per_id, require_neighbours, search_everywhere, usable_vectors
 from growthwatch.storage.scratch import stored
 
 # A shard of this size has about four codes in a bucket.
@@ -128,6 +128,7 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, *, k: int = 10) -> DataF
     of the same length. A null or empty code takes no part, and of rows that share an id only the one
     with the least code does.
     """
+    require_neighbours(k)
 
     def prepared(side: DataFrame) -> DataFrame:
         rows = side.select(F.col("vec_id").cast("bigint"), "code").dropna().where(F.length("code") > 0)
@@ -136,5 +137,5 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, *, k: int = 10) -> DataF
     # One more is searched for, because it may be the query itself.
     search = partial(_search, k=k + 1)
     sides = prepared(codes), prepared(queries)
-    found = search_in_blocks(*sides, search, k=k, shard_rows=SHARD_ROWS, block_rows=BLOCK_ROWS)
+    found = search_everywhere(*sides, search, k=k, shard_rows=SHARD_ROWS, block_rows=BLOCK_ROWS)
     return found.select("query_id", "rank", "vec_id", F.col("score").cast("int").alias("distance"))

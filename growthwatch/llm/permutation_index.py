@@ -1,8 +1,9 @@
 """Approximate nearest neighbours with a permutation index (Amato and Savino, InfoScale 2008).
 
 Vectors that are close see a fixed set of pivots in a similar order. Each vector is represented by
-its nearest pivots, in order, and posted under each of them with its position. A query reads the
-postings of its own nearest pivots, which gives its footrule distance to every row. Rows are then
+its nearest pivots, in order, and posted under each of them with its position. The index is sharded by
+the first of them, and `pivot_cells` sends a query to the shards around it. There it reads the postings
+of its own nearest pivots, which gives its footrule distance to the shard's rows. Those are then
 measured exactly in that order, in ever larger rounds, until a round finds nothing better.
 """
 
@@ -19,8 +20,17 @@ from pyspark.sql import functions as F
 
 from growthwatch.errors import InvalidParameter
 from growthwatch.llm.arrays import list_array, offsets_of, ranges
+from growthwatch.llm.pivot_cells import Cells, chained
 from growthwatch.llm.tasks import map_batches
-from growthwatch.llm.vector_search import as_matrix, one_per_id, search_in_blocks, usable_vectors
+from growthwatch.llm.vector_search import (
+    as_matrix,
+    one_per_id,
+    relative_distances,
+    require_neighbours,
+    search_shards,
+    usable_vectors,
+    vector_chunks,
+)
 from growthwatch.storage.scratch import stored
 
 PIVOTS, PREFIX = 1024, 96
@@ -29,8 +39,8 @@ SAMPLE_ROWS = 4096
 SHARD_ROWS, BLOCK_ROWS = 1 << 15, 1 << 15
 # The first round measures so many rows for each neighbour that is wanted.
 FIRST_ROUND = 8
-
-_VECTORS_AT_A_TIME = 1024
+# The share of true neighbours that is to lie in the shards that a query visits.
+COVERAGE = 0.995
 
 
 def _spread_out(sample: np.ndarray, wanted: int) -> np.ndarray:
@@ -45,8 +55,7 @@ def _spread_out(sample: np.ndarray, wanted: int) -> np.ndarray:
 
 def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, prefix: int) -> np.ndarray:
     """For each vector, the numbers of its nearest pivots in order."""
-    # A vector's own length is left out, as it does not change the order.
-    distances = (pivots**2).sum(axis=1) - 2 * vectors @ pivots.T
+    distances = relative_distances(vectors, pivots)
     nearest = np.argpartition(distances, prefix - 1, axis=1)[:, :prefix]
     return np.take_along_axis(nearest, np.take_along_axis(distances, nearest, axis=1).argsort(axis=1), axis=1)
 
@@ -88,12 +97,14 @@ def _rerank(query: np.ndarray, vectors: np.ndarray, order: np.ndarray, k: int) -
 
 def _search(shard: pa.Table, block: pa.Table, pivots: int, k: int) -> pa.Table:
     vectors, files = as_matrix(shard["embedding"]), InvertedFiles(as_matrix(shard["prefix"]), pivots)
+    # Copies of a query are answered once.
+    queries, first, asked_by = np.unique(as_matrix(block["embedding"]), axis=0, return_index=True, return_inverse=True)
     found = []
-    for query, prefix in zip(as_matrix(block["embedding"]), as_matrix(block["prefix"])):
+    for query, prefix in zip(queries, as_matrix(block["prefix"])[first]):
         footrule = files.footrule(prefix)
         order = footrule.astype(np.min_scalar_type(footrule.max())).argsort(kind="stable")
         found.append(_rerank(query.astype(np.float64), vectors, order, k))
-    rows, distances = map(np.array, zip(*found))
+    rows, distances = (np.array(column)[asked_by] for column in zip(*found))
     query_ids = np.repeat(block["vec_id"].to_numpy(), rows.shape[1])
     return pa.table({"query_id": query_ids, "vec_id": shard["vec_id"].take(rows.ravel()), "score": distances.ravel()})
 
@@ -102,11 +113,9 @@ def _with_prefixes(embeddings: DataFrame, pivots: np.ndarray, prefix: int) -> Da
     """The usable vectors of the pivots' dimension, each with its `prefix`, as a stored table."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _VECTORS_AT_A_TIME):
-                part = batch.slice(start, _VECTORS_AT_A_TIME)
-                nearest = nearest_pivots(as_matrix(part["embedding"]), pivots, prefix).astype(np.int16)
-                yield part.append_column("prefix", list_array(nearest.ravel(), prefix * np.arange(len(part) + 1)))
+        for chunk in vector_chunks(batches, len(pivots)):
+            nearest = nearest_pivots(as_matrix(chunk["embedding"]), pivots, prefix).astype(np.int16)
+            yield chunk.append_column("prefix", list_array(nearest.ravel(), prefix * np.arange(len(chunk) + 1)))
 
     vectors = one_per_id(usable_vectors(embeddings).where(F.size("embedding") == pivots.shape[1]), "embedding")
     schema = f"vec_id bigint, embedding {dict(vectors.dtypes)['embedding']}, prefix array<smallint>"
@@ -115,11 +124,10 @@ def _with_prefixes(embeddings: DataFrame, pivots: np.ndarray, prefix: int) -> Da
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """The pivots, and a table of all indexed vectors with their prefixes."""
+    """All indexed vectors with their prefixes, in the cells of their nearest pivots."""
 
-    pivots: np.ndarray
+    cells: Cells
     prefix: int
-    rows: DataFrame
 
     @classmethod
     def build(
@@ -139,18 +147,25 @@ class PermutationIndex:
         if len(sample):
             sizes = sample.value_lengths().to_numpy()
             usual = as_matrix(sample.filter(sizes == np.bincount(sizes).argmax()))
-            chosen = _spread_out(usual.astype(np.float64), pivots)
+            chosen = chained(_spread_out(usual.astype(np.float64), pivots))
         prefix = min(prefix, len(chosen))
-        return cls(chosen, prefix, _with_prefixes(embeddings, chosen, prefix))
+        return cls(Cells.of(_with_prefixes(embeddings, chosen, prefix), chosen, SHARD_ROWS), prefix)
 
-    def search(self, queries: DataFrame, *, k: int = 10) -> DataFrame:
+    def search(self, queries: DataFrame, *, k: int = 10, coverage: float = COVERAGE) -> DataFrame:
         """The `k` nearest rows found for each query, as `query_id`, `rank` from 1, `vec_id` and `score`.
 
         The score is the exact Euclidean distance in double precision. A query's own id is left out,
         ties go to the smaller id, and a query gets fewer rows only if there are no more. Queries
         take part under the same conditions as indexed rows.
+
+        Every query visits as many cells as it takes to reach the share `coverage` of the true
+        neighbours of a bounded sample of the queries. With a coverage of 1 it visits them all.
         """
+        require_neighbours(k)
+        if not 0 < coverage <= 1:
+            raise InvalidParameter("the coverage must be above 0 and at most 1")
+        asked = _with_prefixes(queries, self.cells.pivots, self.prefix)
         # One more is searched for, because it may be the query itself.
-        search = partial(_search, pivots=len(self.pivots), k=k + 1)
-        asked = _with_prefixes(queries, self.pivots, self.prefix)
-        return search_in_blocks(self.rows, asked, search, k=k, shard_rows=SHARD_ROWS, block_rows=BLOCK_ROWS)
+        visits = self.cells.visits(asked, self.cells.probes_needed(asked, k, coverage), k + 1)
+        search = partial(_search, pivots=len(self.cells.pivots), k=k + 1)
+        return search_shards(self.cells.rows, visits, search, k=k, block_rows=BLOCK_ROWS)

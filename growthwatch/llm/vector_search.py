@@ -1,26 +1,32 @@
 """What the nearest-neighbour searches share: usable vectors, and the spreading of a search over tasks.
 
-Indexed rows are dealt into shards and queries into blocks, both by a hash of their id, so no cluster
-of similar vectors can overload a task. A task searches one shard for one block, and only the best
-few of each shard travel on. Shards and blocks are both large, which keeps the copying of either low.
+Indexed rows lie in shards of a bounded size. The queries that visit a shard are dealt by a hash of
+their id into as many blocks as their number calls for, so no cluster of similar vectors can overload
+a task, and a shard without visitors is not sent anywhere. A task searches one shard for one block,
+and only the best few travel on. Shards and blocks are both large, which keeps the copying of either low.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from growthwatch.errors import InvalidParameter
 from growthwatch.llm.tasks import shard_count, shard_of, ship_library
+from growthwatch.operators.joins import lookup
+from growthwatch.storage.scratch import stored
 
 # Even a small search has this many shards and blocks, so that no task gets the whole of either side.
 MIN_PARTS = 3
+DISTANCES_AT_A_TIME = 1 << 20
 
-_CELL = ["width", "shard", "block"]
+Search = Callable[[pa.Table, pa.Table], pa.Table]
+
+_SHARD = ["width", "shard"]
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
@@ -41,43 +47,61 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
-def search_in_blocks(
-    rows: DataFrame,
-    queries: DataFrame,
-    search: Callable[[pa.Table, pa.Table], pa.Table],
-    *,
-    k: int,
-    shard_rows: int,
-    block_rows: int,
-) -> DataFrame:
+def vector_chunks(batches: Iterable[pa.RecordBatch], points: int) -> Iterator[pa.RecordBatch]:
+    """The batches in parts whose distances to so many points take bounded memory."""
+    rows = max(1, DISTANCES_AT_A_TIME // points)
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
+def relative_distances(vectors: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Squared distances from each vector to all points, less its own squared length, which changes no order."""
+    return (points**2).sum(axis=1) - 2 * (vectors @ points.T)
+
+
+def require_neighbours(k: int) -> None:
+    """Refuse a search for no neighbours."""
+    if k < 1:
+        raise InvalidParameter("k must be at least 1")
+
+
+def search_shards(rows: DataFrame, visits: DataFrame, search: Search, *, k: int, block_rows: int) -> DataFrame:
     """Each query's `k` rows with the lowest score, as `query_id`, `rank`, `vec_id` and `score`.
 
+    Each of the rows has a `shard`, and `visits` has each query once for every `shard` to search.
     `search` is given a shard and a block, and returns `query_id`, `vec_id` and `score` of at least
     the best `k` for each query, not counting the query's own id. Rows and queries meet only if they
     have the same `width`. Ties go to the smaller id.
     """
-    if k < 1:
-        raise InvalidParameter("k must be at least 1")
     ship_library(rows.sparkSession)
-    counts = {
-        "shard": max(MIN_PARTS, shard_count(rows.count(), shard_rows)),
-        "block": max(MIN_PARTS, shard_count(queries.count(), block_rows)),
-    }
     schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks_needed = F.greatest(F.ceil(F.count("*") / block_rows), F.lit(MIN_PARTS))
+    demand = stored(visits.groupBy(*_SHARD).agg(blocks_needed.alias("blocks")))
 
-    def dealt(side: DataFrame, own: str, other: str) -> GroupedData:
-        copies = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(counts[other] - 1)))
-        side = side.withColumn(own, shard_of(counts[own], "vec_id")).withColumn(other, copies)
-        return side.repartition(partitions, *_CELL).groupBy(*_CELL)
+    def dealt(side: DataFrame, block: Column) -> GroupedData:
+        side = lookup(side, demand, _SHARD, "inner").withColumn("block", block).drop("blocks")
+        return side.repartition(partitions, *_SHARD, "block").groupBy(*_SHARD, "block")
 
-    def search_cell(shard: pa.Table, block: pa.Table) -> pa.Table:
+    def search_block(shard: pa.Table, block: pa.Table) -> pa.Table:
         if not len(shard) or not len(block):
             return schema.empty_table()
         return search(shard.sort_by("vec_id"), block).cast(schema)
 
-    shards, blocks = dealt(rows, "shard", "block"), dealt(queries, "block", "shard")
-    found = shards.cogroup(blocks).applyInArrow(search_cell, "query_id bigint, vec_id bigint, score double")
+    shards = dealt(rows, F.explode(F.expr("sequence(0L, blocks - 1)")))
+    blocks = dealt(visits, F.pmod(F.xxhash64("vec_id"), "blocks"))
+    found = shards.cogroup(blocks).applyInArrow(search_block, "query_id bigint, vec_id bigint, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     ranked = found.where(F.col("query_id") != F.col("vec_id")).select("query_id", rank.alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k)
+
+
+def search_everywhere(
+    rows: DataFrame, queries: DataFrame, search: Search, *, k: int, shard_rows: int, block_rows: int
+) -> DataFrame:
+    """The same with the rows dealt into shards by a hash of their id, and every query visiting them all."""
+    shards = max(MIN_PARTS, shard_count(rows.count(), shard_rows))
+    rows = rows.withColumn("shard", shard_of(shards, "vec_id"))
+    visits = queries.withColumn("shard", F.explode(F.expr(f"sequence(0L, {shards - 1})")))
+    return search_shards(rows, visits, search, k=k, block_rows=block_rows)

@@ -85,6 +85,40 @@ def test_recall_with_a_dense_cluster_and_exact_copies(spark, monkeypatch, shard_
     assert found == sorted(found, key=lambda row: (row[0], row[3], row[2]))
 
 
+@pytest.fixture(scope="module")
+def clusters(spark):
+    """Forty clusters, and one vector that a third of all rows have, indexed in thirty shards."""
+    chance = np.random.default_rng(0)
+    vectors = 6 * chance.normal(size=(40, 32)).repeat(150, axis=0) + chance.normal(size=(6000, 32))
+    vectors[::3] = vectors[0]
+    vectors = chance.permutation(vectors).astype(np.float32).tolist()
+    table = embeddings_of(spark, vectors)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(permutation_index, "SHARD_ROWS", 200)
+        return vectors, table, PermutationIndex.build(table, pivots=256, prefix=32)
+
+
+def test_a_crowded_cell_is_spread_over_shards(clusters):
+    *_, index = clusters
+    sizes = [size for _, size in rows_of(index.cells.rows.groupBy("shard").count())]
+    assert index.cells.sizes.max() >= 2000 and sum(sizes) == 6000 and max(sizes) < 260
+
+
+def test_clustered_queries_visit_few_shards_and_still_find_their_neighbours(clusters):
+    vectors, table, index = clusters
+    asked = index.cells.rows.where("vec_id % 50 = 0").select("vec_id", "embedding")
+    visits = rows_of(index.cells.visits(asked, index.cells.probes_needed(asked, 10, 0.995), 11), "vec_id", "shard")
+    assert len(set(visits)) == len(visits) < 120 * 30 / 4
+    found = rows_of(index.search(table.where("vec_id % 15 = 0")))
+    assert recall(found, brute_force(dict(enumerate(vectors)), range(0, 6000, 15), math.dist)) >= 0.98
+
+
+def test_a_query_visits_further_cells_until_it_has_enough_candidates(clusters):
+    _, table, index = clusters
+    found = index.search(table.where("vec_id < 20"), k=700, coverage=0.01)
+    assert rows_of(found.groupBy("query_id").count()) == [(query, 700) for query in range(20)]
+
+
 def test_few_candidates_ties_repeated_rows_and_unusable_vectors(spark):
     usable = [[1.0, 0.0], [1.0, 3.0], [1.0, -3.0], [1.0, 0.0]]
     vectors = [*usable, *UNUSABLE, [1.0, 2.0, 3.0], usable[1], usable[1]]
