@@ -4,6 +4,10 @@ A code is cut into `m` segments of 16 bits, each with its own hash table. Step `
 `s % m` at the buckets that are exactly `s // m` bits from the query's segment. A code that none of
 the steps up to `s` has found differs in more than `s` bits, so a query is finished as soon as its
 k-th best verified distance is at most `s`.
+
+Codes are dealt into shards by a hash of their id, and the shards are searched in ever larger waves.
+A query takes its k-th best so far into the next wave. The radii there stop growing at that distance,
+which falls as the table grows, and only codes that beat it leave a task.
 """
 
 from __future__ import annotations
@@ -27,25 +31,41 @@ from growthwatch.llm.arrays import (
     ranges,
     starts_run,
 )
-from growthwatch.llm.tasks import map_batches
-from growthwatch.llm.vector_search import one_per_id, require_neighbours, search_everywhere, usable_vectors
+from growthwatch.llm.tasks import map_batches, shard_count, shard_of
+from growthwatch.llm.vector_search import (
+    MIN_PARTS,
+    best_per_query,
+    one_per_id,
+    part_size,
+    require_neighbours,
+    search_shards,
+    usable_vectors,
+)
 from growthwatch.storage.scratch import stored
 
 # A shard of this size has about four codes in a bucket.
 SHARD_ROWS, BLOCK_ROWS = 1 << 18, 1 << 16
 PROBES_AT_A_TIME = 1 << 18
+# Each wave multiplies the number of shards that have been searched by this.
+WAVE_GROWTH = 8
 
 _BUCKETS = 1 << 16
 _BITS_SET = np.bitwise_count(np.arange(_BUCKETS))
 # A neighbour is held as `distance << 32 | row`, which orders by distance and then by row.
-_NOT_FOUND = np.iinfo(np.int64).max
+_NO_ROW = (1 << 32) - 1
+_NO_ID = (1 << 63) - 1
+
+
+def _words(codes: np.ndarray) -> np.ndarray:
+    """A row for every 64 bits of the codes, in which form their distances are quickest to verify."""
+    return np.ascontiguousarray(np.pad(codes, ((0, 0), (0, -codes.shape[1] % 4)))).view(np.uint64).T.copy()
 
 
 class _MultiIndex:
     """A table per column of `codes`, which lists the rows that have each value there."""
 
     def __init__(self, codes: np.ndarray) -> None:
-        self.codes = codes
+        self.codes, self._words = codes, _words(codes)
         self._rows = [segment.argsort(kind="stable") for segment in codes.T]
         self._bounds = [offsets_of(np.bincount(segment, minlength=_BUCKETS)) for segment in codes.T]
 
@@ -59,23 +79,27 @@ class _MultiIndex:
                 askers = asking.start + np.arange(part.start, part.stop) // len(flips)
                 yield np.repeat(askers, sizes[part]), self._rows[segment][ranges(starts[part], sizes[part])]
 
-    def nearest(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The distances and the rows of each query's nearest codes, as matrices with `k` columns at most."""
-        segments = self.codes.shape[1]
-        best, unfinished = np.full((len(queries), min(k, len(self.codes))), _NOT_FOUND), np.arange(len(queries))
+    def nearest(self, queries: np.ndarray, k: int, reaches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distances and the rows of each query's nearest codes within its reach, as matrices.
+
+        They have `k` columns at most, and `_NO_ROW` where fewer codes are that near.
+        """
+        segments, unfinished, asked = self.codes.shape[1], np.arange(len(queries)), _words(queries)
+        best = np.repeat(reaches[:, None] << 32 | _NO_ROW, min(k, len(self.codes)), axis=1)
         for step in count():
             radius, segment = divmod(step, segments)
             for askers, rows in self._candidates(queries[unfinished, segment], segment, radius):
                 askers = unfinished[askers]
-                apart = np.bitwise_count(self.codes[rows] ^ queries[askers])
-                entries = apart.sum(axis=1, dtype=np.int64) << 32 | rows
-                better = np.flatnonzero(entries < best[askers, -1])
-                first_step = (apart[better].astype(np.int64) * segments + np.arange(segments)).min(axis=1)
+                differing = self._words.take(rows, axis=1) ^ asked.take(askers, axis=1)
+                entries = np.bitwise_count(differing).sum(axis=0, dtype=np.int64) << 32 | rows
+                better = np.flatnonzero(entries < best[:, -1].take(askers))
+                apart = np.bitwise_count(self.codes[rows[better]] ^ queries[askers[better]])
+                first_step = (apart.astype(np.int64) * segments + np.arange(segments)).min(axis=1)
                 new = better[first_step == step]
                 _keep_best(best, askers[new], entries[new])
             unfinished = unfinished[best[unfinished, -1] >> 32 > step]
             if not len(unfinished):
-                return best >> 32, best & 0xFFFFFFFF
+                return best >> 32, best & _NO_ROW
 
 
 def _keep_best(best: np.ndarray, askers: np.ndarray, entries: np.ndarray) -> None:
@@ -96,16 +120,44 @@ def _search(shard: pa.Table, block: pa.Table, k: int) -> pa.Table:
     by_code = np.lexsort(codes.T)
     rows = np.sort(by_code[places_in_runs(starts_run(*codes[by_code].T)) < k])
     queries, asked_by = np.unique(_segments(block), axis=0, return_inverse=True)
-    distances, found = _MultiIndex(codes[rows]).nearest(queries, k)
-    return pa.table(
-        {
-            "query_id": np.repeat(block["vec_id"].to_numpy(), found.shape[1]),
-            "vec_id": shard["vec_id"].take(rows[found[asked_by].ravel()]),
-            "score": distances[asked_by].ravel(),
-        }
+    kth_distances, kth_ids = block["kth_distance"].to_numpy(), block["kth_id"].to_numpy()
+    reaches = np.zeros(len(queries), np.int64)
+    np.maximum.at(reaches, asked_by, kth_distances)
+    distances, found = (matrix[asked_by] for matrix in _MultiIndex(codes[rows]).nearest(queries, k, reaches))
+    askers, places = np.nonzero(found != _NO_ROW)
+    ids, distances = shard["vec_id"].to_numpy()[rows[found[askers, places]]], distances[askers, places]
+    neighbours = pa.table({"query_id": block["vec_id"].take(askers), "vec_id": ids, "score": distances})
+    return neighbours.filter(distances < kth_distances[askers] + (ids <= kth_ids[askers]))
+
+
+def _with_kth_best(queries: DataFrame, best: DataFrame, k: int) -> DataFrame:
+    """Add the `kth_distance` and `kth_id` to beat. Every code beats those of a query that has fewer than `k` so far."""
+    kth = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score", "vec_id AS kth_id")
+    return queries.join(kth, "vec_id", "left").select(
+        *queries.columns,
+        F.coalesce("score", 8 * F.col("width")).cast("bigint").alias("kth_distance"),
+        F.coalesce("kth_id", F.lit(_NO_ID)).alias("kth_id"),
     )
 
 
+def _search_in_waves(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    total, block_rows = rows.count(), part_size(queries.count(), BLOCK_ROWS)
+    shards = shard_count(total, part_size(total, SHARD_ROWS))
+    rows = rows.withColumn("shard", shard_of(shards, "vec_id"))
+    # One more is searched for, because it may be the query itself.
+    search = partial(_search, k=k + 1)
+    best = queries.selectExpr("vec_id AS query_id", "0 AS rank", "vec_id", "0D AS score").where(F.lit(False))
+    start, end = 0, MIN_PARTS
+    while start < shards:
+        wave = F.expr(f"sequence({start}L, {min(end, shards) - 1})")
+        visits = _with_kth_best(queries, best, k).withColumn("shard", F.explode(wave))
+        visited = rows.where(F.col("shard").between(start, end - 1))
+        found = search_shards(visited, visits, search, k=k, block_rows=block_rows)
+        best = stored(best_per_query(best.union(found), k))
+        start, end = end, WAVE_GROWTH * end
+    return best
+
+
 def sign_codes(embeddings: DataFrame) -> DataFrame:
     """The `vec_id` and binary `code` of each usable vector, with a bit that is set for each positive component."""
 
@@ -134,8 +186,5 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, *, k: int = 10) -> DataF
         rows = side.select(F.col("vec_id").cast("bigint"), "code").dropna().where(F.length("code") > 0)
         return stored(one_per_id(rows, "code").withColumn("width", F.length("code")))
 
-    # One more is searched for, because it may be the query itself.
-    search = partial(_search, k=k + 1)
-    sides = prepared(codes), prepared(queries)
-    found = search_everywhere(*sides, search, k=k, shard_rows=SHARD_ROWS, block_rows=BLOCK_ROWS)
+    found = _search_in_waves(prepared(codes), prepared(queries), k)
     return found.select("query_id", "rank", "vec_id", F.col("score").cast("int").alias("distance"))

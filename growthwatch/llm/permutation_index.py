@@ -25,6 +25,7 @@ from growthwatch.llm.tasks import map_batches
 from growthwatch.llm.vector_search import (
     as_matrix,
     one_per_id,
+    part_size,
     relative_distances,
     require_neighbours,
     search_shards,
@@ -168,4 +169,4 @@ class PermutationIndex:
         # One more is searched for, because it may be the query itself.
         visits = self.cells.visits(asked, self.cells.probes_needed(asked, k, coverage), k + 1)
         search = partial(_search, pivots=len(self.cells.pivots), k=k + 1)
-        return search_shards(self.cells.rows, visits, search, k=k, block_rows=BLOCK_ROWS)
+        return search_shards(self.cells.rows, visits, search, k=k, block_rows=part_size(asked.count(), BLOCK_ROWS))

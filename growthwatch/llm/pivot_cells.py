@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthwatch.llm.arrays import list_array, offsets_of
-from growthwatch.llm.tasks import map_batches, shard_count
-from growthwatch.llm.vector_search import MIN_PARTS, as_matrix, relative_distances, vector_chunks
+from growthwatch.llm.tasks import map_batches
+from growthwatch.llm.vector_search import as_matrix, part_size, relative_distances, vector_chunks
 from growthwatch.storage.scratch import stored
 
 # So many queries at most are compared with every row, to learn in which cells true neighbours lie.
@@ -65,8 +65,7 @@ class Cells:
         rows = rows.withColumn("cell", F.col("prefix")[0])
         counted, sizes = rows.groupBy("cell").count().toArrow(), np.zeros(len(pivots), np.int64)
         sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
-        total = int(sizes.sum())
-        shard_rows = shard_count(total, max(MIN_PARTS, shard_count(total, max_shard_rows)))
+        shard_rows = part_size(int(sizes.sum()), max_shard_rows)
         layout = pa.table({"cell": np.arange(len(sizes)), "start": offsets_of(sizes)[:-1], "size": sizes})
         placed = rows.join(F.broadcast(rows.sparkSession.createDataFrame(layout)), "cell")
         shard = F.expr(f"(start + pmod(xxhash64(vec_id), size)) div {shard_rows}")

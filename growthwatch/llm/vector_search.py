@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from growthwatch.errors import InvalidParameter
-from growthwatch.llm.tasks import shard_count, shard_of, ship_library
+from growthwatch.llm.tasks import shard_count, ship_library
 from growthwatch.operators.joins import lookup
 from growthwatch.storage.scratch import stored
 
@@ -66,6 +66,17 @@ def require_neighbours(k: int) -> None:
         raise InvalidParameter("k must be at least 1")
 
 
+def part_size(total: int, limit: int) -> int:
+    """The rows in a shard or block if so many are cut into equal parts within the limit."""
+    return shard_count(total, max(MIN_PARTS, shard_count(total, limit)))
+
+
+def best_per_query(found: DataFrame, k: int) -> DataFrame:
+    """The `k` rows of each `query_id` that come first by `score` and `vec_id`, with their `rank` from 1."""
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
 def search_shards(rows: DataFrame, visits: DataFrame, search: Search, *, k: int, block_rows: int) -> DataFrame:
     """Each query's `k` rows with the lowest score, as `query_id`, `rank`, `vec_id` and `score`.
 
@@ -77,8 +88,7 @@ def search_shards(rows: DataFrame, visits: DataFrame, search: Search, *, k: int,
     ship_library(rows.sparkSession)
     schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks_needed = F.greatest(F.ceil(F.count("*") / block_rows), F.lit(MIN_PARTS))
-    demand = stored(visits.groupBy(*_SHARD).agg(blocks_needed.alias("blocks")))
+    demand = stored(visits.groupBy(*_SHARD).agg(F.ceil(F.count("*") / block_rows).alias("blocks")))
 
     def dealt(side: DataFrame, block: Column) -> GroupedData:
         side = lookup(side, demand, _SHARD, "inner").withColumn("block", block).drop("blocks")
@@ -92,16 +102,4 @@ def search_shards(rows: DataFrame, visits: DataFrame, search: Search, *, k: int,
     shards = dealt(rows, F.explode(F.expr("sequence(0L, blocks - 1)")))
     blocks = dealt(visits, F.pmod(F.xxhash64("vec_id"), "blocks"))
     found = shards.cogroup(blocks).applyInArrow(search_block, "query_id bigint, vec_id bigint, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    ranked = found.where(F.col("query_id") != F.col("vec_id")).select("query_id", rank.alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
-
-
-def search_everywhere(
-    rows: DataFrame, queries: DataFrame, search: Search, *, k: int, shard_rows: int, block_rows: int
-) -> DataFrame:
-    """The same with the rows dealt into shards by a hash of their id, and every query visiting them all."""
-    shards = max(MIN_PARTS, shard_count(rows.count(), shard_rows))
-    rows = rows.withColumn("shard", shard_of(shards, "vec_id"))
-    visits = queries.withColumn("shard", F.explode(F.expr(f"sequence(0L, {shards - 1})")))
-    return search_shards(rows, visits, search, k=k, block_rows=block_rows)
+    return best_per_query(found.where(F.col("query_id") != F.col("vec_id")), k)

@@ -52,6 +52,16 @@ def test_codes_of_several_widths_with_ties_and_a_hot_code(spark, monkeypatch, sh
     assert rows_of(found) == brute_force(codes, [n for n in codes if n % 11 == 0], hamming)
 
 
+def test_later_waves_lose_no_neighbour_and_no_tie(spark, monkeypatch, like_a_cluster):
+    monkeypatch.setattr(hamming_search, "SHARD_ROWS", 50)
+    monkeypatch.setattr(hamming_search, "WAVE_GROWTH", 2)
+    chance = np.random.default_rng(1)
+    codes = {vec_id: bytes(2) if chance.random() < 1 / 3 else chance.bytes(2) for vec_id in range(-300, 300)}
+    table = spark.createDataFrame(list(codes.items()), "vec_id long, code binary")
+    found = nearest_codes(table, table.where("vec_id % 4 = 0"), k=5)
+    assert rows_of(found) == brute_force(codes, range(-300, 300, 4), hamming, k=5)
+
+
 def test_sign_codes_leave_out_unusable_vectors(spark):
     vectors = [[1.0, -1.0, 0.0, 2.0], [1.0] * 9, *UNUSABLE]
     assert rows_of(sign_codes(embeddings_of(spark, vectors))) == [(0, b"\x90"), (1, b"\xff\x80")]
