@@ -20,7 +20,7 @@ from growthwatch.llm.tasks import shard_count, ship_library
 from growthwatch.operators.joins import lookup
 from growthwatch.storage.scratch import stored
 
-# Even a small search has this many shards and blocks, so that no task gets the whole of either side.
+# Even a small table is cut into this many parts, so that no task gets the whole of it.
 MIN_PARTS = 3
 DISTANCES_AT_A_TIME = 1 << 20
 
