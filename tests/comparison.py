@@ -11,7 +11,6 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from growthwatch.catalog import all_jobs
-from growthwatch.sources.schemas import SCHEMAS
 
 JOBS = all_jobs()
 STATEMENTS = {
@@ -26,10 +25,8 @@ SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timesta
 def open_books(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table in the folder."""
     connection = duckdb.connect()
-    for table in SCHEMAS:
-        path = Path(folder, f"{table}.parquet")
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+    for path in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
