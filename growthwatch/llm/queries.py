@@ -1,7 +1,7 @@
 """Each operator applied to a whole table with its usual parameters, as a report that is easy to compare.
 
-`source` is a folder with `documents.parquet` and `embeddings.parquet`. Bulky outputs such as texts
-and token ids appear as digests, so that two runs, or two implementations, can be held side by side.
+`source` is a folder with the Parquet tables `documents`, `embeddings` and `pages`. Bulky outputs such as
+texts and token ids appear as digests, so that two runs, or two implementations, can be held side by side.
 """
 
 from __future__ import annotations
@@ -18,14 +18,17 @@ from growthwatch.llm.bpe import bpe_decode, bpe_encode
 from growthwatch.llm.credentials import scan_credentials
 from growthwatch.llm.documents import read_table, texts_of
 from growthwatch.llm.hamming_search import nearest_codes, sign_codes
+from growthwatch.llm.hard_negatives import mine_hard_negatives
 from growthwatch.llm.kneser_ney import LanguageModel
 from growthwatch.llm.packing import pack_documents
+from growthwatch.llm.periodic_runs import find_periodic_runs, summarise_runs
 from growthwatch.llm.permutation_index import PermutationIndex
 from growthwatch.llm.quality import classify_quality
 from growthwatch.llm.repeats import find_repeats
 from growthwatch.llm.simhash import near_duplicate_groups
 from growthwatch.llm.token_store import TokenStore
 from growthwatch.llm.tokenizing import read_vocabulary
+from growthwatch.llm.warc import index_captures, read_records, write_archives
 from growthwatch.storage.scratch import new_temporary_folder
 
 BYTE_TOKENIZER, WORD_TOKENIZER, BYTE_RANKS = "byte_bpe_50k.json", "word_bpe_49k.json", "byte_bpe_50k.tiktoken"
@@ -134,3 +137,22 @@ def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
     """For every vector whose id is divisible by 100, the ten nearest that a permutation index of all vectors finds."""
     embeddings = read_table(spark, source, "embeddings")
     return PermutationIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % 100 == 0))
+
+
+def looping_texts(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's number of periodic runs, its most repetitive one, and digests of all and of what they leave."""
+    return summarise_runs(find_periodic_runs(read_table(spark, source, "documents")))
+
+
+def training_triples(spark: SparkSession, source: str) -> DataFrame:
+    """For every vector whose id is divisible by 50, its five best positives with three hard negatives each."""
+    embeddings = read_table(spark, source, "embeddings")
+    return mine_hard_negatives(embeddings, embeddings.where(F.col("vec_id") % 50 == 0))
+
+
+def archived_pages(spark: SparkSession, source: str, archive_folder: str | None = None) -> DataFrame:
+    """Write the pages as web archives, which are kept if a folder is named, and report what the files hold."""
+    archive_folder = archive_folder or (new_temporary_folder(spark) / "archives").path
+    write_archives(read_table(spark, source, "pages"), archive_folder)
+    captures = index_captures(read_records(spark, archive_folder))
+    return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

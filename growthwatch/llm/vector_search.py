@@ -8,12 +8,13 @@ and only the best few travel on. Shards and blocks are both large, which keeps t
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from growthwatch.errors import InvalidParameter
 from growthwatch.llm.tasks import shard_count, ship_library
@@ -77,22 +78,20 @@ def best_per_query(found: DataFrame, k: int) -> DataFrame:
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def search_shards(rows: DataFrame, visits: DataFrame, search: Search, *, k: int, block_rows: int) -> DataFrame:
-    """Each query's `k` rows with the lowest score, as `query_id`, `rank`, `vec_id` and `score`.
+def meet_in_blocks(
+    rows: DataFrame, visits: DataFrame, search: Search, schema: pa.Schema, *, by: Sequence[str], block_rows: int
+) -> DataFrame:
+    """What `search` returns for each shard of rows, in order of id, and each block of its visitors.
 
-    Each of the rows has a `shard`, and `visits` has each query once for every `shard` to search.
-    `search` is given a shard and a block, and returns `query_id`, `vec_id` and `score` of at least
-    the best `k` for each query, not counting the query's own id. Rows and queries meet only if they
-    have the same `width`. Ties go to the smaller id.
+    The columns `by` name the shard on both sides.
     """
     ship_library(rows.sparkSession)
-    schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    demand = stored(visits.groupBy(*_SHARD).agg(F.ceil(F.count("*") / block_rows).alias("blocks")))
+    demand = stored(visits.groupBy(*by).agg(F.ceil(F.count("*") / block_rows).alias("blocks")))
 
     def dealt(side: DataFrame, block: Column) -> GroupedData:
-        side = lookup(side, demand, _SHARD, "inner").withColumn("block", block).drop("blocks")
-        return side.repartition(partitions, *_SHARD, "block").groupBy(*_SHARD, "block")
+        side = lookup(side, demand, by, "inner").withColumn("block", block).drop("blocks")
+        return side.repartition(partitions, *by, "block").groupBy(*by, "block")
 
     def search_block(shard: pa.Table, block: pa.Table) -> pa.Table:
         if not len(shard) or not len(block):
@@ -101,5 +100,17 @@ def search_shards(rows: DataFrame, visits: DataFrame, search: Search, *, k: int,
 
     shards = dealt(rows, F.explode(F.expr("sequence(0L, blocks - 1)")))
     blocks = dealt(visits, F.pmod(F.xxhash64("vec_id"), "blocks"))
-    found = shards.cogroup(blocks).applyInArrow(search_block, "query_id bigint, vec_id bigint, score double")
+    return shards.cogroup(blocks).applyInArrow(search_block, from_arrow_schema(schema))
+
+
+def search_shards(rows: DataFrame, visits: DataFrame, search: Search, *, k: int, block_rows: int) -> DataFrame:
+    """Each query's `k` rows with the lowest score, as `query_id`, `rank`, `vec_id` and `score`.
+
+    Each of the rows has a `shard`, and `visits` has each query once for every `shard` to search.
+    `search` is given a shard and a block, and returns `query_id`, `vec_id` and `score` of at least
+    the best `k` for each query, not counting the query's own id. Rows and queries meet only if they
+    have the same `width`. Ties go to the smaller id.
+    """
+    schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+    found = meet_in_blocks(rows, visits, search, schema, by=_SHARD, block_rows=block_rows)
     return best_per_query(found.where(F.col("query_id") != F.col("vec_id")), k)

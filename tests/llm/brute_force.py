@@ -102,3 +102,40 @@ class KneserNey:
         seen = [self.words[ngram[-1]] for ngram in ngrams]
         base = sum(math.log10((count + 1) / divisor) for count in seen)
         return len(seen), sum(map(bool, seen)), base, sum(math.log10(self.probability(ngram)) for ngram in ngrams)
+
+
+def periodic_runs(words: Sequence[str], min_words: int = 6, min_repeats: int = 4) -> list[tuple[int, int, int]]:
+    """The start, length and period of each run, by start and then period."""
+    periods = {}
+    for lag in range(1, len(words) // min_repeats + 1):
+        equal = "".join("x" if a == b else " " for a, b in zip(words, words[lag:]))
+        for match in re.finditer("x+", equal):
+            if (length := len(match[0]) + lag) >= max(min_words, min_repeats * lag):
+                periods.setdefault((match.start(), length), lag)
+    return sorted(((*stretch, period) for stretch, period in periods.items()), key=lambda run: (run[0], run[2]))
+
+
+def outside_runs(words: Sequence[str], runs: Sequence[tuple[int, int, int]]) -> list[str]:
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return [word for at, word in enumerate(words) if at not in dropped]
+
+
+def hard_negatives(
+    rows: Sequence[tuple], anchors: Sequence[tuple], positives: int = 5, negatives: int = 3, percents: tuple = (50, 95)
+) -> list[tuple]:
+    """The triples for anchors among rows, both given as id, vector and label."""
+
+    def usable(table: Sequence[tuple]) -> list[tuple]:
+        whole = [row for row in table if None not in row and all(x is not None and math.isfinite(x) for x in row[1])]
+        return [(vec_id, [math.floor(256 * x) for x in vector], label) for vec_id, vector, label in whole]
+
+    triples, rows = [], usable(rows)
+    for anchor, vector, label in usable(anchors):
+        scored = [(sum(a * b for a, b in zip(vector, other)), vec_id, own) for vec_id, other, own in rows]
+        scored = sorted((row for row in scored if row[1] != anchor), key=lambda row: (-row[0], row[1]))
+        for best, positive, _ in [row for row in scored if row[2] == label][:positives]:
+            low, high = (percent * best for percent in percents)
+            hard = [row for row in scored if row[2] != label and low <= 100 * row[0] <= high]
+            for rank, (score, negative, _) in enumerate(hard[:negatives], 1):
+                triples.append((anchor, positive, rank, negative, best, score))
+    return sorted(triples)
