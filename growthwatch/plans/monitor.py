@@ -85,7 +85,7 @@ class Monitor:
         self.office.books.open(*tables)
 
     def _has_stored(self, table: RunTable) -> bool:
-        return table.location(self.metric.name, self.run.run_id).exists()
+        return table.has_run(self.metric.name, self.run.run_id)
 
     def stored(self, table: RunTable) -> DataFrame:
         """What this run has stored in one of the workspace's tables."""

@@ -1,15 +1,16 @@
 """Folders on any file system that Spark can reach, and writes that appear whole or not at all.
 
-Output is written to a hidden sibling folder and then renamed, so a folder that exists is complete.
-That takes an atomic folder rename and one writer per folder at a time. The only things ever removed
-are staging and temporary folders, by the run that made them.
+While a folder is being made, a marker file beside it says that it is unfinished, and removing that
+one file commits it. Nothing rests on a rename being atomic, which on an object store it is not. There
+must be one writer per folder at a time. The only things ever removed are markers and staging and
+temporary folders, by the run that made them.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from functools import cached_property
@@ -17,12 +18,14 @@ from functools import cached_property
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-from growthwatch.sources.schemas import Schema, ddl
+from growthwatch.sources.schemas import Schema, ddl, empty_table
 
 logger = logging.getLogger(__name__)
 
 # Where a folder waits between the two renames that replace it.
 _OUTGOING = "_outgoing"
+# Put before a folder's name, these name its markers. The dot hides them from Spark's readers.
+_UNFINISHED, _REPLACED = ".unfinished.", ".replaced."
 
 
 class Folder:
@@ -46,7 +49,7 @@ class Folder:
     def _file_system(self) -> JavaObject:
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    @property
+    @cached_property
     def name(self) -> str:
         return self._location.getName()
 
@@ -55,7 +58,7 @@ class Folder:
         """The path with its scheme, so that it means the same outside Spark."""
         return self._file_system.makeQualified(self._location).toString()
 
-    @property
+    @cached_property
     def parent(self) -> Folder:
         return Folder(self.spark, self._file_system.makeQualified(self._location).getParent().toString())
 
@@ -69,16 +72,23 @@ class Folder:
         """The bytes in all files below the folder."""
         return self._file_system.getContentSummary(self._location).getLength()
 
-    def names(self) -> list[str]:
-        """The sorted names of the visible entries; none if the folder is missing."""
+    def _entries(self) -> list[str]:
         if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._file_system.listStatus(self._location))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._location))
 
-    def read(self, schema: Schema) -> DataFrame:
-        """The Parquet rows in the folder."""
-        return self.spark.read.schema(ddl(schema)).parquet(self.path)
+    def names(self) -> list[str]:
+        """The sorted names of the entries that are visible and finished; none if the folder is missing."""
+        entries = set(self._entries())
+        return sorted(name for name in entries if not name.startswith(("_", ".")) and _UNFINISHED + name not in entries)
+
+    def read(self, schema: Schema, children: Iterable[str] | None = None) -> DataFrame:
+        """The Parquet rows in the folder, or in some of its entries alone. The others are not even listed."""
+        reader = self.spark.read.schema(ddl(schema))
+        if children is None:
+            return reader.parquet(self.path)
+        paths = [(self / child).path for child in children]
+        return reader.option("basePath", self.path).parquet(*paths) if paths else empty_table(self.spark, schema)
 
     def write_bytes(self, content: bytes) -> None:
         """Create a small file at this path."""
@@ -130,11 +140,51 @@ class Folder:
         logger.info("stored %s", target.path)
 
     def publish(self, write: Callable[[Folder], None]) -> None:
-        """Create this folder from what `write` puts into the staging folder that it is given."""
+        """Create this folder from what `write` puts into a staging folder, for readers that know of no markers."""
         with self.staging() as staged:
             write(staged)
             staged.move_to(self)
 
+    def _marker(self, kind: str) -> Folder:
+        return self.parent / (kind + self.name)
+
+    def _remove_marker(self) -> None:
+        self._file_system.delete(self._location, False)
+
+    def _set_aside(self, beside: Folder | None = None) -> None:
+        """Move whatever is at this path to `_superseded`."""
+        if self.exists():
+            moment = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S.%fZ")
+            self.move_to((beside or self).parent / "_superseded" / moment / self.name)
+
+    def is_under_way(self) -> bool:
+        """Whether work on the folder has begun and has not been committed, be it still running or killed."""
+        return self._marker(_UNFINISHED).exists()
+
+    def is_finished(self) -> bool:
+        return self.exists() and not self.is_under_way()
+
+    @contextmanager
+    def under_way(self) -> Iterator[None]:
+        """Mark the folder as unfinished until a block, of this attempt or a later one, ends without an error."""
+        marker = self._marker(_UNFINISHED)
+        if marker.exists():
+            yield
+            marker._set_aside()
+        else:
+            marker.write_bytes(b"")
+            yield
+            marker._remove_marker()
+
+    def commit(self, write: Callable[[Folder], None]) -> None:
+        """Create this folder by writing straight into it. What a killed attempt left there is set aside first."""
+        if self.is_finished():
+            raise FileExistsError(self.path)
+        with self.under_way():
+            self._set_aside()
+            write(self)
+        logger.info("stored %s", self.path)
+
     def replace_with(self, staged: Folder) -> None:
         """Put a finished folder in this one's place. The earlier content is kept under `_superseded`.
 
@@ -142,18 +192,46 @@ class Folder:
         """
         self.recover()
         self._file_system.mkdirs(staged._location)
-        if self.exists():
-            self.move_to(self.parent / _OUTGOING / self.name)
+        outgoing, replaced, had_content = self.parent / _OUTGOING / self.name, self._marker(_REPLACED), self.exists()
         try:
-            staged.move_to(self)
-        finally:
+            if had_content:
+                self.move_to(outgoing)
+            with self.under_way():
+                staged.move_to(self)
+                if had_content:
+                    replaced.write_bytes(b"")
+        except BaseException:
             self.recover()
+            raise
+        if had_content:
+            outgoing._set_aside(beside=self)
+            replaced._remove_marker()
+
+    def _return_to(self, origin: Folder) -> None:
+        """Undo a rename, however few or many of the files it has moved."""
+        if not origin.exists():
+            self.move_to(origin)
+        elif self.is_directory():
+            for name in self._entries():
+                (self / name)._return_to(origin / name)
 
     def recover(self) -> None:
-        """Settle a replacement of this folder, even a killed one: the earlier content returns unless new has come."""
-        if (outgoing := self.parent / _OUTGOING / self.name).exists():
-            moment = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S.%fZ")
-            outgoing.move_to(self.parent / "_superseded" / moment / self.name if self.exists() else self)
+        """Settle a replacement of this folder that was killed: the earlier content returns unless the new is whole.
+
+        This may be killed in turn, and run again.
+        """
+        outgoing, replaced = self.parent / _OUTGOING / self.name, self._marker(_REPLACED)
+        is_whole = replaced.exists()
+        if self.is_under_way():
+            if not is_whole:
+                self._set_aside()
+            self._marker(_UNFINISHED)._set_aside()
+        if outgoing.exists():
+            if not is_whole:
+                outgoing._return_to(self)
+            outgoing._set_aside(beside=self)
+        if is_whole:
+            replaced._set_aside()
 
     def recover_children(self) -> None:
         """Settle the replacements of all folders in this one."""

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthwatch.errors import RunConflict
-from growthwatch.sources.schemas import Schema, empty_table
+from growthwatch.sources.schemas import Schema
 from growthwatch.storage.folders import Folder
 
 logger = logging.getLogger(__name__)
@@ -21,22 +21,22 @@ _SETTINGS_NOTE = "_settings.json"
 def write_once(folder: Folder, settings: Mapping[str, object], write: Callable[[str], None] | None = None) -> None:
     """Store the settings and whatever `write` adds, unless an earlier attempt with the same settings has."""
     note = json.dumps(dict(settings), sort_keys=True, default=str)
-    if folder.exists():
+    if folder.is_finished():
         if (earlier := folder.read_note(_SETTINGS_NOTE)) != note:
             raise RunConflict(f"{folder.path} was written with {earlier}; use a new run id or workspace for {note}")
         logger.info("kept %s from an earlier attempt", folder.path)
         return
 
-    def write_with_note(staged: Folder) -> None:
+    def write_with_note(target: Folder) -> None:
         if write:
-            write(staged.path)
-        staged.write_note(_SETTINGS_NOTE, note)
+            write(target.path)
+        target.write_note(_SETTINGS_NOTE, note)
 
-    folder.publish(write_with_note)
+    folder.commit(write_with_note)
 
 
 class RunTable:
-    """Parquet partitioned as `metric=<name>/run_id=<id>`. Only `remove_rows` changes a run's folder."""
+    """Parquet partitioned as `metric=<name>/run_id=<id>`. Only `rewrite_run` changes a run's folder."""
 
     def __init__(self, folder: Folder, schema: Schema) -> None:
         self.folder = folder
@@ -45,48 +45,59 @@ class RunTable:
     def location(self, metric: str, run_id: str) -> Folder:
         return self.folder / f"metric={metric}" / f"run_id={run_id}"
 
-    def has_metric(self, metric: str) -> bool:
-        """Whether any run has stored something for the metric."""
+    def run_ids(self, metric: str) -> list[str]:
+        """The runs that have stored something for the metric."""
         runs = self.folder / f"metric={metric}"
         runs.recover_children()
-        return bool(runs.names())
+        return [name.removeprefix("run_id=") for name in runs.names()]
 
-    def read_metric(self, metric: str) -> DataFrame:
-        """The rows of all the metric's runs, with `metric` and `run_id`. Other metrics are not even listed."""
-        schema = {**self.schema, "run_id": "string"}
-        if self.has_metric(metric):
-            rows = (self.folder / f"metric={metric}").read(schema)
-        else:
-            rows = empty_table(self.folder.spark, schema)
+    def has_metric(self, metric: str) -> bool:
+        return bool(self.run_ids(metric))
+
+    def has_run(self, metric: str, run_id: str) -> bool:
+        return self.location(metric, run_id).is_finished()
+
+    def read_runs(self, metric: str, run_ids: Iterable[str]) -> DataFrame:
+        """The rows of some stored runs, with `metric` and `run_id`. Other runs are not even listed."""
+        folders = [f"run_id={run_id}" for run_id in run_ids]
+        rows = (self.folder / f"metric={metric}").read({**self.schema, "run_id": "string"}, folders)
         return rows.select(F.lit(metric).alias("metric"), "run_id", *self.schema)
 
+    def read_metric(self, metric: str) -> DataFrame:
+        """The rows of all the metric's runs."""
+        return self.read_runs(metric, self.run_ids(metric))
+
     def read_run(self, metric: str, run_id: str) -> DataFrame:
         """The rows of one run, with `metric`; none if it has stored nothing."""
-        location = self.location(metric, run_id)
-        rows = location.read(self.schema) if location.exists() else empty_table(self.folder.spark, self.schema)
-        return rows.select(F.lit(metric).alias("metric"), "*")
+        return self.read_runs(metric, [run_id] if self.has_run(metric, run_id) else []).drop("run_id")
 
     def add_run(self, metric: str, run_id: str, settings: Mapping[str, object], rows: Callable[[], DataFrame]) -> None:
         """Store the run's rows. If an earlier attempt has, `rows` is not called."""
         location = self.location(metric, run_id)
-        write_once(location, settings, lambda path: rows().select(*self.schema).write.parquet(path))
+        write_once(location, settings, lambda _: self._write(rows(), location))
 
     def add_runs(self, metric: str, rows: DataFrame) -> None:
         """Store many runs, told apart by a `run_id` column, in one write. Runs that are stored already stay."""
         target = self.folder / f"metric={metric}"
         with target.staging() as staged:
-            rows.select("run_id", *self.schema).write.partitionBy("run_id").parquet(staged.path)
+            self._write(rows, staged, "run_id")
             for name in sorted(set(staged.names()) - set(target.names())):
-                (staged / name).move_to(target / name)
+                (target / name).commit((staged / name).move_to)
 
-    def remove_rows(self, metric: str, run_id: str, condition: Column) -> None:
-        """Rewrite a run without the rows that meet the condition, if it has any. The run keeps its settings."""
+    def rewrite_run(self, metric: str, run_id: str, rows: DataFrame) -> None:
+        """Replace a run's rows, from which the new ones may be derived. The run keeps its settings."""
         location = self.location(metric, run_id)
-        rows = location.read(self.schema)
-        if rows.where(condition).isEmpty():
-            return
         with location.staging() as staged:
-            rows.where(~condition.eqNullSafe(True)).write.parquet(staged.path)
+            self._write(rows, staged)
             if (settings := location.read_note(_SETTINGS_NOTE)) is not None:
                 staged.write_note(_SETTINGS_NOTE, settings)
             location.replace_with(staged)
+
+    def remove_rows(self, metric: str, run_id: str, condition: Column) -> None:
+        """Rewrite a run without the rows that meet the condition, if it has any."""
+        rows = self.read_runs(metric, [run_id])
+        if not rows.where(condition).isEmpty():
+            self.rewrite_run(metric, run_id, rows.where(~condition.eqNullSafe(True)))
+
+    def _write(self, rows: DataFrame, folder: Folder, *partition_by: str) -> None:
+        rows.select(*partition_by, *self.schema).write.partitionBy(*partition_by).parquet(folder.path)

@@ -121,7 +121,7 @@ class KeyedTable:
         version = _Version(f"{number:010d}", kind, folder_safe(label))
         columns = [F.col(name).cast(data_type) for name, data_type in self.schema.items()]
         stored = rows.select(*columns, withdrawn.eqNullSafe(True).alias("_withdrawn"), F.lit(number).alias("_version"))
-        (self.folder / version.folder_name).publish(lambda staged: stored.write.parquet(staged.path))
+        (self.folder / version.folder_name).commit(lambda target: stored.write.parquet(target.path))
         log.add(version)
 
     def _log(self) -> _Log:
@@ -148,8 +148,8 @@ class BatchLog:
     def append(self, rows: DataFrame, label: str) -> DataFrame:
         """Add a batch and return its rows as stored."""
         target = self.folder / f"batch={label}"
-        if not target.exists():
-            target.publish(lambda staged: rows.select(*self.schema).write.parquet(staged.path))
+        if not target.is_finished():
+            target.commit(lambda _: rows.select(*self.schema).write.parquet(target.path))
         return target.read(self.schema)
 
     def read(self) -> DataFrame:
@@ -157,8 +157,7 @@ class BatchLog:
 
     def read_with_labels(self) -> DataFrame:
         """All rows, each with the label of its `batch`."""
-        schema = {**self.schema, "batch": "string"}
-        return self.folder.read(schema) if self.folder.names() else empty_table(self.folder.spark, schema)
+        return self.folder.read({**self.schema, "batch": "string"}, self.folder.names())
 
     def read_batches(self, labels: Iterable[str]) -> DataFrame:
         """The rows of one or more batches. The others are not even listed."""

@@ -2,15 +2,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, ExitStack, contextmanager
-from itertools import count
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from growthwatch.session import build_session, configured
-from growthwatch.storage.folders import Folder
 from tests.awkward_books import awkward_tables
 from tests.builders import write_books
 
@@ -64,26 +62,6 @@ def many_small_partitions(configure: Callable[[dict[str, str]], None]) -> None:
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
-@pytest.fixture
-def killed_after() -> Callable[[int], AbstractContextManager]:
-    """A block that must be stopped: after so many renames no more succeed, not even those that would tidy up."""
-
-    @contextmanager
-    def block(renames: int) -> Iterator[None]:
-        move_to, made = Folder.move_to, count()
-
-        def move_while_alive(moved: Folder, target: Folder) -> None:
-            if next(made) >= renames:
-                raise OSError("made-up kill")
-            move_to(moved, target)
-
-        with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="made-up kill"):
-            patch.setattr(Folder, "move_to", move_while_alive)
-            yield
-
-    return block
-
-
 @pytest.fixture(scope="session")
 def sample_books() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))

@@ -13,6 +13,7 @@ from growthwatch.settings import Period
 from growthwatch.storage.workspace import Workspace
 from tests.builders import company, document
 from tests.comparison import rows_of
+from tests.object_store import killed_after
 from tests.stored_files import fingerprint
 
 JANUARY, FEBRUARY = date(2026, 1, 1), date(2026, 2, 1)
@@ -86,10 +87,10 @@ def test_an_open_span_goes_on_from_a_source_with_only_the_new_rows(spark, make_b
     assert after((1, "2026-03-31"), (2, "2026-04-01"), booked_from=datetime(2026, 4, 1)) == [(28, 30)]
 
 
-def test_a_month_survives_a_kill_between_the_renames_that_replace_it(spark, make_books, workspace, killed_after):
+def test_a_month_survives_a_kill_between_the_renames_that_replace_it(spark, make_books, workspace):
     books = make_books(companies=COMPANIES, sales_docs=SALES_ROWS)
     ledger_load(spark, books, workspace=workspace)
-    with killed_after(4):
+    with killed_after(0, "copy .*/tables/ledger/metric=sales/month_start="):
         ledger_load(spark, books, metrics=[SALES], months=Period.parse("2026-02"), workspace=workspace)
     assert not Path(workspace, f"tables/ledger/metric=sales/month_start={FEBRUARY}").exists()
     assert rows_of(read_ledger(Workspace(spark, workspace)), "amount") == [(5,), (7,)]

@@ -17,10 +17,10 @@ from growthwatch.plans.history import snapshot_baselines
 from growthwatch.plans.monitor import Monitor, Save
 from growthwatch.plans.registry import registry_sync
 from growthwatch.settings import DEFAULT_RUN, Period, Run
-from growthwatch.storage.folders import Folder
 from growthwatch.storage.workspace import Workspace
 from tests.builders import client, company, document, snapshot, staff
 from tests.comparison import rows_of
+from tests.object_store import dying_after, killed_after
 from tests.stored_files import fingerprint, joined_text, part_files
 
 RUN_ID = DEFAULT_RUN.run_id
@@ -139,19 +139,12 @@ def test_a_retry_writes_nothing_and_the_next_month_builds_on_the_run(spark, book
     assert fingerprint(books) == untouched
 
 
-@pytest.mark.parametrize("stop_at", ["alerts/", "digests/", "outbox/", f"history/metric=purchases/run_id={RUN_ID}"])
-def test_a_restart_finishes_what_was_evaluated(spark, make_books, books, workspace, stored, monkeypatch, stop_at):
-    move_to = Folder.move_to
-
-    def stopping(folder, target):
-        if f"{workspace}/{stop_at}" in target.path:
-            raise OSError("made-up outage")
-        move_to(folder, target)
-
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up outage"):
-        patch.setattr(Folder, "move_to", stopping)
+@pytest.mark.parametrize("step", ["create", "delete"])
+@pytest.mark.parametrize("table", ["alerts", "digests", "outbox", "history"])
+def test_a_restart_finishes_what_was_evaluated(spark, make_books, books, workspace, stored, table, step):
+    with killed_after(0, rf"{step} .*/{table}/metric=purchases/\.unfinished\.run_id={RUN_ID}"):
         cycles.purchase_cycle(spark, books, workspace=workspace)
-    assert not stored.history.location("purchases", RUN_ID).exists()
+    assert not stored.history.has_run("purchases", RUN_ID)
 
     corrected_since = make_books(**{**TABLES, "purchase_docs": [document(2, 999)]})
     cycles.purchase_cycle(spark, corrected_since, workspace=workspace)
@@ -161,6 +154,11 @@ def test_a_restart_finishes_what_was_evaluated(spark, make_books, books, workspa
     assert history == [("T1", 50), ("T1", 100), ("T1", 120), ("T2", 100), ("T2", 100), ("T3", 10)]
 
 
+def test_a_cycle_renames_no_folder(spark, books, workspace):
+    with dying_after(0, "copy"):
+        assert cycles.purchase_cycle(spark, books, workspace=workspace).count() == 5
+
+
 def test_after_the_hand_off_a_restart_needs_nothing_but_the_workspace(spark, books, workspace, monkeypatch):
     registry_sync(spark, books, workspace=workspace)
     with monkeypatch.context() as patch:

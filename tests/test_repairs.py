@@ -11,16 +11,26 @@ from growthwatch.plans.repairs import MIGRATED_ROWS, run_rollback, tax_id_migrat
 from growthwatch.settings import Run
 from tests.builders import client, company, document, snapshot
 from tests.comparison import rows_of
+from tests.object_store import killed_after
 from tests.stored_files import fingerprint
 
 PLAIN, DOTTED, SHORT = "01234567000189", "01.234.567/0001-89", "1234567000189"
 
 
-@pytest.mark.parametrize("renames", [3, 6, 7, 8])
-def test_a_killed_rollback_is_finished_and_then_left_alone(spark, make_books, workspace, killed_after, renames):
+@pytest.mark.parametrize(
+    ("steps", "moment"),
+    [
+        (1, r"withdrawn_snapshots/.*\.unfinished\.metric=sales"),
+        (0, "copy .*/_outgoing/"),
+        (1, "copy .*/_outgoing/"),
+        (1, "copy .*/metric=sales/run_id="),
+        (1, "copy .*/_superseded/"),
+    ],
+)
+def test_a_killed_rollback_is_finished_and_then_left_alone(spark, make_books, workspace, steps, moment):
     times = {1: "2026-02-09 23:59", 2: "2026-02-10", None: "2026-02-14 23:59", 4: "2026-03-10"}
     books = make_books(sales_snapshots=[snapshot("T1", total, time) for total, time in times.items()])
-    with killed_after(renames):
+    with killed_after(steps, moment):
         run_rollback(spark, books, workspace=workspace)
     report = [("sales", "T1", 2, 2, None, 1)]
     assert rows_of(run_rollback(spark, books, workspace=workspace)) == report
@@ -79,7 +89,7 @@ def test_a_migration_joins_split_histories_and_can_be_repeated(spark, misspelled
     assert stored() == first and fingerprint(misspelled_books) == given
 
 
-def test_a_migration_appears_whole_and_never_beside_old_spellings(spark, misspelled_books, workspace, killed_after):
+def test_a_migration_appears_whole_and_never_beside_old_spellings(spark, misspelled_books, workspace):
     with killed_after(0):
         tax_id_migration(spark, misspelled_books, workspace=workspace)
     assert fingerprint(workspace) == {}

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from contextlib import suppress
+from itertools import chain, count, groupby
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,6 +14,7 @@ from growthwatch.storage.runs import RunTable
 from growthwatch.storage.scratch import materialize, new_scratch_folder
 from growthwatch.storage.tables import BatchLog, KeyedTable
 from tests.comparison import rows_of
+from tests.object_store import Killed, dying_after, killed_after
 
 SCHEMA = {"key": "int", "value": "string"}
 
@@ -63,13 +66,76 @@ def test_a_replacement_that_cannot_be_put_in_place_restores_the_folder(folder, p
     assert rows_of(folder.read(SCHEMA)) == [(1, "old")]
 
 
-@pytest.mark.parametrize(("renames", "survivor"), [(0, "old"), (1, "old"), (2, "new")])
-def test_a_replacement_that_is_killed_leaves_the_old_or_the_new(folder, pairs, killed_after, renames, survivor):
-    folder.replace(pairs("(1, 'old')"))
-    with killed_after(renames):
-        folder.replace(pairs("(1, 'new')"))
+@pytest.mark.parametrize(
+    ("moment", "survivor"),
+    [("copy .*/_outgoing/", "old"), ("copy .*/workspace/table/", "old"), ("copy .*/_superseded/", "new")],
+)
+@pytest.mark.parametrize("files", [0, 1])
+def test_a_replacement_that_is_killed_leaves_the_old_or_the_new(folder, pairs, files, moment, survivor):
+    folder.replace(pairs("(1, 'old'), (2, 'old')"))
+    with killed_after(files, moment):
+        folder.replace(pairs("(1, 'new'), (2, 'new')"))
     folder.parent.recover_children()
-    assert rows_of(folder.read(SCHEMA)) == [(1, survivor)]
+    assert rows_of(folder.read(SCHEMA)) == [(1, survivor), (2, survivor)]
+
+
+def made_of(word):
+    """Files by their paths, some of which all versions have in common."""
+    return dict.fromkeys(["_note", word, f"month=1/{word}", f"month={word}/rows"], word)
+
+
+def fill(folder, word):
+    for name in made_of(word):
+        Path(folder.path, name).parent.mkdir(parents=True, exist_ok=True)
+        Path(folder.path, name).write_text(word)
+    return folder
+
+
+def content_of(folder):
+    """What a reader finds, or None if it finds no folder."""
+    files = [path for path in Path(folder.path).rglob("*") if path.is_file()]
+    found = {str(path.relative_to(folder.path)): path.read_text() for path in files}
+    assert folder.is_finished() == (folder.name in folder.parent.names())
+    return found if folder.is_finished() else None
+
+
+def finishes(steps, action, *arguments):
+    with dying_after(steps), suppress(Killed):
+        action(*arguments)
+        return True
+    return False
+
+
+@pytest.mark.parametrize("earlier", ["old", None])
+def test_a_replacement_and_its_recovery_can_be_killed_at_every_step(spark, tmp_path, earlier):
+    outcomes = []
+    for steps in count():
+        root = Folder(spark, tmp_path / str(steps))
+        folder = fill(root / "table", earlier) if earlier else root / "table"
+        is_done = finishes(steps, folder.replace_with, fill(root / "_staged", "new"))
+        assert any(finishes(more, root.recover_children) for more in range(steps % 4, 99, 4))
+        outcomes.append(content_of(folder))
+        folder.replace_with(fill(root / "_retry", "retried"))
+        assert content_of(folder) == made_of("retried")
+        if is_done:
+            break
+    assert [outcome for outcome, _ in groupby(outcomes)] == [earlier and made_of(earlier), made_of("new")]
+
+
+def test_a_commit_renames_nothing_and_can_be_killed_at_every_step(spark, tmp_path):
+    def write(target):
+        fill(target, "own")
+        target.write_note("last", "own")
+
+    with dying_after(0, "copy"):
+        (whole := Folder(spark, tmp_path / "undisturbed")).commit(write)
+    for first_steps in range(3):
+        folder = Folder(spark, tmp_path / str(first_steps))
+        for steps in chain([first_steps], count(1, 3)):
+            if finishes(steps, folder.commit, write):
+                break
+            assert not folder.is_finished() and folder.name not in folder.parent.names()
+        assert folder.is_finished() and folder.names() == whole.names()
 
 
 def test_the_only_writer_lists_a_table_s_versions_once(folder, pairs, monkeypatch):
@@ -125,6 +191,22 @@ def test_what_a_killed_writer_left_behind_is_never_read(folder, pairs):
     assert rows_of(table.read_metric("sales")) == [("sales", "007", 1, "a")]
 
 
+def test_rows_that_were_written_but_not_committed_are_never_read(folder, pairs):
+    runs, keyed = RunTable(folder / "runs", SCHEMA), KeyedTable(folder / "keyed", SCHEMA, ["key"])
+    log = BatchLog(folder / "log", SCHEMA)
+    for write, read in [
+        (lambda rows: runs.add_run("sales", "march", {}, lambda: rows), lambda: runs.read_metric("sales")),
+        (lambda rows: runs.add_runs("other", rows.withColumn("run_id", F.lit("a"))), lambda: runs.read_metric("other")),
+        (lambda rows: keyed.upsert(rows, "first"), keyed.read),
+        (lambda rows: log.append(rows, "first"), log.read),
+    ]:
+        with killed_after(0, r"delete .*\.unfinished"):
+            write(pairs("(9, 'lost')"))
+        assert rows_of(read()) == []
+        write(pairs("(1, 'kept')"))
+        assert rows_of(read(), "value") == [("kept",)]
+
+
 def test_a_run_is_stored_once_and_only_under_its_own_settings(folder, pairs):
     table = RunTable(folder, SCHEMA)
     table.add_run("sales", "march", {"threshold": 0.2}, lambda: pairs("(1, 'a')"))
