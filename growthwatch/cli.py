@@ -9,7 +9,7 @@ import logging
 import os
 from collections.abc import Sequence
 from dataclasses import fields
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 from string import Template
@@ -18,7 +18,7 @@ from typing import Any, get_args, get_origin, get_type_hints
 
 from growthwatch.catalog import Job, all_jobs
 from growthwatch.errors import JobRefused
-from growthwatch.metrics import METRICS, Metric
+from growthwatch.metrics import Metric, metric_named
 from growthwatch.session import build_session
 from growthwatch.settings import Period, Run, exact_threshold
 from growthwatch.sources.database import Database
@@ -46,6 +46,7 @@ OPTION_HELP = {
     "written_from": "the first time at which the faulty run may have written",
     "written_before": "a time by which the faulty run had stopped writing",
     "next_run_time": "the time for which the baselines are shown",
+    "cutoff": "a company without staff and not marked active still counts if it has a document from this day on",
     "tolerance": "the share by which later months may fall short of a jump",
     "page_size": "the most alerts on a page",
     "places": "how many leaders to keep",
@@ -77,19 +78,13 @@ def location(text: str) -> str | Database:
     return database_settings(text) if text.endswith(".json") else text
 
 
-def metric(name: str) -> Metric:
-    for candidate in METRICS:
-        if candidate.name == name:
-            return candidate
-    raise ValueError(name)
-
-
 _PARSERS = {
     Period: Period.parse,
     Decimal: exact_threshold,
+    date: date.fromisoformat,
     datetime: datetime.fromisoformat,
     Database: database_settings,
-    Metric: metric,
+    Metric: metric_named,
 }
 # A parameter of one of these types becomes one option for each of the type's fields.
 _OPTION_GROUPS = (Run, Pace)

@@ -52,3 +52,10 @@ SALES = Metric("sales", "sales_snapshots", "sales_docs", MONEY, registered_only=
 
 MONEY_METRICS = (PURCHASES, SALES)
 METRICS = (HEADCOUNT, *MONEY_METRICS)
+
+
+def metric_named(name: str) -> Metric:
+    for metric in METRICS:
+        if metric.name == name:
+            return metric
+    raise ValueError(name)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from growthwatch.functions.growth import growth, outcome, reaches
 from growthwatch.operators.joins import lookup
-from growthwatch.operators.snapshots import HISTORY_KEY, baselines
+from growthwatch.operators.snapshots import HISTORY_KEY
 from growthwatch.settings import Run
 
 
@@ -33,12 +33,12 @@ class Rule(StrEnum):
         return reaches("current_total", self.base, threshold)
 
 
-def with_baselines(rows: DataFrame, history: DataFrame, run: Run) -> DataFrame:
-    """Add `first_total`, `previous_total` and `previous_ts` from the snapshots written before the run.
+def with_baselines(rows: DataFrame, baselines: DataFrame) -> DataFrame:
+    """Add `first_total`, `previous_total` and `previous_ts` from the baselines of each row's metric and tax id.
 
     Companies that share a tax id get the same baseline. `previous_ts` is null only without history.
     """
-    known = baselines(history, before=run.run_time).select(
+    known = baselines.select(
         *HISTORY_KEY,
         "first_total",
         F.col("latest_total").alias("previous_total"),
@@ -47,9 +47,9 @@ def with_baselines(rows: DataFrame, history: DataFrame, run: Run) -> DataFrame:
     return lookup(rows, known, HISTORY_KEY)
 
 
-def evaluate(totals: DataFrame, history: DataFrame, run: Run) -> DataFrame:
+def evaluate(totals: DataFrame, baselines: DataFrame, run: Run) -> DataFrame:
     """Every total with its baselines, its growth on each of them and its `outcome`, new and known companies alike."""
-    return with_baselines(totals, history, run).withColumns(
+    return with_baselines(totals, baselines).withColumns(
         {
             "growth_first": growth("current_total", "first_total"),
             "growth_previous": growth("current_total", "previous_total"),

@@ -1,6 +1,6 @@
 """The jobs that save snapshots, stated in DuckDB SQL."""
 
-from growthwatch.plans.shared_sql import EVALUATION, IS_REGISTERED, RUN_TIME, grew
+from growthwatch.plans.shared_sql import DOC_MONTH, EVALUATION, HISTORY, IS_REGISTERED, LEDGER, RUN_TIME, grew, outcome
 
 
 def _snapshot_load(metric: str) -> str:
@@ -85,6 +85,30 @@ FROM (VALUES ('headcount'), ('purchases'), ('sales')) metrics (metric) LEFT JOIN
 GROUP BY metric
 """
 
+CATCH_UP_CYCLES = f"""
+WITH {LEDGER}, {HISTORY},
+totals AS (
+    SELECT metric, {DOC_MONTH} AS month_start, company_id, tax_id, sum(amount)::DECIMAL(18,2) AS current_total
+    FROM ledger JOIN companies USING (company_id)
+    WHERE doc_date BETWEEN DATE '2026-01-01' AND DATE '2026-02-28'
+    GROUP BY ALL
+),
+runs AS (SELECT *, month_start + INTERVAL '1 month 9 days' AS run_time FROM totals),
+snapshots AS (
+    SELECT metric, tax_id, total, snapshot_ts, 0 AS is_own, snapshot_id AS place FROM history
+    UNION ALL
+    SELECT metric, tax_id, current_total, run_time, 1, company_id FROM runs WHERE {IS_REGISTERED}
+),
+compared AS (
+    SELECT r.metric, month_start, company_id, count(snapshot_ts) AS earlier,
+           first(total ORDER BY snapshot_ts, is_own, place) AS first_total,
+           last(total ORDER BY snapshot_ts, is_own, place) AS previous_total, current_total
+    FROM runs r LEFT JOIN snapshots s ON s.metric = r.metric AND s.tax_id = r.tax_id AND snapshot_ts < run_time
+    GROUP BY r.metric, month_start, company_id, current_total
+)
+SELECT * EXCLUDE (earlier), {outcome("earlier > 0")} AS outcome FROM compared
+"""
+
 PURCHASE_CYCLE_RESTART = f"""
 WITH {EVALUATION},
 entries AS (

@@ -74,7 +74,7 @@ def silent_companies(
     expected = _for_each_metric(office.books["companies"].where(is_active()))
     silent = expected.join(current_totals(office.books, METRICS, run), ["metric", "company_id"], "left_anti")
     return (
-        with_baselines(silent, office.history(), run)
+        with_baselines(silent, office.baselines(METRICS, run.run_time))
         .where(F.col("previous_total") > 0)
         .select("metric", "company_id", "tax_id", "previous_total", "previous_ts")
     )

@@ -1,20 +1,32 @@
 """The jobs on the snapshot history, stated in DuckDB SQL."""
 
-from growthwatch.plans.shared_sql import ANY_DATE, HISTORY, grew, growth, series
+from growthwatch.plans.shared_sql import ANY_DATE, HISTORY, RUN_TIME, grew, growth, series
 
 _IN_ORDER = "in_order AS (PARTITION BY metric, tax_id ORDER BY snapshot_ts, snapshot_id)"
 
-SNAPSHOT_BASELINES = f"""
+
+def _baselines(condition: str) -> str:
+    return f"""
 WITH {HISTORY}
 SELECT metric, tax_id,
        first(total ORDER BY snapshot_ts, snapshot_id) AS first_total, min(snapshot_ts) AS first_ts,
        last(total ORDER BY snapshot_ts, snapshot_id) AS latest_total, max(snapshot_ts) AS latest_ts,
        count(*) AS snapshot_count
 FROM history
-WHERE tax_id IS NOT NULL
+WHERE {condition}
 GROUP BY metric, tax_id
 """
 
+
+SNAPSHOT_BASELINES = _baselines("tax_id IS NOT NULL")
+
+BASELINES_ROLL_FORWARD = _baselines(f"tax_id IS NOT NULL AND snapshot_ts < {RUN_TIME}")
+
+HISTORY_IMPORT = f"""
+WITH {HISTORY}
+SELECT metric, 'imported' AS run_id, snapshot_id, tax_id, total, snapshot_ts FROM history
+"""
+
 SNAPSHOT_LOOKUP = f"""
 WITH {HISTORY}
 SELECT metric, snapshot_id, total, snapshot_ts,

@@ -53,6 +53,7 @@ class Monitor:
         self.rules = sorted(set(map(Rule, rules)))
         self._settings = vars(run)
         self._alert_settings = {**self._settings, "rules": ",".join(self.rules)}
+        self._planned: dict[Save, DataFrame] = {}
 
     def execute(self, save: Save) -> None:
         """Do every step that is still to be done. A run without rules hands nothing off.
@@ -68,6 +69,8 @@ class Monitor:
             steps.append(self.hand_off)
         if save is not Save.NONE:
             steps.append(partial(self.office.import_history, self.metric))
+            if not self._has_stored(self.workspace.history):
+                steps.append(partial(self._snapshots, save))
         run_together(self.office.spark, steps)
         self.save(save)
 
@@ -140,12 +143,9 @@ class Monitor:
         if not self._has_stored(self.workspace.outbox) and (message := self.write_digest()) is not None:
             self.workspace.outbox.add_run(self.metric.name, self.run.run_id, self._alert_settings, lambda: message)
 
-    def save(self, save: Save) -> None:
-        """Append the chosen totals to the stored history, at the run time."""
-        if save is Save.NONE:
-            return
-
-        def snapshots() -> DataFrame:
+    def _snapshots(self, save: Save) -> DataFrame:
+        """The history rows of the chosen totals. Planning them takes a look at the data, so it is done only once."""
+        if save not in self._planned:
             rows = self.stored(self.workspace.evaluations)
             if save is Save.ALERTED:
                 rows = rows.where(reduce(or_, (rule.fires(self.run.threshold) for rule in self.rules)))
@@ -153,11 +153,17 @@ class Monitor:
                 rows = rows.where(F.col("outcome") != NO_HISTORY)
             if self.metric.registered_only:
                 rows = registered(rows, self.office.registry())
-            return new_snapshots(rows, self.metric, wall_clock(self.run.run_time))
+            self._planned[save] = new_snapshots(rows, self.metric, wall_clock(self.run.run_time))
+        return self._planned[save]
 
+    def save(self, save: Save) -> None:
+        """Append the chosen totals to the stored history at the run time, and roll the baselines forward over them."""
+        if save is Save.NONE:
+            return
         self.office.import_history(self.metric)
-        settings = self._alert_settings if save is Save.ALERTED else self._settings
-        self.workspace.history.add_run(self.metric.name, self.run.run_id, {**settings, "save": save.value}, snapshots)
+        settings = {**(self._alert_settings if save is Save.ALERTED else self._settings), "save": save.value}
+        self.workspace.history.add_run(self.metric.name, self.run.run_id, settings, partial(self._snapshots, save))
+        self.workspace.baselines.roll_forward(self.metric.name, self.run.run_time)
 
 
 def execute_together(office: Office, metrics: Sequence[Metric], run: Run, save: Save) -> list[Monitor]:

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from growthwatch.errors import RunConflict
 from growthwatch.metrics import METRICS, Metric
 from growthwatch.operators.companies import listed, with_state
 from growthwatch.operators.evaluation import evaluate
 from growthwatch.operators.joins import union_all
 from growthwatch.operators.registry import client_batch
-from growthwatch.operators.snapshots import IMPORTED_RUN, as_history
+from growthwatch.operators.snapshots import IMPORTED_RUN, as_history, baselines
 from growthwatch.operators.totals import current_totals
 from growthwatch.settings import Run
 from growthwatch.sources.books import Books, Source
@@ -23,13 +25,17 @@ class Office:
     """The books together with the workspace.
 
     The books are never written to. The registry and the snapshot history start out as the books
-    have them; once a job has stored its own copy in the workspace, that copy is the one in force.
+    have them; once a job has taken them into the workspace, the workspace's are the ones in force.
     """
 
-    def __init__(self, spark: SparkSession, source: Source, workspace: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, source: Source, workspace: str | None = None, *, is_migrating: bool = False
+    ) -> None:
         self.spark = spark
         self.books = Books(spark, source)
         self._workspace_path = workspace
+        if workspace and not is_migrating and self.workspace.migration.is_under_way():
+            raise RunConflict(f"a migration of the tax ids in {workspace} has not finished; run tax_id_migration again")
 
     @cached_property
     def workspace(self) -> Workspace:
@@ -44,17 +50,45 @@ class Office:
             return self.workspace.registry.read()
         return self.books["client_registry"]
 
+    def import_registry(self) -> None:
+        """Copy the books' registry into the workspace, unless it has one of its own by now."""
+        if not self.workspace.registry.exists():
+            self.workspace.registry.replace(self.books["client_registry"])
+
+    def with_own_history(self, metrics: Sequence[Metric] = METRICS) -> list[Metric]:
+        """Those of the metrics whose history the workspace has taken over."""
+        return [metric for metric in metrics if self._workspace_path and self.workspace.history.has_metric(metric.name)]
+
+    def _given_history(self, metrics: Sequence[Metric], own: Sequence[Metric]) -> list[DataFrame]:
+        given = [metric for metric in metrics if metric not in own]
+        return list(map(as_history, self.books.open(*[metric.snapshot_table for metric in given]), given))
+
     def history(self, metrics: Sequence[Metric] = METRICS) -> DataFrame:
         """The snapshot history in force."""
-        own = self.workspace.history if self._workspace_path else None
-        stored = [metric for metric in metrics if own and own.has_metric(metric.name)]
-        given = [metric for metric in metrics if metric not in stored]
-        tables = self.books.open(*[metric.snapshot_table for metric in given])
-        return union_all([*map(as_history, tables, given), *[own.read_metric(metric.name) for metric in stored]])
+        own = self.with_own_history(metrics)
+        stored = [self.workspace.history.read_metric(metric.name) for metric in own]
+        return union_all([*self._given_history(metrics, own), *stored])
+
+    def baselines(self, metrics: Sequence[Metric] = METRICS, before: datetime | None = None) -> DataFrame:
+        """The first and latest snapshots of the history in force, from the stored baselines as far as they reach."""
+        own = self.with_own_history(metrics)
+        parts = [self.workspace.baselines.read(metric.name, before) for metric in own]
+        if given := self._given_history(metrics, own):
+            parts.append(baselines(union_all(given), before))
+        return union_all(parts)
 
     def import_history(self, metric: Metric) -> None:
-        """Copy the books' snapshots into the workspace, unless it has a history of its own by now."""
-        if not self.workspace.history.has_metric(metric.name):
+        """Begin the workspace's history with the books' snapshots, unless it has begun by now.
+
+        Files are pinned where they lie. Those of the workspace itself, which its jobs may replace, and
+        tables of other kinds are copied.
+        """
+        if self.workspace.history.has_metric(metric.name):
+            return
+        files = self.books.files_of(metric.snapshot_table)
+        if files and not files.uri.startswith(f"{self.workspace.root.uri}/"):
+            self.workspace.history.pin(metric, files)
+        else:
             snapshots = self.history([metric])
             self.workspace.history.add_run(metric.name, IMPORTED_RUN, {}, lambda: snapshots)
 
@@ -63,7 +97,7 @@ class Office:
         self.books.open("companies", *[name for m in metrics for name in (m.snapshot_table, *m.measured_tables)])
         totals = current_totals(self.books, metrics, run)
         named = listed(totals, self.books["companies"], "tax_id", "short_name", *attributes)
-        return evaluate(named, self.history(metrics), run)
+        return evaluate(named, self.baselines(metrics, run.run_time), run)
 
     def client_batch(self) -> DataFrame:
         """The registry rows that the company list proposes."""

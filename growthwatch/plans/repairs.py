@@ -9,18 +9,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthwatch.concurrency import run_together
-from growthwatch.errors import RunConflict
 from growthwatch.functions.dates import wall_clock
 from growthwatch.functions.tax_ids import canonical_tax_id
 from growthwatch.metrics import METRICS, Metric
 from growthwatch.operators.joins import lookup, union_all
-from growthwatch.operators.snapshots import snapshot_record
+from growthwatch.operators.ordering import number_rows
+from growthwatch.operators.snapshots import IMPORTED_RUN, snapshot_record
 from growthwatch.plans.office import Office
 from growthwatch.settings import DEFAULT_RUN, compact_time
 from growthwatch.sources.books import Books, Source
 from growthwatch.storage.folders import Folder
+from growthwatch.storage.history import HISTORY
 from growthwatch.storage.runs import write_once
-from growthwatch.storage.workspace import HISTORY
+from growthwatch.storage.workspace import Workspace
 
 DEFAULT_WRITTEN_FROM, DEFAULT_WRITTEN_BEFORE = datetime(2026, 2, 10), datetime(2026, 2, 15)
 # The tables that hold tax ids besides the registry, and the report column that counts their rows.
@@ -31,8 +32,10 @@ MIGRATED_ROWS = {
     "sales_snapshots": "sales_rows",
 }
 
+_SPELLINGS = {"old_tax_id": "string", "tax_id": "string"}
 
-def _withdraw(office: Office, metric: Metric, in_span: Column, set_aside: Folder) -> DataFrame:
+
+def _withdraw(office: Office, metric: Metric, in_span: Column, since: datetime, set_aside: Folder) -> DataFrame:
     """Copy a metric's snapshots in the span to a folder, only then take them out of the history, and return them."""
     history, folder = office.workspace.history, set_aside / f"metric={metric.name}"
     office.import_history(metric)
@@ -41,6 +44,7 @@ def _withdraw(office: Office, metric: Metric, in_span: Column, set_aside: Folder
     # There is one id for each run that wrote in the span, however many snapshots those have.
     for (run_id,) in withdrawn.select("run_id").distinct().collect():
         history.remove_rows(metric.name, run_id, in_span)
+    office.workspace.baselines.follow_changes(metric.name, since)
     return withdrawn.withColumns({"metric": F.lit(metric.name), "withdrawn": F.lit(True)})
 
 
@@ -65,7 +69,8 @@ def run_rollback(
     in_span = (written >= wall_clock(written_from)) & (written < wall_clock(written_before))
     span = f"{compact_time(written_from)}_to_{compact_time(written_before)}"
     set_aside = office.workspace.quarantine("withdrawn_snapshots") / f"span={span}"
-    withdrawn = run_together(spark, [partial(_withdraw, office, metric, in_span, set_aside) for metric in METRICS])
+    withdraw = partial(_withdraw, office, in_span=in_span, since=written_from, set_aside=set_aside)
+    withdrawn = run_together(spark, [partial(withdraw, metric) for metric in METRICS])
 
     is_kept = F.col("withdrawn").isNull()
     usable = F.when(F.col("tax_id").isNotNull() & (written < wall_clock(next_run_time)), snapshot_record())
@@ -88,15 +93,59 @@ def _respelled(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"old_tax_id": tax_id, "tax_id": F.coalesce(canonical_tax_id(tax_id), tax_id)})
 
 
-def _migration_report(migrated: Books, spellings: DataFrame) -> DataFrame:
+def _is_respelled() -> Column:
+    return F.col("tax_id") != F.col("old_tax_id")
+
+
+def _migrate_history(stored: Workspace, metric: Metric) -> None:
+    """Rewrite the runs that have old spellings.
+
+    Where a run saved several spellings of one id, each keeps its order, and the one that stays comes last.
+    """
+    changing = _respelled(stored.history.read_metric(metric.name)).where(_is_respelled())
+    # There is one id for each run, however many snapshots those have.
+    for (run_id,) in changing.select("run_id").distinct().collect():
+        rows = _respelled(stored.history.read_runs(metric.name, [run_id]))
+        if run_id != IMPORTED_RUN:
+            order = [~_is_respelled(), "old_tax_id", "old_seq"]
+            rows = number_rows(rows.withColumnRenamed("seq", "old_seq"), "seq", by=["tax_id"], order=order)
+        stored.history.rewrite_run(metric.name, run_id, rows)
+    stored.baselines.follow_changes(metric.name)
+
+
+def _migration_report(migrated: Office, spellings: DataFrame) -> DataFrame:
     """One aggregation over all tables, so that a tax id with very many rows is summed before the shuffle."""
-    counted = {"spellings": spellings, **dict(zip(MIGRATED_ROWS.values(), migrated.open(*MIGRATED_ROWS)))}
+    tables = [migrated.books["companies"], *(migrated.history([metric]) for metric in METRICS)]
+    counted = {"spellings": spellings, **dict(zip(MIGRATED_ROWS.values(), tables))}
     marks = [rows.select("tax_id", F.lit(True).alias(name)) for name, rows in counted.items()]
     counts = union_all(marks).dropna(subset="tax_id").groupBy("tax_id").agg(*[F.count(n).alias(n) for n in counted])
-    with_clients = counts.join(migrated["client_registry"], "tax_id", "left")
+    with_clients = counts.join(migrated.registry(), "tax_id", "left")
     return with_clients.select("tax_id", "spellings", "client_name", "phone", *MIGRATED_ROWS.values())
 
 
+def _write_migrated_books(office: Office, staged: Folder, earlier: Folder) -> None:
+    """Write the five tables and the records of the migration, which continue those of an earlier one."""
+    given = {"client_registry": office.registry(), **dict(zip(MIGRATED_ROWS, office.books.open(*MIGRATED_ROWS)))}
+    tables = {name: _respelled(rows) for name, rows in given.items()}
+    in_use = [*tables.values(), *(_respelled(office.history([metric])) for metric in office.with_own_history())]
+    union_all(rows.select(*_SPELLINGS) for rows in in_use).distinct().write.parquet((staged / "spellings").path)
+
+    preference = F.struct(_is_respelled(), "old_tax_id")
+    survivors = tables["client_registry"].groupBy("tax_id").agg(F.min(preference)["old_tax_id"].alias("survivor"))
+    clients, survives = lookup(tables["client_registry"], survivors, ["tax_id"]), F.expr("old_tax_id = survivor")
+    tables["client_registry"] = clients.where(survives).drop("survivor")
+
+    outputs = {f"{name}.parquet": rows.drop("old_tax_id") for name, rows in tables.items()}
+    records = {
+        "respellings": (staged / "spellings").read(_SPELLINGS).where(_is_respelled()),
+        "merged_clients": clients.where(~survives).drop("survivor"),
+    }
+    for name, rows in records.items():
+        kept = earlier / name
+        outputs[name] = rows.union(kept.read(dict(rows.dtypes))).distinct() if kept.exists() else rows
+    run_together(office.spark, [partial(rows.write.parquet, (staged / name).path) for name, rows in outputs.items()])
+
+
 def tax_id_migration(spark: SparkSession, source: Source, *, workspace: str | None = None) -> DataFrame:
     """Store companies, registry and snapshots with every tax id as 14 bare digits, which joins split histories.
 
@@ -106,31 +155,18 @@ def tax_id_migration(spark: SparkSession, source: Source, *, workspace: str | No
     The five tables appear together in the workspace's `tables/migrated_books`; later jobs name that
     folder as their first source. Beside them, `respellings` has every changed spelling and
     `merged_clients` the registry rows that did not survive, including those of earlier migrations.
+
+    A registry and a history that the workspace has of its own are migrated too, with every saved run.
+    If that is stopped halfway, other jobs refuse the workspace until the migration has been run again.
     """
-    office, names = Office(spark, source, workspace), ["client_registry", *MIGRATED_ROWS]
-    target, is_changed = office.workspace.table("migrated_books"), F.col("tax_id") != F.col("old_tax_id")
+    office = Office(spark, source, workspace, is_migrating=True)
+    stored, target = office.workspace, office.workspace.table("migrated_books")
     target.recover()
-    own = [office.workspace.registry.read(), *(office.workspace.history.read_metric(metric.name) for metric in METRICS)]
-    if not _respelled(union_all(rows.select("tax_id") for rows in own)).where(is_changed).isEmpty():
-        raise RunConflict("the workspace's own registry or history has old spellings; migrate into a new workspace")
-    tables = dict(zip(names, map(_respelled, office.books.open(*names))))
-    spellings = union_all(rows.select("old_tax_id", "tax_id") for rows in tables.values()).distinct()
-
-    preference = F.struct(is_changed, "old_tax_id")
-    survivors = tables["client_registry"].groupBy("tax_id").agg(F.min(preference)["old_tax_id"].alias("survivor"))
-    clients, survives = lookup(tables["client_registry"], survivors, ["tax_id"]), F.expr("old_tax_id = survivor")
-    tables["client_registry"] = clients.where(survives).drop("survivor")
-
     with target.staging() as staged:
-        spellings.write.parquet((staged / "spellings").path)
-        outputs = {f"{name}.parquet": rows.drop("old_tax_id") for name, rows in tables.items()}
-        records = {
-            "respellings": (staged / "spellings").read(dict(spellings.dtypes)).where(is_changed),
-            "merged_clients": clients.where(~survives).drop("survivor"),
-        }
-        for name, rows in records.items():
-            earlier = target / name
-            outputs[name] = rows.union(earlier.read(dict(rows.dtypes))).distinct() if earlier.exists() else rows
-        run_together(spark, [partial(rows.write.parquet, (staged / name).path) for name, rows in outputs.items()])
-        target.replace_with(staged)
-    return _migration_report(Books(spark, target.path), (target / "spellings").read(dict(spellings.dtypes)))
+        _write_migrated_books(office, staged, earlier=target)
+        with stored.migration.under_way():
+            target.replace_with(staged)
+            run_together(spark, [partial(_migrate_history, stored, metric) for metric in office.with_own_history()])
+            if not _respelled(stored.registry.read()).where(_is_respelled()).isEmpty():
+                stored.registry.replace(Books(spark, target.path)["client_registry"])
+    return _migration_report(Office(spark, target.path, stored.root.path), (target / "spellings").read(_SPELLINGS))

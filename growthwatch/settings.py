@@ -125,6 +125,12 @@ class Run:
             run_id=folder_safe(run_id or compact_time(run_time)),
         )
 
+    @classmethod
+    def closing(cls, month: date, threshold: Decimal = DEFAULT_THRESHOLD) -> Run:
+        """The regular run for a month."""
+        following = shift_month(month, 1)
+        return cls(datetime(following.year, following.month, CLOSING_DAY), threshold=threshold)
+
 
 DEFAULT_RUN = Run(datetime(2026, 3, 10))
 # The months that trends, replays and backfills cover.

@@ -82,6 +82,20 @@ class Folder:
         entries = set(self._entries())
         return sorted(name for name in entries if not name.startswith(("_", ".")) and _UNFINISHED + name not in entries)
 
+    def files(self) -> dict[str, list[int]]:
+        """The size and the modification time of each visible file at or below this path, by its relative path."""
+        if not self.exists():
+            return {}
+        found = {}
+        for entry in self._file_system.listStatus(self._location):
+            if (name := entry.getPath().getName()).startswith(("_", ".")):
+                continue
+            if entry.isDirectory():
+                found |= {f"{name}/{inner}": stamp for inner, stamp in (self / name).files().items()}
+            else:
+                found[name] = [entry.getLen(), entry.getModificationTime()]
+        return found
+
     def read(self, schema: Schema, children: Iterable[str] | None = None) -> DataFrame:
         """The Parquet rows in the folder, or in some of its entries alone. The others are not even listed."""
         reader = self.spark.read.schema(ddl(schema))

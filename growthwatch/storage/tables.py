@@ -152,6 +152,9 @@ class BatchLog:
             target.commit(lambda _: rows.select(*self.schema).write.parquet(target.path))
         return target.read(self.schema)
 
+    def labels(self) -> list[str]:
+        return [name.removeprefix("batch=") for name in self.folder.names()]
+
     def read(self) -> DataFrame:
         return self.read_with_labels().drop("batch")
 

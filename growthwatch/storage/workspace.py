@@ -6,10 +6,12 @@ from pyspark.sql import SparkSession
 
 from growthwatch.functions.money import MONEY
 from growthwatch.sources.schemas import SCHEMAS
+from growthwatch.storage.baselines import BaselineTable
 from growthwatch.storage.folders import Folder
+from growthwatch.storage.history import HISTORY, HistoryTable
 from growthwatch.storage.runs import RunTable
 from growthwatch.storage.scratch import new_scratch_folder
-from growthwatch.storage.tables import KeyedTable
+from growthwatch.storage.tables import BatchLog, KeyedTable
 
 _COMPARED_TOTALS = {
     "company_id": "bigint",
@@ -23,7 +25,7 @@ _COMPARED_TOTALS = {
 EVALUATION = {**_COMPARED_TOTALS, "growth_first": "double", "growth_previous": "double", "outcome": "string"}
 ALERTS = {**_COMPARED_TOTALS, "alert_type": "string", "base_total": MONEY, "growth": "double"}
 AUDIT_LOG = {"company_id": "bigint", "month_start": "date", "line": "string"}
-HISTORY = {"tax_id": "string", "total": MONEY, "snapshot_ts": "timestamp_ntz", "seq": "bigint"}
+ARCHIVED_SNAPSHOTS = {"metric": "string", "run_id": "string", **HISTORY}
 OUTBOX = {
     "sender": "string",
     "recipients": "array<string>",
@@ -42,11 +44,16 @@ class Workspace:
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
         self.root = Folder(spark, path) if path else new_scratch_folder(spark)
         self.registry = KeyedTable(self.root / "registry", SCHEMAS["client_registry"], ["tax_id"])
-        self.history = RunTable(self.root / "history", HISTORY)
+        self.history = HistoryTable(self.root / "history")
+        self.baselines = BaselineTable(self.root / "baselines", self.history)
         self.evaluations = RunTable(self.root / "evaluations", EVALUATION)
         self.audit_log = RunTable(self.root / "audit_log", AUDIT_LOG)
         self.alerts = RunTable(self.root / "alerts", ALERTS)
         self.outbox = RunTable(self.root / "outbox", OUTBOX)
+        self.archived_clients = BatchLog(self.root / "archive" / "clients", SCHEMAS["client_registry"])
+        self.archived_snapshots = BatchLog(self.root / "archive" / "snapshots", ARCHIVED_SNAPSHOTS)
+        # This is never a folder, only marked as under way for as long as a migration of the tax ids is.
+        self.migration = self.root / "migration"
 
     def digest(self, metric: str, run_id: str) -> Folder:
         """A run's HTML digest: the folder's part files, joined in the order of their names."""

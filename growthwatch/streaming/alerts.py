@@ -28,7 +28,8 @@ def _month_job(office: Office, table: KeyedTable, run: Run, pace: Pace) -> tuple
     run.period.require_one_month()
     companies, *_ = office.books.open("companies", "sales_docs", "sales_snapshots")
     job = LiveJob(office.books, table.folder.parent, pace, **vars(run))
-    compared = with_baselines(companies.withColumn("metric", F.lit(SALES.name)), office.history([SALES]), run)
+    baselines = office.baselines([SALES], run.run_time)
+    compared = with_baselines(companies.withColumn("metric", F.lit(SALES.name)), baselines)
     known = compared.where(F.col("previous_total").isNotNull()).select("company_id", "tax_id", "previous_total")
     return job, job.fixed("baselines", known)
 

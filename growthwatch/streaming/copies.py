@@ -6,21 +6,13 @@ import math
 import uuid
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from growthwatch.errors import RunConflict
+from growthwatch.operators.checksums import tally
 from growthwatch.sources.schemas import Schema, ddl
 from growthwatch.storage.folders import Folder
 
 
-def _summary(rows: DataFrame) -> tuple[int, int]:
-    """The number of rows and the sum of their hashes. Both add up over parts of a table."""
-    # Spark's hash skips nulls, so it is also told where they are.
-    checksum = F.sum(F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(28,0)"))
-    count, total = rows.agg(F.count("*"), checksum).first()
-    return count, int(total or 0)
-
-
 class TableCopy:
     """A copy that grows by one folder, of about `files` files, each time the table is found to have gained rows."""
 
@@ -28,7 +20,7 @@ class TableCopy:
         self.folder = folder
         self.schema = schema
         self.files = files
-        self._copied = _summary(self.read()) if folder.names() else None
+        self._copied = tally(self.read()) if folder.names() else None
 
     def read(self) -> DataFrame:
         return self.folder.spark.read.schema(ddl(self.schema)).parquet(self.folder.path, recursiveFileLookup=True)
@@ -37,7 +29,7 @@ class TableCopy:
         """Add the rows that the copy lacks, repeats included. Refuse if the table has lost or changed any."""
         if self._copied is None:
             self._copied = self._add(table, table.count())
-        elif _summary(table) != self._copied:
+        elif tally(table) != self._copied:
             if not self.read().exceptAll(table).isEmpty():
                 raise RunConflict(
                     f"rows of {self.folder.name} that the stream has counted are changed or gone; use a new workspace"
@@ -50,4 +42,4 @@ class TableCopy:
         delivery = self.folder / uuid.uuid4().hex
         writer = rows.write.option("maxRecordsPerFile", math.ceil(count / self.files))
         delivery.publish(lambda staged: writer.parquet(staged.path))
-        return _summary(delivery.read(self.schema))
+        return tally(delivery.read(self.schema))

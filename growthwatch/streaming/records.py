@@ -25,8 +25,7 @@ def stream_registry_sync(
     office.books.open("companies", "municipalities", "states")
     job = LiveJob(office.books, office.workspace.stream("registry_sync"), pace)
     registry = office.workspace.registry
-    if not registry.exists():
-        registry.replace(office.registry())
+    office.import_registry()
     winners = winning_companies(job.feed("companies"))
     with registry.as_only_writer():
         job.run(winners, lambda changed, label: registry.upsert(as_clients(office.with_state(changed)), label))

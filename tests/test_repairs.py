@@ -1,20 +1,23 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 import pytest
 
 from growthwatch.errors import RunConflict
-from growthwatch.plans.cycles import sales_cycle
+from growthwatch.plans.cycles import monthly_close, sales_cycle
 from growthwatch.plans.history import snapshot_baselines
 from growthwatch.plans.repairs import MIGRATED_ROWS, run_rollback, tax_id_migration
-from growthwatch.settings import Run
+from growthwatch.settings import DEFAULT_RUN, Run
+from growthwatch.storage.workspace import Workspace
 from tests.builders import client, company, document, snapshot
 from tests.comparison import rows_of
 from tests.object_store import killed_after
 from tests.stored_files import fingerprint
 
 PLAIN, DOTTED, SHORT = "01234567000189", "01.234.567/0001-89", "1234567000189"
+APRIL_RUN = Run(datetime(2026, 4, 10))
 
 
 @pytest.mark.parametrize(
@@ -89,10 +92,35 @@ def test_a_migration_joins_split_histories_and_can_be_repeated(spark, misspelled
     assert stored() == first and fingerprint(misspelled_books) == given
 
 
-def test_a_migration_appears_whole_and_never_beside_old_spellings(spark, misspelled_books, workspace):
+def test_a_migration_that_is_killed_before_it_begins_leaves_nothing(spark, misspelled_books, workspace):
     with killed_after(0):
         tax_id_migration(spark, misspelled_books, workspace=workspace)
     assert fingerprint(workspace) == {}
-    sales_cycle(spark, misspelled_books, workspace=workspace)
-    with pytest.raises(RunConflict, match="old spellings"):
-        tax_id_migration(spark, misspelled_books, workspace=workspace)
+
+
+@pytest.mark.parametrize("moment", [None, "copy .*/tables/migrated_books/", "copy .*/_outgoing/run_id=2", "/registry/"])
+def test_a_used_workspace_is_migrated_with_its_runs_and_never_used_halfway(spark, make_books, workspace, moment):
+    books = make_books(
+        companies=[company(1, PLAIN), company(2, SHORT)],
+        client_registry=[client(DOTTED, phone="555")],
+        sales_docs=[document(1, 200), document(2, 150), document(2, 240, "2026-03-05")],
+        sales_snapshots=[snapshot(DOTTED, 100)],
+    )
+    migrated = [f"{workspace}/tables/migrated_books", books]
+    close = partial(monthly_close, spark, workspace=workspace)
+    close(books)
+    if moment:
+        with killed_after(1, moment):
+            tax_id_migration(spark, books, workspace=workspace)
+        with pytest.raises(RunConflict, match="run tax_id_migration again"):
+            close(migrated, run=APRIL_RUN)
+    assert rows_of(tax_id_migration(spark, books, workspace=workspace)) == [(PLAIN, 3, "Shop 1 Ltd", "", 2, 0, 0, 3)]
+    close(migrated, run=APRIL_RUN)
+
+    stored = Workspace(spark, workspace)
+    first_close = stored.history.read_run("sales", DEFAULT_RUN.run_id)
+    assert rows_of(first_close, "tax_id", "seq", "total") == [(PLAIN, 1, 150), (PLAIN, 2, 200)]
+    second_close = stored.evaluations.read_run("sales", APRIL_RUN.run_id)
+    assert rows_of(second_close, "first_total", "previous_total", "outcome") == [(100, 200, "alert")]
+    assert rows_of(stored.registry.read(), "tax_id") == [(PLAIN,)]
+    assert rows_of(spark.read.parquet(f"{migrated[0]}/merged_clients"), "old_tax_id") == [(DOTTED,), (SHORT,)]
