@@ -25,7 +25,7 @@ from growthwatch.sources.database import Database
 from growthwatch.streaming.live import Pace
 
 OPTION_HELP = {
-    "source": "a folder of Parquet tables, catalog:<schema> or a database's .json file; repeat it to search several",
+    "source": "a Parquet folder, catalog:<schema>, workspace:<folder> or a database's .json file; may be repeated",
     "workspace": "the folder that keeps state and results between runs; without it, results go to a new scratch folder",
     "database": "a .json file with the database's url, properties, tables and connections",
     "run_time": "wall-clock time of the run, such as 2026-03-10T00:00; give the same one to retry a run",
@@ -38,7 +38,9 @@ OPTION_HELP = {
     "rules": "the snapshots to measure growth on: first, previous or both",
     "save": "whose totals to append to the history: none, alerted, known or all",
     "overwrite": "the registry columns that a known client takes from the company list",
-    "metrics": "purchases, sales or both",
+    "metrics": "the metrics to work on",
+    "delivery": "whole if the source holds every row, or increment if it holds only new ones",
+    "buckets": "into how many buckets to divide the rows; by default as many as a shuffle has partitions",
     "company_id": "the company to look at",
     "up_to": "the last month in which a snapshot is expected",
     "booked_from": "the first booking time of the increment",

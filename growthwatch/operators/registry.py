@@ -79,3 +79,8 @@ def compare_clients(registry: DataFrame, batch: DataFrame, overwrite: Sequence[s
         .otherwise("unchanged")
     )
     return pairs.select("tax_id", *merged, change_type.alias("change_type"), changed_columns.alias("changed_columns"))
+
+
+def changed_clients(registry: DataFrame, batch: DataFrame, overwrite: Sequence[str] = CLIENT_ATTRIBUTES) -> DataFrame:
+    """The rows of `compare_clients` that the batch inserts or updates."""
+    return compare_clients(registry, batch, overwrite).where(F.col("change_type").isin("insert", "update"))

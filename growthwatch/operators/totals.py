@@ -18,8 +18,7 @@ from growthwatch.operators.companies import listed
 from growthwatch.operators.joins import union_all
 from growthwatch.settings import Period, Run
 from growthwatch.sources.books import Books
-
-EMPLOYEE_KEY = ["company_id", "employee_id"]
+from growthwatch.sources.schemas import EMPLOYEE_KEY
 
 
 def headcounts(employees: DataFrame, leaves: DataFrame, leave_type: int) -> DataFrame:
@@ -29,9 +28,9 @@ def headcounts(employees: DataFrame, leaves: DataFrame, leave_type: int) -> Data
     return staff.groupBy("company_id").agg(F.count("*").alias("headcount"))
 
 
-def documents_of(books: Books, metrics: Sequence[Metric]) -> DataFrame:
-    """The documents of these money metrics in one frame, with their `metric`."""
-    tables = books.open(*[metric.document_table for metric in metrics])
+def documents_of(books: Books, metrics: Sequence[Metric], period: Period | None = None) -> DataFrame:
+    """The documents of these money metrics in one frame, with their `metric`; with a period, at least those in it."""
+    tables = books.open(*[metric.document_table for metric in metrics], period=period)
     return union_all(rows.withColumn("metric", F.lit(metric.name)) for metric, rows in zip(metrics, tables))
 
 
@@ -74,7 +73,7 @@ def current_totals(books: Books, metrics: Sequence[Metric], run: Run) -> DataFra
 
     def of_metric(metric: Metric) -> DataFrame:
         if metric.document_table:
-            rows = monthly_totals(books[metric.document_table], run.period)
+            rows = monthly_totals(books.documents(metric.document_table, run.period), run.period)
             month, total = F.col("month_start"), F.col("total")
         else:
             rows = headcounts(books["employees"], books["employee_leaves"], run.leave_type)
@@ -83,5 +82,5 @@ def current_totals(books: Books, metrics: Sequence[Metric], run: Run) -> DataFra
             F.lit(metric.name).alias("metric"), "company_id", month.alias("month_start"), total.alias("current_total")
         )
 
-    books.open(*[table for metric in metrics for table in metric.measured_tables])
+    books.open(*[table for metric in metrics for table in metric.measured_tables], period=run.period)
     return union_all(of_metric(metric) for metric in metrics)

@@ -72,7 +72,7 @@ def alert_driver_documents(
     by_size = Window.partitionBy("company_id").orderBy(F.desc("doc_total"), "doc_id")
     # As a table, the alerts have a measured size, so Spark can tell when it need not shuffle the other documents.
     alerting = stored(_sales_alerts(office, run).select("company_id", "previous_total", "current_total"))
-    documents = office.books["sales_docs"].where(dated_in(run.period) & F.col("doc_id").isNotNull())
+    documents = office.books.documents("sales_docs", run.period).where(dated_in(run.period) & F.isnotnull("doc_id"))
     largest = (
         lookup(documents, alerting.select("company_id"), ["company_id"], "left_semi")
         .groupBy("company_id", "doc_id")
@@ -97,7 +97,8 @@ def shared_tax_id_alerts(
     office = Office(spark, source, workspace)
     month_before = shift_month(run.period.start, -1)
     shared = office.books["companies"].groupBy("tax_id").agg(F.count("*").alias("holders")).where("holders > 1")
-    own_totals = monthly_totals(office.books["sales_docs"], Period.of_months(month_before)).drop("month_start")
+    earlier = Period.of_months(month_before)
+    own_totals = monthly_totals(office.books.documents("sales_docs", earlier), earlier).drop("month_start")
     rechecked = _sales_alerts(office, run).join(own_totals, "company_id", "left")
     return lookup(rechecked, shared, ["tax_id"], "inner").select(
         "company_id",

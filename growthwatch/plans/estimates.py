@@ -34,7 +34,7 @@ def _percentiles(value: Column, *percents: int) -> list[Column]:
 
 def approx_growth_quantiles(spark: SparkSession, source: Source, *, months: Period = DEFAULT_MONTHS) -> DataFrame:
     """Estimate how month-on-month sales growth is spread across companies, to see how unusual the threshold is."""
-    sales, companies = Books(spark, source).open("sales_docs", "companies")
+    sales, companies = Books(spark, source).open("sales_docs", "companies", period=months)
     return (
         monthly_series(sales, companies, months)
         .withColumn("earlier_total", total_months_before(1))

@@ -74,7 +74,7 @@ def _with_features(series: DataFrame) -> DataFrame:
 
 def _examples(books: Books, months: Period) -> DataFrame:
     """One row per company and month with positive sales before the period's last, and the `next_total` after it."""
-    purchases, sales, companies = books.open("purchase_docs", "sales_docs", "companies")
+    purchases, sales, companies = books.open("purchase_docs", "sales_docs", "companies", period=months)
     totals = both_sides(purchases, sales, months).agg(
         money_sum("sold").alias("total"),
         F.log1p(F.sum("sold")).alias("log_total"),

@@ -1,45 +1,61 @@
-"""Stored copies of the documents and their totals, laid out so that later work touches only what it needs."""
+"""A stored copy of the documents, divided by month so that a month's work touches only that month."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
-from typing import NamedTuple
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthwatch.errors import InvalidParameter, RunConflict
-from growthwatch.functions.dates import dated_in, month_of, wall_clock
-from growthwatch.functions.money import MONEY, WIDE_MONEY, money_sum
-from growthwatch.metrics import MONEY_METRICS, Metric
+from growthwatch.errors import InvalidParameter
+from growthwatch.functions.dates import dated_in, month_of
+from growthwatch.functions.money import WIDE_MONEY, money_sum
+from growthwatch.metrics import MONEY_METRICS, SALES, Metric
+from growthwatch.operators.checksums import checksum
 from growthwatch.operators.joins import flag_matches, union_all
-from growthwatch.operators.totals import documents_of, monthly_totals
+from growthwatch.operators.totals import documents_of
+from growthwatch.plans.cycles import full_cycle
 from growthwatch.plans.office import Office
-from growthwatch.settings import Period, compact_time
-from growthwatch.sources.books import Source
-from growthwatch.sources.schemas import SCHEMAS
-from growthwatch.storage.tables import KeyedTable
-from growthwatch.storage.workspace import Workspace
-
-LOADED = "loaded"
-LEDGER = {**SCHEMAS["sales_docs"], "outcome": "string", "metric": "string", "month_start": "date"}
-MERGED_TOTALS = {
-    "company_id": "bigint",
-    "month_start": "date",
-    "total": MONEY,
-    "total_before": MONEY,
-    "increment": "string",
-}
-DEFAULT_BOOKED_FROM = datetime(2026, 2, 1)
-
-
-def read_ledger(workspace: Workspace) -> DataFrame:
-    """The loaded rows. A filter on `metric` or `month_start` skips the files of all others."""
-    for metric in MONEY_METRICS:
-        for folder in (workspace.table("ledger"), workspace.quarantine("ledger")):
-            (folder / f"metric={metric.name}").recover_children()
-    return workspace.table("ledger").read(LEDGER)
+from growthwatch.settings import DEFAULT_RUN, Period, Run
+from growthwatch.sources.books import Source, workspace_first
+from growthwatch.sources.schemas import SCHEMAS, empty_table
+from growthwatch.storage.ledger import LOADED
+from growthwatch.storage.scratch import stored
+
+UNKNOWN_COMPANY = "unknown_company"
+
+_DOCUMENT = SCHEMAS["sales_docs"]
+_MONTH = ["metric", "month_start"]
+
+
+def _money_metrics(metrics: Sequence[Metric]) -> list[Metric]:
+    if not metrics or not set(metrics) <= set(MONEY_METRICS):
+        raise InvalidParameter("the ledger takes purchases, sales or both")
+    return [metric for metric in MONEY_METRICS if metric in metrics]
+
+
+def _given_rows(office: Office, metrics: Sequence[Metric], months: Period | None = None) -> DataFrame:
+    """The books' documents of whole months, or all of them, with their `metric` and `month_start`."""
+    days = months and Period.of_months(months.start, months.end)
+    rows = union_all([empty_table(office.spark, _DOCUMENT), documents_of(office.books, metrics, days)])
+    return (rows.where(dated_in(days)) if days else rows).withColumn("month_start", month_of("doc_date"))
+
+
+def _with_outcome(rows: DataFrame, companies: DataFrame) -> DataFrame:
+    outcome = (
+        F.when(~F.col("is_listed"), UNKNOWN_COMPANY)
+        .when(F.isnull("doc_date"), "null_date")
+        .when(F.isnull("amount"), "null_amount")
+        .otherwise(LOADED)
+    )
+    return flag_matches(rows, companies, ["company_id"], "is_listed").withColumn("outcome", outcome).drop("is_listed")
+
+
+def _load(office: Office, metrics: Sequence[Metric], months: Period | None) -> None:
+    entries = _with_outcome(_given_rows(office, metrics, months), office.books["companies"])
+    office.workspace.ledger.replace(entries, dict.fromkeys(metrics, months and months.months()))
 
 
 def ledger_load(
@@ -53,143 +69,77 @@ def ledger_load(
     """Load purchases and sales into one ledger divided by metric and month, and summarise what is stored.
 
     Rows of unknown companies, or without a date or an amount, go to quarantine with that reason; one
-    pass writes both. Only the given metrics and months are replaced, by default all of them.
+    pass writes both. Only the given metrics and months are replaced, by default all of them. Jobs
+    read the ledger from the source `workspace:<folder>`.
     """
-    if not metrics or not set(metrics) <= set(MONEY_METRICS):
-        raise InvalidParameter("the ledger takes purchases, sales or both")
     office = Office(spark, source, workspace)
-    ledger, quarantine = office.workspace.table("ledger"), office.workspace.quarantine("ledger")
-    metrics = [metric for metric in MONEY_METRICS if metric in metrics]
-    rows = documents_of(office.books, metrics)
-    partitions = [f"metric={metric.name}" for metric in metrics]
-    if months:
-        rows = rows.where(dated_in(Period.of_months(months.start, months.end)))
-        partitions = [f"{partition}/month_start={month}" for partition in partitions for month in months.months()]
-    outcome = (
-        F.when(~F.col("is_listed"), "unknown_company")
-        .when(F.isnull("doc_date"), "null_date")
-        .when(F.isnull("amount"), "null_amount")
-        .otherwise(LOADED)
-    )
-    entries = flag_matches(rows, office.books["companies"], ["company_id"], "is_listed").withColumns(
-        {"outcome": outcome, "usable": outcome == LOADED, "month_start": month_of("doc_date")}
-    )
-
-    layout = ["usable", "metric", "month_start"]
-    with ledger.staging() as staged:
-        # Rebalancing gathers each month into few files, and still splits a heavy month over many tasks.
-        entries.drop("is_listed").hint("rebalance", *layout).write.partitionBy(*layout).parquet(staged.path)
-        for partition in partitions:
-            (quarantine / partition).replace_with(staged / "usable=false" / partition)
-            (ledger / partition).replace_with(staged / "usable=true" / partition)
-
+    _load(office, _money_metrics(metrics), months)
     return (
-        union_all([read_ledger(office.workspace), quarantine.read(LEDGER)])
+        office.workspace.ledger.entries()
         .groupBy("metric", "outcome", "month_start")
         .agg(F.count("*").alias("row_count"), money_sum("amount", WIDE_MONEY).alias("total"))
     )
 
 
-class _Span(NamedTuple):
-    """Booking times that were merged. An open span ends just past its newest row, and knows how many rows it had."""
-
-    start: datetime
-    end: datetime
-    open_rows: int | None = None
-
-    @classmethod
-    def parse(cls, label: str) -> _Span:
-        times, _, rows = label.partition("_open_")
-        return cls(*map(datetime.fromisoformat, times.split("_to_")), int(rows) if rows else None)
+def _compared_by_month(given: DataFrame, held: DataFrame, companies: DataFrame) -> DataFrame:
+    """Each month's `rows_before` in the ledger and `row_count` in the books, and whether it `is_same` in both.
 
-    @property
-    def label(self) -> str:
-        times = f"{compact_time(self.start)}_to_{compact_time(self.end)}"
-        return times if self.open_rows is None else f"{times}_open_{self.open_rows}"
-
-
-def _booked(documents: DataFrame, start: datetime, end: datetime | None) -> DataFrame:
-    rows = documents.where(F.col("amount").isNotNull() & (F.col("booked_at") >= wall_clock(start)))
-    return rows.where(F.col("booked_at") < wall_clock(end)) if end else rows
-
-
-def merge_span(table: KeyedTable, documents: DataFrame, start: datetime, end: datetime | None) -> None:
-    """Add the documents booked in a span to the stored monthly totals, writing only the months that change.
-
-    What an earlier merge from the same start added is replaced, so nothing is counted twice.
+    Both sides are summed up per company before anything is joined, so no document is shuffled.
     """
-    span, increment = _Span(start, end), compact_time(start)
-    if end is None:
-        rows, newest = _booked(documents, start, None).agg(F.count("*"), F.max("booked_at")).first()
-        span = _Span(start, newest + timedelta.resolution if rows else start, rows)
-    merged_earlier = F.col("increment") == increment
-    known = table.read().select(
-        *table.keys,
-        F.when(merged_earlier, F.col("total_before")).otherwise(F.col("total")).alias("total_before"),
-        F.when(merged_earlier, F.col("total")).alias("merged_total"),
-    )
-    # A month whose rows now all lie past the span's end goes back to what it was before.
-    is_touched = F.col("total").isNotNull()
-    merged = {
-        "total": F.coalesce(F.col("total") + F.col("total_before"), "total", "total_before"),
-        "increment": F.when(is_touched, increment),
-    }
-    changes = (
-        monthly_totals(_booked(documents, span.start, span.end))
-        .join(known, table.keys, "full")
-        .where(~F.col("total").eqNullSafe(F.col("merged_total") - F.coalesce("total_before", F.lit(0))))
-        .withColumns(merged)
+    sums = [F.count("*").alias("rows"), checksum(*_DOCUMENT).alias("checksum")]
+    in_books = flag_matches(given.groupBy(*_MONTH, "company_id").agg(*sums), companies, ["company_id"], "is_listed")
+    in_ledger = held.groupBy(*_MONTH, (F.col("outcome") != UNKNOWN_COMPANY).alias("is_listed")).agg(*sums)
+    sign, signed = F.col("sign"), F.col("sign") * F.col("checksum")
+    # The second sum notices a company that has come onto the list or left it.
+    differences = [F.sum(signed), F.sum(F.when(F.col("is_listed"), signed).otherwise(0)), F.sum(sign * F.col("rows"))]
+    return (
+        union_all([in_books.withColumn("sign", F.lit(1)), in_ledger.withColumn("sign", F.lit(-1))])
+        .groupBy(*_MONTH)
+        .agg(
+            F.sum(F.when(sign < 0, F.col("rows")).otherwise(0)).alias("rows_before"),
+            F.sum(F.when(sign > 0, F.col("rows")).otherwise(0)).alias("row_count"),
+            (~reduce(or_, (difference != 0 for difference in differences))).alias("is_same"),
+        )
     )
-    table.upsert(changes, span.label, withdraw=F.isnull("total"))
 
 
-def _resuming_point(documents: DataFrame, last: _Span) -> datetime:
-    """Where merging goes on. An open span is gone over again if its rows are still there, to catch stragglers."""
-    held = _booked(documents, last.start, last.end).count() if last.open_rows else 0
-    if 0 < held < last.open_rows:
-        raise RunConflict(f"the source has only some of the rows merged as {last.label}; give it all of them or none")
-    return last.start if held else last.end
+def ledger_refresh(
+    spark: SparkSession, source: Source, *, metrics: Sequence[Metric] = MONEY_METRICS, workspace: str | None = None
+) -> DataFrame:
+    """Make the ledger equal to the books by loading again only the months that late bookings or corrections changed.
 
+    Months are compared by checksum, in one scan of each side. A metric that has never been loaded
+    whole is loaded now, and a load that was stopped is finished. Returns what became of each month.
+    """
+    office, metrics = Office(spark, source, workspace), _money_metrics(metrics)
+    ledger, given, companies = office.workspace.ledger, _given_rows(office, metrics), office.books["companies"]
+    compared = stored(_compared_by_month(given, ledger.entries(metrics), companies))
+    # The months are bounded by the calendar.
+    differing, months, is_reloaded = compared.where(~F.col("is_same")).collect(), {}, F.lit(False)
+    for metric in metrics:
+        of_metric, month = F.col("metric") == metric.name, F.col("month_start")
+        changed = {row.month_start for row in differing if row.metric == metric.name}
+        if not ledger.has_all_months(metric):
+            months[metric] = None
+            is_reloaded |= of_metric
+        elif listed := list(changed.union(ledger.unfinished_months(metric))):
+            months[metric] = listed
+            is_reloaded |= of_metric & (month.isin(listed) | month.isNull() & F.lit(None in listed))
+    if months:
+        ledger.replace(_with_outcome(given.where(is_reloaded), companies), months)
+    action = F.when(is_reloaded, "loaded").otherwise("kept").alias("action")
+    return compared.select(*_MONTH, "rows_before", "row_count", action)
 
-def monthly_totals_merge(
-    spark: SparkSession,
-    source: Source,
-    *,
-    booked_from: datetime = DEFAULT_BOOKED_FROM,
-    booked_before: datetime | None = None,
-    workspace: str | None = None,
+
+def ledger_cycle(
+    spark: SparkSession, source: Source, *, metric: Metric = SALES, run: Run = DEFAULT_RUN, workspace: str | None = None
 ) -> DataFrame:
-    """Merge the sales booked in a span of time into the stored monthly totals, whichever month they belong to.
+    """Run the purchase or the sales cycle from the ledger, opening only the files of the run's months.
 
-    A new table starts with everything booked before the span. Each span must begin where the last
-    one ended, so that no row is counted twice or missed. A span without an end stays open: asking for
-    it again takes in whatever has been booked since, and a span that begins later first closes it
-    there. Returns the table and what the span changed.
+    Those are loaded first unless the ledger has them, and are otherwise taken as they were loaded.
     """
-    if booked_before and booked_before <= booked_from:
-        raise InvalidParameter("a span must end after it begins")
-    office = Office(spark, source, workspace)
-    table = KeyedTable(office.workspace.table("monthly_sales_totals"), MERGED_TOTALS, ["company_id", "month_start"])
-    sales, start = office.books["sales_docs"], booked_from
-    if not table.exists():
-        merge_span(table, sales, datetime.min, start)
-    spans = [_Span.parse(label) for label in table.labels() if "_to_" in label]
-    if _Span(start, booked_before) not in spans:
-        reached, is_open = _resuming_point(sales, spans[-1]), spans[-1].open_rows is not None
-        if is_open and start > reached:
-            merge_span(table, sales, reached, start)
-            reached = start
-        elif is_open and any(span.start == start and span.open_rows is not None for span in spans):
-            start = reached
-        if start != reached or (booked_before and booked_before <= start):
-            raise RunConflict(f"a span from {booked_from} does not continue the last one merged, {spans[-1].label}")
-        merge_span(table, sales, start, booked_before)
-
-    untouched = ~F.col("increment").eqNullSafe(compact_time(start))
-    change_type = F.when(untouched, "unchanged").when(F.isnull("total_before"), "inserted").otherwise("updated")
-    return table.read().select(
-        *table.keys,
-        F.when(untouched, F.col("total")).otherwise(F.col("total_before")).alias("total_before"),
-        "total",
-        change_type.alias("change_type"),
-    )
+    office, metrics = Office(spark, source, workspace), _money_metrics([metric])
+    own = office.workspace
+    if own.ledger.documents(metric, run.period) is None:
+        _load(office, metrics, run.period)
+    return full_cycle(Office(spark, workspace_first(own, source), own.root.path), metric, run)

@@ -1,6 +1,19 @@
 """The ledger jobs, stated in DuckDB SQL."""
 
-from growthwatch.plans.shared_sql import ANY_DATE, DOC_MONTH, LEDGER
+from growthwatch.plans.cycles_sql import SALES_CYCLE
+from growthwatch.plans.shared_sql import DOC_MONTH, LEDGER
+
+
+def refresh_after(was_loaded: str) -> str:
+    """The refresh of a ledger that holds the rows that meet a condition."""
+    return f"""
+WITH {LEDGER}
+SELECT metric, {DOC_MONTH} AS month_start, count(*) FILTER ({was_loaded}) AS rows_before, count(*) AS row_count,
+       if(bool_and({was_loaded}), 'kept', 'loaded') AS action
+FROM ledger
+GROUP BY ALL
+"""
+
 
 LEDGER_LOAD = f"""
 WITH {LEDGER},
@@ -16,16 +29,6 @@ FROM entries
 GROUP BY ALL
 """
 
-MONTHLY_TOTALS_MERGE = f"""
-WITH entries AS (
-    SELECT company_id, {DOC_MONTH} AS month_start, amount, booked_at >= TIMESTAMP '2026-02-01 00:00:00' AS is_new
-    FROM sales_docs
-    WHERE {ANY_DATE} AND amount IS NOT NULL
-)
-SELECT company_id, month_start, (sum(amount) FILTER (NOT is_new))::DECIMAL(18,2) AS total_before,
-       sum(amount)::DECIMAL(18,2) AS total,
-       CASE WHEN bool_and(is_new) THEN 'inserted' WHEN bool_or(is_new) THEN 'updated' ELSE 'unchanged' END
-           AS change_type
-FROM entries
-GROUP BY company_id, month_start
-"""
+LEDGER_REFRESH = refresh_after("false")
+
+LEDGER_CYCLE = SALES_CYCLE

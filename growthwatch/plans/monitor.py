@@ -85,7 +85,7 @@ class Monitor:
             tables.append("alert_routes")
         if self.metric.registered_only and save is not Save.NONE:
             tables.append("client_registry")
-        self.office.books.open(*tables)
+        self.office.books.open(*tables, period=self.run.period)
 
     def _has_stored(self, table: RunTable) -> bool:
         return table.has_run(self.metric.name, self.run.run_id)

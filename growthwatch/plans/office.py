@@ -94,7 +94,8 @@ class Office:
 
     def evaluation(self, metrics: Sequence[Metric], run: Run, *attributes: str) -> DataFrame:
         """The listed companies' totals compared with their baselines, with any further company columns named."""
-        self.books.open("companies", *[name for m in metrics for name in (m.snapshot_table, *m.measured_tables)])
+        tables = [table for metric in metrics for table in (metric.snapshot_table, *metric.measured_tables)]
+        self.books.open("companies", *tables, period=run.period)
         totals = current_totals(self.books, metrics, run)
         named = listed(totals, self.books["companies"], "tax_id", "short_name", *attributes)
         return evaluate(named, self.baselines(metrics, run.run_time), run)

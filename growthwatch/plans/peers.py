@@ -82,7 +82,7 @@ def growth_segments(
     month_count = len(months.months())
     logs = F.sort_array(F.collect_list(F.struct("month_start", F.log("total").alias("log"))))["log"]
     shapes = materialize(
-        monthly_series(office.books["sales_docs"], office.books["companies"], months)
+        monthly_series(*office.books.open("sales_docs", "companies", period=months), months)
         .where(F.col("total") > 0)
         .groupBy("company_id")
         .agg(money_sum("total").alias("sales_total"), logs.alias("logs"), array_mean(logs).alias("mean"))

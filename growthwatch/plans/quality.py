@@ -15,11 +15,11 @@ from growthwatch.functions.money import MONEY
 from growthwatch.functions.tax_ids import canonical_tax_id, has_digit, tax_id_form
 from growthwatch.metrics import METRICS, MONEY_METRICS
 from growthwatch.operators.joins import flag_matches, lookup, union_all
-from growthwatch.operators.totals import EMPLOYEE_KEY, documents_of
+from growthwatch.operators.totals import documents_of
 from growthwatch.plans.office import Office
 from growthwatch.settings import DEFAULT_MONTHS, Period
 from growthwatch.sources.books import Books, Source
-from growthwatch.sources.schemas import SCHEMAS
+from growthwatch.sources.schemas import EMPLOYEE_KEY, SCHEMAS
 
 # Short lists that are kept by hand and have no rows to lose.
 UNCHECKED_TABLES = ("states", "alert_routes")

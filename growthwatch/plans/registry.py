@@ -2,27 +2,29 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthwatch.operators.companies import is_active
-from growthwatch.operators.registry import CLIENT_ATTRIBUTES, compare_clients
+from growthwatch.operators.registry import CLIENT_ATTRIBUTES, changed_clients, compare_clients
 from growthwatch.plans.office import Office
 from growthwatch.sources.books import Source
 
 
 def sync_registry(office: Office, overwrite: Sequence[str] = CLIENT_ATTRIBUTES, label: str | None = None) -> None:
-    """Store the next version of the registry. A sync whose label is stored already is not repeated."""
-    workspace = office.workspace
-    if label in workspace.registry.labels():
+    """Store the new and changed clients, or at first all of them. A sync whose label is stored is not repeated."""
+    registry = office.workspace.registry
+    if label in registry.labels():
         return
     companies, *_ = office.books.open("companies", "municipalities", "states", "client_registry")
-    merged = compare_clients(office.registry(), office.client_batch(), overwrite)
+    merge, write = (changed_clients, registry.upsert) if registry.exists() else (compare_clients, registry.replace)
+    clients = merge(office.registry(), office.client_batch(), overwrite)
     without_tax_id = companies.where(is_active() & F.col("tax_id").isNull())
-    workspace.quarantine("companies_without_tax_id").replace(without_tax_id)
-    workspace.registry.replace(merged, label)
+    office.workspace.quarantine("companies_without_tax_id").replace(without_tax_id)
+    write(clients, label or uuid.uuid4().hex)
 
 
 def registry_sync(
@@ -50,6 +52,21 @@ def registry_sync_keep_phone(
     return registry_sync(spark, source, overwrite=overwrite, workspace=workspace)
 
 
+def registry_sync_changes(
+    spark: SparkSession, source: Source, *, overwrite: Sequence[str] = CLIENT_ATTRIBUTES, workspace: str | None = None
+) -> DataFrame:
+    """Sync the client registry and return only the rows that this wrote, for other systems that keep a copy of it.
+
+    Each is an `insert` or an `update`, with the columns that changed and the client's values now.
+    """
+    office, label = Office(spark, source, workspace), uuid.uuid4().hex
+    office.books.open("companies", "municipalities", "states", "client_registry")
+    office.import_registry()
+    before = office.registry()
+    sync_registry(office, overwrite, label)
+    return changed_clients(before, office.workspace.registry.written_as(label))
+
+
 def registry_change_preview(
     spark: SparkSession, source: Source, *, overwrite: Sequence[str] = CLIENT_ATTRIBUTES, workspace: str | None = None
 ) -> DataFrame:

@@ -47,3 +47,9 @@ SELECT tax_id, 'insert', '' FROM batch ANTI JOIN client_registry USING (tax_id)
 UNION ALL
 SELECT tax_id, 'absent', '' FROM client_registry ANTI JOIN batch USING (tax_id)
 """
+
+REGISTRY_SYNC_CHANGES = f"""
+SELECT synced.*, change_type, changed_columns
+FROM ({REGISTRY_SYNC}) synced JOIN ({REGISTRY_CHANGE_PREVIEW}) USING (tax_id)
+WHERE change_type IN ('insert', 'update')
+"""

@@ -59,7 +59,8 @@ def sales_backfill(
     closed_month = F.add_months(month_of("snapshot_ts"), -1)
     if not history.read_metric(SALES.name).where(~is_backfill & (closed_month <= months.last_month)).isEmpty():
         raise RunConflict(f"the workspace has sales snapshots of other runs for {months} or before; use a new one")
-    sums = monthly_totals(office.books["sales_docs"], months).withColumnRenamed("total", "current_total")
+    sales = office.books.documents("sales_docs", months)
+    sums = monthly_totals(sales, months).withColumnRenamed("total", "current_total")
     totals = materialize(listed(sums, office.books["companies"], "tax_id"))
     snapshots = new_snapshots(registered(totals, office.registry()), SALES, closing_time("month_start"))
     run_id = F.concat(F.lit(BACKFILL_PREFIX), F.date_format(closed_month, "yyyy-MM"))
@@ -86,7 +87,7 @@ def purchase_asof_replay(
 ) -> DataFrame:
     """Evaluate each past month's purchases against the snapshot that was the latest when that month ended."""
     office = Office(spark, source, workspace)
-    totals = monthly_series(*office.books.open("purchase_docs", "companies"), months, "tax_id")
+    totals = monthly_series(*office.books.open("purchase_docs", "companies", period=months), months, "tax_id")
     latest = F.max(snapshot_record())
     last_of_month = (
         office.history([PURCHASES])
@@ -105,7 +106,7 @@ def late_alert_changes(
 
     One scan totals each month three ways: as of its own closing, as of the next month's, and in full.
     """
-    sales, companies = Books(spark, source).open("sales_docs", "companies")
+    sales, companies = Books(spark, source).open("sales_docs", "companies", period=months)
     amount, month_end = F.col("amount"), F.col("month_end")
 
     def total_at_closing_after(day: Column) -> Column:
@@ -151,7 +152,7 @@ def alert_follow_through(
     the jump's own total by no more than the tolerance. A total of 0 is no level to keep. Jumps that
     are too recent to judge are left out.
     """
-    sales, companies = Books(spark, source).open("sales_docs", "companies")
+    sales, companies = Books(spark, source).open("sales_docs", "companies", period=months)
     following = Window.partitionBy("company_id").orderBy(month_number("month_start")).rangeBetween(1, months_after)
     kept_level = reaches("following_total", F.col("current_total") * months_after, -exact_threshold(tolerance))
     return (
@@ -173,7 +174,7 @@ def alerted_baseline_replay(
     spark: SparkSession, source: Source, *, months: Period = DEFAULT_MONTHS, threshold: Decimal = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """Replay past months of sales with only seeding and alerted totals saved, so that slow growth adds up."""
-    sales, companies = Books(spark, source).open("sales_docs", "companies")
+    sales, companies = Books(spark, source).open("sales_docs", "companies", period=months)
     companies = companies.where(F.col("tax_id").isNotNull())
     totals = monthly_series(sales, companies, months, "tax_id")
     verdict = F.when(F.col("baseline").isNull(), "seeded").when(reaches("total", "baseline", threshold), ALERT)
@@ -193,6 +194,6 @@ def smoothed_baseline_alerts(
 
     The test is exact over any number of months; only the `baseline` that is shown is rounded.
     """
-    purchases, companies = Books(spark, source).open("purchase_docs", "companies")
+    purchases, companies = Books(spark, source).open("purchase_docs", "companies", period=months)
     smoothed = with_smoothed_baseline(monthly_series(purchases, companies, months), threshold)
     return smoothed.withColumnRenamed("total", "current_total")

@@ -75,7 +75,7 @@ def monthly_purchase_report(
 ) -> DataFrame:
     """Total each company's purchases by month for a period, and export the report."""
     office = Office(spark, source, workspace)
-    report = _monthly_report(*office.books.open("purchase_docs", "companies"), period)
+    report = _monthly_report(*office.books.open("purchase_docs", "companies", period=period), period)
     return export_report(
         report,
         office.workspace.export("monthly_purchase_report"),
@@ -86,7 +86,7 @@ def monthly_purchase_report(
 
 def monthly_sales_totals(spark: SparkSession, source: Source, *, period: Period | None = None) -> DataFrame:
     """Total each company's sales by month, for a period or for every month in the books."""
-    sales, companies = Books(spark, source).open("sales_docs", "companies")
+    sales, companies = Books(spark, source).open("sales_docs", "companies", period=period)
     return _monthly_report(sales, companies, period)
 
 
@@ -94,7 +94,7 @@ def daily_sales_summary(
     spark: SparkSession, source: Source, *, period: Period = DEFAULT_LISTING_PERIOD, company_id: int | None = None
 ) -> DataFrame:
     """Count the distinct sales documents and total their value per day, for one company or for all."""
-    sales, companies = Books(spark, source).open("sales_docs", "companies")
+    sales, companies = Books(spark, source).open("sales_docs", "companies", period=period)
     sales = sales.where(dated_in(period))
     if company_id is not None:
         sales = sales.where(F.col("company_id") == company_id)
@@ -114,7 +114,7 @@ def sales_listing(
 ) -> DataFrame:
     """List one company's sales rows for a period, and export them by date and document."""
     office = Office(spark, source, workspace)
-    sales, companies = office.books.open("sales_docs", "companies")
+    sales, companies = office.books.open("sales_docs", "companies", period=period)
     of_company = F.col("company_id") == company_id
     # Company ids are unique, so this side of the join has one row at most.
     company = F.broadcast(companies.where(of_company))
@@ -135,10 +135,10 @@ def sales_listing_all_companies(
     earlier companies, so a company's rows never have to meet in one task.
     """
     office = Office(spark, source, workspace)
-    sales, companies = office.books.open("sales_docs", "companies")
+    sales, companies = office.books.open("sales_docs", "companies", period=period)
     # The position spreads even equal rows over tasks. Only files are sure to give a row the same one twice.
     rows = sales.where(dated_in(period)).drop("booked_at").withColumn("position", F.monotonically_increasing_id())
-    if office.books.files_of("sales_docs") is None:
+    if office.books.files_of("sales_docs", period) is None:
         rows = materialize(rows)
     sizes = listed(rows.groupBy("company_id").count(), companies, "short_name")
     starts = stored(sum_of_earlier_rows(sizes, "earlier_rows", "count", by=[], order=["company_id"]))

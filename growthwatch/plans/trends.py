@@ -16,9 +16,10 @@ from growthwatch.functions.dates import month_number, month_of
 from growthwatch.functions.growth import growth, reaches
 from growthwatch.functions.money import MONEY, money_sum, money_sum_or_zero
 from growthwatch.operators.companies import listed
-from growthwatch.operators.totals import EMPLOYEE_KEY, both_sides, monthly_series, total_months_before
+from growthwatch.operators.totals import both_sides, monthly_series, total_months_before
 from growthwatch.settings import DEFAULT_MONTHS, DEFAULT_THRESHOLD, EXIT_LEAVE_TYPE, Period, shift_month
 from growthwatch.sources.books import Books, Source
+from growthwatch.sources.schemas import EMPLOYEE_KEY
 
 QUARTER = 3
 
@@ -76,7 +77,7 @@ def rolling_quarter_purchases(
     Each total is handed to the six months that it counts for, so a month without purchases of its
     own still gets its row.
     """
-    purchases, companies = Books(spark, source).open("purchase_docs", "companies")
+    purchases, companies = Books(spark, source).open("purchase_docs", "companies", period=months)
     age, total = F.col("age"), F.col("total")
     return (
         monthly_series(purchases, companies, months)
@@ -177,7 +178,7 @@ def sales_month_outliers(
 
     The spread is the median distance from that median, which a few wild months cannot inflate.
     """
-    sales, companies = Books(spark, source).open("sales_docs", "companies")
+    sales, companies = Books(spark, source).open("sales_docs", "companies", period=months)
     totals, median, spread = F.col("series.total"), F.col("median_total"), F.col("spread")
     return (
         monthly_series(sales, companies, months)
@@ -200,7 +201,7 @@ def sales_trend_fit(
     The covariance is taken from exact sums, so a series without a trend has a slope of exactly 0.
     One whose totals are all equal has no `r_squared`.
     """
-    sales, companies = Books(spark, source).open("sales_docs", "companies")
+    sales, companies = Books(spark, source).open("sales_docs", "companies", period=months)
     x, y, n = month_number("month_start") - month_number(F.lit(months.start)), F.col("total"), F.col("month_count")
     sums = (
         monthly_series(sales, companies, months)

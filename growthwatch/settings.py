@@ -6,6 +6,7 @@ import re
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from enum import StrEnum
 
 from growthwatch.errors import InvalidParameter
 
@@ -41,6 +42,13 @@ def folder_safe(name: str) -> str:
     return name
 
 
+class Delivery(StrEnum):
+    """What a source holds of a table: all its rows, or only rows that have not been delivered before."""
+
+    WHOLE = "whole"
+    INCREMENT = "increment"
+
+
 @dataclass(frozen=True)
 class Period:
     """A range of days with both ends included. A reversed period holds no days."""

@@ -5,68 +5,116 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import partial
 from os import PathLike
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from growthwatch.concurrency import run_together
 from growthwatch.errors import MissingInput
+from growthwatch.metrics import MONEY_METRICS
+from growthwatch.settings import Period
 from growthwatch.sources.database import Database
 from growthwatch.sources.schemas import OPTIONAL_TABLES, SCHEMAS, checked, empty_table
 from growthwatch.storage.folders import Folder
+from growthwatch.storage.payroll import PAYROLL_TABLES
+from growthwatch.storage.workspace import Workspace
 
-CATALOG_PREFIX = "catalog:"
+CATALOG_PREFIX, WORKSPACE_PREFIX = "catalog:", "workspace:"
 
 # A folder with a `<table>.parquet` file or folder per table, a schema of Spark's catalog written as
-# `catalog:<schema>`, a database, or DataFrames by table name.
+# `catalog:<schema>`, a workspace's ledger and payroll written as `workspace:<folder>`, a database, or
+# DataFrames by table name.
 Location = str | PathLike | Database | Mapping[str, DataFrame]
 # One location, or several of which the first that has a table provides it.
 Source = Location | Sequence[Location]
 
+_METRIC_OF = {metric.document_table: metric for metric in MONEY_METRICS}
+
+
+class _Table(NamedTuple):
+    rows: DataFrame
+    files: Folder | None
+
+
+def _locations(source: Source) -> list[Location]:
+    return list(source) if isinstance(source, (list, tuple)) else [source]
+
+
+def _is_workspace(location: Location) -> bool:
+    return isinstance(location, str) and location.startswith(WORKSPACE_PREFIX)
+
+
+def workspace_first(workspace: Workspace, source: Source) -> Source:
+    """The source, with the workspace's ledger and payroll in place of the tables that they hold."""
+    return [WORKSPACE_PREFIX + workspace.root.path, *_locations(source)]
+
 
 class Books:
     """`books["companies"]` is that table, opened on first use and checked against its declared schema."""
 
     def __init__(self, spark: SparkSession, source: Source) -> None:
         self.spark = spark
-        self._locations = list(source) if isinstance(source, (list, tuple)) else [source]
-        self._opened: dict[str, DataFrame] = {}
-        self._files: dict[str, Folder] = {}
+        self._locations = _locations(source)
+        self._reads_by_period = any(isinstance(place, Database) or _is_workspace(place) for place in self._locations)
+        self._opened: dict[tuple[str, Period | None], _Table] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
         return self.open(table)[0]
 
-    def open(self, *tables: str) -> list[DataFrame]:
-        """Open several tables at once. A missing or mistyped one raises here, before any work is done."""
-        unopened = [table for table in dict.fromkeys(tables) if table not in self._opened]
-        self._opened.update(zip(unopened, run_together(self.spark, [partial(self._find, table) for table in unopened])))
-        return [self._opened[table] for table in tables]
+    def open(self, *tables: str, period: Period | None = None) -> list[DataFrame]:
+        """Open several tables at once. A missing or mistyped one raises here, before any work is done.
+
+        With a period, documents dated outside it may be left out: a ledger opens only its months,
+        and a database divides only its rows among the connections. The caller still filters by date.
+        """
+        return [table.rows for table in self._open(tables, period)]
+
+    def documents(self, table: str, period: Period | None) -> DataFrame:
+        """A table of documents that has at least those dated in the period."""
+        return self.open(table, period=period)[0]
 
     def reopen(self, table: str) -> DataFrame:
         """The table as it is now, should its files have changed since it was opened."""
-        self._opened.pop(table, None)
+        self._opened.pop((table, None), None)
         return self[table]
 
-    def files_of(self, table: str) -> Folder | None:
+    def files_of(self, table: str, period: Period | None = None) -> Folder | None:
         """The table's Parquet file or folder, or None if it comes from elsewhere."""
-        self.open(table)
-        return self._files.get(table)
+        return self._open([table], period)[0].files
+
+    def _open(self, tables: Sequence[str], period: Period | None) -> list[_Table]:
+        keys = [(table, period if self._reads_by_period and table in _METRIC_OF else None) for table in tables]
+        unopened = [key for key in dict.fromkeys(keys) if key not in self._opened]
+        self._opened.update(zip(unopened, run_together(self.spark, [partial(self._find, *key) for key in unopened])))
+        return [self._opened[key] for key in keys]
 
-    def _find(self, table: str) -> DataFrame:
+    def _find(self, table: str, period: Period | None) -> _Table:
         for location in self._locations:
+            files = None
             if isinstance(location, Database):
-                rows = location.read(self.spark, table) if location.has_table(self.spark, table) else None
+                rows = location.read(self.spark, table, period) if location.has_table(self.spark, table) else None
             elif isinstance(location, Mapping):
                 rows = location.get(table)
+            elif _is_workspace(location):
+                rows = self._in_workspace(Workspace(self.spark, location.removeprefix(WORKSPACE_PREFIX)), table, period)
             elif str(location).startswith(CATALOG_PREFIX):
                 rows = self._in_catalog(str(location).removeprefix(CATALOG_PREFIX), table)
             else:
-                rows = self._in_folder(Folder(self.spark, location), table)
+                files = Folder(self.spark, location) / f"{table}.parquet"
+                rows = self._in_files(files, table)
             if rows is not None:
-                return checked(table, rows)
+                return _Table(checked(table, rows), files)
         if table in OPTIONAL_TABLES:
-            return empty_table(self.spark, SCHEMAS[table])
-        raise MissingInput(f"the source has no table {table}")
+            return _Table(empty_table(self.spark, SCHEMAS[table]), None)
+        raise MissingInput(f"the source has no table {table}" + (f" that covers {period}" if period else ""))
+
+    def _in_workspace(self, workspace: Workspace, table: str, period: Period | None) -> DataFrame | None:
+        if not workspace.root.exists():
+            raise MissingInput(f"the workspace {workspace.root.path} does not exist")
+        if table in _METRIC_OF:
+            return workspace.ledger.documents(_METRIC_OF[table], period)
+        return workspace.payroll.read(table) if table in PAYROLL_TABLES and workspace.payroll.exists() else None
 
     def _in_catalog(self, schema: str, table: str) -> DataFrame | None:
         # Listing fails if there is no such schema, so a mistyped name is not taken for an empty history.
@@ -77,13 +125,11 @@ class Books:
         self.spark.catalog.refreshTable(f"{schema}.{table}")
         return self.spark.table(f"{schema}.{table}")
 
-    def _in_folder(self, folder: Folder, table: str) -> DataFrame | None:
-        files = folder / f"{table}.parquet"
+    def _in_files(self, files: Folder, table: str) -> DataFrame | None:
         if not files.exists():
-            if not folder.exists():
-                raise MissingInput(f"the source folder {folder.path} does not exist")
+            if not files.parent.exists():
+                raise MissingInput(f"the source folder {files.parent.path} does not exist")
             return None
-        self._files[table] = files
         try:
             return self.spark.read.parquet(files.path)
         except AnalysisException as problem:

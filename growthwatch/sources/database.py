@@ -3,13 +3,10 @@
 from __future__ import annotations
 
 import uuid
-from bisect import bisect_right
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
-from datetime import timedelta
 from functools import partial
-from itertools import accumulate, pairwise
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -17,15 +14,16 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from growthwatch.errors import InvalidParameter
 from growthwatch.functions.dates import dated_in, instant_in, wall_clock_in
 from growthwatch.settings import Period
-from growthwatch.sources.schemas import SCHEMAS, Schema, checked
+from growthwatch.sources.key_ranges import KeyRanges, sql_literal
+from growthwatch.sources.schemas import EMPLOYEE_KEY, SCHEMAS, Schema, checked
 
 _JDBC_OPTIONS = {"fetchsize": "10000", "batchsize": "10000"}
-# One company may hold much of these tables, so they are not divided by their first column as others are.
-SPLIT_COLUMNS = {
-    "purchase_docs": "doc_date",
-    "sales_docs": "doc_date",
-    "employees": "employee_id",
-    "employee_leaves": "employee_id",
+# The key by whose ranges a table is divided, where that is not just its first column.
+SPLIT_KEYS = {
+    "purchase_docs": ("doc_date", "company_id"),
+    "sales_docs": ("doc_date", "company_id", "doc_id"),
+    "employees": EMPLOYEE_KEY,
+    "employee_leaves": EMPLOYEE_KEY,
 }
 
 
@@ -46,12 +44,11 @@ def _same_key(columns: Schema, keys: Sequence[str], left: str, right: str) -> st
     return " AND ".join(values + lengths)
 
 
-def _between_cuts(column: str, cuts: Sequence[str]) -> list[str] | None:
-    """Conditions of which every value, even null, meets exactly one."""
-    if not cuts:
-        return None
-    between = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
-    return [f"{column} < {cuts[0]} OR {column} IS NULL", *between, f"{column} >= {cuts[-1]}"]
+def _first_column(cursor: JavaObject, query: str) -> Iterator[str]:
+    """The values of a query's first column as text, fetched as they are wanted. The next query ends them."""
+    answer = cursor.executeQuery(query)
+    while answer.next():
+        yield answer.getString(1)
 
 
 def _upsert_statements(
@@ -79,14 +76,15 @@ class Database:
         tables: The database's own name for each table that it calls differently. For reading this can
             also be an aliased subquery that renames and casts columns.
         connections: The most connections that one read or write opens at a time.
-        split_by: For any table, the date, whole-number or text column by which to divide it among the connections.
+        split_by: For any table, the date, whole-number or text column, or several, by whose ranges to divide
+            it among the connections. Name the leading columns of one of its indexes.
     """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     tables: Mapping[str, str] = field(default_factory=dict)
     connections: int = 8
-    split_by: Mapping[str, str] = field(default_factory=dict)
+    split_by: Mapping[str, str | Sequence[str]] = field(default_factory=dict)
 
     def name_of(self, table: str) -> str:
         """What the database calls one of our tables."""
@@ -101,27 +99,27 @@ class Database:
             with closing(catalog.getTables(None, None, stored_name, None)) as matches:
                 return matches.next()
 
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """The whole table, checked against its declared schema and divided evenly among the connections."""
+    def read(self, spark: SparkSession, table: str, period: Period | None = None) -> DataFrame:
+        """The table, checked against its declared schema and divided evenly among the connections.
+
+        With a period, only the documents dated in it are divided and leave the database.
+        """
         undivided = self._scan(spark, table)
-        column = {**SPLIT_COLUMNS, **self.split_by}.get(table, undivided.columns[0])
-        parts = range(1, self.connections)
-        match SCHEMAS[table].get(column):
-            case "date":
-                predicates = _between_cuts(column, self._date_cuts(spark, table, column))
-            case "string":
-                predicates = _between_cuts(column, [f"'{part * 10_000 // self.connections:04d}'" for part in parts])
-            case "int" | "bigint":
-                # Unlike ranges, remainders are not thrown by gaps or by one very large id.
-                predicates = _between_cuts(f"{{fn MOD(ABS({column}), {self.connections})}}", list(map(str, parts)))
-            case _:
+        rows = self._scan(spark, table, ranges) if (ranges := self.key_ranges(spark, table, period)) else undivided
+        return rows.where(dated_in(period)) if period else rows
+
+    def key_ranges(self, spark: SparkSession, table: str, period: Period | None = None) -> list[str]:
+        """The condition under which each connection reads its part of the table; none if one reads it all."""
+        named = {**SPLIT_KEYS, **self.split_by}.get(table) or next(iter(SCHEMAS[table]))
+        key = {column: SCHEMAS[table].get(column) for column in ([named] if isinstance(named, str) else named)}
+        for column, data_type in key.items():
+            if data_type not in ("date", "int", "bigint", "string"):
                 raise InvalidParameter(f"{table} has no date, whole-number or text column {column} to be divided by")
-        return self._scan(spark, table, predicates=predicates) if predicates else undivided
-
-    def read_period(self, spark: SparkSession, table: str, period: Period) -> DataFrame:
-        """The documents dated in the period, read in ranges of days. The database does the filtering."""
-        after = max(period.start, period.end + timedelta(days=1))
-        return self._scan(spark, table, **self._ranges("doc_date", period.start, after)).where(dated_in(period))
+        days = [sql_literal(str(day), "date") for day in (period.start, period.end)] if period else []
+        scope = [f"doc_date {comparison} {day}" for comparison, day in zip((">=", "<="), days)]
+        with self._connection(spark) as connection, closing(connection.createStatement()) as cursor:
+            ranges = KeyRanges(partial(_first_column, cursor), self.name_of(table), key)
+            return ranges.conditions(self.connections, scope)
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Insert the rows from the executors. A task that is run twice inserts its rows twice."""
@@ -189,9 +187,9 @@ class Database:
         with closing(connect.apply(-1)) as connection:
             yield connection
 
-    def _scan(self, spark: SparkSession, table: str, predicates: list[str] | None = None, **options: str) -> DataFrame:
+    def _scan(self, spark: SparkSession, table: str, predicates: list[str] | None = None) -> DataFrame:
         zone = _jvm_zone(spark)
-        properties = self._options(preferTimestampNTZ=str(zone is None), **options)
+        properties = self._options(preferTimestampNTZ=str(zone is None))
         rows = spark.read.jdbc(self.url, self.name_of(table), predicates=predicates, properties=properties)
         rows = rows.toDF(*[name.lower() for name in rows.columns])
         if zone:
@@ -201,20 +199,3 @@ class Database:
 
     def _options(self, **extra: str) -> dict[str, str]:
         return {**_JDBC_OPTIONS, **self.properties, **extra}
-
-    def _ranges(self, column: str, low: object, high: object) -> dict[str, str]:
-        return {
-            "partitionColumn": column,
-            "lowerBound": str(low),
-            "upperBound": str(high),
-            "numPartitions": str(self.connections),
-        }
-
-    def _date_cuts(self, spark: SparkSession, table: str, column: str) -> list[str]:
-        """Dates with about equally many rows between them. The counts behind them are bounded by the calendar."""
-        query = f"SELECT {column}, COUNT(*) AS row_count FROM {self.name_of(table)} WHERE {column} IS NOT NULL"
-        days = sorted(self.fetch(spark, f"{query} GROUP BY {column}"))
-        reached = list(accumulate(count for _, count in days))
-        targets = [part * reached[-1] // self.connections for part in range(1, self.connections) if days]
-        places = {bisect_right(reached, target) for target in targets}
-        return [f"{{d '{days[place][0]}'}}" for place in sorted(places - {0})]

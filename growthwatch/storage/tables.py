@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from growthwatch.settings import folder_safe
 from growthwatch.sources.schemas import Schema, ddl, empty_table
+from growthwatch.storage.buckets import Buckets
 from growthwatch.storage.folders import Folder
 
 _FULL = "full"
@@ -81,8 +83,7 @@ class KeyedTable:
         versions = self._versions_in_force()
         if not versions:
             return empty_table(self.folder.spark, self.schema)
-        reader = self.folder.spark.read.schema(ddl({**self.schema, "_withdrawn": "boolean", "_version": "int"}))
-        rows = reader.parquet(*[version.path for version in versions])
+        rows = self._scan(versions, {**self.schema, "_withdrawn": "boolean", "_version": "int"})
         if len(versions) > 1:
             values = [
                 self._combined(name).cast(data_type).alias(name)
@@ -92,6 +93,11 @@ class KeyedTable:
             rows = rows.groupBy(*self.keys).agg(*values, F.max_by("_withdrawn", "_version").alias("_withdrawn"))
         return rows.where(~F.col("_withdrawn")).select(*self.schema)
 
+    def written_as(self, label: str) -> DataFrame:
+        """The rows that the write with this label stored."""
+        (name,) = (name for name in self.folder.names() if _Version(*name.split("-", 2)).label == label)
+        return (self.folder / name).read(self.schema)
+
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make these rows the whole table. They may be derived from `read()`."""
         self._write(rows, _FULL, label or uuid.uuid4().hex, F.lit(False))
@@ -121,9 +127,17 @@ class KeyedTable:
         version = _Version(f"{number:010d}", kind, folder_safe(label))
         columns = [F.col(name).cast(data_type) for name, data_type in self.schema.items()]
         stored = rows.select(*columns, withdrawn.eqNullSafe(True).alias("_withdrawn"), F.lit(number).alias("_version"))
-        (self.folder / version.folder_name).commit(lambda target: stored.write.parquet(target.path))
+        base = self.folder / log.in_force[0].folder_name if log.in_force and kind == _CHANGES else None
+        (self.folder / version.folder_name).commit(partial(self._store, stored, base=base))
         log.add(version)
 
+    def _scan(self, versions: Sequence[Folder], schema: Schema) -> DataFrame:
+        return self.folder.spark.read.schema(ddl(schema)).parquet(*[version.path for version in versions])
+
+    def _store(self, rows: DataFrame, version: Folder, base: Folder | None) -> None:
+        """Write a version's files. `base` is the first version in force, unless this one will be."""
+        rows.write.parquet(version.path)
+
     def _log(self) -> _Log:
         return self._remembered or _Log(_Version(*name.split("-", 2)) for name in self.folder.names())
 
@@ -131,6 +145,25 @@ class KeyedTable:
         return [self.folder / version.folder_name for version in self._log().in_force]
 
 
+class BucketedTable(KeyedTable):
+    """A keyed table whose versions all lie in the same buckets of the key.
+
+    Its changes are applied bucket by bucket, so neither reading it nor joining it on its key shuffles it.
+    """
+
+    def _scan(self, versions: Sequence[Folder], schema: Schema) -> DataFrame:
+        if buckets := Buckets.of(versions[0], self.keys):
+            return buckets.read(self.folder, [version.name for version in versions], schema)
+        return super()._scan(versions, schema)
+
+    def _store(self, rows: DataFrame, version: Folder, base: Folder | None) -> None:
+        # A table that was begun without buckets gets them with its next full version.
+        if buckets := Buckets.of(base, self.keys) if base else Buckets.like_shuffles(version.spark, self.keys):
+            buckets.write(rows, version)
+        else:
+            super()._store(rows, version, base)
+
+
 class SumTable(KeyedTable):
     """A keyed table of counts and sums, in which an upsert adds to a key's values without reading them."""
 

@@ -9,9 +9,11 @@ from growthwatch.sources.schemas import SCHEMAS
 from growthwatch.storage.baselines import BaselineTable
 from growthwatch.storage.folders import Folder
 from growthwatch.storage.history import HISTORY, HistoryTable
+from growthwatch.storage.ledger import Ledger
+from growthwatch.storage.payroll import Payroll
 from growthwatch.storage.runs import RunTable
 from growthwatch.storage.scratch import new_scratch_folder
-from growthwatch.storage.tables import BatchLog, KeyedTable
+from growthwatch.storage.tables import BatchLog, BucketedTable
 
 _COMPARED_TOTALS = {
     "company_id": "bigint",
@@ -43,13 +45,15 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
         self.root = Folder(spark, path) if path else new_scratch_folder(spark)
-        self.registry = KeyedTable(self.root / "registry", SCHEMAS["client_registry"], ["tax_id"])
+        self.registry = BucketedTable(self.root / "registry", SCHEMAS["client_registry"], ["tax_id"])
         self.history = HistoryTable(self.root / "history")
         self.baselines = BaselineTable(self.root / "baselines", self.history)
         self.evaluations = RunTable(self.root / "evaluations", EVALUATION)
         self.audit_log = RunTable(self.root / "audit_log", AUDIT_LOG)
         self.alerts = RunTable(self.root / "alerts", ALERTS)
         self.outbox = RunTable(self.root / "outbox", OUTBOX)
+        self.ledger = Ledger(self.table("ledger"), self.quarantine("ledger"))
+        self.payroll = Payroll(self.table("payroll"))
         self.archived_clients = BatchLog(self.root / "archive" / "clients", SCHEMAS["client_registry"])
         self.archived_snapshots = BatchLog(self.root / "archive" / "snapshots", ARCHIVED_SNAPSHOTS)
         # This is never a folder, only marked as under way for as long as a migration of the tax ids is.

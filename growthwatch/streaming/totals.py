@@ -10,10 +10,10 @@ from growthwatch.functions.money import money_sum
 from growthwatch.operators.companies import listed
 from growthwatch.operators.deliveries import first_deliveries
 from growthwatch.operators.joins import union_all
-from growthwatch.operators.totals import EMPLOYEE_KEY
 from growthwatch.plans.office import Office
 from growthwatch.settings import EXIT_LEAVE_TYPE
 from growthwatch.sources.books import Source
+from growthwatch.sources.schemas import EMPLOYEE_KEY
 from growthwatch.streaming import tables
 from growthwatch.streaming.live import DEFAULT_PACE, LiveJob, Pace
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from dataclasses import replace
 from datetime import datetime
@@ -26,12 +27,14 @@ from growthwatch.plans.reports_sql import MONTHLY_PURCHASE_REPORT
 from growthwatch.settings import DEFAULT_RUN, Period, Run
 from growthwatch.sources.books import Books
 from growthwatch.sources.database import Database
-from tests.builders import client, company, document, snapshot
+from tests.builders import client, company, document, snapshot, staff
 from tests.comparison import assert_matches_sql, rows_of
+from tests.stored_files import fingerprint
 
 COLUMNS = {
     "purchase_docs": "company_id BIGINT, doc_date DATE, amount DECIMAL(18,2), booked_at TIMESTAMP",
     "client_registry": "tax_id VARCHAR(40) NOT NULL, client_name CLOB, state_code CLOB, city CLOB, phone VARCHAR(40)",
+    "employees": "company_id BIGINT, employee_id BIGINT, hired_on DATE",
     "sales_snapshots": (
         "snapshot_id BIGINT GENERATED BY DEFAULT AS IDENTITY (START WITH 1000000), "
         "tax_id VARCHAR(40), total DECIMAL(18,2), snapshot_ts TIMESTAMP"
@@ -88,7 +91,7 @@ def test_times_are_those_that_the_database_shows_in_any_zone(spark, make_books,
 
 def test_the_database_filters_the_period_over_several_connections(spark, awkward_books, database_with, capsys):
     database = database_with(awkward_books, "purchase_docs")
-    rows = database.read_period(spark, "purchase_docs", Period.parse("2025-01..2025-12"))
+    rows = database.read(spark, "purchase_docs", Period.parse("2025-01..2025-12"))
     rows.explain("formatted")
     assert "*GreaterThanOrEqual(DOC_DATE,2025-01-01), *LessThanOrEqual(DOC_DATE,2025-12-31)" in capsys.readouterr().out
     assert rows.select(F.spark_partition_id()).distinct().count() == 3
@@ -162,6 +165,37 @@ def test_a_hot_company_is_read_over_all_connections(spark, make_books, database_
         rows_by_connection(purchase_docs="amount")
 
 
+def sizes_of_reads(rows):
+    return [size for _, size in rows_of(rows.groupBy(F.spark_partition_id()).count())]
+
+
+def test_zero_padded_gappy_and_composite_keys_are_read_in_even_ranges_of_an_index(spark, make_books, database_with):
+    books = make_books(
+        client_registry=[client(f"{number:012d}'{' ' * (number % 2)}") for number in range(900)],
+        sales_snapshots=[{**snapshot("T1", 1), "snapshot_id": 3 * number**6} for number in range(900)],
+        employees=[*staff(58, 700), *(person for number in range(-20, 20) for person in staff(number * 2**40, 5))],
+    )
+    keys = {"client_registry": "tax_id", "sales_snapshots": "snapshot_id", "employees": "company_id, employee_id"}
+    database = database_with(books, *keys)
+    cursor = spark._jvm.java.sql.DriverManager.getConnection(database.url).createStatement()
+    cursor.execute("CALL SYSCS_UTIL.SYSCS_SET_RUNTIMESTATISTICS(1)")
+    for table, key in keys.items():
+        database.execute(spark, f"CREATE INDEX {table}_key ON {table} ({key})")
+        assert_matches_sql(database.read(spark, table), books, f"FROM {table}")
+        assert sizes_of_reads(database.read(spark, table)) == [300] * 3
+        cursor.executeQuery(f"SELECT COUNT(*) FROM {table} WHERE {database.key_ranges(spark, table)[1]}").next()
+        statistics = cursor.executeQuery("VALUES SYSCS_UTIL.SYSCS_GET_RUNTIMESTATISTICS()")
+        statistics.next()
+        assert re.search(r"Index Scan.*start position:\s+>.*stop position:\s+>", statistics.getString(1), re.DOTALL)
+
+
+def test_a_month_s_job_divides_that_month_among_the_connections_even_on_one_day(spark, make_books, database_with):
+    days = [*(f"2025-{month:02}-01" for month in range(1, 13)), "2026-02-28"]
+    purchases = [document(number, 1, day) for day in days for number in range(30)]
+    books = Books(spark, database_with(make_books(purchase_docs=purchases), "purchase_docs"))
+    assert sizes_of_reads(books.documents("purchase_docs", DEFAULT_RUN.period)) == [10] * 3
+
+
 @pytest.fixture
 def publishing(spark, make_books, database_with):
     """Books, and a database whose registry lacks one of their clients."""
@@ -194,17 +228,35 @@ def test_a_run_is_published_once_whatever_stops_or_repeats(spark, publishing, mo
         publish(Run(datetime(2026, 4, 10), run_id="second"))
 
 
-def test_published_history_keeps_its_order_and_is_added_once(spark, publishing, workspace):
-    books, database = publishing
-    request = {"database": database, "metric": SALES, "run_id": DEFAULT_RUN.run_id, "workspace": workspace}
+def test_published_history_keeps_its_order_and_is_added_once(spark, publishing, workspace, monkeypatch):
+    (books, database), append = publishing, Database.append
+    # The staging table gets its rows backwards and twice.
+    monkeypatch.setattr(
+        Database, "append", lambda to, rows, table: append(to, rows.union(rows).orderBy(F.desc("snapshot_id")), table)
+    )
+
+    def publish(run_id=DEFAULT_RUN.run_id):
+        table = database_history_publish(spark, database=database, metrics=[SALES], run_id=run_id, workspace=workspace)
+        return rows_of(table, "tax_id", "seq", "total", "snapshot_ts", "snapshot_id")
+
     with pytest.raises(MissingInput, match=DEFAULT_RUN.run_id):
-        database_history_publish(spark, **request)
+        publish()
     sales_snapshot_load(spark, books, workspace=workspace)
-    for _ in range(2):
-        database_history_publish(spark, **request)
+    saved = fingerprint(workspace)
+    database.execute(spark, "ALTER TABLE sales_snapshots ADD CONSTRAINT refuses_one CHECK (total <> 30)")
+    with pytest.raises(Py4JJavaError, match="REFUSES_ONE"):
+        publish()
+    database.execute(spark, "ALTER TABLE sales_snapshots DROP CONSTRAINT refuses_one")
+    once = publish()
+    assert [row[:4] for row in once[1:]] == [("T1", 2, None, DEFAULT_RUN.run_time), ("T1", 3, 30, DEFAULT_RUN.run_time)]
+    assert publish() == once and fingerprint(workspace) == saved
     baselines = snapshot_baselines(spark, database)
     assert rows_of(baselines, "first_total", "latest_total", "snapshot_count") == [(10, 30, 3)]
 
+    sales_snapshot_load(spark, books, run=Run(DEFAULT_RUN.run_time, run_id="second"), workspace=workspace)
+    appended = publish("second")
+    assert appended[:3] == once and [row[2] for row in appended[3:]] == [None, 30]
+
 
 def test_settings_never_show_their_secrets():
     # The address and the password are made up for this test.

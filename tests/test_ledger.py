@@ -1,19 +1,24 @@
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date
 from pathlib import Path
 
 import pytest
 
-from growthwatch.errors import RunConflict
+from growthwatch.errors import MissingInput, RunConflict
 from growthwatch.metrics import SALES
-from growthwatch.plans.ledger import ledger_load, monthly_totals_merge, read_ledger
+from growthwatch.plans.ledger import ledger_cycle, ledger_load, ledger_refresh
+from growthwatch.plans.office import Office
 from growthwatch.plans.quality import source_validation
-from growthwatch.settings import Period
+from growthwatch.plans.reports import monthly_sales_totals
+from growthwatch.settings import DEFAULT_RUN, Period
+from growthwatch.sources.books import Books
+from growthwatch.sources.schemas import SCHEMAS
 from growthwatch.storage.workspace import Workspace
 from tests.builders import company, document
-from tests.comparison import rows_of
+from tests.comparison import JOBS, STATEMENTS, assert_matches_sql, rows_of, sql_rows
 from tests.object_store import killed_after
+from tests.physical_plans import ExecutedPlan
 from tests.stored_files import fingerprint
 
 JANUARY, FEBRUARY = date(2026, 1, 1), date(2026, 2, 1)
@@ -37,63 +42,84 @@ def test_loading_again_doubles_nothing_and_one_month_can_be_replaced_alone(spark
     corrected = make_books(companies=COMPANIES, sales_docs=[document(1, 8), document(1, 999, JANUARY)])
     summary = ledger_load(spark, corrected, metrics=[SALES], months=Period.parse("2026-02"), workspace=workspace)
     assert set(rows_of(summary)) == {*others, ("sales", "loaded", FEBRUARY, 1, 8)}
-    assert rows_of(read_ledger(Workspace(spark, workspace)), "amount") == [(3,), (5,), (8,)]
+    assert rows_of(Workspace(spark, workspace).ledger.read(), "amount") == [(3,), (5,), (8,)]
 
 
-def test_increments_need_only_the_stored_totals_and_apply_once(spark, make_books, workspace):
-    def merge(sales, **span):
-        merged = monthly_totals_merge(spark, make_books(sales_docs=sales), workspace=workspace, **span)
-        return rows_of(merged, "month_start", "total_before", "total", "change_type")
+def test_a_month_survives_a_kill_between_the_renames_that_replace_it(spark, make_books, workspace):
+    books = make_books(companies=COMPANIES, sales_docs=SALES_ROWS)
+    ledger_load(spark, books, workspace=workspace)
+    with killed_after(0, "copy .*/tables/ledger/metric=sales/month_start="):
+        ledger_load(spark, books, metrics=[SALES], months=Period.parse("2026-02"), workspace=workspace)
+    assert not Path(workspace, f"tables/ledger/metric=sales/month_start={FEBRUARY}").exists()
+    assert rows_of(Workspace(spark, workspace).ledger.read(), "amount") == [(5,), (7,)]
 
-    march = datetime(2026, 3, 1)
-    first = merge([document(1, 10, JANUARY), document(1, 4)], booked_before=march)
-    assert first == [(JANUARY, 10, 10, "unchanged"), (FEBRUARY, None, 4, "inserted")]
-    late = [document(1, 5, JANUARY, booked_at=march)]
-    second = merge(late, booked_from=march)
-    assert second == [(JANUARY, 10, 15, "updated"), (FEBRUARY, 4, 4, "unchanged")]
-    written = fingerprint(workspace)
-    assert merge(late, booked_from=march) == second
-    assert fingerprint(workspace) == written
-    with pytest.raises(RunConflict, match="does not continue"):
-        merge(late, booked_from=datetime(2026, 2, 15))
 
+@pytest.fixture(scope="module")
+def from_ledger(spark, awkward_books, tmp_path_factory):
+    """The awkward books as a source that has its documents nowhere but in a ledger."""
+    folder, names = str(tmp_path_factory.mktemp("loaded")), [name for name in SCHEMAS if not name.endswith("_docs")]
+    ledger_load(spark, awkward_books, workspace=folder)
+    return [f"workspace:{folder}", dict(zip(names, Books(spark, awkward_books).open(*names)))]
 
-def test_an_open_span_takes_in_new_rows_and_can_be_followed_by_another(spark, make_books, workspace):
-    sales = [document(1, 13, JANUARY), document(1, 7, JANUARY, booked_at="2026-02-20")]
 
-    def after(amount, booked_at, **span):
-        sales.append(document(1, amount, JANUARY, booked_at=booked_at))
-        merged = monthly_totals_merge(spark, make_books(sales_docs=sales), workspace=workspace, **span)
-        return rows_of(merged, "total_before", "total")
+@pytest.mark.parametrize("name", ["monthly_close", "sales_listing", "late_alert_changes", "source_validation"])
+def test_a_job_gives_the_same_from_the_ledger_as_from_the_books(spark, awkward_books, from_ledger, name):
+    assert assert_matches_sql(JOBS[name](spark, from_ledger), awkward_books, STATEMENTS[name]) > 0
 
-    assert after(0, "2026-02-01") == [(13, 20)]
-    assert after(7, "2026-03-05") == [(13, 27)]
-    assert after(1, "2026-03-05") == [(13, 28)]
-    assert after(2, "2026-02-02", booked_from=datetime(2026, 3, 1)) == [(22, 30)]
-    assert after(5, "2026-04-01", booked_from=datetime(2026, 3, 1), booked_before=datetime(2026, 3, 2)) == [(22, 22)]
-    assert after(5, "2026-04-01", booked_from=datetime(2026, 3, 2)) == [(22, 40)]
 
+def test_a_run_reads_only_the_partitions_of_its_month(spark, awkward_books, from_ledger):
+    plan = ExecutedPlan(Office(spark, from_ledger).evaluation([SALES], DEFAULT_RUN))
+    for scan in plan.scans("/ledger/"):
+        assert "month_start" in scan.partitionFilters().toString()
+    assert plan.measured("/ledger/", "numPartitions") == [1, 1]
+    in_february = sql_rows(awkward_books, "FROM sales_docs WHERE date_trunc('month', doc_date) = '2026-02-01'")
+    assert sum(plan.measured("/ledger/", "numOutputRows")) == len(in_february)
 
-def test_an_open_span_goes_on_from_a_source_with_only_the_new_rows(spark, make_books, workspace):
-    def after(*bookings, **span):
-        sales = [document(1, amount, booked_at=booked_at) for amount, booked_at in bookings]
-        merged = monthly_totals_merge(spark, make_books(sales_docs=sales), workspace=workspace, **span)
-        return rows_of(merged, "total_before", "total")
 
-    assert after((10, "2026-02-10"), (10, "2026-02-11")) == [(None, 20)]
-    with pytest.raises(RunConflict, match="only some of the rows"):
-        after((10, "2026-02-11"), (7, "2026-03-05"))
-    assert after((7, "2026-03-05")) == after((7, "2026-03-05")) == [(20, 27)]
-    assert after((1, "2026-03-31"), (2, "2026-04-01"), booked_from=datetime(2026, 4, 1)) == [(28, 30)]
+def test_months_that_were_never_loaded_are_not_taken_for_empty_ones(spark, make_books, workspace):
+    books = make_books(companies=COMPANIES, sales_docs=SALES_ROWS)
+    assert rows_of(ledger_cycle(spark, books, workspace=workspace), "current_total") == [(7,)]
+    ledger_load(spark, books, months=Period.parse("2026-03"), workspace=workspace)
+    ledger = [f"workspace:{workspace}", make_books(companies=COMPANIES, sales_docs=None)]
+    assert rows_of(monthly_sales_totals(spark, ledger, period=Period.parse("2026-02..2026-03")), "total") == [(7,)]
+    for period in (Period.parse("2026-01..2026-02"), None):
+        with pytest.raises(MissingInput, match="sales_docs"):
+            monthly_sales_totals(spark, ledger, period=period)
+        assert rows_of(monthly_sales_totals(spark, [*ledger, books], period=period), "total") == [(5,), (7,)]
+
+
+def test_a_refresh_rewrites_only_the_months_that_differ_and_equals_a_new_load(spark, make_books, workspace, tmp_path):
+    months = Period.parse("2025-01..2025-05").months()
+    rows = [*(document(1, 5, month) for month in months[:3]), document(2, 5, months[3]), document(1, 5, None)]
+    ledger_load(spark, make_books(companies=COMPANIES, sales_docs=rows), workspace=workspace)
+    untouched = fingerprint(f"{workspace}/tables/ledger/metric=sales/month_start={months[0]}")
+
+    # February is corrected, March cancelled, April's company is listed, and May and the undated rows grow.
+    rows = [rows[0], document(1, 6, months[1]), *rows[3:], document(1, 5, months[4]), rows[4]]
+    books = make_books(companies=[*COMPANIES, company(2, "T2")], sales_docs=rows)
+    report = ledger_refresh(spark, books, workspace=workspace)
+    assert [row[2:] for row in rows_of(report)] == [
+        (1, 1, "kept"),
+        *[(before, now, "loaded") for before, now in [(1, 1), (1, 0), (1, 1), (0, 1), (1, 2)]],
+    ]
+    ledger_load(spark, books, workspace=str(tmp_path / "anew"))
+    refreshed, anew = (Workspace(spark, folder).ledger.entries() for folder in (workspace, tmp_path / "anew"))
+    written = fingerprint(workspace)
+    assert rows_of(refreshed) == rows_of(anew) and untouched.items() <= written.items()
+    assert set(rows_of(ledger_refresh(spark, books, workspace=workspace), "action")) == {("kept",)}
+    assert fingerprint(workspace) == written
 
 
-def test_a_month_survives_a_kill_between_the_renames_that_replace_it(spark, make_books, workspace):
+def test_no_job_reads_a_month_that_is_half_replaced_until_a_refresh_has_finished_it(spark, make_books, workspace):
     books = make_books(companies=COMPANIES, sales_docs=SALES_ROWS)
     ledger_load(spark, books, workspace=workspace)
-    with killed_after(0, "copy .*/tables/ledger/metric=sales/month_start="):
+    with killed_after(1, "copy .*/tables/ledger/metric=sales/month_start="):
         ledger_load(spark, books, metrics=[SALES], months=Period.parse("2026-02"), workspace=workspace)
-    assert not Path(workspace, f"tables/ledger/metric=sales/month_start={FEBRUARY}").exists()
-    assert rows_of(read_ledger(Workspace(spark, workspace)), "amount") == [(5,), (7,)]
+    with pytest.raises(RunConflict, match="was stopped"):
+        ledger_cycle(spark, books, workspace=workspace)
+    report = ledger_refresh(spark, books, workspace=workspace)
+    assert rows_of(report.where("action = 'loaded'"), "month_start") == [(FEBRUARY,)]
+    assert rows_of(ledger_cycle(spark, books, workspace=workspace), "current_total") == [(7,)]
 
 
 def test_validation_sets_a_row_aside_once_for_each_check_that_it_fails(spark, make_books, workspace):

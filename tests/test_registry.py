@@ -2,13 +2,24 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from growthwatch.errors import InvalidParameter
 from growthwatch.operators.registry import as_clients
-from growthwatch.plans.registry import registry_change_preview, registry_sync, registry_sync_keep_phone
+from growthwatch.plans.registry import (
+    registry_change_preview,
+    registry_sync,
+    registry_sync_changes,
+    registry_sync_keep_phone,
+)
+from growthwatch.sources.books import Books
+from growthwatch.storage.tables import KeyedTable
+from growthwatch.storage.workspace import Workspace
 from tests.builders import client, company
 from tests.comparison import rows_of
+from tests.physical_plans import ExecutedPlan
+from tests.stored_files import fingerprint
 
 
 @pytest.fixture
@@ -58,6 +69,38 @@ def test_a_sync_starts_from_nothing_and_builds_on_the_stored_registry(spark, mak
     assert rows_of(registry, "tax_id") == [("T1",), ("T2",)]
 
 
+def test_one_changed_client_writes_only_that_change(spark, make_books, workspace):
+    companies = [company(number, f"T{number}") for number in range(500)]
+    registry_sync(spark, make_books(companies=companies), workspace=workspace)
+    moved = make_books(companies=[company(0, "T0", city="Vila"), *companies[1:]])
+
+    def rows_written_by(job):
+        before = fingerprint(f"{workspace}/registry")
+        result, after = rows_of(job(spark, moved, workspace=workspace)), fingerprint(f"{workspace}/registry")
+        assert before.items() <= after.items()
+        new_files = [file for file in after.keys() - before if file.suffix == ".parquet"]
+        return result, sum(pq.read_metadata(file).num_rows for file in new_files)
+
+    assert rows_written_by(registry_sync_changes) == ([("T0", "Shop 0 Ltd", None, "Vila", "", "update", "city")], 1)
+    registry, written = rows_written_by(registry_sync)
+    assert (len(registry), registry[0][3], written) == (500, "Vila", 0)
+
+
+def test_a_registry_with_changes_is_compared_and_searched_in_its_buckets(spark, books, workspace, like_a_cluster):
+    registry_sync_changes(spark, books, workspace=workspace)
+    comparison = ExecutedPlan(registry_change_preview(spark, books, workspace=workspace))
+    assert len(comparison.rows) == 3 and "Exchange" not in comparison.steps_after("/registry/")
+    search = ExecutedPlan(Workspace(spark, workspace).registry.read().where("tax_id = 'T1'"))
+    assert [row.client_name for row in search.rows] == ["Shop 1 Ltd"]
+    assert search.scans("/registry/")[0].optionalBucketSet().get().cardinality() == 1
+
+
+def test_a_registry_that_was_stored_without_buckets_is_continued(spark, books, workspace):
+    registry = Workspace(spark, workspace).registry
+    KeyedTable(registry.folder, registry.schema, registry.keys).replace(Books(spark, books)["client_registry"])
+    assert rows_of(registry_sync(spark, books, workspace=workspace)) == rows_of(registry_sync(spark, books))
+
+
 def test_a_preview_writes_nothing(spark, books, workspace):
     assert rows_of(registry_change_preview(spark, books, workspace=workspace)) == [
         ("T1", "update", "client_name,state_code,city,phone"),
