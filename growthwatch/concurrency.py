@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,3 +24,12 @@ def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> lis
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+@contextmanager
+def beside(spark: SparkSession, action: Callable[[], T]) -> Iterator[Callable[[], T]]:
+    """Run an action in the same way while a block does. The block is given a function that waits for it."""
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(inheritable_thread_target(spark)(action))
+        yield running.result
+    running.result()

@@ -1,8 +1,12 @@
-"""How totals and growth read in digests and audit logs."""
+"""How totals and growth read in digests and audit logs.
+
+The whole rows and lines take hundreds of calls into the JVM to put together, so each is built once.
+"""
 
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,6 +58,7 @@ def percent_text(current: Column, base: Column) -> Column:
     )
 
 
+@cache
 def alert_row_html(total_type: str, *, labelled: bool = False) -> Column:
     """An alert as a table row: company, tax id, name, baseline, current total and growth.
 
@@ -72,6 +77,7 @@ def alert_row_html(total_type: str, *, labelled: bool = False) -> Column:
     return F.concat(F.lit("<tr><td>"), F.concat_ws("</td><td>", *cells), F.lit("</td></tr>"))
 
 
+@cache
 def audit_line(total_type: str) -> Column:
     """An evaluation row as one line of text. Without history it has no baseline or growth fields."""
     first, previous, current = F.col("first_total"), F.col("previous_total"), F.col("current_total")

@@ -117,14 +117,14 @@ def ledger_refresh(
     # The months are bounded by the calendar.
     differing, months, is_reloaded = compared.where(~F.col("is_same")).collect(), {}, F.lit(False)
     for metric in metrics:
-        of_metric, month = F.col("metric") == metric.name, F.col("month_start")
+        of_metric, month = F.col("metric") == metric.name, F.col("month_start").cast("string")
         changed = {row.month_start for row in differing if row.metric == metric.name}
         if not ledger.has_all_months(metric):
             months[metric] = None
             is_reloaded |= of_metric
         elif listed := list(changed.union(ledger.unfinished_months(metric))):
             months[metric] = listed
-            is_reloaded |= of_metric & (month.isin(listed) | month.isNull() & F.lit(None in listed))
+            is_reloaded |= of_metric & F.coalesce(month.isin(*map(str, listed)), F.lit(None in listed))
     if months:
         ledger.replace(_with_outcome(given.where(is_reloaded), companies), months)
     action = F.when(is_reloaded, "loaded").otherwise("kept").alias("action")

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from enum import StrEnum
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from growthwatch.concurrency import run_together
+from growthwatch.concurrency import beside, run_together
 from growthwatch.errors import InvalidParameter
 from growthwatch.functions.dates import wall_clock
 from growthwatch.functions.growth import NO_HISTORY
@@ -23,6 +23,7 @@ from growthwatch.operators.snapshots import IMPORTED_RUN, new_snapshots, registe
 from growthwatch.plans.office import Office
 from growthwatch.settings import Run
 from growthwatch.storage.runs import RunTable, write_once
+from growthwatch.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -53,7 +54,6 @@ class Monitor:
         self.rules = sorted(set(map(Rule, rules)))
         self._settings = vars(run)
         self._alert_settings = {**self._settings, "rules": ",".join(self.rules)}
-        self._planned: dict[Save, DataFrame] = {}
 
     def execute(self, save: Save) -> None:
         """Do every step that is still to be done. A run without rules hands nothing off.
@@ -64,15 +64,9 @@ class Monitor:
         save = Save(save)
         self.check_inputs(save)
         self.evaluate()
-        steps = [self.write_audit_log]
-        if self.rules:
-            steps.append(self.hand_off)
-        if save is not Save.NONE:
-            steps.append(partial(self.office.import_history, self.metric))
-            if not self._has_stored(self.workspace.history):
-                steps.append(partial(self._snapshots, save))
-        run_together(self.office.spark, steps)
-        self.save(save)
+        spark = self.office.spark
+        with beside(spark, self.write_audit_log), beside(spark, self.hand_off) as wait_for_hand_off:
+            self.save(save, wait_for_hand_off)
 
     def check_inputs(self, save: Save) -> None:
         """Stop before anything is written if a table that a remaining step needs is missing or mistyped."""
@@ -119,11 +113,11 @@ class Monitor:
     def write_digest(self) -> DataFrame | None:
         """Store the alerts as one HTML document and return the message for it; None without alerts or a route."""
         found = self.stored(self.workspace.alerts)
-        alert_count = found.count()
+        route = self.office.books["alert_routes"].where(F.col("metric") == self.metric.name)
+        alert_count, lacks_route = run_together(self.office.spark, [found.count, route.isEmpty])
         if not alert_count:
             return None
-        route = self.office.books["alert_routes"].where(F.col("metric") == self.metric.name)
-        if route.isEmpty():
+        if lacks_route:
             logger.warning("%s has %d alerts but no route, so no message is queued", self.metric.name, alert_count)
             return None
         digest = self.workspace.digest(self.metric.name, self.run.run_id)
@@ -139,37 +133,56 @@ class Monitor:
 
     def hand_off(self) -> None:
         """Store the alerts and their digest, and only then queue the message that points to it."""
+        if not self.rules:
+            return
         self.write_alerts()
         if not self._has_stored(self.workspace.outbox) and (message := self.write_digest()) is not None:
             self.workspace.outbox.add_run(self.metric.name, self.run.run_id, self._alert_settings, lambda: message)
 
     def _snapshots(self, save: Save) -> DataFrame:
-        """The history rows of the chosen totals. Planning them takes a look at the data, so it is done only once."""
-        if save not in self._planned:
-            rows = self.stored(self.workspace.evaluations)
-            if save is Save.ALERTED:
-                rows = rows.where(reduce(or_, (rule.fires(self.run.threshold) for rule in self.rules)))
-            elif save is Save.KNOWN:
-                rows = rows.where(F.col("outcome") != NO_HISTORY)
-            if self.metric.registered_only:
-                rows = registered(rows, self.office.registry())
-            self._planned[save] = new_snapshots(rows, self.metric, wall_clock(self.run.run_time))
-        return self._planned[save]
-
-    def save(self, save: Save) -> None:
-        """Append the chosen totals to the stored history at the run time, and roll the baselines forward over them."""
+        """The history rows of the chosen totals, which are the same however often they are computed."""
+        rows = self.stored(self.workspace.evaluations)
+        if save is Save.ALERTED:
+            rows = rows.where(reduce(or_, (rule.fires(self.run.threshold) for rule in self.rules)))
+        elif save is Save.KNOWN:
+            rows = rows.where(F.col("outcome") != NO_HISTORY)
+        if self.metric.registered_only:
+            clients = self.office.registry().select("tax_id")
+            # Unlike files, a database may answer differently each time that it is asked.
+            rows = registered(rows, clients if clients.inputFiles() else materialize(clients))
+        return new_snapshots(rows, self.metric, wall_clock(self.run.run_time))
+
+    def save(self, save: Save, wait: Callable[[], None] = lambda: None) -> None:
+        """Append the chosen totals to the history once `wait` has returned, and roll the baselines over them."""
         if save is Save.NONE:
             return
-        self.office.import_history(self.metric)
+        stored, metric, run = self.workspace, self.metric.name, self.run
         settings = {**(self._alert_settings if save is Save.ALERTED else self._settings), "save": save.value}
-        self.workspace.history.add_run(self.metric.name, self.run.run_id, settings, partial(self._snapshots, save))
-        self.workspace.baselines.roll_forward(self.metric.name, self.run.run_time)
+        snapshots = cache(partial(self._snapshots, save))
+
+        def append() -> None:
+            wait()
+            stored.history.add_run(metric, run.run_id, settings, snapshots)
 
+        if run.run_id in stored.history.run_ids(metric):
+            append()
+            stored.baselines.roll_forward(metric, run.run_time)
+        else:
+            run_together(self.office.spark, [partial(self.office.import_history, self.metric), snapshots])
+            stored.baselines.roll_over(metric, run.run_time, {run.run_id: snapshots()}, append)
 
-def execute_together(office: Office, metrics: Sequence[Metric], run: Run, save: Save) -> list[Monitor]:
-    """Run several metrics side by side. They share the opened books and write to separate folders."""
+
+def execute_together(
+    office: Office, metrics: Sequence[Metric], run: Run, save: Save, meanwhile: Callable[[], None] | None = None
+) -> list[Monitor]:
+    """Run several metrics side by side. They share the opened books and write to separate folders.
+
+    `meanwhile` is done beside their evaluations, and has ended before anything is handed off or saved.
+    """
     monitors = [Monitor(office, metric, run) for metric in metrics]
     for monitor in monitors:
         monitor.check_inputs(save)
+    if meanwhile:
+        run_together(office.spark, [meanwhile, *(monitor.evaluate for monitor in monitors)])
     run_together(office.spark, [partial(monitor.execute, save) for monitor in monitors])
     return monitors

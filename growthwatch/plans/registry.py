@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from growthwatch.concurrency import beside
 from growthwatch.operators.companies import is_active
 from growthwatch.operators.registry import CLIENT_ATTRIBUTES, changed_clients, compare_clients
 from growthwatch.plans.office import Office
@@ -21,9 +23,9 @@ def sync_registry(office: Office, overwrite: Sequence[str] = CLIENT_ATTRIBUTES,
         return
     companies, *_ = office.books.open("companies", "municipalities", "states", "client_registry")
     merge, write = (changed_clients, registry.upsert) if registry.exists() else (compare_clients, registry.replace)
-    clients = merge(office.registry(), office.client_batch(), overwrite)
-    without_tax_id = companies.where(is_active() & F.col("tax_id").isNull())
-    office.workspace.quarantine("companies_without_tax_id").replace(without_tax_id)
+    quarantine = office.workspace.quarantine("companies_without_tax_id")
+    with beside(office.spark, partial(quarantine.replace, companies.where(is_active() & F.isnull("tax_id")))):
+        clients = merge(office.registry(), office.client_batch(), overwrite)
     write(clients, label or uuid.uuid4().hex)
 
 

@@ -15,15 +15,18 @@ rolling forward can leave a stale baseline. Any version may be deleted at any ti
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from datetime import datetime, timedelta
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from growthwatch.concurrency import run_together
 from growthwatch.functions.dates import wall_clock
 from growthwatch.functions.money import MONEY
+from growthwatch.operators.joins import union_all
 from growthwatch.operators.snapshots import baselines, snapshot_record
 from growthwatch.storage.folders import Folder
 from growthwatch.storage.history import HistoryTable
@@ -41,6 +44,11 @@ class _Version(NamedTuple):
     revisions: _Revisions
 
 
+def _as_spans(snapshots: DataFrame) -> DataFrame:
+    record, keyed = snapshot_record().cast(_RECORD), snapshots.where(F.col("tax_id").isNotNull())
+    return keyed.select("tax_id", "snapshot_ts", record, record, F.lit(1)).toDF(*_SPANS)
+
+
 def _combined(spans: DataFrame, *by: Column) -> DataFrame:
     return spans.groupBy("tax_id", *by).agg(
         F.min("first").alias("first"), F.max("latest").alias("latest"), F.sum("snapshot_count").alias("snapshot_count")
@@ -77,18 +85,23 @@ class BaselineTable:
 
     def roll_forward(self, metric: str, through: datetime) -> None:
         """Store a version that covers every run and serves all runs after a time, unless there is one."""
-        revisions = self.history.revisions(metric)
         newest = next(self._versions(metric), None)
-        if newest and newest.revisions == revisions and newest.through >= through:
-            return
-        spans = self._spans(metric, revisions, self._starting_point(metric, revisions, through))
-        settled = _combined(spans, F.when(F.col("due") > wall_clock(through), F.col("due")).alias("due"))
-
-        def write(target: Folder) -> None:
-            settled.write.parquet(target.path)
-            target.write_note(_COVERS_NOTE, json.dumps({"through": through.isoformat(), "revisions": revisions}))
-
-        (self.folder / f"metric={metric}" / f"{int(newest.folder.name) + 1 if newest else 1:010d}").commit(write)
+        if not (newest and newest.through >= through and newest.revisions == self.history.revisions(metric)):
+            self.roll_over(metric, through, {}, save=lambda: None)
+
+    def roll_over(
+        self, metric: str, through: datetime, new_runs: Mapping[str, DataFrame], save: Callable[[], None]
+    ) -> None:
+        """Write such a version while `save` adds new runs to the history, and commit it only once they are there."""
+        revisions, newest = self.history.revisions(metric), next(self._versions(metric), None)
+        parts = [_as_spans(rows.withColumn("run_id", F.lit(run_id))) for run_id, rows in new_runs.items()]
+        parts.append(self._spans(metric, revisions, self._starting_point(metric, revisions, through)))
+        settled = _combined(union_all(parts), F.when(F.col("due") > wall_clock(through), F.col("due")).alias("due"))
+        number = int(newest.folder.name) + 1 if newest else 1
+        with (self.folder / f"metric={metric}" / f"{number:010d}").committing() as version:
+            run_together(version.spark, [save, partial(settled.write.parquet, version.path)])
+            revisions |= {run_id: self.history.revision(metric, run_id) for run_id in new_runs}
+            version.write_note(_COVERS_NOTE, json.dumps({"through": through.isoformat(), "revisions": revisions}))
 
     def follow_changes(self, metric: str, since: datetime = datetime.max) -> None:
         """Catch up after runs were rewritten, for runs from `since` or after the last one. Starts no table."""
@@ -110,7 +123,5 @@ class BaselineTable:
     def _spans(self, metric: str, revisions: _Revisions, version: _Version | None) -> DataFrame:
         """The version's spans, and one for each snapshot of the runs that it does not cover."""
         uncovered = [run_id for run_id in revisions if not version or run_id not in version.revisions]
-        record = snapshot_record().cast(_RECORD)
-        snapshots = self.history.read_runs(metric, uncovered).where(F.col("tax_id").isNotNull())
-        spans = snapshots.select("tax_id", "snapshot_ts", record, record, F.lit(1)).toDF(*_SPANS)
+        spans = _as_spans(self.history.read_runs(metric, uncovered))
         return version.folder.read(_SPANS).union(spans) if version else spans

@@ -190,13 +190,14 @@ class Folder:
             yield
             marker._remove_marker()
 
-    def commit(self, write: Callable[[Folder], None]) -> None:
+    @contextmanager
+    def committing(self) -> Iterator[Folder]:
         """Create this folder by writing straight into it. What a killed attempt left there is set aside first."""
         if self.is_finished():
             raise FileExistsError(self.path)
         with self.under_way():
             self._set_aside()
-            write(self)
+            yield self
         logger.info("stored %s", self.path)
 
     def replace_with(self, staged: Folder) -> None:

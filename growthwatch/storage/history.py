@@ -41,16 +41,20 @@ class HistoryTable(RunTable):
     def pin(self, metric: Metric, files: Folder) -> None:
         """Begin the metric's history with the snapshots that these files of the books hold now."""
         pin = Pin.of(metric.snapshot_table, files)
-        self.location(metric.name, IMPORTED_RUN).commit(lambda target: target.write_note(_PIN_NOTE, pin.note))
+        with self.location(metric.name, IMPORTED_RUN).committing() as run:
+            run.write_note(_PIN_NOTE, pin.note)
 
     def pin_of(self, metric: str) -> Pin | None:
         """The pin that stands for the metric's imported snapshots, unless the workspace has them itself."""
         note = self.location(metric, IMPORTED_RUN).read_note(_PIN_NOTE)
         return None if note is None else Pin.parse(note)
 
+    def revision(self, metric: str, run_id: str) -> str | None:
+        """A value that changes whenever the run's rows do."""
+        return self.location(metric, run_id).read_note(_REVISION_NOTE)
+
     def revisions(self, metric: str) -> dict[str, str | None]:
-        """For each of the metric's runs, a value that changes whenever its rows do."""
-        return {run_id: self.location(metric, run_id).read_note(_REVISION_NOTE) for run_id in self.run_ids(metric)}
+        return {run_id: self.revision(metric, run_id) for run_id in self.run_ids(metric)}
 
     def read_runs(self, metric: str, run_ids: Iterable[str]) -> DataFrame:
         run_ids = list(run_ids)

@@ -67,9 +67,7 @@ class Payroll:
         return Buckets.of(self.folder / deliveries[0] / "employees", EMPLOYEE_KEY)
 
     def _store(self, delivery: Delivery, buckets: Buckets, tables: list[DataFrame]) -> None:
-        def write(target: Folder) -> None:
+        number = max((int(name.partition("-")[0]) for name in self.folder.names()), default=0) + 1
+        with (self.folder / f"{number:010d}-{delivery}").committing() as target:
             writes = [partial(buckets.write, rows, target / table) for table, rows in zip(PAYROLL_TABLES, tables)]
             run_together(target.spark, writes)
-
-        number = max((int(name.partition("-")[0]) for name in self.folder.names()), default=0) + 1
-        (self.folder / f"{number:010d}-{delivery}").commit(write)

@@ -26,13 +26,10 @@ def write_once(folder: Folder, settings: Mapping[str, object], write: Callable[[
             raise RunConflict(f"{folder.path} was written with {earlier}; use a new run id or workspace for {note}")
         logger.info("kept %s from an earlier attempt", folder.path)
         return
-
-    def write_with_note(target: Folder) -> None:
+    with folder.committing():
         if write:
-            write(target.path)
-        target.write_note(_SETTINGS_NOTE, note)
-
-    folder.commit(write_with_note)
+            write(folder.path)
+        folder.write_note(_SETTINGS_NOTE, note)
 
 
 class RunTable:
@@ -82,7 +79,8 @@ class RunTable:
         with target.staging() as staged:
             self._write(rows, staged, "run_id")
             for name in sorted(set(staged.names()) - set(target.names())):
-                (target / name).commit((staged / name).move_to)
+                with (target / name).committing() as run:
+                    (staged / name).move_to(run)
 
     def rewrite_run(self, metric: str, run_id: str, rows: DataFrame) -> None:
         """Replace a run's rows, from which the new ones may be derived. The run keeps its settings."""

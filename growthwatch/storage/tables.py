@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -128,7 +127,8 @@ class KeyedTable:
         columns = [F.col(name).cast(data_type) for name, data_type in self.schema.items()]
         stored = rows.select(*columns, withdrawn.eqNullSafe(True).alias("_withdrawn"), F.lit(number).alias("_version"))
         base = self.folder / log.in_force[0].folder_name if log.in_force and kind == _CHANGES else None
-        (self.folder / version.folder_name).commit(partial(self._store, stored, base=base))
+        with (self.folder / version.folder_name).committing() as target:
+            self._store(stored, target, base)
         log.add(version)
 
     def _scan(self, versions: Sequence[Folder], schema: Schema) -> DataFrame:
@@ -182,7 +182,8 @@ class BatchLog:
         """Add a batch and return its rows as stored."""
         target = self.folder / f"batch={label}"
         if not target.is_finished():
-            target.commit(lambda _: rows.select(*self.schema).write.parquet(target.path))
+            with target.committing():
+                rows.select(*self.schema).write.parquet(target.path)
         return target.read(self.schema)
 
     def labels(self) -> list[str]:

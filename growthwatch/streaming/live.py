@@ -101,7 +101,8 @@ class LiveJob:
         """Store a derived table at the first start, so that batches neither recompute it nor see it change."""
         folder = self.folder / name
         if not folder.is_finished():
-            folder.commit(lambda _: rows.write.parquet(folder.path))
+            with folder.committing():
+                rows.write.parquet(folder.path)
         return folder.read(dict(rows.dtypes))
 
     def run(self, stream: DataFrame, apply: Callable[[DataFrame, str], None]) -> None:

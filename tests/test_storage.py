@@ -123,16 +123,16 @@ def test_a_replacement_and_its_recovery_can_be_killed_at_every_step(spark, tmp_p
 
 
 def test_a_commit_renames_nothing_and_can_be_killed_at_every_step(spark, tmp_path):
-    def write(target):
-        fill(target, "own")
-        target.write_note("last", "own")
+    def commit(folder):
+        with folder.committing():
+            fill(folder, "own").write_note("last", "own")
 
     with dying_after(0, "copy"):
-        (whole := Folder(spark, tmp_path / "undisturbed")).commit(write)
+        commit(whole := Folder(spark, tmp_path / "undisturbed"))
     for first_steps in range(3):
         folder = Folder(spark, tmp_path / str(first_steps))
         for steps in chain([first_steps], count(1, 3)):
-            if finishes(steps, folder.commit, write):
+            if finishes(steps, commit, folder):
                 break
             assert not folder.is_finished() and folder.name not in folder.parent.names()
         assert folder.is_finished() and folder.names() == whole.names()
