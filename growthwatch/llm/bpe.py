@@ -179,7 +179,8 @@ def _decode_lists(lists: pa.Array, vocabulary: _Vocabulary) -> pa.Array:
 def bpe_encode(text: Column | str, rank_file: bytes) -> Column:
     """A text's ids as an array, without special tokens. It is empty for a null or empty text.
 
-    Of pairs with equal rank the leftmost merges first. Bytes that are not UTF-8 count as U+FFFD.
+    Of pairs with equal rank the leftmost merges first. Bytes that are not UTF-8 count as U+FFFD. Each
+    row is encoded by itself, so repeated rows get the same ids.
     """
     return apply_to_texts(lambda texts: _encode_texts(texts, _vocabulary(rank_file)), text, "array<int>", CHUNK_BYTES)
 

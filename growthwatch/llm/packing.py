@@ -2,17 +2,19 @@
 
 A sequence has room for so many tokens, so many segments and so many tokens that bear loss. That is
 vector bin packing, solved with the dot-product heuristic (Panigrahy, Talwar, Uyeda and Wieder, 2011):
-the open sequence always takes the piece whose demands best match the room that it has left.
+the open sequence always takes the piece whose demands best match the room that it has left. Where
+cutting is allowed and no whole piece fits, it takes as much of the best match as there is room for.
 
-Each partition is packed where it lies, a pool of pieces at a time, so no token is shuffled. It is
-sorted by id first, which settles ties and makes a task that is run again give the same result.
+Each partition is packed where it lies, a pool of pieces at a time, so no token is shuffled. A pool's
+last sequence goes back into the next. The partition is sorted by id first, which settles ties and
+makes a task that is run again give the same result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import astuple, dataclass
-from itertools import count, islice
+from itertools import accumulate, count, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +30,8 @@ from growthwatch.operators.ordering import sum_of_earlier_rows
 from growthwatch.storage.scratch import stored
 
 POOL_PIECES = 4096
+# No piece is cut to fill a gap of up to this share of a sequence, since so short a part would teach nothing.
+PADDING_SHARE = 1 / 128
 # The pool shares its worker with the tokenizer, which therefore gets less memory than elsewhere.
 CHUNK_BYTES, REMEMBERED_BYTES = 3 << 20, 40 << 20
 
@@ -51,6 +55,10 @@ class Limits:
             raise InvalidParameter("every limit must be at least 1")
 
 
+# A piece has at least one token, so even the shortest documents cannot use up these segments.
+DOCUMENT_LIMITS = Limits(segments=Limits.tokens)
+
+
 class _Piece(NamedTuple):
     example_id: int
     start: int
@@ -60,15 +68,34 @@ class _Piece(NamedTuple):
     token_ids: bytes
     loss_mask: bytes | None
 
-
-def fill_bins(demands: np.ndarray, limits: np.ndarray) -> Iterator[list[int]]:
+    @property
+    def demands(self) -> tuple[int, int, int]:
+        return self.length, 1, self.loss_tokens
+
+    def split(self, room: Limits) -> tuple[_Piece, _Piece]:
+        """As much of the piece as fits, and the rest."""
+        head = next(_cut(self.example_id, self.start, self.token_ids, self.loss_mask, room))
+        rest = self._replace(
+            start=self.start + head.length,
+            length=self.length - head.length,
+            loss_tokens=self.loss_tokens - head.loss_tokens,
+            token_ids=self.token_ids[len(head.token_ids) :],
+            loss_mask=self.loss_mask and self.loss_mask[head.length :],
+        )
+        return head._replace(example_tokens=self.example_tokens), rest
+
+
+def fill_bins(
+    demands: np.ndarray, limits: np.ndarray, cut: Callable[[int, np.ndarray], tuple | None] | None = None
+) -> Iterator[list[int]]:
     """The items of each bin, in the order placed. `demands` has a row per limit and a column per item.
 
     Demands count as shares of their limit, and a limit weighs by how much of it is asked for. Of
-    items that match equally well, the first is taken.
+    items that match equally well, the first is taken. When none fits, `cut` is offered the best match
+    and the room. If it returns the demands of a remainder, the item closes this bin and waits on with those.
     """
-    shares = demands / limits[:, None]
-    weighted = shares * (shares.mean(axis=1) / limits)[:, None]
+    weights = (demands / limits[:, None]).mean(axis=1) / limits / limits
+    demands, weighted = demands.copy(), demands * weights[:, None]
     waiting = np.ones(demands.shape[1], bool)
     while waiting.any():
         room, placed, fits = limits.copy(), [], waiting
@@ -78,6 +105,11 @@ def fill_bins(demands: np.ndarray, limits: np.ndarray) -> Iterator[list[int]]:
             waiting[best] = False
             room -= demands[:, best]
             fits = waiting & (demands <= room[:, None]).all(axis=0)
+        if cut and room.all() and waiting.any():
+            best = int(((room @ weighted) * waiting).argmax())
+            if remainder := cut(best, room):
+                placed.append(best)
+                demands[:, best], weighted[:, best] = remainder, remainder * weights
         yield placed
 
 
@@ -96,20 +128,36 @@ def _cut(example_id: int, first: int, ids: bytes, mask: bytes | None, limits: Li
         start = end
 
 
-def _pack_partition(examples: Iterable[tuple], limits: Limits) -> Iterator[pa.RecordBatch]:
+def _sequences(pool: list[_Piece], limits: Limits, cut_to_fill: bool) -> Iterator[list[_Piece]]:
+    heads: dict[int, _Piece] = {}
+
+    def cut(item: int, room: np.ndarray) -> tuple | None:
+        if room[0] <= PADDING_SHARE * limits.tokens or room[2] <= PADDING_SHARE * limits.loss_tokens:
+            return None
+        heads[item], pool[item] = pool[item].split(Limits(*room.tolist()))
+        return pool[item].demands
+
+    demands = np.ascontiguousarray(np.array([piece.demands for piece in pool], np.int32).T)
+    for members in fill_bins(demands, np.array(astuple(limits), np.int32), cut if cut_to_fill else None):
+        yield [heads.pop(member, pool[member]) for member in members]
+
+
+def _pack_partition(examples: Iterable[tuple], limits: Limits, cut_to_fill: bool) -> Iterator[pa.RecordBatch]:
     """Place the pieces of (id, start, ids, mask) examples in sequences that are numbered from 0."""
     pieces, numbers = (piece for example in examples for piece in _cut(*example, limits)), count()
     names = ["sequence_id", "offset", *_Piece._fields]
     schema = pa.schema({name: pa.binary() if name in ("token_ids", "loss_mask") else pa.int64() for name in names})
-    while pool := list(islice(pieces, POOL_PIECES)):
-        demands = np.array([[p.length for p in pool], [1] * len(pool), [p.loss_tokens for p in pool]], np.int32)
+    carried = list(islice(pieces, 1))
+    while carried:
+        sequences = list(_sequences([*carried, *islice(pieces, POOL_PIECES)], limits, cut_to_fill))
+        if carried := list(islice(pieces, 1)):
+            carried = sequences.pop() + carried
         rows = []
-        for members in fill_bins(demands, np.array(astuple(limits), np.int32)):
-            number, offset = next(numbers), 0
-            for member in members:
-                rows.append((number, offset, *pool[member]))
-                offset += pool[member].length
-        yield pa.record_batch(list(zip(*rows)), schema=schema)
+        for members, number in zip(sequences, numbers):
+            offsets = accumulate((piece.length for piece in members), initial=0)
+            rows += [(number, offset, *piece) for piece, offset in zip(members, offsets)]
+        if rows:
+            yield pa.record_batch(list(zip(*rows)), schema=schema)
 
 
 def _with_unique_sequence_ids(placed: DataFrame) -> DataFrame:
@@ -118,7 +166,12 @@ def _with_unique_sequence_ids(placed: DataFrame) -> DataFrame:
 
 
 def pack_examples(
-    examples: DataFrame, limits: Limits = Limits(), *, loss_mask: str | None = None, start: str | None = None
+    examples: DataFrame,
+    limits: Limits = Limits(),
+    *,
+    loss_mask: str | None = None,
+    start: str | None = None,
+    cut_to_fill: bool = False,
 ) -> DataFrame:
     """Place examples (`example_id`, binary `token_ids`) in sequences, and return a row for each piece.
 
@@ -126,10 +179,10 @@ def pack_examples(
     loss; where it is null, or not named, all do. `start` names a column with the position of the
     row's first token, for examples that come in several rows.
 
-    An example is cut only if it exceeds a limit by itself. A piece has its `sequence_id` and the
-    `offset` there, which leaves no gaps; its `example_id`, `start`, `length` and `loss_tokens`; the
-    `example_tokens` of its whole row; and its own `token_ids` and `loss_mask`. A row without an id
-    or without tokens gives no piece, and a repeated row is packed again.
+    An example is cut if it exceeds a limit by itself, and with `cut_to_fill` also to fill a sequence.
+    A piece has its `sequence_id` and the `offset` there, which leaves no gaps; its `example_id`,
+    `start`, `length` and `loss_tokens`; the `example_tokens` of its whole row; and its own `token_ids`
+    and `loss_mask`. A row without an id or without tokens gives no piece, and a repeated row is packed again.
     """
     rows = examples.where(F.col("example_id").isNotNull() & F.col("token_ids").isNotNull()).select(
         F.col("example_id").cast("bigint"),
@@ -139,17 +192,20 @@ def pack_examples(
     )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _pack_partition((row for batch in batches for row in zip(*batch.to_pydict().values())), limits)
+        given = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        return _pack_partition(given, limits, cut_to_fill)
 
     return _with_unique_sequence_ids(map_batches(rows.sortWithinPartitions(rows.columns), pack, _PLACED_SCHEMA))
 
 
 def pack_documents(
-    documents: DataFrame, tokenizer: bytes, limits: Limits = Limits(), *, end_id: int = END_ID
+    documents: DataFrame, tokenizer: bytes, limits: Limits = DOCUMENT_LIMITS, *, end_id: int = END_ID
 ) -> DataFrame:
     """Tokenize documents and pack them as `pack_examples` does, in one pass; pieces have `doc_id` and `doc_tokens`.
 
-    Every token bears loss. Each document closes with the end id, which is all that an empty or null one has.
+    Documents are cut to fill the sequences, so that of any mix of lengths only each partition's last
+    has more than `PADDING_SHARE` of padding. Every token bears loss. Each document closes with the end
+    id, which is all that an empty or null one has.
     """
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -158,7 +214,7 @@ def pack_documents(
             yield from ((doc_id, 0, ids.as_py(), None) for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encoded))
 
     rows = texts_of(documents).sortWithinPartitions("doc_id", "text")
-    placed = map_batches(rows, lambda batches: _pack_partition(examples(batches), limits), _PLACED_SCHEMA)
+    placed = map_batches(rows, lambda batches: _pack_partition(examples(batches), limits, True), _PLACED_SCHEMA)
     names = {"example_id": "doc_id", "example_tokens": "doc_tokens"}
     return _with_unique_sequence_ids(placed).withColumnsRenamed(names)
 

@@ -1,7 +1,8 @@
 """Each operator applied to a whole table with its usual parameters, as a report that is easy to compare.
 
-`source` is a folder with the Parquet tables `documents`, `embeddings` and `pages`. Bulky outputs such as
-texts and token ids appear as digests, so that two runs, or two implementations, can be held side by side.
+`source` is a folder with the Parquet tables `documents`, `conversations`, `embeddings` and `pages`.
+Bulky outputs such as texts and token ids appear as digests, so that two runs, or two implementations,
+can be held side by side.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from growthwatch.llm.documents import read_table, texts_of
 from growthwatch.llm.hamming_search import nearest_codes, sign_codes
 from growthwatch.llm.hard_negatives import mine_hard_negatives
 from growthwatch.llm.kneser_ney import LanguageModel
-from growthwatch.llm.packing import pack_documents
+from growthwatch.llm.packing import Limits, pack_conversations, pack_documents
 from growthwatch.llm.periodic_runs import find_periodic_runs, summarise_runs
 from growthwatch.llm.permutation_index import PermutationIndex
 from growthwatch.llm.quality import classify_quality
@@ -32,6 +33,8 @@ from growthwatch.llm.warc import index_captures, read_records, write_archives
 from growthwatch.storage.scratch import new_temporary_folder
 
 BYTE_TOKENIZER, WORD_TOKENIZER, BYTE_RANKS = "byte_bpe_50k.json", "word_bpe_49k.json", "byte_bpe_50k.tiktoken"
+# For conversations of about a thousand tokens, most of them the assistant's, each of these limits is often reached.
+CONVERSATION_LIMITS = Limits(tokens=4096, segments=4, loss_tokens=3200)
 
 
 def simhash_groups(spark: SparkSession, source: str) -> DataFrame:
@@ -53,6 +56,14 @@ def packed_pieces(spark: SparkSession, source: str, tokenizer_folder: str | None
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def packed_conversations(spark: SparkSession, source: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Where each conversation lies in sequences with limits on tokens, segments and the assistant's tokens."""
+    tokenizer = read_vocabulary(spark, BYTE_TOKENIZER, tokenizer_folder)
+    pieces = pack_conversations(read_table(spark, source, "conversations"), tokenizer, CONVERSATION_LIMITS)
+    conv_id, checksum = F.col("example_id").alias("conv_id"), F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select(conv_id, "start", "length", "loss_tokens", checksum, "sequence_id", "offset")
+
+
 def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     """How much of each document lies in repeats of 200 bytes or more, and a digest of the rest."""
     removed = F.aggregate("spans", F.lit(0), lambda total, span: total + (span.end - span.start))

@@ -6,6 +6,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Sequence
+from fractions import Fraction
 from itertools import combinations
 
 import xxhash
@@ -48,6 +49,35 @@ def repeats(texts: Sequence[str | None], window: int) -> list[tuple[list[tuple[i
     return results
 
 
+def later_repeats(texts: Sequence[str | None], window: int) -> list[list[tuple[int, int]]]:
+    """Each text's spans of windows that have occurred before, in it or in an earlier text."""
+    seen, results = set(), []
+    for data in ((text or "").encode() for text in texts):
+        covered = bytearray(len(data))
+        for at in range(len(data) - window + 1):
+            if data[at : at + window] in seen:
+                covered[at : at + window] = b"x" * window
+            seen.add(data[at : at + window])
+        results.append([match.span() for match in re.finditer(b"x+", covered)])
+    return results
+
+
+def dot_product_bins(items: Sequence[Sequence[int]], limits: Sequence[int]) -> list[list[int]]:
+    """The items in each bin, if it always takes the one whose weighted demands best match its room."""
+    weights = [Fraction(sum(item[at] for item in items), len(items) * limit**3) for at, limit in enumerate(limits)]
+    waiting, bins, room = list(range(len(items))), [], [0] * len(limits)
+    while waiting:
+        if fitting := [n for n in waiting if all(demand <= left for demand, left in zip(items[n], room))]:
+            best = max(fitting, key=lambda n: sum(map(math.prod, zip(weights, items[n], room))))
+            waiting.remove(best)
+            bins[-1].append(best)
+            room = [left - demand for demand, left in zip(items[best], room)]
+        else:
+            bins.append([])
+            room = limits
+    return bins
+
+
 def library_ids(tokenizer: bytes, texts: Sequence[str | None]) -> list[list[int]]:
     """Each whole text's ids, and then the end id."""
     library = Tokenizer.from_buffer(tokenizer)

@@ -7,10 +7,13 @@ from dataclasses import astuple
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from growthwatch.errors import InvalidParameter
-from growthwatch.llm import queries
+from growthwatch.llm import packing, queries
 from growthwatch.llm.packing import (
     Limits,
     assemble_sequences,
@@ -19,7 +22,7 @@ from growthwatch.llm.packing import (
     pack_documents,
     pack_examples,
 )
-from tests.llm.brute_force import library_ids
+from tests.llm.brute_force import dot_product_bins, library_ids
 from tests.llm.corpora import ODD_TEXTS, documents_of, prose
 
 
@@ -58,11 +61,38 @@ def test_items_with_opposite_demands_are_paired():
     assert list(fill_bins(demands, np.array([10, 10]))) == [[0, 4, 1, 5], [2, 6, 3, 7]]
 
 
+@given(st.lists(st.tuples(st.integers(1, 64), st.just(1), st.integers(0, 16)), min_size=32, max_size=32))
+def test_the_choice_is_that_of_a_plain_loop_in_exact_fractions(items):
+    limits = [64, 4, 16]
+    assert list(fill_bins(np.array(items).T, np.array(limits))) == dot_product_bins(items, limits)
+
+
+@pytest.mark.parametrize("words", [[700], [1100], range(5, 21)])
+def test_documents_of_any_one_length_leave_little_padding(spark, byte_tokenizer, words):
+    chance = random.Random(1)
+    lengths = [chance.choice(words) for _ in range(4000)]
+    documents = documents_of(spark, [" the" * length for length in lengths]).coalesce(1)
+    pieces = pack_documents(documents, byte_tokenizer).drop("token_ids").collect()
+    *sizes, _ = (sum(piece.length for piece in own) for own in grouped(pieces, "sequence_id", "sequence_id").values())
+    assert 0.99 * 2048 < min(sizes) <= max(sizes) <= 2048
+    for doc_id, own in grouped(pieces, "doc_id", "start").items():
+        assert_gapless(own, "start")
+        assert {sum(piece.length for piece in own)} == {piece.doc_tokens for piece in own} == {lengths[doc_id] + 1}
+
+
+def test_an_open_sequence_goes_on_in_the_next_pool(monkeypatch):
+    monkeypatch.setattr(packing, "POOL_PIECES", 3)
+    batches = packing._pack_partition([(n, 0, bytes(4 * 7), None) for n in range(100)], Limits(50), cut_to_fill=True)
+    sizes = pa.Table.from_batches(batches).group_by("sequence_id").aggregate([("length", "sum")])
+    assert sizes["length_sum"].to_pylist() == [50] * 14
+
+
+@pytest.mark.parametrize("cut_to_fill", [False, True])
 @pytest.mark.parametrize("limits", [Limits(64, 64, 64), Limits(64, 2, 64), Limits(64, 8, 12)])
-def test_every_limit_holds_and_the_tightest_is_well_used(spark, limits):
+def test_every_limit_holds_and_the_tightest_is_well_used(spark, limits, cut_to_fill):
     chance = random.Random(1)
     masks = [[chance.random() < 0.4 for _ in range(chance.randint(1, 40))] for _ in range(400)] + [[1, 0] * 100]
-    pieces = pack_examples(examples_of(spark, masks), limits, loss_mask="mask").collect()
+    pieces = pack_examples(examples_of(spark, masks), limits, loss_mask="mask", cut_to_fill=cut_to_fill).collect()
     assert_within(pieces, limits)
     examples = grouped(pieces, "example_id", "start")
     assert {n: ids_of(own) for n, own in examples.items()} == {n: list(range(len(m))) for n, m in enumerate(masks)}
@@ -129,3 +159,16 @@ def test_the_report_on_the_sample(spark, sample_books, sample_texts, byte_tokeni
         assert_gapless(members, "offset")
         assert sum(piece.length for piece in members) <= 2048
     assert sum(piece.length for piece in pieces) >= 0.99 * 2048 * len(sequences)
+
+
+def test_in_the_report_on_conversations_each_limit_alone_closes_some_sequence(spark, sample_books):
+    pieces, limits = queries.packed_conversations(spark, sample_books).collect(), queries.CONVERSATION_LIMITS
+    assert_within(pieces, limits)
+    for own in grouped(pieces, "conv_id", "start").values():
+        assert_gapless(own, "start")
+    numbers, binding = np.array([piece.sequence_id for piece in pieces]), set()
+    demands = np.array([(piece.length, 1, piece.loss_tokens) for piece in pieces])
+    for number in set(numbers):
+        too_large = demands[numbers > number] > astuple(limits) - demands[numbers == number].sum(axis=0)
+        binding.update(too_large[too_large.sum(axis=1) == 1].argmax(axis=1))
+    assert binding == {0, 1, 2}
