@@ -37,7 +37,9 @@ FEATURE_BITS = 18
 MAX_TRAINING_DOCUMENTS, MAX_TRAINING_WORDS = 20_000, 5_000_000
 THRESHOLD = 0.5
 
-_MAX_STEPS, _MAX_PASSES, _BATCH, _LEARNING_RATE = 2000, 100, 32, 20.0
+# Fitting takes about so many steps, but never passes over the sample less or more often than this.
+_STEPS, _MIN_PASSES, _MAX_PASSES = 2000, 3, 100
+_BATCH, _LEARNING_RATE = 32, 20.0
 # Features are averaged as if a text had this many more words, so that a few words alone decide little.
 _DAMPING_WORDS = 5
 # A byte's class is `A`, `a` or `0`, or the byte itself.
@@ -119,12 +121,12 @@ def _training_rows(sample: DataFrame, labellers: Sequence[Labeller], label_model
     return map_batches(sample, describe, "draw double, label double, slots array<int>, values array<float>")
 
 
-def _fit_scorer(rows: pa.Table, bias: float) -> tuple[np.ndarray, float]:
+def fit_scorer(rows: pa.Table, bias: float) -> tuple[np.ndarray, float]:
     """Logistic regression on soft labels, by stochastic gradient descent with a falling rate."""
     (slots, offsets), (values, _) = (flat_values(rows[name].combine_chunks()) for name in ("slots", "values"))
     labels, lengths, weights = rows["label"].to_numpy(), np.diff(offsets), np.zeros(1 << FEATURE_BITS)
-    size = min(_BATCH, len(labels))
-    steps = min(_MAX_STEPS, _MAX_PASSES * math.ceil(len(labels) / _BATCH))
+    size, batches = min(_BATCH, len(labels)), math.ceil(len(labels) / _BATCH)
+    steps = min(max(_STEPS, _MIN_PASSES * batches), _MAX_PASSES * batches)
     for step in range(steps):
         batch = np.arange(step * size, (step + 1) * size) % len(labels)
         entries, owners = ranges(offsets[batch], lengths[batch]), owners_of(lengths[batch])
@@ -158,7 +160,7 @@ def train_quality_classifier(
     sample = texts.select(draw.alias("draw"), "text").where(F.col("draw") <= float(1 / excess)).distinct()
     rows = _training_rows(sample, labellers, label_model).orderBy("draw").limit(max_training_documents).toArrow()
     prior = float(np.log(label_model.good_share / (1 - label_model.good_share)))
-    return QualityClassifier(*_fit_scorer(rows, prior), label_model)
+    return QualityClassifier(*fit_scorer(rows, prior), label_model)
 
 
 def classify_quality(
