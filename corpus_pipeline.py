@@ -1,15 +1,18 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the source folder. All
-but the last return documents with the columns that they were given. Rows without a `doc_id` go at
-the first stage, and an empty table stays empty throughout.
+but the last return documents with the columns that they were given, whatever those are called. Every
+stage works on whole texts, however long, leaves out rows without a `doc_id`, and turns an empty table
+into an empty one.
 """
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
-from growthwatch.llm.credentials import redact_credentials
+from growthwatch.llm.credentials import mask_credentials, redact_credentials
 from growthwatch.llm.documents import read_table
 from growthwatch.llm.packing import pack_documents
 from growthwatch.llm.quality import drop_low_quality
@@ -17,31 +20,46 @@ from growthwatch.llm.queries import BYTE_TOKENIZER
 from growthwatch.llm.repeats import remove_repeats
 from growthwatch.llm.simhash import drop_near_duplicates
 from growthwatch.llm.tokenizing import read_vocabulary
-from growthwatch.storage.scratch import stored
+from growthwatch.storage.folders import Folder
+from growthwatch.storage.runs import write_once
+from growthwatch.storage.scratch import scratch_tables, stored
+
+# A document that loses passages stays only if so many bytes in a row are its own.
+MIN_OWN_BYTES = 100
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on these documents rejects, which includes null and empty texts."""
+    """Drop what a classifier trained on these documents rejects, which includes null and empty texts.
+
+    A score at the threshold passes, and repeated rows share their fate.
+    """
     return drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of repeated rows, copies and near copies: the one with the smallest id."""
+    """Keep one row of each group of repeated rows, copies and near copies: the one with the smallest id.
+
+    All null and empty texts are one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 200 bytes or more that still occurs twice, and drop documents that had nothing else."""
-    return remove_repeats(docs)
+    """Cut every passage of 200 bytes or more wherever it is not the first by id, and drop what is left as scraps.
+
+    A cut can take away the words by which a credential is recognised, so the credentials of a text
+    are masked before it is cut. Null texts stay null, and repeated rows are cut alike.
+    """
+    return remove_repeats(docs, keep_first=True, min_own_bytes=MIN_OWN_BYTES, before_cutting=mask_credentials)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials with a placeholder. Every document stays, and a null text stays null."""
+    """Replace credentials with a placeholder. Every row stays, repeated or not, and a null text stays null."""
     return redact_credentials(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every document, even an empty one, and return its pieces with their ids and places in sequences."""
+    """Tokenize every row, even a null, empty or repeated one, and return its pieces with their places in sequences."""
     return pack_documents(docs, read_vocabulary(spark, BYTE_TOKENIZER))
 
 
@@ -54,9 +72,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a folder's documents. Each result is written as Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+def _run_resumably(docs: DataFrame, sf_dir: str, folder: Folder) -> DataFrame:
+    spark = docs.sparkSession
+    for name, stage in STAGES:
+        write_once(folder / name, {"source": sf_dir}, lambda path: stage(spark, docs, sf_dir).write.parquet(path))
+        docs = spark.read.parquet((folder / name).path)
     return docs
+
+
+def _run_in_scratch(docs: DataFrame, sf_dir: str) -> DataFrame:
+    spark, (*cleaning, (_, last_stage)) = docs.sparkSession, STAGES
+    with ExitStack() as earlier_table:
+        for _, stage in cleaning:
+            with ExitStack() as own_table:
+                docs = own_table.enter_context(scratch_tables(spark))(stage(spark, docs, sf_dir))
+                earlier_table.close()
+                earlier_table.push(own_table.pop_all())
+        return stored(last_stage(spark, docs, sf_dir))
+
+
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to a folder's documents. Each result is written as Parquet and read again.
+
+    If a folder is named, the results stay there under the stages' names, and running again after a
+    stop skips those that are finished. Otherwise each is freed as soon as the next has been written.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    return _run_resumably(docs, sf_dir, Folder(spark, folder)) if folder else _run_in_scratch(docs, sf_dir)

@@ -140,12 +140,12 @@ def _linked_parts(text: str, detectors: Sequence[Detector], reach: int) -> list[
     return sorted(parts, key=attrgetter("start"))
 
 
-def _scan(texts: pa.Array, detectors: Sequence[Detector], reach: int) -> list[list[Part]]:
+def _scan(texts: pa.Array, detectors: Sequence[Detector], reach: int, errors: str = "replace") -> list[list[Part]]:
     may_match = np.array([pc.match_substring_regex(texts, detector.pattern) for detector in detectors]).T
     parts: list[list[Part]] = [[] for _ in range(len(texts))]
     for row in np.flatnonzero(may_match.any(axis=1)):
         matching = [detector for detector, matches in zip(detectors, may_match[row]) if matches]
-        parts[row] = _linked_parts(texts[row].as_py().decode(errors="replace"), matching, reach)
+        parts[row] = _linked_parts(texts[row].as_py().decode(errors=errors), matching, reach)
     return parts
 
 
@@ -158,6 +158,23 @@ def _redacted(text: pa.Scalar, parts: list[Part], placeholder: str) -> str:
     return placeholder.join([*kept, whole[position:]])
 
 
+def _masked(text: bytes, parts: list[Part]) -> bytes:
+    characters = list(text.decode(errors="surrogateescape"))
+    for at in {at for part in parts for at in range(part.value_start, part.end)}:
+        characters[at] = "*" * len(characters[at].encode(errors="surrogateescape"))
+    return "".join(characters).encode(errors="surrogateescape")
+
+
+def mask_credentials(text: Column | str, *, detectors: Sequence[Detector] = DETECTORS, reach: int = REACH) -> Column:
+    """A text's bytes with a star for each byte of a reported value, so that all other bytes keep their places."""
+
+    def mask(texts: pa.Array) -> pa.Array:
+        found = zip(texts.to_pylist(), _scan(texts, detectors, reach, errors="surrogateescape"))
+        return pa.array([_masked(text, parts) if parts else text for text, parts in found], pa.binary())
+
+    return apply_to_texts(mask, text, "binary")
+
+
 def credential_parts(text: Column | str, *, detectors: Sequence[Detector] = DETECTORS, reach: int = REACH) -> Column:
     """A text's reported parts as an array of `Part`s, by start; ties by value, then by detector.
 

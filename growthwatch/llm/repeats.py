@@ -10,8 +10,12 @@ so the task is to bring equal windows into one shard without copying the corpus
    by their number of copies.
 3. Fragments are sharded by anchor. A shard's suffix array puts equal windows side by side, and they
    are repeats if their weights add up to two or more.
-4. An anchor with too many fragments for one shard, such as one within a line that every page has,
-   sends them through the same steps again, now with the whole window as the anchor.
+4. An anchor whose distinct fragments are too many for one shard, such as one within a line that every
+   page has, sends them through the same steps again with a longer anchor. Few of those are still
+   shared, and the last resort is the whole window.
+
+A fragment's key is the place where it first occurs, so a shard can also tell which of some equal
+windows comes first in the corpus, and spare it.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,8 +41,6 @@ from growthwatch.storage.scratch import scratch_tables, stored
 
 MIN_BYTES = 200
 SHARD_BYTES = 2 << 20
-# An anchor with more fragments than this is crowded.
-MAX_FRAGMENTS_PER_ANCHOR = 2048
 # Few enough for their hashes to stay in the processor's cache.
 WINDOWS_AT_A_TIME = 1 << 15
 # UTF-8 never has this byte.
@@ -105,17 +108,25 @@ def _describe_fragments(batches: Iterator[pa.RecordBatch], window: int, anchor_b
 
 
 def _candidates(texts: DataFrame, window: int, anchor_bytes: int, store: _Store) -> DataFrame:
-    """Where the fragments lie whose anchor occurs more than once, and whether that anchor is `crowded`."""
+    """Where the fragments lie whose anchor occurs more than once."""
     schema = "key binary, copies bigint, anchor bigint, digest binary, start int, length int, periodic boolean"
     describe = partial(_describe_fragments, window=window, anchor_bytes=anchor_bytes)
     with scratch_tables(texts.sparkSession) as store_briefly:
         fragments = store_briefly(map_batches(texts, describe, schema))
-        crowded = (F.count("*") > MAX_FRAGMENTS_PER_ANCHOR) & F.lit(anchor_bytes < window)
         recurs = (F.sum("copies") > 1) | F.bool_or("periodic")
-        anchors = fragments.groupBy("anchor").agg(recurs.alias("recurs"), crowded.alias("crowded")).where("recurs")
+        anchors = fragments.groupBy("anchor").agg(recurs.alias("recurs")).where("recurs")
         return store(lookup(fragments, anchors, ["anchor"], "inner").drop("periodic", "recurs"))
 
 
+def _sortable(number: Column, size: int) -> Column:
+    """A whole number as so many bytes, which sort as unsigned numbers do."""
+    return F.unhex(F.lpad(F.hex(number), 2 * size, "0"))
+
+
+def _place_key(key: str, start: str) -> Column:
+    return F.concat(key, _sortable(F.col(start), 4))
+
+
 def _reading_once(data: Column, use: Callable[[Column], Column]) -> Column:
     """An expression that reads a binary value many times. Spark would copy a plain column anew for every read."""
     return F.transform(F.array(data), lambda bound: use(bound))[0]
@@ -123,7 +134,7 @@ def _reading_once(data: Column, use: Callable[[Column], Column]) -> Column:
 
 def _distinct_fragments(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     """The `text` of each distinct fragment, taken from the first of its places, and its number of `copies`."""
-    place = F.struct("key", "start", "length", "anchor", "crowded")
+    place = F.struct("key", "start", "length", "anchor")
     distinct = candidates.groupBy("digest").agg(F.sum("copies").alias("copies"), F.min(place).alias("place"))
     # One row per text, so that a long text is not repeated for each of its fragments.
     wanted = distinct.groupBy("place.key").agg(F.collect_list(F.struct("digest", "copies", "place")).alias("wanted"))
@@ -132,11 +143,14 @@ def _distinct_fragments(candidates: DataFrame, texts: DataFrame) -> DataFrame:
         return F.transform("wanted", lambda f: f.withField("text", data.substr(f.place.start + 1, f.place.length)))
 
     fetched = texts.dropDuplicates(["key"]).join(wanted, "key").select(F.inline(_reading_once(F.col("text"), cut_out)))
-    return fetched.selectExpr("digest AS key", "copies", "text", "place.anchor", "place.crowded", "place.length")
+    key = _place_key("place.key", "place.start").alias("key")
+    return fetched.select(key, "digest", "copies", "text", "place.anchor", "place.length")
 
 
-def _repeats_in_shard(shard: pa.Table, window: int) -> pa.Table:
-    """The runs of repeated windows in each fragment of a shard."""
+def _repeats_in_shard(shard: pa.Table, window: int, keep_first: bool) -> pa.Table:
+    """The runs of repeated windows in each fragment of a shard; with `keep_first`, at the first of its places."""
+    if keep_first:
+        shard = shard.take(pc.sort_indices(shard["key"]))
     data, offsets = flat_bytes(shard["text"].combine_chunks())
     data, lengths = np.insert(data, offsets[1:], _SEPARATOR), np.diff(offsets)
     starts = offsets_of(lengths + 1)[:-1]
@@ -144,32 +158,63 @@ def _repeats_in_shard(shard: pa.Table, window: int) -> pa.Table:
     weights[ranges(starts, lengths - window + 1)] = np.minimum(shard["copies"], 2).repeat(lengths - window + 1)
 
     suffixes = suffix_array(data)
-    same_window = np.cumsum((permuted_common_prefixes(data, suffixes) < window)[suffixes])
-    is_repeat = np.zeros(len(data), bool)
-    is_repeat[suffixes] = (np.bincount(same_window, weights[suffixes]) > 1)[same_window]
+    is_new = (permuted_common_prefixes(data, suffixes) < window)[suffixes]
+    same_window, is_repeat = np.cumsum(is_new) - 1, np.zeros(len(data), bool)
+    if keep_first:
+        is_repeat[suffixes] = suffixes > np.minimum.reduceat(suffixes, np.flatnonzero(is_new))[same_window]
+    else:
+        is_repeat[suffixes] = (np.bincount(same_window, weights[suffixes]) > 1)[same_window]
 
     first, end = np.flatnonzero(np.diff(is_repeat & (weights > 0), prepend=False)).reshape(-1, 2).T
     rows = np.searchsorted(starts, first, "right") - 1
     first, end = (first - starts[rows]).astype(np.int32), (end - starts[rows]).astype(np.int32)
-    return pa.table({"key": shard["key"].take(rows), "first": first, "end": end})
-
-
-def _repeated_windows(texts: DataFrame, window: int, anchor_bytes: int, store: _Store) -> DataFrame:
+    return pa.table({"key": shard["key"].take(rows), "digest": shard["digest"].take(rows), "first": first, "end": end})
+
+
+def _longer_anchor(anchor_bytes: int, window: int) -> int:
+    """Halfway to the window's length, or all the way from a fifth short of it."""
+    return window if 5 * anchor_bytes >= 4 * window else (anchor_bytes + window + 1) // 2
+
+
+def _runs_in_fragments(
+    fragments: DataFrame, window: int, anchor_bytes: int, keep_first: bool, store: _Store
+) -> DataFrame:
+    """The `key` and `digest` of each fragment with the `first` and `end` of each of its runs of repeated windows."""
+    is_crowded = (F.col("size") > SHARD_BYTES) & F.lit(anchor_bytes < window)
+    by_anchor = fragments.groupBy("anchor").agg(F.sum("length").alias("size"))
+    # All anchors that are not crowded are summed up in one row without an anchor.
+    crowded_anchor = F.when(is_crowded, F.col("anchor")).alias("anchor")
+    sizes = store(by_anchor.groupBy(crowded_anchor).agg(F.sum("size").alias("size")))
+    size, crowded = sizes.agg(F.sum(F.when(F.isnull("anchor"), F.col("size"))), F.count("anchor")).first()
+    others = lookup(fragments, sizes, ["anchor"], "left_anti") if crowded else fragments
+    shards = others.withColumn("shard", shard_of(shard_count(size, SHARD_BYTES), "anchor")).drop("anchor", "length")
+    search = partial(_repeats_in_shard, window=window, keep_first=keep_first)
+    runs = store(map_shards(shards, search, "key binary, digest binary, first int, end int"))
+    if not crowded:
+        return runs
+    texts = store(lookup(fragments, sizes, ["anchor"], "left_semi").select("key", "digest", "copies", "text"))
+    finer = _repeated_windows(texts.drop("digest"), window, _longer_anchor(anchor_bytes, window), keep_first, store)
+    named = store(finer.join(texts.select("key", "digest"), "key"))
+    return runs.union(named.select("key", "digest", F.inline(F.arrays_zip("firsts", "ends"))))
+
+
+def _repeated_windows(texts: DataFrame, window: int, anchor_bytes: int, keep_first: bool, store: _Store) -> DataFrame:
     """For each `key` of texts with repeats, the sorted `firsts` and `ends` of its maximal runs of repeated windows.
 
-    A text stands for so many `copies` of itself, and has at least one window.
+    A text stands for so many `copies` of itself, and has at least one window. With `keep_first`, the
+    first of equal windows by key and position is no repeat.
     """
     candidates = _candidates(texts, window, anchor_bytes, store)
     fragments = store(_distinct_fragments(candidates, texts))
-    size, any_crowded = fragments.agg(F.sum(F.when(~F.col("crowded"), F.col("length"))), F.bool_or("crowded")).first()
-    shard = shard_of(shard_count(size, SHARD_BYTES), "anchor")
-    shards = fragments.where(~F.col("crowded")).select("key", "copies", "text", shard.alias("shard"))
-    runs = store(map_shards(shards, partial(_repeats_in_shard, window=window), "key binary, first int, end int"))
-    if any_crowded:
-        finer = _repeated_windows(fragments.where("crowded").select("key", "copies", "text"), window, window, store)
-        runs = runs.union(store(finer).select("key", F.inline(F.arrays_zip("firsts", "ends"))))
-
-    placed = candidates.join(runs.withColumnRenamed("key", "digest"), "digest")
+    runs = _runs_in_fragments(fragments, window, anchor_bytes, keep_first, store)
+    if keep_first:
+        # Those runs hold at a fragment's first place. At every other, all its windows are repeats.
+        whole = fragments.where("copies > 1").selectExpr("key", "digest", "0", f"length - {window - 1}", "false")
+        runs = runs.withColumn("at_first", F.lit(True)).union(whole).withColumnRenamed("key", "first_place")
+        is_first = _place_key("key", "start") == F.col("first_place")
+        placed = candidates.join(runs, "digest").where(is_first == F.col("at_first"))
+    else:
+        placed = candidates.join(runs.drop("key"), "digest")
     firsts, ends = (F.collect_set(F.col("start") + F.col(edge)) for edge in ("first", "end"))
     # The runs of different fragments never overlap, so those that touch are joined by dropping their common edge.
     return placed.groupBy("key").agg(
@@ -185,16 +230,17 @@ def _covered_bytes(firsts: Column, ends: Column, window: int) -> Column:
     return F.zip_with(starts, stops, lambda a, b: F.struct(a.alias("start"), (b + window - 1).alias("end")))
 
 
-def _with_spans(documents: DataFrame, min_bytes: int) -> DataFrame:
+def _with_spans(documents: DataFrame, min_bytes: int, keep_first: bool) -> DataFrame:
     """Each document as a struct `row`, with its repeated `spans`."""
     if min_bytes < 1:
         raise InvalidParameter("a repeat needs at least one byte")
+    unsigned_id = F.col("doc_id").cast("bigint").bitwiseXOR(-(1 << 63))
     # The hash keeps different texts apart even if they were given the same id.
-    key = F.concat_ws(":", F.col("doc_id").cast("bigint"), F.hash(as_bytes("text"))).cast("binary").alias("key")
+    key = F.concat(_sortable(unsigned_id, 8), _sortable(F.hash(as_bytes("text")), 4)).alias("key")
     texts = texts_of(documents).where(F.length("text") >= min_bytes)
     texts = texts.select(key, F.lit(1).cast("bigint").alias("copies"), "text")
     with scratch_tables(documents.sparkSession) as store:
-        runs = _repeated_windows(texts, min_bytes, max(1, min(64, min_bytes // 3)), store)
+        runs = _repeated_windows(texts, min_bytes, max(1, min(64, min_bytes // 3)), keep_first, store)
         spans = stored(runs.select("key", _covered_bytes(F.col("firsts"), F.col("ends"), min_bytes).alias("spans")))
     rows = identified(documents).select(key, F.struct("*").alias("row"))
     return rows.join(spans, "key", "left").select("row", F.coalesce("spans", F.array()).alias("spans"))
@@ -207,6 +253,11 @@ def _to_character_start(data: Column, position: Column, step: int) -> Column:
     return F.coalesce(*at_starts, position)
 
 
+def _between_spans(data: Column, describe: Callable[[Column, Column], Column]) -> Column:
+    """A value for the begin and the end of each stretch of bytes before, between and after the row's `spans`."""
+    return F.zip_with(F.array_prepend("spans.end", 0), F.array_append("spans.start", F.length(data)), describe)
+
+
 def _outside_spans(data: Column, *, whole_characters: bool = False) -> Column:
     """The bytes that lie outside the row's `spans`."""
 
@@ -216,20 +267,22 @@ def _outside_spans(data: Column, *, whole_characters: bool = False) -> Column:
         # The cast keeps the bytes as they are, even those of half a character.
         return F.substring(data, begin + 1, end - begin).cast("string")
 
-    begins, ends = F.array_prepend("spans.end", 0), F.array_append("spans.start", F.length(data))
-    return F.array_join(F.zip_with(begins, ends, stretch), "").cast("binary")
+    return F.array_join(_between_spans(data, stretch), "").cast("binary")
 
 
-def find_repeats(documents: DataFrame, *, min_bytes: int = MIN_BYTES) -> DataFrame:
+def find_repeats(documents: DataFrame, *, min_bytes: int = MIN_BYTES, keep_first: bool = False) -> DataFrame:
     """Each row's `doc_id`, `n_bytes`, repeated `spans` (`start`, `end`) of its UTF-8 bytes, and the `kept` bytes.
 
     A byte is repeated if it lies in a string of `min_bytes` bytes that also starts anywhere else, in
     the same document or another; occurrences may overlap but never cross the end of a document. No
     occurrence is favoured, so there are no ties. A repeated row is a copy like any other. A text
     that is null or shorter than `min_bytes` has no spans.
+
+    With `keep_first`, the string must also start somewhere earlier, by id and then by position, so
+    that one occurrence of every passage stays. A repeated row is then no earlier than itself.
     """
     data = as_bytes("row.text")
-    return _with_spans(texts_of(documents), min_bytes).select(
+    return _with_spans(texts_of(documents), min_bytes, keep_first).select(
         "row.doc_id",
         F.length(data).cast("bigint").alias("n_bytes"),
         "spans",
@@ -237,14 +290,26 @@ def find_repeats(documents: DataFrame, *, min_bytes: int = MIN_BYTES) -> DataFra
     )
 
 
-def remove_repeats(documents: DataFrame, *, min_bytes: int = MIN_BYTES) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame,
+    *,
+    min_bytes: int = MIN_BYTES,
+    keep_first: bool = False,
+    min_own_bytes: int = 1,
+    before_cutting: Callable[[Column], Column] = as_bytes,
+) -> DataFrame:
     """The documents without the spans of `find_repeats`, and without any character that a span cuts through.
 
-    A document that is cut down to nothing but white space goes. One without spans stays as it is.
+    One without spans stays as it is. One that is cut down to white space, or to scraps that all have
+    fewer than `min_own_bytes`, goes. `before_cutting` may overwrite bytes of the texts that are cut,
+    while they still have the context that the cut takes away.
     """
-    cut = _reading_once(as_bytes("row.text"), partial(_outside_spans, whole_characters=True)).cast("string")
+    is_cut, data = F.size("spans") > 0, as_bytes("row.text")
+    longest = F.array_max(_between_spans(data, lambda begin, end: end - begin))
+    rows = _with_spans(documents, min_bytes, keep_first).where(~is_cut | (longest >= min_own_bytes))
+    cut = _reading_once(F.col("data"), partial(_outside_spans, whole_characters=True)).cast("string")
     name = f"cut_{uuid.uuid4().hex}"
     # A generator keeps the filter on the new text from being pushed down, which would cut the text twice.
-    new_text = F.explode(F.array(F.when(F.size("spans") > 0, cut))).alias(name)
-    rows = _with_spans(documents, min_bytes).select("row", new_text).select("row.*", name)
+    new_text = F.explode(F.array(F.when(is_cut, cut))).alias(name)
+    rows = rows.withColumn("data", before_cutting(F.when(is_cut, data))).select("row", new_text).select("row.*", name)
     return with_text(rows.where(F.isnull(name) | F.col(name).rlike(r"\S")), F.col(name)).drop(name)

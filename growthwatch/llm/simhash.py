@@ -85,7 +85,13 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The document with the smallest id in each group. Of rows that share that id, the first by text stays."""
     groups = near_duplicate_groups(documents, shingle_words=shingle_words, max_distance=max_distance)
-    keepers = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("row.text")))
+    counted = [F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays"), F.count("*").alias("rows")]
+    # As a table, these few ids have a measured size, so Spark can tell when it need not shuffle any text.
+    singled_out = stored(groups.groupBy("doc_id").agg(*counted).where("NOT stays OR rows > 1"))
     rows = identified(documents).select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
-    return rows.withColumn("place", place).where("place = 1").join(keepers, "doc_id", "left_semi").select("row.*")
+    kept = rows.join(singled_out, "doc_id", "left_anti")
+    if not (shared_ids := singled_out.where("stays")).isEmpty():
+        place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("row.text")))
+        sharing = lookup(rows, shared_ids, ["doc_id"], "left_semi")
+        kept = kept.union(sharing.withColumn("place", place).where("place = 1").drop("place"))
+    return kept.select("row.*")

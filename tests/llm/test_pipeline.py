@@ -1,13 +1,32 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from growthwatch.errors import RunConflict
 from growthwatch.llm.documents import read_table
+from tests.comparison import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents_of, prose
 from tests.llm.test_packing import grouped, ids_of
+from tests.object_store import killed_after
+
+
+def decoded(pieces, tokenizer):
+    decode = Tokenizer.from_buffer(tokenizer).decode
+    return {doc_id: decode(ids_of(own)[:-1]) for doc_id, own in grouped(pieces.collect(), "doc_id", "start").items()}
+
+
+@pytest.fixture
+def corpus_of(spark, tmp_path):
+    def write(texts):
+        documents_of(spark, texts).write.parquet(str(tmp_path / "corpus" / "documents.parquet"))
+        return str(tmp_path / "corpus")
+
+    return write
 
 
 def test_planted_cases_are_caught_and_clean_documents_come_through(spark, sample_books, byte_tokenizer, tmp_path):
@@ -19,19 +38,19 @@ def test_planted_cases_are_caught_and_clean_documents_come_through(spark, sample
         -3: (long, None),
         -4: (long, long),
         -5: (f"{prose(90, 3)}x{passage}x", f"{prose(90, 3)}xx"),
-        -6: (f"y{passage}y{prose(90, 4)}", f"yy{prose(90, 4)}"),
+        -6: (f"y{passage}y{prose(90, 4)}", f"y{passage}y{prose(90, 4)}"),
         -7: (f"{prose(90, 5)} {key}", f"{prose(90, 5)} [REDACTED]"),
         -8: ("click here " * 100, None),
         -9: (None, None),
+        -10: (prose(200_000, 6), prose(200_000, 6)),
     }
     added = spark.createDataFrame([(doc_id, text) for doc_id, (text, _) in planted.items()], "doc_id long, text string")
     documents = read_table(spark, sample_books, "documents").unionByName(added, allowMissingColumns=True)
     documents.write.parquet(str(tmp_path / "documents.parquet"))
-    pieces = grouped(corpus_pipeline.run(spark, str(tmp_path)).collect(), "doc_id", "start")
-    decode = Tokenizer.from_buffer(byte_tokenizer).decode
-    found = {doc_id: decode(ids_of(own)[:-1]) for doc_id, own in pieces.items() if doc_id < 0}
+    texts = decoded(corpus_pipeline.run(spark, str(tmp_path)), byte_tokenizer)
+    found = {doc_id: text for doc_id, text in texts.items() if doc_id < 0}
     assert found == {doc_id: text for doc_id, (_, text) in planted.items() if text}
-    assert len(pieces) > 0.7 * documents.count()
+    assert len(texts) > 0.7 * documents.count()
 
 
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])
@@ -42,6 +61,65 @@ def test_a_stage_takes_odd_rows_and_returns_the_columns_that_it_was_given(spark,
     assert {"one"} == {row.text for row in result.collect() if row.doc_id in (3, None)}
 
 
+def test_packing_takes_odd_rows_and_packs_each_of_them(spark):
+    documents = documents_of(spark, ODD_TEXTS * 2, np.tile(np.arange(len(ODD_TEXTS)), 2).tolist())
+    beginnings = corpus_pipeline.pack(spark, documents, "").where("start = 0")
+    assert rows_of(beginnings, "doc_id") == rows_of(documents.dropna(subset="doc_id"), "doc_id")
+
+
+def test_no_secret_gets_through_when_a_shared_template_around_it_is_cut(spark, corpus_of, byte_tokenizer):
+    # The passwords and keys are made up for the test.
+    passwords, keys = ["Zq8vTn3wXk", "Yb7uRm2pWj"], ["x9Tq/Zr4LmB7+wKp2VnHs8YgJd5U", "k3Wd/Pf6NcV1+hMs9BxQz4TjLe7R"]
+    cues = [f"{prose(70, 1)}\npassword = "] * 2 + [f"{prose(70, 2)}\nAKIA{n}MADEUPFORTESTS0\n" for n in (1, 2)]
+    texts = [f"{prose(90, 10 + n)} {cues[n]}{secret} {prose(90, 20 + n)}" for n, secret in enumerate(passwords + keys)]
+    found = decoded(corpus_pipeline.run(spark, corpus_of(texts)), byte_tokenizer)
+    for number, secret in enumerate(passwords + keys):
+        assert found[number].endswith(prose(90, 20 + number))
+        assert secret[3:] not in found[number] and "MADEUP" not in found[number]
+    assert [len(found[number]) < len(text) - 200 for number, text in enumerate(texts)] == [False, True] * 2
+
+
+def test_of_every_pair_of_near_copies_one_stays_whole_and_no_scraps_do(spark, corpus_of, byte_tokenizer):
+    originals = [prose(300, seed) for seed in range(50)]
+    words = [text.split(" ") for text in originals]
+    changed = [" ".join([*own[:100], "changed", *own[101:200], "other", *own[201:]]) for own in words]
+    found = decoded(corpus_pipeline.run(spark, corpus_of(originals + changed)), byte_tokenizer)
+    assert found == dict(enumerate(originals))
+
+
+@pytest.fixture
+def stages_begun(monkeypatch):
+    """Make every stage keep its rows as they are, and note its name and how many earlier tables still exist."""
+    begun, tables = [], []
+
+    def noting(name):
+        def stage(spark, docs, sf_dir):
+            tables.append(Path(docs.inputFiles()[0].removeprefix("file:")))
+            begun.append((name, sum(table.exists() for table in tables[1:])))
+            return docs
+
+        return name, stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [noting(name) for name, _ in corpus_pipeline.STAGES])
+    return begun
+
+
+def test_in_a_named_folder_a_killed_run_goes_on_from_the_last_finished_stage(spark, corpus_of, tmp_path, stages_begun):
+    source, folder = corpus_of(["one"]), str(tmp_path / "stages")
+    with killed_after(0, "delete .*secret_scans"):
+        corpus_pipeline.run(spark, source, folder)
+    stages_begun.clear()
+    assert corpus_pipeline.run(spark, source, folder).count() == 2
+    assert [name for name, _ in stages_begun] == ["secret_scans", "packing"]
+    with pytest.raises(RunConflict):
+        corpus_pipeline.run(spark, f"{source}/../corpus", folder)
+
+
+def test_without_a_folder_each_table_is_freed_once_the_next_is_written(spark, corpus_of, stages_begun):
+    assert corpus_pipeline.run(spark, corpus_of(["one"])).count() == 2
+    assert [tables for _, tables in stages_begun] == [0, 1, 1, 1, 1]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     documents_of(spark, []).limit(0).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
