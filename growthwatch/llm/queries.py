@@ -33,8 +33,8 @@ from growthwatch.llm.warc import index_captures, read_records, write_archives
 from growthwatch.storage.scratch import new_temporary_folder
 
 BYTE_TOKENIZER, WORD_TOKENIZER, BYTE_RANKS = "byte_bpe_50k.json", "word_bpe_49k.json", "byte_bpe_50k.tiktoken"
-# For conversations of about a thousand tokens, most of them the assistant's, each of these limits is often reached.
-CONVERSATION_LIMITS = Limits(tokens=4096, segments=4, loss_tokens=3200)
+# For conversations of about a thousand tokens, most of them the assistant's, each of these limits can bind.
+CONVERSATION_LIMITS = Limits(tokens=4096, segments=5, loss_tokens=3328)
 
 
 def simhash_groups(spark: SparkSession, source: str) -> DataFrame:
