@@ -19,13 +19,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthwatch.errors import InvalidParameter, MissingInput
-from growthwatch.llm.arrays import flat_values, list_array, owners_of, runs_of
 from growthwatch.llm.documents import texts_of
-from growthwatch.llm.hash_arrays import is_mounted, shards_of
-from growthwatch.llm.ngram_counts import START, CountFiles, count_ngrams, ngram_hashes
-from growthwatch.llm.tasks import list_chunks, map_batches, map_shards, shard_count, shard_of, text_chunks
+from growthwatch.llm.hash_arrays import is_mounted
+from growthwatch.llm.ngram_counts import (
+    START,
+    CountFiles,
+    count_ngrams,
+    ngram_hashes,
+    recognised_by_shuffle,
+    recognised_in_place,
+    remote_counts,
+    tokens_of,
+)
+from growthwatch.llm.remote_lookups import ByTable, Chunk
+from growthwatch.llm.tasks import map_batches
 from growthwatch.storage.folders import Folder
-from growthwatch.storage.scratch import stored
 
 ORDER = 3
 # Every worker maps a model up to this size. A larger one would not stay in a machine's page cache.
@@ -34,9 +42,8 @@ MAX_MAPPED_BYTES = 64 << 30
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 CHUNK_BYTES = 4 << 20
 
-_LOOKUPS_PER_SHARD = 1 << 20
 _DESCRIPTION = "model.json"
-_TOTALS = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double"
+_SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
 def discounts(counts_of_counts: Sequence[int]) -> tuple[float, ...]:
@@ -99,12 +106,12 @@ class LanguageModel:
     def vocabulary_size(self) -> int:
         return self.summaries[0][1]
 
-    def _log_probabilities(self, counts: Iterator[np.ndarray], is_token: np.ndarray) -> np.ndarray:
+    def _log_probabilities(self, counts: ByTable, is_token: np.ndarray) -> np.ndarray:
         """Each position's log10 probability, given for each order the counts of the n-grams that end there."""
         total, entries, once, twice, *_ = self.summaries[1]
         context = np.array([[total, total - once, twice, entries - once - twice]])
         probabilities = np.full(len(is_token), 1 / (self.vocabulary_size + 1))
-        for order, found in zip(self.orders, counts):
+        for order, found in counts.items():
             discount = np.array([0, *discounts(self.summaries[order][2:])])
             kept = found[:, 0] - discount[np.minimum(found[:, 0], 3)]
             total, repeated, twice, more = context.T
@@ -113,72 +120,25 @@ class LanguageModel:
             context = np.roll(found[:, 1:], 1, axis=0)
         return np.log10(probabilities) * is_token
 
-    def _totals(self, doc_ids: pa.Array, ids: np.ndarray, seen: np.ndarray, offsets: np.ndarray) -> dict:
-        base = np.log10((seen + 1.0) / (self.train_tokens + self.vocabulary_size + 1)) * (ids != START)
-        return {
-            "doc_id": doc_ids,
-            "n_tokens": np.add.reduceat(ids != START, offsets[:-1], dtype=np.int64),
-            "n_known": np.add.reduceat(seen > 0, offsets[:-1], dtype=np.int64),
-            "base_score": np.add.reduceat(base, offsets[:-1]),
+    def _ngrams(self, chunk: Chunk) -> ByTable:
+        ids, _, _ = tokens_of(chunk, len(self.orders))
+        return {order: _hashes_ending_at(ids, order) for order in self.orders}
+
+    def _scores(self, chunk: Chunk, counts: ByTable) -> pa.RecordBatch:
+        ids, seen, offsets = tokens_of(chunk, len(self.orders))
+        per_token = {
+            "n_tokens": (ids != START).astype(np.int64),
+            "n_known": (seen > 0).astype(np.int64),
+            "base_score": np.log10((seen + 1.0) / (self.train_tokens + self.vocabulary_size + 1)) * (ids != START),
+            "score": self._log_probabilities(counts, ids != START),
         }
+        totals = {name: np.add.reduceat(values, offsets[:-1]) for name, values in per_token.items()}
+        return pa.record_batch({"doc_id": chunk["doc_ids"], **totals})
 
     def _score_in_place(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = CountFiles(self.uri, self.shards)
-        for chunk in text_chunks(batches, CHUNK_BYTES):
-            ids, seen, offsets = files.tokens(chunk["text"])
-            counts = (files.counts(order, _hashes_ending_at(ids, order)) for order in self.orders)
-            scores = np.add.reduceat(self._log_probabilities(counts, ids != START), offsets[:-1])
-            yield pa.record_batch({**self._totals(chunk["doc_id"], ids, seen, offsets), "score": scores})
-
-    def _with_word_ids(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = CountFiles(self.uri, self.shards)
-        for chunk in text_chunks(batches):
-            ids, seen, offsets = files.tokens(chunk["text"])
-            totals = self._totals(chunk["doc_id"], ids, seen, offsets)
-            yield pa.record_batch({**totals, "ids": list_array(ids.astype(np.int64), offsets)})
-
-    def _requests(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in list_chunks(batches, "ids"):
-            ids, offsets = flat_values(chunk["ids"])
-            owners = owners_of(np.diff(offsets))
-            place = {"row": chunk["row"].take(owners), "position": np.arange(len(ids)) - offsets[owners]}
-            for order in self.orders:
-                hashes = _hashes_ending_at(ids, order)
-                files = shards_of(hashes, self.shards[order]).astype(np.int64) * len(self.shards) + order
-                yield pa.record_batch({**place, "file": files, "hash": hashes.view(np.int64)})
-
-    def _answers(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = CountFiles(self.uri, self.shards)
-        for batch in batches:
-            for file, rows in runs_of(batch["file"].to_numpy()):
-                order, asked = file % len(self.shards), batch[rows]
-                found = files.counts(order, asked["hash"].to_numpy().view(np.uint64))
-                counts = list_array(found.ravel().astype(np.int64), found.shape[1] * np.arange(len(asked) + 1))
-                columns = {"row": asked["row"], "position": asked["position"], "order": np.full(len(asked), order)}
-                yield pa.record_batch({**columns, "counts": counts})
-
-    def _score_answers(self, answers: pa.Table) -> pa.Table:
-        answers = answers.sort_by([(name, "ascending") for name in ("order", "row", "position")]).combine_chunks()
-        size = len(answers) // len(self.orders)
-        positions, rows = (answers[name].to_numpy()[:size] for name in ("position", "row"))
-        by_order = (answers["counts"].chunk(0).slice(start, size) for start in range(0, len(answers), size))
-        counts = (flat_values(lists)[0].reshape(size, -1) for lists in by_order)
-        starts = np.flatnonzero(positions == 0)
-        scores = np.add.reduceat(self._log_probabilities(counts, positions >= len(self.orders) - 1), starts)
-        return pa.table({"row": rows[starts], "score": scores})
-
-    def _score_by_shuffle(self, texts: DataFrame) -> DataFrame:
-        """Send each n-gram to a task that has its file open, and the counts back to its text."""
-        rows = map_batches(texts, self._with_word_ids, f"{_TOTALS}, ids array<bigint>")
-        rows = stored(rows.withColumn("row", F.monotonically_increasing_id()))
-        lookups = rows.agg(F.sum("n_tokens") * len(self.orders)).first()[0]
-        place = "row bigint, position bigint"
-        requests = map_batches(rows.select("row", "ids"), self._requests, f"{place}, file bigint, hash bigint")
-        # Rebalancing splits the requests for a file that holds very frequent n-grams.
-        by_file = requests.hint("rebalance", "file").sortWithinPartitions("file")
-        answers = map_batches(by_file, self._answers, f"{place}, order bigint, counts array<bigint>")
-        sharded = answers.withColumn("shard", shard_of(shard_count(lookups, _LOOKUPS_PER_SHARD), "row"))
-        return rows.join(map_shards(sharded, self._score_answers, "row bigint, score double"), "row").drop("row", "ids")
+        for chunk in recognised_in_place(batches, files, CHUNK_BYTES):
+            yield self._scores(chunk, files.find_all(self._ngrams(chunk)))
 
     def score(self, documents: DataFrame, *, max_mapped_bytes: int = MAX_MAPPED_BYTES) -> DataFrame:
         """Each row's `doc_id`, `n_tokens`, `n_known`, `base_score`, `score` and `perplexity`.
@@ -189,11 +149,14 @@ class LanguageModel:
         learnt from nothing gives every text the score 0.
 
         Workers map the whole model, without a shuffle, if it is on a mounted file system and within
-        `max_mapped_bytes`. Otherwise each maps a part and the lookups are shuffled, with the same result.
+        `max_mapped_bytes`. Otherwise each maps a part, and words and n-grams are sent to it in parcels,
+        with the same result.
         """
         texts = texts_of(documents)
         if is_mounted(self.uri) and Folder(documents.sparkSession, self.uri).size() <= max_mapped_bytes:
-            scored = map_batches(texts, self._score_in_place, f"{_TOTALS}, score double")
+            scored = map_batches(texts, self._score_in_place, _SCORES)
         else:
-            scored = self._score_by_shuffle(texts)
+            tables = remote_counts(self.uri, self.shards)
+            chunks = recognised_by_shuffle(texts, tables, CHUNK_BYTES)
+            scored = tables.look_up(chunks, self._ngrams, self._scores, _SCORES)
         return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))

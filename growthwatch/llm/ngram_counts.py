@@ -6,8 +6,7 @@ own count to the statistics of its context. Every order is sharded by the hash o
 and summed before it is shuffled, so neither a frequent word nor a frequent phrase loads one task.
 Nothing is pruned.
 
-N-grams cross the shuffle in compressed parcels. Where there are so many shards that a parcel for
-each would be nearly empty, parcels go to ranges of shards first, and are merged and split on the way.
+N-grams cross the shuffle in compressed `parcels`, and are summed again wherever those are merged.
 """
 
 from __future__ import annotations
@@ -32,13 +31,13 @@ from growthwatch.llm.hash_arrays import (
     write_arrays,
     write_counts,
 )
+from growthwatch.llm.parcels import Columns, pack, strides, unpack
+from growthwatch.llm.remote_lookups import CHUNKS, ByTable, Chunk, RemoteTables, as_chunk, as_row
 from growthwatch.llm.tasks import map_batches, map_shards, shard_count, text_chunks
 from growthwatch.llm.words import split_words
 from growthwatch.storage.scratch import scratch_tables
 
 SHARD_ROWS = 1 << 20
-# A shard's worth of n-grams is split into no more parcels than this.
-MAX_PARCELS = 2048
 CHUNK_BYTES = 6 << 20
 # The files that a task keeps open. Mapped ones cost it no memory of its own.
 MAX_MAPPED_FILES, MAX_LOADED_FILES = 1 << 15, 32
@@ -54,8 +53,6 @@ COLUMNS = ("count", "total", "repeated", "twice", "more")
 _PARCELS = pa.schema({"shard": pa.int64(), "parcel": pa.binary(), "summary": pa.list_(pa.int64())})
 _PARCELS_DDL = "shard bigint, parcel binary, summary array<bigint>"
 
-_Columns = list[np.ndarray]
-
 
 def ngram_hashes(words: Sequence[np.ndarray]) -> np.ndarray:
     """The hash of each n-gram, given a column of word ids per position."""
@@ -65,65 +62,89 @@ def ngram_hashes(words: Sequence[np.ndarray]) -> np.ndarray:
     return hashes
 
 
+def _files_kept_open(uri: str) -> int:
+    return MAX_MAPPED_FILES if is_mounted(uri) else MAX_LOADED_FILES
+
+
 class CountFiles:
     """A task's view of the files in one folder. `shards` has their number for the words and then for each order."""
 
     def __init__(self, uri: str, shards: Sequence[int]) -> None:
         self.uri, self.shards, self.order = uri, shards, len(shards) - 1
-        kept_open = lru_cache(MAX_MAPPED_FILES if is_mounted(uri) else MAX_LOADED_FILES)
+        kept_open = lru_cache(_files_kept_open(uri))
         self._arrays = kept_open(lambda order, shard: map_arrays(file_of(uri, order, shard)))
 
-    def _find_words(self, shard: int, hashes: np.ndarray) -> np.ndarray:
-        words = self._arrays(0, shard)
-        rows = np.searchsorted(words["hashes"], hashes)
-        found = np.column_stack([words["ids"][rows], words["counts"][rows]]).astype(np.int64)
-        return found * (words["hashes"][rows] == hashes)[:, None]
+    def find(self, order: int, shard: int, hashes: np.ndarray) -> np.ndarray:
+        """From one file, the id and the count of each word, or the `COLUMNS` of each n-gram; zero if never seen."""
+        arrays = self._arrays(order, shard)
+        if order:
+            return find_counts(arrays, hashes, 1 if order == self.order else len(COLUMNS))
+        rows = np.searchsorted(arrays["hashes"], hashes)
+        found = np.column_stack([arrays["ids"][rows], arrays["counts"][rows]]).astype(np.int64)
+        return found * (arrays["hashes"][rows] == hashes)[:, None]
 
-    def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ids and training counts of the texts' tokens, and each text's offset among them.
+    def find_all(self, asked: ByTable) -> ByTable:
+        """The same from all files, for the words as order 0 and for any other orders."""
+        return {n: by_shard(hashes, self.shards[n], partial(self.find, n)) for n, hashes in asked.items()}
 
-        Each text has `order - 1` start marks, its words and an end, so every n-gram that does not end
-        in a start mark lies within one text.
-        """
-        words = split_words(texts, lower=True)
-        known = by_shard(np.append(words.distinct_hashes(), END_HASH), self.shards[0], self._find_words)
-        offsets = offsets_of(words.counts + self.order)
-        picks = np.full(offsets[-1], len(known), np.int32)
-        picks[ranges(offsets[:-1] + self.order - 1, words.counts)] = words.index
-        picks[offsets[1:] - 1] = len(known) - 1
-        return narrowed(np.append(known[:, 0], START))[picks], narrowed(np.append(known[:, 1], 0))[picks], offsets
 
-    def counts(self, order: int, hashes: np.ndarray) -> np.ndarray:
-        """A row of `COLUMNS` for each n-gram, which is zero for one that was never seen."""
-        columns = 1 if order == self.order else len(COLUMNS)
+def remote_counts(uri: str, shards: Sequence[int]) -> RemoteTables:
+    """The files in one folder, for lookups that are shuffled to them."""
+    return RemoteTables(shards, lambda: CountFiles(uri, shards).find, len(COLUMNS))
 
-        def find(shard: int, wanted: np.ndarray) -> np.ndarray:
-            return find_counts(self._arrays(order, shard), wanted, columns)
 
-        return by_shard(hashes, self.shards[order], find)
+def _split_chunks(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[Chunk]:
+    """Texts as their `doc_ids`, their word `counts`, and each word's `index` among the distinct `hashes`."""
+    for texts in text_chunks(batches, limit):
+        words = split_words(texts["text"], lower=True)
+        yield {
+            "doc_ids": texts["doc_id"].to_numpy(),
+            "counts": words.counts,
+            "index": narrowed(words.index),
+            "hashes": np.append(words.distinct_hashes(), END_HASH),
+        }
 
 
-def file_of(uri: str, order: int, shard: int) -> str:
-    return f"{uri}/{f'{order}-grams' if order else 'words'}/{shard:06}.arrow"
+def _distinct_words(chunk: Chunk) -> ByTable:
+    return {0: chunk["hashes"]}
+
+
+def _recognised(chunk: Chunk, found: ByTable) -> Chunk:
+    """The chunk with each distinct word's id in `ids` and its count in `seen`, in place of its hash."""
+    ids, seen, *_ = found[0].T
+    kept = {name: values for name, values in chunk.items() if name != "hashes"}
+    return {**kept, "ids": narrowed(np.append(ids, START)), "seen": narrowed(np.append(seen, 0))}
+
+
+def recognised_in_place(batches: Iterator[pa.RecordBatch], files: CountFiles, limit: int) -> Iterator[Chunk]:
+    """Chunks of texts whose words a task has looked up by itself."""
+    return (_recognised(chunk, files.find_all(_distinct_words(chunk))) for chunk in _split_chunks(batches, limit))
+
 
+def recognised_by_shuffle(texts: DataFrame, tables: RemoteTables, limit: int) -> DataFrame:
+    """The same as a table of `CHUNKS`, for which no task has had to hold the vocabulary."""
+    chunks = map_batches(texts, lambda batches: map(as_row, _split_chunks(batches, limit)), CHUNKS)
+    return tables.look_up(chunks, _distinct_words, lambda chunk, found: as_row(_recognised(chunk, found)), CHUNKS)
 
-def _pack(columns: _Columns) -> bytes:
-    """Compress columns of which the first is sorted, keeping bytes of equal significance together."""
-    columns = [narrowed(column) for column in (np.diff(columns[0].astype(np.int64), prepend=0), *columns[1:])]
-    planes = b"".join(column.view(np.uint8).reshape(len(column), -1).T.tobytes() for column in columns)
-    widths = bytes([len(columns), *(column.itemsize for column in columns)])
-    return len(columns[0]).to_bytes(4) + widths + pa.compress(planes, "zstd", asbytes=True)
 
+def tokens_of(chunk: Chunk, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids and training counts of a recognised chunk's tokens, and each text's offset among them.
 
-def _unpack(parcel: bytes) -> _Columns:
-    rows, widths = int.from_bytes(parcel[:4]), parcel[5 : 5 + parcel[4]]
-    planes = np.frombuffer(pa.decompress(parcel[5 + len(widths) :], rows * sum(widths), "zstd"), np.uint8)
-    split = np.split(planes.reshape(-1, rows), np.cumsum(list(widths))[:-1])
-    first, *others = (np.ascontiguousarray(part.T).view(f"u{len(part)}").ravel() for part in split)
-    return [narrowed(np.cumsum(first)), *others]
+    Each text has `order - 1` start marks, its words and an end, so every n-gram that does not end
+    in a start mark lies within one text.
+    """
+    offsets, start = offsets_of(chunk["counts"] + order), len(chunk["ids"]) - 1
+    picks = np.full(offsets[-1], start, np.int32)
+    picks[ranges(offsets[:-1] + order - 1, chunk["counts"])] = chunk["index"]
+    picks[offsets[1:] - 1] = start - 1
+    return chunk["ids"][picks], chunk["seen"][picks], offsets
+
+
+def file_of(uri: str, order: int, shard: int) -> str:
+    return f"{uri}/{f'{order}-grams' if order else 'words'}/{shard:06}.arrow"
 
 
-def _summed(columns: _Columns, order: int) -> _Columns:
+def _summed(columns: Columns, order: int) -> Columns:
     """One row per distinct n-gram. The first `order` columns are its words, and the others are added up."""
     hashes = ngram_hashes(columns[:order])
     by_hash = sort_order(hashes)
@@ -133,26 +154,21 @@ def _summed(columns: _Columns, order: int) -> _Columns:
     return [*(column[firsts] for column in columns[:order]), *sums]
 
 
-def _strides(shards: int) -> list[int]:
-    """How many shards share a parcel on each leg of the way. On the last it is one."""
-    return [1] if shards <= MAX_PARCELS else [stride := shard_count(shards, MAX_PARCELS), *_strides(stride)]
-
-
-def _parcels(columns: _Columns, order: int, shards: int, stride: int) -> Iterator[dict]:
+def _parcels(columns: Columns, order: int, shards: int, stride: int) -> Iterator[dict]:
     """Make a parcel of summed rows for each range of `stride` shards, and address it to any one of them."""
     owners = shards_of(ngram_hashes(columns[:order]), shards) // np.uint64(stride)
     in_order = sort_order(owners * np.uint64(int(columns[0].max(initial=0)) + 1) + columns[0])
     for owner, rows in runs_of(owners[in_order]):
-        parcel = _pack([column[in_order[rows]] for column in columns])
+        parcel = pack([column[in_order[rows]] for column in columns])
         yield {"shard": owner * stride + zlib.crc32(parcel) % stride, "parcel": parcel}
 
 
-def _opened(rows: pa.Table, order: int, are_longest: bool) -> _Columns:
+def _opened(rows: pa.Table, order: int, are_longest: bool) -> Columns:
     """The sum of all parcels, in which missing columns are zero. It is summed as it grows, to bound its memory."""
     width = order + (1 if are_longest else len(COLUMNS))
     parts, waiting = [[np.empty(0, np.uint8)] * width], 0
     for parcel in rows["parcel"].drop_null():
-        columns = _unpack(parcel.as_py())
+        columns = unpack(parcel.as_py())
         parts.append(columns + [np.zeros(len(columns[0]), np.uint8)] * (width - len(columns)))
         waiting += len(columns[0])
         if waiting > 2 * SHARD_ROWS:
@@ -184,16 +200,23 @@ def _store_words(rows: pa.Table, uri: str, shards: int) -> pa.Table:
     return pa.table({"shard": [shard]})
 
 
-def _count_longest(
-    batches: Iterator[pa.RecordBatch], uri: str, shards: Sequence[int], stride: int
-) -> Iterator[pa.RecordBatch]:
-    files = CountFiles(uri, shards)
-    for chunk in text_chunks(batches, CHUNK_BYTES):
-        ids, _, _ = files.tokens(chunk["text"])
+def _longest_parcels(chunks: Iterator[Chunk], shards: Sequence[int], stride: int) -> Iterator[pa.RecordBatch]:
+    order = len(shards) - 1
+    for chunk in chunks:
+        ids, _, _ = tokens_of(chunk, order)
         ends = np.flatnonzero(ids != START)
-        columns = [*(ids[ends - back] for back in reversed(range(files.order))), np.ones(len(ends), np.uint8)]
-        parcels = _parcels(_summed(columns, files.order), files.order, shards[-1], stride)
-        yield pa.RecordBatch.from_pylist(list(parcels), _PARCELS)
+        columns = [*(ids[ends - back] for back in reversed(range(order))), np.ones(len(ends), np.uint8)]
+        yield pa.RecordBatch.from_pylist(list(_parcels(_summed(columns, order), order, shards[-1], stride)), _PARCELS)
+
+
+def _count_longest(texts: DataFrame, uri: str, shards: Sequence[int], stride: int) -> DataFrame:
+    """Parcels of the longest n-grams. Words are looked up in place if a task can keep all their files open."""
+    count = partial(_longest_parcels, shards=shards, stride=stride)
+    if shards[0] <= _files_kept_open(uri):
+        recognise = partial(recognised_in_place, limit=CHUNK_BYTES)
+        return map_batches(texts, lambda batches: count(recognise(batches, CountFiles(uri, shards))), _PARCELS_DDL)
+    rows = recognised_by_shuffle(texts, remote_counts(uri, shards), CHUNK_BYTES)
+    return map_batches(rows, lambda batches: count(as_chunk(row) for some in batches for row in some[0]), _PARCELS_DDL)
 
 
 def _relay(rows: pa.Table, shards: Sequence[int], order: int, stride: int) -> pa.Table:
@@ -201,7 +224,7 @@ def _relay(rows: pa.Table, shards: Sequence[int], order: int, stride: int) -> pa
     return pa.Table.from_pylist(list(_parcels(columns, order, shards[order], stride)), _PARCELS)
 
 
-def _contributions(words: _Columns, counts: np.ndarray, are_longest: bool) -> list[_Columns]:
+def _contributions(words: Columns, counts: np.ndarray, are_longest: bool) -> list[Columns]:
     """What n-grams add to the `COLUMNS` of their suffixes, and of their contexts."""
     suffixes, totals = [*words[1:], np.ones(len(counts), np.uint8)], counts
     if are_longest:
@@ -248,17 +271,16 @@ def count_ngrams(texts: DataFrame, uri: str, order: int) -> tuple[list[int], lis
         words = _with_every_shard(words.withColumn("shard", shard), shards[0])
         store(map_shards(words, partial(_store_words, uri=uri, shards=shards[0]), "shard bigint"))
 
-    summaries, strides = [], list(map(_strides, shards))
+    summaries, legs = [], list(map(strides, shards))
     with scratch_tables(texts.sparkSession) as store:
-        count = partial(_count_longest, uri=uri, shards=shards, stride=strides[order][0])
-        results = map_batches(texts.select("text"), count, _PARCELS_DDL)
+        results = _count_longest(texts, uri, shards, legs[order][0])
         for n in range(order, 0, -1):
             parcels = results.where(F.col("parcel").isNotNull())
-            for stride in strides[n][1:]:
+            for stride in legs[n][1:]:
                 # A task that is run again might address its parcels otherwise, so they are fixed in a table first.
                 relay = partial(_relay, shards=shards, order=n, stride=stride)
                 parcels = map_shards(store(parcels), relay, _PARCELS_DDL)
-            write = partial(_store_ngrams, uri=uri, shards=shards, order=n, stride=strides[n - 1][0])
+            write = partial(_store_ngrams, uri=uri, shards=shards, order=n, stride=legs[n - 1][0])
             results = store(map_shards(_with_every_shard(parcels, shards[n]), write, _PARCELS_DDL))
             summaries.insert(0, list(results.agg(*[F.sum(F.col("summary")[item]) for item in range(6)]).first()))
     return shards, [[tokens, distinct], *summaries]

@@ -4,10 +4,12 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from growthwatch.errors import MissingInput
-from growthwatch.llm import ngram_counts, queries
+from growthwatch.llm import ngram_counts, parcels, queries
+from growthwatch.llm.documents import texts_of
 from growthwatch.llm.hash_arrays import find_counts, map_arrays, write_counts
 from growthwatch.llm.kneser_ney import LanguageModel
 from tests.comparison import rows_of
@@ -40,10 +42,29 @@ def test_mapped_and_shuffled_lookups_both_give_the_textbook_scores(spark, tmp_pa
 
 def test_parcels_that_are_relayed_give_the_same_model(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(ngram_counts, "SHARD_ROWS", 600)
-    monkeypatch.setattr(ngram_counts, "MAX_PARCELS", 3)
+    monkeypatch.setattr(parcels, "MAX_PARCELS", 3)
     model = LanguageModel.train(documents_of(spark, TRAINING), tmp_path / "model")
     assert model.shards[-1] > 3 * 3
     assert_scores(model.score(documents_of(spark, SCORED)), SCORED, KneserNey(TRAINING, 3))
+    assert_scores(model.score(documents_of(spark, SCORED), max_mapped_bytes=0), SCORED, KneserNey(TRAINING, 3))
+
+
+def test_off_a_mounted_file_system_a_task_reads_each_of_many_files_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ngram_counts, "SHARD_ROWS", 160)
+    # Without a scheme, the folder is taken for one whose files cannot be mapped.
+    folder = str(tmp_path)
+    model = LanguageModel(folder, *ngram_counts.count_ngrams(texts_of(documents_of(spark, TRAINING)), folder, 3))
+    assert model.shards[0] > ngram_counts.MAX_LOADED_FILES
+    assert_scores(model.score(documents_of(spark, SCORED)), SCORED, KneserNey(TRAINING, 3))
+
+    read, files = [], np.arange(model.shards[0])
+    monkeypatch.setattr(ngram_counts, "map_arrays", lambda uri: read.append(uri) or map_arrays(uri))
+    monkeypatch.setattr(parcels, "ROWS_AT_A_TIME", 7)
+    requests = pa.Table.from_batches([parcels.addressed([files, *[files + chunk] * 4], 1) for chunk in range(10)])
+    tables = ngram_counts.remote_counts(model.uri, model.shards)
+    answers = parcels.opened(tables.answers(requests.sort_by("address").to_batches(), 1))
+    assert sum(len(columns[0]) for columns in answers) == 10 * len(files)
+    assert len(read) == len(set(read)) == len(files)
 
 
 def test_stored_counts_are_found_and_others_are_zero(tmp_path):
