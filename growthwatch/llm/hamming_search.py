@@ -1,24 +1,25 @@
 """Exact nearest neighbours of binary codes, by multi-index hashing (Norouzi, Punjani and Fleet, CVPR 2012).
 
-A code is cut into `m` segments of 16 bits, each with its own hash table. Step `s` looks in table
-`s % m` at the buckets that are exactly `s // m` bits from the query's segment. A code that none of
-the steps up to `s` has found differs in more than `s` bits, so a query is finished as soon as its
-k-th best verified distance is at most `s`.
-
-Codes are dealt into shards by a hash of their id, and the shards are searched in ever larger waves.
-A query takes its k-th best so far into the next wave. The radii there stop growing at that distance,
-which falls as the table grows, and only codes that beat it leave a task.
+A code is cut into `m` segments, each with its own hash table. Step `s` looks in table `s % m` at the
+buckets that are exactly `s // m` bits from the query's segment. A code that none of the steps up to
+`s` has found differs in more than `s` bits, so a query is finished as soon as its k-th best verified
+distance is at most `s`.
+
+Segments have about as many bits as the number of codes does, which keeps buckets small. Each table is
+divided into *cells* by the leading bits of its segment, and a query goes only to the cells whose bits
+are within the radius of its own. The radius grows round by round. Only unfinished queries go on, each
+with its k-th best so far, and only codes that beat it leave a task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
-from itertools import count
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthwatch.llm.arrays import (
@@ -29,77 +30,124 @@ from growthwatch.llm.arrays import (
     offsets_of,
     places_in_runs,
     ranges,
+    runs_of,
+    sort_order,
     starts_run,
 )
-from growthwatch.llm.tasks import map_batches, shard_count, shard_of
-from growthwatch.llm.vector_search import (
-    MIN_PARTS,
-    best_per_query,
-    one_per_id,
-    part_size,
-    require_neighbours,
-    search_shards,
-    usable_vectors,
-)
+from growthwatch.llm.tasks import map_batches, shard_count
+from growthwatch.llm.vector_search import best_per_query, meet_in_blocks, one_per_id, require_neighbours, usable_vectors
+from growthwatch.operators.joins import lookup
 from growthwatch.storage.scratch import stored
 
-# A shard of this size has about four codes in a bucket.
+# The codes in an average cell at most, and the queries in a block.
 SHARD_ROWS, BLOCK_ROWS = 1 << 18, 1 << 16
 PROBES_AT_A_TIME = 1 << 18
-# Each wave multiplies the number of shards that have been searched by this.
-WAVE_GROWTH = 8
 
-_BUCKETS = 1 << 16
-_BITS_SET = np.bitwise_count(np.arange(_BUCKETS))
 # A neighbour is held as `distance << 32 | row`, which orders by distance and then by row.
 _NO_ROW = (1 << 32) - 1
 _NO_ID = (1 << 63) - 1
+_CELL = ["width", "cell"]
+_FOUND = pa.schema(dict.fromkeys(["query_id", "vec_id", "score"], pa.int64()))
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How codes of so many `bits` are cut into `segments`, and how many leading bits of those name a cell."""
+
+    bits: int
+    segments: int
+    cell_bits: int
+
+    @classmethod
+    def of(cls, width: int, rows: int) -> Layout:
+        segments = shard_count(8 * width, max(8, rows.bit_length() + 1))
+        cell_bits = max(1, (shard_count(rows, SHARD_ROWS) - 1).bit_length())
+        return cls(8 * width, segments, min(cell_bits, 8 * width // segments))
+
+    def bucket_bits(self, segment: int) -> int:
+        """The bits of a segment that are left to choose a bucket within a cell."""
+        return self._edge(segment + 1) - self._edge(segment) - self.cell_bits
+
+    def _edge(self, segment: int) -> int:
+        return segment * self.bits // self.segments
+
+    def values(self, codes: np.ndarray, segment: int) -> np.ndarray:
+        """One segment of each code, given as a row of bytes."""
+        begin, end = self._edge(segment), self._edge(segment + 1)
+        values = np.zeros(len(codes), np.int64)
+        for column in codes.T[begin // 8 : (end + 7) // 8]:
+            values = values << 8 | column
+        return values >> (-end % 8) & (1 << end - begin) - 1
+
+    def cells(self, codes: np.ndarray, segment: int) -> np.ndarray:
+        """Each code's cell in one table. Cells are numbered through all tables."""
+        return segment << self.cell_bits | self.values(codes, segment) >> self.bucket_bits(segment)
+
+    def first_steps(self, differences: np.ndarray) -> np.ndarray:
+        """The step that first finds a code which differs from a query in these bits."""
+        apart = [np.bitwise_count(self.values(differences, segment)) for segment in range(self.segments)]
+        return (np.array(apart, np.int64).T * self.segments + np.arange(self.segments)).min(axis=1)
+
+
+@cache
+def _flips(bits: int, count: int) -> np.ndarray:
+    """All numbers of so many bits in which so many are set."""
+    return np.flatnonzero(np.bitwise_count(np.arange(1 << bits)) == count)
+
+
+def _codes(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return flat_bytes(pa.chunked_array(rows["code"]).combine_chunks())[0].reshape(len(rows), -1)
 
 
 def _words(codes: np.ndarray) -> np.ndarray:
     """A row for every 64 bits of the codes, in which form their distances are quickest to verify."""
-    return np.ascontiguousarray(np.pad(codes, ((0, 0), (0, -codes.shape[1] % 4)))).view(np.uint64).T.copy()
+    return np.ascontiguousarray(np.pad(codes, ((0, 0), (0, -codes.shape[1] % 8)))).view(np.uint64).T.copy()
+
 
+class _Cell:
+    """One cell's codes, listed by bucket."""
 
-class _MultiIndex:
-    """A table per column of `codes`, which lists the rows that have each value there."""
+    def __init__(self, codes: np.ndarray, layout: Layout, number: int) -> None:
+        self._codes, self._words, self._layout, self._number = codes, _words(codes), layout, number
+        self._segment = number >> layout.cell_bits
+        self._bits = layout.bucket_bits(self._segment)
+        buckets = self._buckets(codes)
+        self._rows, self._bounds = sort_order(buckets), offsets_of(np.bincount(buckets, minlength=1 << self._bits))
 
-    def __init__(self, codes: np.ndarray) -> None:
-        self.codes, self._words = codes, _words(codes)
-        self._rows = [segment.argsort(kind="stable") for segment in codes.T]
-        self._bounds = [offsets_of(np.bincount(segment, minlength=_BUCKETS)) for segment in codes.T]
+    def _buckets(self, codes: np.ndarray) -> np.ndarray:
+        return self._layout.values(codes, self._segment) & (1 << self._bits) - 1
 
-    def _candidates(self, values: np.ndarray, segment: int, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """In bounded batches, each value's position paired with the rows whose segment is `radius` bits from it."""
-        flips, bounds = np.flatnonzero(_BITS_SET == radius), self._bounds[segment]
-        for asking in bounded_slices(np.full(len(values), len(flips)), PROBES_AT_A_TIME):
-            buckets = (values[asking, None] ^ flips).ravel()
-            starts, sizes = bounds[buckets], bounds[buckets + 1] - bounds[buckets]
+    def _candidates(self, own: np.ndarray, flips: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In bounded batches, the position of each bucket paired with the rows in those that the flips lead to."""
+        for asking in bounded_slices(np.full(len(own), len(flips)), PROBES_AT_A_TIME):
+            buckets = (own[asking, None] ^ flips).ravel()
+            starts, sizes = self._bounds[buckets], self._bounds[buckets + 1] - self._bounds[buckets]
             for part in bounded_slices(sizes, PROBES_AT_A_TIME):
                 askers = asking.start + np.arange(part.start, part.stop) // len(flips)
-                yield np.repeat(askers, sizes[part]), self._rows[segment][ranges(starts[part], sizes[part])]
+                yield np.repeat(askers, sizes[part]), self._rows[ranges(starts[part], sizes[part])]
 
-    def nearest(self, queries: np.ndarray, k: int, reaches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(self, queries: np.ndarray, k: int, reaches: np.ndarray, radii: range) -> tuple[np.ndarray, np.ndarray]:
         """The distances and the rows of each query's nearest codes within its reach, as matrices.
 
-        They have `k` columns at most, and `_NO_ROW` where fewer codes are that near.
+        Only codes count that are first found here, at one of the radii. The matrices have `k` columns
+        at most, and `_NO_ROW` where there are fewer.
         """
-        segments, unfinished, asked = self.codes.shape[1], np.arange(len(queries)), _words(queries)
-        best = np.repeat(reaches[:, None] << 32 | _NO_ROW, min(k, len(self.codes)), axis=1)
-        for step in count():
-            radius, segment = divmod(step, segments)
-            for askers, rows in self._candidates(queries[unfinished, segment], segment, radius):
-                askers = unfinished[askers]
-                differing = self._words.take(rows, axis=1) ^ asked.take(askers, axis=1)
-                entries = np.bitwise_count(differing).sum(axis=0, dtype=np.int64) << 32 | rows
-                better = np.flatnonzero(entries < best[:, -1].take(askers))
-                apart = np.bitwise_count(self.codes[rows[better]] ^ queries[askers[better]])
-                first_step = (apart.astype(np.int64) * segments + np.arange(segments)).min(axis=1)
-                new = better[first_step == step]
-                _keep_best(best, askers[new], entries[new])
-            unfinished = unfinished[best[unfinished, -1] >> 32 > step]
-            if not len(unfinished):
-                return best >> 32, best & _NO_ROW
+        layout, own, asked = self._layout, self._buckets(queries), _words(queries)
+        # What it took a query to come to this cell is no longer left of the radius.
+        spent = np.bitwise_count(layout.cells(queries, self._segment) ^ self._number)
+        best = np.repeat(reaches[:, None] << 32 | _NO_ROW, min(k, len(self._codes)), axis=1)
+        for radius in radii:
+            step = radius * layout.segments + self._segment
+            for flipped in range(min(radius, self._bits) + 1):
+                asking = np.flatnonzero((spent == radius - flipped) & (best[:, -1] >> 32 >= step))
+                for askers, rows in self._candidates(own[asking], _flips(self._bits, flipped)):
+                    askers = asking[askers]
+                    differing = self._words.take(rows, axis=1) ^ asked.take(askers, axis=1)
+                    entries = np.bitwise_count(differing).sum(axis=0, dtype=np.int64) << 32 | rows
+                    better = np.flatnonzero(entries < best[:, -1].take(askers))
+                    new = better[layout.first_steps(self._codes[rows[better]] ^ queries[askers[better]]) == step]
+                    _keep_best(best, askers[new], entries[new])
+        return best >> 32, best & _NO_ROW
 
 
 def _keep_best(best: np.ndarray, askers: np.ndarray, entries: np.ndarray) -> None:
@@ -109,27 +157,52 @@ def _keep_best(best: np.ndarray, askers: np.ndarray, entries: np.ndarray) -> Non
     best[touched] = entries[order][places_in_runs(starts_run(askers[order])) < k].reshape(-1, k)
 
 
-def _segments(rows: pa.Table) -> np.ndarray:
-    codes = flat_bytes(rows["code"].combine_chunks())[0].reshape(len(rows), -1)
-    return np.pad(codes, ((0, 0), (0, codes.shape[1] % 2))).view(np.uint16)
-
-
-def _search(shard: pa.Table, block: pa.Table, k: int) -> pa.Table:
-    codes = _segments(shard)
-    # Of rows with one code, only those with the k smallest ids can be anyone's neighbours.
-    by_code = np.lexsort(codes.T)
-    rows = np.sort(by_code[places_in_runs(starts_run(*codes[by_code].T)) < k])
-    queries, asked_by = np.unique(_segments(block), axis=0, return_inverse=True)
+def _search(shard: pa.Table, block: pa.Table, layouts: Mapping[int, Layout], radii: range, k: int) -> pa.Table:
+    cell = _Cell(_codes(shard), layouts[shard["width"][0].as_py()], shard["cell"][0].as_py())
+    # Copies of a query are answered once.
+    distinct = block["code"].combine_chunks().dictionary_encode()
+    queries, asked_by = _codes(pa.table({"code": distinct.dictionary})), distinct.indices.to_numpy()
     kth_distances, kth_ids = block["kth_distance"].to_numpy(), block["kth_id"].to_numpy()
     reaches = np.zeros(len(queries), np.int64)
     np.maximum.at(reaches, asked_by, kth_distances)
-    distances, found = (matrix[asked_by] for matrix in _MultiIndex(codes[rows]).nearest(queries, k, reaches))
+    distances, found = (matrix[asked_by] for matrix in cell.nearest(queries, k, reaches, radii))
     askers, places = np.nonzero(found != _NO_ROW)
-    ids, distances = shard["vec_id"].to_numpy()[rows[found[askers, places]]], distances[askers, places]
+    ids, distances = shard["vec_id"].to_numpy()[found[askers, places]], distances[askers, places]
     neighbours = pa.table({"query_id": block["vec_id"].take(askers), "vec_id": ids, "score": distances})
     return neighbours.filter(distances < kth_distances[askers] + (ids <= kth_ids[askers]))
 
 
+def _by_width(batches: Iterator[pa.RecordBatch], layouts: Mapping[int, Layout]) -> Iterator[tuple]:
+    """The rows of each width that has a layout, with their codes and that layout."""
+    for batch in (batch.sort_by("width") for batch in batches):
+        for width, rows in runs_of(batch["width"].to_numpy()):
+            if width in layouts:
+                yield batch[rows], _codes(batch[rows]), layouts[width]
+
+
+def _post(batches: Iterator[pa.RecordBatch], layouts: Mapping[int, Layout]) -> Iterator[pa.RecordBatch]:
+    for rows, codes, layout in _by_width(batches, layouts):
+        for segment in range(layout.segments):
+            yield rows.append_column("cell", pa.array(layout.cells(codes, segment)))
+
+
+def _route(batches: Iterator[pa.RecordBatch], layouts: Mapping[int, Layout], radii: range) -> Iterator[pa.RecordBatch]:
+    """Each query once for every cell in which one of the radii could still find it a better code."""
+    for queries, codes, layout in _by_width(batches, layouts):
+        reaches = queries["kth_distance"].to_numpy()
+        for segment in range(layout.segments):
+            cells, needed = layout.cells(codes, segment), (reaches - segment) // layout.segments
+            for spent in range(max(0, radii[0] - layout.bucket_bits(segment)), min(radii[-1], layout.cell_bits) + 1):
+                going, flips = np.flatnonzero(needed >= max(spent, radii[0])), _flips(layout.cell_bits, spent)
+                for part in bounded_slices(np.full(len(going), len(flips)), PROBES_AT_A_TIME):
+                    visited = pa.array((cells[going[part], None] ^ flips).ravel())
+                    yield queries.take(going[part].repeat(len(flips))).append_column("cell", visited)
+
+
+def _with_cells(rows: DataFrame, assign: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
+    return map_batches(rows, assign, f"{rows.schema.toDDL()}, cell bigint")
+
+
 def _with_kth_best(queries: DataFrame, best: DataFrame, k: int) -> DataFrame:
     """Add the `kth_distance` and `kth_id` to beat. Every code beats those of a query that has fewer than `k` so far."""
     kth = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score", "vec_id AS kth_id")
@@ -140,21 +213,28 @@ def _with_kth_best(queries: DataFrame, best: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _search_in_waves(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    total, block_rows = rows.count(), part_size(queries.count(), BLOCK_ROWS)
-    shards = shard_count(total, part_size(total, SHARD_ROWS))
-    rows = rows.withColumn("shard", shard_of(shards, "vec_id"))
-    # One more is searched for, because it may be the query itself.
-    search = partial(_search, k=k + 1)
-    best = queries.selectExpr("vec_id AS query_id", "0 AS rank", "vec_id", "0D AS score").where(F.lit(False))
-    start, end = 0, MIN_PARTS
-    while start < shards:
-        wave = F.expr(f"sequence({start}L, {min(end, shards) - 1})")
-        visits = _with_kth_best(queries, best, k).withColumn("shard", F.explode(wave))
-        visited = rows.where(F.col("shard").between(start, end - 1))
-        found = search_shards(visited, visits, search, k=k, block_rows=block_rows)
-        best = stored(best_per_query(best.union(found), k))
-        start, end = end, WAVE_GROWTH * end
+def _search_in_rounds(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    # There is one layout for each length of code.
+    layouts = {width: Layout.of(width, count) for width, count in rows.groupBy("width").count().collect()}
+    postings = stored(_with_cells(rows, partial(_post, layouts=layouts)))
+    # A cell into which similar codes crowd is cut into parts by their ids.
+    cells = stored(postings.groupBy(*_CELL).agg(F.ceil(F.count("*") / (2 * SHARD_ROWS)).alias("parts")))
+    shards = lookup(postings, cells, _CELL, "inner").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
+
+    best = queries.selectExpr("vec_id AS query_id", "0 AS rank", "vec_id", "0L AS score").where(F.lit(False))
+    asking, radii = _with_kth_best(queries, best, k), range(2)
+    while radii:
+        routed = _with_cells(asking, partial(_route, layouts=layouts, radii=radii))
+        visits = lookup(routed, cells, _CELL, "inner").withColumn("part", F.explode(F.expr("sequence(0L, parts - 1)")))
+        # One more is searched for, because it may be the query itself.
+        search = partial(_search, layouts=layouts, radii=radii, k=k + 1)
+        sides = shards.drop("parts"), visits.drop("parts")
+        found = meet_in_blocks(*sides, search, _FOUND, by=[*_CELL, "part"], block_rows=BLOCK_ROWS)
+        best = stored(best_per_query(best.drop("rank").union(found.where("query_id <> vec_id")), k))
+        asking = _with_kth_best(queries, best, k)
+        farthest = dict(asking.groupBy("width").agg(F.max("kth_distance")).collect())
+        needed = max((farthest.get(width, 0) // layout.segments for width, layout in layouts.items()), default=0)
+        radii = range(radii.stop, min(needed, 2 * radii[-1]) + 1)
     return best
 
 
@@ -184,7 +264,10 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, *, k: int = 10) -> DataF
 
     def prepared(side: DataFrame) -> DataFrame:
         rows = side.select(F.col("vec_id").cast("bigint"), "code").dropna().where(F.length("code") > 0)
-        return stored(one_per_id(rows, "code").withColumn("width", F.length("code")))
+        return one_per_id(rows, "code").withColumn("width", F.length("code"))
 
-    found = _search_in_waves(prepared(codes), prepared(queries), k)
+    # Of rows with one code, only those with the smallest ids can be anyone's neighbours.
+    place = F.row_number().over(Window.partitionBy("code").orderBy("vec_id"))
+    rows = prepared(codes).withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
+    found = _search_in_rounds(stored(rows), stored(prepared(queries)), k)
     return found.select("query_id", "rank", "vec_id", F.col("score").cast("int").alias("distance"))

@@ -12,10 +12,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthwatch.errors import InvalidParameter
@@ -31,17 +32,23 @@ from growthwatch.llm.vector_search import (
     usable_vectors,
     vector_chunks,
 )
+from growthwatch.operators.joins import union_all
+from growthwatch.sources.schemas import empty_table
 from growthwatch.storage.scratch import stored
 
-PIVOTS, PREFIX = 1024, 96
-# The pivots are chosen from a sample of this many vectors.
-SAMPLE_ROWS = 4096
+# There are as many pivots as the square root of the rows, within these bounds.
+MIN_PIVOTS, MAX_PIVOTS = 1024, 8192
+PREFIX = 96
+# The pivots are chosen from a sample of so many vectors for each.
+SAMPLE_ROWS_PER_PIVOT = 4
 SHARD_ROWS, BLOCK_ROWS = 1 << 15, 1 << 15
 # The first round measures so many rows for each neighbour that is wanted.
 FIRST_ROUND = 8
 # The share of true neighbours that is to lie in the shards that a query visits.
 COVERAGE = 0.995
 
+_NEIGHBOURS = {"query_id": "bigint", "rank": "int", "vec_id": "bigint", "score": "double"}
+
 
 def _spread_out(sample: np.ndarray, wanted: int) -> np.ndarray:
     """Pivots by farthest-first traversal, so that a dense cluster does not get many that are nearly the same."""
@@ -79,93 +86,110 @@ class InvertedFiles:
         return self._prefix * (self._prefix + 1) - saved
 
 
-def _rerank(query: np.ndarray, vectors: np.ndarray, order: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def _rounds(footrules: np.ndarray, first: int) -> Iterator[np.ndarray]:
+    """The rows by rising footrule: at least so many, and then three times as many each time. None are sorted."""
+    reached, done = np.bincount(footrules).cumsum(), -1
+    while done < len(reached) - 1:
+        limit = int(reached.searchsorted(3 * reached[done] if done >= 0 else first))
+        yield np.flatnonzero((done < footrules) & (footrules <= limit))
+        done = limit
+
+
+def _rerank(query: np.ndarray, vectors: np.ndarray, rounds: Iterator[np.ndarray], k: int) -> tuple[np.ndarray, ...]:
     """The best rows and their exact distances. Stops after a round that adds none; there is no other limit."""
-    best, distances = order[:0], np.empty(0)
-    start, end = 0, FIRST_ROUND * k
-    while start < len(order):
-        measured = np.sqrt(((vectors[order[start:end]].astype(np.float64) - query) ** 2).sum(axis=1))
-        close = measured <= (distances[-1] if start else np.inf)
-        rows, distances = np.append(best, order[start:end][close]), np.append(distances, measured[close])
+    best, distances = np.empty(0, np.int64), np.empty(0)
+    for offered in rounds:
+        measured = np.sqrt(((vectors[offered].astype(np.float64) - query) ** 2).sum(axis=1))
+        close = measured <= (distances[-1] if len(best) else np.inf)
+        rows, distances = np.append(best, offered[close]), np.append(distances, measured[close])
         chosen = np.lexsort([rows, distances])[:k]
         best, distances, unchanged = rows[chosen], distances[chosen], chosen.max() < len(best)
         if unchanged:
             break
-        start, end = end, 3 * end
     return best, distances
 
 
-def _search(shard: pa.Table, block: pa.Table, pivots: int, k: int) -> pa.Table:
+def _search(shard: pa.Table, block: pa.Table, pivots: int, k: int, exact: bool) -> pa.Table:
     vectors, files = as_matrix(shard["embedding"]), InvertedFiles(as_matrix(shard["prefix"]), pivots)
     # Copies of a query are answered once.
     queries, first, asked_by = np.unique(as_matrix(block["embedding"]), axis=0, return_index=True, return_inverse=True)
     found = []
     for query, prefix in zip(queries, as_matrix(block["prefix"])[first]):
-        footrule = files.footrule(prefix)
-        order = footrule.astype(np.min_scalar_type(footrule.max())).argsort(kind="stable")
-        found.append(_rerank(query.astype(np.float64), vectors, order, k))
+        rounds = _rounds(files.footrule(prefix), len(vectors) if exact else FIRST_ROUND * k)
+        found.append(_rerank(query.astype(np.float64), vectors, rounds, k))
     rows, distances = (np.array(column)[asked_by] for column in zip(*found))
     query_ids = np.repeat(block["vec_id"].to_numpy(), rows.shape[1])
     return pa.table({"query_id": query_ids, "vec_id": shard["vec_id"].take(rows.ravel()), "score": distances.ravel()})
 
 
-def _with_prefixes(embeddings: DataFrame, pivots: np.ndarray, prefix: int) -> DataFrame:
-    """The usable vectors of the pivots' dimension, each with its `prefix`, as a stored table."""
+def _with_prefixes(vectors: DataFrame, pivots: np.ndarray, prefix: int) -> DataFrame:
+    """The vectors of the pivots' dimension, each with its `prefix`, as a stored table."""
+    prefix = min(prefix, len(pivots))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in vector_chunks(batches, len(pivots)):
             nearest = nearest_pivots(as_matrix(chunk["embedding"]), pivots, prefix).astype(np.int16)
             yield chunk.append_column("prefix", list_array(nearest.ravel(), prefix * np.arange(len(chunk) + 1)))
 
-    vectors = one_per_id(usable_vectors(embeddings).where(F.size("embedding") == pivots.shape[1]), "embedding")
     schema = f"vec_id bigint, embedding {dict(vectors.dtypes)['embedding']}, prefix array<smallint>"
-    return stored(map_batches(vectors, describe, schema).withColumn("width", F.size("embedding")))
+    described = map_batches(one_per_id(vectors, "embedding").where(_has_width(pivots.shape[1])), describe, schema)
+    return stored(described.withColumn("width", F.size("embedding")))
+
+
+def _has_width(width: int) -> Column:
+    return F.size("embedding") == width
+
+
+def _choose_pivots(vectors: DataFrame, wanted: int, sample_rows: int | None) -> np.ndarray:
+    drawn = vectors.orderBy(F.xxhash64("vec_id", "embedding")).limit(sample_rows or SAMPLE_ROWS_PER_PIVOT * wanted)
+    return chained(_spread_out(as_matrix(drawn.toArrow()["embedding"]).astype(np.float64), wanted))
 
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """All indexed vectors with their prefixes, in the cells of their nearest pivots."""
+    """For each dimension, all indexed vectors with their prefixes, in the cells of their nearest pivots."""
 
-    cells: Cells
+    cells: dict[int, Cells]
     prefix: int
 
     @classmethod
     def build(
-        cls, embeddings: DataFrame, *, pivots: int = PIVOTS, prefix: int = PREFIX, sample_rows: int = SAMPLE_ROWS
+        cls, embeddings: DataFrame, *, pivots: int | None = None, prefix: int = PREFIX, sample_rows: int | None = None
     ) -> PermutationIndex:
         """Index every row (`vec_id`, `embedding`). Only the choice of pivots rests on a sample, drawn by id hash.
 
-        Vectors that are null or zero, or hold a null or a number that is not finite, take no part;
-        nor do those of another dimension than most of the sample. Of rows that share an id, the one
-        with the least vector counts.
+        Vectors that are null or zero, or hold a null or a number that is not finite, take no part.
+        Those of each dimension get pivots of their own. Of rows that share an id, the one with the
+        least vector counts.
         """
-        if not 1 <= prefix <= pivots < 2**15:
+        if not 1 <= prefix <= (MIN_PIVOTS if pivots is None else pivots) < 2**15:
             raise InvalidParameter("the prefix must be from 1 to the number of pivots, which must be below 32768")
-        drawn = usable_vectors(embeddings).orderBy(F.xxhash64("vec_id", "embedding")).limit(sample_rows)
-        sample = drawn.toArrow()["embedding"].combine_chunks()
-        chosen = np.zeros((1, 0))
-        if len(sample):
-            sizes = sample.value_lengths().to_numpy()
-            usual = as_matrix(sample.filter(sizes == np.bincount(sizes).argmax()))
-            chosen = chained(_spread_out(usual.astype(np.float64), pivots))
-        prefix = min(prefix, len(chosen))
-        return cls(Cells.of(_with_prefixes(embeddings, chosen, prefix), chosen, SHARD_ROWS), prefix)
+        vectors, cells = usable_vectors(embeddings), {}
+        for width, rows in vectors.groupBy(F.size("embedding")).count().collect():
+            wanted = pivots or min(max(MIN_PIVOTS, isqrt(rows)), MAX_PIVOTS)
+            chosen = _choose_pivots(vectors.where(_has_width(width)), wanted, sample_rows)
+            cells[width] = Cells.of(_with_prefixes(vectors, chosen, prefix), chosen, SHARD_ROWS)
+        return cls(cells, prefix)
 
     def search(self, queries: DataFrame, *, k: int = 10, coverage: float = COVERAGE) -> DataFrame:
         """The `k` nearest rows found for each query, as `query_id`, `rank` from 1, `vec_id` and `score`.
 
-        The score is the exact Euclidean distance in double precision. A query's own id is left out,
-        ties go to the smaller id, and a query gets fewer rows only if there are no more. Queries
-        take part under the same conditions as indexed rows.
+        The score is the exact Euclidean distance in double precision, to rows of the query's own
+        dimension. A query's own id is left out, ties go to the smaller id, and a query gets fewer rows
+        only if there are no more. Queries take part under the same conditions as indexed rows.
 
         Every query visits as many cells as it takes to reach the share `coverage` of the true
-        neighbours of a bounded sample of the queries. With a coverage of 1 it visits them all.
+        neighbours of a bounded sample of the queries. With a coverage of 1 it visits them all and
+        measures all their rows, so the result is exact.
         """
         require_neighbours(k)
         if not 0 < coverage <= 1:
             raise InvalidParameter("the coverage must be above 0 and at most 1")
-        asked = _with_prefixes(queries, self.cells.pivots, self.prefix)
-        # One more is searched for, because it may be the query itself.
-        visits = self.cells.visits(asked, self.cells.probes_needed(asked, k, coverage), k + 1)
-        search = partial(_search, pivots=len(self.cells.pivots), k=k + 1)
-        return search_shards(self.cells.rows, visits, search, k=k, block_rows=BLOCK_ROWS)
+        found = [empty_table(queries.sparkSession, _NEIGHBOURS)]
+        for cells in self.cells.values():
+            asked = _with_prefixes(usable_vectors(queries), cells.pivots, self.prefix)
+            # One more is searched for, because it may be the query itself.
+            visits = cells.visits(asked, cells.probes_needed(asked, k, coverage), k + 1)
+            search = partial(_search, pivots=len(cells.pivots), k=k + 1, exact=coverage == 1)
+            found.append(search_shards(cells.rows, visits, search, k=k, block_rows=BLOCK_ROWS))
+        return union_all(found)

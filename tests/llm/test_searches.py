@@ -4,11 +4,12 @@ import math
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from growthwatch.llm import hamming_search, permutation_index, queries
-from growthwatch.llm.hamming_search import nearest_codes, sign_codes
+from growthwatch.llm.hamming_search import Layout, nearest_codes, sign_codes
 from growthwatch.llm.permutation_index import InvertedFiles, PermutationIndex
 from tests.comparison import rows_of
 from tests.llm.corpora import embeddings_of
@@ -52,9 +53,8 @@ def test_codes_of_several_widths_with_ties_and_a_hot_code(spark, monkeypatch, sh
     assert rows_of(found) == brute_force(codes, [n for n in codes if n % 11 == 0], hamming)
 
 
-def test_later_waves_lose_no_neighbour_and_no_tie(spark, monkeypatch, like_a_cluster):
-    monkeypatch.setattr(hamming_search, "SHARD_ROWS", 50)
-    monkeypatch.setattr(hamming_search, "WAVE_GROWTH", 2)
+def test_later_radii_lose_no_neighbour_and_no_tie(spark, monkeypatch, like_a_cluster):
+    monkeypatch.setattr(hamming_search, "SHARD_ROWS", 10)
     chance = np.random.default_rng(1)
     codes = {vec_id: bytes(2) if chance.random() < 1 / 3 else chance.bytes(2) for vec_id in range(-300, 300)}
     table = spark.createDataFrame(list(codes.items()), "vec_id long, code binary")
@@ -62,6 +62,27 @@ def test_later_waves_lose_no_neighbour_and_no_tie(spark, monkeypatch, like_a_clu
     assert rows_of(found) == brute_force(codes, range(-300, 300, 4), hamming, k=5)
 
 
+def test_codes_that_crowd_into_one_cell_and_queries_of_an_unknown_width(spark, monkeypatch):
+    monkeypatch.setattr(hamming_search, "SHARD_ROWS", 20)
+    chance = np.random.default_rng(2)
+    codes = {vec_id: bytes(3) + chance.bytes(2) for vec_id in range(300)}
+    table = spark.createDataFrame([*codes.items(), (300, b"ab")], "vec_id long, code binary")
+    found = nearest_codes(table.where("vec_id < 300"), table.where("vec_id % 10 = 0"))
+    assert rows_of(found) == brute_force(codes, range(0, 300, 10), hamming)
+
+
+def test_segments_widen_with_the_table_and_a_query_visits_only_cells_within_its_radius():
+    assert [Layout.of(8, rows).segments for rows in (2**10, 2**16, 2**24, 2**32)] == [6, 4, 3, 2]
+    layout = Layout.of(8, 2**32)
+
+    def cells_visited(kth_distance, radii):
+        query = pa.record_batch({"code": [b"any code"], "width": [8], "kth_distance": [kth_distance]})
+        return sum(map(len, hamming_search._route([query], {8: layout}, radii)))
+
+    assert layout.segments << layout.cell_bits == 32_768
+    assert [cells_visited(64, range(2)), cells_visited(4, range(2, 3)), cells_visited(3, range(2, 3))] == [30, 106, 0]
+
+
 def test_sign_codes_leave_out_unusable_vectors(spark):
     vectors = [[1.0, -1.0, 0.0, 2.0], [1.0] * 9, *UNUSABLE]
     assert rows_of(sign_codes(embeddings_of(spark, vectors))) == [(0, b"\x90"), (1, b"\xff\x80")]
@@ -110,14 +131,15 @@ def clusters(spark):
 
 def test_a_crowded_cell_is_spread_over_shards(clusters):
     *_, index = clusters
-    sizes = [size for _, size in rows_of(index.cells.rows.groupBy("shard").count())]
-    assert index.cells.sizes.max() >= 2000 and sum(sizes) == 6000 and max(sizes) < 260
+    sizes = [size for _, size in rows_of(index.cells[32].rows.groupBy("shard").count())]
+    assert index.cells[32].sizes.max() >= 2000 and sum(sizes) == 6000 and max(sizes) < 260
 
 
 def test_clustered_queries_visit_few_shards_and_still_find_their_neighbours(clusters):
     vectors, table, index = clusters
-    asked = index.cells.rows.where("vec_id % 50 = 0").select("vec_id", "embedding")
-    visits = rows_of(index.cells.visits(asked, index.cells.probes_needed(asked, 10, 0.995), 11), "vec_id", "shard")
+    cells = index.cells[32]
+    asked = cells.rows.where("vec_id % 50 = 0").select("vec_id", "embedding")
+    visits = rows_of(cells.visits(asked, cells.probes_needed(asked, 10, 0.995), 11), "vec_id", "shard")
     assert len(set(visits)) == len(visits) < 120 * 30 / 4
     found = rows_of(index.search(table.where("vec_id % 15 = 0")))
     assert recall(found, brute_force(dict(enumerate(vectors)), range(0, 6000, 15), math.dist)) >= 0.98
@@ -129,6 +151,14 @@ def test_a_query_visits_further_cells_until_it_has_enough_candidates(clusters):
     assert rows_of(found.groupBy("query_id").count()) == [(query, 700) for query in range(20)]
 
 
+def test_each_dimension_is_searched_and_full_coverage_is_exact_even_in_its_ties(spark):
+    chance = np.random.default_rng(3)
+    vectors = [chance.integers(1, 4, 6 if number % 5 else 9).astype(float).tolist() for number in range(1500)]
+    table = embeddings_of(spark, vectors)
+    found = PermutationIndex.build(table, pivots=8, prefix=1).search(table.where("vec_id % 21 = 0"), coverage=1)
+    assert rows_of(found) == brute_force(dict(enumerate(vectors)), range(0, 1500, 21), math.dist)
+
+
 def test_few_candidates_ties_repeated_rows_and_unusable_vectors(spark):
     usable = [[1.0, 0.0], [1.0, 3.0], [1.0, -3.0], [1.0, 0.0]]
     vectors = [*usable, *UNUSABLE, [1.0, 2.0, 3.0], usable[1], usable[1]]
