@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 import time
@@ -10,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from growthwatch.errors import InvalidParameter
-from growthwatch.llm import periodic_runs
+from growthwatch.llm import periodic_runs, queries
 from growthwatch.llm.periodic_runs import RunRule, collapse_periodic_runs, find_periodic_runs, runs_in
 from tests.comparison import rows_of
 from tests.llm import brute_force
@@ -91,6 +92,19 @@ def test_collapsing_keeps_the_spacing_and_all_columns(spark):
     ]
 
 
+def test_the_summary_compares_repeats_exactly_and_takes_the_first_of_equals(spark, tmp_path):
+    def loop(name, period, length):
+        return [f"{name}{at % period}" for at in range(length)]
+
+    # Both of the first two repeat 4.000 times to three decimals.
+    texts = [loop("a", 1002, 4009) + loop("b", 1001, 4005), loop("a", 3, 12) + loop("b", 2, 8), []]
+    documents_of(spark, ["\n ".join(words) for words in texts]).write.parquet(str(tmp_path / "documents.parquet"))
+    longer, tied, empty = rows_of(queries.looping_texts(spark, str(tmp_path)))
+    digests = [hashlib.sha256(text).hexdigest() for text in (b"0,12,3\n12,8,2\n", b"a0 a1 a2 b0 b1", b"", b"")]
+    assert longer[:6] == (0, 2, 4009, 4005, 1001, 4000)
+    assert (tied, empty) == ((1, 2, 0, 12, 3, 4000, *digests[:2]), (2, 0, None, None, None, None, *digests[2:]))
+
+
 def test_an_empty_table_and_a_bad_rule(spark):
     assert find_periodic_runs(documents_of(spark, [])).collect() == []
     with pytest.raises(InvalidParameter):
