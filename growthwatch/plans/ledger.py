@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 from functools import reduce
 from operator import or_
 
@@ -112,6 +113,7 @@ def ledger_refresh(
     whole is loaded now, and a load that was stopped is finished. Returns what became of each month.
     """
     office, metrics = Office(spark, source, workspace), _money_metrics(metrics)
+    begun = datetime.now()
     ledger, given, companies = office.workspace.ledger, _given_rows(office, metrics), office.books["companies"]
     compared = stored(_compared_by_month(given, ledger.entries(metrics), companies))
     # The months are bounded by the calendar.
@@ -127,6 +129,8 @@ def ledger_refresh(
             is_reloaded |= of_metric & F.coalesce(month.isin(*map(str, listed)), F.lit(None in listed))
     if months:
         ledger.replace(_with_outcome(given.where(is_reloaded), companies), months)
+    for metric in metrics:
+        ledger.confirm(metric, begun)
     action = F.when(is_reloaded, "loaded").otherwise("kept").alias("action")
     return compared.select(*_MONTH, "rows_before", "row_count", action)
 
@@ -136,10 +140,10 @@ def ledger_cycle(
 ) -> DataFrame:
     """Run the purchase or the sales cycle from the ledger, opening only the files of the run's months.
 
-    Those are loaded first unless the ledger has them, and are otherwise taken as they were loaded.
+    Those are loaded first, unless they have been loaded or refreshed since the run time.
     """
     office, metrics = Office(spark, source, workspace), _money_metrics([metric])
     own = office.workspace
-    if own.ledger.documents(metric, run.period) is None:
+    if own.ledger.current_as_of(metric, run.period) < run.run_time or own.ledger.unfinished_months(metric, run.period):
         _load(office, metrics, run.period)
     return full_cycle(Office(spark, workspace_first(own, source), own.root.path), metric, run)

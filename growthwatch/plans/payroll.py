@@ -53,12 +53,12 @@ def payroll_load(
 def payroll_cycle(
     spark: SparkSession, source: Source, *, run: Run = DEFAULT_RUN, workspace: str | None = None
 ) -> DataFrame:
-    """Run the headcount cycle from the workspace's payroll, which is loaded first if there is none.
+    """Run the headcount cycle from the workspace's payroll, which is loaded first if it predates the run.
 
     Leavers are taken out bucket by bucket, and only each task's counts per company are shuffled.
     """
     office = Office(spark, source, workspace)
     stored = office.workspace
-    if not stored.payroll.exists():
+    if stored.payroll.delivered_at() < run.run_time:
         stored.payroll.replace(*office.books.open(*HEADCOUNT.measured_tables))
     return headcount_cycle(spark, workspace_first(stored, source), run=run, workspace=stored.root.path)

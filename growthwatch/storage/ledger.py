@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,15 +11,16 @@ from pyspark.sql import functions as F
 from growthwatch.errors import RunConflict
 from growthwatch.metrics import MONEY_METRICS, Metric
 from growthwatch.operators.joins import union_all
-from growthwatch.settings import Period
+from growthwatch.settings import Period, compact_time
 from growthwatch.sources.schemas import SCHEMAS
 from growthwatch.storage.folders import Folder
 
 LOADED = "loaded"
 LEDGER = {**SCHEMAS["sales_docs"], "outcome": "string", "metric": "string", "month_start": "date"}
 
-# Names the load that wrote a partition. A metric's own folder has it if all months were loaded.
+# The time of the load that wrote a partition. A metric's own folder has it if all months were loaded.
 _LOAD_NOTE = "_load"
+_CONFIRMATIONS = "_confirmed"
 
 
 def _month_folder(month: date | None) -> str:
@@ -42,7 +42,7 @@ class Ledger:
             partitions += [name] if listed is None else [f"{name}/{_month_folder(month)}" for month in listed]
             for half in self._halves.values():
                 (half / name).recover()
-        layout, load = ["usable", "metric", "month_start"], uuid.uuid4().hex
+        layout, load = ["usable", "metric", "month_start"], datetime.now().isoformat()
         with self._usable.staging() as staged:
             # Rebalancing gathers each month into few files, and still splits a heavy month over many tasks.
             rows = entries.withColumn("usable", F.col("outcome") == LOADED).hint("rebalance", *layout)
@@ -72,15 +72,27 @@ class Ledger:
         uneven = [name.rpartition("/")[2] for name in sorted(partitions) if len(self._loads(name)) > 1]
         return [None if name == _month_folder(None) else date.fromisoformat(name.partition("=")[2]) for name in uneven]
 
+    def confirm(self, metric: Metric, moment: datetime) -> None:
+        """Note that all the metric's months, loaded again or not, were as the books had them at that time."""
+        (self._usable / _CONFIRMATIONS / metric.name / compact_time(moment)).write_bytes(b"")
+
+    def current_as_of(self, metric: Metric, period: Period) -> datetime:
+        """The latest time at which each of a period's months is known to have been as in the books."""
+        name = f"metric={metric.name}"
+        of_all = [*self._loads(name), *(self._usable / _CONFIRMATIONS / metric.name).names()]
+        times = ([*of_all, *self._loads(f"{name}/{_month_folder(month)}")] for month in period.months())
+        newest = (max(map(datetime.fromisoformat, filter(None, own)), default=datetime.min) for own in times)
+        return min(newest, default=datetime.max)
+
     def documents(self, metric: Metric, period: Period | None) -> DataFrame | None:
-        """The metric's rows in a period's months as the books had them, or None unless all those were loaded.
+        """The metric's rows in a period's months, or in all; None unless they were all loaded after the period's end.
 
-        Rows that were set aside are among them, so any job gives what it would give on the books.
+        Rows that were set aside are among them, so any job gives what it would have given on the books.
         """
         if self.unfinished_months(metric, period) or len(self._loads(f"metric={metric.name}")) > 1:
             raise RunConflict(f"a load of the {metric.name} into {self._usable.path} was stopped; run it again")
-        has_months = period and len(self._partitions(self._usable, metric, period)) == len(period.months())
-        return self.entries([metric], period) if has_months or self.has_all_months(metric) else None
+        is_held = self.current_as_of(metric, period).date() > period.end if period else self.has_all_months(metric)
+        return self.entries([metric], period) if is_held else None
 
     def _loads(self, partition: str) -> set[str | None]:
         """The loads that wrote the two halves of a partition."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ from growthwatch.storage.scratch import scratch_tables
 PAYROLL_TABLES = {"employees": EMPLOYEE_KEY, "employee_leaves": list(SCHEMAS["employee_leaves"])}
 # By default Spark makes no use of buckets in a join that has further keys.
 _JOIN_WITHIN_BUCKETS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+_TIME_NOTE = "_delivered"
 
 
 class Payroll:
@@ -34,6 +36,11 @@ class Payroll:
     def exists(self) -> bool:
         return bool(self.folder.names())
 
+    def delivered_at(self) -> datetime:
+        """When it was last brought up to date; the earliest of times if never."""
+        names = self.folder.names()
+        return datetime.fromisoformat((self.folder / names[-1]).read_note(_TIME_NOTE)) if names else datetime.min
+
     def read(self, table: str) -> DataFrame:
         """One of the two tables. Later deliveries do not affect the result."""
         deliveries = self._in_force()
@@ -71,3 +78,4 @@ class Payroll:
         with (self.folder / f"{number:010d}-{delivery}").committing() as target:
             writes = [partial(buckets.write, rows, target / table) for table, rows in zip(PAYROLL_TABLES, tables)]
             run_together(target.spark, writes)
+            target.write_note(_TIME_NOTE, datetime.now().isoformat())

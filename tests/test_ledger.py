@@ -1,7 +1,8 @@
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -88,6 +89,19 @@ def test_months_that_were_never_loaded_are_not_taken_for_empty_ones(spark, make_
         assert rows_of(monthly_sales_totals(spark, [*ledger, books], period=period), "total") == [(5,), (7,)]
 
 
+def test_a_month_that_was_still_open_when_it_was_loaded_counts_only_after_a_refresh(spark, make_books, workspace):
+    books = make_books(companies=COMPANIES, sales_docs=SALES_ROWS)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("growthwatch.storage.ledger.datetime", SimpleNamespace(now=lambda: datetime(2026, 2, 28, 23)))
+        ledger_load(spark, books, workspace=workspace)
+    ledger = Workspace(spark, workspace).ledger
+    assert ledger.documents(SALES, Period.of_months(JANUARY)).count() == 1
+    assert ledger.documents(SALES, Period.of_months(FEBRUARY)) is None
+    ledger_refresh(spark, books, workspace=workspace)
+    without_sales = make_books(companies=COMPANIES, sales_docs=None)
+    assert rows_of(ledger_cycle(spark, without_sales, workspace=workspace), "current_total") == [(7,)]
+
+
 def test_a_refresh_rewrites_only_the_months_that_differ_and_equals_a_new_load(spark, make_books, workspace, tmp_path):
     months = Period.parse("2025-01..2025-05").months()
     rows = [*(document(1, 5, month) for month in months[:3]), document(2, 5, months[3]), document(1, 5, None)]
@@ -107,7 +121,7 @@ def test_a_refresh_rewrites_only_the_months_that_differ_and_equals_a_new_load(sp
     written = fingerprint(workspace)
     assert rows_of(refreshed) == rows_of(anew) and untouched.items() <= written.items()
     assert set(rows_of(ledger_refresh(spark, books, workspace=workspace), "action")) == {("kept",)}
-    assert fingerprint(workspace) == written
+    assert {path.parts[-3] for path, _ in fingerprint(workspace).items() ^ written.items()} == {"_confirmed"}
 
 
 def test_no_job_reads_a_month_that_is_half_replaced_until_a_refresh_has_finished_it(spark, make_books, workspace):
@@ -116,7 +130,7 @@ def test_no_job_reads_a_month_that_is_half_replaced_until_a_refresh_has_finished
     with killed_after(1, "copy .*/tables/ledger/metric=sales/month_start="):
         ledger_load(spark, books, metrics=[SALES], months=Period.parse("2026-02"), workspace=workspace)
     with pytest.raises(RunConflict, match="was stopped"):
-        ledger_cycle(spark, books, workspace=workspace)
+        monthly_sales_totals(spark, [f"workspace:{workspace}", books])
     report = ledger_refresh(spark, books, workspace=workspace)
     assert rows_of(report.where("action = 'loaded'"), "month_start") == [(FEBRUARY,)]
     assert rows_of(ledger_cycle(spark, books, workspace=workspace), "current_total") == [(7,)]

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from growthwatch.plans.payroll import payroll_cycle, payroll_load
 from growthwatch.plans.reports import active_headcount
 from growthwatch.plans.trends import headcount_timeline
 from growthwatch.plans.trends_sql import HEADCOUNT_TIMELINE
-from growthwatch.settings import DEFAULT_RUN, Delivery
+from growthwatch.settings import DEFAULT_RUN, Delivery, Run
 from growthwatch.sources.books import Books
 from growthwatch.storage.workspace import Workspace
 from tests.builders import company, leave, staff
@@ -90,10 +91,12 @@ def test_finding_what_an_increment_adds_shuffles_no_stored_row(spark, books, inc
         assert "Exchange" not in plan.steps_before_join("/tables/payroll/")
 
 
-def test_a_cycle_takes_a_payroll_that_is_there_as_it_is(spark, books, make_books, workspace):
+def test_a_cycle_loads_the_payroll_only_if_it_is_older_than_the_run(spark, books, make_books, workspace):
     payroll_load(spark, books, workspace=workspace)
     without_staff = make_books(companies=[company(2, "T2")], employees=None, employee_leaves=None)
     assert rows_of(payroll_cycle(spark, without_staff, workspace=workspace), "current_total") == [(2,)]
+    grown, later = make_books(companies=[company(2, "T2")], employees=staff(2, 5)), Run(datetime.now())
+    assert rows_of(payroll_cycle(spark, grown, run=later, workspace=workspace), "current_total") == [(5,)]
 
 
 def test_another_session_gets_the_same_from_the_payroll_as_from_the_books(spark, awkward_books, workspace):

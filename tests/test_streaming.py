@@ -23,6 +23,7 @@ from growthwatch.streaming.tables import daily_sales
 from tests.awkward_books import awkward_tables
 from tests.builders import company, document, leave, snapshot, staff, write_table
 from tests.comparison import JOBS, STATEMENTS, assert_matches_sql, rows_of
+from tests.object_store import killed_after
 
 FEEDS = {
     "stream_monthly_purchases": ["purchase_docs"],
@@ -217,3 +218,10 @@ def test_a_single_file_is_taken_in_the_chosen_number_of_batches(spark, sample_bo
     assert list(stream.glob("checkpoint/state/**/*.changelog"))
     assert [spark.conf.get(key, None) for key in STATE_SETTINGS] == [None] * len(STATE_SETTINGS)
     assert spark.streams.active == []
+
+
+def test_a_copy_of_which_only_some_files_arrived_is_completed(spark, awkward_books, workspace):
+    with killed_after(3, "copy .*/feeds/"):
+        totals.stream_monthly_purchases(spark, awkward_books, workspace=workspace)
+    resumed = totals.stream_monthly_purchases(spark, awkward_books, workspace=workspace)
+    assert_matches_sql(resumed, awkward_books, STATEMENTS["stream_monthly_purchases"])
