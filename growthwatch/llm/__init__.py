@@ -1,6 +1,6 @@
 """Operators that turn a text corpus into training data for language models.
 
-They read `doc_id` and `text`, or `vec_id` and `embedding`, and share these rules:
+They read `doc_id` and `text`, `page_id` and `html`, or `vec_id` and `embedding`, and share these rules:
 
 - A row without an id takes no part.
 - A null text counts as an empty one, and texts are processed whole, however long.
