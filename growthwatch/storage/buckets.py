@@ -49,7 +49,8 @@ class Buckets:
         setting = "spark.sql.shuffle.partitions"
         # Spark's default of 200 would give one machine hundreds of tiny files.
         is_left_unset = is_local(spark) and spark.conf.get(setting, None) is None
-        return cls(keys, spark.sparkContext.defaultParallelism if is_left_unset else int(spark.conf.get(setting)))
+        count = spark.sparkContext.defaultParallelism if is_left_unset else int(spark.conf.get(setting))
+        return cls(keys, min(count, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))))
 
     @classmethod
     def of(cls, folder: Folder, keys: Sequence[str]) -> Buckets | None:
