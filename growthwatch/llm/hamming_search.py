@@ -13,7 +13,7 @@ with its k-th best so far, and only codes that beat it leave a task.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import cache, partial
 
@@ -27,6 +27,7 @@ from growthwatch.llm.arrays import (
     bounded_slices,
     flat_bytes,
     flat_values,
+    list_array,
     offsets_of,
     places_in_runs,
     ranges,
@@ -47,6 +48,7 @@ PROBES_AT_A_TIME = 1 << 18
 _NO_ROW = (1 << 32) - 1
 _NO_ID = (1 << 63) - 1
 _CELL = ["width", "cell"]
+_POSTINGS = "width int, cell bigint, vec_id bigint, ids array<bigint>, codes binary"
 _FOUND = pa.schema(dict.fromkeys(["query_id", "vec_id", "score"], pa.int64()))
 
 
@@ -158,7 +160,9 @@ def _keep_best(best: np.ndarray, askers: np.ndarray, entries: np.ndarray) -> Non
 
 
 def _search(shard: pa.Table, block: pa.Table, layouts: Mapping[int, Layout], radii: range, k: int) -> pa.Table:
-    cell = _Cell(_codes(shard), layouts[shard["width"][0].as_py()], shard["cell"][0].as_py())
+    posted, _ = flat_values(shard["ids"].combine_chunks())
+    by_id, codes = posted.argsort(), flat_bytes(shard["codes"].combine_chunks())[0].reshape(len(posted), -1)
+    cell = _Cell(codes[by_id], layouts[shard["width"][0].as_py()], shard["cell"][0].as_py())
     # Copies of a query are answered once.
     distinct = block["code"].combine_chunks().dictionary_encode()
     queries, asked_by = _codes(pa.table({"code": distinct.dictionary})), distinct.indices.to_numpy()
@@ -167,23 +171,41 @@ def _search(shard: pa.Table, block: pa.Table, layouts: Mapping[int, Layout], rad
     np.maximum.at(reaches, asked_by, kth_distances)
     distances, found = (matrix[asked_by] for matrix in cell.nearest(queries, k, reaches, radii))
     askers, places = np.nonzero(found != _NO_ROW)
-    ids, distances = shard["vec_id"].to_numpy()[found[askers, places]], distances[askers, places]
+    ids, distances = posted[by_id[found[askers, places]]], distances[askers, places]
     neighbours = pa.table({"query_id": block["vec_id"].take(askers), "vec_id": ids, "score": distances})
     return neighbours.filter(distances < kth_distances[askers] + (ids <= kth_ids[askers]))
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches put together into ones of about a cell's size."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= SHARD_ROWS:
+            yield pa.concat_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def _by_width(batches: Iterator[pa.RecordBatch], layouts: Mapping[int, Layout]) -> Iterator[tuple]:
     """The rows of each width that has a layout, with their codes and that layout."""
-    for batch in (batch.sort_by("width") for batch in batches):
+    for batch in (batch.sort_by("width") for batch in _gathered(batches)):
         for width, rows in runs_of(batch["width"].to_numpy()):
             if width in layouts:
                 yield batch[rows], _codes(batch[rows]), layouts[width]
 
 
-def _post(batches: Iterator[pa.RecordBatch], layouts: Mapping[int, Layout]) -> Iterator[pa.RecordBatch]:
+def _post(batches: Iterator[pa.RecordBatch], layouts: Mapping[int, Layout], most: int) -> Iterator[pa.RecordBatch]:
+    """Each code in its cell of every table. Up to so many share a row, which makes them cheap to send in each round."""
     for rows, codes, layout in _by_width(batches, layouts):
         for segment in range(layout.segments):
-            yield rows.append_column("cell", pa.array(layout.cells(codes, segment)))
+            order = sort_order(cells := layout.cells(codes, segment))
+            starts = np.flatnonzero(places_in_runs(starts_run(cells[order])) % most == 0)
+            ids, edges = rows["vec_id"].to_numpy()[order], np.append(starts, len(order))
+            place = {"width": rows["width"][: len(starts)], "cell": cells[order[starts]], "vec_id": ids[starts]}
+            packed = binary_array(codes[order].ravel(), edges * codes.shape[1])
+            yield pa.record_batch({**place, "ids": list_array(ids, edges), "codes": packed})
 
 
 def _route(batches: Iterator[pa.RecordBatch], layouts: Mapping[int, Layout], radii: range) -> Iterator[pa.RecordBatch]:
@@ -199,10 +221,6 @@ def _route(batches: Iterator[pa.RecordBatch], layouts: Mapping[int, Layout], rad
                     yield queries.take(going[part].repeat(len(flips))).append_column("cell", visited)
 
 
-def _with_cells(rows: DataFrame, assign: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
-    return map_batches(rows, assign, f"{rows.schema.toDDL()}, cell bigint")
-
-
 def _with_kth_best(queries: DataFrame, best: DataFrame, k: int) -> DataFrame:
     """Add the `kth_distance` and `kth_id` to beat. Every code beats those of a query that has fewer than `k` so far."""
     kth = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score", "vec_id AS kth_id")
@@ -216,15 +234,18 @@ def _with_kth_best(queries: DataFrame, best: DataFrame, k: int) -> DataFrame:
 def _search_in_rounds(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     # There is one layout for each length of code.
     layouts = {width: Layout.of(width, count) for width, count in rows.groupBy("width").count().collect()}
-    postings = stored(_with_cells(rows, partial(_post, layouts=layouts)))
-    # A cell into which similar codes crowd is cut into parts by their ids.
-    cells = stored(postings.groupBy(*_CELL).agg(F.ceil(F.count("*") / (2 * SHARD_ROWS)).alias("parts")))
+    postings = stored(map_batches(rows, partial(_post, layouts=layouts, most=shard_count(SHARD_ROWS, 64)), _POSTINGS))
+    # A cell into which similar codes crowd is cut into parts.
+    cells = stored(postings.groupBy(*_CELL).agg(F.ceil(F.sum(F.size("ids")) / (2 * SHARD_ROWS)).alias("parts")))
     shards = lookup(postings, cells, _CELL, "inner").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
 
     best = queries.selectExpr("vec_id AS query_id", "0 AS rank", "vec_id", "0L AS score").where(F.lit(False))
-    asking, radii = _with_kth_best(queries, best, k), range(2)
+    # Where a radius of 1 reaches every cell already, the next costs no further visit.
+    is_small = all(layout.cell_bits == 1 for layout in layouts.values())
+    asking, radii = _with_kth_best(queries, best, k), range(3 if is_small else 2)
     while radii:
-        routed = _with_cells(asking, partial(_route, layouts=layouts, radii=radii))
+        route = partial(_route, layouts=layouts, radii=radii)
+        routed = map_batches(asking, route, f"{asking.schema.toDDL()}, cell bigint")
         visits = lookup(routed, cells, _CELL, "inner").withColumn("part", F.explode(F.expr("sequence(0L, parts - 1)")))
         # One more is searched for, because it may be the query itself.
         search = partial(_search, layouts=layouts, radii=radii, k=k + 1)
