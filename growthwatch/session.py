@@ -21,11 +21,15 @@ SESSION_SETTINGS = {
     # Recording the Python call site of every column expression doubles the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# This warns, with a stack trace, whenever a path is a pattern, as that of a table with several versions is.
+_NOISY_LOGGER = "org.apache.spark.sql.execution.streaming.sinks.FileStreamSink"
 
 
 def build_session(name: str = "growthwatch", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. The master and the cluster's size come from `spark-submit` or `settings`."""
-    return SparkSession.builder.appName(name).config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark._jvm.org.apache.logging.log4j.core.config.Configurator.setLevel(_NOISY_LOGGER, "ERROR")
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

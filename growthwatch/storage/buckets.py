@@ -67,7 +67,8 @@ class Buckets:
 
     def read(self, folder: Folder, children: Sequence[str], schema: Schema) -> DataFrame:
         """The rows of one or more folders within this one, all written in these buckets, as one table."""
-        location = f"{folder.uri}/{{{','.join(children)}}}".replace("\\", "\\\\").replace("'", "\\'")
+        pattern = children[0] if len(children) == 1 else f"{{{','.join(children)}}}"
+        location = f"{folder.uri}/{pattern}".replace("\\", "\\\\").replace("'", "\\'")
         layout = f"CLUSTERED BY ({', '.join(self.keys)}) INTO {self.count} BUCKETS"
         with _table_name(folder.spark) as name:
             folder.spark.sql(f"CREATE TABLE {name} ({ddl(schema)}) USING parquet {layout} LOCATION '{location}'")
