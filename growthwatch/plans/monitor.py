@@ -63,7 +63,7 @@ class Monitor:
         """
         save = Save(save)
         self.check_inputs(save)
-        self.evaluate()
+        self.evaluate(save)
         spark = self.office.spark
         with beside(spark, self.write_audit_log), beside(spark, self.hand_off) as wait_for_hand_off:
             self.save(save, wait_for_hand_off)
@@ -88,8 +88,14 @@ class Monitor:
         """What this run has stored in one of the workspace's tables."""
         return table.read_run(self.metric.name, self.run.run_id)
 
-    def evaluate(self) -> None:
-        """Compare the current totals with the snapshots written before the run."""
+    def evaluate(self, save: Save = Save.NONE) -> None:
+        """Compare the current totals with the snapshots written before the run.
+
+        A run that will save needs the baselines again then, so it stores them first if they are costly to find.
+        """
+        needs_them_twice = save is not Save.NONE and not self._has_stored(self.workspace.evaluations)
+        if needs_them_twice and self.office.has_backlog(self.metric, self.run.run_time):
+            self.office.store_baselines(self.metric, self.run.run_time)
         self.workspace.evaluations.add_run(
             self.metric.name, self.run.run_id, self._settings, lambda: self.office.evaluation([self.metric], self.run)
         )
@@ -183,6 +189,6 @@ def execute_together(
     for monitor in monitors:
         monitor.check_inputs(save)
     if meanwhile:
-        run_together(office.spark, [meanwhile, *(monitor.evaluate for monitor in monitors)])
+        run_together(office.spark, [meanwhile, *(partial(monitor.evaluate, save) for monitor in monitors)])
     run_together(office.spark, [partial(monitor.execute, save) for monitor in monitors])
     return monitors

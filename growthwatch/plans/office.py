@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,9 @@ from growthwatch.settings import Run
 from growthwatch.sources.books import Books, Source
 from growthwatch.storage.workspace import Workspace
 
+# Below this size, going through a history twice takes less time than the extra jobs that would avoid it.
+LONG_HISTORY_BYTES = 16 << 20
+
 
 class Office:
     """The books together with the workspace.
@@ -92,6 +95,18 @@ class Office:
             snapshots = self.history([metric])
             self.workspace.history.add_run(metric.name, IMPORTED_RUN, {}, lambda: snapshots)
 
+    def has_backlog(self, metric: Metric, before: datetime) -> bool:
+        """Whether finding the metric's baselines takes a pass over a long history, or over one in a database."""
+        if self.with_own_history([metric]):
+            return self.workspace.baselines.backlog(metric.name, before) > LONG_HISTORY_BYTES
+        files = self.books.files_of(metric.snapshot_table)
+        return files.size() > LONG_HISTORY_BYTES if files else self.books.in_database(metric.snapshot_table)
+
+    def store_baselines(self, metric: Metric, before: datetime) -> None:
+        """Take the metric's history over, and store the baselines that a run at this time compares with."""
+        self.import_history(metric)
+        self.workspace.baselines.roll_forward(metric.name, before - timedelta.resolution)
+
     def evaluation(self, metrics: Sequence[Metric], run: Run, *attributes: str) -> DataFrame:
         """The listed companies' totals compared with their baselines, with any further company columns named."""
         tables = [table for metric in metrics for table in (metric.snapshot_table, *metric.measured_tables)]

@@ -35,6 +35,7 @@ _METRIC_OF = {metric.document_table: metric for metric in MONEY_METRICS}
 class _Table(NamedTuple):
     rows: DataFrame
     files: Folder | None
+    in_database: bool = False
 
 
 def _locations(source: Source) -> list[Location]:
@@ -83,6 +84,9 @@ class Books:
         """The table's Parquet file or folder, or None if it comes from elsewhere."""
         return self._open([table], period)[0].files
 
+    def in_database(self, table: str) -> bool:
+        return self._open([table], None)[0].in_database
+
     def _open(self, tables: Sequence[str], period: Period | None) -> list[_Table]:
         keys = [(table, period if self._reads_by_period and table in _METRIC_OF else None) for table in tables]
         unopened = [key for key in dict.fromkeys(keys) if key not in self._opened]
@@ -104,7 +108,7 @@ class Books:
                 files = Folder(self.spark, location) / f"{table}.parquet"
                 rows = self._in_files(files, table)
             if rows is not None:
-                return _Table(checked(table, rows), files)
+                return _Table(checked(table, rows), files, isinstance(location, Database))
         if table in OPTIONAL_TABLES:
             return _Table(empty_table(self.spark, SCHEMAS[table]), None)
         raise MissingInput(f"the source has no table {table}" + (f" that covers {period}" if period else ""))

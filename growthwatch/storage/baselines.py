@@ -55,6 +55,10 @@ def _combined(spans: DataFrame, *by: Column) -> DataFrame:
     )
 
 
+def _uncovered(revisions: _Revisions, version: _Version | None) -> list[str]:
+    return [run_id for run_id in revisions if not version or run_id not in version.revisions]
+
+
 class BaselineTable:
     """Numbered versions of each metric's spans, under `metric=<name>`."""
 
@@ -83,6 +87,12 @@ class BaselineTable:
             "snapshot_count",
         )
 
+    def backlog(self, metric: str, before: datetime) -> int:
+        """The bytes of history that `read` would have to go through, because no version covers them."""
+        revisions = self.history.revisions(metric)
+        version = self._starting_point(metric, revisions, before - timedelta.resolution)
+        return sum(self.history.size(metric, run_id) for run_id in _uncovered(revisions, version))
+
     def roll_forward(self, metric: str, through: datetime) -> None:
         """Store a version that covers every run and serves all runs after a time, unless there is one."""
         newest = next(self._versions(metric), None)
@@ -122,6 +132,5 @@ class BaselineTable:
 
     def _spans(self, metric: str, revisions: _Revisions, version: _Version | None) -> DataFrame:
         """The version's spans, and one for each snapshot of the runs that it does not cover."""
-        uncovered = [run_id for run_id in revisions if not version or run_id not in version.revisions]
-        spans = _as_spans(self.history.read_runs(metric, uncovered))
+        spans = _as_spans(self.history.read_runs(metric, _uncovered(revisions, version)))
         return version.folder.read(_SPANS).union(spans) if version else spans

@@ -56,6 +56,11 @@ class HistoryTable(RunTable):
     def revisions(self, metric: str) -> dict[str, str | None]:
         return {run_id: self.revision(metric, run_id) for run_id in self.run_ids(metric)}
 
+    def size(self, metric: str, run_id: str) -> int:
+        """The bytes in the run's files, be they its own or pinned."""
+        pin = self.pin_of(metric) if run_id == IMPORTED_RUN else None
+        return pin.size if pin else self.location(metric, run_id).size()
+
     def read_runs(self, metric: str, run_ids: Iterable[str]) -> DataFrame:
         run_ids = list(run_ids)
         if IMPORTED_RUN not in run_ids or not (pin := self.pin_of(metric)):

@@ -47,6 +47,11 @@ class Pin:
     def note(self) -> str:
         return json.dumps(asdict(self))
 
+    @property
+    def size(self) -> int:
+        """The bytes in the pinned files."""
+        return sum(size for size, _ in self.files.values())
+
     def read(self, spark: SparkSession, elsewhere: DataFrame | None = None) -> DataFrame:
         """The pinned rows, and none that the table has gained since.
 
