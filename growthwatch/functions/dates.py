@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date, datetime
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,6 +53,18 @@ def dated_in(period: Period | None) -> Column:
     return doc_date.between(period.start, period.end) if period else doc_date.isNotNull()
 
 
+def dated_around(months: Collection[date | None], max_ranges: int = 32) -> Column:
+    """A filter that a scan can apply, and that keeps all documents of these months; None stands for undated ones.
+
+    It compares the date with a few ranges, and lets the shortest gaps between the months through if it must.
+    """
+    dated, doc_date = sorted(filter(None, months)), F.col("doc_date")
+    widest_gaps = sorted(range(1, len(dated)), key=lambda at: dated[at - 1] - dated[at])[: max_ranges - 1]
+    ends = [(dated[start], dated[end - 1]) for start, end in pairwise(sorted({0, *widest_gaps, len(dated)}))]
+    ranges = [doc_date.between(F.lit(str(first)).cast("date"), F.last_day(F.lit(str(last)))) for first, last in ends]
+    return reduce(or_, ranges, doc_date.isNull() if None in months else F.lit(False))
+
+
 def month_total_name(month: date) -> str:
     """The name of a report column that holds this month's total, such as `january_total`."""
     return f"{MONTH_NAMES[month.month - 1]}_total"

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from growthwatch.concurrency import run_together
 from growthwatch.errors import InvalidParameter
-from growthwatch.functions.dates import dated_in, month_of
+from growthwatch.functions.dates import dated_around, dated_in, month_of
 from growthwatch.functions.money import WIDE_MONEY, money_sum
 from growthwatch.metrics import MONEY_METRICS, SALES, Metric
 from growthwatch.operators.checksums import checksum
@@ -22,13 +24,12 @@ from growthwatch.plans.office import Office
 from growthwatch.settings import DEFAULT_RUN, Period, Run
 from growthwatch.sources.books import Source, workspace_first
 from growthwatch.sources.schemas import SCHEMAS, empty_table
-from growthwatch.storage.ledger import LOADED
+from growthwatch.storage.ledger import LOADED, UNKNOWN_COMPANY, MonthTally
 from growthwatch.storage.scratch import stored
 
-UNKNOWN_COMPANY = "unknown_company"
-
 _DOCUMENT = SCHEMAS["sales_docs"]
 _MONTH = ["metric", "month_start"]
+_TALLY = "struct<metric string, month_start date, rows bigint, checksum decimal(38), listed_checksum decimal(38)>"
 
 
 def _money_metrics(metrics: Sequence[Metric]) -> list[Metric]:
@@ -82,17 +83,18 @@ def ledger_load(
     )
 
 
-def _compared_by_month(given: DataFrame, held: DataFrame, companies: DataFrame) -> DataFrame:
+def _compared_by_month(given: DataFrame, held: Sequence[MonthTally], companies: DataFrame) -> DataFrame:
     """Each month's `rows_before` in the ledger and `row_count` in the books, and whether it `is_same` in both.
 
-    Both sides are summed up per company before anything is joined, so no document is shuffled.
+    The books are summed up per company before anything is joined, so no document is shuffled.
     """
     sums = [F.count("*").alias("rows"), checksum(*_DOCUMENT).alias("checksum")]
     in_books = flag_matches(given.groupBy(*_MONTH, "company_id").agg(*sums), companies, ["company_id"], "is_listed")
-    in_ledger = held.groupBy(*_MONTH, (F.col("outcome") != UNKNOWN_COMPANY).alias("is_listed")).agg(*sums)
-    sign, signed = F.col("sign"), F.col("sign") * F.col("checksum")
-    # The second sum notices a company that has come onto the list or left it.
-    differences = [F.sum(signed), F.sum(F.when(F.col("is_listed"), signed).otherwise(0)), F.sum(sign * F.col("rows"))]
+    # The second checksum notices a company that has come onto the list or left it.
+    in_books = in_books.withColumn("listed_checksum", F.when(F.col("is_listed"), F.col("checksum")).otherwise(0))
+    tallies = F.from_json(F.lit(json.dumps([tally._asdict() for tally in held])), f"array<{_TALLY}>")
+    in_ledger, sign = given.sparkSession.range(1, numPartitions=1).select(F.inline(tallies)), F.col("sign")
+    differences = [F.sum(sign * F.col(name)) for name in ("rows", "checksum", "listed_checksum")]
     return (
         union_all([in_books.withColumn("sign", F.lit(1)), in_ledger.withColumn("sign", F.lit(-1))])
         .groupBy(*_MONTH)
@@ -109,13 +111,15 @@ def ledger_refresh(
 ) -> DataFrame:
     """Make the ledger equal to the books by loading again only the months that late bookings or corrections changed.
 
-    Months are compared by checksum, in one scan of each side. A metric that has never been loaded
-    whole is loaded now, and a load that was stopped is finished. Returns what became of each month.
+    Months are compared by checksum, in one scan of the books. The ledger keeps its own checksums, so
+    a stored month is read only once after each load. A metric that has never been loaded whole is
+    loaded now, and a load that was stopped is finished. Returns what became of each month.
     """
     office, metrics = Office(spark, source, workspace), _money_metrics(metrics)
     begun = datetime.now()
     ledger, given, companies = office.workspace.ledger, _given_rows(office, metrics), office.books["companies"]
-    compared = stored(_compared_by_month(given, ledger.entries(metrics), companies))
+    tallies = run_together(spark, [partial(ledger.tallies, metric) for metric in metrics])
+    compared = stored(_compared_by_month(given, [tally for own in tallies for tally in own if tally.rows], companies))
     # The months are bounded by the calendar.
     differing, months, is_reloaded = compared.where(~F.col("is_same")).collect(), {}, F.lit(False)
     for metric in metrics:
@@ -128,9 +132,11 @@ def ledger_refresh(
             months[metric] = listed
             is_reloaded |= of_metric & F.coalesce(month.isin(*map(str, listed)), F.lit(None in listed))
     if months:
-        ledger.replace(_with_outcome(given.where(is_reloaded), companies), months)
-    for metric in metrics:
-        ledger.confirm(metric, begun)
+        dates = {metric: dated_around(listed) if listed else F.lit(True) for metric, listed in months.items()}
+        narrowed = union_all(_given_rows(office, [metric]).where(dates[metric]) for metric in months)
+        ledger.replace(_with_outcome(narrowed.where(is_reloaded), companies), months)
+    for metric, own in zip(metrics, tallies):
+        ledger.confirm(metric, begun, own)
     action = F.when(is_reloaded, "loaded").otherwise("kept").alias("action")
     return compared.select(*_MONTH, "rows_before", "row_count", action)
 

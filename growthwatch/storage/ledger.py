@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthwatch.errors import RunConflict
 from growthwatch.metrics import MONEY_METRICS, Metric
+from growthwatch.operators.checksums import checksum
 from growthwatch.operators.joins import union_all
 from growthwatch.settings import Period, compact_time
 from growthwatch.sources.schemas import SCHEMAS
 from growthwatch.storage.folders import Folder
 
-LOADED = "loaded"
+LOADED, UNKNOWN_COMPANY = "loaded", "unknown_company"
 LEDGER = {**SCHEMAS["sales_docs"], "outcome": "string", "metric": "string", "month_start": "date"}
 
 # The time of the load that wrote a partition. A metric's own folder has it if all months were loaded.
@@ -23,10 +26,25 @@ _LOAD_NOTE = "_load"
 _CONFIRMATIONS = "_confirmed"
 
 
-def _month_folder(month: date | None) -> str:
+class MonthTally(NamedTuple):
+    """What a month held after some `loads`. The second checksum covers only the documents of listed companies."""
+
+    metric: str
+    month_start: str | None
+    loads: list[str]
+    rows: int = 0
+    checksum: int = 0
+    listed_checksum: int = 0
+
+
+def _month_folder(month: date | str | None) -> str:
     return f"month_start={month or '__HIVE_DEFAULT_PARTITION__'}"
 
 
+def _month_in(partition: str) -> str | None:
+    return None if partition.endswith(_month_folder(None)) else partition.rpartition("=")[2]
+
+
 class Ledger:
     """Two folders partitioned alike: the usable rows, and those that were set aside with another `outcome`."""
 
@@ -72,9 +90,32 @@ class Ledger:
         uneven = [name.rpartition("/")[2] for name in sorted(partitions) if len(self._loads(name)) > 1]
         return [None if name == _month_folder(None) else date.fromisoformat(name.partition("=")[2]) for name in uneven]
 
-    def confirm(self, metric: Metric, moment: datetime) -> None:
-        """Note that all the metric's months, loaded again or not, were as the books had them at that time."""
-        (self._usable / _CONFIRMATIONS / metric.name / compact_time(moment)).write_bytes(b"")
+    def tallies(self, metric: Metric) -> list[MonthTally]:
+        """One for each stored month. Only months that were loaded since their tally was last noted are read."""
+        partitions = {half: self._partitions(half, metric, None) for half in self._halves.values()}
+        of_all, noted = self._loads(f"metric={metric.name}"), self._noted_tallies(metric)
+        known, unknown = [], {}
+        for name in sorted(set().union(*partitions.values())):
+            month, loads = _month_in(name), sorted(map(str, [*of_all, *self._loads(name)]))
+            if month in noted and noted[month].loads == loads:
+                known.append(noted[month])
+            else:
+                unknown[month] = MonthTally(metric.name, month, loads)
+        unread = [half.read(LEDGER, [n for n in names if _month_in(n) in unknown]) for half, names in partitions.items()]
+        by_outcome = union_all(unread).groupBy(F.col("month_start").cast("string").alias("month"), "outcome")
+        sums = by_outcome.agg(F.count("*").alias("rows"), checksum(*SCHEMAS["sales_docs"]).alias("checksum"))
+        of_listed = F.when(F.col("outcome") != UNKNOWN_COMPANY, F.col("checksum")).otherwise(0)
+        # The months are bounded by the calendar.
+        for month, *figures in sums.groupBy("month").agg(F.sum("rows"), F.sum("checksum"), F.sum(of_listed)).collect():
+            unknown[month] = MonthTally(metric.name, month, unknown[month].loads, *map(int, figures))
+        return [*known, *unknown.values()]
+
+    def confirm(self, metric: Metric, moment: datetime, tallies: Sequence[MonthTally]) -> None:
+        """Note that all the metric's months, loaded again or not, were as the books had them at that time.
+
+        The tallies are kept with the note, and each serves until its month is loaded again.
+        """
+        (self._usable / _CONFIRMATIONS / metric.name).write_note(compact_time(moment), json.dumps(tallies))
 
     def current_as_of(self, metric: Metric, period: Period) -> datetime:
         """The latest time at which each of a period's months is known to have been as in the books."""
@@ -94,6 +135,15 @@ class Ledger:
         is_held = self.current_as_of(metric, period).date() > period.end if period else self.has_all_months(metric)
         return self.entries([metric], period) if is_held else None
 
+    def _noted_tallies(self, metric: Metric) -> dict[str | None, MonthTally]:
+        """Those of the latest confirmation, by month; none if a kill has cut it short."""
+        notes = self._usable / _CONFIRMATIONS / metric.name
+        try:
+            noted = json.loads(notes.read_note(names[-1])) if (names := notes.names()) else []
+        except json.JSONDecodeError:
+            return {}
+        return {tally.month_start: tally for tally in map(MonthTally._make, noted)}
+
     def _loads(self, partition: str) -> set[str | None]:
         """The loads that wrote the two halves of a partition."""
         folders = [half / partition for half in self._halves.values()]

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from growthwatch.errors import MissingInput, RunConflict
+from growthwatch.functions.dates import dated_around
 from growthwatch.metrics import SALES
 from growthwatch.plans.ledger import ledger_cycle, ledger_load, ledger_refresh
 from growthwatch.plans.office import Office
@@ -15,6 +16,8 @@ from growthwatch.plans.reports import monthly_sales_totals
 from growthwatch.settings import DEFAULT_RUN, Period
 from growthwatch.sources.books import Books
 from growthwatch.sources.schemas import SCHEMAS
+from growthwatch.storage.folders import Folder
+from growthwatch.storage.ledger import Ledger
 from growthwatch.storage.workspace import Workspace
 from tests.builders import company, document
 from tests.comparison import JOBS, STATEMENTS, assert_matches_sql, rows_of, sql_rows
@@ -124,6 +127,55 @@ def test_a_refresh_rewrites_only_the_months_that_differ_and_equals_a_new_load(sp
     assert {path.parts[-3] for path, _ in fingerprint(workspace).items() ^ written.items()} == {"_confirmed"}
 
 
+def test_a_refresh_reads_a_stored_month_once_after_each_load(spark, make_books, workspace, monkeypatch):
+    books = make_books(companies=COMPANIES, sales_docs=SALES_ROWS[:3])
+    opened, read = set(), Folder.read
+
+    def noting(folder, schema, children=None):
+        opened.update(date.fromisoformat(child[-10:]) for child in children or [])
+        return read(folder, schema, children)
+
+    def read_and_loaded():
+        opened.clear()
+        report = ledger_refresh(spark, books, metrics=[SALES], workspace=workspace)
+        return opened, {row.month_start for row in report.collect() if row.action == "loaded"}
+
+    monkeypatch.setattr(Folder, "read", noting)
+    ledger_load(spark, books, workspace=workspace)
+    assert read_and_loaded() == ({JANUARY, FEBRUARY}, set())
+    assert read_and_loaded() == (set(), set())
+    other_books = make_books(companies=COMPANIES, sales_docs=[document(1, 8), document(1, None)])
+    ledger_load(spark, other_books, months=Period.of_months(FEBRUARY), workspace=workspace)
+    assert read_and_loaded() == ({FEBRUARY}, {FEBRUARY})
+    assert read_and_loaded() == ({FEBRUARY}, set())
+    # Made up for the test: a confirmation that a kill has cut short.
+    Path(workspace, "tables/ledger/_confirmed/sales", f"{datetime.now():%Y%m%dT%H%M%S.%f}").write_text('[["sal')
+    assert read_and_loaded() == ({JANUARY, FEBRUARY}, set())
+
+
+def test_the_dates_of_the_changed_months_reach_the_scan_of_the_books(spark, make_books, workspace, monkeypatch):
+    ledger_load(spark, make_books(companies=COMPANIES, sales_docs=SALES_ROWS[1:]), workspace=workspace)
+    plans = []
+    monkeypatch.setattr(Ledger, "replace", lambda ledger, entries, months: plans.append(ExecutedPlan(entries)))
+    ledger_refresh(spark, make_books(companies=COMPANIES, sales_docs=SALES_ROWS), workspace=workspace)
+    ((scan,),) = (plan.scans("_docs") for plan in plans)
+    pushed = scan.metadata().apply("PushedFilters")
+    assert "GreaterThanOrEqual(doc_date,2026-01-01)" in pushed and "LessThanOrEqual(doc_date,2026-01-31)" in pushed
+
+
+def test_a_filter_with_too_few_ranges_lets_the_shortest_gaps_through(spark):
+    days = ["2016-01-31", "2020-06-01", "2026-01-01", "2026-02-14", "2026-03-31", "9999-12-31", None]
+    rows = spark.createDataFrame([(day,) for day in days], "day string").selectExpr("day", "date(day) AS doc_date")
+    months = [date(2026, 3, 1), date(9999, 12, 1), date(2016, 1, 1), JANUARY]
+
+    def left_out(*arguments):
+        return set(days) - {row.day for row in rows.where(dated_around(*arguments)).collect()}
+
+    assert left_out(months) == {"2020-06-01", "2026-02-14", None}
+    assert left_out([None, *months], 3) == {"2020-06-01"}
+    assert left_out([None]) == set(days[:-1])
+
+
 def test_no_job_reads_a_month_that_is_half_replaced_until_a_refresh_has_finished_it(spark, make_books, workspace):
     books = make_books(companies=COMPANIES, sales_docs=SALES_ROWS)
     ledger_load(spark, books, workspace=workspace)
