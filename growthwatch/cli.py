@@ -41,6 +41,8 @@ OPTION_HELP = {
     "metrics": "the metrics to work on",
     "delivery": "whole if the source holds every row, or increment if it holds only new ones",
     "buckets": "into how many buckets to divide the rows; by default as many as a shuffle has partitions",
+    "tables": "the tables to work on",
+    "ranges": "into how many ranges to cut each table; a read with fewer connections joins neighbours",
     "company_id": "the company to look at",
     "up_to": "the last month in which a snapshot is expected",
     "booked_from": "the first booking time of the increment",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from growthwatch.errors import InvalidParameter
 from growthwatch.functions.dates import dated_in, instant_in, wall_clock_in
 from growthwatch.settings import Period
-from growthwatch.sources.key_ranges import KeyRanges, sql_literal
+from growthwatch.sources.key_ranges import KeyRanges, planned_conditions, sql_literal
 from growthwatch.sources.schemas import EMPLOYEE_KEY, SCHEMAS, Schema, checked
 
 _JDBC_OPTIONS = {"fetchsize": "10000", "batchsize": "10000"}
@@ -27,6 +28,16 @@ SPLIT_KEYS = {
 }
 
 
+def split_key(table: str, split_by: Mapping[str, str | Sequence[str]]) -> Schema:
+    """The columns by whose ranges a table is divided, with their types."""
+    named = {**SPLIT_KEYS, **split_by}.get(table) or next(iter(SCHEMAS[table]))
+    key = {column: SCHEMAS[table].get(column) for column in ([named] if isinstance(named, str) else named)}
+    for column, data_type in key.items():
+        if data_type not in ("date", "int", "bigint", "string"):
+            raise InvalidParameter(f"{table} has no date, whole-number or text column {column} to be divided by")
+    return key
+
+
 def _jvm_zone(spark: SparkSession) -> str | None:
     """The JVM's time zone, unless that is UTC.
 
@@ -78,6 +89,7 @@ class Database:
         connections: The most connections that one read or write opens at a time.
         split_by: For any table, the date, whole-number or text column, or several, by whose ranges to divide
             it among the connections. Name the leading columns of one of its indexes.
+        range_plan: The folder that `read_range_plan` has written. Tables that it covers are cut there.
     """
 
     url: str = field(repr=False)
@@ -85,6 +97,7 @@ class Database:
     tables: Mapping[str, str] = field(default_factory=dict)
     connections: int = 8
     split_by: Mapping[str, str | Sequence[str]] = field(default_factory=dict)
+    range_plan: str | None = None
 
     def name_of(self, table: str) -> str:
         """What the database calls one of our tables."""
@@ -110,13 +123,12 @@ class Database:
 
     def key_ranges(self, spark: SparkSession, table: str, period: Period | None = None) -> list[str]:
         """The condition under which each connection reads its part of the table; none if one reads it all."""
-        named = {**SPLIT_KEYS, **self.split_by}.get(table) or next(iter(SCHEMAS[table]))
-        key = {column: SCHEMAS[table].get(column) for column in ([named] if isinstance(named, str) else named)}
-        for column, data_type in key.items():
-            if data_type not in ("date", "int", "bigint", "string"):
-                raise InvalidParameter(f"{table} has no date, whole-number or text column {column} to be divided by")
+        key = split_key(table, self.split_by)
         days = [sql_literal(str(day), "date") for day in (period.start, period.end)] if period else []
         scope = [f"doc_date {comparison} {day}" for comparison, day in zip((">=", "<="), days)]
+        # Cuts between the dates of an earlier copy would leave a later period in one piece.
+        if not (period and next(iter(key)) == "doc_date") and (planned := self._planned_ranges(spark, table, key)):
+            return planned_conditions(key, planned, self.connections, scope)
         with self._connection(spark) as connection, closing(connection.createStatement()) as cursor:
             ranges = KeyRanges(partial(_first_column, cursor), self.name_of(table), key)
             return ranges.conditions(self.connections, scope)
@@ -187,6 +199,14 @@ class Database:
         with closing(connect.apply(-1)) as connection:
             yield connection
 
+    def _planned_ranges(self, spark: SparkSession, table: str, key: Schema) -> list[tuple[list[str | None], int]]:
+        """The first key and the row count of each of the few ranges that were planned for the table by this key."""
+        if not self.range_plan:
+            return []
+        plan = spark.read.parquet(self.range_plan)
+        ranges = plan.where((plan.table_name == table) & (plan.key_columns == ", ".join(key))).collect()
+        return [(json.loads(row.first_key), row.row_count) for row in sorted(ranges, key=lambda row: row.range_number)]
+
     def _scan(self, spark: SparkSession, table: str, predicates: list[str] | None = None) -> DataFrame:
         zone = _jvm_zone(spark)
         properties = self._options(preferTimestampNTZ=str(zone is None))

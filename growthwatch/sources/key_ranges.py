@@ -6,6 +6,8 @@ before it and fetches a few values, so with an index on the key all of them toge
 Every range is a plain comparison of the key, which that index serves as well.
 
 A value that is too common to leave whole, or null, is cut further by the key's next column.
+
+Cuts can also be planned beforehand, from a copy of the table. The database is then not searched at all.
 """
 
 from __future__ import annotations
@@ -56,6 +58,39 @@ def sql_literal(value: str, data_type: str) -> str | None:
     return f"{{d '{value[:10]}'}}" if data_type == "date" else str(int(value))
 
 
+def _cut_before(key: Mapping[str, str], values: Sequence[str | None]) -> _Cut | None:
+    """The cut before a key, or before as many of its leading values as can be quoted. None is before all rows."""
+    cut = None
+    for (column, data_type), value in reversed(list(zip(key.items(), values))):
+        if value is None:
+            cut = cut and _Cut(column, None, within=cut)
+        else:
+            literal = sql_literal(value, data_type)
+            cut = _Cut(column, literal, within=cut) if literal else None
+    return cut
+
+
+def planned_conditions(
+    key: Mapping[str, str], ranges: Sequence[tuple[Sequence[str | None], int]], parts: int, scope: Sequence[str] = ()
+) -> list[str]:
+    """At most so many conditions from the first key and the row count of each planned range, in order.
+
+    Every row in the scope meets exactly one of them, however the table has changed since the plan.
+    """
+    total, earlier, firsts = sum(rows for _, rows in ranges), 0, {}
+    for first_key, rows in ranges:
+        firsts.setdefault(earlier * parts // total, first_key)
+        earlier += rows
+    cuts = dict.fromkeys(filter(None, (_cut_before(key, values) for part, values in firsts.items() if part)))
+    conditions, rest, may_be_null = [], list(scope), True
+    for cut in cuts:
+        conditions.append(" AND ".join([*rest, cut.rows_before(with_nulls=may_be_null)]))
+        # The database may order texts otherwise than Spark does, so a later cut need not imply an earlier one.
+        rest = [*(rest if "string" in key.values() else scope), cut.rows_after()]
+        may_be_null = cut.literal is None
+    return [*conditions, " AND ".join(rest)] if conditions else []
+
+
 class KeyRanges:
     """A table, the columns of its key with their Spark types, and a way to ask its database."""
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from growthwatch.errors import InvalidParameter, MissingInput, RunConflict, SchemaMismatch
 from growthwatch.metrics import SALES
-from growthwatch.plans.cycles import sales_snapshot_load
+from growthwatch.plans.cycles import sales_cycle, sales_snapshot_load
 from growthwatch.plans.database import (
     database_history_publish,
     database_purchase_extract,
@@ -21,6 +21,8 @@ from growthwatch.plans.database import (
     database_snapshot_publish,
 )
 from growthwatch.plans.history import snapshot_baselines
+from growthwatch.plans.office import Office
+from growthwatch.plans.read_ranges import read_range_plan
 from growthwatch.plans.registry_sql import REGISTRY_SYNC, REGISTRY_SYNC_KEEP_PHONE
 from growthwatch.plans.reports import monthly_purchase_report
 from growthwatch.plans.reports_sql import MONTHLY_PURCHASE_REPORT
@@ -189,6 +191,43 @@ def test_zero_padded_gappy_and_composite_keys_are_read_in_even_ranges_of_an_inde
         assert re.search(r"Index Scan.*start position:\s+>.*stop position:\s+>", statistics.getString(1), re.DOTALL)
 
 
+def test_planned_ranges_are_even_take_no_search_and_still_hold_when_the_table_has_grown(
+    spark, make_books, database_with, workspace, monkeypatch
+):
+    books = make_books(
+        client_registry=[client(f"{number:014d}") for number in range(90)],
+        employees=[*staff(58, 70), *staff(2**40, 20)],
+        purchase_docs=[document(number, 1, day) for day in ("2026-01-05", "2026-02-05") for number in range(45)],
+    )
+    tables = ["client_registry", "employees", "purchase_docs"]
+    database = replace(database_with(books, *tables), split_by={"purchase_docs": "company_id"})
+    read_range_plan(spark, books, tables=tables, ranges=9, database=database, workspace=workspace)
+    planned = replace(database, range_plan=f"{workspace}/tables/read_ranges")
+    by_date = replace(planned, split_by={})
+    assert sizes_of_reads(by_date.read(spark, "purchase_docs", DEFAULT_RUN.period)) == [15] * 3
+    monkeypatch.delattr("growthwatch.sources.key_ranges.KeyRanges.conditions")
+    for table in tables:
+        assert sizes_of_reads(planned.read(spark, table)) == [30] * 3
+    assert sizes_of_reads(planned.read(spark, "purchase_docs", DEFAULT_RUN.period)) == [15] * 3
+    database.execute(spark, "INSERT INTO employees VALUES (NULL, 1, NULL), (58, NULL, NULL), (9999999999999, 1, NULL)")
+    assert sorted(sizes_of_reads(planned.read(spark, "employees"))) == [30, 31, 32]
+
+
+def test_a_run_that_saves_compares_with_its_copy_of_a_database_s_history(
+    spark, make_books, database_with, workspace, monkeypatch
+):
+    books = make_books(companies=[company(1, "T1")], sales_docs=[document(1, 9)], sales_snapshots=[snapshot("T1", 5)])
+    database, import_history = database_with(books, "sales_snapshots"), Office.import_history
+
+    def import_and_change(office, metric):
+        import_history(office, metric)
+        assert office.workspace.baselines.folder.exists() or not office.workspace.evaluations.folder.exists()
+        database.execute(spark, "UPDATE sales_snapshots SET total = 6")
+
+    monkeypatch.setattr(Office, "import_history", import_and_change)
+    assert rows_of(sales_cycle(spark, [database, books], workspace=workspace), "previous_total") == [(5,)]
+
+
 def test_a_month_s_job_divides_that_month_among_the_connections_even_on_one_day(spark, make_books, database_with):
     days = [*(f"2025-{month:02}-01" for month in range(1, 13)), "2026-02-28"]
     purchases = [document(number, 1, day) for day in days for number in range(30)]

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from growthwatch.sources.key_ranges import KeyRanges
+from growthwatch.sources.key_ranges import KeyRanges, planned_conditions
 
 KEY = {"name": "string", "number": "bigint"}
 # The texts are made up to break careless quoting.
@@ -17,7 +17,7 @@ NUMBERS = st.one_of(st.none(), st.integers(-3, 3), st.sampled_from([-(2**63), 2*
 DATABASE = duckdb.connect()
 
 
-def divide(rows, parts, key=KEY, collation="binary", scope=()):
+def divide(rows, parts, key=KEY, collation="binary", scope=(), plan=None):
     """The positions of the rows in each range."""
     columns = [pa.array([row[at] for row in rows], kind) for at, kind in enumerate([pa.string(), pa.int64()])]
     DATABASE.register("given", pa.table([*columns, pa.array(range(len(rows)), pa.int64())], [*KEY, "place"]))
@@ -27,7 +27,8 @@ def divide(rows, parts, key=KEY, collation="binary", scope=()):
     def ask(query):
         return (str(value) for (value,) in DATABASE.sql(query).fetchall())
 
-    conditions = KeyRanges(ask, "t", key).conditions(parts, scope) or [" AND ".join(scope) or "true"]
+    found = planned_conditions(key, plan, parts, scope) if plan else KeyRanges(ask, "t", key).conditions(parts, scope)
+    conditions = found or [" AND ".join(scope) or "true"]
     return [list(map(int, ask(f"SELECT place FROM t WHERE {condition}"))) for condition in conditions]
 
 
@@ -55,3 +56,25 @@ def test_a_value_with_a_third_of_the_rows_is_cut_by_the_next_column(common):
 def test_only_the_rows_in_the_scope_are_divided():
     ranges = divide([("a", number) for number in range(100)], 4, {"number": "bigint"}, scope=["number >= 92"])
     assert ranges == [[92, 93], [94, 95], [96, 97], [98, 99]]
+
+
+@settings(deadline=None, max_examples=200)
+@given(
+    st.lists(st.tuples(NAMES, NUMBERS), max_size=40),
+    st.lists(st.fixed_dictionaries({"name": NAMES, "number": NUMBERS, "place": NUMBERS}), min_size=1, max_size=20),
+    st.sampled_from([KEY, {"number": "bigint", "name": "string"}, {"number": "bigint", "place": "bigint"}]),
+    st.integers(1, 9),
+    st.sampled_from(["binary", "nocase", "noaccent"]),
+)
+def test_a_plan_made_from_any_other_rows_puts_every_row_in_exactly_one_range(rows, planned, key, parts, collation):
+    keys = {tuple(row[column] for column in key) for row in planned}
+    in_order = sorted(keys, key=lambda values: [(value is not None, value) for value in values])
+    plan = [([None if value is None else str(value) for value in values], 1) for values in in_order]
+    ranges = divide(rows, parts, key, collation, plan=plan)
+    assert sorted(sum(ranges, [])) == list(range(len(rows))) and len(ranges) <= parts
+
+
+def test_planned_cuts_that_the_database_orders_otherwise_do_not_overlap():
+    rows, plan = [(name, 0) for name in "AbCdEf"], [([name], 1) for name in "ACEbdf"]
+    ranges = divide(rows, 6, {"name": "string"}, "nocase", plan=plan)
+    assert sorted(sum(ranges, [])) == list(range(6))
