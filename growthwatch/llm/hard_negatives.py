@@ -5,8 +5,12 @@ scores as high or higher is more likely mislabelled, so negatives come from a wi
 each positive's (Moreira et al., NV-Retriever, 2024).
 
 Two passes of `threshold_join` find both exactly. Positives are searched only in the shards that hold
-the anchor's label, of which a large label has many. Negatives are searched in all shards, which go by
-a hash of the id, so neither a label nor a crowd of equal vectors can overload a task.
+the anchor's label, of which a large label has many. For the negatives, rows lie in shards by falling
+norm and then by a hash of the id, so neither a label nor a crowd of equal vectors can overload a task.
+
+Those shards are searched in growing waves. A full window takes the score of its last row into the next
+wave as its threshold, and an anchor goes no further once the norms that are left cannot reach that.
+Where all norms are equal, every anchor still visits every shard, but brings back only better rows.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from pyspark.sql import functions as F
 
 from growthwatch.errors import InvalidParameter
 from growthwatch.llm.tasks import shard_count, shard_of
-from growthwatch.llm.threshold_join import fill_windows
+from growthwatch.llm.threshold_join import best_per_window, fill_windows
 from growthwatch.llm.vector_search import one_per_id, part_size
 from growthwatch.operators.joins import lookup
 from growthwatch.storage.scratch import stored
@@ -27,7 +31,11 @@ from growthwatch.storage.scratch import stored
 SHARD_VALUES = 1 << 22
 # A label is cut into parts of this share of a shard, so that shards fill evenly.
 LABEL_PART = 0.25
+# The first wave has so many shards, and each further one multiplies the shards that are done by as much.
+WAVE_GROWTH = 4
 _LARGEST_SCORE = 2**63 - 1
+# Norms are doubles, so a bound made from them is stretched by more than they can err.
+_NORM_MARGIN = 1 + 1e-6
 
 
 @dataclass(frozen=True)
@@ -54,19 +62,20 @@ class MiningRule:
 
 
 def _whole_numbered(embeddings: DataFrame, scale: float) -> DataFrame:
-    """The `vec_id`, `label` and scaled `vector` of the rows that take part."""
+    """The `vec_id`, `label`, scaled `vector` and the `square` of its norm for the rows that take part."""
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     vector = F.transform("embedding", lambda value: F.floor(value.cast("double") * scale))
     row = F.struct(F.col("label").cast("bigint").alias("label"), vector.alias("vector")).alias("row")
     usable = embeddings.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite)
-    return one_per_id(usable.select(F.col("vec_id").cast("bigint"), row), "row").select("vec_id", "row.*")
+    square = F.aggregate("row.vector", F.lit(0.0), lambda total, value: total + value.cast("double") * value)
+    distinct = one_per_id(usable.select(F.col("vec_id").cast("bigint"), row), "row")
+    return distinct.select("vec_id", "row.*", square.alias("square"))
 
 
 def _count_and_width(rows: DataFrame, anchors: DataFrame) -> tuple[int, int]:
     """The number of rows and the length of the longest vector. Refuses vectors whose scores might overflow."""
-    square = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value.cast("double") * value)
     both = rows.withColumn("is_row", F.lit(True)).unionByName(anchors, allowMissingColumns=True)
-    count, width, largest = both.agg(F.count("is_row"), F.max(F.size("vector")), F.max(square)).first()
+    count, width, largest = both.agg(F.count("is_row"), F.max(F.size("vector")), F.max("square")).first()
     if (largest or 0) > _LARGEST_SCORE / 2:
         raise InvalidParameter("the scores of these vectors do not fit 64 bits; use a smaller scale")
     return count, width or 1
@@ -94,6 +103,37 @@ def _window_ends(percent: int, rounding: str) -> Column:
     return F.expr(f"transform(positives, positive -> {clamped})")
 
 
+def _raised(anchors: DataFrame, found: DataFrame, size: int) -> DataFrame:
+    """The anchors, with the low end of each full window at the score of its last row, which a tie may yet displace."""
+    last_scores = F.map_from_entries(F.collect_list(F.struct("window", "score"))).alias("last_scores")
+    full = found.where(F.col("rank") == size).groupBy(F.col("query_id").alias("vec_id")).agg(last_scores)
+    lows = F.expr("transform(lows, (low, place) -> coalesce(try_element_at(last_scores, bigint(place)), low))")
+    return anchors.join(full, "vec_id", "left").withColumn("lows", lows).drop("last_scores")
+
+
+def _negatives(rows: DataFrame, anchors: DataFrame, shards: int, *, size: int, block_rows: int) -> DataFrame:
+    """The best rows of other labels in each of the anchors' windows."""
+    by_norm = rows.repartitionByRange(shards, F.desc("square"), F.xxhash64("vec_id"))
+    # Spark picks the cuts from a sample, so they are fixed by storing the shards.
+    rows = stored(by_norm.withColumn("shard", F.spark_partition_id().cast("bigint")))
+
+    def search(asking: DataFrame, first: int, end: int) -> DataFrame:
+        wave = rows.where(F.col("shard").between(first, end - 1))
+        (largest,) = wave.agg(F.max("square")).first()
+        highest = F.sqrt(F.col("square") * (largest or 0.0)) * _NORM_MARGIN
+        in_reach = F.zip_with("lows", "highs", lambda low, high: (low <= high) & (low <= highest))
+        its_shards = F.explode(F.expr(f"sequence({first}L, {min(end, shards) - 1}L)"))
+        visits = asking.where(F.array_contains(in_reach, True)).withColumn("shard", its_shards)
+        return fill_windows(wave, visits, same_label=False, size=size, block_rows=block_rows)
+
+    found, done = search(anchors, 0, WAVE_GROWTH), WAVE_GROWTH
+    while done < shards:
+        found = stored(found)
+        better = search(_raised(anchors, found, size), done, done * WAVE_GROWTH)
+        found, done = best_per_window(found.union(better), size), done * WAVE_GROWTH
+    return found
+
+
 def mine_hard_negatives(embeddings: DataFrame, anchors: DataFrame, rule: MiningRule = MiningRule()) -> DataFrame:
     """For each anchor and each of its positives, the best negatives in the rule's window.
 
@@ -116,14 +156,8 @@ def mine_hard_negatives(embeddings: DataFrame, anchors: DataFrame, rule: MiningR
     paired = stored(anchors.join(found.groupBy(F.col("query_id").alias("vec_id")).agg(in_order), "vec_id"))
 
     windows = {"lows": _window_ends(rule.min_percent, "ceil"), "highs": _window_ends(rule.max_percent, "floor")}
-    every_shard = F.explode(F.expr(f"sequence(0L, {shards - 1}L)"))
-    negatives = fill_windows(
-        rows.withColumn("shard", shard_of(shards, "vec_id")),
-        paired.withColumns(windows).drop("positives").withColumn("shard", every_shard),
-        same_label=False,
-        size=rule.negatives,
-        block_rows=block_rows,
-    )
+    asking = paired.withColumns(windows).drop("positives")
+    negatives = _negatives(rows, asking, shards, size=rule.negatives, block_rows=block_rows)
     return negatives.join(paired.selectExpr("vec_id AS query_id", "positives"), "query_id").selectExpr(
         "query_id AS anchor_id",
         "positives[int(window)].vec_id AS positive_id",

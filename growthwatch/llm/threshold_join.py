@@ -25,6 +25,8 @@ from growthwatch.llm.vector_search import meet_in_blocks
 
 BANDS = 6
 PAIRS_AT_A_TIME = 1 << 20
+# The partial scores of so many rows and queries stay in the processor's cache.
+ROWS_AT_A_TIME, QUERIES_AT_A_TIME = 512, 256
 # The thresholds that a window tries before its lower end, as shares of the highest score that it could take.
 THRESHOLD_SHARES = 0.8 ** np.arange(1, 10)
 # With no more rows than this for each place in a window, a threshold has nothing to prune.
@@ -33,48 +35,63 @@ FEW_ROWS_PER_PLACE = 4
 _HITS = pa.schema(dict.fromkeys(["query_id", "window", "vec_id", "score"], pa.int64()))
 
 
+class TooManyPairs(Exception):
+    """Several queries have more candidates than may be held at a time."""
+
+
 class NormBoundedIndex:
-    """For each band of dimensions, the rows that are not zero there, by the falling norm of their end from it on.
+    """For each band of dimensions, the rows by the falling norm of their end from that band on.
 
     The index for any threshold is thus a leading part of each list, and grows as the threshold falls.
     """
 
     def __init__(self, vectors: np.ndarray) -> None:
         self._vectors = vectors
-        self._bands = np.array_split(np.argsort(-np.square(vectors, dtype=np.float32).sum(axis=0)), BANDS)
-        parts, self._end_norms = self._in_bands(vectors)
-        self._postings = []
-        for part, norms in zip(parts, self._end_norms.T):
-            rows = np.flatnonzero(part.any(axis=1))
-            rows = rows[np.argsort(-norms[rows])]
-            self._postings.append((rows, part[rows]))
-
-    def _in_bands(self, vectors: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-        """The vectors' parts, and the norms of their ends from each band on, the last of which is 0."""
-        parts = [vectors[:, band].astype(np.float32) for band in self._bands]
-        squares = np.array([*(np.square(part).sum(axis=1) for part in parts), np.zeros(len(vectors), np.float32)])
-        return parts, np.sqrt(squares[::-1].cumsum(axis=0)[::-1].T)
+        self._by_weight = np.argsort(-np.square(vectors, dtype=np.float32).sum(axis=0))
+        self._band_starts = np.cumsum([0, *map(len, np.array_split(self._by_weight, BANDS))])
+        self._values, self._end_norms = self._in_bands(vectors)
+        self._postings = np.argsort(-self._end_norms[:-1], axis=1)
+        self._posted_under = np.take_along_axis(-self._end_norms[:-1], self._postings, axis=1).astype(np.float64)
+
+    def _in_bands(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The vectors in the order of the bands, and a row of their end norms for each band, then one of zeros."""
+        values = vectors.astype(np.float32).take(self._by_weight, axis=1)
+        squares = np.array([np.square(part).sum(axis=1) for part in np.hsplit(values, self._band_starts[1:])])
+        return values, np.sqrt(squares[::-1].cumsum(axis=0)[::-1])
 
     def highest_scores(self, queries: np.ndarray) -> np.ndarray:
         """What each query would score with a row of the greatest norm that points its way."""
-        return np.linalg.norm(queries, axis=1) * self._end_norms[:, 0].max()
+        return np.linalg.norm(queries, axis=1) * self._end_norms[0].max()
 
     def indexed_bands(self, least_norm: float) -> np.ndarray:
         """How many of each row's bands are indexed if an end of less than this norm cannot reach the threshold."""
-        return (self._end_norms[:, :-1] >= least_norm).sum(axis=1)
+        indexed = np.zeros(len(self._vectors), np.int8)
+        for rows, keys in zip(self._postings, self._posted_under):
+            indexed[rows[: keys.searchsorted(-least_norm, "right")]] += 1
+        return indexed
 
     def candidates(self, queries: np.ndarray, thresholds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows and queries of the pairs whose partial score and remaining norms reach the query's threshold."""
-        parts, end_norms = self._in_bands(queries)
-        indexed = self.indexed_bands((thresholds / np.maximum(end_norms[:, 0], 1)).min())
-        left_out = self._end_norms * (np.arange(BANDS + 1) == indexed[:, None])
+        """The rows and queries of the pairs whose partial score and remaining norms reach the query's threshold.
+
+        Rows that are posted in the same bands are accumulated together, so that each pair is written once.
+        """
+        values, end_norms = self._in_bands(queries)
+        indexed = self.indexed_bands((thresholds / np.maximum(end_norms[0], 1)).min())
         # Single precision errs by less than this share of the product of the two whole norms.
-        left_out[:, 0] += self._end_norms[:, 0] * (queries.shape[1] + 2 * BANDS) * 2.0**-21
-        bounds = left_out @ end_norms.T
-        for band, ((rows, values), part) in enumerate(zip(self._postings, parts)):
-            posted = np.count_nonzero(indexed[rows] > band)
-            bounds[rows[:posted]] += values[:posted] @ part.T
-        return np.divmod(np.flatnonzero(bounds >= thresholds.astype(np.float32)), len(queries))
+        margins = end_norms[0] * (queries.shape[1] + 2 * BANDS) * 2.0**-21
+        pairs, count, thresholds = [np.zeros((2, 0), np.int64)], 0, thresholds.astype(np.float32)
+        for bands, width in enumerate(self._band_starts):
+            posted = np.flatnonzero(indexed == bands)
+            asked = np.vstack([values[:, :width].T, end_norms[bands], margins])
+            for start in range(0, len(posted), ROWS_AT_A_TIME):
+                rows = posted[start : start + ROWS_AT_A_TIME]
+                norms = self._end_norms[bands, rows], self._end_norms[0, rows]
+                bounds = np.column_stack([self._values[rows, :width], *norms]) @ asked
+                places, askers = np.divmod(np.flatnonzero(bounds >= thresholds), len(queries))
+                pairs.append([rows[places], askers])
+                if (count := count + len(places)) > PAIRS_AT_A_TIME and len(queries) > 1:
+                    raise TooManyPairs
+        return tuple(np.hstack(pairs))
 
     def join(self, queries: np.ndarray, thresholds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The row, the query and the exact score of every pair that reaches the query's threshold."""
@@ -136,12 +153,24 @@ def _fill_in_shard(shard: pa.Table, block: pa.Table, same_label: bool, size: int
     hits = [_HITS.empty_table()]
     for rows, queries in _by_label(shard, block) if same_label else [(shard, block)]:
         indexed, vectors = _padded(rows, queries)
-        index, step = NormBoundedIndex(indexed), max(1, PAIRS_AT_A_TIME // len(rows))
-        for start in range(0, len(queries), step):
-            hits += _fill(index, rows, queries.slice(start, step), vectors[start : start + step], same_label, size)
+        index, start, step = NormBoundedIndex(indexed), 0, QUERIES_AT_A_TIME
+        while start < len(queries):
+            taken = slice(start, start + step)
+            try:
+                hits += list(_fill(index, rows, queries[taken], vectors[taken], same_label, size))
+                start += step
+            except TooManyPairs:
+                # No threshold tells a crowd of equal vectors apart, so fewer queries are taken from here on.
+                step //= 2
     return pa.concat_tables(hits).combine_chunks()
 
 
+def best_per_window(hits: DataFrame, size: int) -> DataFrame:
+    """The best `size` hits of each query and window, with their `rank` from 1."""
+    rank = F.row_number().over(Window.partitionBy("query_id", "window").orderBy(F.desc("score"), "vec_id"))
+    return hits.withColumn("rank", rank).where(F.col("rank") <= size)
+
+
 def fill_windows(rows: DataFrame, visits: DataFrame, *, same_label: bool, size: int, block_rows: int) -> DataFrame:
     """The best `size` rows in each window, as `query_id`, `window` from 0, `rank` from 1, `vec_id` and `score`.
 
@@ -151,6 +180,4 @@ def fill_windows(rows: DataFrame, visits: DataFrame, *, same_label: bool, size:
     scores come first, and ties go to the smaller id.
     """
     search = partial(_fill_in_shard, same_label=same_label, size=size)
-    hits = meet_in_blocks(rows, visits, search, _HITS, by=["shard"], block_rows=block_rows)
-    rank = F.row_number().over(Window.partitionBy("query_id", "window").orderBy(F.desc("score"), "vec_id"))
-    return hits.withColumn("rank", rank).where(F.col("rank") <= size)
+    return best_per_window(meet_in_blocks(rows, visits, search, _HITS, by=["shard"], block_rows=block_rows), size)

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -8,7 +9,7 @@ from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
 from growthwatch.errors import InvalidParameter
-from growthwatch.llm import hard_negatives, queries, queries_sql
+from growthwatch.llm import hard_negatives, queries, queries_sql, threshold_join
 from growthwatch.llm.hard_negatives import MiningRule, mine_hard_negatives
 from growthwatch.llm.threshold_join import BANDS, NormBoundedIndex
 from tests.comparison import assert_matches_sql, rows_of
@@ -41,6 +42,19 @@ def test_a_high_threshold_leaves_most_bands_out_and_few_pairs_to_score():
     assert 50 <= len(rows) < 0.01 * 50 * 2000
 
 
+def test_queries_with_too_many_candidates_are_taken_apart_and_lose_no_row(monkeypatch):
+    vectors = np.random.default_rng(3).integers(-9, 10, (1500, 8))
+    vectors[::3] = vectors[0]
+    rows = pa.table({"vec_id": np.arange(1500), "label": np.arange(1500) % 7, "vector": vectors.tolist()})
+    asking = rows[:40].append_column("lows", [[[0]] * 40]).append_column("highs", [[[10**6]] * 40])
+    monkeypatch.setattr(threshold_join, "PAIRS_AT_A_TIME", 300)
+    hits = threshold_join._fill_in_shard(rows, asking, same_label=False, size=3)
+    scores = vectors @ vectors.T
+    best = [sorted((-scores[query, row], row) for row in range(1500) if (row - query) % 7)[:3] for query in range(40)]
+    found = zip(*hits.select(["query_id", "vec_id"]).to_pydict().values())
+    assert sorted(found) == sorted((query, row) for query, own in enumerate(best) for _, row in own)
+
+
 def test_many_shards_a_large_label_and_a_crowd_of_equal_vectors(spark, monkeypatch, like_a_cluster):
     monkeypatch.setattr(hard_negatives, "SHARD_VALUES", 12 * 70)
     chance = np.random.default_rng(2)
@@ -81,3 +95,21 @@ def test_an_empty_table_scores_that_overflow_and_a_bad_rule(spark):
 def test_the_report_on_the_sample(spark, sample_books):
     triples = queries.training_triples(spark, sample_books)
     assert assert_matches_sql(triples, sample_books, queries_sql.TRAINING_TRIPLES) > 0
+
+
+def test_later_waves_settle_ties_and_shards_of_short_vectors_get_no_visit(spark, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "SHARD_VALUES", 2 * 10)
+    visitors, fill_windows = [], hard_negatives.fill_windows
+
+    def noting(rows, visits, **settings):
+        visitors.append({vec_id for (vec_id,) in rows_of(visits, "vec_id")})
+        return fill_windows(rows, visits, **settings)
+
+    monkeypatch.setattr(hard_negatives, "fill_windows", noting)
+    # Sixty negatives tie, and those with the smallest ids have the smallest norms.
+    rows = [(1, [1.0, 0.0], 0), (2, [100.0, 0.0], 0), *((n, [90.0, float(n - 10)], 1) for n in range(10, 70))]
+    rows += [(n, [60.0, 1.0], 1) for n in range(100, 240)]
+    mined = mine_hard_negatives(labelled(spark, rows), labelled(spark, rows[:1]), MiningRule(scale=1))
+    assert rows_of(mined, "rank", "negative_id") == [(1, 10), (2, 11), (3, 12)]
+    _, *of_the_waves = visitors
+    assert of_the_waves == [{1}, {1}, set()]
