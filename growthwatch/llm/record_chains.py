@@ -49,6 +49,13 @@ def open_file(path: str) -> pa.NativeFile:
     return files.open_input_file(location)
 
 
+def create_file(uri: str) -> pa.NativeFile:
+    """Begin a file, in a task. Its bytes are stored as they are given, whatever its name ends in."""
+    files, location = FileSystem.from_uri(quote(uri, safe=":/@"))
+    files.create_dir(location.rpartition("/")[0])
+    return files.open_output_stream(location, compression=None, buffer_size=1 << 20)
+
+
 def jump_pointers(offsets: np.ndarray, successors: np.ndarray, entry: int = -1) -> tuple[np.ndarray, np.ndarray]:
     """Whether the chain from the entry reaches each candidate, and where each one's chain leaves the candidates."""
     targets = np.minimum(offsets.searchsorted(successors), len(offsets) - 1)

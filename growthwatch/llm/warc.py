@@ -1,6 +1,6 @@
 """Web archives (WARC 1.1, ISO 28500): writing pages without repeating payloads, and reading any archive in parallel.
 
-Records are put together and written by Spark's own functions. They are read in splits, whose
+Records are put together by Spark's own functions. They are read in splits, whose
 boundaries `record_chains` verifies, so one large file keeps a whole cluster busy and a payload that
 looks like a record is never taken for one. Files that end in `.gz` have a gzip member for each record.
 """
@@ -8,9 +8,13 @@ looks like a record is never taken for one. Files that end in `.gz` have a gzip
 from __future__ import annotations
 
 import re
+import uuid
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from functools import partial
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from growthwatch.errors import MissingInput, RunConflict
-from growthwatch.llm.record_chains import SPLIT_BYTES, BrokenChain, open_file, verified_records
-from growthwatch.llm.tasks import as_bytes, map_batches
+from growthwatch.llm.arrays import bounded_slices
+from growthwatch.llm.record_chains import SPLIT_BYTES, BrokenChain, create_file, open_file, verified_records
+from growthwatch.llm.tasks import CHUNK_BYTES, as_bytes, map_batches
 from growthwatch.operators.joins import lookup
 from growthwatch.storage.folders import Folder
 from growthwatch.storage.scratch import stored
@@ -29,6 +34,8 @@ RESPONSE, REVISIT = "response", "revisit"
 # The standard's name for a revisit of the same payload, and the field of our own that holds a page's id.
 SAME_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PAGE_ID_FIELD = "WARC-Page-ID"
+# The size at which the standard suggests beginning a new file.
+FILE_BYTES = 10**9
 
 _BLANK_LINE = b"\r\n\r\n"
 _VERSION_LINE = re.compile(rb"WARC/[0-9]\.[0-9][0-9]?\r\n")
@@ -103,8 +110,41 @@ def _rendered(captures: DataFrame, date: str) -> DataFrame:
     return captures.select(F.concat(_header("WARC/1.1", fields), http_head, body))
 
 
+def _write_plain(records: DataFrame, folder: Folder) -> None:
+    records.write.text(folder.path, compression="none", lineSep=_BLANK_LINE.decode())
+    for name in folder.names():
+        (folder / name).move_to(folder / f"{name.removesuffix('.txt')}.warc")
+
+
+def _write_members(batches: Iterator[pa.RecordBatch], folder: str, file_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Write each record as a gzip member, and give the name of each file once it is whole."""
+    members = (zlib.compress(record.as_py() + _BLANK_LINE, wbits=31) for batch in batches for record in batch[0])
+    for first in members:
+        name, size = f"{uuid.uuid4().hex}.warc.gz", 0
+        with create_file(f"{folder}/{name}") as file:
+            for member in chain([first], members):
+                if (size := size + file.write(member)) >= file_bytes:
+                    break
+        yield pa.record_batch({"name": [name]})
+
+
+def _write_compressed(records: DataFrame, folder: Folder) -> None:
+    """Tasks write aside, and only the files of attempts that Spark accepts move in, so any may die or run twice."""
+    with folder.staging() as attempts:
+        write = partial(_write_members, folder=attempts.uri, file_bytes=FILE_BYTES)
+        files = map_batches(records.toDF("record").select(as_bytes("record")), write, "name string").collect()
+        for number, (name,) in enumerate(files):
+            (attempts / name).move_to(folder / f"part-{number:05d}.warc.gz")
+    folder.write_note("_SUCCESS", "")
+
+
 def write_archives(
-    pages: DataFrame, folder: str, *, min_revisit_bytes: int = 0, captured_at: datetime | None = None
+    pages: DataFrame,
+    folder: str,
+    *,
+    min_revisit_bytes: int = 0,
+    captured_at: datetime | None = None,
+    compress: bool = False,
 ) -> None:
     """Write a record for each page (`page_id`, `url`, `html`) into a new folder, with a `.warc` file for each task.
 
@@ -112,6 +152,9 @@ def write_archives(
     response and the others are revisits of it, which leave the payload out. Finding them shuffles
     only digests, and the pages stay where they are if Spark can broadcast the repeated ones.
 
+    With `compress`, the files are `.warc.gz`, and a task begins another after each gigabyte. Every
+    record is compressed by itself, so that they can still be read in splits or one by one.
+
     A row without an id is left out, a null page is an empty one, and a repeated row is written again.
     The folder appears whole or not at all.
     """
@@ -132,13 +175,7 @@ def write_archives(
     groups = captures.where(F.col("size") >= min_revisit_bytes).groupBy(*identity).agg(*first_and_last)
     originals = stored(groups.where("last > original.page_id").drop("last"))
     records = _rendered(lookup(captures, originals, list(identity)), date)
-
-    def write_into(written: Folder) -> None:
-        records.write.text(written.path, compression="none", lineSep=_BLANK_LINE.decode())
-        for name in written.names():
-            (written / name).move_to(written / f"{name.removesuffix('.txt')}.warc")
-
-    target.publish(write_into)
+    target.publish(partial(_write_compressed if compress else _write_plain, records))
 
 
 def _plain_candidates(file: pa.NativeFile, begin: int, end: int) -> tuple[np.ndarray, np.ndarray]:
@@ -225,6 +262,28 @@ def read_records(spark: SparkSession, path: str, *, split_bytes: int = SPLIT_BYT
     return map_batches(splits, _read_splits, from_arrow_schema(_RECORDS))
 
 
+def _read_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for chunk in bounded_slices(batch["length"].to_numpy(), CHUNK_BYTES):
+            for path, places in groupby(zip(*batch[chunk].to_pydict().values()), itemgetter(0)):
+                with open_file(path) as file:
+                    rows = [_parsed(path, offset, file.read_at(length, offset)) for _, offset, length in places]
+                yield pa.record_batch(list(zip(*rows)), schema=_RECORDS)
+
+
+def fetch_records(places: DataFrame) -> DataFrame:
+    """The records at each row's `path`, `offset` and `length`, as an index has them. No other byte is read.
+
+    A row with a null among the three is left out, a repeated one is fetched again, and a place that
+    holds no whole record stops the job. To restore a revisit's page, fetch its response as well.
+    """
+    wanted = places.selectExpr("path", "bigint(offset) AS offset", "bigint(length) AS length").dropna()
+    # The rows are tiny beside the records, so Spark must not size the tasks by them.
+    partitions = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_split = wanted.repartition(partitions, "path", F.expr(f"offset div {SPLIT_BYTES}"))
+    return map_batches(by_split.sortWithinPartitions("path", "offset"), _read_places, from_arrow_schema(_RECORDS))
+
+
 def _captures(records: DataFrame, *columns: Column | str) -> DataFrame:
     """The responses and revisits. `holder` is the id of the record that has the payload."""
     field = F.col("fields").getItem

@@ -15,12 +15,13 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from growthwatch.errors import MissingInput, RunConflict
-from growthwatch.llm import queries, queries_sql
+from growthwatch.llm import queries, queries_sql, warc
 from growthwatch.llm.record_chains import BrokenChain, jump_pointers
-from growthwatch.llm.warc import index_captures, read_records, restore_pages, write_archives
+from growthwatch.llm.warc import fetch_records, index_captures, read_records, restore_pages, write_archives
 from tests.comparison import assert_matches_sql, rows_of
 from tests.llm.corpora import ODD_TEXTS, prose
 
@@ -132,6 +133,45 @@ def test_the_files_follow_the_standard_and_small_payloads_are_not_revisited(spar
         write_archives(pages_of(spark, rows), folder)
 
 
+def test_compressed_files_hold_the_same_records_once_even_if_tasks_run_twice(spark, tmp_path, monkeypatch):
+    texts = [*ODD_TEXTS, DECOYS[0].decode(), prose(50_000, 1)]
+    pages = pages_of(spark, [(number, "u", text) for number, text in enumerate(texts * 2)])
+    plain, packed, moment = tmp_path / "plain", tmp_path / "100% of it" / "packed", datetime(2026, 3, 10)
+    write_archives(pages, str(plain), captured_at=moment)
+    map_batches = warc.map_batches
+
+    def after_a_lost_attempt(*arguments):
+        map_batches(*arguments).collect()
+        return map_batches(*arguments)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(warc, "FILE_BYTES", 1500)
+        patch.setattr(warc, "map_batches", after_a_lost_attempt)
+        write_archives(pages, str(packed), captured_at=moment, compress=True)
+    files, originals = sorted(packed.glob("*.warc.gz")), sorted(plain.glob("*.warc"))
+    assert gzip.decompress(b"".join(map(Path.read_bytes, files))) == b"".join(map(Path.read_bytes, originals))
+    assert len(files) > len(originals) and list(packed.parent.iterdir()) == [packed]
+    restored = restore_pages(read_records(spark, str(packed)))
+    assert rows_of(restored, "page_id", "html") == [(number, text or "") for number, text in enumerate(texts * 2)]
+    write_archives(pages_of(spark, []), str(tmp_path / "empty"), compress=True)
+    assert read_records(spark, str(tmp_path / "empty")).collect() == []
+
+
+def test_records_are_fetched_by_their_places_whatever_lies_between_them(spark, tmp_path):
+    places, blocks = [(None, 0, 1), ("nowhere", None, None)], [b"one", DECOYS[0], b""]
+    for name, packing in {"a.warc": bytes, "b.warc.gz": gzip.compress}.items():
+        parts = [packing(record(block)) for block in blocks]
+        (tmp_path / name).write_bytes(b"rubbish".join(parts))
+        offsets = accumulate((len(part + b"rubbish") for part in parts), initial=0)
+        places += [((tmp_path / name).as_uri(), offset, len(part)) for offset, part in zip(offsets, parts)]
+    index = spark.createDataFrame([*places, places[2]], "path string, offset int, length int").coalesce(2)
+    fetched = fetch_records(index.withColumn("payload", F.lit(0)))
+    assert rows_of(fetched, "payload") == sorted(zip([*blocks, *blocks, b"one"]))
+    assert fetch_records(index.limit(0)).collect() == []
+    with pytest.raises(PythonException, match="is not one record"):
+        fetch_records(index.where("path LIKE '%.warc'").withColumn("offset", F.lit(1))).collect()
+
+
 def test_a_changed_payload_and_a_missing_response_show_in_the_index(spark, tmp_path):
     declared = b"WARC-Payload-Digest: sha1:%s\r\n" % digest_of("true").encode()
     response = record(b"fake", declared + b"WARC-Record-ID: <a>\r\n").replace(b"resource", b"response")
