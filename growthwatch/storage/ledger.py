@@ -101,8 +101,11 @@ class Ledger:
                 known.append(noted[month])
             else:
                 unknown[month] = MonthTally(metric.name, month, loads)
-        unread = [half.read(LEDGER, [n for n in names if _month_in(n) in unknown]) for half, names in partitions.items()]
-        by_outcome = union_all(unread).groupBy(F.col("month_start").cast("string").alias("month"), "outcome")
+        unread = union_all(
+            half.read(LEDGER, [name for name in names if _month_in(name) in unknown])
+            for half, names in partitions.items()
+        )
+        by_outcome = unread.groupBy(F.col("month_start").cast("string").alias("month"), "outcome")
         sums = by_outcome.agg(F.count("*").alias("rows"), checksum(*SCHEMAS["sales_docs"]).alias("checksum"))
         of_listed = F.when(F.col("outcome") != UNKNOWN_COMPANY, F.col("checksum")).otherwise(0)
         # The months are bounded by the calendar.
