@@ -159,11 +159,16 @@ def _repeats_in_shard(shard: pa.Table, window: int, keep_first: bool) -> pa.Tabl
 
     suffixes = suffix_array(data)
     is_new = (permuted_common_prefixes(data, suffixes) < window)[suffixes]
-    same_window, is_repeat = np.cumsum(is_new) - 1, np.zeros(len(data), bool)
+    is_shared = ~(is_new & np.append(is_new[1:], True))
+    suffixes, group_starts = suffixes[is_shared], np.flatnonzero(is_new[is_shared])
     if keep_first:
-        is_repeat[suffixes] = suffixes > np.minimum.reduceat(suffixes, np.flatnonzero(is_new))[same_window]
+        is_repeat = np.zeros(len(data), bool)
+        is_repeat[suffixes] = True
+        is_repeat[np.minimum.reduceat(suffixes, group_starts)] = False
     else:
-        is_repeat[suffixes] = (np.bincount(same_window, weights[suffixes]) > 1)[same_window]
+        is_repeat = weights > 1
+        recurs = np.add.reduceat(weights[suffixes], group_starts, dtype=np.int32) > 1
+        is_repeat[suffixes] = recurs.repeat(np.diff(group_starts, append=len(suffixes)))
 
     first, end = np.flatnonzero(np.diff(is_repeat & (weights > 0), prepend=False)).reshape(-1, 2).T
     rows = np.searchsorted(starts, first, "right") - 1

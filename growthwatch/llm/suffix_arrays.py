@@ -13,6 +13,8 @@ from growthwatch.llm.arrays import offsets_of, starts_run
 
 _EMPTY = -1
 _MIN_LOOKAHEAD = 512
+# A scan takes at most so many positions at a time, so that its working arrays do not grow with the text.
+_MAX_BLOCK = 1 << 16
 
 
 def _is_smaller(text: np.ndarray) -> np.ndarray:
@@ -33,28 +35,25 @@ class _Inducer:
     """
 
     def __init__(self, text: np.ndarray, wanted: np.ndarray, symbols: int) -> None:
-        positions = np.flatnonzero(wanted)
-        buckets = text.take(positions).astype(np.intp)
-        sizes = np.bincount(buckets, minlength=symbols)
-        seed_sizes = np.bincount(text.take(np.flatnonzero(wanted[:-1] & ~wanted[1:]) + 1), minlength=symbols)
+        sizes = np.bincount(text.compress(wanted), minlength=symbols)
+        seed_sizes = np.bincount(text[1:].compress(wanted[:-1] & ~wanted[1:]), minlength=symbols)
         self._first_slots = offsets_of(sizes + seed_sizes)
-        is_seed = np.repeat(np.tile([False, True], symbols), np.column_stack([sizes, seed_sizes]).ravel())
-        self._seed_slots, self._wanted_slots = np.flatnonzero(is_seed), np.flatnonzero(~is_seed)
+        self._is_seed = np.repeat(np.tile([False, True], symbols), np.column_stack([sizes, seed_sizes]).ravel())
         self._bucket_before = np.full(len(text), _EMPTY, text.dtype)
         self._bucket_before[1:] += (text[:-1] + 1) * wanted[:-1]
         # A suffix that has a bucket to itself need not wait for its turn, which makes the blocks longer.
-        alone = positions[np.flatnonzero((sizes == 1).take(buckets))]
-        self._known = np.full(len(is_seed), _EMPTY, np.int32)
-        self._known[self._first_slots[text[alone]]] = alone
-        self._bucket_before[alone + 1] = _EMPTY
+        self._alone = np.flatnonzero((sizes == 1)[text] & wanted)
+        self._alone_slots = self._first_slots[text[self._alone]]
+        self._bucket_before[self._alone + 1] = _EMPTY
         self.sizes = sizes
 
     def sort(self, seeds: np.ndarray) -> np.ndarray:
-        slots, free, steps = self._known.copy(), self._first_slots[:-1].copy(), np.arange(len(self._known))
-        slots[self._seed_slots] = seeds
+        slots = np.full(len(self._is_seed), _EMPTY, np.int32)
+        slots[self._alone_slots], slots[self._is_seed] = self._alone, seeds
+        free, steps = self._first_slots[:-1].copy(), np.arange(min(len(slots), _MAX_BLOCK))
         scanned, lookahead = 0, _MIN_LOOKAHEAD
         while scanned < len(slots):
-            block = slots[scanned : scanned + lookahead]
+            block = slots[scanned : scanned + min(lookahead, _MAX_BLOCK)]
             if block[gap := block.argmin()] == _EMPTY:
                 block = block[:gap]
             scanned, lookahead = scanned + len(block), max(_MIN_LOOKAHEAD, 4 * len(block))
@@ -72,7 +71,7 @@ class _Inducer:
                 # Where an index is repeated, the last value is the one assigned.
                 free[buckets] = targets + 1
             slots[targets] = block[inducing[order]] - 1
-        return slots[self._wanted_slots]
+        return slots[~self._is_seed]
 
 
 def _substring_names(text: np.ndarray, leftmost: np.ndarray, in_order: np.ndarray) -> np.ndarray:
@@ -98,11 +97,11 @@ def _order_by_names(names: np.ndarray) -> np.ndarray:
     names, and the unique ones right after them, are sorted recursively.
     """
     sizes = np.bincount(names)
-    order = np.empty(len(names), np.intp)
+    order = np.empty(len(names), np.int32)
     order[offsets_of(sizes).take(names)] = np.arange(len(names))
     is_repeated = (sizes > 1).take(names)
     if is_repeated.any():
-        kept = np.flatnonzero(is_repeated | np.roll(is_repeated, 1) | (names == 0))
+        kept = np.flatnonzero(is_repeated | np.roll(is_repeated, 1) | (names == 0)).astype(np.int32)
         is_used = np.bincount(names[kept], minlength=len(sizes)) > 0
         ranks = (np.cumsum(is_used) - 1).astype(np.int16 if is_used.sum() < 2**15 else np.int32)
         order[np.repeat(is_used, sizes)] = kept.take(_sort_suffixes(ranks.take(names[kept])))
@@ -120,16 +119,17 @@ def _sort_suffixes(text: np.ndarray) -> np.ndarray:
     def induce(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         larger_sorted = upwards.sort(seeds)
         descending = downwards.sort(larger_sorted.compress(follows_smaller.take(larger_sorted))[::-1])
-        return larger_sorted, np.append(len(text) - 1, descending[::-1])
+        return larger_sorted, np.append(np.int32(len(text) - 1), descending[::-1])
 
-    leftmost = np.flatnonzero(is_leftmost)
-    _, by_substring = induce(leftmost[text[leftmost].argsort(kind="stable")])
+    leftmost = np.flatnonzero(is_leftmost).astype(np.int32)
+    by_substring = induce(leftmost[text[leftmost].argsort(kind="stable")])[1]
     names = _substring_names(text, leftmost, by_substring.compress(is_leftmost[by_substring]))
+    del by_substring
     larger_sorted, smaller_sorted = induce(leftmost[_order_by_names(names)])
     # In each bucket the larger suffixes come first.
     sizes = np.column_stack([upwards.sizes, downwards.sizes[::-1]]).ravel()
     holds_smaller = np.append(True, np.repeat(np.tile([False, True], symbols), sizes))
-    suffixes = np.empty(len(text), np.intp)
+    suffixes = np.empty(len(text), np.int32)
     suffixes[~holds_smaller], suffixes[holds_smaller] = larger_sorted, smaller_sorted
     return suffixes
 
@@ -137,14 +137,13 @@ def _sort_suffixes(text: np.ndarray) -> np.ndarray:
 def suffix_array(data: np.ndarray) -> np.ndarray:
     """The starting positions of the suffixes of these bytes, in lexicographic order."""
     if not len(data):
-        return np.empty(0, np.intp)
+        return np.empty(0, np.int32)
     return _sort_suffixes(np.append(data.astype(np.int16) + 1, np.int16(0)))[1:]
 
 
-def _common_prefixes(data: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many bytes agree from each pair of positions on. Eight are compared at a time."""
-    words = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,)).copy()
-    limits, agreed = len(data) - np.maximum(a, b), np.zeros(len(a), np.intp)
+def _common_prefixes(words: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many bytes agree from each pair of positions on, given the eight bytes at every position and at the end."""
+    limits, agreed = len(words) - 1 - np.maximum(a, b), np.zeros(len(a), np.intp)
     unsettled, offset = np.arange(len(a)), 0
     while len(unsettled):
         difference = words[a[unsettled] + offset] ^ words[b[unsettled] + offset]
@@ -160,10 +159,14 @@ def permuted_common_prefixes(data: np.ndarray, suffixes: np.ndarray) -> np.ndarr
     Where both suffixes follow the same byte, the value is one less than at the position before. Only
     the others are compared.
     """
-    before = np.empty(len(data), np.intp)
-    before[suffixes] = np.append(len(data), suffixes)[:-1]
+    before = np.empty(len(data), np.int32)
+    before[suffixes[:1]], before[suffixes[1:]] = len(data), suffixes[:-1]
     is_irreducible = (data[before - 1] != np.roll(data, 1)) | (before == 0) | (before == len(data))
     is_irreducible[:1] = True
-    compared, match_ends = np.flatnonzero(is_irreducible), np.zeros(len(data), np.intp)
-    match_ends[compared] = compared + _common_prefixes(data, compared, before[compared])
-    return np.maximum.accumulate(match_ends) - np.arange(len(data))
+    words = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+    match_ends = np.zeros(len(data), np.int32)
+    for begin in range(0, len(data), _MAX_BLOCK):
+        compared = begin + np.flatnonzero(is_irreducible[begin : begin + _MAX_BLOCK])
+        match_ends[compared] = compared + _common_prefixes(words, compared, before[compared].astype(np.intp))
+    np.maximum.accumulate(match_ends, out=match_ends)
+    return np.subtract(match_ends, np.arange(len(data), dtype=np.int32), out=match_ends)

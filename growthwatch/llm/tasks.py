@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
 import math
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -20,6 +22,8 @@ from growthwatch.storage.scratch import new_temporary_folder
 CHUNK_BYTES = 2 << 20
 
 _applications_with_library: set[str] = set()
+# Only the GNU C library has this call.
+_trim_heap = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -57,6 +61,17 @@ def list_chunks(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.R
             yield batch[rows]
 
 
+def _release_freed_memory() -> None:
+    """Give the memory of working arrays that are gone back to the system.
+
+    Python workers outlive their tasks, and an executor may have several for each core. Left alone,
+    each would hold on to the most that any task needed, once for NumPy and once more for Arrow.
+    """
+    pa.default_memory_pool().release_unused()
+    if _trim_heap:
+        _trim_heap(ctypes.c_size_t(0))
+
+
 def apply_to_texts(
     function: Callable[[pa.Array], pa.Array], text: Column | str, result_type: str, limit: int = CHUNK_BYTES
 ) -> Column:
@@ -65,7 +80,9 @@ def apply_to_texts(
 
     def by_chunk(texts: pa.Array) -> pa.Array:
         chunks = bounded_slices(pc.binary_length(texts).to_numpy(), limit)
-        return pa.concat_arrays([function(texts[rows]) for rows in chunks])
+        results = pa.concat_arrays([function(texts[rows]) for rows in chunks])
+        _release_freed_memory()
+        return results
 
     return F.arrow_udf(by_chunk, result_type)(as_bytes(text))
 
@@ -75,7 +92,12 @@ def map_batches(
 ) -> DataFrame:
     """Stream each partition through a function."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: function(batches), schema)
+
+    def by_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        _release_freed_memory()
+
+    return rows.mapInArrow(by_partition, schema)
 
 
 def map_shards(rows: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
@@ -85,9 +107,15 @@ def map_shards(rows: DataFrame, function: Callable[[pa.Table], pa.Table], schema
     Left to itself, Spark would merge partitions, and hash twice as many shards to some as to others.
     """
     ship_library(rows.sparkSession)
+
+    def by_shard(shard: pa.Table) -> pa.Table:
+        result = function(shard)
+        _release_freed_memory()
+        return result
+
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = rows.withColumn("shard", F.col("shard").cast("int")).repartitionById(partitions, "shard")
-    return dealt.groupBy("shard").applyInArrow(lambda shard: function(shard), schema)
+    return dealt.groupBy("shard").applyInArrow(by_shard, schema)
 
 
 def shard_count(total: int | None, per_shard: int) -> int:
